@@ -10,12 +10,20 @@ Lambda = Callable[[Column], Column]
 
 
 def let(value: Column, body: Lambda) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``, which may use it any number of times."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    """Evaluate ``value`` once and pass it to ``body``, which may use it any number of times.
+
+    This is a fold over nothing, which hands its start value to the final step without copying it.
+    """
+    return F.aggregate(F.array(), value, lambda start, _: start, lambda bound: body(bound))
+
+
+def once(value: Column) -> Column:
+    """Select ``value`` so that later filters use the result and do not work it out a second time."""
+    return F.explode(F.array(value))
 
 
 def present(value: Column) -> Column:
-    """Select ``value`` and drop the rows where it is null, without evaluating it again for a filter."""
+    """Select ``value`` ``once``, and drop the rows where it is null."""
     return F.explode(F.filter(F.array(value), lambda item: F.isnotnull(item)))
 
 
@@ -29,6 +37,21 @@ def or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
+def includes(items: Column | str, value: Column) -> Column:
+    """Whether an item equals ``value``; never null. Within a lambda this is far faster than ``array_contains``."""
+    return F.coalesce(F.exists(items, lambda item: item == value), F.lit(False))
+
+
+def first_of_each(items: Column, keys: Column) -> Column:
+    """Drop the items whose key, at the same position in ``keys``, came before. Null keys never repeat."""
+
+    def is_first(_: Column, position: Column) -> Column:
+        key = F.get(keys, position)
+        return F.isnull(key) | (F.size(F.filter(keys, lambda other, at: (at < position) & (other == key))) == 0)
+
+    return F.filter(items, is_first)
+
+
 def first_where(items: Column | str, predicate: Lambda) -> Column:
     """The first item that passes the test, else null."""
     return F.get(F.filter(items, predicate), 0)

@@ -1,6 +1,6 @@
 """Reading the JSON entities of a fact base dump.
 
-Members are parsed as variants because their shape is not reliable: an empty object may be written as ``[]``,
+Members are parsed as variants first because their shape is not reliable: an empty object may be written as ``[]``,
 and a claim's value may be a string, a number or an object.
 """
 
@@ -9,61 +9,106 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelflink.functions.arrays import flat_map, let, literal, map_present, or_empty
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_CLAIM = "struct<rank: string, mainsnak: struct<datatype: string, datavalue: struct<value: variant>>>"
+
+# The shape that each member is read in. Whatever does not fit it becomes null.
+_MEMBER_TYPES = {
+    "labels": "map<string, struct<value: variant>>",
+    "descriptions": "map<string, struct<value: variant>>",
+    "aliases": "map<string, array<struct<value: variant>>>",
+    "sitelinks": "map<string, struct<title: variant>>",
+    "claims": f"map<string, array<{_CLAIM}>>",
+}
 
 
-def parse_entity(line: Column | str, members: Sequence[str]) -> Column:
+def parse_entity(line: Column, members: Sequence[str]) -> Column:
     """A struct of the named members if the line is one whole JSON object and maybe a comma; else null.
 
     Spark's parser stops at the end of the first object, so the line is put in an envelope whose last member
     is only reached if nothing else follows that object.
     """
-    text = F.regexp_replace(line, r",\z", "")
-    envelope = F.concat(F.lit('{"entity":'), text, F.lit(',"whole":true}'))
+    comma = F.when(line.endswith(","), "").otherwise(",")
+    envelope = F.concat(F.lit('{"entity":'), line, comma, F.lit('"whole":true}'))
     entity = ", ".join(f"{member}: variant" for member in members)
     parsed = F.from_json(envelope, f"entity struct<{entity}>, whole boolean, damage string", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda row: row["whole"] & row["damage"].isNull()), 0)["entity"]
+    return let(parsed, lambda row: F.when(row["whole"] & row["damage"].isNull(), row["entity"]))
+
+
+def typed_member(entity: Column, name: str) -> Column:
+    """A member of a parsed entity as a map by language, site or property."""
+    return F.try_variant_get(entity[name], "$", _MEMBER_TYPES[name]).alias(name)
+
 
+def as_string(value: Column) -> Column:
+    """A variant that is a JSON string; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-def string_at(value: Column | str, path: str = "$") -> Column:
-    """The JSON string at ``path``; null for anything else."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
+def as_number(value: Column, data_type: str) -> Column:
+    """A variant that is a JSON number; null for anything else."""
+    would_be_cast = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~would_be_cast, F.try_variant_get(value, "$", data_type))
 
-def number_at(value: Column | str, path: str = "$", data_type: str = "double") -> Column:
-    """The JSON number at ``path``; null for anything else."""
-    found = F.try_variant_get(value, path, "variant")
-    castable_other = F.schema_of_variant(found).isin("STRING", "BOOLEAN")
-    return F.when(~castable_other, F.try_variant_get(found, "$", data_type))
+
+def english(member: str) -> Column:
+    """The English text in the ``labels`` or ``descriptions`` column."""
+    return as_string(F.col(f"{member}.en.value"))
 
 
 def article_title() -> Column:
     """The title of the entity's English encyclopedia article."""
-    return string_at("sitelinks", "$.enwiki.title")
+    return as_string(F.col("sitelinks.enwiki.title"))
+
+
+def all_names() -> Column:
+    """The distinct labels, aliases and article titles in all languages."""
+    terms = F.concat(or_empty(F.map_values("labels")), flat_map(F.map_values("aliases"), lambda found: found))
+    names = F.concat(terms["value"], or_empty(F.map_values("sitelinks"))["title"])
+    return F.array_distinct(map_present(names, as_string))
+
+
+def claim_value(claim: Column) -> Column:
+    return claim["mainsnak"]["datavalue"]["value"]
 
 
-def _first_value_path(prop: str, member: str | None) -> str:
-    path = f"$.{prop.upper()}[0].mainsnak.datavalue.value"
-    return f"{path}.{member}" if member else path
+def first_value(prop: str, member: str | None = None) -> Column:
+    """The value of a property's first claim, or a member of that value, as a variant."""
+    value = claim_value(F.get(f"claims.{prop}", 0))
+    return F.try_variant_get(value, f"$.{member}", "variant") if member else value
 
 
-def first_string(prop: str, member: str | None = None) -> Column:
-    """The value of a property's first claim, or a member of that value, if it is a string."""
-    return string_at("claims", _first_value_path(prop, member))
+def first_strings(props: Sequence[str]) -> Column:
+    """An array with the first value of each of these properties if it is a string, else null."""
 
+    def first_string(prop: Column) -> Column:
+        return as_string(claim_value(F.get(F.try_element_at("claims", prop), 0)))
 
-def first_number(prop: str, member: str) -> Column:
-    """A member of the value of a property's first claim, if it is a number."""
-    return number_at("claims", _first_value_path(prop, member))
+    return F.transform(literal(list(props), "array<string>"), first_string)
+
+
+def cited_authority() -> Column:
+    return as_string(first_value("P244"))
+
+
+def entity_class() -> Column:
+    """The id of what the entity is an instance of."""
+    return as_string(first_value("P31", "id"))
+
+
+def coordinate(axis: str) -> Column:
+    """The entity's "latitude" or "longitude" in degrees."""
+    return as_number(first_value("P625", axis), "double")
 
 
 def _year(prop: str) -> Column:
-    return F.regexp_extract(first_string(prop, "time"), "^[+-]?[0-9]+", 0).try_cast("int")
+    return F.regexp_extract(as_string(first_value(prop, "time")), "^[+-]?[0-9]+", 0).try_cast("int")
 
 
 def birth_year() -> Column:
@@ -72,13 +117,3 @@ def birth_year() -> Column:
 
 def death_year() -> Column:
     return _year("P570")
-
-
-def claims_by_property() -> Column:
-    """The ``claims`` column as an array of (``key``: property, ``value``: its claims)."""
-    return F.map_entries(F.try_variant_get("claims", "$", "map<string, array<variant>>"))
-
-
-def claim_string(claim: Column) -> Column:
-    """A claim's value if it is a string."""
-    return string_at(claim, "$.mainsnak.datavalue.value")

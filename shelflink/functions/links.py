@@ -7,7 +7,16 @@ can tag subfields with their origin and run the very same edits.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflink.functions.arrays import count_where, let, map_present, or_empty, sum_over
+from shelflink.functions.arrays import (
+    Lambda,
+    count_where,
+    first_of_each,
+    includes,
+    let,
+    map_present,
+    or_empty,
+    sum_over,
+)
 from shelflink.functions.marc import values_of
 from shelflink.functions.text import null_if_empty
 
@@ -126,21 +135,24 @@ def with_direct_viaf_link(subfields: Column, viaf_url: Column) -> Column:
     return let(subfields, rewrite)
 
 
+def _hosts(subfields: Column) -> Column:
+    return F.transform(subfields, lambda item: F.when(is_link(item), host_key(item["value"])))
+
+
 def with_one_link_per_host(subfields: Column) -> Column:
     """Keep the first link to each host. Links without a host and all other subfields stay."""
+    return let(_hosts(subfields), lambda hosts: first_of_each(subfields, hosts))
 
-    def keep_first(items: Column, hosts: Column) -> Column:
-        return F.filter(
-            items, lambda _, at: hosts[at].isNull() | (F.array_position(hosts, hosts[at]) == at + 1)
-        )
 
-    def hosts_of(items: Column) -> Column:
-        return F.transform(items, lambda item: F.when(is_link(item), host_key(item["value"])))
+def enhanced_subfields(subfields: Column, viaf_url: Column, offers: Column, as_subfield: Lambda) -> Column:
+    """Clean a field's links, keep one per host, and append the ``offers`` whose ``host`` is still free.
 
-    return let(subfields, lambda items: let(hosts_of(items), lambda hosts: keep_first(items, hosts)))
+    No two offers may have the same host. ``as_subfield`` turns an offer into a subfield.
+    """
 
+    def complete(items: Column, hosts: Column) -> Column:
+        accepted = F.filter(or_empty(offers), lambda offer: ~includes(hosts, offer["host"]))
+        return F.concat(first_of_each(items, hosts), F.transform(accepted, as_subfield))
 
-def enhanced_subfields(subfields: Column, viaf_url: Column, offered: Column) -> Column:
-    """Clean a field's links and add the ``offered`` subfields. They come last, so existing links win."""
     cleaned = with_direct_viaf_link(without_resolver_links(without_prefixes(subfields)), viaf_url)
-    return with_one_link_per_host(F.concat(cleaned, or_empty(offered)))
+    return let(cleaned, lambda items: let(_hosts(items), lambda hosts: complete(items, hosts)))

@@ -83,22 +83,23 @@ def is_subject_tag(tag: Column) -> Column:
     return F.coalesce(tag.startswith("6"), F.lit(False))
 
 
+def _spelled(*parts: Column) -> Column:
+    """The parts end to end, with nothing for null."""
+    return F.array_join(F.array(*parts), "")
+
+
 def datafield_lines() -> Column:
     """Each datafield in the catalogers' notation, such as ``245 10$aOne :$btwo``."""
 
     def line(field: Column) -> Column:
-        subfields = F.transform(
-            field["subfields"], lambda item: F.concat_ws("", F.lit("$"), item["code"], item["value"])
-        )
-        return F.concat_ws("", field["tag"], F.lit(" "), field["ind1"], field["ind2"], subfields)
+        subfields = F.transform(field["subfields"], lambda item: _spelled(F.lit("$"), item["code"], item["value"]))
+        return _spelled(field["tag"], F.lit(" "), field["ind1"], field["ind2"], F.array_join(subfields, ""))
 
     return F.transform(or_empty("datafields"), line)
 
 
 def record_text() -> Column:
     """The whole record in the catalogers' notation: the leader, then one line per field."""
-    control_lines = F.transform(
-        "controlfields", lambda field: F.concat_ws("", field["tag"], F.lit(" "), field["value"])
-    )
+    control_lines = F.transform("controlfields", lambda field: _spelled(field["tag"], F.lit(" "), field["value"]))
     leader = F.coalesce("leader", F.lit(""))
     return F.concat_ws("\n", leader, control_lines, datafield_lines()).alias("marc_text")

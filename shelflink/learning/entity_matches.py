@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import entities
-from shelflink.functions.arrays import flat_map, map_present, or_empty
+from shelflink.functions.arrays import map_present, or_empty
 from shelflink.functions.text import words
 from shelflink.learning.training import fit_log_odds, probability
 from shelflink.operators.joins import lookup_join
@@ -55,21 +55,14 @@ def _profile(names: Column, birth: Column, death: Column, kind: Column) -> Colum
 
 def item_profiles(lines: DataFrame) -> DataFrame:
     """``wd``, ``cited_id`` and the ``item`` profile of each current item."""
-
-    def texts(member: str, name: str, data_type: str = "map<string, variant>") -> Column:
-        entries = or_empty(F.map_values(F.try_variant_get(member, "$", data_type)))
-        flat = entries if member != "aliases" else flat_map(entries, lambda aliases: aliases)
-        return map_present(flat, lambda entry: entities.string_at(entry, f"$.{name}"))
-
-    names = F.concat(texts("labels", "value"), texts("aliases", "value", "map<string, array<variant>>"), texts("sitelinks", "title"))
     items = current_items(
         lines,
         ["labels", "aliases", "sitelinks", "claims"],
-        cited_id=entities.first_string("P244"),
-        names=F.array_distinct(names),
+        cited_id=entities.cited_authority(),
+        names=entities.all_names(),
         birth=entities.birth_year(),
         death=entities.death_year(),
-        kind=entities.first_string("P31", "id"),
+        kind=entities.entity_class(),
     )
     return items.select("wd", "cited_id", _profile(*map(F.col, ("names", "birth", "death", "kind"))).alias("item"))
 
@@ -89,13 +82,19 @@ def _authority_profiles(authorities: DataFrame, training: DataFrame) -> DataFram
     return (
         lookup_join(authorities, usual, "tag", "left")
         .join(paired, "lc_id", "left")
-        .select("lc_id", F.isnotnull("is_paired").alias("is_paired"), _profile(names, birth, death, F.col("class")).alias("authority"))
+        .select(
+            "lc_id",
+            F.isnotnull("is_paired").alias("is_paired"),
+            _profile(names, birth, death, F.col("class")).alias("authority"),
+        )
     )
 
 
 def _in_blocks(rows: DataFrame, profile: Column, is_undated: Column) -> DataFrame:
     """Repeat each row for every ``block`` that it falls into. Sorted letters forgive swapped characters."""
-    letters = F.transform(profile["short_names"], lambda name: F.array_join(F.sort_array(F.split(F.replace(name, F.lit(" ")), "")), ""))
+    letters = F.transform(
+        profile["short_names"], lambda name: F.array_join(F.sort_array(F.split(F.replace(name, F.lit(" ")), "")), "")
+    )
     names = F.array_union(F.concat(profile["full_names"], profile["short_names"]), letters)
     facets = F.array(
         F.lit("any"),
@@ -129,7 +128,9 @@ def _candidates(authorities: DataFrame, items: DataFrame) -> DataFrame:
     )
 
     def agreement(member: str) -> Column:
-        return F.coalesce(2 * (item[member] == authority[member]).cast("int") - 1, F.lit(0)).alias(f"{member}_agreement")
+        return F.coalesce(
+            2 * (item[member] == authority[member]).cast("int") - 1, F.lit(0)
+        ).alias(f"{member}_agreement")
 
     return lookup_join(pairs.join(authorities, "lc_id"), items, "wd").select(
         *("lc_id", "wd", "is_paired", "crowding"),
@@ -156,7 +157,9 @@ def propose(authorities: DataFrame, items: DataFrame) -> DataFrame:
     candidates = materialize(_candidates(profiles, items.join(taken, "wd", "left").fillna({"is_free": True})))
 
     score = probability(fit_log_odds(candidates.where("is_paired"), _FEATURES))
-    scored = candidates.where("NOT is_paired").select("lc_id", "wd", score.alias("score")).where(F.col("score") >= MIN_SCORE)
+    scored = (
+        candidates.where("NOT is_paired").select("lc_id", "wd", score.alias("score")).where(F.col("score") >= MIN_SCORE)
+    )
     proposals = _clear_best(_clear_best(scored, "lc_id"), "wd")
     return profiles.where("NOT is_paired").select("lc_id").join(proposals, "lc_id", "left")
 

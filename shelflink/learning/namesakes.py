@@ -50,7 +50,9 @@ def ambiguous_fields(records: DataFrame, candidates: DataFrame) -> DataFrame:
     answers = candidates.selectExpr(*HEADING_KEY, "candidate AS lc_id", "candidate AS answer")
     labeled = lookup_join(lookup_join(fields, crowds, HEADING_KEY), answers, [*HEADING_KEY, "lc_id"], "left")
 
-    contexts = records.select("bib_id", descriptive_words().alias("words"), lc_ids(marc.fields_tagged("650")).alias("topics"))
+    contexts = records.select(
+        "bib_id", descriptive_words().alias("words"), lc_ids(marc.fields_tagged("650")).alias("topics")
+    )
     # A topic field does without the record's topics, since its own link is among them.
     cues = F.array_union("words", or_empty(F.when(F.col("tag") != "650", F.col("topics"))))
     return labeled.join(contexts, "bib_id").select(
@@ -81,13 +83,19 @@ def _context_evidence(fields: DataFrame) -> DataFrame:
 def _shortlists(fields: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per field and ``candidate`` worth scoring, with the features."""
     by_dates = candidates.groupBy(*HEADING_KEY, F.col("candidate_dates").alias("dates"))
-    stand_ins = lookup_join(fields, by_dates.agg(F.min("candidate").alias("dated_alike")), [*HEADING_KEY, "dates"], "left")
+    stand_ins = lookup_join(
+        fields, by_dates.agg(F.min("candidate").alias("dated_alike")), [*HEADING_KEY, "dates"], "left"
+    )
     defaults = stand_ins.select(
-        *FIELD_KEY, F.explode(F.array_compact(F.array("dated_alike", "smallest"))).alias("candidate"), F.lit(0.0).alias("vote")
+        *FIELD_KEY,
+        F.explode(F.array_compact(F.array("dated_alike", "smallest"))).alias("candidate"),
+        F.lit(0.0).alias("vote"),
     )
     # Decimals add up to the same in any order, so ties fall the same way in every run.
     context = F.sqrt(F.sum(F.col("vote").cast("decimal(8, 7)")))
-    shortlists = _context_evidence(fields).unionByName(defaults).groupBy(*FIELD_KEY, "candidate").agg(context.alias("context"))
+    shortlists = (
+        _context_evidence(fields).unionByName(defaults).groupBy(*FIELD_KEY, "candidate").agg(context.alias("context"))
+    )
     dated = lookup_join(shortlists, candidates.drop(*HEADING_KEY), "candidate")
     has_dates, agree = F.col("dates") != "", F.col("dates") == F.col("candidate_dates")
     return dated.join(fields.select(*FIELD_KEY, "n_candidates", "dates", "taught"), FIELD_KEY).withColumns(

@@ -27,7 +27,11 @@ def _move(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int)
     groups = placed.groupBy("set_id", "n_records", "cluster", "volume").agg(
         F.sum("mass").alias("share"), F.collect_list(F.struct("node", "degree", "mass")).alias("residents")
     )
-    group = F.struct(F.xxhash64("cluster", F.lit(seed)).alias("turn"), F.struct("cluster", "volume", "share").alias("option"), "residents")
+    group = F.struct(
+        F.xxhash64("cluster", F.lit(seed)).alias("turn"),
+        F.struct("cluster", "volume", "share").alias("option"),
+        "residents",
+    )
     sets = groups.groupBy("set_id", "n_records").agg(F.sort_array(F.collect_list(group)).alias("groups"))
 
     n_groups = F.size("options")
@@ -44,7 +48,9 @@ def _move(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int)
     # A node is judged as if it had already left its home cluster.
     weight = F.sum(F.col("n_records") * F.col("mass") * (F.col("option.share") - is_home * F.col("mass")))
     volume = F.max(F.col("option.volume") - is_home * F.col("degree"))
-    gains = options.groupBy("node", "degree", "option.cluster").agg((weight - volume / total_degree * F.col("degree")).alias("gain"))
+    gains = options.groupBy("node", "degree", "option.cluster").agg(
+        (weight - volume / total_degree * F.col("degree")).alias("gain")
+    )
     return gains.groupBy("node", "degree").agg(F.max(F.struct("gain", "cluster"))["cluster"].alias("cluster"))
 
 
@@ -63,8 +69,12 @@ def subject_areas(sets: DataFrame, levels: int = 3, moves_per_level: int = 3) ->
         for move in range(moves_per_level):
             nodes = materialize(_move(members, nodes, total_degree, seed=level * moves_per_level + move))
         clusters = nodes.drop("degree")
-        labels = lookup_join(labels, clusters, "node", "left").select("lc_id", "n_records", F.coalesce("cluster", "node").alias("node"))
-        merged = lookup_join(members, clusters, "node").groupBy("set_id", "n_records", "width", F.col("cluster").alias("node"))
+        labels = lookup_join(labels, clusters, "node", "left").select(
+            "lc_id", "n_records", F.coalesce("cluster", "node").alias("node")
+        )
+        merged = lookup_join(members, clusters, "node").groupBy(
+            "set_id", "n_records", "width", F.col("cluster").alias("node")
+        )
         members = merged.agg(F.sum("mass").alias("mass"))
 
     labels = materialize(labels)

@@ -52,12 +52,16 @@ def suggest(unlabeled: DataFrame, rules: DataFrame, fallback: list[str], k: int)
     The ``fallback`` subjects rank below every rule and fill the list of a record with too little to go by.
     """
     defaults = [{"lc_id": lc_id, "confidence": MIN_CONFIDENCE / (2 + at)} for at, lc_id in enumerate(fallback)]
-    guesses = unlabeled.select("bib_id", F.inline(literal(defaults, "array<struct<lc_id: string, confidence: double>>")))
+    guesses = unlabeled.select(
+        "bib_id", F.inline(literal(defaults, "array<struct<lc_id: string, confidence: double>>"))
+    )
     votes = lookup_join(unlabeled.select("bib_id", F.explode("cues").alias("cue")), rules, "cue").drop("cue")
     # Decimals add up to the same in any order, so ties fall the same way in every run.
     log_all_wrong = F.sum(F.log1p(-F.col("confidence")).cast("decimal(8, 6)"))
     scores = votes.unionByName(guesses).groupBy("bib_id", "lc_id").agg((-F.expm1(log_all_wrong)).alias("score"))
-    return top_per_group(scores, ["bib_id"], [F.desc("score"), "lc_id"], k).select("bib_id", "rank_no", "lc_id", "score")
+    return top_per_group(scores, ["bib_id"], [F.desc("score"), "lc_id"], k).select(
+        "bib_id", "rank_no", "lc_id", "score"
+    )
 
 
 def quality(held_out: DataFrame, suggestions: DataFrame, fallback: list[str]) -> DataFrame:

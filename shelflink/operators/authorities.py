@@ -82,7 +82,11 @@ def fuzzy_candidates(records: DataFrame, authorities: DataFrame) -> DataFrame:
     """
     authorized = by_heading(authorities).select("lc_id", *HEADING_KEY)
     unlinked = heading_fields(records).where(F.isnull("lc_id") & (F.col("heading_text") != ""))
-    unknown = unlinked.select(*HEADING_KEY).distinct().join(authorized.select(*HEADING_KEY).distinct(), HEADING_KEY, "left_anti")
+    unknown = (
+        unlinked.select(*HEADING_KEY)
+        .distinct()
+        .join(authorized.select(*HEADING_KEY).distinct(), HEADING_KEY, "left_anti")
+    )
     wordings = materialize(
         authorized.unionByName(unknown, allowMissingColumns=True).withColumn("text", fold("heading_text"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import description, marc
-from shelflink.functions.arrays import flat_map, literal
+from shelflink.functions.arrays import flat_map, literal, present
 from shelflink.functions.links import is_web_address
 from shelflink.operators.fields import heading_fields
 from shelflink.operators.joins import lookup_join
@@ -73,7 +73,9 @@ def _works_and_instances(records: DataFrame) -> DataFrame:
     work, instance = _part("work"), _part("instance")
 
     def identifiers(kind: str, numbers: Column) -> Column:
-        return flat_map(numbers, lambda number: _node(instance, "identifiedBy", _part(kind, number), kind, {VALUE: number}))
+        return flat_map(
+            numbers, lambda number: _node(instance, "identifiedBy", _part(kind, number), kind, {VALUE: number})
+        )
 
     def texts(tags: tuple[str, ...], **codes: str) -> dict[str, Column]:
         return {BF + name: description.first_text(tags, code) for name, code in codes.items()}
@@ -120,8 +122,7 @@ def _headings(records: DataFrame) -> DataFrame:
     return (
         heading_fields(records, "bib_id")
         .withColumn("label", label)
-        .withColumn("iri", F.explode(F.array(F.coalesce(authority_iri("lc_id"), by_wording))))
-        .where(F.isnotnull("iri"))
+        .withColumn("iri", present(F.coalesce(authority_iri("lc_id"), by_wording)))
     )
 
 
@@ -151,7 +152,9 @@ def _agents_and_concepts(headings: DataFrame) -> DataFrame:
     wordings = headings.groupBy("iri", F.struct("heading_type", "label").alias("wording")).count()
     usual = wordings.groupBy("iri").agg(F.max(F.struct("count", "wording"))["wording"].alias("usual"))
     kind = _class_of(F.col("usual.heading_type"), _HEADING_CLASSES)
-    return _statements(usual, F.array(triple(F.col("iri"), TYPE, kind), _text(F.col("iri"), LABEL, F.col("usual.label"))))
+    return _statements(
+        usual, F.array(triple(F.col("iri"), TYPE, kind), _text(F.col("iri"), LABEL, F.col("usual.label")))
+    )
 
 
 def _outside_links(records: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import marc
-from shelflink.functions.arrays import or_empty
+from shelflink.functions.arrays import once, or_empty
 from shelflink.functions.links import lc_ids
 from shelflink.operators.joins import lookup_join, salted_join
 from shelflink.operators.ranking import number_rows, top_per_group
@@ -39,7 +39,7 @@ def authority_sets(records: DataFrame, datafields: Column | str = "datafields")
     Records with the same set play the same part in the graph, so any number of copies costs one row.
     """
     ids = F.sort_array(F.array_distinct(lc_ids(datafields)))
-    sets = records.select(F.explode(F.array(ids)).alias("ids")).where(F.size("ids") > 0)
+    sets = records.select(once(ids).alias("ids")).where(F.size("ids") > 0)
     counted = sets.groupBy("ids").agg(F.count("*").alias("n_records"))
     return materialize(counted.withColumn("set_id", F.monotonically_increasing_id()))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import first_where, let, map_present
-from shelflink.functions.entities import claim_string, claims_by_property, first_string, string_at
+from shelflink.functions.entities import as_string, cited_authority, claim_value
 from shelflink.functions.links import lc_ids
 from shelflink.operators.fields import authority_uses
 from shelflink.operators.joins import lookup_join
@@ -51,8 +51,8 @@ def first_claim_conflicts(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """The registered properties whose first claim is not the one that the ranks recommend."""
 
     def ranked(claim: Column) -> Column:
-        value = let(claim_string(claim), lambda text: F.when(text != "", text))
-        return F.struct(value.alias("value"), F.coalesce(string_at(claim, "$.rank"), F.lit("")).alias("rank"))
+        value = let(as_string(claim_value(claim)), lambda text: F.when(text != "", text))
+        return F.struct(value.alias("value"), F.coalesce(claim["rank"], F.lit("")).alias("rank"))
 
     def verdict(prop: Column, claims: Column) -> Column:
         usable = F.filter(claims, lambda claim: claim["value"].isNotNull())
@@ -67,7 +67,7 @@ def first_claim_conflicts(lines: DataFrame, registry: DataFrame) -> DataFrame:
             F.size(claims).alias("n_claims"),
         )
 
-    registered = F.filter(claims_by_property(), lambda entry: _is_registered(entry["key"], registry))
+    registered = F.filter(F.map_entries("claims"), lambda entry: _is_registered(entry["key"], registry))
     verdicts = F.transform(
         registered,
         lambda entry: let(F.transform(entry["value"], ranked), lambda claims: verdict(entry["key"], claims)),
@@ -81,11 +81,11 @@ def candidate_sources(lines: DataFrame, registry: DataFrame, records: DataFrame)
 
     def offered(entry: Column) -> Column:
         first = F.get(entry["value"], 0)
-        is_identifier = (string_at(first, "$.mainsnak.datatype") == "external-id") & (claim_string(first) != "")
+        is_identifier = (first["mainsnak"]["datatype"] == "external-id") & (as_string(claim_value(first)) != "")
         return F.when(~_is_registered(entry["key"], registry) & is_identifier, F.lower(entry["key"]))
 
-    props = F.array_distinct(map_present(claims_by_property(), offered))
-    items = current_items(lines, ["claims"], lc_id=first_string("P244"), props=props)
+    props = F.array_distinct(map_present(F.map_entries("claims"), offered))
+    items = current_items(lines, ["claims"], lc_id=cited_authority(), props=props)
     offers = materialize(items.select("lc_id", F.explode("props").alias("prop")).groupBy("lc_id", "prop").count())
     reach = (
         lookup_join(authority_uses(records, "bib_id"), offers.drop("count"), "lc_id")

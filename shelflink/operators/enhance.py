@@ -10,21 +10,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.functions import links as L
 from shelflink.functions import marc
-from shelflink.functions.arrays import count_where, let, map_present, or_empty, sum_over
+from shelflink.functions import links as L
+from shelflink.functions.arrays import count_where, let, map_present, once, sum_over
 from shelflink.operators.fields import attach_to_records, authority_fields, authority_uses
 from shelflink.operators.joins import lookup_join
 
 RECORD_KEY = ("bib_id",)
 
 
-def _with_matches(records: DataFrame, links: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``matches``, a map from field position to ``viaf_url``, ``urls`` and ``unmatched_id``."""
+def _with_matches(records: DataFrame, links: DataFrame, key: Sequence[str], offers: str = "contenders") -> DataFrame:
+    """Add ``matches``, a map from field position to ``viaf_url``, ``offers`` and ``unmatched_id``."""
     wanted = authority_fields(records, *key).select(*key, "field_pos", "lc_id")
-    urls = links.select("lc_id", "viaf_url", F.col("offers.url").alias("urls"))
-    match = F.struct("viaf_url", "urls", F.when(F.isnull("urls"), F.col("lc_id")).alias("unmatched_id"))
-    return attach_to_records(records, key, lookup_join(wanted, urls, "lc_id", "left"), match, "matches")
+    slim = F.transform(offers, lambda offer: offer.dropFields("ord", "prop")).alias("offers")
+    found = lookup_join(wanted, links.select("lc_id", "viaf_url", slim), "lc_id", "left")
+    match = F.struct("viaf_url", "offers", F.when(F.isnull("offers"), F.col("lc_id")).alias("unmatched_id"))
+    return attach_to_records(records, key, found, match, "matches")
 
 
 def _edit_linked_fields(edit: Callable[[Column, Column], Column]) -> Column:
@@ -38,8 +39,8 @@ def _edit_linked_fields(edit: Callable[[Column, Column], Column]) -> Column:
     return F.transform("datafields", edit_field)
 
 
-def _offered_subfields(match: Column) -> Column:
-    return F.transform(or_empty(match["urls"]), lambda url: marc.subfield("0", url))
+def _as_subfield(offer: Column) -> Column:
+    return marc.subfield("0", offer["url"])
 
 
 def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -50,7 +51,7 @@ def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KE
     (the record's links), ``changed`` (it gained some) and ``unmatched_ids`` (one per field, in order).
     """
     datafields = _edit_linked_fields(
-        lambda subfields, match: L.enhanced_subfields(subfields, match["viaf_url"], _offered_subfields(match))
+        lambda subfields, match: L.enhanced_subfields(subfields, match["viaf_url"], match["offers"], _as_subfield)
     )
     misses = F.map_filter("matches", lambda _, match: match["unmatched_id"].isNotNull())
     unmatched_ids = map_present(F.sort_array(F.map_entries(misses)), lambda miss: miss["value"]["unmatched_id"])
@@ -63,6 +64,11 @@ def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KE
     )
 
 
+def changed_records(enhanced: DataFrame) -> DataFrame:
+    """The enhanced records that have more links than before."""
+    return enhanced.withColumn("changed", once(F.col("changed"))).where("changed")
+
+
 def rewrite_viaf_links(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Only turn VIAF placeholders into direct links."""
     datafields = _edit_linked_fields(lambda items, match: L.with_direct_viaf_link(items, match["viaf_url"]))
@@ -71,8 +77,8 @@ def rewrite_viaf_links(records: DataFrame, links: DataFrame, key: Sequence[str]
 
 def append_links(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Only append the links of each field's authority, even to hosts that the field links to already."""
-    datafields = _edit_linked_fields(lambda items, match: F.concat(items, _offered_subfields(match)))
-    return _with_matches(records, links, key).withColumn("datafields", datafields).drop("matches")
+    datafields = _edit_linked_fields(lambda items, match: F.concat(items, map_present(match["offers"], _as_subfield)))
+    return _with_matches(records, links, key, "offers").withColumn("datafields", datafields).drop("matches")
 
 
 def dedupe_links_by_host(records: DataFrame) -> DataFrame:

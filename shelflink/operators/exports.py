@@ -36,7 +36,9 @@ def count_records(files: Documents) -> DataFrame:
     # A rollup of no rows has no total; this row makes sure of one and counts for nothing.
     blank = files.rows.sparkSession.sql("SELECT false AS opens_file")
     counts = (
-        files.rows.select(*levels, "problem", "record_pos", marc.control_number(), files.opens_document.alias("opens_file"))
+        files.rows.select(
+            *levels, "problem", "record_pos", marc.control_number(), files.opens_document.alias("opens_file")
+        )
         .unionByName(blank, allowMissingColumns=True)
         .rollup(*levels)
         .agg(
@@ -101,7 +103,10 @@ def frequent_authorities(records: DataFrame, min_share: float) -> DataFrame:
         .groupBy("branch")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(lc_id, {capacity}) AS sketch"))
     )
-    merged = sketches.agg(F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"))
+    # Grouping by a constant gives no row, and no sketch without an item type, if there is no input.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch")
+    )
     return (
         merged.selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {most_listed}))")
         .where(F.col("count") >= 0.75 * min_share * F.col("n_total"))

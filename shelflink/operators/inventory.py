@@ -21,7 +21,12 @@ def inventory(holdings: DataFrame) -> DataFrame:
 
 
 def publishable(records: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The unsuppressed records with inventory, each once, with the sorted ``set_names`` they belong to."""
+    """The unsuppressed records that have inventory."""
+    return unsuppressed(records).join(inventory(holdings).select("bib_id").distinct(), "bib_id", "left_semi")
+
+
+def with_set_names(records: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The publishable records, each once, with the sorted ``set_names`` they belong to."""
     sets = inventory(holdings).groupBy("bib_id").agg(F.sort_array(F.collect_set("kind")).alias("set_names"))
     return unsuppressed(records).join(sets, "bib_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import links as L
-from shelflink.functions.arrays import first_where, let, map_present, or_empty, present
+from shelflink.functions.arrays import first_where, includes, let, map_present, once
 from shelflink.operators.fields import select_fields
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.ranking import top_per_group
@@ -19,20 +19,19 @@ from shelflink.storage.scratch import materialize
 _SKETCH_BITS = 14
 
 
-def _traced(code: Column, value: Column, sub_pos: Column | None = None, offer: Column | None = None) -> Column:
-    """A subfield that remembers where it came from: its ``sub_pos`` in the input, or a source."""
+def _traced(value: Column, sub_pos: Column | None = None, source: Column | None = None) -> Column:
+    """A link that remembers where it came from: its ``sub_pos`` in the input, or the ``ord`` of its source."""
     return F.struct(
-        code.alias("code"),
+        F.lit("0").alias("code"),
         value.alias("value"),
         F.lit(sub_pos).cast("int").alias("sub_pos"),
-        (F.lit(None) if offer is None else offer["ord"]).cast("bigint").alias("ord"),
-        (F.lit(None) if offer is None else offer["prop"]).cast("string").alias("prop"),
+        F.lit(source).cast("bigint").alias("ord"),
     )
 
 
 def traced_fields(records: DataFrame, links: DataFrame, *keep: str) -> DataFrame:
-    """One row per field with a link: its links ``before``, those ``offered``, and the links ``after``."""
-    numbered = F.transform("subfields", lambda item, at: _traced(item["code"], item["value"], sub_pos=at))
+    """One row per field with a link: its links ``before``, the ``offers`` for it, and its links ``after``."""
+    numbered = F.transform("subfields", lambda item, at: F.when(L.is_link(item), _traced(item["value"], at)))
     fields = (
         select_fields(records, *keep)
         .where(F.array_contains("subfields.code", "0"))
@@ -40,18 +39,17 @@ def traced_fields(records: DataFrame, links: DataFrame, *keep: str) -> DataFrame
             *keep,
             "field_pos",
             "tag",
-            F.filter(numbered, L.is_link).alias("before"),
+            F.array_compact(numbered).alias("before"),
             L.lc_id("subfields").alias("lc_id"),
         )
     )
-    offered = F.transform(or_empty("offers"), lambda offer: _traced(F.lit("0"), offer["url"], offer=offer))
-    after = L.enhanced_subfields(F.col("before"), F.col("viaf_url"), F.col("offered"))
-    return (
-        lookup_join(fields, links, "lc_id", "left")
-        .withColumn("offered", offered)
-        .withColumn("after", present(after))
-        .drop("viaf_url", "offers")
+    after = L.enhanced_subfields(
+        F.col("before"),
+        F.col("viaf_url"),
+        F.col("contenders"),
+        lambda offer: _traced(offer["url"], source=offer["ord"]),
     )
+    return lookup_join(fields, links, "lc_id", "left").withColumn("after", once(after))
 
 
 def _hosted_links(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -95,13 +93,11 @@ def distinct_link_estimates(records: DataFrame, links: DataFrame) -> DataFrame:
 
 def counts_by_source(records: DataFrame, links: DataFrame, registry: DataFrame) -> DataFrame:
     """For each source that is appended, the links it offers, those that stay, and their records."""
-    outcomes = F.transform(
-        "offered",
-        lambda offer: F.struct(
-            offer["ord"].alias("ord"), (F.array_position("after.ord", offer["ord"]) > 0).alias("kept")
-        ),
+    offers = (
+        traced_fields(records, links, "bib_id")
+        .select("bib_id", F.col("after.ord").alias("survivors"), F.explode("offers.ord").alias("ord"))
+        .withColumn("kept", F.array_contains("survivors", F.col("ord")))
     )
-    offers = traced_fields(records, links, "bib_id").select("bib_id", F.inline(outcomes))
     counts = offers.groupBy("ord").agg(
         F.count("*").alias("n_offered"),
         F.count_if("kept").alias("n_kept"),
@@ -115,18 +111,16 @@ def host_conflicts(records: DataFrame, links: DataFrame) -> DataFrame:
     """The offered links that lose their host, by source and by what they lose to."""
 
     def loss(offer: Column) -> Column:
-        winner = let(
-            L.host_key(offer["value"]),
-            lambda host: first_where("after", lambda link: L.host_key(link["value"]) == host),
-        )
-        return F.struct(offer.alias("loser"), winner.alias("winner"))
+        winner = first_where("after", lambda link: L.host_key(link["value"]) == offer["host"])
+        rival = first_where("contenders", lambda other: other["host"] == offer["host"])
+        return F.struct(offer.alias("loser"), winner.alias("winner"), rival["prop"].alias("rival"))
 
-    lost = F.filter("offered", lambda offer: F.array_position("after.ord", offer["ord"]) == 0)
+    lost = F.filter("offers", lambda offer: ~includes("after.ord", offer["ord"]))
     losses = traced_fields(records, links).select("lc_id", F.inline(F.transform(lost, loss)))
-    lost_to = F.coalesce("winner.prop", F.lit("existing"))
+    lost_to = F.when(F.isnull("winner.ord"), "existing").otherwise(F.col("rival"))
     return losses.groupBy("loser.prop", lost_to.alias("lost_to")).agg(
         F.count("*").alias("n_lost"),
-        F.count_if(F.col("loser.value") != F.col("winner.value")).alias("n_different"),
+        F.count_if(F.col("loser.url") != F.col("winner.value")).alias("n_different"),
         F.count_distinct("lc_id").alias("n_ids"),
     )
 

@@ -79,7 +79,9 @@ def _things(*tags: str) -> Column:
         name = marc.heading_text(field["subfields"])
         same_as = F.filter(marc.values_of(field["subfields"], "0"), is_web_address)
         kind = _type_of(marc.heading_type(field["tag"]), _HEADING_TYPES, "Thing")
-        return F.when(name != "", F.struct(kind.alias("@type"), name.alias("name"), _unless_empty(same_as).alias("sameAs")))
+        return F.when(
+            name != "", F.struct(kind.alias("@type"), name.alias("name"), _unless_empty(same_as).alias("sameAs"))
+        )
 
     return _unless_empty(F.array_distinct(map_present(marc.fields_tagged(*tags), thing)))
 

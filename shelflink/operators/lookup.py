@@ -1,11 +1,14 @@
 """The lookup of outside identifiers: building it, choosing among its rows and turning it into links."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.functions.arrays import let, literal
-from shelflink.functions.entities import article_title, first_string
+from shelflink.functions.arrays import first_of_each, first_where, let, literal
+from shelflink.functions.entities import article_title, first_strings
 from shelflink.functions.links import host_key, is_web_address, source_link
+from shelflink.operators.ranking import top_per_group
 from shelflink.schemas import LC_ID, LOOKUP_COLUMNS, PROPERTY_COLUMNS, VIAF_ID
 from shelflink.sources.dump import current_items, parse_items
 from shelflink.sources.tables import settings_rows
@@ -18,12 +21,18 @@ def row_values() -> Column:
     return F.expr(f"array({', '.join(LOOKUP_COLUMNS)})")
 
 
-def _identifier_columns() -> dict[str, Column]:
-    return {
-        "wp": article_title(),
-        "lcnum": F.lit(None).cast("string"),
-        **{name: first_string(name) for name in PROPERTY_COLUMNS},
-    }
+def _identifiers() -> Column:
+    """An item's values for the lookup columns after ``wd``. Nothing fills ``lcnum``."""
+    properties = first_strings([name.upper() for name in PROPERTY_COLUMNS])
+    return F.concat(F.array(article_title(), F.lit(None)), properties)
+
+
+def _as_columns(items: DataFrame, *keep: str) -> DataFrame:
+    return items.selectExpr(*keep, *(f"identifiers[{at}] AS {name}" for at, name in enumerate(LOOKUP_COLUMNS[1:])))
+
+
+def _without_empty_values(lookup: DataFrame) -> DataFrame:
+    return lookup.selectExpr("wd", *(f"if({name} = '', null, {name}) AS {name}" for name in LOOKUP_COLUMNS[1:]))
 
 
 def lookup_rows(lines: DataFrame) -> DataFrame:
@@ -31,33 +40,21 @@ def lookup_rows(lines: DataFrame) -> DataFrame:
 
     A property's value is that of its first claim, whatever its rank, and only if it is a string.
     """
-    columns = (column.alias(name) for name, column in _identifier_columns().items())
-    return parse_items(lines, _MEMBERS).select("line_no", "wd", *columns)
+    return _as_columns(parse_items(lines, _MEMBERS).withColumn("identifiers", _identifiers()), "line_no", "wd")
 
 
 def current_lookup_rows(lines: DataFrame) -> DataFrame:
     """The lookup row of the newest revision of each item, with null for empty values."""
-    return _without_empty_values(current_items(lines, _MEMBERS, **_identifier_columns()))
-
-
-def _without_empty_values(lookup: DataFrame) -> DataFrame:
-    return lookup.selectExpr("wd", *(f"if({name} = '', null, {name}) {name}" for name in LOOKUP_COLUMNS[1:]))
-
-
-def lookup_order() -> Column:
-    """A total order of lookup rows: lowest entity number first (Q9 before Q10), then by value, nulls last."""
-    values = F.transform(row_values(), lambda value: F.coalesce(F.concat(F.lit("0"), value), F.lit("1")))
-    return F.struct(F.length("wd").alias("digits"), values.alias("values"))
+    return _without_empty_values(_as_columns(current_items(lines, _MEMBERS, identifiers=_identifiers()), "wd"))
 
 
 def first_rows(lookup: DataFrame, by: str) -> DataFrame:
-    """The first whole row, in lookup order, for each value of the ``by`` column."""
-    rows = lookup.select(by, F.expr(f"struct({', '.join(LOOKUP_COLUMNS)})").alias("row"), _order_column())
-    return rows.groupBy(by).agg(F.min_by("row", "order").alias("row")).select("row.*")
-
+    """One whole row for each value of the ``by`` column.
 
-def _order_column() -> Column:
-    return lookup_order().alias("order")
+    The lowest entity number wins (Q9 before Q10). The other columns break ties, so row order never matters.
+    """
+    order = [F.length("wd"), *map(F.asc_nulls_last, LOOKUP_COLUMNS)]
+    return top_per_group(lookup, [by], order, 1).drop("rank_no")
 
 
 def chosen_rows(lookup: DataFrame) -> DataFrame:
@@ -72,18 +69,9 @@ def entity_rows(lookup: DataFrame) -> DataFrame:
 
 def claimants(lookup: DataFrame, by: str) -> DataFrame:
     """Like ``first_rows`` for non-empty values, with the ``n_rows`` and ``n_entities`` that have the value."""
-    rows = lookup.where(F.col(by) != "").select(
-        by, "wd", F.expr(f"struct({', '.join(LOOKUP_COLUMNS)})").alias("row"), _order_column()
-    )
-    return (
-        rows.groupBy(by)
-        .agg(
-            F.min_by("row", "order").alias("row"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("wd").alias("n_entities"),
-        )
-        .select("row.*", "n_rows", "n_entities")
-    )
+    filled = lookup.where(F.col(by) != "")
+    counts = filled.groupBy(by).agg(F.count("*").alias("n_rows"), F.count_distinct("wd").alias("n_entities"))
+    return first_rows(filled, by).join(counts, by)
 
 
 def known_authorities(lookup: DataFrame) -> DataFrame:
@@ -119,15 +107,19 @@ def expand_links(lookup: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def authority_links(lookup: DataFrame, registry: DataFrame) -> DataFrame:
-    """What enhancement has for each ``lc_id``: a ``viaf_url`` for placeholders and ``offers`` to append."""
+    """What enhancement has for each ``lc_id``.
+
+    ``viaf_url`` replaces placeholders. The other links are ``offers`` (``ord``, ``prop``, ``url``, ``host``),
+    and the first to each host are the ``contenders``: that much is settled here, not again in every field.
+    """
     links = chosen_rows(lookup).select("lc_id", source_links(registry).alias("links"))
-    viaf = F.filter("links", lambda link: link["prop"] == VIAF_ID)
-    others = F.filter("links", lambda link: link["prop"] != VIAF_ID)
-    return links.select(
-        "lc_id",
-        F.get(viaf, 0)["url"].alias("viaf_url"),
-        F.transform(others, lambda link: link.dropFields("value")).alias("offers"),
+    viaf = first_where("links", lambda link: link["prop"] == VIAF_ID)
+    offers = F.transform(
+        F.filter("links", lambda link: link["prop"] != VIAF_ID),
+        lambda link: link.dropFields("value").withField("host", host_key(link["url"])),
     )
+    offered = links.select("lc_id", viaf["url"].alias("viaf_url"), offers.alias("offers"))
+    return offered.withColumn("contenders", let(F.col("offers.host"), partial(first_of_each, F.col("offers"))))
 
 
 def unsafe_values(lookup: DataFrame, registry: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import description, links, marc
-from shelflink.functions.arrays import map_present, present
+from shelflink.functions.arrays import map_present, once, present
 from shelflink.functions.numbers import normal_isbn, normal_issn
 from shelflink.functions.text import null_if_empty
 from shelflink.operators.fields import (
@@ -117,7 +117,7 @@ def match_by_viaf(records: DataFrame, lookup: DataFrame) -> DataFrame:
     fields = (
         select_fields(records, "bib_id")
         .withColumn("viaf_id", present(links.viaf_id("subfields")))
-        .withColumn("lc_id", F.explode(F.array(links.lc_id("subfields"))))
+        .withColumn("lc_id", once(links.lc_id("subfields")))
         .where(F.isnull("lc_id"))
         .select("bib_id", "field_pos", "viaf_id")
     )

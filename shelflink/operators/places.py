@@ -19,8 +19,8 @@ def knowledge_cards(records: DataFrame, lookup: DataFrame, registry: DataFrame,
     facts = current_items(
         lines,
         ["labels", "descriptions", "claims"],
-        label_en=entities.string_at("labels", "$.en.value"),
-        description_en=entities.string_at("descriptions", "$.en.value"),
+        label_en=entities.english("labels"),
+        description_en=entities.english("descriptions"),
         birth_year=entities.birth_year(),
         death_year=entities.death_year(),
     )
@@ -30,7 +30,7 @@ def knowledge_cards(records: DataFrame, lookup: DataFrame, registry: DataFrame,
 
 def located_places(records: DataFrame, lookup: DataFrame, lines: DataFrame) -> DataFrame:
     """``lc_id``, ``n_records`` and ``point`` of the place headings (651) whose entity has valid coordinates."""
-    axes = {axis: entities.first_number("P625", axis) for axis in ("latitude", "longitude")}
+    axes = {axis: entities.coordinate(axis) for axis in ("latitude", "longitude")}
     points = current_items(lines, ["claims"], **axes).where("abs(latitude) <= 90 AND abs(longitude) <= 180")
     usage = authority_usage(records, datafields=marc.fields_tagged("651"))
     places = usage.join(chosen_rows(lookup).select("lc_id", "wd"), "lc_id")

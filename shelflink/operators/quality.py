@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import marc, numbers
-from shelflink.functions.arrays import Lambda, count_where, flat_map, let, or_empty
+from shelflink.functions.arrays import Lambda, count_where, or_empty
 from shelflink.operators.fields import select_subfields
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.ranking import top_per_group
@@ -69,41 +69,24 @@ def check_standard_numbers(records: DataFrame) -> DataFrame:
 
 
 def field_usage(records: DataFrame) -> DataFrame:
-    """How often each tag and subfield code is used, and with what values.
-
-    Each record lists its subfields, then once more the first of a code in each field, then the first of a
-    tag and code in the record. Fields and records are thus counted without a distinct aggregation.
-    """
-
-    def use(level: str, tag: Column, code: Column, value: Column | None = None) -> Column:
-        value = F.lit(value).cast("string")
-        return F.struct(F.lit(level).alias("level"), tag.alias("tag"), code.alias("code"), value.alias("value"))
-
-    def subfields_of(field: Column) -> Column:
-        return F.transform(field["subfields"], lambda item: use("subfield", field["tag"], item["code"], item["value"]))
-
-    def codes_of(field: Column) -> Column:
-        return F.transform(F.array_distinct(field["subfields"]["code"]), lambda code: use("field", field["tag"], code))
-
-    def with_record_level(uses: Column) -> Column:
-        once = F.transform(F.array_distinct(uses), lambda item: item.withField("level", F.lit("record")))
-        return F.concat(uses, once)
-
-    uses = F.concat(flat_map("datafields", subfields_of), let(flat_map("datafields", codes_of), with_record_level))
-    level = F.col("level")
-    catalog_size = records.agg(F.count("*")).scalar()
+    """How often each tag and subfield code is used, and with what values."""
+    # A prefix lets null codes be found like any other.
+    codes = F.transform("subfields.code", lambda code: F.concat_ws("$", F.lit(""), code))
+    subfields = select_fields(records, "bib_id").withColumn("codes", codes)
+    subfields = subfields.select("bib_id", "tag", "codes", F.posexplode("subfields").alias("sub_pos", "subfield"))
+    is_first_in_field = F.array_position("codes", F.get("codes", "sub_pos")) == F.col("sub_pos") + 1
+    value = F.col("subfield.value")
     return (
-        records.select(F.inline(uses))
-        .groupBy("tag", "code")
+        subfields.groupBy("tag", "subfield.code")
         .agg(
-            F.count_if(level == "subfield").alias("n_subfields"),
-            F.count_if(level == "field").alias("n_fields"),
-            F.count_if(level == "record").alias("n_records"),
-            F.count_if((level == "subfield") & _is_blank(F.col("value"))).alias("n_blank"),
-            F.count_distinct("value").alias("n_values"),
-            F.max(F.length("value")).alias("max_length"),
+            F.count("*").alias("n_subfields"),
+            F.count_if(is_first_in_field).alias("n_fields"),
+            F.count_distinct("bib_id").alias("n_records"),
+            F.count_if(_is_blank(value)).alias("n_blank"),
+            F.count_distinct(value).alias("n_values"),
+            F.max(F.length(value)).alias("max_length"),
         )
-        .withColumn("record_share", F.col("n_records") / catalog_size)
+        .withColumn("record_share", F.col("n_records") / records.agg(F.count("*")).scalar())
     )
 
 

@@ -8,6 +8,7 @@ from shelflink.operators.enhance import enhance
 from shelflink.operators.exports import mark_resent
 from shelflink.operators.lookup import authority_links
 from shelflink.sinks.deliveries import RECORD_KEY, pending, write_delivery
+from shelflink.sinks.marcxml import serialized
 from shelflink.sources.archives import archive_inbox, inspect_archives, parse_archives
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import materialize, output_folder
@@ -24,10 +25,10 @@ def enhance_archives(spark: SparkSession, data_dir: str, inbox_dir: str, out_dir
     out_dir = output_folder(spark, out_dir)
     archives = parse_archives(pending(archive_inbox(spark, inbox_dir).read(), out_dir)).stored()
     links = authority_links(tables.lookup, tables.link_sources)
-    enhanced = materialize(enhance(archives.items, links, RECORD_KEY))
+    enhanced = materialize(serialized(enhance(archives.items, links, RECORD_KEY).select("*", record_text())))
     write_delivery(archives, enhanced, out_dir)
     n_unmatched = F.size("unmatched_ids").alias("n_unmatched")
-    return enhanced.select(*RECORD_KEY, control_number(), "n_before", "n_after", "changed", n_unmatched, record_text())
+    return enhanced.select(*RECORD_KEY, "control_number", "n_before", "n_after", "changed", n_unmatched, "marc_text")
 
 
 def read_marc_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelflink.functions.marc import control_number, record_text
 from shelflink.operators import authorities, inventory, normalize
-from shelflink.schemas import RECORD_COLUMNS
-from shelflink.sinks.marcxml import RECORDS_PER_FILE, write_marcxml, write_named_marcxml
+from shelflink.sinks.files import gathered
+from shelflink.sinks.marcxml import RECORDS_PER_FILE, file_number, record_xml, write_marcxml, write_named_marcxml
 from shelflink.sources.marcxml import read_marcxml
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import materialize
@@ -79,18 +79,16 @@ def export_catalog(
     tables = Tables(spark, data_dir)
     linked = authorities.link_headings(inventory.unsuppressed(tables.records), tables.authorities)
     by_record = inventory.holdings_by_record(tables.holdings, tables.records)
-    stocked = inventory.attach_holdings(inventory.publishable(linked, tables.holdings), by_record)
+    stocked = inventory.attach_holdings(inventory.with_set_names(linked, tables.holdings), by_record)
     normalized = normalize.normalize(stocked, normalize.rule_steps(tables.rules))
 
-    # Each task cuts its own records into files. Storing the result fixes that assignment for all readers.
-    file_no = F.expr(f"monotonically_increasing_id() DIV {records_per_file:d}").alias("file_no")
-    prepared = materialize(normalized.select("bib_id", "set_names", file_no, *RECORD_COLUMNS))
-    exported = prepared.withColumn("set_name", F.explode("set_names")).withColumn(
-        "file_name", F.format_string("%s_%012d.xml", "set_name", "file_no")
-    )
+    file_no = file_number(records_per_file).alias("file_no")
+    prepared = materialize(normalized.select("bib_id", "set_names", file_no, record_text(), record_xml()))
+    file_name = F.format_string("%s_%012d.xml", "set_name", "file_no")
+    exported = prepared.withColumn("set_name", F.explode("set_names")).withColumn("file_name", file_name)
     with new_version(spark, out_dir) as folder:
-        write_named_marcxml(exported, f"{folder}/files", order=["bib_id"])
-    return exported.select("set_name", "bib_id", record_text(), "file_name")
+        write_named_marcxml(gathered(exported, "file_name", "bib_id"), f"{folder}/files", F.col("file_name"))
+    return exported.select("set_name", "bib_id", "marc_text", "file_name")
 
 
 def write_marcxml_files(

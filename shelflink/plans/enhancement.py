@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.functions.links import count_links
-from shelflink.functions.marc import control_number, record_text
+from shelflink.functions.marc import record_text
 from shelflink.operators import enhance, link_reports
 from shelflink.operators.lookup import authority_links, lookup_rows
 from shelflink.schemas import RECORD_COLUMNS
-from shelflink.sinks.lists import write_id_list
-from shelflink.sinks.marcxml import write_marcxml
+from shelflink.sinks.lists import write_changed
+from shelflink.sinks.marcxml import serialized, write_marcxml
 from shelflink.sources.tables import Tables
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.scratch import materialize, output_folder
@@ -29,12 +29,11 @@ def enhance_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the records that gain links, and their control numbers, for loading into a test system."""
-    changed = materialize(enhance.enhance(*_records_and_links(spark, data_dir)).where("changed"))
-    report = changed.select("bib_id", control_number(), "n_before", "n_after", record_text())
+    enhanced = enhance.enhance(*_records_and_links(spark, data_dir))
+    changed = materialize(serialized(enhance.changed_records(enhanced).select("*", record_text())))
     with new_version(spark, out_dir) as folder:
-        write_marcxml(changed, f"{folder}/changed")
-        write_id_list(report, "control_number", f"{folder}/changed_ids")
-    return report
+        write_changed(changed, folder)
+    return changed.select("bib_id", "control_number", "n_before", "n_after", "marc_text")
 
 
 def strip_resolver_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,9 @@ def reenhance_affected_records(spark: SparkSession, data_dir: str, out_dir: str
 
     affected = materialize(enhance.affected_records(tables.records, old_links, new_links))
     digest = F.sha2(record_text(), 256)
-    stored = store.matching(affected).select("bib_id", F.col("n_after").alias("n_links_old"), digest.alias("old_digest"))
+    stored = store.matching(affected).select(
+        "bib_id", F.col("n_after").alias("n_links_old"), digest.alias("old_digest")
+    )
     updates = materialize(enhanced(affected, new_links).join(stored, "bib_id").where(digest != F.col("old_digest")))
     store.upsert(updates.select(*baseline.columns))
     return updates.select("bib_id", "n_links_old", F.col("n_after").alias("n_links_new"), record_text())

@@ -21,7 +21,9 @@ def read_marcxml_files(spark: SparkSession, files_dir: str, out_dir: str | None
     with new_version(spark, out_dir) as folder:
         files = read_marcxml(spark, files_dir).quarantine(folder)
         records = write_table(files.items.select("file_name", "record_pos", *RECORD_COLUMNS), f"{folder}/records")
-    return records.select("file_name", "record_pos", control_number(), F.size("datafields").alias("n_fields"), record_text())
+    return records.select(
+        "file_name", "record_pos", control_number(), F.size("datafields").alias("n_fields"), record_text()
+    )
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

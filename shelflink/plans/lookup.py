@@ -28,7 +28,9 @@ def build_lookup(spark: SparkSession, dump_dir: str, out_dir: str | None = None)
 def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entities of the dump line by line: id, revision, whether it is an item, and its article."""
     entities = parse_lines(Tables(spark, data_dir).dump_lines, ["sitelinks"]).where(F.isnotnull("wd"))
-    return entities.select("line_no", "wd", "lastrevid", is_item(F.col("wd")).alias("is_item"), article_title().alias("wp"))
+    return entities.select(
+        "line_no", "wd", "lastrevid", is_item(F.col("wd")).alias("is_item"), article_title().alias("wp")
+    )
 
 
 def audit_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,10 @@ def records_with_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records under authority control, with their linked fields and distinct authority numbers."""
     records = Tables(spark, data_dir).records.withColumn("lc_ids", present(lc_ids()))
     return records.where(F.size("lc_ids") > 0).select(
-        "bib_id", control_number(), F.size("lc_ids").alias("n_fields"), F.size(F.array_distinct("lc_ids")).alias("n_ids")
+        "bib_id",
+        control_number(),
+        F.size("lc_ids").alias("n_fields"),
+        F.size(F.array_distinct("lc_ids")).alias("n_ids"),
     )
 
 
@@ -38,7 +41,9 @@ def unmatched_authorities(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables = Tables(spark, data_dir)
     fields = matching.unmatched_fields(tables.records, tables.lookup, "bib_id", control_number())
     with new_version(spark, out_dir) as folder:
-        report = write_table(fields.select("bib_id", "field_pos", "lc_id", "control_number", "first_a"), f"{folder}/fields")
+        report = write_table(
+            fields.select("bib_id", "field_pos", "lc_id", "control_number", "first_a"), f"{folder}/fields"
+        )
         write_id_list(report, "lc_id", f"{folder}/unmatched_ids")
     return report
 

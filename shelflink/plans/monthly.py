@@ -25,6 +25,7 @@ from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.deliveries import RECORD_KEY
 from shelflink.sinks.lists import write_audit_files
+from shelflink.sinks.marcxml import record_xml, serialized
 from shelflink.sources.archives import archive_inbox, parse_archives
 from shelflink.sources.dump import read_dump
 from shelflink.sources.oai import parse_pages
@@ -53,7 +54,7 @@ def _enhance_catalog(delivered: DataFrame, lookup: DataFrame, registry: DataFram
         F.format_string(f"catalog_%06d{ARCHIVE_SUFFIX}", "bundle_no").alias("archive_name"),
     )
     records = archives.items.select(*RECORD_KEY, *RECORD_COLUMNS)
-    enhanced = enhance(records, authority_links(lookup, registry), RECORD_KEY)
+    enhanced = serialized(enhance(records, authority_links(lookup, registry), RECORD_KEY))
     bundled = lookup_join(enhanced.withColumnRenamed("n_after", "n_links"), bundles, "file_name")
     bundled.write.parquet(f"{folder}/records")
 
@@ -62,7 +63,7 @@ def _convert_harvests(pages: DataFrame, folder: str) -> None:
     newest = harvest.latest_harvests(harvest.marc_pages(pages))
     entries = parse_pages(newest, harvest.squeezed("xml_text")).quarantine(folder).items
     records = harvest.harvested_records(entries).select(
-        *("page_no", "page_id", "entry_pos", *RECORD_COLUMNS),
+        *("page_no", "page_id", "entry_pos", record_xml()),
         F.lit("harvest").alias("kind"),
         F.col("repository").alias("unit_name"),
         F.format_string(f"harvest_%s{ARCHIVE_SUFFIX}", safe_file_name("repository")).alias("archive_name"),

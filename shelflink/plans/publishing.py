@@ -13,6 +13,7 @@ from shelflink.operators.normalize import normalize, rule_steps
 from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.lists import write_audit_files
+from shelflink.sinks.marcxml import serialized
 from shelflink.sinks.triples import write_ntriples
 from shelflink.sinks.xml import write_sitemaps
 from shelflink.sources.tables import Tables
@@ -33,10 +34,13 @@ def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Also writes the changed records, both audit lists, and the ``manifest`` that it returns.
     """
     tables = Tables(spark, data_dir)
-    selected = inventory.publishable(tables.records, tables.holdings).select("bib_id", "source_file", *RECORD_COLUMNS)
-    normalized = materialize(normalize(selected, rule_steps(tables.rules)))
-    enhanced = materialize(enhance(normalized, authority_links(tables.lookup, tables.link_sources)))
-    bundles = assign_bundles(normalized.select("source_file").distinct(), "source_file").withColumn(
+    normalized = normalize(inventory.unsuppressed(tables.records), rule_steps(tables.rules))
+    # Selecting last lets the inventory join share the one shuffle of the records; Spark still applies it first.
+    selected = inventory.publishable(
+        enhance(normalized, authority_links(tables.lookup, tables.link_sources)), tables.holdings
+    )
+    enhanced = materialize(serialized(selected))
+    bundles = assign_bundles(enhanced.select("source_file").distinct(), "source_file").withColumn(
         "archive_name", F.format_string(f"catalog_%06d{ARCHIVE_SUFFIX}", "bundle_no")
     )
     bundled = lookup_join(enhanced, bundles, "source_file")
@@ -81,7 +85,7 @@ def export_web_markup(
     """Write schema.org JSON-LD for the page of each publishable record, and sitemaps that list the pages."""
     tables = Tables(spark, data_dir)
     links = authority_links(tables.lookup, tables.link_sources)
-    enhanced = enhance(inventory.publishable(tables.records, tables.holdings), links)
+    enhanced = inventory.publishable(enhance(inventory.unsuppressed(tables.records), links), tables.holdings)
     by_record = inventory.holdings_by_record(inventory.inventory(tables.holdings), tables.records)
     with new_version(spark, out_dir) as folder:
         pages = write_table(linked_data.web_markup(enhanced, by_record, site_url), f"{folder}/pages")

@@ -19,7 +19,11 @@ FILES_PER_BATCH = 10_000
 
 
 def stream_enhance_archives(
-    spark: SparkSession, data_dir: str, inbox_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    inbox_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Enhance each archive of an inbox exactly once, and list all archives that are done or quarantined."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)

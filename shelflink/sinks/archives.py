@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from shelflink.schemas import RECORD_COLUMNS
-from shelflink.sinks.files import joined_runs, write_files
-from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL, record_xml
+from shelflink.sinks.files import gathered, joined_runs, write_files
+from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL
 from shelflink.storage.scratch import materialize
 
 ARCHIVE_SUFFIX = ".xml.tar.gz"
@@ -45,15 +44,15 @@ def _frames(names: pa.Array, sizes: pa.Array) -> pa.Array:
 
 
 def write_archives(records: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
-    """Write one archive for each ``archive_name``, its records sorted by the ``order`` columns.
+    """Write one archive of ``serialized`` records for each ``archive_name``, sorted by the ``order`` columns.
 
     Returns ``archive_name``, ``n_bytes`` and ``sha256`` of each. The records are sampled before they are
     sorted, so they should come from a stored table.
     """
     sort_key = ["archive_name", *order]
-    ordered = records.select(*sort_key, *RECORD_COLUMNS).repartitionByRange(*sort_key)
+    ordered = records.select(*sort_key, "xml").repartitionByRange(*sort_key)
     xml = ordered.sortWithinPartitions(*sort_key).select(
-        F.col("archive_name").alias("path"), record_xml().cast("binary").alias("content")
+        F.col("archive_name").alias("path"), F.col("xml").cast("binary").alias("content")
     )
     blocks = materialize(
         xml.mapInArrow(_compress_blocks, "path string, xml_bytes bigint, content binary").withColumn(
@@ -64,4 +63,4 @@ def write_archives(records: DataFrame, folder: str, order: Sequence[str]) -> Dat
     frames = sizes.select("*", F.posexplode(_frames("path", "xml_bytes")).alias("side", "content"))
     block_no = F.when(F.col("side") == 0, -1).otherwise(F.col("last") + 1).alias("block_no")
     pieces = frames.select("path", block_no, "content").unionByName(blocks.drop("xml_bytes"))
-    return write_files(pieces, folder, ["block_no"]).withColumnRenamed("path", "archive_name")
+    return write_files(gathered(pieces, "path", "block_no"), folder).withColumnRenamed("path", "archive_name")

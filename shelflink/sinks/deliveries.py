@@ -13,10 +13,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflink.functions.marc import control_value
 from shelflink.functions.text import one_line, safe_file_name
-from shelflink.sinks.files import write_files
-from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL, record_xml
+from shelflink.sinks.files import gathered, write_files
+from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL
 from shelflink.sources.documents import Documents
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table
@@ -64,10 +63,10 @@ def _record_pieces(enhanced: DataFrame) -> DataFrame:
     pieces = F.array(
         _piece("processed", position, xml),
         _piece("changed", position, xml, changed),
-        _piece("changed_ids", position, _lines(F.array(control_value("001"))), changed),
+        _piece("changed_ids", position, _lines(F.array("control_number")), changed),
         _piece("unmatched_ids", position, _lines(F.col("unmatched_ids")), F.size("unmatched_ids") > 0),
     )
-    return enhanced.withColumn("xml", record_xml()).select("file_name", F.inline(pieces))
+    return enhanced.select("file_name", F.inline(pieces))
 
 
 def _archive_pieces(archives: Documents, enhanced: DataFrame) -> DataFrame:
@@ -89,8 +88,11 @@ def _archive_pieces(archives: Documents, enhanced: DataFrame) -> DataFrame:
 
 
 def write_delivery(archives: Documents, enhanced: DataFrame, out_dir: str) -> None:
-    """Write the files of each archive. One task writes them in turn, so a mark vouches for all the others."""
+    """Write the files of each archive from its ``serialized`` enhanced records.
+
+    One task writes them in turn, so the mark vouches for all the others.
+    """
     pieces = _record_pieces(enhanced).unionByName(_archive_pieces(archives, enhanced)).where(F.isnotnull("content"))
     folder, suffix = (F.get(F.lit(list(names)), F.col("output_no")) for names in (_SUFFIXES, _SUFFIXES.values()))
     path = F.concat(folder, F.lit("/"), safe_file_name("file_name"), suffix)
-    write_files(pieces.withColumn("path", path), out_dir, order=["output_no", "position"], together="file_name")
+    write_files(gathered(pieces, "file_name", "output_no", "position").withColumn("path", path), out_dir)

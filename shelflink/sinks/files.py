@@ -3,7 +3,7 @@
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -42,18 +42,16 @@ def _write_file(filesystem: FileSystem, path: str, parts: Iterator[bytes]) -> di
     return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
-def write_files(
-    pieces: DataFrame,
-    folder: str,
-    order: Sequence[str],
-    together: str = "path",
-    head: bytes = b"",
-    tail: bytes = b"",
-) -> DataFrame:
-    """Join the ``content`` of the pieces into one file per ``path``; return ``path``, ``n_bytes``, ``sha256``.
+def gathered(rows: DataFrame, by: str, *order: str) -> DataFrame:
+    """Make the rows that agree in ``by`` adjacent, in the given order. The sort spills to disk if it must."""
+    return rows.repartition(by).sortWithinPartitions(by, *order)
 
-    Pieces that agree in the ``together`` column are streamed through one task, sorted by ``order``, which
-    must keep the pieces of each file next to each other. Each file is finished before the next one begins.
+
+def write_files(pieces: DataFrame, folder: str, head: bytes = b"", tail: bytes = b"") -> DataFrame:
+    """Stream the ``content`` of the pieces into one file per ``path``; return ``path``, ``n_bytes``, ``sha256``.
+
+    The pieces of a file must be adjacent rows of one partition. A task finishes each file before it begins
+    the next.
     """
     uri = SharedPath(pieces.sparkSession, folder).uri()
 
@@ -66,6 +64,5 @@ def write_files(
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
-    ordered = pieces.repartition(together).sortWithinPartitions(together, *order)
-    contents = ordered.select("path", F.col("content").cast("binary"))
+    contents = pieces.select("path", F.col("content").cast("binary"))
     return materialize(contents.mapInArrow(write_partition, "path string, n_bytes bigint, sha256 string"))

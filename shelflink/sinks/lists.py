@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.functions.marc import control_number
 from shelflink.functions.text import one_line
-from shelflink.sinks.marcxml import write_marcxml
+from shelflink.sinks.marcxml import file_number, write_named_marcxml
 
 
 def write_id_list(rows: DataFrame, column: str, folder: str, by: Sequence[str] = ()) -> None:
@@ -16,10 +15,14 @@ def write_id_list(rows: DataFrame, column: str, folder: str, by: Sequence[str] =
     ids.write.partitionBy(list(by)).text(folder)
 
 
-def write_audit_files(enhanced: DataFrame, folder: str) -> None:
-    """Write the ``changed`` records, their control numbers (``changed_ids``) and the ``unmatched_ids``."""
+def write_changed(enhanced: DataFrame, folder: str) -> None:
+    """From a stored table of ``serialized`` enhanced records, write the ``changed`` ones and ``changed_ids``."""
     changed = enhanced.where("changed")
-    unmatched = enhanced.select(F.explode("unmatched_ids").alias("lc_id"))
-    write_marcxml(changed, f"{folder}/changed")
-    write_id_list(changed.select(control_number()), "control_number", f"{folder}/changed_ids")
-    write_id_list(unmatched, "lc_id", f"{folder}/unmatched_ids")
+    write_named_marcxml(changed, f"{folder}/changed", F.format_string("changed_%012d.xml", file_number()))
+    write_id_list(changed, "control_number", f"{folder}/changed_ids")
+
+
+def write_audit_files(enhanced: DataFrame, folder: str) -> None:
+    """Like ``write_changed``, and list the ``unmatched_ids`` as well, one line per field."""
+    write_changed(enhanced, folder)
+    write_id_list(enhanced.select(F.explode("unmatched_ids").alias("lc_id")), "lc_id", f"{folder}/unmatched_ids")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflink.functions.marc import control_number
+from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.files import write_files
 from shelflink.sinks.xml import write_xml
 
@@ -14,43 +16,73 @@ COLLECTION_TAIL = b"</collection>\n"
 
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
+# A record under the names that Spark maps to XML: "_" marks an attribute, and "_VALUE" is the text.
+_ELEMENT = """struct<
+    leader: string,
+    controlfield: array<struct<_tag: string, _VALUE: string>>,
+    datafield: array<struct<
+        _tag: string, _ind1: string, _ind2: string, subfield: array<struct<_code: string, _VALUE: string>>
+    >>
+>"""
 
-def _elements() -> list[Column]:
-    """The record columns under the names that Spark maps to XML: "_" marks attributes, "_VALUE" the text."""
 
-    def legal(text: Column | str, name: str) -> Column:
-        return F.regexp_replace(text, _FORBIDDEN, "").alias(name)
+def _may_need_cleaning() -> Column:
+    """A quick test for unusual characters, and for null fields or subfields, which Spark would leave out."""
 
-    def attributes(item: Column, *names: str) -> list[Column]:
-        return [legal(item[name], f"_{name}") for name in names]
+    def has_null(items: Column | str) -> Column:
+        return F.exists(items, lambda item: F.isnull(item))
 
-    def leaves(items: Column | str, name: str) -> Column:
-        return F.transform(items, lambda item: F.struct(*attributes(item, name), legal(item["value"], "_VALUE")))
+    unusual_text = F.struct(*RECORD_COLUMNS).cast("string").rlike(r"[^\x20-\uFFFD]")
+    null_parts = F.exists("datafields", lambda field: F.isnull(field) | has_null(field["subfields"]))
+    return unusual_text | has_null("controlfields") | null_parts
 
-    def datafield(field: Column) -> Column:
-        subfields = leaves(field["subfields"], "code").alias("subfield")
-        return F.struct(*attributes(field, "tag", "ind1", "ind2"), subfields)
 
-    return [
-        legal("leader", "leader"),
-        leaves("controlfields", "tag").alias("controlfield"),
-        F.transform("datafields", datafield).alias("datafield"),
-    ]
+def _record_element() -> Column:
+    """The record columns as an ``_ELEMENT``. Only the few records that need it are cleaned value by value."""
+    record = F.struct(*RECORD_COLUMNS)
+
+    def legal(item: Column, *names: str) -> list[Column]:
+        return [F.regexp_replace(item[name], _FORBIDDEN, "").alias(name) for name in names]
+
+    def legal_pairs(items: Column | str, name: str) -> Column:
+        return F.transform(items, lambda item: F.struct(*legal(item, name, "value")))
+
+    def legal_field(field: Column) -> Column:
+        return F.struct(*legal(field, "tag", "ind1", "ind2"), legal_pairs(field["subfields"], "code"))
+
+    cleaned = F.struct(
+        *legal(record, "leader"), legal_pairs("controlfields", "tag"), F.transform("datafields", legal_field)
+    )
+    return F.when(_may_need_cleaning(), cleaned.cast(_ELEMENT)).otherwise(record.cast(_ELEMENT))
 
 
 def record_xml() -> Column:
     """The record as one ``record`` element and a line feed."""
-    return F.to_xml(F.struct(*_elements()), {"rowTag": "record", "indent": ""})
+    return F.to_xml(_record_element(), {"rowTag": "record", "indent": ""}).alias("xml")
+
+
+def serialized(records: DataFrame) -> DataFrame:
+    """The records with ``control_number`` and ``xml`` in place of their nested columns.
+
+    A job with several outputs stores this form, which is cheaper to store and to shuffle.
+    """
+    return records.select("*", control_number(), record_xml()).drop(*RECORD_COLUMNS)
+
+
+def file_number(records_per_file: int = RECORDS_PER_FILE) -> Column:
+    """Cuts each task's rows into files. Store it if more than one action must see the same numbers."""
+    return F.expr(f"monotonically_increasing_id() DIV {records_per_file:d}")
 
 
 def write_marcxml(
     records: DataFrame, folder: str, by: Sequence[str] = (), records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Write collection files, without a shuffle; with ``by``, into one subfolder per value."""
-    write_xml(records.select(*by, *_elements()), folder, "collection", "record", records_per_file, by)
+    """Write records as collection files, without a shuffle; with ``by``, into one subfolder per value."""
+    elements = records.select(*by, _record_element().alias("element")).select(*by, "element.*")
+    write_xml(elements, folder, "collection", "record", records_per_file, by)
 
 
-def write_named_marcxml(records: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
-    """Write one collection for each ``file_name``; return ``path``, ``n_bytes`` and ``sha256``."""
-    pieces = records.select(F.col("file_name").alias("path"), *order, record_xml().alias("content"))
-    return write_files(pieces, folder, order, head=COLLECTION_HEAD, tail=COLLECTION_TAIL)
+def write_named_marcxml(records: DataFrame, folder: str, file_name: Column) -> None:
+    """Write ``serialized`` records as one collection per name. A file's records must be adjacent rows."""
+    pieces = records.select(file_name.alias("path"), F.col("xml").alias("content"))
+    write_files(pieces, folder, COLLECTION_HEAD, COLLECTION_TAIL)

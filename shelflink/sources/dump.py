@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflink.functions.arrays import present
-from shelflink.functions.entities import number_at, parse_entity, string_at
+from shelflink.functions.arrays import once
+from shelflink.functions.entities import as_number, as_string, parse_entity, typed_member
 from shelflink.operators.joins import lookup_join
 from shelflink.storage.scratch import materialize
 
@@ -41,12 +41,12 @@ def is_item(entity_id: Column) -> Column:
 
 def parse_lines(lines: DataFrame, members: Sequence[str] = ()) -> DataFrame:
     """Add ``wd`` (the entity's id, null if the line holds none), ``lastrevid`` and the named members."""
-    parsed = F.struct(parse_entity("line_text", ["id", "lastrevid", *members]).alias("entity"))
-    return lines.withColumn("parsed", present(parsed)).select(
+    parsed, entity = parse_entity(F.col("line_text"), ["id", "lastrevid", *members]), F.col("entity")
+    return lines.withColumn("entity", once(parsed)).select(
         *lines.columns,
-        string_at("parsed.entity.id").alias("wd"),
-        number_at("parsed.entity.lastrevid", data_type="bigint").alias("lastrevid"),
-        *(f"parsed.entity.{member}" for member in members),
+        as_string(entity["id"]).alias("wd"),
+        as_number(entity["lastrevid"], "bigint").alias("lastrevid"),
+        *(typed_member(entity, name) for name in members),
     )
 
 
@@ -66,5 +66,5 @@ def current_items(lines: DataFrame, members: Sequence[str], **columns: Column) -
     The columns are worked out from the members first, so that only they are shuffled.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    revisions = parse_items(lines, members).select("wd", "lastrevid", "line_no", present(values).alias("item"))
-    return revisions.groupBy("wd").agg(F.max_by("item", revision_order()).alias("item")).select("wd", "item.*")
+    newest = F.max_by(values, revision_order()).alias("item")
+    return parse_items(lines, members).groupBy("wd").agg(newest).select("wd", "item.*")

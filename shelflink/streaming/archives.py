@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelflink.operators.enhance import enhance
 from shelflink.sinks.deliveries import RECORD_KEY, pending, write_delivery
+from shelflink.sinks.marcxml import serialized
 from shelflink.sources.archives import parse_archives
 from shelflink.sources.inbox import Inbox
 from shelflink.storage.scratch import materialize
@@ -23,7 +24,7 @@ def enhance_new_archives(
 
     def process(batch: DataFrame, _: int) -> None:
         archives = parse_archives(batch.unionByName(pending(inbox.empty_files(), out_dir))).stored()
-        enhanced = materialize(enhance(archives.items, prepared_links, RECORD_KEY))
+        enhanced = materialize(serialized(enhance(archives.items, prepared_links, RECORD_KEY)))
         write_delivery(archives, enhanced, out_dir)
 
     return for_each_batch(inbox.watch(archives_per_batch), out_dir, process)

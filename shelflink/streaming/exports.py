@@ -58,14 +58,18 @@ def keep_newest_titles(files: DataFrame, out_dir: str) -> DataStreamWriter:
         unnumbered = rows.where(F.isnotnull("record_pos") & F.isnull("control_number"))
         versions = rows.where(F.isnotnull("control_number")).withColumn("n_seen", F.lit(1))
         unreadable_files(spark, out_dir).upsert(unreadable, batch_id=batch_id)
-        unnumbered_records(spark, out_dir).upsert(unnumbered.select("file_name", "record_pos", "marc_text"), batch_id=batch_id)
+        unnumbered_records(spark, out_dir).upsert(
+            unnumbered.select("file_name", "record_pos", "marc_text"), batch_id=batch_id
+        )
         record_store(spark, out_dir).accumulate(versions, newest, batch_id)
 
     return for_each_batch(files, out_dir, process)
 
 
 def unmatched_counts(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "export_month date, lc_id string, n_fields bigint, n_files bigint, first_seen timestamp, last_seen timestamp"
+    schema = (
+        "export_month date, lc_id string, n_fields bigint, n_files bigint, first_seen timestamp, last_seen timestamp"
+    )
     return KeyedTable(spark, f"{out_dir}/counts", schema, ["export_month", "lc_id"])
 
 
@@ -100,7 +104,9 @@ def count_unmatched(files: DataFrame, lookup: DataFrame, out_dir: str) -> DataSt
 
 
 def hourly_deliveries(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "set_name string, hour_start timestamp, n_files bigint, n_unreadable bigint, n_records bigint, n_late bigint"
+    schema = (
+        "set_name string, hour_start timestamp, n_files bigint, n_unreadable bigint, n_records bigint, n_late bigint"
+    )
     return KeyedTable(spark, f"{out_dir}/hours", schema, ["set_name", "hour_start"])
 
 

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

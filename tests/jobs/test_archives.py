@@ -8,7 +8,9 @@ from tests.support.results import assert_rows, column, deliver, published, texts
 
 def test_enhance_archives(spark, data, tmp_path):
     out = tmp_path / "out"
-    result = archives.enhance_archives(spark, data.folder, deliver(tmp_path / "in", data.archives, "archive_bytes"), str(out))
+    result = archives.enhance_archives(
+        spark, data.folder, deliver(tmp_path / "in", data.archives, "archive_bytes"), str(out)
+    )
 
     expected = []
     for archive in data.archives:
@@ -22,10 +24,23 @@ def test_enhance_archives(spark, data, tmp_path):
         changed = [record for record in records if record["changed"]]
         assert texts(by_hand.read_collection((out / "processed" / f"{name}.xml").read_bytes())) == texts(records)
         assert texts(by_hand.read_collection((out / "changed" / f"{name}.xml").read_bytes())) == texts(changed)
-        assert (out / "changed_ids" / f"{name}.txt").read_text().splitlines() == list(filter(None, map(control, changed)))
-        assert (out / "unmatched_ids" / f"{name}.txt").read_text().splitlines() == [number for r in records for number in r["unmatched"]]
+        assert (out / "changed_ids" / f"{name}.txt").read_text().splitlines() == list(
+            filter(None, map(control, changed))
+        )
+        assert (out / "unmatched_ids" / f"{name}.txt").read_text().splitlines() == [
+            number for r in records for number in r["unmatched"]
+        ]
         expected += [
-            (archive["file_name"], at, control(r), r["n_before"], r["n_after"], r["changed"], len(r["unmatched"]), text(r))
+            (
+                archive["file_name"],
+                at,
+                control(r),
+                r["n_before"],
+                r["n_after"],
+                r["changed"],
+                len(r["unmatched"]),
+                text(r),
+            )
             for at, r in enumerate(records)
         ]
     assert_rows(result, expected)
@@ -66,4 +81,6 @@ def test_validate_export_archives(spark, data, tmp_path):
         expected.append((original, status, len(content), *counts, None))
         expected += [(name, status, len(content), *counts, original) for name in others]
     assert_rows(archives.validate_export_archives(spark, data.folder, str(tmp_path)), expected)
-    assert column(published(spark, tmp_path) / "quarantine", "problem") == sorted(row[1] for row in expected if row[1] != "ok")
+    assert column(published(spark, tmp_path) / "quarantine", "problem") == sorted(
+        row[1] for row in expected if row[1] != "ok"
+    )

@@ -14,7 +14,9 @@ from tests.support.results import assert_rows, published, rows, texts
 
 def with_holdings(record, data):
     added = [
-        by_hand.new_field("852", " ", *(pair for pair in (("b", copy["location_code"]), ("h", copy["call_number"])) if pair[1]))
+        by_hand.new_field(
+            "852", " ", *(pair for pair in (("b", copy["location_code"]), ("h", copy["call_number"])) if pair[1])
+        )
         for copy in data.copies.get(record["bib_id"], [])
     ]
     return dict(record, datafields=record["datafields"] + added, n_holdings=len(added))
@@ -60,12 +62,18 @@ def test_linking_headings_again_adds_nothing(spark, data):
 
 def test_normalize_records(spark, data):
     records = [by_hand.normalize(record, data.rules) for record in data.records]
-    assert_rows(catalog.normalize_records(spark, data.folder), [(r["bib_id"], r["n_removed"], text(r)) for r in records])
+    assert_rows(
+        catalog.normalize_records(spark, data.folder), [(r["bib_id"], r["n_removed"], text(r)) for r in records]
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "verb"),
-    [(catalog.preview_retagging, "retag"), (catalog.preview_removals, "remove"), (catalog.preview_replacements, "replace")],
+    [
+        (catalog.preview_retagging, "retag"),
+        (catalog.preview_removals, "remove"),
+        (catalog.preview_replacements, "replace"),
+    ],
 )
 def test_previews_apply_one_kind_of_step(spark, data, job, verb):
     rules = [rule for rule in data.rules if rule["verb"] == verb]
@@ -118,7 +126,11 @@ def test_withheld_web_links(spark, data):
 
 def test_export_catalog(spark, data, tmp_path):
     expected = [
-        (name, record["bib_id"], text(by_hand.normalize(with_holdings(with_heading_links(record, data), data), data.rules)))
+        (
+            name,
+            record["bib_id"],
+            text(by_hand.normalize(with_holdings(with_heading_links(record, data), data), data.rules)),
+        )
         for record in data.records
         for name in data.set_names(record)
     ]

@@ -66,7 +66,10 @@ def test_nearby_places(spark, data):
         if north is not None and east is not None and abs(north) <= 90 and abs(east) <= 180:
             north, east = math.radians(north), math.radians(east)
             points[number] = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
-    distances = {(a, b, counts[b]): 2 * 6371 * math.asin(min(1, math.dist(points[a], points[b]) / 2)) for a, b in permutations(points, 2)}
+    distances = {
+        (a, b, counts[b]): 2 * 6371 * math.asin(min(1, math.dist(points[a], points[b]) / 2))
+        for a, b in permutations(points, 2)
+    }
     expected = {pair: distance for pair, distance in distances.items() if distance <= 25}
 
     result = rows(discovery.nearby_places(spark, data.folder))
@@ -88,7 +91,9 @@ def test_subject_rollup(spark, data):
     below = Counter(ancestor for subject in broader for ancestor in lineage(subject))
     titles = Counter(ancestor for record in data.records for ancestor in set().union(*map(lineage, lc_ids(record))))
     direct = usage(data)
-    assert_rows(discovery.subject_rollup(spark, data.folder), [(s, below[s] - 1, direct[s], titles[s]) for s in broader])
+    assert_rows(
+        discovery.subject_rollup(spark, data.folder), [(s, below[s] - 1, direct[s], titles[s]) for s in broader]
+    )
 
 
 def test_concept_rank(spark, data):

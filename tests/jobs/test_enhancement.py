@@ -89,7 +89,11 @@ def test_changed_records(spark, data, tmp_path):
 
 def test_strip_resolver_links(spark, data):
     def without_resolvers(field):
-        return [item for item in field["subfields"] if item["code"] != "0" or "resolver/wikidata" not in (item["value"] or "")]
+        return [
+            item
+            for item in field["subfields"]
+            if item["code"] != "0" or "resolver/wikidata" not in (item["value"] or "")
+        ]
 
     expected = []
     for record in data.records:
@@ -119,7 +123,9 @@ def test_rewrite_viaf_links(spark, data):
 
 def test_append_links(spark, data):
     def append(field):
-        return field["subfields"] + [item for item in by_hand.trace(field, data.chosen, data.registry) if item["source"]]
+        return field["subfields"] + [
+            item for item in by_hand.trace(field, data.chosen, data.registry) if item["source"]
+        ]
 
     assert_edited(enhancement.append_links(spark, data.folder), data, append)
 
@@ -135,7 +141,11 @@ def test_dedupe_links_by_host(spark, data):
 
 def test_reenhance_affected_records(spark, data, tmp_path):
     renewed = [data.enhance(record, data.rebuilt_chosen) for record in data.records]
-    expected = [(new["bib_id"], old["n_after"], new["n_after"], text(new)) for old, new in zip(data.enhanced, renewed) if text(old) != text(new)]
+    expected = [
+        (new["bib_id"], old["n_after"], new["n_after"], text(new))
+        for old, new in zip(data.enhanced, renewed)
+        if text(old) != text(new)
+    ]
     schema = f"bib_id bigint, leader string, controlfields {CONTROLFIELDS}, datafields {DATAFIELDS}"
     store = KeyedTable(spark, f"{tmp_path}/enhanced", schema, ["bib_id"])
     for _ in range(2):
@@ -152,7 +162,8 @@ def test_review_sample(spark, data, tmp_path):
 
     drawn = [changed[bib_id] for bib_id in {row[0] for row in sample}]
     assert Counter(sample) == Counter(
-        (r["bib_id"], r["collection_code"], sizes[r["collection_code"]], r["n_before"], r["n_after"], text(r)) for r in drawn
+        (r["bib_id"], r["collection_code"], sizes[r["collection_code"]], r["n_before"], r["n_after"], text(r))
+        for r in drawn
     )
     assert Counter(r["collection_code"] for r in drawn) == {code: min(size, 20) for code, size in sizes.items()}
     assert written_texts(published(spark, tmp_path)) == sorted(texts(drawn))
@@ -172,7 +183,12 @@ def test_review_sample_depends_on_the_seed_and_not_on_row_order(spark, tmp_path)
 
 def test_links_by_host(spark, data):
     expected = [
-        (key, len(links), len({record["bib_id"] for record, _ in links}), sum(bool(item["source"]) for _, item in links))
+        (
+            key,
+            len(links),
+            len({record["bib_id"] for record, _ in links}),
+            sum(bool(item["source"]) for _, item in links),
+        )
         for key, links in links_per_host(data).items()
     ]
     assert_rows(enhancement.links_by_host(spark, data.folder), expected)
@@ -196,7 +212,12 @@ def test_host_conflicts(spark, data):
 
     losses = [(field, item) for _, _, field, item in traced(data) if item["source"] and not by_hand.survives(item)]
     expected = [
-        (*key, len(lost), sum(item["value"] != item["winner"]["value"] for _, item in lost), len({field["lc_id"] for field, _ in lost}))
+        (
+            *key,
+            len(lost),
+            sum(item["value"] != item["winner"]["value"] for _, item in lost),
+            len({field["lc_id"] for field, _ in lost}),
+        )
         for key, lost in grouped(losses, conflict).items()
     ]
     assert_rows(enhancement.host_conflicts(spark, data.folder), expected)
@@ -204,7 +225,14 @@ def test_host_conflicts(spark, data):
 
 def test_enhancement_change_log(spark, data):
     expected = [
-        (record["bib_id"], position, item["sub_pos"], item["fate"], item["old"], item["value"] if by_hand.survives(item) else None)
+        (
+            record["bib_id"],
+            position,
+            item["sub_pos"],
+            item["fate"],
+            item["old"],
+            item["value"] if by_hand.survives(item) else None,
+        )
         for record, position, _, item in traced(data)
         if item["fate"] == "added" or (item["fate"] and not item["source"])
     ]
@@ -229,5 +257,7 @@ def test_approx_link_gain_quantiles(spark, data):
         gains = sorted(record["n_after"] - record["n_before"] for record in collections[code])
         assert (n_records, max_gain) == (len(gains), gains[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            allowed = {gain for place, gain in enumerate(gains, 1) if abs(place - share * n_records) <= 0.01 * n_records + 1}
+            allowed = {
+                gain for place, gain in enumerate(gains, 1) if abs(place - share * n_records) <= 0.01 * n_records + 1
+            }
             assert estimate in allowed

@@ -4,7 +4,17 @@ from itertools import groupby, pairwise
 from shelflink.plans import exports
 from tests.support import by_hand, made_up
 from tests.support.by_hand import control, grouped, text
-from tests.support.results import archived_texts, assert_rows, column, deliver, listed, published, rows, texts, written_texts
+from tests.support.results import (
+    archived_texts,
+    assert_rows,
+    column,
+    deliver,
+    listed,
+    published,
+    rows,
+    texts,
+    written_texts,
+)
 
 
 def monthly_versions(data):
@@ -32,7 +42,10 @@ def unreadable_names(data):
 
 def test_read_marcxml_files(spark, data, tmp_path):
     result = exports.read_marcxml_files(spark, deliver(tmp_path / "in", data.files, "xml_text"), str(tmp_path / "out"))
-    assert_rows(result, [(r["file"]["file_name"], r["position"], control(r), len(r["datafields"]), text(r)) for r in data.exported])
+    assert_rows(
+        result,
+        [(r["file"]["file_name"], r["position"], control(r), len(r["datafields"]), text(r)) for r in data.exported],
+    )
     assert column(published(spark, tmp_path / "out") / "quarantine", "file_name") == unreadable_names(data)
 
 
@@ -87,7 +100,9 @@ def test_concat_collections(spark, data):
         if e["marc"] and e["metadata_prefix"] == "marc" and (e["repository"], e["harvest_id"]) in data.newest_harvests
     ]
     copies = Counter(row[3] for row in members if row[3] is not None)
-    assert_rows(exports.concat_collections(spark, data.folder), [(*row[:4], copies.get(row[3], 1), row[4]) for row in members])
+    assert_rows(
+        exports.concat_collections(spark, data.folder), [(*row[:4], copies.get(row[3], 1), row[4]) for row in members]
+    )
 
 
 def test_monthly_export_diff(spark, data, tmp_path):

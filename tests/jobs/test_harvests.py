@@ -28,7 +28,9 @@ def current_items(data):
 
 
 def test_harvest_repository(spark, data, tmp_path):
-    expected = [(r["page_id"], r["entry_pos"], r["harvest_id"], r["oai_id"], r["n_added"], text(r)) for r in data.harvested]
+    expected = [
+        (r["page_id"], r["entry_pos"], r["harvest_id"], r["oai_id"], r["n_added"], text(r)) for r in data.harvested
+    ]
     assert_rows(harvests.harvest_repository(spark, data.folder, str(tmp_path)), expected)
 
     folder = published(spark, tmp_path)
@@ -39,7 +41,9 @@ def test_harvest_repository(spark, data, tmp_path):
 
 
 def test_crosswalk_dublin_core(spark, data, tmp_path):
-    targets = dict(title="245a", creator="720a", subject="653a", description="520a", date="260c", type="655a", identifier="024a")
+    targets = dict(
+        title="245a", creator="720a", subject="653a", description="520a", date="260c", type="655a", identifier="024a"
+    )
     records = []
     for entry in data.entries:
         if entry["metadata_prefix"] == "oai_dc" and entry["dc"] is not None:
@@ -80,7 +84,9 @@ def test_harvest_audit(spark, data):
         size = by_hand.dig(counted, 0, "content", "size") or ""
         declared = (int(size), int(size) == len(deleted)) if size.isdigit() else (None, None)
         n_unreadable = sum(not page["content"] for page in pages)
-        expected.append((harvest_id, len(pages), n_unreadable, len(counted), deleted.count(False), deleted.count(True), *declared))
+        expected.append(
+            (harvest_id, len(pages), n_unreadable, len(counted), deleted.count(False), deleted.count(True), *declared)
+        )
     assert_rows(harvests.harvest_audit(spark, data.folder), expected)
 
 
@@ -105,7 +111,9 @@ def test_merge_harvests(spark, data):
 def test_harvests_can_be_merged_in_any_order_and_twice(spark, data, tmp_path):
     for load, remainder in enumerate([1, 0, 1]):
         pages = [page for page in data.pages if page["harvest_id"] % 2 == remainder]
-        result = harvests.merge_harvests(spark, made_up.write_tables(tmp_path / str(load), oai_pages=pages), str(tmp_path / "out"))
+        result = harvests.merge_harvests(
+            spark, made_up.write_tables(tmp_path / str(load), oai_pages=pages), str(tmp_path / "out")
+        )
     assert_rows(result, current_items(data))
 
 
@@ -117,8 +125,12 @@ def test_repository_catalog_overlap(spark, data):
     shared = [
         (entry["repository"], entry["oai_id"], bib_id, url)
         for entry in data.entries
-        for url in marc_values(entry, "024", "a") + marc_values(entry, "856", "u") + dublin_core_values(entry, "identifier")
+        for url in marc_values(entry, "024", "a")
+        + marc_values(entry, "856", "u")
+        + dublin_core_values(entry, "identifier")
         if entry["oai_id"] and url.startswith("http")
         for bib_id in holders.get(url, ())
     ]
-    assert_rows(harvests.repository_catalog_overlap(spark, data.folder), map(min, grouped(shared, lambda row: row[:3]).values()))
+    assert_rows(
+        harvests.repository_catalog_overlap(spark, data.folder), map(min, grouped(shared, lambda row: row[:3]).values())
+    )

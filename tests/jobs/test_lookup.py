@@ -31,7 +31,13 @@ def test_build_lookup(spark, data, tmp_path):
 
 def test_list_entities(spark, data):
     expected = [
-        (line["line_no"], entity["id"], entity.get("lastrevid"), "Q" in entity["id"], dig(entity, "sitelinks", "enwiki", "title"))
+        (
+            line["line_no"],
+            entity["id"],
+            entity.get("lastrevid"),
+            "Q" in entity["id"],
+            dig(entity, "sitelinks", "enwiki", "title"),
+        )
         for line in data.lines
         if (entity := by_hand.read_entity(line["line_text"]))
     ]
@@ -59,7 +65,15 @@ def test_audit_dump_lines(spark, data, tmp_path):
 def test_choose_lookup_rows(spark, data):
     claimants = grouped(data.lookup, lambda row: row["p244"])
     expected = [
-        (number, row["wd"], row["wp"], row["p214"], sum(map(bool, row.values())), len(claimants[number]), len({other["wd"] for other in claimants[number]}))
+        (
+            number,
+            row["wd"],
+            row["wp"],
+            row["p214"],
+            sum(map(bool, row.values())),
+            len(claimants[number]),
+            len({other["wd"] for other in claimants[number]}),
+        )
         for number, row in data.chosen.items()
     ]
     assert_rows(lookup.choose_lookup_rows(spark, data.folder), expected)
@@ -106,7 +120,9 @@ def test_lookup_diff(spark, data):
 def test_lookup_upsert(spark, data, tmp_path):
     stored, new = old_and_new(data)
     for _ in range(2):
-        outcomes = {wd: "inserted" if wd not in stored else "unchanged" if stored[wd] == new[wd] else "updated" for wd in new}
+        outcomes = {
+            wd: "inserted" if wd not in stored else "unchanged" if stored[wd] == new[wd] else "updated" for wd in new
+        }
         stored = stored | new
         expected = [(*row.values(), outcomes.get(wd, "kept")) for wd, row in stored.items()]
         assert_rows(lookup.lookup_upsert(spark, data.folder, str(tmp_path)), expected)
@@ -134,7 +150,9 @@ def test_candidate_sources(spark, data):
             is_identifier = dig(item, "claims", prop, 0, "mainsnak", "datatype") == "external-id"
             if is_identifier and by_hand.first_value(item, prop) and prop.lower() not in registered:
                 cited.setdefault(prop.lower(), []).append(by_hand.first_value(item, "P244"))
-    uses = grouped(((number, record["bib_id"]) for record in data.records for number in lc_ids(record)), lambda use: use[0])
+    uses = grouped(
+        ((number, record["bib_id"]) for record in data.records for number in lc_ids(record)), lambda use: use[0]
+    )
     expected = []
     for prop, numbers in cited.items():
         users = [bib_id for number in set(numbers) for _, bib_id in uses.get(number, [])]
@@ -156,5 +174,8 @@ def test_entity_clusters(spark, data):
         wd: {(name, row[name]) for row in found for name in ("p244", "p214", "p2163") if row[name]}
         for wd, found in grouped(data.lookup, lambda row: row["wd"]).items()
     }
-    expected = [(wd, min(cluster, key=lambda other: (len(other), other)), len(cluster)) for wd, cluster in by_hand.components(keys).items()]
+    expected = [
+        (wd, min(cluster, key=lambda other: (len(other), other)), len(cluster))
+        for wd, cluster in by_hand.components(keys).items()
+    ]
     assert_rows(lookup.entity_clusters(spark, data.folder), expected)

@@ -22,7 +22,9 @@ def test_match_authorities(spark, data):
     for record, at, field in data.fields:
         if number := lc_id(field):
             row = data.chosen.get(number, {})
-            expected.append((record["bib_id"], at, field["tag"], number, bool(row), *map(row.get, ("wd", "wp", "p214"))))
+            expected.append(
+                (record["bib_id"], at, field["tag"], number, bool(row), *map(row.get, ("wd", "wp", "p214")))
+            )
     assert_rows(matching.match_authorities(spark, data.folder), expected)
 
 
@@ -74,7 +76,13 @@ def test_resolver_link_audit(spark, data):
                 scheme, _, number = value.partition("resolver/wikidata/")[2].partition("/")
                 requests.append((scheme, number, bool(number) and number in known.get(scheme, ()), record["bib_id"]))
     expected = [
-        (scheme, len(group), len({row[1] for row in group}), sum(row[2] for row in group), len({row[3] for row in group if not row[2]}))
+        (
+            scheme,
+            len(group),
+            len({row[1] for row in group}),
+            sum(row[2] for row in group),
+            len({row[3] for row in group if not row[2]}),
+        )
         for scheme, group in grouped(requests, lambda row: row[0]).items()
     ]
     assert_rows(matching.resolver_link_audit(spark, data.folder), expected)
@@ -95,7 +103,11 @@ def test_match_by_viaf(spark, data):
 
 def test_match_works_by_number(spark, data):
     def keys(union, isbns, issns):
-        schemes = {"union": union, "isbn": by_hand.valid_numbers("020", isbns), "issn": by_hand.valid_numbers("022", issns)}
+        schemes = {
+            "union": union,
+            "isbn": by_hand.valid_numbers("020", isbns),
+            "issn": by_hand.valid_numbers("022", issns),
+        }
         return [(scheme, number) for scheme, numbers in schemes.items() for number in numbers]
 
     entities = {}

@@ -10,7 +10,18 @@ from shelflink.operators.bibframe import BF, LABEL, TYPE, VALUE
 from shelflink.plans import monthly, publishing
 from tests.support import by_hand, made_up
 from tests.support.by_hand import control, grouped, values
-from tests.support.results import archived_texts, assert_rows, column, deliver, deliver_dump, listed, published, rows, texts, written_texts
+from tests.support.results import (
+    archived_texts,
+    assert_rows,
+    column,
+    deliver,
+    deliver_dump,
+    listed,
+    published,
+    rows,
+    texts,
+    written_texts,
+)
 
 SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
 IRI = r'<[a-z]+:[^\x00-\x20<>"{}|^`\\]*>'
@@ -53,7 +64,9 @@ def one_book(spark, tmp_path):
         made_up.field("650", "aOak trees."),
     )
     holding = dict(holding_id=3, bib_id=7, kind="physical", location_code="MAIN", call_number="QK1")
-    return made_up.write_tables(tmp_path, bib_records=[book], holdings=[holding] * 2, id_lookup=[{"wd": "Q1", "p244": "n1"}])
+    return made_up.write_tables(
+        tmp_path, bib_records=[book], holdings=[holding] * 2, id_lookup=[{"wd": "Q1", "p244": "n1"}]
+    )
 
 
 def test_plan_bundles(spark, data):
@@ -67,7 +80,13 @@ def test_publish_catalog(spark, data, tmp_path):
     bundles = in_tens(list(grouped(records, lambda record: record["source_file"]).values()))
     names = [f"catalog_{number:06}.xml.tar.gz" for number in range(len(bundles))]
     expected = [
-        (number, len({r["source_file"] for r in bundle}), *totals(bundle), sum(len(r["unmatched"]) for r in bundle), names[number])
+        (
+            number,
+            len({r["source_file"] for r in bundle}),
+            *totals(bundle),
+            sum(len(r["unmatched"]) for r in bundle),
+            names[number],
+        )
         for number, bundle in enumerate(bundles)
     ]
     assert_rows(publishing.publish_catalog(spark, data.folder, str(tmp_path)), expected)
@@ -86,7 +105,11 @@ def test_a_smaller_publication_leaves_no_bundle_of_the_earlier_one(spark, tmp_pa
 
 def test_monthly_refresh_resumes_after_a_stop(spark, data, tmp_path, monkeypatch):
     out = tmp_path / "out"
-    folders = data.folder, deliver_dump(tmp_path / "dump", data.lines), deliver(tmp_path / "in", data.archives, "archive_bytes")
+    folders = (
+        data.folder,
+        deliver_dump(tmp_path / "dump", data.lines),
+        deliver(tmp_path / "in", data.archives, "archive_bytes"),
+    )
 
     def stop(*_):
         raise InterruptedError
@@ -112,7 +135,9 @@ def test_monthly_refresh_resumes_after_a_stop(spark, data, tmp_path, monkeypatch
     archives = archived_texts(published(spark, out / "publish") / "archives")
     assert archives == {row[5]: texts(units[row[:2]]) for row in rows(result)}
     assert_audit_files(published(spark, out / "audit"), sum(bundles, []))
-    assert len(column(published(spark, out / "catalog") / "quarantine", "file_name")) == len(data.archives) - len(readable)
+    assert len(
+        column(published(spark, out / "catalog") / "quarantine", "file_name")
+    ) == len(data.archives) - len(readable)
     for part in published(spark, out / "upload").rglob("*.json"):
         for upload in map(json.loads, part.read_text().splitlines()):
             assert hashlib.sha256(Path(upload["path"]).read_bytes()).hexdigest() == upload["sha256"]
@@ -182,11 +207,17 @@ def test_export_web_markup(spark, data, tmp_path):
     for bib_id, url, json_ld in pages:
         markup = json.loads(json_ld)
         things = [thing for role in ("author", "contributor", "about", "isPartOf") for thing in markup.get(role, [])]
-        headings = [f for f in records[bib_id]["datafields"] if f["tag"] in by_hand.HEADING_TAGS and by_hand.heading_text(f)]
+        headings = [
+            f for f in records[bib_id]["datafields"] if f["tag"] in by_hand.HEADING_TAGS and by_hand.heading_text(f)
+        ]
         assert "<" not in json_ld and markup["@id"] == url
-        assert {link for thing in things for link in thing.get("sameAs", [])} == {link for f in headings for link in web_links(f)}
+        assert {link for thing in things for link in thing.get("sameAs", [])} == {
+            link for f in headings for link in web_links(f)
+        }
     sitemaps = map(ElementTree.parse, published(spark, tmp_path).rglob("*.xml"))
-    assert sorted(loc.text for sitemap in sitemaps for loc in sitemap.iterfind("{*}url/{*}loc")) == sorted(row[1] for row in pages)
+    assert sorted(
+        loc.text for sitemap in sitemaps for loc in sitemap.iterfind("{*}url/{*}loc")
+    ) == sorted(row[1] for row in pages)
 
 
 def test_markup_of_one_book(spark, one_book):
@@ -197,9 +228,18 @@ def test_markup_of_one_book(spark, one_book):
         "@id": "https://books.example/title/7",
         "name": "Trees </script>",
         "alternativeHeadline": 'a "guide"',
-        "author": [{"@type": "Person", "name": "Ash, Ann", "sameAs": [f"{made_up.NAMES}n1", "https://facts.example/wiki/Q1"]}],
+        "author": [
+            {"@type": "Person", "name": "Ash, Ann", "sameAs": [f"{made_up.NAMES}n1", "https://facts.example/wiki/Q1"]}
+        ],
         "about": [{"@type": "Thing", "name": "Oak trees"}],
         "publisher": "Elm Press",
         "isbn": ["9780306406157"],
-        "offers": [{"@type": "Offer", "category": "physical", "sku": "QK1", "availableAtOrFrom": {"@type": "Place", "name": "MAIN"}}],
+        "offers": [
+            {
+                "@type": "Offer",
+                "category": "physical",
+                "sku": "QK1",
+                "availableAtOrFrom": {"@type": "Place", "name": "MAIN"},
+            }
+        ],
     }

@@ -19,7 +19,17 @@ def fold(text):
 
 def test_flatten_subfields(spark, data):
     expected = [
-        (record["bib_id"], field_pos, sub_pos, control(record), field["tag"], field["ind1"], field["ind2"], item["code"], item["value"])
+        (
+            record["bib_id"],
+            field_pos,
+            sub_pos,
+            control(record),
+            field["tag"],
+            field["ind1"],
+            field["ind2"],
+            item["code"],
+            item["value"],
+        )
         for record, field_pos, field, sub_pos, item in subfields(data)
     ]
     assert_rows(quality.flatten_subfields(spark, data.folder), expected)
@@ -38,7 +48,9 @@ def test_field_usage_profile(spark, data):
         distinct = set(found) - {None}
         n_fields, n_records = len({(use[0]["bib_id"], use[1]) for use in uses}), len({use[0]["bib_id"] for use in uses})
         n_blank, longest = sum(not value for value in found), max(map(len, distinct), default=None)
-        expected.append((*key, len(uses), n_fields, n_records, n_blank, len(distinct), longest, n_records / len(data.records)))
+        expected.append(
+            (*key, len(uses), n_fields, n_records, n_blank, len(distinct), longest, n_records / len(data.records))
+        )
     assert_rows(quality.field_usage_profile(spark, data.folder), expected)
 
 
@@ -56,7 +68,9 @@ def test_validate_marc_records(spark, data, tmp_path):
             "bad_tag": sum(not re.fullmatch("[0-9]{3}", field["tag"] or "") for field in fields),
             "bad_indicator": sum(len(field["ind1"] or "") != 1 or len(field["ind2"] or "") != 1 for field in fields),
             "no_subfields": sum(not field["subfields"] for field in fields),
-            "empty_subfield": sum(not all(item["code"] and item["value"] for item in field["subfields"]) for field in fields),
+            "empty_subfield": sum(
+                not all(item["code"] and item["value"] for item in field["subfields"]) for field in fields
+            ),
         }
         expected += [(record["bib_id"], name, int(count)) for name, count in faults.items() if count]
     assert_rows(quality.validate_marc_records(spark, data.folder, str(tmp_path)), expected)
@@ -86,7 +100,17 @@ def test_resolve_linking_entries(spark, data):
     for record, field_pos, field, sub_pos, item in subfields(data):
         if item["code"] == "w" and re.fullmatch("7[67][0-9]|78[0-7]", field["tag"] or ""):
             targets = owners.get(item["value"], set()) - {record["bib_id"]}
-            expected.append((record["bib_id"], field_pos, sub_pos, field["tag"], item["value"], len(targets), min(targets, default=None)))
+            expected.append(
+                (
+                    record["bib_id"],
+                    field_pos,
+                    sub_pos,
+                    field["tag"],
+                    item["value"],
+                    len(targets),
+                    min(targets, default=None),
+                )
+            )
     assert_rows(quality.resolve_linking_entries(spark, data.folder), expected)
 
 
@@ -108,13 +132,18 @@ def test_heading_conflicts(spark, data):
         if authority and used not in (None, authority["heading"]):
             same_form = re.sub(" +", " ", fold(used)) == re.sub(" +", " ", fold(authority["heading"]))
             kind = "variant" if used in (authority["variants"] or []) else "form" if same_form else "other"
-            expected.append((number, used, authority["heading"], kind, len(uses), len({use[0]["bib_id"] for use in uses})))
+            expected.append(
+                (number, used, authority["heading"], kind, len(uses), len({use[0]["bib_id"] for use in uses}))
+            )
     assert_rows(quality.heading_conflicts(spark, data.folder), expected)
 
 
 def test_fuzzy_heading_candidates(spark, data):
     unlinked = {by_hand.heading_key(field) for _, _, field in data.headings if heading_text(field) and not lc_id(field)}
-    fitting = grouped(((row, fold(row["heading"]), set(fold(row["heading"]))) for row in data.authorities), lambda row: row[0]["tag"][-2:])
+    fitting = grouped(
+        ((row, fold(row["heading"]), set(fold(row["heading"]))) for row in data.authorities),
+        lambda row: row[0]["tag"][-2:],
+    )
     expected = []
     for kind, used in unlinked - data.namesakes.keys():
         letters = set(fold(used))

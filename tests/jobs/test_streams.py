@@ -42,7 +42,9 @@ def test_stream_enhance_archives(spark, data, tmp_path):
     expected, written = [], []
     for archive in data.archives:
         records = [data.enhance(record) for record in archive["records"] or []]
-        counts = len(records), sum(record["changed"] for record in records), sum(record["n_after"] for record in records)
+        counts = (
+            len(records), sum(record["changed"] for record in records), sum(record["n_after"] for record in records)
+        )
         expected.append((archive["file_name"], "quarantined" if archive["records"] is None else "done", *counts))
         written += texts(records)
     assert_rows(result, expected)
@@ -51,7 +53,12 @@ def test_stream_enhance_archives(spark, data, tmp_path):
 
 def test_stream_record_store(spark, data, tmp_path):
     def age(record):
-        return record["file"]["export_month"], control(record, "005") or "", record["file"]["file_name"], record["position"]
+        return (
+            record["file"]["export_month"],
+            control(record, "005") or "",
+            record["file"]["file_name"],
+            record["position"],
+        )
 
     titles = grouped(sorted(data.exported, key=age, reverse=True), control)
     unnumbered = titles.pop(None, [])
@@ -64,7 +71,10 @@ def test_stream_record_store(spark, data, tmp_path):
     out_dir = str(tmp_path / "out")
     unreadable = [(file["file_name"], file["xml_text"]) for file in data.files if file["records"] is None]
     assert_rows(exports.unreadable_files(spark, out_dir).read().drop("problem"), unreadable)
-    assert_rows(exports.unnumbered_records(spark, out_dir).read(), [(r["file"]["file_name"], r["position"], text(r)) for r in unnumbered])
+    assert_rows(
+        exports.unnumbered_records(spark, out_dir).read(),
+        [(r["file"]["file_name"], r["position"], text(r)) for r in unnumbered],
+    )
 
 
 def test_stream_unmatched_counts(spark, data, tmp_path):
@@ -80,9 +90,17 @@ def test_stream_delivery_progress(spark, data, tmp_path):
     def is_late(file):
         return file["arrived_at"] >= datetime.combine(file["export_month"], time(), UTC) + timedelta(hours=24)
 
-    hours = grouped(data.files, lambda file: (file["set_name"], file["arrived_at"].replace(minute=0, second=0, microsecond=0)))
+    hours = grouped(
+        data.files, lambda file: (file["set_name"], file["arrived_at"].replace(minute=0, second=0, microsecond=0))
+    )
     expected = [
-        (*key, len(files), sum(f["records"] is None for f in files), sum(len(f["records"] or []) for f in files), sum(map(is_late, files)))
+        (
+            *key,
+            len(files),
+            sum(f["records"] is None for f in files),
+            sum(len(f["records"] or []) for f in files),
+            sum(map(is_late, files)),
+        )
         for key, files in hours.items()
     ]
     assert_rows(run_interrupted(streams.stream_delivery_progress, spark, data, tmp_path, "export_files"), expected)
@@ -101,7 +119,11 @@ def test_stream_cross_set_duplicates(spark, data, tmp_path):
 
 
 def test_stream_harvest_versions(spark, data, tmp_path):
-    expected = {(e["repository"], e["oai_id"], e["datestamp"], e["is_deleted"]) for e in data.entries if e["oai_id"] and e["datestamp"]}
+    expected = {
+        (e["repository"], e["oai_id"], e["datestamp"], e["is_deleted"])
+        for e in data.entries
+        if e["oai_id"] and e["datestamp"]
+    }
     assert_rows(run_interrupted(streams.stream_harvest_versions, spark, data, tmp_path, "oai_pages"), expected)
     unreadable = harvests.unreadable_pages(spark, str(tmp_path / "out")).read().select("page_id")
     assert_rows(unreadable, [(page["page_id"],) for page in data.pages if not page["content"]])
@@ -109,7 +131,9 @@ def test_stream_harvest_versions(spark, data, tmp_path):
 
 def test_stream_harvest_sessions(spark, data, tmp_path):
     sessions = []
-    for pages in grouped(sorted(data.pages, key=lambda page: page["fetched_at"]), lambda page: page["repository"]).values():
+    for pages in grouped(
+        sorted(data.pages, key=lambda page: page["fetched_at"]), lambda page: page["repository"]
+    ).values():
         for before, page in zip([None, *pages], pages):
             if before is None or page["fetched_at"] - before["fetched_at"] > timedelta(minutes=5):
                 sessions.append([])

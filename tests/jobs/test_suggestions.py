@@ -73,7 +73,11 @@ def test_disambiguate_names(spark, data, tmp_path):
 
 
 def test_namesakes_are_told_apart_by_dates_and_context_but_not_by_their_own_link(spark, tmp_path):
-    people = [authority("n1", "Ash, Ann", "1800-1850"), authority("n2", "Ash, Ann", "1901-"), authority("n3", "Ash, Ann", "1950-")]
+    people = [
+        authority("n1", "Ash, Ann", "1800-1850"),
+        authority("n2", "Ash, Ann", "1901-"),
+        authority("n3", "Ash, Ann", "1950-"),
+    ]
 
     def book(bib_id, number, title, *dates):
         return record(bib_id, linked("100", number, "aAsh, Ann,", *dates), field("245", f"a{title}"))
@@ -119,7 +123,9 @@ def test_entities_are_proposed_by_name_and_years_but_not_by_a_held_out_id(spark,
         *(person("Q4", "Bo Yew", 1700), person("Q5", "Bo Yew", 1750, cites="n30")),
     ]
     folder = made_up.write_tables(tmp_path, authority_headings=people, entity_dump=made_up.dump(items))
-    assert_rows(suggestions.propose_entity_matches(spark, folder).drop("score"), [("n10", "Q2"), ("n20", "Q3"), ("n30", None)])
+    assert_rows(
+        suggestions.propose_entity_matches(spark, folder).drop("score"), [("n10", "Q2"), ("n20", "Q3"), ("n30", None)]
+    )
 
 
 def test_cluster_concepts(spark, data):

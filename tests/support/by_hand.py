@@ -168,7 +168,9 @@ def enhance(record, chosen, registry):
 def _apply_rule(rule, field):
     """Change the field in place, and say whether the rule touched it."""
     code, match, new = rule["code"], rule["match_text"], rule["new_text"]
-    subjects = [item for item in field["subfields"] if code is not None and item["code"] == code and item["value"] is not None]
+    subjects = [
+        item for item in field["subfields"] if code is not None and item["code"] == code and item["value"] is not None
+    ]
     if rule["verb"] == "replace" and match and new is not None:
         touched = any(match in item["value"] for item in subjects) and match != new
         for item in subjects:
@@ -261,7 +263,9 @@ def _record(element):
         "datafields": [
             {
                 **{name: field.get(name) for name in ("tag", "ind1", "ind2")},
-                "subfields": [{"code": item.get("code"), "value": item.text or ""} for item in field.findall("subfield")],
+                "subfields": [
+                    {"code": item.get("code"), "value": item.text or ""} for item in field.findall("subfield")
+                ],
             }
             for field in element.findall("datafield")
         ],

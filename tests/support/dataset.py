@@ -18,7 +18,9 @@ class Dataset:
         self.rules = self._rows("norm_rules")
         self.lines = sorted(self._rows("entity_dump"), key=lambda line: line["line_no"])
         self.files = [dict(row, records=by_hand.read_collection(row["xml_text"])) for row in self._rows("export_files")]
-        self.archives = [dict(row, records=by_hand.read_archive(row["archive_bytes"])) for row in self._rows("export_archives")]
+        self.archives = [
+            dict(row, records=by_hand.read_archive(row["archive_bytes"])) for row in self._rows("export_archives")
+        ]
         self.pages = [dict(row, content=by_hand.read_page(row["xml_text"])) for row in self._rows("oai_pages")]
 
     def _rows(self, name):
@@ -95,11 +97,15 @@ class Dataset:
         for page in sorted(self.pages, key=lambda page: (page["page_no"], page["page_id"])):
             content = by_hand.read_page((page["xml_text"] or "").replace("\n", "").replace("  ", " "))
             if content and page["metadata_prefix"] == "marc":
-                records += [page | entry | by_hand.derive_links(entry["marc"]) for entry in content["entries"] if entry["marc"]]
+                records += [
+                    page | entry | by_hand.derive_links(entry["marc"]) for entry in content["entries"] if entry["marc"]
+                ]
         return records
 
     @cached_property
     def newest_harvests(self):
         """(repository, harvest_id) of each repository's last MARC harvest."""
-        runs = sorted((page["repository"], page["harvest_id"]) for page in self.pages if page["metadata_prefix"] == "marc")
+        runs = sorted(
+            (page["repository"], page["harvest_id"]) for page in self.pages if page["metadata_prefix"] == "marc"
+        )
         return set(dict(runs).items())

@@ -37,7 +37,16 @@ REGISTRY = [
     ]
 ]
 RULES = [
-    dict(step_no=number, rule_name=f"rule {priority}", priority=priority, verb=verb, tag=tag, code=code, match_text=match, new_text=new)
+    dict(
+        step_no=number,
+        rule_name=f"rule {priority}",
+        priority=priority,
+        verb=verb,
+        tag=tag,
+        code=code,
+        match_text=match,
+        new_text=new,
+    )
     for number, (priority, verb, tag, code, match, new) in enumerate(
         [
             (1, "remove", "956", None, None, None),
@@ -64,10 +73,35 @@ RULES = [
 _LC_IDS = [f"n{number}" for number in range(25)] + [f"sh{number}" for number in range(45)]
 _WORDINGS = ["Ash, Ann", "Ash, Anne", "Birch  trees", "Zoë Oak", "Ox", "\U0001f332 Pine", "Yew (Vale)", "Fir & <Co>"]
 _TEXTS = [None, "", " ", "A title. /", "a  b\nc", "<&>\"'", "x\r\ty", "esc\x1bape", "\U0001f332", "￮", "]]>", "Zoë"]
-_ISBNS = ["0-306-40615-2", "9780306406157 (pbk.)", "080442957x", "0306406153", "9780306406158", "0306406152\n", "12", " 0306406152", "979-10-90636-07-1"]
+_ISBNS = [
+    "0-306-40615-2",
+    "9780306406157 (pbk.)",
+    "080442957x",
+    "0306406153",
+    "9780306406158",
+    "0306406152\n",
+    "12",
+    " 0306406152",
+    "979-10-90636-07-1",
+]
 _ISSNS = ["0378-5955", "2434-561x", "0378-5954", "٠378-5955"]
-_SYSTEM_NUMBERS = ["(OCoLC)ocm007", "(OCoLC)000", "(OCoLC)OCM7", "(OCoLC)7\n", "(CKB)1", *(f"(OCoLC){n}" for n in range(7, 40))]
-_ADDRESSES = ["http://open.example/1", "http://open.example/2", "https://proxy.example/x", " http://open.example/1", "see http://x", "local", "http://open.example"]
+_SYSTEM_NUMBERS = [
+    "(OCoLC)ocm007",
+    "(OCoLC)000",
+    "(OCoLC)OCM7",
+    "(OCoLC)7\n",
+    "(CKB)1",
+    *(f"(OCoLC){n}" for n in range(7, 40)),
+]
+_ADDRESSES = [
+    "http://open.example/1",
+    "http://open.example/2",
+    "https://proxy.example/x",
+    " http://open.example/1",
+    "see http://x",
+    "local",
+    "http://open.example",
+]
 _OTHER_LINKS = [
     "http://names.example/viaf/sourceID/LC|n1",
     "https://www.names.example/viaf/LC|n2",
@@ -85,7 +119,16 @@ _OTHER_LINKS = [
     "https://sys.example/resolver/other/1",
     *(
         f"https://sys.example/resolver/wikidata{rest}"
-        for rest in ("", "/lc/n1", "/lc/n99", "/lc", "/oclc/7", "/isbn/9780306406157", "/authorities/names/n3", "/viaf/LC|n1")
+        for rest in (
+            "",
+            "/lc/n1",
+            "/lc/n99",
+            "/lc",
+            "/oclc/7",
+            "/isbn/9780306406157",
+            "/authorities/names/n3",
+            "/viaf/LC|n1",
+        )
     ),
 ]
 
@@ -105,7 +148,10 @@ def linked(tag, lc_id, *subfields):
 
 def record(bib_id, *fields, **columns):
     controls = [{"tag": "001", "value": f"{bib_id:04}"}]
-    return dict(bib_id=bib_id, source_file="a.xml", leader=LEADER, controlfields=controls, datafields=list(fields)) | columns
+    return (
+        dict(bib_id=bib_id, source_file="a.xml", leader=LEADER, controlfields=controls, datafields=list(fields))
+        | columns
+    )
 
 
 def claim(value, rank="normal", datatype="external-id"):
@@ -119,7 +165,9 @@ def dump(lines):
 
 
 def _element(name, content, prefix="", **attributes):
-    listed = "".join(f" {key}={quoteattr(by_hand.legal(value))}" for key, value in attributes.items() if value is not None)
+    listed = "".join(
+        f" {key}={quoteattr(by_hand.legal(value))}" for key, value in attributes.items() if value is not None
+    )
     return f"<{prefix}{name}{listed}>{content}</{prefix}{name}>"
 
 
@@ -130,9 +178,13 @@ def _escaped(value):
 def record_xml(row, prefix="", gap=""):
     row = by_hand.plain(row)
     parts = [] if row["leader"] is None else [_element("leader", _escaped(row["leader"]), prefix)]
-    parts += [_element("controlfield", _escaped(item["value"]), prefix, tag=item["tag"]) for item in row["controlfields"]]
+    parts += [
+        _element("controlfield", _escaped(item["value"]), prefix, tag=item["tag"]) for item in row["controlfields"]
+    ]
     for item in row["datafields"]:
-        subfields = (_element("subfield", _escaped(sub["value"]), prefix, code=sub["code"]) for sub in item.pop("subfields"))
+        subfields = (
+            _element("subfield", _escaped(sub["value"]), prefix, code=sub["code"]) for sub in item.pop("subfields")
+        )
         parts.append(_element("datafield", gap.join(subfields), prefix, **item))
     return _element("record", gap.join(parts), prefix)
 
@@ -171,10 +223,29 @@ def page_xml(entries, token=None, size=None):
 
 def _odd_heading(random):
     wording = random.choice(_WORDINGS)
-    variants = [wording, wording + ".", wording + " ,", wording.upper(), wording[1:], wording + "xyz", wording.replace("ë", "ë"), wording.replace(" ", "  "), "Alder", ".", None]
-    pairs = [("a", random.choice(variants[:3] * 3 + variants)), *random.sample([("d", "1901-1950."), ("e", "editor"), ("a", "Ox")], random.randrange(2))]
+    variants = [
+        wording,
+        wording + ".",
+        wording + " ,",
+        wording.upper(),
+        wording[1:],
+        wording + "xyz",
+        wording.replace("ë", "ë"),
+        wording.replace(" ", "  "),
+        "Alder",
+        ".",
+        None,
+    ]
+    pairs = [
+        ("a", random.choice(variants[:3] * 3 + variants)),
+        *random.sample([("d", "1901-1950."), ("e", "editor"), ("a", "Ox")], random.randrange(2)),
+    ]
     for _ in range(random.choice([0, 1, 1, 2, 3, 5])):
-        link = authority_uri(random.choice(_LC_IDS[:8] * 6 + _LC_IDS)) if random.random() < 0.5 else random.choice(_OTHER_LINKS)
+        link = (
+            authority_uri(random.choice(_LC_IDS[:8] * 6 + _LC_IDS))
+            if random.random() < 0.5
+            else random.choice(_OTHER_LINKS)
+        )
         pairs.append(("0", random.choice([link] * 6 + [f"(uri) {link}"] * 3 + [f"(uri) (uri) {link}", "", None])))
     return by_hand.new_field(random.choice([*by_hand.HEADING_TAGS, "650", "651", "700", "655", None]), "1", *pairs)
 
@@ -196,7 +267,9 @@ def _odd_field(random):
     )
     pairs = [(code, random.choice([*pool, *pool, None, ""])) for _ in range(random.choice([1, 1, 1, 2, 0]))]
     made = by_hand.new_field(tag, random.choice([" "] * 9 + [None, "", "12", "\t", '"']), *pairs)
-    return random.choice([made] * 20 + [None, made | {"subfields": None}, made | {"subfields": [None, *made["subfields"]]}])
+    return random.choice(
+        [made] * 20 + [None, made | {"subfields": None}, made | {"subfields": [None, *made["subfields"]]}]
+    )
 
 
 def _odd_record(random, bib_id, n_numbers=150):
@@ -260,7 +333,10 @@ def _odd_entity(random):
     def claims(pool, datatype="external-id"):
         ranks = ["normal", "normal", "preferred", "deprecated", None]
         odd_values = [None, "", 12, {"text": "x"}]
-        return [claim(random.choice([random.choice(pool)] * 12 + odd_values), random.choice(ranks), datatype) for _ in range(random.choice([0, 1, 1, 1, 1, 3]))]
+        return [
+            claim(random.choice([random.choice(pool)] * 12 + odd_values), random.choice(ranks), datatype)
+            for _ in range(random.choice([0, 1, 1, 1, 1, 3]))
+        ]
 
     times = [{"time": text} for text in ("+1901-01-01", "-0044-03-15", "1950", "+99999999999-01-01", "soon")]
     points = [(0, 179.95), (0.0, -179.95), (89.95, 10), (89.95, -170.0), (90, 0), (0.2, 180), (91, 0), ("0", "179.9")]
@@ -282,7 +358,25 @@ def _odd_entity(random):
 
 
 def _odd_dump(random):
-    broken = ['{"id":"Q1"', '{"id":"Q1","claims":{"P244":[{,', '{"id":"Q1"},,', '{"id":"Q1"}}', '{"id":"Q1"} x', "{'id':'Q1'}", '{"id":1}', '{"id":null}', '{"id":["Q1"]}', '[{"id":"Q1"}]', '"Q1"', "null", "{}", ",", "\t", '{"id":"Q1","skipped":[1,}', '{"id":"Q1"}, ']
+    broken = [
+        '{"id":"Q1"',
+        '{"id":"Q1","claims":{"P244":[{,',
+        '{"id":"Q1"},,',
+        '{"id":"Q1"}}',
+        '{"id":"Q1"} x',
+        "{'id':'Q1'}",
+        '{"id":1}',
+        '{"id":null}',
+        '{"id":["Q1"]}',
+        '[{"id":"Q1"}]',
+        '"Q1"',
+        "null",
+        "{}",
+        ",",
+        "\t",
+        '{"id":"Q1","skipped":[1,}',
+        '{"id":"Q1"}, ',
+    ]
     lines = [*(_odd_entity(random) for _ in range(110)), *broken, "", "  "]
     random.shuffle(lines)
     return dump(["[", *lines, ' {"id": "Q900", "claims": null}', "]"])
@@ -301,7 +395,9 @@ def _odd_files(random):
                     "export_month": month,
                     "set_name": random.choice(["physical", "electronic"]),
                     "arrived_at": datetime(month.year, month.month, 1, tzinfo=UTC) + delay,
-                    "xml_text": random.choice([xml] * 25 + ["", xml[:-9], xml + "junk", xml.replace("collection", "list")]),
+                    "xml_text": random.choice(
+                        [xml] * 25 + ["", xml[:-9], xml + "junk", xml.replace("collection", "list")]
+                    ),
                 }
             )
     return [*files, files[0] | {"file_name": "only unreadable.xml", "export_month": date(2023, 12, 1), "xml_text": ""}]
@@ -322,18 +418,27 @@ def _odd_archives(random):
         archive({"a.XML": member()}),
     ]
     arrival = dict(set_name="physical", arrived_at=datetime(2024, 5, 1, tzinfo=UTC))
-    return [dict(file_name=f"sent {at}%.tar.gz", archive_bytes=content, **arrival) for at, content in enumerate(contents)]
+    return [
+        dict(file_name=f"sent {at}%.tar.gz", archive_bytes=content, **arrival) for at, content in enumerate(contents)
+    ]
 
 
 def _odd_entry(random, prefix):
-    terms = [(random.choice(["title", "creator", "subject", "description", "date", "type", "rights"]), random.choice(_TEXTS)) for _ in range(4)]
+    terms = [
+        (random.choice(["title", "creator", "subject", "description", "date", "type", "rights"]), random.choice(_TEXTS))
+        for _ in range(4)
+    ]
     terms.insert(2, ("identifier", random.choice(_ADDRESSES)))
     listed = "".join(_element(name, _escaped(value), "d:") for name, value in terms[: random.randrange(7)])
     marc = _odd_record(random, 0)
     marc["datafields"] = [*(marc["datafields"] or []), field("024", "a" + random.choice(_ADDRESSES))]
-    metadata = record_xml(marc, gap="\n     ") if prefix == "marc" else _element("dc", listed, "d:", **{"xmlns:d": "urn:dc"})
+    metadata = (
+        record_xml(marc, gap="\n     ") if prefix == "marc" else _element("dc", listed, "d:", **{"xmlns:d": "urn:dc"})
+    )
     oai_id = random.choice([f"oai:{random.randrange(12)}"] * 12 + [None, ""])
-    return entry_xml(oai_id, random.choice(["2020", "2021", "2022"] * 4 + [None, ""]), random.choice([metadata] * 6 + [None, ""]))
+    return entry_xml(
+        oai_id, random.choice(["2020", "2021", "2022"] * 4 + [None, ""]), random.choice([metadata] * 6 + [None, ""])
+    )
 
 
 def _odd_pages(random):
@@ -352,7 +457,8 @@ def _odd_pages(random):
                     "metadata_prefix": prefix,
                     "page_no": page_no,
                     "request_token": f"t{page_no}" if page_no else None,
-                    "fetched_at": datetime(2024, 5, 1, tzinfo=UTC) + timedelta(seconds=150 * random.randrange(60), microseconds=random.choice([0, 0, 1])),
+                    "fetched_at": datetime(2024, 5, 1, tzinfo=UTC)
+                    + timedelta(seconds=150 * random.randrange(60), microseconds=random.choice([0, 0, 1])),
                     "xml_text": random.choice([xml] * 30 + [None, xml[:-5], "<OAI-PMH><error/></OAI-PMH>"]),
                 }
             )
@@ -362,7 +468,10 @@ def _odd_pages(random):
 def odd_tables(seed):
     """All ten tables, drawn from small pools of values so that keys collide in every way."""
     random = Random(seed)
-    wide = [record(1000 + at, *(linked("650", lc_id) for lc_id in _LC_IDS[start:])) for at, start in enumerate([0, 0, 9, 30])]
+    wide = [
+        record(1000 + at, *(linked("650", lc_id) for lc_id in _LC_IDS[start:]))
+        for at, start in enumerate([0, 0, 9, 30])
+    ]
     holdings = [
         {
             "holding_id": 1000 - number,

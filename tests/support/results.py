@@ -19,7 +19,9 @@ def assert_rows(result, expected):
     """The DataFrame has exactly these tuples, in any order. Floats must agree to nine digits."""
 
     def counted(tuples):
-        return Counter(tuple(float(f"{cell:.9g}") if isinstance(cell, float) else cell for cell in row) for row in tuples)
+        return Counter(
+            tuple(float(f"{cell:.9g}") if isinstance(cell, float) else cell for cell in row) for row in tuples
+        )
 
     found, wanted = counted(rows(result)), counted(expected)
     unexpected, missing = sorted(found - wanted, key=str), sorted(wanted - found, key=str)
@@ -48,7 +50,9 @@ def texts(records):
 
 def written_texts(folder):
     """The sorted texts of the records in all MARCXML files below a folder."""
-    return sorted(text for file in Path(folder).rglob("*.xml") for text in texts(by_hand.read_collection(file.read_bytes())))
+    return sorted(
+        text for file in Path(folder).rglob("*.xml") for text in texts(by_hand.read_collection(file.read_bytes()))
+    )
 
 
 def archived_texts(folder):
@@ -72,7 +76,10 @@ def deliver(folder, files, content):
 def deliver_dump(folder, lines):
     """Write dump lines as one gzipped text file per ``dump_file``."""
     shards = [
-        {"file_name": f"{name}.gz", "content": gzip.compress("".join(f"{line['line_text']}\n" for line in shard).encode())}
+        {
+            "file_name": f"{name}.gz",
+            "content": gzip.compress("".join(f"{line['line_text']}\n" for line in shard).encode()),
+        }
         for name, shard in by_hand.grouped(lines, lambda line: line["dump_file"]).items()
     ]
     return deliver(folder, shards, "content")
