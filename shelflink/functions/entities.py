@@ -86,11 +86,12 @@ def first_value(prop: str, member: str | None = None) -> Column:
 
 def first_strings(props: Sequence[str]) -> Column:
     """An array with the first value of each of these properties if it is a string, else null."""
+    wanted = literal(list(props), "array<string>")
 
-    def first_string(prop: Column) -> Column:
-        return as_string(claim_value(F.get(F.try_element_at("claims", prop), 0)))
+    def first_string(claims: Column, prop: Column) -> Column:
+        return as_string(claim_value(F.get(F.try_element_at(claims, prop), 0)))
 
-    return F.transform(literal(list(props), "array<string>"), first_string)
+    return let(F.col("claims"), lambda claims: F.transform(wanted, lambda prop: first_string(claims, prop)))
 
 
 def cited_authority() -> Column:

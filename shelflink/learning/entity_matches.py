@@ -12,7 +12,7 @@ from shelflink.functions import entities
 from shelflink.functions.arrays import map_present, or_empty
 from shelflink.functions.text import words
 from shelflink.learning.training import fit_log_odds, probability
-from shelflink.operators.joins import lookup_join
+from shelflink.operators.joins import lookup_join, spread
 from shelflink.operators.ranking import top_per_group
 from shelflink.sources.dump import current_items
 from shelflink.storage.scratch import materialize
@@ -80,7 +80,7 @@ def _authority_profiles(authorities: DataFrame, training: DataFrame) -> DataFram
     names = F.concat(F.array("heading"), or_empty("variants"))
     birth, death = (F.regexp_extract("dates", pattern, 1).try_cast("int") for pattern in ("^([0-9]+)", "-([0-9]+)"))
     return (
-        lookup_join(authorities, usual, "tag", "left")
+        spread(lookup_join(authorities, usual, "tag", "left"), "lc_id")
         .join(paired, "lc_id", "left")
         .select(
             "lc_id",
@@ -120,7 +120,7 @@ def _candidates(authorities: DataFrame, items: DataFrame) -> DataFrame:
     # An item without dates may belong to any authority.
     wanted = _in_blocks(authorities, authority, F.lit(True)).drop("authority")
     pairs = (
-        lookup_join(wanted, blocks, "block")
+        lookup_join(wanted, blocks.hint("merge"), "block")
         .select("lc_id", F.when(F.col("is_paired"), F.col("all")).otherwise(F.col("free")).alias("choice"))
         .where("choice.size > 0")
         .groupBy("lc_id", "choice.wd")

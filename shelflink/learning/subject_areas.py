@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.operators.concepts import set_members
-from shelflink.operators.joins import lookup_join
+from shelflink.operators.joins import lookup_join, spread
 from shelflink.storage.scratch import materialize
 
 # All nodes decide at once. If all of them were free to move, neighbors would only swap clusters.
@@ -23,7 +23,7 @@ def _move(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int)
     """The ``nodes`` (``node``, ``degree``, ``cluster``) after one move."""
     volumes = nodes.groupBy("cluster").agg(F.sum("degree").alias("volume"))
     # A set is no larger than a record, so one shuffle by set can serve both groupings.
-    placed = lookup_join(members, lookup_join(nodes, volumes, "cluster"), "node").repartition("set_id")
+    placed = spread(lookup_join(members, lookup_join(nodes, volumes, "cluster"), "node"), "set_id")
     groups = placed.groupBy("set_id", "n_records", "cluster", "volume").agg(
         F.sum("mass").alias("share"), F.collect_list(F.struct("node", "degree", "mass")).alias("residents")
     )

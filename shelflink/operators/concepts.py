@@ -29,7 +29,7 @@ def concept_pages(records: DataFrame) -> DataFrame:
     entries = ids.withColumn("lc_id", F.explode(F.array_union("subjects", "others"))).select(
         "lc_id", "bib_id", relation.alias("relation"), "title"
     )
-    numbered = number_rows(entries, ["lc_id"], ["relation", F.asc_nulls_last("title"), "bib_id"])
+    numbered = number_rows(materialize(entries), ["lc_id"], ["relation", F.asc_nulls_last("title"), "bib_id"])
     return numbered.selectExpr(*entries.columns, "position + 1 AS list_no", "group_size AS n_records")
 
 

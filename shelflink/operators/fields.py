@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import links, marc
-from shelflink.functions.arrays import present
+from shelflink.functions.arrays import once, present
 
 Keep = Column | str
 
@@ -54,13 +54,13 @@ def authority_usage(records: DataFrame, *by: str, datafields: Column | str = "da
 
 def heading_fields(records: DataFrame, *keep: Keep) -> DataFrame:
     """The heading fields, with ``heading_type``, ``heading_text`` and ``lc_id`` (null if unlinked)."""
-    return select_fields(records, *keep, tags=marc.HEADING_TAGS).withColumns(
-        {
-            "heading_type": marc.heading_type("tag"),
-            "heading_text": marc.heading_text("subfields"),
-            "lc_id": links.lc_id("subfields"),
-        }
+    heading = F.struct(
+        marc.heading_type("tag").alias("heading_type"),
+        marc.heading_text("subfields").alias("heading_text"),
+        links.lc_id("subfields").alias("lc_id"),
     )
+    fields = select_fields(records, *keep, tags=marc.HEADING_TAGS)
+    return fields.withColumn("heading", once(heading)).select(*fields.columns, "heading.*")
 
 
 def attach_to_records(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import literal
-from shelflink.operators.joins import salted_join
+from shelflink.operators.joins import salted_join, spread
 
 MAX_DISTANCE = 2
 
@@ -46,7 +46,7 @@ def _signatures(texts: DataFrame, within: Sequence[str], growths: Sequence[int])
         piece(F.col("first") + 1, F.col("second"), F.col("first_growth")),
         piece(F.col("second") + 1, F.lit(_SEGMENTS), growth),
     )
-    distinct = texts.select(*within, "text").distinct()
+    distinct = spread(texts.select(*within, "text").distinct(), "text")
     return distinct.select("*", F.inline(literal(cuts, _CUT))).select(*within, "text", signature.alias("signature"))
 
 

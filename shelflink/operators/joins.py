@@ -15,6 +15,14 @@ def _forget_partitioning(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.withColumns({name: F.greatest(name, name) for name in key})
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are few but about to be expanded or worked on at length.
+
+    Adaptive execution goes by bytes alone, and would hand them to one or two tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def lookup_join(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -47,4 +55,5 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], fan_
     visits = lookup_join(left, crowded, key, "left").select(
         *left.columns, F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_salt")
     )
-    return lookup_join(visits, salted, [*key, "_salt"]).drop("_salt")
+    # Both sides tend to be exploded rows, whose number Spark underestimates; neither may be broadcast.
+    return lookup_join(visits, salted.hint("merge"), [*key, "_salt"]).drop("_salt")

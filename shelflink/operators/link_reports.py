@@ -40,7 +40,7 @@ def traced_fields(records: DataFrame, links: DataFrame, *keep: str) -> DataFrame
             "field_pos",
             "tag",
             F.array_compact(numbered).alias("before"),
-            L.lc_id("subfields").alias("lc_id"),
+            once(L.lc_id("subfields")).alias("lc_id"),
         )
     )
     after = L.enhanced_subfields(

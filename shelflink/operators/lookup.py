@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.functions.arrays import first_of_each, first_where, let, literal
+from shelflink.functions.arrays import first_of_each, first_where, let, literal, once
 from shelflink.functions.entities import article_title, first_strings
 from shelflink.functions.links import host_key, is_web_address, source_link
 from shelflink.operators.ranking import top_per_group
@@ -40,7 +40,7 @@ def lookup_rows(lines: DataFrame) -> DataFrame:
 
     A property's value is that of its first claim, whatever its rank, and only if it is a string.
     """
-    return _as_columns(parse_items(lines, _MEMBERS).withColumn("identifiers", _identifiers()), "line_no", "wd")
+    return _as_columns(parse_items(lines, _MEMBERS).withColumn("identifiers", once(_identifiers())), "line_no", "wd")
 
 
 def current_lookup_rows(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import marc
-from shelflink.functions.arrays import count_where, let, literal, or_empty, present
+from shelflink.functions.arrays import count_where, let, literal, once, or_empty
 from shelflink.functions.links import host_key
 from shelflink.sources.tables import settings_rows
 
@@ -108,7 +108,7 @@ def normalize(records: DataFrame, steps: Sequence[Step]) -> DataFrame:
     kept = F.filter(_outcomes("datafields", steps), lambda outcome: ~outcome["removed"])["field"]
     n_removed = F.size(or_empty("datafields")) - F.size("kept")
     return (
-        records.withColumn("kept", kept)
+        records.withColumn("kept", once(kept))
         .withColumns({"datafields": F.col("kept"), "n_removed": n_removed})
         .drop("kept")
     )
@@ -165,7 +165,7 @@ def withheld_web_links(records: DataFrame, steps: Sequence[Step]) -> DataFrame:
     )
     fields = (
         records.select("bib_id", marc.fields_tagged("856", "956").alias("web_fields"))
-        .select("bib_id", present(verdicts).alias("verdicts"))
+        .select("bib_id", once(verdicts).alias("verdicts"))
         .withColumn("unlinked_id", F.when(F.array_min("verdicts.withheld"), F.col("bib_id")))
         .select("unlinked_id", F.inline("verdicts"))
     )

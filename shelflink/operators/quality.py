@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import marc, numbers
 from shelflink.functions.arrays import Lambda, count_where, or_empty
-from shelflink.operators.fields import select_subfields
+from shelflink.operators.fields import select_fields, select_subfields
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.ranking import top_per_group
 from shelflink.storage.scratch import materialize

@@ -23,7 +23,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 
     The rows are range-sorted into slices, which a large group simply spans. Each slice numbers its own rows,
     and only the counts per slice meet in a window to give the offsets. ``order`` must have no ties within a
-    group, and the group columns no nulls.
+    group, and the group columns no nulls. The rows are sampled first, so they should be cheap to compute.
     """
     sort_key = [*group, *order]
     sliced = materialize(

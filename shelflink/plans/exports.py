@@ -8,7 +8,7 @@ from shelflink.operators import exports, harvest
 from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.lists import write_id_list
-from shelflink.sinks.marcxml import write_marcxml
+from shelflink.sinks.marcxml import record_xml, write_marcxml
 from shelflink.sources.marcxml import parse_marcxml, read_marcxml
 from shelflink.sources.oai import parse_pages
 from shelflink.sources.tables import Tables
@@ -40,9 +40,10 @@ def bundle_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge every ten readable files of a month into one tar.gz, and list where each record went."""
     name = F.format_string(f"export_%s_%06d{ARCHIVE_SUFFIX}", F.col("export_month").cast("string"), "bundle_no")
     with new_version(spark, out_dir) as folder:
-        bundled = exports.bundle_by_month(parse_marcxml(Tables(spark, data_dir).export_files).quarantine(folder))
+        files = parse_marcxml(Tables(spark, data_dir).export_files).select_items(control_number(), record_xml())
+        bundled = exports.bundle_by_month(files.quarantine(folder))
         write_archives(bundled.withColumn("archive_name", name), f"{folder}/archives", order=["bundle_pos"])
-    return bundled.select("export_month", "bundle_no", "bundle_pos", "file_name", control_number())
+    return bundled.select("export_month", "bundle_no", "bundle_pos", "file_name", "control_number")
 
 
 def concat_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflink.functions.marc import record_text
 from shelflink.operators import harvest
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
-from shelflink.sinks.marcxml import write_marcxml
+from shelflink.sinks.marcxml import serialized, write_marcxml
 from shelflink.sources.oai import page_summaries, parse_pages
 from shelflink.sources.tables import Tables
 from shelflink.storage.keyed_table import KeyedTable
@@ -19,10 +19,10 @@ def harvest_repository(spark: SparkSession, data_dir: str, out_dir: str | None =
     pages = harvest.marc_pages(Tables(spark, data_dir).oai_pages)
     with new_version(spark, out_dir) as folder:
         entries = parse_pages(pages, harvest.squeezed("xml_text")).quarantine(folder).items
-        records = harvest.harvested_records(entries)
+        records = materialize(serialized(harvest.harvested_records(entries).select("*", record_text())))
         named = records.withColumn("archive_name", F.format_string(f"harvest_%d{ARCHIVE_SUFFIX}", "harvest_id"))
         write_archives(named, f"{folder}/archives", order=["page_no", "page_id", "entry_pos"])
-    return records.select("page_id", "entry_pos", "harvest_id", "oai_id", "n_added", record_text())
+    return records.select("page_id", "entry_pos", "harvest_id", "oai_id", "n_added", "marc_text")
 
 
 def crosswalk_dublin_core(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

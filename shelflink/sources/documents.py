@@ -1,6 +1,6 @@
 """What the readers of files, archives and pages have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType
 
 from shelflink.storage.scratch import materialize
 
+_BATCH_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -45,6 +47,12 @@ class Documents:
         """True in exactly one row of each document."""
         return F.coalesce(self.position, F.lit(0)) == 0
 
+    def select_items(self, *columns: Column) -> Self:
+        """The same documents with other item columns, so that only what a job needs is ``stored``."""
+        others = [name for name in self.rows.columns if name not in self.item_columns]
+        rows = self.rows.select(*others, *columns)
+        return replace(self, rows=rows, item_columns=tuple(rows.columns[len(others) :]))
+
     def stored(self) -> Self:
         """The same documents, decoded now and never again, for jobs that read them more than once."""
         return replace(self, rows=materialize(self.rows))
@@ -61,10 +69,16 @@ def decoded(content: Column | str, decode: Callable[[bytes], dict], data_type: s
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def decode_documents(batch: pa.Array) -> pa.Array:
-        # Converting one document at a time keeps only that document's Python objects alive.
-        contents = batch.cast(pa.large_binary())
-        return pa.concat_arrays([pa.array([decode(item.as_py() or b"")], arrow_type) for item in contents])
+    def decode_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Each document becomes Arrow at once, and output is cut by size: archives grow tenfold when decoded.
+        for batch in batches:
+            finished, n_bytes = [], 0
+            for number, content in enumerate(batch.cast(pa.large_binary()), 1):
+                finished.append(pa.array([decode(content.as_py() or b"")], arrow_type))
+                n_bytes += finished[-1].get_total_buffer_size()
+                if n_bytes >= _BATCH_BYTES or number == len(batch):
+                    yield pa.concat_arrays(finished)
+                    finished, n_bytes = [], 0
 
     # The mark stops the optimizer from copying the call into filters, which would decode everything twice.
     return F.arrow_udf(decode_documents, spark_type).asNondeterministic()(content)

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelflink.schemas import TABLES
@@ -11,7 +13,7 @@ MAX_SETTINGS_ROWS = 10_000
 # Spark makes no split smaller than 4 MiB, so tables below that size per core leave cores idle.
 _SPLIT_BYTES = 4 << 20
 # The least compressed input that is worth a task of its own.
-_TASK_BYTES = 128 << 10
+_TASK_BYTES = 48 << 10
 
 
 def settings_rows(table: DataFrame) -> list[Row]:
@@ -29,69 +31,76 @@ class Tables:
         self._spark = spark
         self._data_dir = data_dir
 
-    def read(self, name: str, spread: bool = False) -> DataFrame:
-        """A table by name. With ``spread``, one that is too small to be split is dealt out to the cores."""
-        path = f"{self._data_dir}/{name}.parquet"
-        table = self._spark.read.schema(TABLES[name]).parquet(path)
-        cores = self._spark.sparkContext.defaultParallelism
-        if spread and len(table.inputFiles()) < cores:
-            size = SharedPath(self._spark, path).size()
-            if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
-                return table.repartition(min(cores, size // _TASK_BYTES))
-        return table
+    def read(self, name: str) -> DataFrame:
+        """A table by name, as a plain scan."""
+        return self._spark.read.schema(TABLES[name]).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the Parquet files that are added to it."""
         reader = self._spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a glob matches a single file as well.
-        return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
+        return self._on_all_cores(name, reader.parquet(f"{self._data_dir}/{{{name}.parquet}}"))
+
+    def _path(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"
+
+    def _on_all_cores(self, name: str, stream: DataFrame | None = None) -> DataFrame:
+        """A table whose rows are costly to process, dealt out to the cores if it is too small to be split."""
+        scan = self.read(name)
+        rows = scan if stream is None else stream
+        cores = self._spark.sparkContext.defaultParallelism
+        if len(scan.inputFiles()) < cores:
+            size = SharedPath(self._spark, self._path(name)).size()
+            if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES // 2:
+                return rows.repartition(min(cores, size // _TASK_BYTES), rows.columns[0])
+        return rows
 
-    @property
+    @cached_property
     def records(self) -> DataFrame:
         """The catalog: one MARC record per ``bib_id``."""
-        return self.read("bib_records")
+        return self._on_all_cores("bib_records")
 
-    @property
+    @cached_property
     def holdings(self) -> DataFrame:
         """Physical copies and electronic access; rows with one ``holding_id`` are copies."""
         return self.read("holdings")
 
-    @property
+    @cached_property
     def authorities(self) -> DataFrame:
         """One authorized name or subject per ``lc_id``."""
         return self.read("authority_headings")
 
-    @property
+    @cached_property
     def lookup(self) -> DataFrame:
         """The outside identifiers of each entity. The table has no key."""
         return self.read("id_lookup")
 
-    @property
+    @cached_property
     def link_sources(self) -> DataFrame:
         """The registry of outside sources: a URL template per lookup column, lowest ``ord`` first."""
         return self.read("link_sources")
 
-    @property
+    @cached_property
     def rules(self) -> DataFrame:
         """The steps of the normalization rules."""
         return self.read("norm_rules")
 
-    @property
+    @cached_property
     def dump_lines(self) -> DataFrame:
         """The raw lines of the newest entity dump."""
-        return self.read("entity_dump", spread=True)
+        return self._on_all_cores("entity_dump")
 
-    @property
+    @cached_property
     def export_files(self) -> DataFrame:
         """The MARCXML files of the monthly exports."""
-        return self.read("export_files", spread=True)
+        return self._on_all_cores("export_files")
 
-    @property
+    @cached_property
     def export_archives(self) -> DataFrame:
         """The delivered tar.gz archives."""
-        return self.read("export_archives", spread=True)
+        return self._on_all_cores("export_archives")
 
-    @property
+    @cached_property
     def oai_pages(self) -> DataFrame:
         """The saved responses of repository harvests."""
-        return self.read("oai_pages", spread=True)
+        return self._on_all_cores("oai_pages")
