@@ -49,7 +49,9 @@ def clusters_by_shared_keys(nodes: DataFrame, memberships: DataFrame) -> DataFra
     labels = edges.select(F.col("high").alias("node"), "low")
     sizes = edges.groupBy(F.col("low").alias("cluster")).agg((F.count("*") + 1).alias("cluster_size"))
     labeled = nodes.join(labels, "node", "left").select("node", F.coalesce("low", "node").alias("cluster"))
-    return lookup_join(labeled, sizes, "cluster", "left").fillna({"cluster_size": 1})
+    return lookup_join(labeled, sizes, "cluster", "left").select(
+        "node", "cluster", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
+    )
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:

@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
@@ -49,3 +48,15 @@ def data(request, spark, tmp_path_factory):
         tables = made_up.odd_tables(seed=int(name.removeprefix("made-up-")))
         return Dataset(made_up.write_tables(tmp_path_factory.mktemp(name), **tables))
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """A session in which small tables act large: no broadcasts, and a few kilobytes make a partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session

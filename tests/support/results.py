@@ -1,7 +1,9 @@
 """Comparing results, laying out input files and reading output files."""
 
 import gzip
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -83,3 +85,11 @@ def deliver_dump(folder, lines):
         for name, shard in by_hand.grouped(lines, lambda line: line["dump_file"]).items()
     ]
     return deliver(folder, shards, "content")
+
+
+def executed_plan(result):
+    """Run a DataFrame and return the plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as output:
+        result.explain()
+    return output.getvalue().split("== Initial Plan ==")[0]
