@@ -1 +1,5 @@
-"""Column expressions: everything that can be worked out from a single row."""
+"""Column expressions: everything that can be worked out from a single row.
+
+Building an expression takes many calls to the JVM, so large ones that never vary are cached; a stream would otherwise
+build them again for every batch.
+"""

@@ -1,6 +1,7 @@
 """What a MARC record says about its title, ready for display or matching."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,14 +47,17 @@ def language() -> Column:
     return null_if_empty(F.regexp_extract(marc.control_value("008"), "^.{35}([a-z]{3})", 1))
 
 
+@cache
 def isbns() -> Column:
     """The distinct valid ISBNs, each as thirteen digits."""
     return F.array_distinct(map_present(marc.record_values(["020"], "a"), normal_isbn))
 
 
+@cache
 def issns() -> Column:
     return F.array_distinct(map_present(marc.record_values(["022"], "a"), normal_issn))
 
 
+@cache
 def union_numbers() -> Column:
     return F.array_distinct(map_present(marc.record_values(["035"], "a"), union_number))

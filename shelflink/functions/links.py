@@ -4,6 +4,8 @@ Each edit maps a subfield array to a subfield array and leaves any extra struct
 can tag subfields with their origin and run the very same edits.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ def links_of(subfields: Column | str) -> Column:
     return F.transform(values_of(subfields, "0"), bare)
 
 
-def count_links(datafields: Column | str = "datafields") -> Column:
+@cache
+def count_links() -> Column:
     """The number of $0 subfields in a record."""
-    return sum_over(datafields, lambda field: count_where(field["subfields"], is_link))
+    return sum_over("datafields", lambda field: count_where(field["subfields"], is_link))
 
 
 def text_after(text: Column, marker: str) -> Column:

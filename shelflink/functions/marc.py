@@ -4,6 +4,7 @@ Functions without a column argument read the ``leader``, ``controlfields`` and `
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +23,7 @@ def subfield(code: str | Column, value: Column) -> Column:
 def datafield(tag: str | Column, subfields: Column, indicator: str | None = " ") -> Column:
     """A new datafield with the same value in both indicators."""
     blank = F.lit(indicator).cast("string")
-    return F.struct(
-        F.lit(tag).alias("tag"), blank.alias("ind1"), blank.alias("ind2"), subfields.alias("subfields")
-    )
+    return F.struct(F.lit(tag).alias("tag"), blank.alias("ind1"), blank.alias("ind2"), subfields.alias("subfields"))
 
 
 def edit_subfields(edit: Lambda) -> Column:
@@ -36,6 +35,7 @@ def append_datafields(fields: Column | str) -> Column:
     return F.concat(or_empty("datafields"), or_empty(fields))
 
 
+@cache
 def control_value(tag: str) -> Column:
     """The value of the first control field with this tag; null if it is missing or empty."""
     return null_if_empty(first_where("controlfields", lambda field: field["tag"] == tag)["value"])
@@ -98,6 +98,7 @@ def datafield_lines() -> Column:
     return F.transform(or_empty("datafields"), line)
 
 
+@cache
 def record_text() -> Column:
     """The whole record in the catalogers' notation: the leader, then one line per field."""
     control_lines = F.transform("controlfields", lambda field: _spelled(field["tag"], F.lit(" "), field["value"]))

@@ -50,9 +50,7 @@ def normal_isbn(value: Column) -> Column:
 
 def normal_issn(value: Column) -> Column:
     """The eight characters of a valid ISSN; else null."""
-    return let(
-        _compact(value), lambda number: F.when(number.rlike(_ISSN) & _passes_modulus_11(number, 8), number)
-    )
+    return let(_compact(value), lambda number: F.when(number.rlike(_ISSN) & _passes_modulus_11(number, 8), number))
 
 
 def has_isbn_form(value: Column) -> Column:

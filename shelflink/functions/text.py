@@ -5,7 +5,6 @@ import unicodedata
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -28,8 +27,11 @@ def one_line(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
 
 
-@F.arrow_udf(StringType())
-def fold(texts: pa.Array) -> pa.Array:
-    """Unicode NFC in lower case. Spark has no built-in normalization; apply this to distinct texts."""
-    folded = [text and unicodedata.normalize("NFC", text).lower() for text in texts.to_pylist()]
-    return pa.array(folded, pa.string())
+def fold(text: Column | str) -> Column:
+    """Unicode NFC in lower case. Spark has no built-in normalization, so apply this to distinct texts."""
+
+    def fold_batch(batch: pa.Array) -> pa.Array:
+        folded = [value and unicodedata.normalize("NFC", value).lower() for value in batch.to_pylist()]
+        return pa.array(folded, pa.string())
+
+    return F.arrow_udf(fold_batch, "string")(text)

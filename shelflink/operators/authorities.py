@@ -54,24 +54,24 @@ def link_headings(records: DataFrame, authorities: DataFrame) -> DataFrame:
 
 def heading_conflicts(records: DataFrame, authorities: DataFrame) -> DataFrame:
     """The wordings of linked headings that differ from their authority, and in what way."""
-    wordings = (
-        heading_fields(records, "bib_id")
-        .groupBy("lc_id", F.col("heading_text").alias("used_text"))
+    linked = heading_fields(records, "bib_id").select("bib_id", "lc_id", F.col("heading_text").alias("used_text"))
+    is_variant = F.array_contains("variants", F.col("used_text")).alias("is_variant")
+    conflicts = (
+        lookup_join(linked, authorities.select("lc_id", "heading", "variants"), "lc_id")
+        .where("used_text <> heading")
+        .groupBy("lc_id", "used_text", "heading", is_variant)
         .agg(F.count("*").alias("n_fields"), F.count_distinct("bib_id").alias("n_records"))
     )
-    conflicts = lookup_join(wordings, authorities.select("lc_id", "heading", "variants"), "lc_id")
 
     def form(text: str) -> Column:
         return F.regexp_replace(fold(text), " +", " ")
 
     kind = (
-        F.when(F.array_contains("variants", F.col("used_text")), "variant")
+        F.when(F.col("is_variant"), "variant")
         .when(form("used_text") == form("heading"), "form")
         .otherwise("other")
     )
-    return conflicts.where("used_text <> heading").select(
-        "lc_id", "used_text", "heading", kind.alias("conflict_kind"), "n_fields", "n_records"
-    )
+    return conflicts.select("lc_id", "used_text", "heading", kind.alias("conflict_kind"), "n_fields", "n_records")
 
 
 def fuzzy_candidates(records: DataFrame, authorities: DataFrame) -> DataFrame:

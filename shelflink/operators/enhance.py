@@ -6,13 +6,14 @@ unique key. Throughout, ``links`` is the result of ``operators.lookup.authority_
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import marc
 from shelflink.functions import links as L
-from shelflink.functions.arrays import count_where, let, map_present, once, sum_over
+from shelflink.functions.arrays import count_where, let, map_present, once, or_empty, sum_over
 from shelflink.operators.fields import attach_to_records, authority_fields, authority_uses
 from shelflink.operators.joins import lookup_join
 
@@ -43,6 +44,16 @@ def _as_subfield(offer: Column) -> Column:
     return marc.subfield("0", offer["url"])
 
 
+@cache
+def _enhanced_columns() -> dict[str, Column]:
+    def edit(subfields: Column, match: Column) -> Column:
+        return L.enhanced_subfields(subfields, match["viaf_url"], match["offers"], _as_subfield)
+
+    misses = F.map_entries(F.map_filter("matches", lambda _, match: match["unmatched_id"].isNotNull()))
+    unmatched_ids = or_empty(F.sort_array(misses))["value"]["unmatched_id"]
+    return {"datafields": _edit_linked_fields(edit), "unmatched_ids": unmatched_ids, "n_before": L.count_links()}
+
+
 def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Enhance records that are identified by the ``key`` columns.
 
@@ -50,18 +61,8 @@ def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KE
     of the authority are appended, and only the first link per host stays. Adds ``n_before`` and ``n_after``
     (the record's links), ``changed`` (it gained some) and ``unmatched_ids`` (one per field, in order).
     """
-    datafields = _edit_linked_fields(
-        lambda subfields, match: L.enhanced_subfields(subfields, match["viaf_url"], match["offers"], _as_subfield)
-    )
-    misses = F.map_filter("matches", lambda _, match: match["unmatched_id"].isNotNull())
-    unmatched_ids = map_present(F.sort_array(F.map_entries(misses)), lambda miss: miss["value"]["unmatched_id"])
-    return (
-        _with_matches(records, links, key)
-        .withColumns({"datafields": datafields, "unmatched_ids": unmatched_ids, "n_before": L.count_links()})
-        .withColumn("n_after", L.count_links())
-        .withColumn("changed", F.col("n_after") > F.col("n_before"))
-        .drop("matches")
-    )
+    enhanced = _with_matches(records, links, key).withColumns(_enhanced_columns()).drop("matches")
+    return enhanced.withColumn("n_after", L.count_links()).withColumn("changed", F.expr("n_after > n_before"))
 
 
 def changed_records(enhanced: DataFrame) -> DataFrame:

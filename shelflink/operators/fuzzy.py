@@ -46,7 +46,7 @@ def _signatures(texts: DataFrame, within: Sequence[str], growths: Sequence[int])
         piece(F.col("first") + 1, F.col("second"), F.col("first_growth")),
         piece(F.col("second") + 1, F.lit(_SEGMENTS), growth),
     )
-    distinct = spread(texts.select(*within, "text").distinct(), "text")
+    distinct = spread(texts.select(*within, "text").distinct())
     return distinct.select("*", F.inline(literal(cuts, _CUT))).select(*within, "text", signature.alias("signature"))
 
 

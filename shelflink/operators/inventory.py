@@ -51,9 +51,7 @@ def attach_holdings(records: DataFrame, by_record: DataFrame) -> DataFrame:
     """Append an 852 with location ($b) and call number ($h) for each holding. Adds ``n_holdings``."""
 
     def location_field(holding: Column) -> Column:
-        subfields = F.array(
-            marc.subfield("b", holding["location_code"]), marc.subfield("h", holding["call_number"])
-        )
+        subfields = F.array(marc.subfield("b", holding["location_code"]), marc.subfield("h", holding["call_number"]))
         return marc.datafield("852", F.filter(subfields, lambda item: item["value"] != ""))
 
     appended = marc.append_datafields(F.transform("holdings", location_field))

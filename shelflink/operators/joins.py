@@ -23,9 +23,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def lookup_join(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be very popular, to a ``dimension`` with few rows per key.
 
     Spark broadcasts the dimension if its size allows. Otherwise adaptive execution splits each oversized

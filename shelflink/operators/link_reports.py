@@ -159,9 +159,7 @@ def change_log(records: DataFrame, links: DataFrame) -> DataFrame:
 def link_gains(records: DataFrame, links: DataFrame) -> DataFrame:
     """``gain`` of every record: its links after enhancement minus those before."""
     record = ("bib_id", "collection_code")
-    fields = traced_fields(records, links, *record).select(
-        *record, (F.size("after") - F.size("before")).alias("gain")
-    )
+    fields = traced_fields(records, links, *record).select(*record, (F.size("after") - F.size("before")).alias("gain"))
     every_record = records.select(*record, F.lit(0).alias("gain"))
     return fields.unionByName(every_record).groupBy(*record).agg(F.sum("gain").cast("int").alias("gain"))
 
@@ -178,9 +176,7 @@ def gain_quantiles(records: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     names = ("gain_p50", "gain_p90", "gain_p99")
-    return collections.withColumns({name: F.get("quantiles", at) for at, name in enumerate(names)}).drop(
-        "quantiles"
-    )
+    return collections.withColumns({name: F.get("quantiles", at) for at, name in enumerate(names)}).drop("quantiles")
 
 
 def sample_changed(records: DataFrame, links: DataFrame, size: int, seed: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflink.functions.arrays import first_of_each, first_where, let, literal, once
 from shelflink.functions.entities import article_title, first_strings
 from shelflink.functions.links import host_key, is_web_address, source_link
+from shelflink.operators.joins import spread
 from shelflink.operators.ranking import top_per_group
 from shelflink.schemas import LC_ID, LOOKUP_COLUMNS, PROPERTY_COLUMNS, VIAF_ID
 from shelflink.sources.dump import current_items, parse_items
@@ -112,7 +113,7 @@ def authority_links(lookup: DataFrame, registry: DataFrame) -> DataFrame:
     ``viaf_url`` replaces placeholders. The other links are ``offers`` (``ord``, ``prop``, ``url``, ``host``),
     and the first to each host are the ``contenders``: that much is settled here, not again in every field.
     """
-    links = chosen_rows(lookup).select("lc_id", source_links(registry).alias("links"))
+    links = spread(chosen_rows(lookup)).select("lc_id", source_links(registry).alias("links"))
     viaf = first_where("links", lambda link: link["prop"] == VIAF_ID)
     offers = F.transform(
         F.filter("links", lambda link: link["prop"] != VIAF_ID),
@@ -131,16 +132,12 @@ def unsafe_values(lookup: DataFrame, registry: DataFrame) -> DataFrame:
         .when(value.rlike(r'[\x00-\x1f"\\<>#?%]'), "unsafe_character")
     )
     faulty = expand_links(lookup, registry).withColumn("fault", fault).where(F.isnotnull("fault"))
-    return faulty.groupBy("wd", "prop", value.alias("raw_value"), "fault").agg(
-        F.min_by("url", "ord").alias("url")
-    )
+    return faulty.groupBy("wd", "prop", value.alias("raw_value"), "fault").agg(F.min_by("url", "ord").alias("url"))
 
 
 def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two lookups with one row per entity. An entity on one side only is a change of ``wd``."""
-    sides = old.select("wd", row_values().alias("old")).join(
-        new.select("wd", row_values().alias("new")), "wd", "full"
-    )
+    sides = old.select("wd", row_values().alias("old")).join(new.select("wd", row_values().alias("new")), "wd", "full")
     on_both_sides = F.isnotnull("old") & F.isnotnull("new")
     compared = F.when(on_both_sides, literal(LOOKUP_COLUMNS, "array<string>")).otherwise(F.lit(["wd"]))
     values = (

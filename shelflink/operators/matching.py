@@ -158,9 +158,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
 def duplicate_entities(lookup: DataFrame) -> DataFrame:
     """Cluster the entities that share an LC, VIAF or FAST id, under their lowest entity number."""
     node = F.concat(F.lpad(F.length("wd").cast("string"), _LENGTH_DIGITS, "0"), "wd").alias("node")
-    keys = F.array(
-        *(F.concat(F.lit(f"{name} "), null_if_empty(name)) for name in (LC_ID, VIAF_ID, FAST_ID))
-    )
+    keys = F.array(*(F.concat(F.lit(f"{name} "), null_if_empty(name)) for name in (LC_ID, VIAF_ID, FAST_ID)))
     memberships = lookup.select(node, F.explode(keys).alias("key")).where(F.isnotnull("key"))
 
     def entity_id(name: str) -> Column:

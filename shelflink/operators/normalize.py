@@ -121,9 +121,7 @@ def retag_fields(
     return normalize(records, [Step("retag", old, code, prefix, new) for prefix in prefixes])
 
 
-def remove_fields(
-    records: DataFrame, tags: Sequence[str], code: str | None = None, prefix: str = ""
-) -> DataFrame:
+def remove_fields(records: DataFrame, tags: Sequence[str], code: str | None = None, prefix: str = "") -> DataFrame:
     """Drop the fields with these tags; with a ``code``, only where such a subfield starts with the prefix."""
     return normalize(records, [Step("remove", tag, code, prefix) for tag in tags])
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.concurrency import side_by_side
 from shelflink.functions.links import count_links
 from shelflink.functions.marc import record_text
 from shelflink.operators import enhance, link_reports
@@ -74,17 +75,22 @@ def reenhance_affected_records(spark: SparkSession, data_dir: str, out_dir: str
     are then enhanced again, and only those whose text differs are upserted.
     """
     tables = Tables(spark, data_dir)
-    old_links = materialize(authority_links(tables.lookup, tables.link_sources))
-    new_links = materialize(authority_links(lookup_rows(tables.dump_lines), tables.link_sources))
+    old_links, new_links = side_by_side(
+        spark,
+        lambda: materialize(authority_links(tables.lookup, tables.link_sources)),
+        lambda: materialize(authority_links(lookup_rows(tables.dump_lines), tables.link_sources)),
+    )
 
     def enhanced(records: DataFrame, links: DataFrame) -> DataFrame:
         return enhance.enhance(records, links).select("bib_id", "n_after", *RECORD_COLUMNS)
 
     baseline = enhanced(tables.records, old_links)
     store = KeyedTable(spark, f"{output_folder(spark, out_dir)}/enhanced", baseline.schema, ["bib_id"])
-    store.replace(baseline)
-
-    affected = materialize(enhance.affected_records(tables.records, old_links, new_links))
+    affected, _ = side_by_side(
+        spark,
+        lambda: materialize(enhance.affected_records(tables.records, old_links, new_links)),
+        lambda: store.replace(baseline),
+    )
     digest = F.sha2(record_text(), 256)
     stored = store.matching(affected).select(
         "bib_id", F.col("n_after").alias("n_links_old"), digest.alias("old_digest")

@@ -12,9 +12,13 @@ Each stage writes to a folder of its own under the month's output folder and is
 =============  ==========================================================================
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.concurrency import side_by_side
 from shelflink.functions.text import safe_file_name
 from shelflink.operators import harvest
 from shelflink.operators.enhance import enhance
@@ -28,6 +32,7 @@ from shelflink.sinks.lists import write_audit_files
 from shelflink.sinks.marcxml import record_xml, serialized
 from shelflink.sources.archives import archive_inbox, parse_archives
 from shelflink.sources.dump import read_dump
+from shelflink.sources.inbox import Inbox
 from shelflink.sources.oai import parse_pages
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import output_folder
@@ -44,8 +49,8 @@ def _rebuild_lookup(spark: SparkSession, dump_dir: str, folder: str) -> None:
     lookup_rows(read_dump(spark, dump_dir)).drop("line_no").write.parquet(f"{folder}/id_lookup.parquet")
 
 
-def _enhance_catalog(delivered: DataFrame, lookup: DataFrame, registry: DataFrame, folder: str) -> None:
-    archives = parse_archives(delivered).quarantine(folder)
+def _enhance_catalog(inbox: Inbox, lookup: DataFrame, registry: DataFrame, folder: str) -> None:
+    archives = parse_archives(inbox.read()).quarantine(folder)
     readable = archives.documents.where(F.isnull("problem")).select("file_name")
     bundles = assign_bundles(readable, "file_name").select(
         "file_name",
@@ -97,17 +102,18 @@ def monthly_refresh(
     tables = Tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
 
-    def enhance_delivery(folder: str) -> None:
-        delivered = archive_inbox(spark, inbox_dir).read()
-        _enhance_catalog(delivered, Tables(spark, lookup_dir).lookup, tables.link_sources, folder)
+    def stage(name: str, write: Callable[..., None], *inputs: object) -> str:
+        return run_once(spark, f"{out_dir}/{name}", partial(write, *inputs))
 
-    lookup_dir = run_once(spark, f"{out_dir}/lookup", lambda folder: _rebuild_lookup(spark, dump_dir, folder))
-    catalog_dir = run_once(spark, f"{out_dir}/catalog", enhance_delivery)
-    harvests_dir = run_once(spark, f"{out_dir}/harvests", lambda folder: _convert_harvests(tables.oai_pages, folder))
+    def catalog_stages() -> str:
+        lookup = Tables(spark, stage("lookup", _rebuild_lookup, spark, dump_dir)).lookup
+        return stage("catalog", _enhance_catalog, archive_inbox(spark, inbox_dir), lookup, tables.link_sources)
 
-    catalog = spark.read.parquet(f"{catalog_dir}/records")
-    records = catalog.unionByName(spark.read.parquet(f"{harvests_dir}/records"), allowMissingColumns=True)
-    run_once(spark, f"{out_dir}/audit", lambda folder: write_audit_files(catalog, folder))
-    published = run_once(spark, f"{out_dir}/publish", lambda folder: _publish(records, folder))
-    listed = run_once(spark, f"{out_dir}/upload", lambda folder: _list_uploads(records, published, folder))
+    folders = side_by_side(spark, catalog_stages, lambda: stage("harvests", _convert_harvests, tables.oai_pages))
+    catalog, harvests = (spark.read.parquet(f"{folder}/records") for folder in folders)
+    records = catalog.unionByName(harvests, allowMissingColumns=True)
+    published, _ = side_by_side(
+        spark, lambda: stage("publish", _publish, records), lambda: stage("audit", write_audit_files, catalog)
+    )
+    listed = stage("upload", _list_uploads, records, published)
     return spark.read.schema(_UPLOAD_LIST).json(f"{listed}/list")

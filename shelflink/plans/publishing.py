@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.concurrency import side_by_side
 from shelflink.operators import inventory, linked_data
 from shelflink.operators.bibframe import to_bibframe
 from shelflink.operators.enhance import enhance
@@ -52,8 +53,11 @@ def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.sum(F.size("unmatched_ids")).alias("n_unmatched"),
     )
     with new_version(spark, out_dir) as folder:
-        archives = write_archives(bundled, f"{folder}/archives", order=["source_file", "bib_id"])
-        write_audit_files(enhanced, folder)
+        archives, _ = side_by_side(
+            spark,
+            lambda: write_archives(bundled, f"{folder}/archives", order=["source_file", "bib_id"]),
+            lambda: write_audit_files(enhanced, folder),
+        )
         manifest = write_table(totals.join(archives, "archive_name"), f"{folder}/manifest")
     return manifest.select("bundle_no", "n_files", "n_records", "n_changed", "n_links", "n_unmatched", "archive_name")
 

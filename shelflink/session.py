@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins on popular authorities count on these two to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A dump line that repeats a member is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept input of any age, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

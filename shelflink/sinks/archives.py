@@ -7,14 +7,13 @@ be far larger than the others without holding up the job or filling a task's mem
 
 import gzip
 import tarfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
 
-from shelflink.sinks.files import gathered, joined_runs, write_files
+from shelflink.sinks.files import Batches, gathered, joined_runs, write_files
 from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL
 from shelflink.storage.scratch import materialize
 
@@ -25,7 +24,7 @@ def _compress(data: bytes) -> bytes:
     return gzip.compress(data, compresslevel=6, mtime=0)
 
 
-def _compress_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress_blocks(batches: Batches) -> Batches:
     for path, xml in joined_runs(batches):
         yield pa.RecordBatch.from_pylist([{"path": path, "xml_bytes": len(xml), "content": _compress(xml)}])
 
@@ -38,7 +37,6 @@ def _frame(archive_name: str, xml_bytes: int) -> list[bytes]:
     return [_compress(member.tobuf() + COLLECTION_HEAD), _compress(COLLECTION_TAIL + padding_and_end_mark)]
 
 
-@F.arrow_udf(ArrayType(BinaryType()))
 def _frames(names: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array(map(_frame, names.to_pylist(), sizes.to_pylist()), pa.list_(pa.binary()))
 
@@ -60,7 +58,8 @@ def write_archives(records: DataFrame, folder: str, order: Sequence[str]) -> Dat
         )
     )
     sizes = blocks.groupBy("path").agg(F.sum("xml_bytes").alias("xml_bytes"), F.max("block_no").alias("last"))
-    frames = sizes.select("*", F.posexplode(_frames("path", "xml_bytes")).alias("side", "content"))
+    head_and_tail = F.arrow_udf(_frames, "array<binary>")("path", "xml_bytes")
+    frames = sizes.select("*", F.posexplode(head_and_tail).alias("side", "content"))
     block_no = F.when(F.col("side") == 0, -1).otherwise(F.col("last") + 1).alias("block_no")
     pieces = frames.select("path", block_no, "content").unionByName(blocks.drop("xml_bytes"))
     return write_files(gathered(pieces, "path", "block_no"), folder).withColumnRenamed("path", "archive_name")

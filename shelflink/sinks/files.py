@@ -1,23 +1,33 @@
-"""Files with names of our own choosing, which Spark's writers do not offer."""
+"""Files with names of our own choosing, which Spark's writers do not offer.
+
+Tasks write under hidden names, and a second step renames only what the successful attempts have reported. A task that
+is lost, retried or run twice at the same time thus never shows a partial file.
+"""
 
 import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.storage.paths import SharedPath, arrow_filesystem
 from shelflink.storage.scratch import materialize
 
+Batches = Iterator[pa.RecordBatch]
+
+_DRAFT = pa.struct({"path": pa.string(), "draft": pa.string(), "n_bytes": pa.int64(), "sha256": pa.string()})
+_DRAFTS = pa.schema({"drafts": pa.list_(_DRAFT)})
 
-def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+
+def joined_runs(batches: Batches) -> Iterator[tuple[str, bytes]]:
     """For each run of rows with one ``path`` within a batch: that path, and their ``content`` end to end."""
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
@@ -27,19 +37,31 @@ def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]
             start = end
 
 
-def _write_file(filesystem: FileSystem, path: str, parts: Iterator[bytes]) -> dict:
-    """Write under a hidden name and rename, so that a retried or lost task never shows a partial file."""
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-    digest, n_bytes = hashlib.sha256(), 0
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(unfinished, compression=None) as output:
-        for part in parts:
-            output.write(part)
-            digest.update(part)
-            n_bytes += len(part)
-    filesystem.move(unfinished, path)
-    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+def _write_drafts(uri: str, head: bytes, tail: bytes, batches: Batches) -> Batches:
+    filesystem, root = arrow_filesystem(uri)
+    drafts = []
+    for path, runs in groupby(joined_runs(batches), key=itemgetter(0)):
+        folder = posixpath.dirname(f"{root}/{path}")
+        draft, digest, n_bytes = f"{folder}/.{uuid.uuid4().hex}.draft", hashlib.sha256(), 0
+        filesystem.create_dir(folder)
+        with filesystem.open_output_stream(draft) as output:
+            for part in chain([head], map(itemgetter(1), runs), [tail]):
+                n_bytes += output.write(part)
+                digest.update(part)
+        drafts.append({"path": path, "draft": draft, "n_bytes": n_bytes, "sha256": digest.hexdigest()})
+    if drafts:
+        yield pa.record_batch({"drafts": [drafts]}, _DRAFTS)
+
+
+def _rename_drafts(uri: str, batches: Batches) -> Batches:
+    filesystem, root = arrow_filesystem(uri)
+    for batch in batches:
+        for file in batch["drafts"].flatten().to_pylist():
+            draft, target = filesystem.get_file_info([file["draft"], f"{root}/{file['path']}"])
+            renamed_by_earlier_attempt = target.is_file and not draft.is_file
+            if not renamed_by_earlier_attempt:
+                filesystem.move(draft.path, target.path)
+        yield batch
 
 
 def gathered(rows: DataFrame, by: str, *order: str) -> DataFrame:
@@ -48,21 +70,12 @@ def gathered(rows: DataFrame, by: str, *order: str) -> DataFrame:
 
 
 def write_files(pieces: DataFrame, folder: str, head: bytes = b"", tail: bytes = b"") -> DataFrame:
-    """Stream the ``content`` of the pieces into one file per ``path``; return ``path``, ``n_bytes``, ``sha256``.
+    """Stream the ``content`` of the pieces into one file per ``path``; return ``path``, ``n_bytes`` and ``sha256``.
 
-    The pieces of a file must be adjacent rows of one partition. A task finishes each file before it begins
-    the next.
+    The pieces of a file must be adjacent rows of one partition. The files of a partition appear in their order.
     """
     uri = SharedPath(pieces.sparkSession, folder).uri()
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_filesystem(uri)
-        written = []
-        for path, runs in groupby(joined_runs(batches), key=itemgetter(0)):
-            parts = chain([head], map(itemgetter(1), runs), [tail])
-            written.append({"path": path, **_write_file(filesystem, f"{root}/{path}", parts)})
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
-
     contents = pieces.select("path", F.col("content").cast("binary"))
-    return materialize(contents.mapInArrow(write_partition, "path string, n_bytes bigint, sha256 string"))
+    drafts = materialize(contents.mapInArrow(partial(_write_drafts, uri, head, tail), from_arrow_schema(_DRAFTS)))
+    drafts.mapInArrow(partial(_rename_drafts, uri), drafts.schema).write.format("noop").mode("append").save()
+    return drafts.select(F.inline("drafts")).drop("draft")

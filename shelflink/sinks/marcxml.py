@@ -1,6 +1,7 @@
 """MARCXML output. Characters that XML 1.0 forbids are left out; null attributes are not written."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def _may_need_cleaning() -> Column:
     return unusual_text | has_null("controlfields") | null_parts
 
 
+@cache
 def _record_element() -> Column:
     """The record columns as an ``_ELEMENT``. Only the few records that need it are cleaned value by value."""
     record = F.struct(*RECORD_COLUMNS)

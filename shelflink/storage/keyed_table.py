@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflink.operators.joins import lookup_join
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, materialize
 from shelflink.storage.versions import committed_versions, current_version, new_version
@@ -46,7 +47,8 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key, or in the ``on`` columns."""
-        return self.read().join(rows, list(on or self.key), "left_semi")
+        on = on or self.key
+        return lookup_join(self.read(), rows.select(*on).distinct(), on, "left_semi")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""

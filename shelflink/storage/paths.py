@@ -1,5 +1,7 @@
 """Small operations on paths, through the same file systems that Spark reads and writes."""
 
+import uuid
+
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -43,9 +45,16 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri())
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a random name below ``parent``. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

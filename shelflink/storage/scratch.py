@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelflink.storage.paths import SharedPath
+from shelflink.storage.paths import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,11 +31,25 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_root(spark)}/shelflink-output/{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    folder = f"{shared_root(spark)}/shelflink-scratch/{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_root(spark)}/shelflink-scratch")
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused shared path. What is written there lasts as long as the application or the ``scratch_scope``."""
+    return f"{(_scope.get() or _temporary_folder(spark)).path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block at its end, so that a long-running application does not pile them up."""
+    folder = _temporary_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -51,4 +69,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table outlives lost executors, cuts the lineage, lets each reader prune
     columns, and gives the planner a true size to decide broadcasts by.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_table(rows, scratch_path(rows.sparkSession))

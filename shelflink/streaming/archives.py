@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflink.operators.enhance import enhance
-from shelflink.sinks.deliveries import RECORD_KEY, pending, write_delivery
+from shelflink.sinks.deliveries import RECORD_KEY, write_delivery
 from shelflink.sinks.marcxml import serialized
 from shelflink.sources.archives import parse_archives
 from shelflink.sources.inbox import Inbox
@@ -12,9 +12,7 @@ from shelflink.storage.scratch import materialize
 from shelflink.streaming.batches import for_each_batch
 
 
-def enhance_new_archives(
-    inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int
-) -> DataStreamWriter:
+def enhance_new_archives(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> DataStreamWriter:
     """Write the output of ``sinks.deliveries`` for each new archive.
 
     Output files are named after their archive, so a batch that is replayed after a stop only writes the same
@@ -23,7 +21,7 @@ def enhance_new_archives(
     prepared_links = materialize(links)
 
     def process(batch: DataFrame, _: int) -> None:
-        archives = parse_archives(batch.unionByName(pending(inbox.empty_files(), out_dir))).stored()
+        archives = parse_archives(batch.unionByName(inbox.empty_files())).stored()
         enhanced = materialize(serialized(enhance(archives.items, prepared_links, RECORD_KEY)))
         write_delivery(archives, enhanced, out_dir)
 

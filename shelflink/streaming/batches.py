@@ -5,12 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelflink.storage.scratch import scratch_scope
 
-def for_each_batch(
-    stream: DataFrame, out_dir: str, process: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+
+def for_each_batch(stream: DataFrame, out_dir: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Progress is kept beside the output, and is recorded only after ``process`` has returned."""
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/checkpoint")
+
+    def process_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(process_and_clean_up).option("checkpointLocation", f"{out_dir}/checkpoint")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -25,7 +25,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = (
         session_builder("shelflink-tests")
-        .master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,10 +1,12 @@
 """Reading and writing files. The damaged and hostile documents here are made up for the tests."""
 
 import pytest
+from pyspark import TaskContext
 
 from shelflink.functions.marc import record_text
 from shelflink.functions.text import safe_file_name
 from shelflink.sinks.archives import write_archives
+from shelflink.sinks.files import write_files
 from shelflink.sinks.lists import write_id_list
 from shelflink.sinks.marcxml import serialized
 from shelflink.sinks.triples import write_ntriples
@@ -56,6 +58,23 @@ def test_an_archive_is_assembled_from_the_blocks_of_many_tasks(like_a_cluster, t
     assert all((tmp_path / "new folder" / name).stat().st_size == size for name, size, _ in manifests[1])
 
 
+def test_a_task_that_dies_in_the_middle_of_a_file_leaves_no_partial_file(spark, tmp_path):
+    def dying(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+            yield batch
+
+    pieces = spark.range(50_000, numPartitions=1).selectExpr(
+        "concat(id DIV 25000, '.txt') path", "concat(id, ' ') content"
+    )
+    written = write_files(pieces.mapInArrow(dying, pieces.schema), str(tmp_path))
+
+    assert_rows(written.select("path"), [("0.txt",), ("1.txt",)])
+    found = [int(number) for file in sorted(tmp_path.glob("[!.]*")) for number in file.read_text().split()]
+    assert found == list(range(50_000))
+
+
 def test_dump_lines_are_numbered_through_splits_and_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

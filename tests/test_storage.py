@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelflink.concurrency import side_by_side
 from shelflink.storage.keyed_table import KeyedTable
-from shelflink.storage.scratch import materialize, shared_root
+from shelflink.storage.paths import SharedPath
+from shelflink.storage.scratch import materialize, scratch_scope, shared_root
 from shelflink.storage.versions import current_version, new_version, run_once
 from tests.support.results import assert_rows
 
@@ -21,6 +23,17 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_there(table):
+        return all(SharedPath(spark, file).exists() for file in table.inputFiles())
+
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = side_by_side(spark, lambda: materialize(outer), lambda: materialize(outer))
+        assert all(map(is_there, inner))
+    assert is_there(outer) and not any(map(is_there, inner))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
