@@ -67,6 +67,23 @@ def sum_over(items: Column | str, amount: Lambda) -> Column:
     return F.aggregate(or_empty(items), F.lit(0), lambda total, item: total + amount(item))
 
 
+def tally(items: Column, item_name: str, count_name: str) -> Column:
+    """A struct for each distinct item, with how often it occurs. Sorting keeps this fast for long arrays."""
+
+    def runs(ordered: Column, ends: Column) -> Column:
+        def run(end: Column, at: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
+            return F.struct(F.get(ordered, end).alias(item_name), length.alias(count_name))
+
+        return F.transform(ends, run)
+
+    def run_ends(ordered: Column) -> Column:
+        is_end = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at))
+        return F.array_compact(is_end)
+
+    return let(F.sort_array(items), lambda ordered: let(run_ends(ordered), lambda ends: runs(ordered, ends)))
+
+
 def flat_map(items: Column | str, expand: Lambda) -> Column:
     """The arrays that ``expand`` gives for the items, end to end. Null arrays count as empty."""
     return F.flatten(F.transform(or_empty(items), lambda item: or_empty(expand(item))))

@@ -17,8 +17,10 @@ from shelflink.operators.ranking import top_per_group
 from shelflink.sources.dump import current_items
 from shelflink.storage.scratch import materialize
 
+# A pair that is less likely than this is not proposed.
 MIN_SCORE = 0.5
 
+# The features of a pair, each with the weight that it has if there are too few known pairs to learn from.
 _FEATURES = {
     "same_name": 1.0,
     "same_full_name": 1.0,
@@ -128,12 +130,15 @@ def _candidates(authorities: DataFrame, items: DataFrame) -> DataFrame:
     )
 
     def agreement(member: str) -> Column:
-        return F.coalesce(
-            2 * (item[member] == authority[member]).cast("int") - 1, F.lit(0)
-        ).alias(f"{member}_agreement")
+        """1 if both sides give the same, -1 if they differ, and 0 if one of them does not say."""
+        same = item[member] == authority[member]
+        return F.when(same, 1).when(~same, -1).otherwise(0).alias(f"{member}_agreement")
 
     return lookup_join(pairs.join(authorities, "lc_id"), items, "wd").select(
-        *("lc_id", "wd", "is_paired", "crowding"),
+        "lc_id",
+        "wd",
+        "is_paired",
+        "crowding",
         F.arrays_overlap(item["short_names"], authority["short_names"]).alias("same_name"),
         F.arrays_overlap(item["full_names"], authority["full_names"]).alias("same_full_name"),
         *(agreement(member) for member in ("birth", "death", "class")),
@@ -157,10 +162,8 @@ def propose(authorities: DataFrame, items: DataFrame) -> DataFrame:
     candidates = materialize(_candidates(profiles, items.join(taken, "wd", "left").fillna({"is_free": True})))
 
     score = probability(fit_log_odds(candidates.where("is_paired"), _FEATURES))
-    scored = (
-        candidates.where("NOT is_paired").select("lc_id", "wd", score.alias("score")).where(F.col("score") >= MIN_SCORE)
-    )
-    proposals = _clear_best(_clear_best(scored, "lc_id"), "wd")
+    scored = candidates.where("NOT is_paired").select("lc_id", "wd", score.alias("score"))
+    proposals = _clear_best(_clear_best(scored.where(F.col("score") >= MIN_SCORE), "lc_id"), "wd")
     return profiles.where("NOT is_paired").select("lc_id").join(proposals, "lc_id", "left")
 
 

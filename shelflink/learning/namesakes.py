@@ -23,6 +23,7 @@ FIELD_KEY = ["bib_id", "field_pos"]
 # A cue speaks for a namesake only if the namesake has this share of the heading's fields with that cue.
 MIN_SHARE = 0.05
 
+# The features of a candidate, each with the weight that it has if there are too few answers to learn from.
 _FEATURES = {"same_dates": 4.0, "other_dates": -4.0, "both_undated": 0.5, "context": 1.0, "crowding": -1.0}
 
 
@@ -56,7 +57,12 @@ def ambiguous_fields(records: DataFrame, candidates: DataFrame) -> DataFrame:
     # A topic field does without the record's topics, since its own link is among them.
     cues = F.array_union("words", or_empty(F.when(F.col("tag") != "650", F.col("topics"))))
     return labeled.join(contexts, "bib_id").select(
-        *(*FIELD_KEY, *HEADING_KEY, "n_candidates", "smallest", "dates", "answer"),
+        *FIELD_KEY,
+        *HEADING_KEY,
+        "n_candidates",
+        "smallest",
+        "dates",
+        "answer",
         cues.alias("cues"),
         F.when(~is_held_out(), F.col("answer")).alias("taught"),
     )

@@ -45,7 +45,7 @@ def _move(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), in_view - 1)))
         .withColumn("option", F.get("options", (F.col("home") + F.col("offset")) % n_groups))
     )
-    # A node is judged as if it had already left its home cluster.
+    # Gains are those of a node as if it had already left its home cluster.
     weight = F.sum(F.col("n_records") * F.col("mass") * (F.col("option.share") - is_home * F.col("mass")))
     volume = F.max(F.col("option.volume") - is_home * F.col("degree"))
     gains = options.groupBy("node", "degree", "option.cluster").agg(

@@ -5,16 +5,18 @@ so they are distinct without a shuffle. Agents and concepts are shared: they are
 number, or after their wording if they have none, and described once for the whole catalog.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import description, marc
-from shelflink.functions.arrays import flat_map, literal, present
-from shelflink.functions.links import is_web_address
+from shelflink.functions.arrays import flat_map, let, literal, present
 from shelflink.operators.fields import heading_fields
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.link_reports import traced_fields
-from shelflink.operators.linked_data import PREDICATE_IRIS, authority_iri, record_iri, triple
+from shelflink.operators.linked_data import PREDICATE_IRIS, authority_iri, record_iri, same_as_triples, triple
+from shelflink.storage.scratch import materialize
 
 BF = "http://id.loc.gov/ontologies/bibframe/"
 LANGUAGES = "http://id.loc.gov/vocabulary/languages/"
@@ -62,14 +64,15 @@ def _node(owner: Column, predicate: str, node: Column, kind: str, texts: dict[st
         F.array(*(_text(node, name, text) for name, text in texts.items())),
         lambda statement: statement["triple_object"] != "",
     )
-    return flat_map(F.array(filled), lambda found: F.when(F.size(found) > 0, F.concat(frame, found)))
+    return let(filled, lambda found: F.when(F.size(found) > 0, F.concat(frame, found)).otherwise(found))
 
 
 def _statements(rows: DataFrame, *groups: Column) -> DataFrame:
     return rows.select(F.inline(F.concat(*groups))).where(F.col("triple_object") != "")
 
 
-def _works_and_instances(records: DataFrame) -> DataFrame:
+@cache
+def _work_and_instance() -> Column:
     work, instance = _part("work"), _part("instance")
 
     def identifiers(kind: str, numbers: Column) -> Column:
@@ -90,8 +93,7 @@ def _works_and_instances(records: DataFrame) -> DataFrame:
         triple(instance, BF + "instanceOf", work),
     )
     imprint = texts(description.IMPRINT_TAGS, simplePlace="a", simpleAgent="b", simpleDate="c")
-    return _statements(
-        records,
+    return F.concat(
         core,
         _node(work, "summary", _part("summary"), "Summary", {LABEL: description.summary()}),
         _node(instance, "title", _part("title"), "Title", texts(("245",), mainTitle="a", subtitle="b")),
@@ -115,14 +117,19 @@ def _items(holdings: DataFrame) -> DataFrame:
 
 
 def _headings(records: DataFrame) -> DataFrame:
-    """The heading fields that name something, with its ``iri`` and ``label``."""
-    dates = F.rtrim(marc.first_value_of("subfields", "d"), F.lit(" ,."))
+    """The heading fields that name something, with its ``iri``, ``label`` and ``role``."""
+
+    def trimmed(code: str) -> Column:
+        return F.rtrim(marc.first_value_of("subfields", code), F.lit(" ,."))
+
+    dates = trimmed("d")
     label = F.when(F.col("heading_text") != "", F.concat_ws(", ", "heading_text", F.when(dates != "", dates)))
     by_wording = F.concat(F.lit("urn:heading:"), "heading_type", F.lit(":"), F.url_encode("label"))
     return (
         heading_fields(records, "bib_id")
         .withColumn("label", label)
         .withColumn("iri", present(F.coalesce(authority_iri("lc_id"), by_wording)))
+        .select("bib_id", "field_pos", "tag", "heading_type", "iri", "label", trimmed("e").alias("role"))
     )
 
 
@@ -132,7 +139,6 @@ def _relations(headings: DataFrame) -> DataFrame:
     is_agent = tag.startswith("1") | tag.startswith("7")
     contribution = _part("contribution", F.col("field_pos"))
     kind = F.when(tag.startswith("1"), BF + "PrimaryContribution").otherwise(BF + "Contribution")
-    role = {LABEL: F.rtrim(marc.first_value_of("subfields", "e"), F.lit(" ,."))}
     contributions = _statements(
         headings.where(is_agent),
         F.array(
@@ -140,7 +146,7 @@ def _relations(headings: DataFrame) -> DataFrame:
             triple(contribution, TYPE, kind),
             triple(contribution, BF + "agent", iri),
         ),
-        _node(contribution, "role", _part("role", F.col("field_pos")), "Role", role),
+        _node(contribution, "role", _part("role", F.col("field_pos")), "Role", {LABEL: F.col("role")}),
     )
     predicate = F.when(marc.is_subject_tag(tag), BF + "subject").otherwise(BF + "hasSeries")
     others = _statements(headings.where(~is_agent), F.array(triple(work, predicate, iri)))
@@ -159,19 +165,15 @@ def _agents_and_concepts(headings: DataFrame) -> DataFrame:
 
 def _outside_links(records: DataFrame, links: DataFrame) -> DataFrame:
     fields = traced_fields(records, links).where(F.col("tag").isin(*marc.HEADING_TAGS) & F.isnotnull("lc_id"))
-    same_as = F.transform(
-        F.filter("after.value", is_web_address),
-        lambda url: triple(authority_iri("lc_id"), PREDICATE_IRIS["sameAs"], url),
-    )
-    return _statements(fields, same_as).distinct()
+    return _statements(fields, same_as_triples(PREDICATE_IRIS["sameAs"])).distinct()
 
 
 def to_bibframe(records: DataFrame, holdings: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct statements about the records, their holdings and their headings with enhanced links."""
-    headings = _headings(records)
+    headings = materialize(_headings(records))
     copies = lookup_join(holdings.distinct(), records.select("bib_id"), "bib_id", "left_semi")
     return (
-        _works_and_instances(records)
+        _statements(records, _work_and_instance())
         .unionByName(_items(copies))
         .unionByName(_relations(headings))
         .unionByName(_agents_and_concepts(headings))

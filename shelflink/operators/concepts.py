@@ -60,7 +60,7 @@ def _shared_counts(sets: DataFrame, k: int) -> DataFrame:
     narrow = sets.where(~is_wide).select("ids", "n_records", F.explode("ids").alias("lc_id"))
     from_narrow = narrow.select("lc_id", F.explode("ids").alias("related_id"), "n_records")
 
-    wide = sets.where(is_wide).withColumn("first_ids", F.slice("ids", 1, k + 1))
+    wide = materialize(sets.where(is_wide)).withColumn("first_ids", F.slice("ids", 1, k + 1))
     anchor = F.struct(F.size("ids").alias("width"), "set_id", "n_records", "first_ids").alias("anchor")
     choices = wide.select(anchor, F.explode("ids").alias("lc_id"))
     anchors = materialize(choices.groupBy("lc_id").agg(F.max("anchor").alias("anchor")).select("lc_id", "anchor.*"))

@@ -80,7 +80,7 @@ def bundle_by_month(files: Documents) -> DataFrame:
 def count_copies(collection: DataFrame) -> DataFrame:
     """Add ``n_copies``: how many rows have the same ``record_id``; 1 for a row without one."""
     repeated = collection.groupBy("record_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-    return lookup_join(collection, repeated, "record_id", "left").fillna({"n_copies": 1})
+    return lookup_join(collection, materialize(repeated), "record_id", "left").fillna({"n_copies": 1})
 
 
 def mark_resent(files: DataFrame) -> DataFrame:

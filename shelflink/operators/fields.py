@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import links, marc
-from shelflink.functions.arrays import once, present
+from shelflink.functions.arrays import once, present, tally
 
 Keep = Column | str
 
@@ -29,21 +29,19 @@ def select_subfields(
     return subfields if codes is None else subfields.where(F.col("code").isin(list(codes)))
 
 
+def linked_fields(records: DataFrame, *keep: Keep) -> DataFrame:
+    """The datafields that have a $0. This cheap test spares most fields the costly look at their links."""
+    return select_fields(records, *keep).where(F.array_contains("subfields.code", "0"))
+
+
 def authority_fields(records: DataFrame, *keep: Keep) -> DataFrame:
     """The datafields that have an authority number, with that number as ``lc_id``."""
-    return select_fields(records, *keep).withColumn("lc_id", present(links.lc_id("subfields")))
+    return linked_fields(records, *keep).withColumn("lc_id", present(links.lc_id("subfields")))
 
 
 def authority_uses(records: DataFrame, *keep: Keep, datafields: Column | str = "datafields") -> DataFrame:
     """One row per record and distinct ``lc_id``, with ``n_fields``. Repeats are merged without a shuffle."""
-    ids = records.select(*keep, links.lc_ids(datafields).alias("lc_ids"))
-    uses = F.transform(
-        F.array_distinct("lc_ids"),
-        lambda lc_id: F.struct(
-            lc_id.alias("lc_id"), (F.size("lc_ids") - F.size(F.array_remove("lc_ids", lc_id))).alias("n_fields")
-        ),
-    )
-    return ids.select("*", F.inline(uses)).drop("lc_ids")
+    return records.select(*keep, F.inline(tally(links.lc_ids(datafields), "lc_id", "n_fields")))
 
 
 def authority_usage(records: DataFrame, *by: str, datafields: Column | str = "datafields") -> DataFrame:

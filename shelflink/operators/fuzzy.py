@@ -59,7 +59,7 @@ def similar_texts(probes: DataFrame, targets: DataFrame, within: Sequence[str] =
     offered = _signatures(targets, within, growths=(0,)).withColumnRenamed("text", "similar_text")
     distance = F.levenshtein("text", "similar_text", MAX_DISTANCE)
     return (
-        salted_join(wanted, offered, [*within, "signature"])
+        salted_join(wanted, offered, [*within, "signature"], allow_broadcast=False)
         .select(*within, "text", "similar_text", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflink.storage.scratch import materialize
+
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -36,22 +38,23 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str],
     return _forget_partitioning(joined, key)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], fan_out: int = 256) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], fan_out: int = 256, allow_broadcast: bool = True
+) -> DataFrame:
     """An inner join in which both sides may have many rows per key. The rows of ``right`` must be distinct.
 
-    A crowded key of ``right`` is salted into buckets of about ``fan_out`` rows, and the matching rows of
-    ``left`` visit each bucket. No match is lost, and no task produces much more than ``fan_out`` times what
-    it reads. ``right`` is read twice, so it should be cheap to compute.
+    A crowded key of ``right`` is salted into buckets of about ``fan_out`` rows, and the matching rows of ``left``
+    visit each bucket. No match is lost, and no task produces much more than ``fan_out`` times what it reads.
+    ``right`` is read twice, so it should be cheap to compute. Forbid broadcasts if a side has been exploded many
+    times over, because Spark would go by its size before that.
     """
     key = _as_list(on)
     sizes = right.groupBy(*key).agg(F.ceil(F.count("*") / fan_out).alias("_buckets"))
-    crowded = sizes.where("_buckets > 1")
-    buckets = F.coalesce("_buckets", F.lit(1))
-    salted = lookup_join(right, crowded, key, "left").select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), buckets).alias("_salt")
-    )
-    visits = lookup_join(left, crowded, key, "left").select(
-        *left.columns, F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_salt")
-    )
-    # Both sides tend to be exploded rows, whose number Spark underestimates; neither may be broadcast.
-    return lookup_join(visits, salted.hint("merge"), [*key, "_salt"]).drop("_salt")
+    crowded = materialize(sizes.where("_buckets > 1"))
+    if not crowded.isEmpty():
+        buckets = F.coalesce("_buckets", F.lit(1))
+        home, visits = F.pmod(F.xxhash64(*right.columns), buckets), F.explode(F.sequence(F.lit(0), buckets - 1))
+        right = lookup_join(right, crowded, key, "left").select(*right.columns, home.alias("_salt"))
+        left = lookup_join(left, crowded, key, "left").select(*left.columns, visits.alias("_salt"))
+        key, allow_broadcast = [*key, "_salt"], False
+    return lookup_join(left, right if allow_broadcast else right.hint("merge"), key).drop("_salt")

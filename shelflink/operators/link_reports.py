@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import links as L
 from shelflink.functions.arrays import first_where, includes, let, map_present, once
-from shelflink.operators.fields import select_fields
+from shelflink.operators.fields import linked_fields
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.ranking import top_per_group
 from shelflink.schemas import VIAF_ID
@@ -32,16 +32,8 @@ def _traced(value: Column, sub_pos: Column | None = None, source: Column | None
 def traced_fields(records: DataFrame, links: DataFrame, *keep: str) -> DataFrame:
     """One row per field with a link: its links ``before``, the ``offers`` for it, and its links ``after``."""
     numbered = F.transform("subfields", lambda item, at: F.when(L.is_link(item), _traced(item["value"], at)))
-    fields = (
-        select_fields(records, *keep)
-        .where(F.array_contains("subfields.code", "0"))
-        .select(
-            *keep,
-            "field_pos",
-            "tag",
-            F.array_compact(numbered).alias("before"),
-            once(L.lc_id("subfields")).alias("lc_id"),
-        )
+    fields = linked_fields(records, *keep).select(
+        *keep, "field_pos", "tag", F.array_compact(numbered).alias("before"), once(L.lc_id("subfields")).alias("lc_id")
     )
     after = L.enhanced_subfields(
         F.col("before"),
@@ -176,7 +168,8 @@ def gain_quantiles(records: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     names = ("gain_p50", "gain_p90", "gain_p99")
-    return collections.withColumns({name: F.get("quantiles", at) for at, name in enumerate(names)}).drop("quantiles")
+    quantiles = {name: F.get("quantiles", at) for at, name in enumerate(names)}
+    return collections.withColumns(quantiles).drop("quantiles")
 
 
 def sample_changed(records: DataFrame, links: DataFrame, size: int, seed: int) -> DataFrame:

@@ -36,7 +36,7 @@ _WORK_TYPES = {
 _HEADING_TYPES = {"00": "Person", "10": "Organization", "11": "Organization", "30": "CreativeWorkSeries", "51": "Place"}
 
 
-def triple(subject: Column, predicate: str, value: Column | str, is_literal: bool = False) -> Column:
+def triple(subject: Column, predicate: Column | str, value: Column | str, is_literal: bool = False) -> Column:
     return F.struct(
         subject.alias("triple_subject"),
         F.lit(predicate).alias("triple_predicate"),
@@ -53,12 +53,17 @@ def authority_iri(lc_id: Column | str) -> Column:
     return F.concat(F.lit(AUTHORITY_NAMESPACE), lc_id)
 
 
+def same_as_triples(predicate: str) -> Column:
+    """For a row of ``traced_fields``: a statement from its authority to each of its web links."""
+    return F.transform(
+        F.filter("after.value", is_web_address), lambda url: triple(authority_iri("lc_id"), predicate, url)
+    )
+
+
 def link_triples(records: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct statements from records to their authorities, and from these to their enhanced links."""
-    authority = authority_iri("lc_id")
     predicate = F.when(marc.is_subject_tag(F.col("tag")), "about").otherwise("related")
-    same_as = F.transform(F.filter("after.value", is_web_address), lambda url: triple(authority, "sameAs", url))
-    statements = F.concat(F.array(triple(record_iri(), predicate, authority)), same_as)
+    statements = F.concat(F.array(triple(record_iri(), predicate, authority_iri("lc_id"))), same_as_triples("sameAs"))
     fields = traced_fields(records, links, "bib_id").where(F.isnotnull("lc_id"))
     return fields.select(F.inline(statements)).distinct()
 

@@ -1,6 +1,6 @@
 """The lookup of outside identifiers: building it, choosing among its rows and turning it into links."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def row_values() -> Column:
     return F.expr(f"array({', '.join(LOOKUP_COLUMNS)})")
 
 
+@cache
 def _identifiers() -> Column:
     """An item's values for the lookup columns after ``wd``. Nothing fills ``lcnum``."""
     properties = first_strings([name.upper() for name in PROPERTY_COLUMNS])

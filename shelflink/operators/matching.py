@@ -12,7 +12,7 @@ from shelflink.operators.fields import (
     authority_fields,
     authority_usage,
     heading_fields,
-    select_fields,
+    linked_fields,
     select_subfields,
 )
 from shelflink.operators.graphs import clusters_by_shared_keys
@@ -20,6 +20,7 @@ from shelflink.operators.joins import lookup_join, salted_join
 from shelflink.operators.lookup import chosen_rows, claimants, known_authorities
 from shelflink.operators.ranking import top_per_group
 from shelflink.schemas import FAST_ID, ISBN_10, ISBN_13, ISSN, LC_ID, UNION_NUMBER, VIAF_ID
+from shelflink.storage.scratch import materialize
 
 # Digits of the length prefix that makes entity ids sort by number as plain text.
 _LENGTH_DIGITS = 10
@@ -74,7 +75,13 @@ def authority_coverage(records: DataFrame, lookup: DataFrame) -> DataFrame:
         )
     )
     return cube.where("n_fields > 0 OR grain = 'total'").select(
-        *("grain", "collection_code", "tag", "n_fields", "n_with_id", "n_matched", "n_ids"),
+        "grain",
+        "collection_code",
+        "tag",
+        "n_fields",
+        "n_with_id",
+        "n_matched",
+        "n_ids",
         F.try_divide("n_matched", "n_with_id").alias("match_rate"),
     )
 
@@ -115,7 +122,7 @@ def resolver_audit(records: DataFrame, lookup: DataFrame) -> DataFrame:
 def match_by_viaf(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """The entity and authority number behind each field that has a direct VIAF link and no number."""
     fields = (
-        select_fields(records, "bib_id")
+        linked_fields(records, "bib_id")
         .withColumn("viaf_id", present(links.viaf_id("subfields")))
         .withColumn("lc_id", once(links.lc_id("subfields")))
         .where(F.isnull("lc_id"))
@@ -142,7 +149,7 @@ def match_works(records: DataFrame, lookup: DataFrame) -> DataFrame:
         _keyed("isbn", map_present(F.array_compact(F.array(ISBN_13, ISBN_10)), normal_isbn)),
         _keyed("issn", map_present(F.array_compact(F.array(ISSN)), normal_issn)),
     )
-    in_lookup = lookup.select("wd", F.inline(entity_numbers)).distinct()
+    in_lookup = materialize(lookup.select("wd", F.inline(entity_numbers)).distinct())
     matches = salted_join(in_records, in_lookup, ["scheme", "number"])
     return matches.select("bib_id", "wd", F.col("scheme").alias("matched_by")).distinct()
 

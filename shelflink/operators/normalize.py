@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import marc
-from shelflink.functions.arrays import count_where, let, literal, once, or_empty
+from shelflink.functions.arrays import literal, once, or_empty, tally
 from shelflink.functions.links import host_key
 from shelflink.sources.tables import settings_rows
 
@@ -40,7 +40,9 @@ class Step:
         if self.verb == "replace":
             return self.code is not None and bool(self.match_text) and self.new_text is not None
         has_condition = self.code is None or self.match_text is not None
-        return has_condition and (self.verb == "remove" or self.verb == "retag" and self.new_text is not None)
+        if self.verb == "retag":
+            return has_condition and self.new_text is not None
+        return has_condition and self.verb == "remove"
 
 
 def rule_steps(rules: DataFrame) -> list[Step]:
@@ -133,18 +135,9 @@ def replace_contents(records: DataFrame, tags: Sequence[str], code: str, old: st
 
 def rule_impact(records: DataFrame, rules: DataFrame) -> DataFrame:
     """For each step of the rule table, the fields and records that it changes in a full run."""
-
-    def tally(touches: Column) -> Column:
-        return F.transform(
-            F.array_distinct(touches),
-            lambda step_no: F.struct(
-                step_no.alias("step_no"), count_where(touches, lambda other: other == step_no).alias("n")
-            ),
-        )
-
     touches = F.flatten(_outcomes("datafields", rule_steps(rules))["touched_by"])
     counts = (
-        records.select(F.inline(let(touches, tally)))
+        records.select(F.inline(tally(touches, "step_no", "n")))
         .groupBy("step_no")
         .agg(F.sum("n").alias("n_fields"), F.count("*").alias("n_records"))
     )

@@ -47,7 +47,7 @@ def nearby_places(places: DataFrame, radius_km: float) -> DataFrame:
     others = gridded.selectExpr("cell", "lc_id AS nearby_id", "point AS nearby_point", "n_records")
     distance = geo.distance_km(F.col("point"), F.col("nearby_point"))
     return (
-        salted_join(around, others, "cell")
+        salted_join(around, others, "cell", allow_broadcast=False)
         .select("lc_id", "nearby_id", distance.alias("distance_km"), "n_records")
         .where((F.col("lc_id") != F.col("nearby_id")) & (F.col("distance_km") <= radius_km))
     )

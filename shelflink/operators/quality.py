@@ -110,7 +110,11 @@ def resolve_linking_entries(records: DataFrame) -> DataFrame:
         {"target_number": F.col("value"), "is_owner": F.array_position("own", F.col("value")) > 0}
     )
     return lookup_join(entries, summary, "target_number", "left").select(
-        *("bib_id", "field_pos", "sub_pos", "tag", "target_number"),
+        "bib_id",
+        "field_pos",
+        "sub_pos",
+        "tag",
+        "target_number",
         F.coalesce(F.col("count") - F.col("is_owner").cast("int"), F.lit(0)).alias("n_targets"),
         F.array_min(F.array_remove("smallest", F.col("bib_id"))).alias("target_bib_id"),
     )

@@ -19,7 +19,8 @@ def enhance_archives(spark: SparkSession, data_dir: str, inbox_dir: str, out_dir
     """Enhance the archives of a folder, and write all records, the changed ones and both lists for each.
 
     Archives that an earlier run marked as done are left out, of the work and of the returned records. The
-    output is laid out as in ``sinks.deliveries``.
+    output is laid out as in ``sinks.deliveries``. For a very large delivery, ``stream_enhance_archives`` does the
+    same in batches, so that a stop loses less.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir)

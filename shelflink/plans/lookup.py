@@ -100,7 +100,7 @@ def candidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sources cover the same headings of the catalog, to judge which are worth linking."""
+    """Show which sources cover the same headings of the catalog, to decide which are worth linking."""
     tables = Tables(spark, data_dir)
     return dump_reports.source_overlap(tables.records, tables.lookup, tables.link_sources)
 

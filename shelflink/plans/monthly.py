@@ -68,7 +68,10 @@ def _convert_harvests(pages: DataFrame, folder: str) -> None:
     newest = harvest.latest_harvests(harvest.marc_pages(pages))
     entries = parse_pages(newest, harvest.squeezed("xml_text")).quarantine(folder).items
     records = harvest.harvested_records(entries).select(
-        *("page_no", "page_id", "entry_pos", record_xml()),
+        "page_no",
+        "page_id",
+        "entry_pos",
+        record_xml(),
         F.lit("harvest").alias("kind"),
         F.col("repository").alias("unit_name"),
         F.format_string(f"harvest_%s{ARCHIVE_SUFFIX}", safe_file_name("repository")).alias("archive_name"),

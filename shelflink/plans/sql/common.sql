@@ -76,7 +76,7 @@ contending_links AS (
         SELECT * FROM offers WHERE prop <> 'p214'
     )
 ),
-judged_links AS (
+ranked_links AS (
     SELECT *, host_key IS NULL OR row_number() OVER rivals = 1 AS is_kept,
         first_value(prop) OVER rivals AS winning_prop, first_value(url) OVER rivals AS winning_url
     FROM contending_links

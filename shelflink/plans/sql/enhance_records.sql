@@ -1,7 +1,7 @@
 WITH final_subfields AS (
     SELECT bib_id, field_pos, sub_pos, code, value FROM subfields WHERE code IS DISTINCT FROM '0'
     UNION ALL BY NAME
-    SELECT bib_id, field_pos, sub_pos, ord, '0' AS code, url AS value FROM judged_links WHERE is_kept
+    SELECT bib_id, field_pos, sub_pos, ord, '0' AS code, url AS value FROM ranked_links WHERE is_kept
 ),
 contents AS (
     SELECT bib_id, field_pos, string_agg(concat('$', code, value), '' ORDER BY sub_pos NULLS LAST, ord) AS content,
@@ -16,5 +16,6 @@ bodies AS (
     GROUP BY ALL
 )
 SELECT bib_id, coalesce(n_old, 0)::INT AS n_before, coalesce(n_new, 0)::INT AS n_after, n_after > n_before AS changed,
-    concat(leader, array_to_string([concat(chr(10), c.tag, ' ', c.value) FOR c IN controlfields], ''), body) AS marc_text
+    concat(leader, array_to_string([concat(chr(10), c.tag, ' ', c.value) FOR c IN controlfields], ''), body)
+        AS marc_text
 FROM bib_records LEFT JOIN bodies USING (bib_id)

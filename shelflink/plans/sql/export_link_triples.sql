@@ -5,5 +5,5 @@ SELECT 'urn:bib:' || bib_id AS triple_subject,
 FROM shown
 UNION
 SELECT 'urn:lc:' || lc_id, 'sameAs', url
-FROM shown JOIN judged_links USING (bib_id, field_pos)
+FROM shown JOIN ranked_links USING (bib_id, field_pos)
 WHERE is_kept AND regexp_matches(url, '^https?://')

@@ -25,5 +25,7 @@ def _string_literal(name: str) -> Column:
 def write_ntriples(triples: DataFrame, folder: str) -> None:
     """Write ``triple_subject``, ``triple_predicate`` and ``triple_object``, an IRI unless ``is_literal``."""
     value = F.when(F.col("is_literal"), _string_literal("triple_object")).otherwise(_iri("triple_object"))
-    line = F.concat_ws(" ", _iri("triple_subject"), _iri("triple_predicate"), value, F.lit("."))
+    # Predicates come from our own vocabularies and need no escaping.
+    predicate = F.concat(F.lit("<"), "triple_predicate", F.lit(">"))
+    line = F.concat_ws(" ", _iri("triple_subject"), predicate, value, F.lit("."))
     triples.select(line.alias("line")).write.text(folder)

@@ -58,7 +58,10 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     """One row per archive with its size, ``digest``, ``problem`` and counts. Only bad ones keep their bytes."""
     content = F.col("archive_bytes")
     return archives.withColumn("document", parse_archive(content, with_datafields=False)).select(
-        *("file_name", "document.problem", "document.n_members", "document.n_records"),
+        "file_name",
+        "document.problem",
+        "document.n_members",
+        "document.n_records",
         F.length(content).cast("bigint").alias("n_bytes"),
         F.sha2(content, 256).alias("digest"),
         F.when(F.isnotnull("document.problem"), content).alias("archive_bytes"),

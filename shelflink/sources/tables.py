@@ -1,12 +1,16 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from shelflink.defaults import DEFAULT_ROWS
 from shelflink.schemas import TABLES
 from shelflink.storage.paths import SharedPath
 
+_log = logging.getLogger(__name__)
+
 # Rules and sources are edited by hand. A table beyond this size is a mistake, not a configuration.
 MAX_SETTINGS_ROWS = 10_000
 
@@ -44,6 +48,13 @@ class Tables:
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 
+    def _or_default(self, name: str) -> DataFrame:
+        """A settings table, or the built-in one if the data folder is there but has none."""
+        if SharedPath(self._spark, self._path(name)).exists() or not SharedPath(self._spark, self._data_dir).exists():
+            return self.read(name)
+        _log.warning("%s has no %s table; using the built-in one", self._data_dir, name)
+        return self._spark.createDataFrame(DEFAULT_ROWS[name], TABLES[name])
+
     def _on_all_cores(self, name: str, stream: DataFrame | None = None) -> DataFrame:
         """A table whose rows are costly to process, dealt out to the cores if it is too small to be split."""
         scan = self.read(name)
@@ -78,12 +89,12 @@ class Tables:
     @cached_property
     def link_sources(self) -> DataFrame:
         """The registry of outside sources: a URL template per lookup column, lowest ``ord`` first."""
-        return self.read("link_sources")
+        return self._or_default("link_sources")
 
     @cached_property
     def rules(self) -> DataFrame:
         """The steps of the normalization rules."""
-        return self.read("norm_rules")
+        return self._or_default("norm_rules")
 
     @cached_property
     def dump_lines(self) -> DataFrame:

@@ -167,14 +167,19 @@ def find_cross_set_duplicates(files: DataFrame, out_dir: str) -> DataStreamWrite
     def process(batch: DataFrame, batch_id: int) -> None:
         new = materialize(
             titles(parse_marcxml(batch).items).select(
-                *(*_TITLE_KEY, "set_name", "file_name", "record_pos"),
+                *_TITLE_KEY,
+                "set_name",
+                "file_name",
+                "record_pos",
                 F.unix_micros("arrived_at").alias("arrived_micros"),
                 F.unhex(F.sha2(marc.record_text(), 256)).alias("digest"),
             )
         )
         arrivals = KeyedTable(batch.sparkSession, f"{out_dir}/arrivals", new.schema, ["file_name", "record_pos"])
         earlier = arrivals.matching(new, _TITLE_KEY)
-        pairs = _pair_sets(new, new.unionByName(earlier)).unionByName(_pair_sets(earlier, new))
+        pairs = _pair_sets(new, new.unionByName(earlier))
+        if arrivals.exists():
+            pairs = pairs.unionByName(_pair_sets(earlier, new))
         # The pairs go first: until they are stored, the arrivals must not yet hold this batch.
         cross_set_pairs(batch.sparkSession, out_dir).upsert(pairs, batch_id=batch_id)
         arrivals.upsert(new, batch_id=batch_id)

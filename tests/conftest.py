@@ -11,14 +11,14 @@ from tests.support.dataset import Dataset
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="made-up-1,sf0.01",
         help="data to compare the jobs on: 'empty', 'made-up-<seed>' or folders in TEST_DATA_DIR, with commas",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("tables").split(","), indirect=True)
+        default = "made-up-1,sf0.01" if metafunc.definition.get_closest_marker("sample_tables") else "made-up-1"
+        metafunc.parametrize("data", (metafunc.config.getoption("tables") or default).split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,14 @@
 from urllib.parse import quote_plus
 
+import pytest
+
 from shelflink.plans import archives
 from tests.support import by_hand, made_up
 from tests.support.by_hand import control, grouped, text
 from tests.support.results import assert_rows, column, deliver, published, texts
 
 
+@pytest.mark.sample_tables
 def test_enhance_archives(spark, data, tmp_path):
     out = tmp_path / "out"
     result = archives.enhance_archives(

@@ -124,6 +124,7 @@ def test_withheld_web_links(spark, data):
     assert_rows(catalog.withheld_web_links(spark, data.folder), expected)
 
 
+@pytest.mark.sample_tables
 def test_export_catalog(spark, data, tmp_path):
     expected = [
         (

@@ -1,6 +1,8 @@
 from collections import Counter
 from itertools import groupby, pairwise
 
+import pytest
+
 from shelflink.plans import exports
 from tests.support import by_hand, made_up
 from tests.support.by_hand import control, grouped, text
@@ -40,6 +42,7 @@ def unreadable_names(data):
     return sorted(file["file_name"] for file in data.files if file["records"] is None)
 
 
+@pytest.mark.sample_tables
 def test_read_marcxml_files(spark, data, tmp_path):
     result = exports.read_marcxml_files(spark, deliver(tmp_path / "in", data.files, "xml_text"), str(tmp_path / "out"))
     assert_rows(

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from shelflink.plans import harvests
 from tests.support import by_hand, made_up
 from tests.support.by_hand import first, grouped, record_values, text
@@ -27,6 +29,7 @@ def current_items(data):
             yield *key, winner["datestamp"], winner["page_id"], title, len({entry["datestamp"] for entry in entries})
 
 
+@pytest.mark.sample_tables
 def test_harvest_repository(spark, data, tmp_path):
     expected = [
         (r["page_id"], r["entry_pos"], r["harvest_id"], r["oai_id"], r["n_added"], text(r)) for r in data.harvested

@@ -1,6 +1,8 @@
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from shelflink.plans import lookup
 from shelflink.schemas import LOOKUP_COLUMNS
 from tests.support import by_hand
@@ -16,6 +18,7 @@ def old_and_new(data):
     return old, {wd: without_blanks(by_hand.lookup_row(item)) for wd, item in data.items.items()}
 
 
+@pytest.mark.sample_tables
 def test_build_lookup(spark, data, tmp_path):
     positions = {line["line_no"]: at for at, line in enumerate(data.lines)}
     expected = [(positions[item["line_no"]], *by_hand.lookup_row(item).values()) for item in data.item_lines]

@@ -75,6 +75,7 @@ def test_plan_bundles(spark, data):
     assert_rows(publishing.plan_bundles(spark, data.folder), expected)
 
 
+@pytest.mark.sample_tables
 def test_publish_catalog(spark, data, tmp_path):
     records = [data.enhance(by_hand.normalize(record, data.rules)) for record in publishable(data)]
     bundles = in_tens(list(grouped(records, lambda record: record["source_file"]).values()))
@@ -103,6 +104,7 @@ def test_a_smaller_publication_leaves_no_bundle_of_the_earlier_one(spark, tmp_pa
         assert len(archived_texts(published(spark, tmp_path / "out") / "archives")) == n_bundles
 
 
+@pytest.mark.sample_tables
 def test_monthly_refresh_resumes_after_a_stop(spark, data, tmp_path, monkeypatch):
     out = tmp_path / "out"
     folders = (

@@ -20,6 +20,7 @@ def authority(number, heading, dates=None, tag="100"):
     return dict(lc_id=number, tag=tag, heading=heading, dates=dates, uri=made_up.authority_uri(number))
 
 
+@pytest.mark.sample_tables
 def test_suggest_subjects(spark, data, tmp_path):
     subjects = {row["bib_id"]: set(lc_ids(row, ["650"])) for row in data.records}
     training = {bib_id for bib_id, found in subjects.items() if found and bib_id % 5}
@@ -50,6 +51,7 @@ def test_suggestions_follow_the_title_and_ignore_held_out_subjects(spark, tmp_pa
     assert_rows(result.drop("score"), [(10, 1, "sh2"), (10, 2, "sh1"), (11, 1, "sh1"), (11, 2, "sh2")])
 
 
+@pytest.mark.sample_tables
 def test_disambiguate_names(spark, data, tmp_path):
     questions = {}
     for row, position, heading in data.headings:
@@ -93,6 +95,7 @@ def test_namesakes_are_told_apart_by_dates_and_context_but_not_by_their_own_link
     assert_rows(result.select("bib_id", "lc_id"), [(10, "n2"), (15, "n1"), (20, "n3")])
 
 
+@pytest.mark.sample_tables
 def test_propose_entity_matches(spark, data, tmp_path):
     numbers = {row["lc_id"] for row in data.authorities}
     cited = grouped(data.items, lambda wd: by_hand.first_value(data.items[wd], "P244"))
@@ -128,6 +131,7 @@ def test_entities_are_proposed_by_name_and_years_but_not_by_a_held_out_id(spark,
     )
 
 
+@pytest.mark.sample_tables
 def test_cluster_concepts(spark, data):
     sets = [set(lc_ids(row, ["650"])) for row in data.records]
     result = rows(suggestions.cluster_concepts(spark, data.folder))

@@ -53,7 +53,7 @@ def text(record):
 
 def legal(value):
     """Without the characters that XML 1.0 forbids."""
-    return value and re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]", "", value)
+    return value and re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]", "", value)
 
 
 def control(record, tag="001"):

@@ -72,7 +72,20 @@ RULES = [
 
 _LC_IDS = [f"n{number}" for number in range(25)] + [f"sh{number}" for number in range(45)]
 _WORDINGS = ["Ash, Ann", "Ash, Anne", "Birch  trees", "Zoë Oak", "Ox", "\U0001f332 Pine", "Yew (Vale)", "Fir & <Co>"]
-_TEXTS = [None, "", " ", "A title. /", "a  b\nc", "<&>\"'", "x\r\ty", "esc\x1bape", "\U0001f332", "￮", "]]>", "Zoë"]
+_TEXTS = [
+    None,
+    "",
+    " ",
+    "A title. /",
+    "a  b\nc",
+    "<&>\"'",
+    "x\r\ty",
+    "esc\x1bape",
+    "\U0001f332",
+    "\uffee",
+    "]]>",
+    "Zoe\u0308",
+]
 _ISBNS = [
     "0-306-40615-2",
     "9780306406157 (pbk.)",
@@ -84,7 +97,7 @@ _ISBNS = [
     " 0306406152",
     "979-10-90636-07-1",
 ]
-_ISSNS = ["0378-5955", "2434-561x", "0378-5954", "٠378-5955"]
+_ISSNS = ["0378-5955", "2434-561x", "0378-5954", "\u0660378-5955"]
 _SYSTEM_NUMBERS = [
     "(OCoLC)ocm007",
     "(OCoLC)000",
@@ -230,7 +243,7 @@ def _odd_heading(random):
         wording.upper(),
         wording[1:],
         wording + "xyz",
-        wording.replace("ë", "ë"),
+        wording.replace("ë", "e\u0308"),
         wording.replace(" ", "  "),
         "Alder",
         ".",

@@ -8,6 +8,7 @@ from tests.support.results import assert_rows
 
 
 @pytest.mark.parametrize("name", sql.job_names())
+@pytest.mark.sample_tables
 def test_job_agrees_with_its_sql(spark, data, name):
     result = jobs()[name](spark, data.folder)
     with duckdb.connect() as connection:
