@@ -1,6 +1,8 @@
 """What the readers of files, archives and pages have in common."""
 
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -64,6 +66,16 @@ class Documents:
         return stored
 
 
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """Searching the many small objects of a document for cycles would take a third of the time to decode it."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def decoded(content: Column | str, decode: Callable[[bytes], dict], data_type: str) -> Column:
     """Apply a Python ``decode`` function to the bytes of each document, in Arrow batches."""
     spark_type = DataType.fromDDL(data_type)
@@ -74,7 +86,8 @@ def decoded(content: Column | str, decode: Callable[[bytes], dict], data_type: s
         for batch in batches:
             finished, n_bytes = [], 0
             for number, content in enumerate(batch.cast(pa.large_binary()), 1):
-                finished.append(pa.array([decode(content.as_py() or b"")], arrow_type))
+                with _collector_paused():
+                    finished.append(pa.array([decode(content.as_py() or b"")], arrow_type))
                 n_bytes += finished[-1].get_total_buffer_size()
                 if n_bytes >= _BATCH_BYTES or number == len(batch):
                     yield pa.concat_arrays(finished)
