@@ -9,16 +9,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflink.functions.arrays import (
-    Lambda,
-    count_where,
-    first_of_each,
-    includes,
-    let,
-    map_present,
-    or_empty,
-    sum_over,
-)
+from shelflink.functions.arrays import count_where, first_of_each, includes, let, map_present, or_empty, sum_over
 from shelflink.functions.marc import values_of
 from shelflink.functions.text import null_if_empty
 
@@ -147,15 +138,17 @@ def with_one_link_per_host(subfields: Column) -> Column:
     return let(_hosts(subfields), lambda hosts: first_of_each(subfields, hosts))
 
 
-def enhanced_subfields(subfields: Column, viaf_url: Column, offers: Column, as_subfield: Lambda) -> Column:
-    """Clean a field's links, keep one per host, and append the ``offers`` whose ``host`` is still free.
+def enhanced_subfields(subfields: Column, viaf_url: Column, offered: Column) -> Column:
+    """Clean a field's links, keep one per host, and append those ``offered`` subfields whose host is still free.
 
-    No two offers may have the same host. ``as_subfield`` turns an offer into a subfield.
+    No two of the offered subfields may have the same host.
     """
 
     def complete(items: Column, hosts: Column) -> Column:
-        accepted = F.filter(or_empty(offers), lambda offer: ~includes(hosts, offer["host"]))
-        return F.concat(first_of_each(items, hosts), F.transform(accepted, as_subfield))
+        def is_free(offer: Column) -> Column:
+            return let(host_key(offer["value"]), lambda host: ~includes(hosts, host))
+
+        return F.concat(first_of_each(items, hosts), F.filter(or_empty(offered), is_free))
 
     cleaned = with_direct_viaf_link(without_resolver_links(without_prefixes(subfields)), viaf_url)
     return let(cleaned, lambda items: let(_hosts(items), lambda hosts: complete(items, hosts)))

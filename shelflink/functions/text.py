@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# File systems allow 255 bytes in a name; the rest is left for a prefix and a suffix.
+_LONGEST_NAME = 220
+
 
 def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
@@ -19,7 +22,8 @@ def words(text: Column | str) -> Column:
 def safe_file_name(text: Column | str) -> Column:
     """A file name that is distinct for distinct texts, stays in its folder and is not hidden from Spark."""
     encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
+    visible = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
+    return F.when(F.length(encoded) <= _LONGEST_NAME, visible).otherwise(F.sha2(text, 256))
 
 
 def one_line(text: Column | str) -> Column:

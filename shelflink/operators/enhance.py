@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import marc
 from shelflink.functions import links as L
-from shelflink.functions.arrays import count_where, let, map_present, once, or_empty, sum_over
+from shelflink.functions.arrays import count_where, let, once, or_empty, sum_over
 from shelflink.operators.fields import attach_to_records, authority_fields, authority_uses
 from shelflink.operators.joins import lookup_join
 
@@ -21,11 +21,10 @@ RECORD_KEY = ("bib_id",)
 
 
 def _with_matches(records: DataFrame, links: DataFrame, key: Sequence[str], offers: str = "contenders") -> DataFrame:
-    """Add ``matches``, a map from field position to ``viaf_url``, ``offers`` and ``unmatched_id``."""
+    """Add ``matches``, a map from field position to ``viaf_url``, the offered ``urls`` and ``unmatched_id``."""
     wanted = authority_fields(records, *key).select(*key, "field_pos", "lc_id")
-    slim = F.transform(offers, lambda offer: offer.dropFields("ord", "prop")).alias("offers")
-    found = lookup_join(wanted, links.select("lc_id", "viaf_url", slim), "lc_id", "left")
-    match = F.struct("viaf_url", "offers", F.when(F.isnull("offers"), F.col("lc_id")).alias("unmatched_id"))
+    found = lookup_join(wanted, links.selectExpr("lc_id", "viaf_url", f"{offers}.url AS urls"), "lc_id", "left")
+    match = F.struct("viaf_url", "urls", F.when(F.isnull("urls"), F.col("lc_id")).alias("unmatched_id"))
     return attach_to_records(records, key, found, match, "matches")
 
 
@@ -40,14 +39,14 @@ def _edit_linked_fields(edit: Callable[[Column, Column], Column]) -> Column:
     return F.transform("datafields", edit_field)
 
 
-def _as_subfield(offer: Column) -> Column:
-    return marc.subfield("0", offer["url"])
+def _offered(match: Column) -> Column:
+    return F.transform(or_empty(match["urls"]), lambda url: marc.subfield("0", url))
 
 
 @cache
 def _enhanced_columns() -> dict[str, Column]:
     def edit(subfields: Column, match: Column) -> Column:
-        return L.enhanced_subfields(subfields, match["viaf_url"], match["offers"], _as_subfield)
+        return L.enhanced_subfields(subfields, match["viaf_url"], _offered(match))
 
     misses = F.map_entries(F.map_filter("matches", lambda _, match: match["unmatched_id"].isNotNull()))
     unmatched_ids = or_empty(F.sort_array(misses))["value"]["unmatched_id"]
@@ -78,7 +77,7 @@ def rewrite_viaf_links(records: DataFrame, links: DataFrame, key: Sequence[str]
 
 def append_links(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Only append the links of each field's authority, even to hosts that the field links to already."""
-    datafields = _edit_linked_fields(lambda items, match: F.concat(items, map_present(match["offers"], _as_subfield)))
+    datafields = _edit_linked_fields(lambda items, match: F.concat(items, _offered(match)))
     return _with_matches(records, links, key, "offers").withColumn("datafields", datafields).drop("matches")
 
 

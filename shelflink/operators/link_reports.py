@@ -35,19 +35,15 @@ def traced_fields(records: DataFrame, links: DataFrame, *keep: str) -> DataFrame
     fields = linked_fields(records, *keep).select(
         *keep, "field_pos", "tag", F.array_compact(numbered).alias("before"), once(L.lc_id("subfields")).alias("lc_id")
     )
-    after = L.enhanced_subfields(
-        F.col("before"),
-        F.col("viaf_url"),
-        F.col("contenders"),
-        lambda offer: _traced(offer["url"], source=offer["ord"]),
-    )
+    offered = F.transform("contenders", lambda offer: _traced(offer["url"], source=offer["ord"]))
+    after = L.enhanced_subfields(F.col("before"), F.col("viaf_url"), offered)
     return lookup_join(fields, links, "lc_id", "left").withColumn("after", once(after))
 
 
 def _hosted_links(records: DataFrame, links: DataFrame) -> DataFrame:
     """One row per link that has a ``host_key`` after enhancement."""
     after = traced_fields(records, links, "bib_id").select("bib_id", F.inline("after"))
-    return after.withColumn("host_key", L.host_key("value")).where(F.isnotnull("host_key"))
+    return after.withColumn("host_key", once(L.host_key("value"))).where(F.isnotnull("host_key"))
 
 
 def links_by_host(records: DataFrame, links: DataFrame) -> DataFrame:

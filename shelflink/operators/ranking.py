@@ -40,4 +40,6 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         F.sum("_n").over(whole_group).alias("group_size"),
     )
     position = F.col("_serial") + F.col("_shift")
-    return sliced.join(offsets, [*group, "_slice"]).select(*rows.columns, position.alias("position"), "group_size")
+    return sliced.join(materialize(offsets), [*group, "_slice"]).select(
+        *rows.columns, position.alias("position"), "group_size"
+    )

@@ -54,6 +54,10 @@ def _piece(folder: str, position: Column | int, content: Column | bytes, conditi
     )
 
 
+def _named_pieces(rows: DataFrame, pieces: Column) -> DataFrame:
+    return rows.withColumn("stem", safe_file_name("file_name")).select("stem", F.inline(pieces))
+
+
 def _lines(values: Column) -> Column:
     return F.array_join(F.transform(values, lambda value: F.concat(one_line(value), F.lit("\n"))), "")
 
@@ -66,7 +70,7 @@ def _record_pieces(enhanced: DataFrame) -> DataFrame:
         _piece("changed_ids", position, _lines(F.array("control_number")), changed),
         _piece("unmatched_ids", position, _lines(F.col("unmatched_ids")), F.size("unmatched_ids") > 0),
     )
-    return enhanced.select("file_name", F.inline(pieces))
+    return _named_pieces(enhanced, pieces)
 
 
 def _archive_pieces(archives: Documents, enhanced: DataFrame) -> DataFrame:
@@ -84,15 +88,15 @@ def _archive_pieces(archives: Documents, enhanced: DataFrame) -> DataFrame:
         _piece("done", 0, F.concat(mark, F.lit("\n"))),
     )
     listed = archives.rows.where(archives.opens_document).select("file_name", "problem", "archive_bytes")
-    return listed.join(totals, "file_name", "left").fillna(0).select("file_name", F.inline(pieces))
+    return _named_pieces(listed.join(totals, "file_name", "left").fillna(0), pieces)
 
 
 def write_delivery(archives: Documents, enhanced: DataFrame, out_dir: str) -> None:
     """Write the files of each archive from its ``serialized`` enhanced records.
 
-    One task writes them in turn, so the mark vouches for all the others.
+    They appear in turn, so the mark vouches for all the others.
     """
     pieces = _record_pieces(enhanced).unionByName(_archive_pieces(archives, enhanced)).where(F.isnotnull("content"))
     folder, suffix = (F.get(F.lit(list(names)), F.col("output_no")) for names in (_SUFFIXES, _SUFFIXES.values()))
-    path = F.concat(folder, F.lit("/"), safe_file_name("file_name"), suffix)
-    write_files(gathered(pieces, "file_name", "output_no", "position").withColumn("path", path), out_dir)
+    path = F.concat(folder, F.lit("/"), "stem", suffix)
+    write_files(gathered(pieces, "stem", "output_no", "position").withColumn("path", path), out_dir)

@@ -60,10 +60,9 @@ class Tables:
         scan = self.read(name)
         rows = scan if stream is None else stream
         cores = self._spark.sparkContext.defaultParallelism
-        if len(scan.inputFiles()) < cores:
-            size = SharedPath(self._spark, self._path(name)).size()
-            if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES // 2:
-                return rows.repartition(min(cores, size // _TASK_BYTES), rows.columns[0])
+        size = SharedPath(self._spark, self._path(name)).size()
+        if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES // 2 and len(scan.inputFiles()) < cores:
+            return rows.repartition(min(cores, size // _TASK_BYTES), rows.columns[0])
         return rows
 
     @cached_property

@@ -85,11 +85,11 @@ def test_dump_lines_are_numbered_through_splits_and_files(spark, tmp_path):
 
 
 def test_file_names_from_data_are_distinct_and_harmless(spark):
-    names = ["../up", "_hidden", ".hidden", "%2Ehidden", "a b", "a+b", "a/b", "*", "c:d"]
+    names = ["../up", "_hidden", ".hidden", "%2Ehidden", "a b", "a+b", "a/b", "*", "c:d", "é" * 99, "é" * 100]
     table = spark.createDataFrame([(name,) for name in names], "name string")
     safe = {row[0] for row in rows(table.select(safe_file_name("name")))}
     assert len(safe) == len(names)
-    assert not any(name.startswith((".", "_")) or set(name) & set("/*:") for name in safe)
+    assert not any(name.startswith((".", "_")) or set(name) & set("/*:") or len(name) > 230 for name in safe)
 
 
 def test_an_id_takes_one_line_of_a_list(spark, tmp_path):
