@@ -1,82 +1,125 @@
 """Subject areas: clusters of subjects that records have together, found by raising weighted modularity.
 
-This is the method of Blondel et al., "Fast unfolding of communities in large networks" (2008): nodes move to
-the neighboring cluster that gains most, then clusters become the nodes of the next level. It runs on the sets
-of subjects, not on pairs of them: the weight between a node and a cluster follows from how many members of
-each set the cluster has.
+Two steps alternate for as long as modularity grows. First every cluster merges with the neighbor that gains most, as
+in Bateni et al., "Affinity Clustering" (2017). Then single subjects move to a better cluster, as in Blondel et al.,
+"Fast unfolding of communities in large networks" (2008). Both steps work on the sets of subjects and need no table of
+pairs: the weight between a node and a cluster follows from how many members of each set the cluster has.
+
+``members`` have a row per set and ``node``, whose ``mass`` is the number of the set's subjects that it stands for.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.operators.concepts import set_members
 from shelflink.operators.joins import lookup_join, spread
 from shelflink.storage.scratch import materialize
 
-# All nodes decide at once. If all of them were free to move, neighbors would only swap clusters.
-_MOVING_PERCENT = 60
-# A set with more clusters than this shows each of them a different run of the others in every move.
+# The search ends with the first level that adds less than this to the modularity.
+MIN_IMPROVEMENT = 0.01
+
+# All subjects decide at once. If all of them were free to move, neighbors would only swap clusters.
+_MOVING_PERCENT = 75
+# A set with more clusters than this shows each of them a different run of the others in every step.
 _CLUSTERS_IN_VIEW = 16
+# How far a merge follows best neighbors of best neighbors. Longer chains would blur separate areas.
+_MERGE_DEPTH = 3
 
 
-def _move(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int) -> DataFrame:
-    """The ``nodes`` (``node``, ``degree``, ``cluster``) after one move."""
-    volumes = nodes.groupBy("cluster").agg(F.sum("degree").alias("volume"))
+def _degree() -> Column:
+    return F.expr("sum(n_records * mass * (width - 1)) AS degree")
+
+
+def _options(placed: DataFrame, may_move: Column, seed: int) -> DataFrame:
+    """One row per member and ``option``: a cluster in its set, with that cluster's ``share`` of the set."""
     # A set is no larger than a record, so one shuffle by set can serve both groupings.
-    placed = spread(lookup_join(members, lookup_join(nodes, volumes, "cluster"), "node"), "set_id")
-    groups = placed.groupBy("set_id", "n_records", "cluster", "volume").agg(
-        F.sum("mass").alias("share"), F.collect_list(F.struct("node", "degree", "mass")).alias("residents")
+    groups = spread(placed, "set_id").groupBy("set_id", "n_records", "cluster", "volume")
+    residents = F.collect_list(F.struct("node", "degree", "mass")).alias("residents")
+    option = F.struct("cluster", "volume", "share").alias("option")
+    in_turn = F.sort_array(F.collect_list(F.struct(F.xxhash64("cluster", F.lit(seed)), option, "residents")))
+    n_in_view = F.when(may_move, F.least(F.size("options"), F.lit(_CLUSTERS_IN_VIEW))).otherwise(1)
+    return (
+        groups.agg(F.sum("mass").alias("share"), residents)
+        .groupBy("set_id", "n_records")
+        .agg(in_turn.alias("groups"))
+        .selectExpr("n_records", "groups.option AS options", "groups.residents AS homes")
+        .select("n_records", "options", F.posexplode("homes").alias("home", "residents"))
+        .select("n_records", "options", "home", F.inline("residents"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), n_in_view - 1)))
+        .selectExpr("*", "int(offset = 0) AS is_home", "options[(home + offset) % size(options)] AS option")
     )
-    group = F.struct(
-        F.xxhash64("cluster", F.lit(seed)).alias("turn"),
-        F.struct("cluster", "volume", "share").alias("option"),
-        "residents",
+
+
+def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, may_move: Column, seed: int) -> DataFrame:
+    """The ``cluster`` that each of the ``nodes`` (``node``, ``degree``, ``cluster``, ``volume``) gains most in."""
+    # Gains are worked out as if the node had already left its home cluster.
+    weight = F.expr("sum(n_records * mass * (option.share - is_home * mass))")
+    by_chance = F.expr("double(max(option.volume - is_home * degree)) * degree") / total_degree
+    return materialize(
+        _options(lookup_join(members, nodes, "node"), may_move, seed)
+        .groupBy("node", "degree", "option.cluster")
+        .agg((weight - by_chance).alias("gain"))
+        .groupBy("node")
+        .agg(F.max(F.struct("gain", "cluster"))["cluster"].alias("cluster"))
     )
-    sets = groups.groupBy("set_id", "n_records").agg(F.sort_array(F.collect_list(group)).alias("groups"))
 
-    n_groups = F.size("options")
+
+def _merge_clusters(members: DataFrame, labels: DataFrame, total_degree: float, seed: int) -> DataFrame:
+    """New ``labels`` (``node``, ``cluster``) after each cluster has joined its best neighbor."""
+    by_cluster = lookup_join(members, labels, "node").groupBy("set_id", "n_records", "width", F.expr("cluster AS node"))
+    coarse = materialize(by_cluster.agg(F.sum("mass").alias("mass")))
+    alone = coarse.groupBy("node").agg(_degree()).selectExpr("*", "node AS cluster", "degree AS volume")
+    best = _best_clusters(coarse, alone, total_degree, F.lit(True), seed).toDF("here", "next")
+
+    # Such chains end in two clusters that prefer each other. The smaller of these names the merged cluster.
+    walks = best.withColumn("cluster", F.col("here"))
+    for _ in range(_MERGE_DEPTH):
+        walks = lookup_join(walks.selectExpr("cluster", "next AS here"), best, "here")
+    return materialize(lookup_join(labels, walks, "cluster").selectExpr("node", "least(here, next) AS cluster"))
+
+
+def _move_subjects(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int) -> DataFrame:
+    """New labels after most of the ``nodes`` (``node``, ``degree``, ``cluster``) have had the chance to move."""
+    volumes = nodes.groupBy("cluster").agg(F.sum("degree").alias("volume"))
     may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
-    in_view = F.when(may_move, F.least(n_groups, F.lit(_CLUSTERS_IN_VIEW))).otherwise(1)
-    is_home = (F.col("offset") == 0).cast("int")
-    options = (
-        sets.select("n_records", F.col("groups.option").alias("options"), F.col("groups.residents").alias("homes"))
-        .select("n_records", "options", F.posexplode("homes").alias("home", "residents"))
-        .select("n_records", "options", "home", F.inline("residents"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), in_view - 1)))
-        .withColumn("option", F.get("options", (F.col("home") + F.col("offset")) % n_groups))
+    return _best_clusters(members, lookup_join(nodes, volumes, "cluster"), total_degree, may_move, seed)
+
+
+def quality(sets: DataFrame, areas: DataFrame) -> DataFrame:
+    """The number of areas and their modularity: the share of weight inside them, less that expected by chance."""
+    placed = lookup_join(set_members(sets), areas.select("lc_id", "cluster_id"), "lc_id")
+    shares = placed.groupBy("set_id", "n_records", "width", "cluster_id").agg(F.count("*").alias("share"))
+    weights = shares.groupBy("cluster_id").agg(
+        F.expr("sum(n_records * share * (share - 1)) AS inside"),
+        F.expr("double(sum(n_records * share * (width - 1))) AS volume"),
     )
-    # Gains are those of a node as if it had already left its home cluster.
-    weight = F.sum(F.col("n_records") * F.col("mass") * (F.col("option.share") - is_home * F.col("mass")))
-    volume = F.max(F.col("option.volume") - is_home * F.col("degree"))
-    gains = options.groupBy("node", "degree", "option.cluster").agg(
-        (weight - volume / total_degree * F.col("degree")).alias("gain")
+    return weights.agg(
+        F.count("*").alias("n_areas"),
+        F.expr("try_divide(sum(inside) - try_divide(sum(volume * volume), sum(volume)), sum(volume)) AS modularity"),
     )
-    return gains.groupBy("node", "degree").agg(F.max(F.struct("gain", "cluster"))["cluster"].alias("cluster"))
 
 
-def subject_areas(sets: DataFrame, levels: int = 3, moves_per_level: int = 3) -> DataFrame:
+def find_areas(sets: DataFrame) -> DataFrame:
     """``n_records`` and ``cluster_id`` (the smallest member) of each ``lc_id`` in the ``authority_sets``."""
-    subjects = set_members(sets)
-    # ``mass`` is the number of the set's subjects that a node stands for.
-    members = subjects.where("width > 1").withColumnRenamed("lc_id", "node").withColumn("mass", F.lit(1))
-    degree = F.sum(F.col("n_records") * F.col("mass") * (F.col("width") - 1)).alias("degree")
-    total_degree = float(members.agg(degree).first().degree or 1)
-    labels = subjects.groupBy("lc_id").agg(F.sum("n_records").alias("n_records")).withColumn("node", F.col("lc_id"))
-
-    for level in range(levels):
-        members = materialize(members)
-        nodes = members.groupBy("node").agg(degree).withColumn("cluster", F.col("node"))
-        for move in range(moves_per_level):
-            nodes = materialize(_move(members, nodes, total_degree, seed=level * moves_per_level + move))
-        clusters = nodes.drop("degree")
-        labels = lookup_join(labels, clusters, "node", "left").select(
-            "lc_id", "n_records", F.coalesce("cluster", "node").alias("node")
-        )
-        merged = lookup_join(members, clusters, "node").groupBy(
-            "set_id", "n_records", "width", F.col("cluster").alias("node")
-        )
-        members = merged.agg(F.sum("mass").alias("mass"))
-
-    labels = materialize(labels)
-    names = labels.groupBy("node").agg(F.min("lc_id").alias("cluster_id"))
-    return lookup_join(labels, names, "node").select("lc_id", "n_records", "cluster_id")
+    everyone = set_members(sets).withColumnRenamed("lc_id", "node").withColumn("mass", F.lit(1))
+    subjects = materialize(everyone.groupBy("node").agg(F.sum("n_records").alias("n_records"), _degree()))
+    members, degrees = everyone.where("width > 1"), subjects.where("degree > 0").select("node", "degree")
+    total_degree = float(degrees.agg(F.sum("degree")).first()[0] or 1)
+
+    labels, modularity = degrees.selectExpr("node", "node AS cluster"), -1.0
+    for level in count():
+        merged = _merge_clusters(members, labels, total_degree, seed=2 * level)
+        moved = _move_subjects(members, degrees.join(merged, "node"), total_degree, seed=2 * level + 1)
+        reached = quality(sets, moved.toDF("lc_id", "cluster_id")).first().modularity or 0.0
+        if reached > modularity:
+            labels = moved
+        if reached < modularity + MIN_IMPROVEMENT:
+            break
+        modularity = reached
+
+    names = labels.groupBy("cluster").agg(F.min("node").alias("name"))
+    return subjects.join(lookup_join(labels, names, "cluster"), "node", "left").selectExpr(
+        "node AS lc_id", "n_records", "coalesce(name, node) AS cluster_id"
+    )

@@ -1,12 +1,11 @@
-"""Jobs that train a model and apply it. Those with held-out data log their ``quality`` and store it."""
+"""Jobs that train a model and apply it. Each logs its ``quality`` and stores it with the output."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflink.functions.marc import fields_tagged
-from shelflink.learning import entity_matches, namesakes, subjects
-from shelflink.learning.subject_areas import subject_areas
+from shelflink.learning import entity_matches, namesakes, subject_areas, subjects
 from shelflink.operators.concepts import authority_sets
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import materialize, write_table
@@ -16,7 +15,7 @@ _log = logging.getLogger(__name__)
 
 
 def _report(quality: DataFrame, folder: str) -> None:
-    _log.info("quality on held-out data: %s", write_table(quality, f"{folder}/quality").first().asDict())
+    _log.info("quality: %s", write_table(quality, f"{folder}/quality").first().asDict())
 
 
 def suggest_subjects(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
@@ -52,6 +51,10 @@ def propose_entity_matches(spark: SparkSession, data_dir: str, out_dir: str | No
     return proposals
 
 
-def cluster_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_concepts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discover the collection's subject areas by grouping the topics (650) that are assigned together."""
-    return subject_areas(authority_sets(Tables(spark, data_dir).records, fields_tagged("650")))
+    sets = authority_sets(Tables(spark, data_dir).records, fields_tagged("650"))
+    with new_version(spark, out_dir) as folder:
+        areas = write_table(subject_areas.find_areas(sets), f"{folder}/areas")
+        _report(subject_areas.quality(sets, areas), folder)
+    return areas

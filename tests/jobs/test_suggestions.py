@@ -132,9 +132,9 @@ def test_entities_are_proposed_by_name_and_years_but_not_by_a_held_out_id(spark,
 
 
 @pytest.mark.sample_tables
-def test_cluster_concepts(spark, data):
+def test_cluster_concepts(spark, data, tmp_path):
     sets = [set(lc_ids(row, ["650"])) for row in data.records]
-    result = rows(suggestions.cluster_concepts(spark, data.folder))
+    result = rows(suggestions.cluster_concepts(spark, data.folder, str(tmp_path)))
 
     assert sorted(row[:2] for row in result) == sorted(Counter(number for found in sets for number in found).items())
     cluster = {row[0]: row[2] for row in result}
@@ -146,6 +146,7 @@ def test_cluster_concepts(spark, data):
         inside = sum(cluster[a] == cluster[b] for a, b in edges) / len(edges)
         by_chance = sum((volume / len(edges)) ** 2 for volume in Counter(cluster[a] for a, _ in edges).values())
         assert inside - by_chance >= 0.33
+        assert reported_quality(spark, tmp_path)["modularity"] == pytest.approx(inside - by_chance)
 
 
 def test_planted_subject_areas_are_found(spark, tmp_path):
