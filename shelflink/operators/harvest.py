@@ -28,6 +28,8 @@ DUBLIN_CORE_TO_MARC = {
 ITEM_KEY = ["repository", "oai_id"]
 VERSION_KEY = [*ITEM_KEY, "datestamp"]
 
+_SCHEMA_ATTRIBUTE = r"""\s(?:xmlns|xsi:schemaLocation)=(?:"[^"<]*"|'[^'<]*')(?=[^<>]*>)"""
+
 
 def marc_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("metadata_prefix") == "marc")
@@ -43,14 +45,14 @@ def latest_harvests(pages: DataFrame) -> DataFrame:
     return lookup_join(pages, latest, ["repository", "harvest_id"], "left_semi")
 
 
-def squeezed(xml: Column | str) -> Column:
-    """Undo the indentation of a repository's XML: no line feeds, and one space for each pair of them."""
-    return F.replace(F.replace(xml, F.lit("\n")), F.lit("  "), F.lit(" "))
+def without_indentation(pages: DataFrame) -> DataFrame:
+    """Undo the indentation of a repository's XML, even within values: no line feeds, one space for each two."""
+    return pages.withColumn("xml_text", F.replace(F.replace("xml_text", F.lit("\n")), F.lit("  "), F.lit(" ")))
 
 
-def without_schema_attributes(xml: Column | str) -> Column:
+def without_schema_attributes(pages: DataFrame) -> DataFrame:
     """Drop default namespaces and schema locations from the tags. Prefixes keep their declarations."""
-    return F.regexp_replace(xml, r"""\s+(?:xmlns|xsi:schemaLocation)=(?:"[^"<]*"|'[^'<]*')(?=[^<>]*>)""", "")
+    return pages.withColumn("xml_text", F.regexp_replace("xml_text", _SCHEMA_ATTRIBUTE, ""))
 
 
 def derive_link_fields(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.storage.scratch import materialize
+from shelflink.storage.scratch import is_local, materialize
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -20,9 +20,14 @@ def _forget_partitioning(rows: DataFrame, key: list[str]) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Use all shuffle partitions for rows that are few but about to be expanded or worked on at length.
 
-    Adaptive execution goes by bytes alone, and would hand them to one or two tasks.
+    Adaptive execution goes by bytes alone, and would hand them to one or two tasks. A single machine gains nothing
+    from more partitions than cores.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_partitions, *key)
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

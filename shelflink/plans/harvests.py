@@ -18,7 +18,7 @@ def harvest_repository(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Turn MARC harvests into records with their web links, and write one tar.gz per harvest for upload."""
     pages = harvest.marc_pages(Tables(spark, data_dir).oai_pages)
     with new_version(spark, out_dir) as folder:
-        entries = parse_pages(pages, harvest.squeezed("xml_text")).quarantine(folder).items
+        entries = parse_pages(harvest.without_indentation(pages)).quarantine(folder).items
         records = materialize(serialized(harvest.harvested_records(entries).select("*", record_text())))
         named = records.withColumn("archive_name", F.format_string(f"harvest_%d{ARCHIVE_SUFFIX}", "harvest_id"))
         write_archives(named, f"{folder}/archives", order=["page_no", "page_id", "entry_pos"])
@@ -36,8 +36,8 @@ def crosswalk_dublin_core(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def clean_oai_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip pages of indentation, default namespaces and schema locations, for tools that go by plain paths."""
-    cleaned = harvest.without_schema_attributes(harvest.squeezed("xml_text"))
-    return Tables(spark, data_dir).oai_pages.select("page_id", cleaned.alias("xml_text"))
+    pages = Tables(spark, data_dir).oai_pages.select("page_id", "xml_text")
+    return harvest.without_schema_attributes(harvest.without_indentation(pages))
 
 
 def read_oai_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def _enhance_catalog(inbox: Inbox, lookup: DataFrame, registry: DataFrame, folde
 
 def _convert_harvests(pages: DataFrame, folder: str) -> None:
     newest = harvest.latest_harvests(harvest.marc_pages(pages))
-    entries = parse_pages(newest, harvest.squeezed("xml_text")).quarantine(folder).items
+    entries = parse_pages(harvest.without_indentation(newest)).quarantine(folder).items
     records = harvest.harvested_records(entries).select(
         "page_no",
         "page_id",

@@ -6,19 +6,20 @@ import tarfile
 import zlib
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.schemas import RECORD
-from shelflink.sources.documents import Documents, decoded, unnest
+from shelflink.sources.decoding import Decoder, Emit
+from shelflink.sources.documents import Documents
 from shelflink.sources.inbox import Inbox
-from shelflink.sources.marcxml import XML_ERRORS, collection_records
+from shelflink.sources.marcxml import XML_ERRORS, decode_collection
 
 _ARCHIVE_ERRORS = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
 
 
-def _decode_archive(content: bytes, with_datafields: bool) -> dict:
-    records, n_members, has_bad_member = [], 0, False
+def _decode_archive(content: bytes, emit: Emit, with_datafields: bool) -> dict:
+    n_records, n_members, has_bad_member = 0, 0, False
     try:
         stream = gzip.GzipFile(fileobj=io.BytesIO(content))
         with tarfile.open(fileobj=stream, mode="r|") as archive:
@@ -26,7 +27,7 @@ def _decode_archive(content: bytes, with_datafields: bool) -> dict:
                 if member.isfile() and member.name.endswith(".xml"):
                     n_members += 1
                     try:
-                        records.extend(collection_records(archive.extractfile(member), with_datafields))
+                        n_records += decode_collection(archive.extractfile(member), emit, with_datafields)
                     except XML_ERRORS:
                         has_bad_member = True
         # Only the checksum at its very end shows that the gzip stream is whole.
@@ -35,36 +36,34 @@ def _decode_archive(content: bytes, with_datafields: bool) -> dict:
         return {"problem": "corrupt"}
     if has_bad_member or not n_members:
         return {"problem": "bad_xml" if n_members else "no_xml", "n_members": n_members}
-    return {"n_members": n_members, "n_records": len(records), "items": records}
+    return {"n_members": n_members, "n_records": n_records}
 
 
-def parse_archive(content: Column | str, with_datafields: bool = True) -> Column:
-    """An archive as a struct of ``problem``, ``n_members``, ``n_records`` and the records as ``items``.
-
-    The problem is "corrupt" (not a whole gzip of a tar), "no_xml" (no member named ``*.xml``), "bad_xml"
-    (one such member is not a readable collection) or null. Other members are ignored.
-    """
-    data_type = f"struct<problem: string, n_members: int, n_records: bigint, items: array<{RECORD}>>"
-    return decoded(content, partial(_decode_archive, with_datafields=with_datafields), data_type)
+def _decoder(with_datafields: bool) -> Decoder:
+    decode = partial(_decode_archive, with_datafields=with_datafields)
+    return Decoder(decode, "struct<problem: string, n_members: int, n_records: bigint>", RECORD)
 
 
 def parse_archives(archives: DataFrame) -> Documents:
-    """Decode the ``archive_bytes`` column into records, numbered by ``record_pos`` through all members."""
-    parsed = archives.withColumn("document", parse_archive("archive_bytes"))
-    return unnest(parsed, "archive_bytes", "record_pos")
+    """Decode the ``archive_bytes`` column into records, numbered by ``record_pos`` through all members.
+
+    The ``problem`` is "corrupt" (not a whole gzip of a tar), "no_xml" (no member named ``*.xml``), "bad_xml" (one
+    such member is not a readable collection) or null. Other members are ignored.
+    """
+    return _decoder(with_datafields=True).documents(archives, "archive_bytes", "record_pos")
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """One row per archive with its size, ``digest``, ``problem`` and counts. Only bad ones keep their bytes."""
     content = F.col("archive_bytes")
-    return archives.withColumn("document", parse_archive(content, with_datafields=False)).select(
+    return archives.withColumn("facts", _decoder(with_datafields=False).facts(content)).select(
         "file_name",
-        "document.problem",
-        "document.n_members",
-        "document.n_records",
+        "facts.problem",
+        "facts.n_members",
+        "facts.n_records",
         F.length(content).cast("bigint").alias("n_bytes"),
         F.sha2(content, 256).alias("digest"),
-        F.when(F.isnotnull("document.problem"), content).alias("archive_bytes"),
+        F.when(F.isnotnull("facts.problem"), content).alias("archive_bytes"),
     )
 
 

@@ -1,21 +1,13 @@
 """What the readers of files, archives and pages have in common."""
 
-import gc
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from shelflink.storage.scratch import materialize
 
-_BATCH_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Documents:
@@ -64,43 +56,3 @@ class Documents:
         stored = self.stored()
         stored.unreadable.write.parquet(f"{folder}/quarantine")
         return stored
-
-
-@contextmanager
-def _collector_paused() -> Iterator[None]:
-    """Searching the many small objects of a document for cycles would take a third of the time to decode it."""
-    gc.disable()
-    try:
-        yield
-    finally:
-        gc.enable()
-
-
-def decoded(content: Column | str, decode: Callable[[bytes], dict], data_type: str) -> Column:
-    """Apply a Python ``decode`` function to the bytes of each document, in Arrow batches."""
-    spark_type = DataType.fromDDL(data_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    def decode_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Each document becomes Arrow at once, and output is cut by size: archives grow tenfold when decoded.
-        for batch in batches:
-            finished, n_bytes = [], 0
-            for number, content in enumerate(batch.cast(pa.large_binary()), 1):
-                with _collector_paused():
-                    finished.append(pa.array([decode(content.as_py() or b"")], arrow_type))
-                n_bytes += finished[-1].get_total_buffer_size()
-                if n_bytes >= _BATCH_BYTES or number == len(batch):
-                    yield pa.concat_arrays(finished)
-                    finished, n_bytes = [], 0
-
-    # The mark stops the optimizer from copying the call into filters, which would decode everything twice.
-    return F.arrow_udf(decode_documents, spark_type).asNondeterministic()(content)
-
-
-def unnest(table: DataFrame, content: str, position: str) -> Documents:
-    """Flatten a ``document`` column, a struct of ``problem``, ``items`` and facts about the document."""
-    flat = table.select("*", "document.*").drop("document")
-    flat = flat.withColumn(content, F.when(F.isnotnull("problem"), F.col(content)))
-    rows = flat.select("*", F.posexplode_outer("items").alias(position, "item")).drop("items")
-    item_columns = tuple(rows.schema["item"].dataType.names)
-    return Documents(rows.select("*", "item.*").drop("item"), position, item_columns, content)

@@ -12,7 +12,7 @@ def local_name(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-def children(parent: Element | None, name: str) -> list[Element]:
+def children(parent: Element | list[Element] | None, name: str) -> list[Element]:
     if parent is None:
         return []
     in_namespace = "}" + name

@@ -2,15 +2,15 @@
 
 import codecs
 import io
-from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
-from xml.etree.ElementTree import ParseError, TreeBuilder, XMLParser
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelflink.schemas import RECORD
-from shelflink.sources.documents import Documents, decoded, unnest
+from shelflink.sources.decoding import Decoder, Emit
+from shelflink.sources.documents import Documents
 from shelflink.sources.elements import children, local_name, marc_record
 from shelflink.sources.inbox import Inbox
 
@@ -19,43 +19,54 @@ XML_ERRORS = (ParseError, UnicodeDecodeError)
 _CHUNK_BYTES = 1 << 16
 
 
-def collection_records(stream: BinaryIO, with_datafields: bool) -> Iterator[tuple]:
-    """The records of a UTF-8 collection. Finished elements are let go, so the tree stays small."""
+def decode_collection(stream: BinaryIO, emit: Emit, with_datafields: bool) -> int:
+    """Emit the records of a UTF-8 collection and count them. Finished elements are let go, so the tree stays small."""
+
+    def emit_records(elements: list[Element]) -> int:
+        records = children(elements, "record")
+        for record in records:
+            emit(marc_record(record, with_datafields))
+        return len(records)
+
     builder = TreeBuilder()
     document = builder.start("document", {})
     parser = XMLParser(target=builder)
+    n_records = 0
     for chunk in codecs.iterdecode(iter(partial(stream.read, _CHUNK_BYTES), b""), "utf-8"):
         parser.feed(chunk)
         for root in document:
-            yield from (marc_record(record, with_datafields) for record in children(root[:-1], "record"))
+            n_records += emit_records(root[:-1])
             del root[:-1]
     parser.close()
     if local_name(document[0].tag) != "collection":
         raise ParseError("the root element is not a collection")
-    yield from (marc_record(record, with_datafields) for record in children(document[0], "record"))
+    return n_records + emit_records(list(document[0]))
 
 
-def _decode_file(content: bytes, with_datafields: bool) -> dict:
+def _decode_file(content: bytes, emit: Emit, with_datafields: bool) -> dict:
     try:
-        records = list(collection_records(io.BytesIO(content), with_datafields))
+        return {"n_records": decode_collection(io.BytesIO(content), emit, with_datafields)}
     except XML_ERRORS as error:
         return {"problem": str(error), "n_records": 0}
-    return {"n_records": len(records), "items": records}
 
 
-def parse_collection(xml: Column | str, with_datafields: bool = True) -> Column:
-    """A file's text or bytes as a struct of ``problem``, ``n_records`` and the records as ``items``."""
-    data_type = f"struct<problem: string, n_records: bigint, items: array<{RECORD}>>"
-    return decoded(xml, partial(_decode_file, with_datafields=with_datafields), data_type)
+def _decoder(with_datafields: bool) -> Decoder:
+    decode = partial(_decode_file, with_datafields=with_datafields)
+    return Decoder(decode, "struct<problem: string, n_records: bigint>", RECORD)
 
 
 def parse_marcxml(files: DataFrame, with_datafields: bool = True) -> Documents:
-    """Decode the ``xml_text`` column into records, numbered by ``record_pos`` within their file.
+    """Decode the ``xml_text`` column, text or bytes, into records numbered by ``record_pos`` within their file.
 
-    Jobs that only count or identify records save time by leaving the datafields null.
+    Jobs that only identify records save time by leaving the datafields null.
     """
-    parsed = files.withColumn("document", parse_collection("xml_text", with_datafields))
-    return unnest(parsed, "xml_text", "record_pos")
+    return _decoder(with_datafields).documents(files, "xml_text", "record_pos")
+
+
+def file_summaries(files: DataFrame) -> DataFrame:
+    """One row per file, with its ``problem`` and ``n_records`` in place of its text."""
+    inspected = files.withColumn("facts", _decoder(with_datafields=False).facts("xml_text"))
+    return inspected.select("*", "facts.*").drop("facts", "xml_text")
 
 
 def read_marcxml(spark: SparkSession, folder: str) -> Documents:

@@ -3,10 +3,11 @@
 from functools import partial
 from xml.etree.ElementTree import Element, fromstring
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from shelflink.schemas import CONTROLFIELDS, DATAFIELDS, RECORD_COLUMNS
-from shelflink.sources.documents import Documents, decoded, unnest
+from shelflink.sources.decoding import Decoder, Emit
+from shelflink.sources.documents import Documents
 from shelflink.sources.elements import attribute, child, children, local_name, marc_record, text
 from shelflink.sources.marcxml import XML_ERRORS
 
@@ -15,10 +16,7 @@ _ENTRY = f"""struct<
     has_marc: boolean, leader: string, controlfields: {CONTROLFIELDS}, datafields: {DATAFIELDS},
     dublin_core: array<struct<name: string, value: string>>
 >"""
-_PAGE = f"""struct<
-    problem: string, n_entries: int, n_deleted: int, next_token: string, declared_size: string,
-    items: array<{_ENTRY}>
->"""
+_PAGE = "struct<problem: string, n_entries: int, n_deleted: int, next_token: string, declared_size: string>"
 
 
 def _decode_entry(element: Element, with_metadata: bool) -> dict:
@@ -38,12 +36,14 @@ def _decode_entry(element: Element, with_metadata: bool) -> dict:
     return entry
 
 
-def _decode_page(content: bytes, with_metadata: bool) -> dict:
+def _decode_page(content: bytes, emit: Emit, with_metadata: bool) -> dict:
     try:
         listing = child(fromstring(content.decode()), "ListRecords")
     except XML_ERRORS as error:
         return {"problem": str(error), "n_entries": 0, "n_deleted": 0}
     entries = [_decode_entry(element, with_metadata) for element in children(listing, "record")]
+    for entry in entries:
+        emit(entry)
     token = child(listing, "resumptionToken")
     return {
         "problem": "the response lists no records" if listing is None else None,
@@ -51,24 +51,19 @@ def _decode_page(content: bytes, with_metadata: bool) -> dict:
         "n_deleted": sum(entry["is_deleted"] for entry in entries),
         "next_token": text(token),
         "declared_size": attribute(token, "completeListSize"),
-        "items": entries,
     }
 
 
-def parse_page(xml: Column | str, with_metadata: bool = True) -> Column:
-    """A page as a struct of its ``problem``, counts and resumption token, and the entries as ``items``."""
-    return decoded(xml, partial(_decode_page, with_metadata=with_metadata), _PAGE)
-
+def _decoder(with_metadata: bool) -> Decoder:
+    return Decoder(partial(_decode_page, with_metadata=with_metadata), _PAGE, _ENTRY)
 
-def parse_pages(pages: DataFrame, xml: Column | str = "xml_text", with_metadata: bool = True) -> Documents:
-    """Decode pages into their entries, deletions included, numbered by ``entry_pos`` within the page.
 
-    ``xml`` may be a cleaned form of ``xml_text``; unreadable pages keep the text as it was saved.
-    """
-    return unnest(pages.withColumn("document", parse_page(xml, with_metadata)), "xml_text", "entry_pos")
+def parse_pages(pages: DataFrame, with_metadata: bool = True) -> Documents:
+    """Decode the ``xml_text`` column into entries, deletions included, numbered by ``entry_pos`` within the page."""
+    return _decoder(with_metadata).documents(pages, "xml_text", "entry_pos")
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
     """One row per page, with its ``problem``, counts and resumption token in place of its text."""
-    parsed = pages.withColumn("document", parse_page("xml_text", with_metadata=False))
-    return parsed.select("*", "document.*").drop("document", "items", "xml_text")
+    inspected = pages.withColumn("facts", _decoder(with_metadata=False).facts("xml_text"))
+    return inspected.select("*", "facts.*").drop("facts", "xml_text")

@@ -9,7 +9,7 @@ from shelflink.functions.links import lc_ids
 from shelflink.operators.exports import titles, version_order
 from shelflink.operators.joins import salted_join
 from shelflink.operators.lookup import known_authorities
-from shelflink.sources.marcxml import parse_collection, parse_marcxml
+from shelflink.sources.marcxml import file_summaries, parse_marcxml
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.scratch import materialize
 from shelflink.streaming.batches import for_each_batch
@@ -114,12 +114,12 @@ def track_deliveries(files: DataFrame, out_dir: str) -> DataStreamWriter:
     """Keep the ``hourly_deliveries``. The state is one row per set and hour, whatever the size of the export."""
     second_day = (F.unix_date("export_month") + 1) * F.lit(24 * _HOUR_MICROS)
     hours = (
-        files.withColumn("file", parse_collection("xml_text", with_datafields=False))
+        file_summaries(files)
         .groupBy("set_name", F.window("arrived_at", "1 hour"))
         .agg(
             F.count("*").alias("n_files"),
-            F.count("file.problem").alias("n_unreadable"),
-            F.sum("file.n_records").alias("n_records"),
+            F.count("problem").alias("n_unreadable"),
+            F.sum("n_records").alias("n_records"),
             F.count_if(F.unix_micros("arrived_at") >= second_day).alias("n_late"),
         )
     )

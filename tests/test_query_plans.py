@@ -24,12 +24,12 @@ def folder(spark, tmp_path_factory):
 )
 def test_work_within_records_needs_no_shuffle_and_no_python(like_a_cluster, folder, job):
     plan = executed_plan(job(like_a_cluster, folder))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
 
 
 def test_enhancement_stays_in_the_jvm_and_forces_no_broadcast(like_a_cluster, folder):
     plan = executed_plan(enhancement.enhance_records(like_a_cluster, folder))
-    assert not any(word in plan for word in ("Python", "Broadcast", "Cartesian", "SinglePartition"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Broadcast", "Cartesian", "SinglePartition"))
     # One shuffle for the records, and one that brings their matches to them.
     assert plan.count("Exchange hashpartitioning(bib_id") == 2
 
@@ -41,4 +41,5 @@ def test_selection_does_not_read_the_datafields(like_a_cluster, folder):
 
 @pytest.mark.parametrize("job", [exports.record_counts, harvests.harvest_audit, harvests.read_oai_records])
 def test_documents_are_decoded_once(like_a_cluster, folder, job):
-    assert executed_plan(job(like_a_cluster, folder)).count("ArrowEvalPython") == 1
+    plan = executed_plan(job(like_a_cluster, folder))
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
