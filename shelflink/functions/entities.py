@@ -1,7 +1,7 @@
 """Reading the JSON entities of a fact base dump.
 
-Members are parsed as variants first because their shape is not reliable: an empty object may be written as ``[]``,
-and a claim's value may be a string, a number or an object.
+A job names the members that it needs, each with a type, and the parser skips the rest of the entity. Leaves are
+variants because a value may be a string, a number or an object, and only one of these will do.
 """
 
 from collections.abc import Sequence
@@ -9,41 +9,66 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflink.functions.arrays import flat_map, let, literal, map_present, or_empty
+from shelflink.functions.arrays import flat_map, let, map_present, or_empty
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_CLAIM = "struct<rank: string, mainsnak: struct<datatype: string, datavalue: struct<value: variant>>>"
+_VALUE = "datavalue: struct<value: variant>"
 
-# The shape that each member is read in. Whatever does not fit it becomes null.
-_MEMBER_TYPES = {
+AUTHORITY = "P244"
+INSTANCE_OF = "P31"
+BIRTH = "P569"
+DEATH = "P570"
+LOCATION = "P625"
+
+# Members of an entity by name, with the type to read each as. Combine them with "|".
+Members = dict[str, str]
+
+IDENTITY = {"id": "variant", "lastrevid": "variant"}
+ARTICLE = {"sitelinks": "struct<enwiki: struct<title: variant>>"}
+ENGLISH_TERMS = dict.fromkeys(["labels", "descriptions"], "struct<en: struct<value: variant>>")
+ALL_NAMES = {
     "labels": "map<string, struct<value: variant>>",
-    "descriptions": "map<string, struct<value: variant>>",
     "aliases": "map<string, array<struct<value: variant>>>",
     "sitelinks": "map<string, struct<title: variant>>",
-    "claims": f"map<string, array<{_CLAIM}>>",
 }
+ALL_CLAIMS = {"claims": f"map<string, array<struct<rank: string, mainsnak: struct<datatype: string, {_VALUE}>>>>"}
+
 
+def claim_values(*props: str) -> Members:
+    """Only the values of the claims of these properties."""
+    listed = ", ".join(f"{prop}: array<struct<mainsnak: struct<{_VALUE}>>>" for prop in props)
+    return {"claims": f"struct<{listed}>"}
 
-def parse_entity(line: Column, members: Sequence[str]) -> Column:
-    """A struct of the named members if the line is one whole JSON object and maybe a comma; else null.
 
-    Spark's parser stops at the end of the first object, so the line is put in an envelope whose last member
-    is only reached if nothing else follows that object.
+def _parse_whole(line: Column, members: Members) -> Column:
+    """The members if the line is one whole JSON object in which they fit their types, and maybe a comma; else null.
+
+    Spark's parser stops at the end of the first value, so the line is put in an envelope whose last member is only
+    reached if nothing else follows.
     """
     comma = F.when(line.endswith(","), "").otherwise(",")
     envelope = F.concat(F.lit('{"entity":'), line, comma, F.lit('"whole":true}'))
-    entity = ", ".join(f"{member}: variant" for member in members)
+    entity = ", ".join(f"{name}: {kind}" for name, kind in members.items())
     parsed = F.from_json(envelope, f"entity struct<{entity}>, whole boolean, damage string", _STRICT_JSON)
     return let(parsed, lambda row: F.when(row["whole"] & row["damage"].isNull(), row["entity"]))
 
 
-def typed_member(entity: Column, name: str) -> Column:
-    """A member of a parsed entity as a map by language, site or property."""
-    return F.try_variant_get(entity[name], "$", _MEMBER_TYPES[name]).alias(name)
+def parse_entity(line: Column, members: Members) -> Column:
+    """A struct of the members if the line is one whole JSON object and maybe a comma; else null.
+
+    Some lines do not fit the types, say with ``[]`` for an empty object. These are read a second time, as variants,
+    and whatever does not fit becomes null.
+    """
+
+    def typed(entity: Column) -> Column:
+        fitted = (F.try_variant_get(entity[name], "$", kind).alias(name) for name, kind in members.items())
+        return F.when(entity.isNotNull(), F.struct(*fitted))
+
+    return F.coalesce(_parse_whole(line, members), let(_parse_whole(line, dict.fromkeys(members, "variant")), typed))
 
 
 def as_string(value: Column) -> Column:
@@ -86,26 +111,22 @@ def first_value(prop: str, member: str | None = None) -> Column:
 
 def first_strings(props: Sequence[str]) -> Column:
     """An array with the first value of each of these properties if it is a string, else null."""
-    wanted = literal(list(props), "array<string>")
-
-    def first_string(claims: Column, prop: Column) -> Column:
-        return as_string(claim_value(F.get(F.try_element_at(claims, prop), 0)))
-
-    return let(F.col("claims"), lambda claims: F.transform(wanted, lambda prop: first_string(claims, prop)))
+    claims = F.expr(f"array({', '.join(f'claims.{prop}' for prop in props)})")
+    return F.transform(claims, lambda listed: as_string(claim_value(F.get(listed, 0))))
 
 
 def cited_authority() -> Column:
-    return as_string(first_value("P244"))
+    return as_string(first_value(AUTHORITY))
 
 
 def entity_class() -> Column:
     """The id of what the entity is an instance of."""
-    return as_string(first_value("P31", "id"))
+    return as_string(first_value(INSTANCE_OF, "id"))
 
 
 def coordinate(axis: str) -> Column:
     """The entity's "latitude" or "longitude" in degrees."""
-    return as_number(first_value("P625", axis), "double")
+    return as_number(first_value(LOCATION, axis), "double")
 
 
 def _year(prop: str) -> Column:
@@ -113,8 +134,8 @@ def _year(prop: str) -> Column:
 
 
 def birth_year() -> Column:
-    return _year("P569")
+    return _year(BIRTH)
 
 
 def death_year() -> Column:
-    return _year("P570")
+    return _year(DEATH)

@@ -57,9 +57,10 @@ def _profile(names: Column, birth: Column, death: Column, kind: Column) -> Colum
 
 def item_profiles(lines: DataFrame) -> DataFrame:
     """``wd``, ``cited_id`` and the ``item`` profile of each current item."""
+    claims = entities.claim_values(entities.AUTHORITY, entities.BIRTH, entities.DEATH, entities.INSTANCE_OF)
     items = current_items(
         lines,
-        ["labels", "aliases", "sitelinks", "claims"],
+        entities.ALL_NAMES | claims,
         cited_id=entities.cited_authority(),
         names=entities.all_names(),
         birth=entities.birth_year(),

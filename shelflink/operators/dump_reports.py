@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import first_where, let, map_present
-from shelflink.functions.entities import as_string, cited_authority, claim_value
+from shelflink.functions.entities import ALL_CLAIMS, as_string, cited_authority, claim_value
 from shelflink.functions.links import lc_ids
 from shelflink.operators.fields import authority_uses
 from shelflink.operators.joins import lookup_join
@@ -23,7 +23,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnotnull("wd"), "other_entity")
         .otherwise("broken")
     )
-    classified = parse_lines(lines).withColumn("kind", kind)
+    classified = parse_lines(lines, members={}).withColumn("kind", kind)
     return classified.withColumn("line_text", F.when(F.col("kind") == "broken", F.col("line_text")))
 
 
@@ -73,7 +73,7 @@ def first_claim_conflicts(lines: DataFrame, registry: DataFrame) -> DataFrame:
         lambda entry: let(F.transform(entry["value"], ranked), lambda claims: verdict(entry["key"], claims)),
     )
     conflicts = F.filter(verdicts, lambda row: ~row["taken_value"].eqNullSafe(row["best_value"]))
-    return current_items(lines, ["claims"], conflicts=conflicts).select("wd", F.inline("conflicts"))
+    return current_items(lines, ALL_CLAIMS, conflicts=conflicts).select("wd", F.inline("conflicts"))
 
 
 def candidate_sources(lines: DataFrame, registry: DataFrame, records: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def candidate_sources(lines: DataFrame, registry: DataFrame, records: DataFrame)
         return F.when(~_is_registered(entry["key"], registry) & is_identifier, F.lower(entry["key"]))
 
     props = F.array_distinct(map_present(F.map_entries("claims"), offered))
-    items = current_items(lines, ["claims"], lc_id=cited_authority(), props=props)
+    items = current_items(lines, ALL_CLAIMS, lc_id=cited_authority(), props=props)
     offers = materialize(items.select("lc_id", F.explode("props").alias("prop")).groupBy("lc_id", "prop").count())
     reach = (
         lookup_join(authority_uses(records, "bib_id"), offers.drop("count"), "lc_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import first_of_each, first_where, let, literal, once
-from shelflink.functions.entities import article_title, first_strings
+from shelflink.functions.entities import ARTICLE, article_title, claim_values, first_strings
 from shelflink.functions.links import host_key, is_web_address, source_link
 from shelflink.operators.joins import spread
 from shelflink.operators.ranking import top_per_group
@@ -14,7 +14,8 @@ from shelflink.schemas import LC_ID, LOOKUP_COLUMNS, PROPERTY_COLUMNS, VIAF_ID
 from shelflink.sources.dump import current_items, parse_items
 from shelflink.sources.tables import settings_rows
 
-_MEMBERS = ("sitelinks", "claims")
+_PROPERTIES = [name.upper() for name in PROPERTY_COLUMNS]
+_MEMBERS = ARTICLE | claim_values(*_PROPERTIES)
 
 
 def row_values() -> Column:
@@ -25,8 +26,7 @@ def row_values() -> Column:
 @cache
 def _identifiers() -> Column:
     """An item's values for the lookup columns after ``wd``. Nothing fills ``lcnum``."""
-    properties = first_strings([name.upper() for name in PROPERTY_COLUMNS])
-    return F.concat(F.array(article_title(), F.lit(None)), properties)
+    return F.concat(F.array(article_title(), F.lit(None)), first_strings(_PROPERTIES))
 
 
 def _as_columns(items: DataFrame, *keep: str) -> DataFrame:

@@ -18,7 +18,7 @@ def knowledge_cards(records: DataFrame, lookup: DataFrame, registry: DataFrame,
     chosen = chosen_rows(lookup).select("lc_id", "wd", article["url"].alias("article_url"))
     facts = current_items(
         lines,
-        ["labels", "descriptions", "claims"],
+        entities.ENGLISH_TERMS | entities.claim_values(entities.BIRTH, entities.DEATH),
         label_en=entities.english("labels"),
         description_en=entities.english("descriptions"),
         birth_year=entities.birth_year(),
@@ -31,7 +31,8 @@ def knowledge_cards(records: DataFrame, lookup: DataFrame, registry: DataFrame,
 def located_places(records: DataFrame, lookup: DataFrame, lines: DataFrame) -> DataFrame:
     """``lc_id``, ``n_records`` and ``point`` of the place headings (651) whose entity has valid coordinates."""
     axes = {axis: entities.coordinate(axis) for axis in ("latitude", "longitude")}
-    points = current_items(lines, ["claims"], **axes).where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    items = current_items(lines, entities.claim_values(entities.LOCATION), **axes)
+    points = items.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
     usage = authority_usage(records, datafields=marc.fields_tagged("651"))
     places = usage.join(chosen_rows(lookup).select("lc_id", "wd"), "lc_id")
     return lookup_join(places, points, "wd").select("lc_id", "n_records", F.struct(*axes).alias("point"))

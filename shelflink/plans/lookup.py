@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import count_where
-from shelflink.functions.entities import article_title
+from shelflink.functions.entities import ARTICLE, article_title
 from shelflink.operators import dump_reports, lookup, matching
 from shelflink.schemas import LC_ID, TABLES, VIAF_ID
 from shelflink.sources.dump import is_item, parse_lines, read_dump
@@ -27,7 +27,7 @@ def build_lookup(spark: SparkSession, dump_dir: str, out_dir: str | None = None)
 
 def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entities of the dump line by line: id, revision, whether it is an item, and its article."""
-    entities = parse_lines(Tables(spark, data_dir).dump_lines, ["sitelinks"]).where(F.isnotnull("wd"))
+    entities = parse_lines(Tables(spark, data_dir).dump_lines, ARTICLE).where(F.isnotnull("wd"))
     return entities.select(
         "line_no", "wd", "lastrevid", is_item(F.col("wd")).alias("is_item"), article_title().alias("wp")
     )

@@ -1,12 +1,10 @@
 """The entity dump: JSON arrays with one entity per line, in one or more gzipped text files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import once
-from shelflink.functions.entities import as_number, as_string, parse_entity, typed_member
+from shelflink.functions.entities import IDENTITY, Members, as_number, as_string, parse_entity
 from shelflink.operators.joins import lookup_join
 from shelflink.storage.scratch import materialize
 
@@ -39,18 +37,18 @@ def is_item(entity_id: Column) -> Column:
     return entity_id.contains("Q")
 
 
-def parse_lines(lines: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, members: Members) -> DataFrame:
     """Add ``wd`` (the entity's id, null if the line holds none), ``lastrevid`` and the named members."""
-    parsed, entity = parse_entity(F.col("line_text"), ["id", "lastrevid", *members]), F.col("entity")
+    parsed, entity = parse_entity(F.col("line_text"), IDENTITY | members), F.col("entity")
     return lines.withColumn("entity", once(parsed)).select(
         *lines.columns,
         as_string(entity["id"]).alias("wd"),
         as_number(entity["lastrevid"], "bigint").alias("lastrevid"),
-        *(typed_member(entity, name) for name in members),
+        *(entity[name].alias(name) for name in members),
     )
 
 
-def parse_items(lines: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+def parse_items(lines: DataFrame, members: Members) -> DataFrame:
     """The parsed lines that hold an item, in whatever revision."""
     return parse_lines(lines, members).where(is_item(F.col("wd")))
 
@@ -60,7 +58,7 @@ def revision_order() -> Column:
     return F.struct("lastrevid", "line_no")
 
 
-def current_items(lines: DataFrame, members: Sequence[str], **columns: Column) -> DataFrame:
+def current_items(lines: DataFrame, members: Members, **columns: Column) -> DataFrame:
     """``wd`` and ``columns`` of the newest revision of each item.
 
     The columns are worked out from the members first, so that only they are shuffled.

@@ -1,10 +1,13 @@
 """Reading and writing files. The damaged and hostile documents here are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark import TaskContext
 
 from shelflink.functions.marc import record_text
 from shelflink.functions.text import safe_file_name
+from shelflink.operators.lookup import lookup_rows
 from shelflink.sinks.archives import write_archives
 from shelflink.sinks.files import write_files
 from shelflink.sinks.lists import write_id_list
@@ -13,7 +16,7 @@ from shelflink.sinks.triples import write_ntriples
 from shelflink.sources.dump import read_dump
 from shelflink.sources.marcxml import parse_marcxml
 from shelflink.sources.tables import MAX_SETTINGS_ROWS, Tables, settings_rows
-from tests.support import made_up
+from tests.support import by_hand, made_up
 from tests.support.by_hand import grouped
 from tests.support.results import archived_texts, assert_rows, listed, rows, texts
 
@@ -84,6 +87,25 @@ def test_dump_lines_are_numbered_through_splits_and_files(spark, tmp_path):
     assert_rows(lines, [(number, f"line {number}") for number in range(900)])
 
 
+def test_damaged_and_misshapen_entities_are_read_as_a_strict_json_parser_reads_them(spark):
+    claims = {
+        "P244": [made_up.claim("n1")],
+        "P9": [made_up.claim({"a": [1.5, None, True]})],
+        "P214": [made_up.claim("7")],
+    }
+    sound = json.dumps({"id": "Q1", "sitelinks": {"enwiki": {"title": "é"}}, "claims": claims}, separators=",:") + ","
+    lines = [sound[:at] + patch for at in range(len(sound)) for patch in ("", ",", "}", sound[at + 1 :])]
+    lines += [sound[:at] + noise + sound[at:] for at in range(len(sound)) for noise in '{}[],"0 \t']
+    for shape in ("", "text", 5, None, [], {}, [[]], [None]):
+        misfits = [shape, [shape], [{"mainsnak": shape}], [{"mainsnak": {"datavalue": shape}}]]
+        lines += [json.dumps({"id": "Q2", "sitelinks": shape, "claims": claims | {"P244": odd}}) for odd in misfits]
+
+    entities = {number: by_hand.read_entity(line) for number, line in enumerate(lines)}
+    items = {number: entity for number, entity in entities.items() if entity and "Q" in entity["id"]}
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line_text string")
+    assert_rows(lookup_rows(table), [(number, *by_hand.lookup_row(item).values()) for number, item in items.items()])
+
+
 def test_file_names_from_data_are_distinct_and_harmless(spark):
     names = ["../up", "_hidden", ".hidden", "%2Ehidden", "a b", "a+b", "a/b", "*", "c:d", "é" * 99, "é" * 100]
     table = spark.createDataFrame([(name,) for name in names], "name string")
