@@ -18,6 +18,7 @@ _STRICT_JSON = {
 }
 _VALUE = "datavalue: struct<value: variant>"
 
+# The properties of the fact base that jobs give a meaning of their own.
 AUTHORITY = "P244"
 INSTANCE_OF = "P31"
 BIRTH = "P569"

@@ -92,9 +92,7 @@ def reenhance_affected_records(spark: SparkSession, data_dir: str, out_dir: str
         lambda: store.replace(baseline),
     )
     digest = F.sha2(record_text(), 256)
-    stored = store.matching(affected).select(
-        "bib_id", F.col("n_after").alias("n_links_old"), digest.alias("old_digest")
-    )
+    stored = store.matching(affected).select("bib_id", F.expr("n_after AS n_links_old"), digest.alias("old_digest"))
     updates = materialize(enhanced(affected, new_links).join(stored, "bib_id").where(digest != F.col("old_digest")))
     store.upsert(updates.select(*baseline.columns))
     return updates.select("bib_id", "n_links_old", F.col("n_after").alias("n_links_new"), record_text())

@@ -14,8 +14,8 @@ _log = logging.getLogger(__name__)
 # Rules and sources are edited by hand. A table beyond this size is a mistake, not a configuration.
 MAX_SETTINGS_ROWS = 10_000
 
-# Spark makes no split smaller than 4 MiB, so tables below that size per core leave cores idle.
-_SPLIT_BYTES = 4 << 20
+# Spark makes no split smaller than 4 MiB, so a table below this size is read by very few tasks.
+_SMALL_TABLE_BYTES = 16 << 20
 # The least compressed input that is worth a task of its own.
 _TASK_BYTES = 48 << 10
 
@@ -61,7 +61,7 @@ class Tables:
         rows = scan if stream is None else stream
         cores = self._spark.sparkContext.defaultParallelism
         size = SharedPath(self._spark, self._path(name)).size()
-        if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES // 2 and len(scan.inputFiles()) < cores:
+        if 2 * _TASK_BYTES <= size < _SMALL_TABLE_BYTES and len(scan.inputFiles()) < cores:
             return rows.repartition(min(cores, size // _TASK_BYTES), rows.columns[0])
         return rows
 
