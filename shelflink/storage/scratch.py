@@ -75,3 +75,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns, and gives the planner a true size to decide broadcasts by.
     """
     return write_table(rows, scratch_path(rows.sparkSession))
+
+
+class Passes:
+    """The state of a loop as written tables, of which only the latest is kept, in the scope where the loop began."""
+
+    def __init__(self):
+        self._scope = _scope.get()
+        self._folder: TemporaryFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then remove the table of the pass before, which must not be read again."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, self._scope.path) if self._scope else _temporary_folder(spark)
+        table = write_table(rows, f"{folder.path}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return table
