@@ -54,10 +54,8 @@ def with_fields(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
     return packed.withColumns({name: F.col(holder)[name] for name in names})
 
 
-def with_text_columns(
-    docs: DataFrame, compute: Callable[[Texts], Columns], schema: pa.Schema, chunk_bytes: int = 1 << 20
-) -> DataFrame:
-    """Add columns that depend on each row's ``text`` alone. No other column leaves the JVM, and nothing is shuffled."""
+def text_function(compute: Callable[[Texts], Columns], schema: pa.Schema, chunk_bytes: int = 1 << 20) -> Column:
+    """A struct that depends on each row's ``text`` alone. No other column leaves the JVM, and nothing is shuffled."""
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
@@ -65,8 +63,7 @@ def with_text_columns(
                 yield batch_of(compute(Texts.of(column[rows])), schema).to_struct_array()
 
     # Spark would run a deterministic function once more for each filter on its result.
-    function = F.arrow_udf(run, from_arrow_schema(schema)).asNondeterministic()
-    return with_fields(docs, function(F.col("text").cast("string")), schema.names)
+    return F.arrow_udf(run, from_arrow_schema(schema)).asNondeterministic()(F.col("text").cast("string"))
 
 
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:

@@ -3,24 +3,90 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.llm.chats import format_chats
+from shelflink.llm.cuts import Cuts
+from shelflink.llm.decontamination import find_leaks, split_items
+from shelflink.llm.lm_scoring import score_documents
+from shelflink.llm.near_dedup import near_duplicate_classes
+from shelflink.llm.pieces import PieceModel, encode_documents
+from shelflink.llm.quality_classifier import fit_quality_classifier, with_evidence
+from shelflink.llm.quality_rules import fit_quality_rules, with_rule_statistics
+from shelflink.llm.sentence_spans import repeated_sentences
 from shelflink.llm.suffix_dedup import repeated_bytes
 from shelflink.llm.tables import read_table
+from shelflink.llm.warc_reader import list_captures, read_warc
+from shelflink.llm.warc_writer import write_warc
+from shelflink.storage.scratch import materialize, scratch_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _cut_summary(report: DataFrame) -> DataFrame:
-    return report.select(
-        "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("removed_spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-    )
+def _summary(cuts: Cuts) -> DataFrame:
+    n_spans, digest = F.size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cuts.report().select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule statistics of each document, and whether the fixed limits and the isolation forest keep it."""
+    statistics = materialize(with_rule_statistics(_documents(spark, data_dir)).drop("text"))
+    rules = fit_quality_rules(statistics, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rules.judge(statistics).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings that also start in an earlier document are removed."""
-    return _cut_summary(repeated_bytes(_documents(spark, data_dir), min_bytes=50).report())
+    return _summary(repeated_bytes(_documents(spark, data_dir), min_bytes=50))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, and which."""
+    found = find_leaks(_documents(spark, data_dir), split_items(read_table(spark, data_dir, "benchmark")))
+    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_leaks", "leaks")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(_documents(spark, data_dir), held_out).drop("text")
+
+
+def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated span of sentences is kept only where it first occurs."""
+    return _summary(repeated_sentences(_documents(spark, data_dir)))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, by links between sets of three-word shingles with a similarity of 0.85 or more."""
+    classes = near_duplicate_classes(_documents(spark, data_dir), n_words=3, threshold=0.85)
+    return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "component_size")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of each document, and digests of its ids and of the text that they decode to."""
+    return encode_documents(_documents(spark, data_dir), PieceModel.load(), decode_again=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files in the shared folder, and list the captures that are read back from them."""
+    folder = scratch_path(spark)
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return list_captures(read_warc(spark, folder))
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other one continues, as ChatML."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a scorer trained on nothing but the votes of heuristics."""
+    evidence = materialize(with_evidence(_documents(spark, data_dir)).select("doc_id", "votes", "features"))
+    return fit_quality_classifier(evidence).score(evidence).select("doc_id", "quality_score", "kept", "weak_label")

@@ -33,6 +33,11 @@ def continues_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) == 0x80
 
 
+def hash_values(column: pa.Array, normalize: Callable[[bytes], bytes] = bytes) -> np.ndarray:
+    """A 64-bit hash of the normal form of each value of a binary column."""
+    return np.fromiter(map(xxh3_64_intdigest, map(normalize, column.to_numpy(False))), np.uint64, len(column))
+
+
 @dataclass(frozen=True)
 class Texts:
     """Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -107,4 +112,4 @@ class Words:
     def hashes(self, normalize: Callable[[bytes], bytes] = bytes) -> np.ndarray:
         """A 64-bit hash of the normal form of each word."""
         distinct, codes = self.coded()
-        return np.fromiter(map(xxh3_64_intdigest, map(normalize, distinct.to_numpy(False))), np.uint64)[codes]
+        return hash_values(distinct, normalize)[codes]
