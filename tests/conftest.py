@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from shelflink.session import session_builder
 from tests.support import made_up
-from tests.support.dataset import Dataset
+from tests.support.dataset import Dataset, sample_folder
 
 
 def pytest_addoption(parser):
@@ -48,7 +45,7 @@ def data(request, spark, tmp_path_factory):
     if name.startswith("made-up-"):
         tables = made_up.odd_tables(seed=int(name.removeprefix("made-up-")))
         return Dataset(made_up.write_tables(tmp_path_factory.mktemp(name), **tables))
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return Dataset(sample_folder(name))
 
 
 @pytest.fixture

@@ -1,12 +1,21 @@
 """A data folder read into plain Python, with the brute-force results that several tests need."""
 
+import os
 from functools import cached_property
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tests.support import by_hand
 
 
+def sample_folder(name: str) -> Path:
+    """One of the folders of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 class Dataset:
     def __init__(self, folder):
         self.folder = str(folder)
