@@ -57,7 +57,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 def _defused(text: Column) -> Column:
     """With a zero-width space in anything that looks like a marker, so that content cannot pose as another turn."""
-    return F.replace(text, F.lit("<|"), F.lit("<​|"))
+    return F.replace(text, F.lit("<|"), F.lit("<\u200b|"))
 
 
 def render(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:

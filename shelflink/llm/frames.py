@@ -1,6 +1,7 @@
 """The bridge between DataFrames and the NumPy code that tasks run on a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ Columns = Mapping[str, object]
 # What a row counts for besides its text, so that a bound on bytes also bounds the number of rows.
 ROW_BYTES = 256
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_stretches(column: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive rows with at most ``size`` bytes between them, or else a single row."""
@@ -69,3 +72,14 @@ def text_function(compute: Callable[[Texts], Columns], schema: pa.Schema, chunk_
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
     """Enough hash buckets to keep each near ``per_bucket``, and to give every shuffle partition some work."""
     return max(-(-amount // per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes a step's shuffle files when its table is written, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

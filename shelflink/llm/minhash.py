@@ -89,10 +89,10 @@ class MinHash:
         matrix = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
         return lambda one, others: (matrix[others] == matrix[one]).sum(axis=1, dtype=np.uint16) >= self.min_agreement
 
-    def compare_sets(self, sets: list[bytes]) -> Comparison:
+    def compare_sets(self, sets: list[np.ndarray]) -> Comparison:
         """Link what does reach the threshold, by counting shared shingles and comparing integers."""
-        sizes = np.array([len(shingles) // 8 for shingles in sets])
-        codes, distinct = pd.factorize(np.frombuffer(b"".join(sets), np.uint64))
+        sizes = np.array([len(shingles) for shingles in sets])
+        codes, distinct = pd.factorize(np.concatenate(sets))
         offsets, marked = offsets_of(sizes), np.zeros(len(distinct), bool)
         ratio = Fraction(str(self.threshold)).limit_denominator()
 

@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets become one node, however many they are.
 2. Nodes that share a band and whose signatures agree well enough are joined into *neighborhoods*.
-3. The full sets of each neighborhood are fetched and compared; the components of those links are the classes.
+3. The texts of each neighborhood are fetched and their full sets compared. The components of these links are the
+   classes.
 
 Both comparisons emit spanning links and not pairs, and both split a group of any size over tasks.
 """
@@ -12,14 +13,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelflink.llm.arrays import lists
 from shelflink.llm.components import connected_components, spanning_links
-from shelflink.llm.frames import ROW_BYTES, Columns
-from shelflink.llm.minhash import MinHash, shingle_sets
+from shelflink.llm.frames import ROW_BYTES, Columns, freeing_shuffles
+from shelflink.llm.minhash import Comparison, MinHash, shingle_sets
 from shelflink.llm.shards import KEEP, Shard, Shards
 from shelflink.llm.texts import Texts
 from shelflink.operators.joins import lookup_join
@@ -35,7 +37,7 @@ _SKETCHES = pa.schema(
     {name: pa.int64() for name in ("row", "doc_id", "n_shingles")}
     | {"digest": pa.binary(), "signature": pa.binary(), "bands": pa.list_(pa.int64())}
 )
-_SETS = pa.schema({"node": pa.int64(), "item": pa.binary()})
+_TEXTS = pa.schema({"node": pa.int64(), "item": pa.binary()})
 _CLASSES = pa.schema(
     {"n_shingles": pa.int64(), "component_id": pa.int64(), "component_size": pa.int64(), "kept": pa.bool_()}
 )
@@ -58,10 +60,16 @@ def _sketch(minhash: MinHash, n_words: int, shard: Shard) -> Iterator[Columns]:
     }
 
 
-def _fetch_sets(n_words: int, shard: Shard, wanted: pa.Table) -> Iterator[Columns]:
+def _fetch_texts(shard: Shard, wanted: pa.Table) -> Iterator[Columns]:
+    """A compressed text is a third the size of its set of hashes, so that is what travels."""
     nodes = wanted["node"].to_numpy()
-    texts = Texts.of(shard.texts.column().take(nodes - (shard.number << _PLACE_BITS)))
-    yield {"node": nodes, "item": [shingles.tobytes() for shingles in shingle_sets(texts, n_words)]}
+    texts = shard.texts.column().take(nodes - (shard.number << _PLACE_BITS)).to_pylist()
+    yield {"node": nodes, "item": list(map(zstandard.ZstdCompressor().compress, texts))}
+
+
+def _compare_texts(minhash: MinHash, n_words: int, items: list[bytes]) -> Comparison:
+    texts = Texts.of(pa.array(map(zstandard.decompress, items), pa.large_binary()))
+    return minhash.compare_sets(shingle_sets(texts, n_words))
 
 
 def _neighborhoods(nodes: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
@@ -87,10 +95,12 @@ def _classify(shards: Shards, n_words: int, minhash: MinHash, block_size: int) -
     copies = materialize(copies.select("row", "node"))
     nodes = linkable.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
 
-    members = _neighborhoods(nodes, minhash, block_size)
-    wanted = members.select(F.shiftright("node", _PLACE_BITS).alias("shard"), "node")
-    sets = materialize(shards.map_with(wanted, partial(_fetch_sets, n_words), _SETS))
-    components = connected_components(spanning_links(members, sets, minhash.compare_sets, block_size))
+    with freeing_shuffles(nodes.sparkSession):
+        members = _neighborhoods(nodes, minhash, block_size)
+        wanted = members.select(F.shiftright("node", _PLACE_BITS).alias("shard"), "node")
+        texts = materialize(shards.map_with(wanted, _fetch_texts, _TEXTS))
+        comparer = partial(_compare_texts, minhash, n_words)
+        components = connected_components(spanning_links(members, texts, comparer, block_size))
 
     rows = sketches.join(copies, "row", "left").selectExpr("row", "doc_id", "n_shingles", "coalesce(node, row) AS node")
     rows = lookup_join(rows, components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelflink.llm.arrays import lists, offsets_of, ranges, stretches, sum_by
+from shelflink.llm.arrays import lists, offsets_of, stretches, sum_by
 from shelflink.llm.frames import Columns, text_function, with_fields
 from shelflink.llm.piece_merging import Merges
 from shelflink.llm.texts import Texts, continues_character
@@ -142,7 +142,7 @@ def _valid_strings(column: pa.Array) -> pa.Array:
     except pa.ArrowInvalid:
         parts = (value.split(_INTERRUPTION) for value in column.to_pylist())
         escaped = ("".join(part.decode(errors="surrogateescape") for part in value) for value in parts)
-        return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped], pa.string())
+        return pa.array([_STRAY_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
 
 
 def _encoded(model: PieceModel, add_end: bool, decode_again: bool, texts: Texts) -> Columns:

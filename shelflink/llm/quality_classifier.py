@@ -35,7 +35,7 @@ _SCORES = pa.schema({"weak_label": pa.float64(), "quality_score": pa.float64(),
 def _character_kinds(data: np.ndarray) -> np.ndarray:
     """Letters become ``a`` or ``A`` and digits ``0``; punctuation stays as it is."""
     kinds = [between(data, "a", "z") | (data >= 0x80), between(data, "A", "Z"), between(data, "0", "9")]
-    return np.select(kinds, list(b"aA0"), data).astype(np.uint64)
+    return np.select(kinds, np.frombuffer(b"aA0", np.uint8), data).astype(np.uint64)
 
 
 def _hashed_features(texts: Texts) -> pa.Array:

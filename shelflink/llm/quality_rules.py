@@ -18,17 +18,17 @@ from shelflink.operators.joins import lookup_join
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A count, what it is a share of, and the share that ordinary prose can have. The forest sees only the excess.
-_TOLERATED_SHARES = [
-    ("n_symbols", "n_words", 0.1),
-    ("n_marks", "n_words", 0.3),
-    ("n_echo_words", "n_words", 0.1),
-    ("n_dup_lines", "n_lines", 0.3),
-    ("n_capitals", "word_chars", 0.2),
-    ("n_digits", "word_chars", 0.2),
+# A count, what it is divided by, and the range of that ratio in ordinary prose. The forest sees how far a ratio lies
+# outside its range; it would otherwise isolate harmless rarities, such as a few digits, as readily as junk.
+_ORDINARY_RATIOS = [
+    ("word_chars", "n_words", 3, 10),
+    ("n_symbols", "n_words", 0, 0.1),
+    ("n_marks", "n_words", 0, 0.4),
+    ("n_echo_words", "n_words", 0, 0.1),
+    ("n_dup_lines", "n_lines", 0, 0.5),
+    ("n_capitals", "word_chars", 0, 0.3),
+    ("n_digits", "word_chars", 0, 0.3),
 ]
-# Mean word lengths are put on the scale of the shares as a share of this.
-_LONGEST_MEAN_WORD = 20
 # Scores are rounded to this many digits, which bounds the histogram that the threshold is chosen from.
 _SCORE_DIGITS = 4
 
@@ -42,12 +42,9 @@ def _fails_base(counts: Counts | DataFrame):
 
 
 def _features(counts: Counts) -> np.ndarray:
-    def share(part: str, whole: str) -> np.ndarray:
-        return counts[part] / np.maximum(counts[whole], 1)
-
-    excesses = [share(part, whole) - tolerated for part, whole, tolerated in _TOLERATED_SHARES]
-    usage = [share("word_chars", "n_words") / _LONGEST_MEAN_WORD, share("n_new_pairs", "n_words")]
-    return np.clip(np.column_stack(excesses + usage), 0, 1)
+    parts, wholes, lows, highs = zip(*_ORDINARY_RATIOS)
+    ratios = np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in zip(parts, wholes)])
+    return np.clip(ratios - np.clip(ratios, lows, highs), -1, 1)
 
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ where a record starts. The true records are exactly those on the chain of succes
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,9 @@ def _rows(batches: Batches) -> Iterator[tuple]:
 
 
 @contextmanager
-def _open(uri: str, start: int, end: int) -> Iterator[Read]:
+def _open(listed_path: str, start: int, end: int) -> Iterator[Read]:
     """Random access to a file, with the bytes from ``start`` to ``end`` fetched in one request."""
-    filesystem, path = arrow_filesystem(uri)
+    filesystem, path = arrow_filesystem(quote(listed_path, safe=":/@"))
     with filesystem.open_input_file(path) as file:
         length = file.size()
 

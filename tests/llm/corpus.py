@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 DOCS = "doc_id long, text string"
 
 ODD_ROWS = [
@@ -81,3 +83,7 @@ def with_clashing_columns(frame, names: list[str]):
 
 def assert_extras_survive(frame):
     assert {tuple(row) for row in frame.select("_0", "shard", "bucket", "count", "`a.b c`").collect()} == {("extra",) * 5}
+
+
+def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
