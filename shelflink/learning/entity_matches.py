@@ -1,8 +1,7 @@
 """Proposing entities for authorities, learned from the entities that already cite one.
 
-Both sides meet in blocks: a normalized name, alone or with a birth year, a death year or a class. Each block
-of items is reduced to its size and one member before the join, so namesakes never multiply. The members of
-a block are alike in all that its key says, and its size tells the model how much of a guess that member is.
+Both sides meet in blocks of a normalized name, and every authority is compared with every distinct profile in its
+blocks. Only items that are alike in all that is compared are merged, so the ids never decide who is scored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from shelflink.functions import entities
 from shelflink.functions.arrays import map_present, or_empty
 from shelflink.functions.text import words
 from shelflink.learning.training import fit_log_odds, probability
-from shelflink.operators.joins import lookup_join, spread
+from shelflink.operators.joins import lookup_join, salted_join, spread
 from shelflink.operators.ranking import top_per_group
 from shelflink.sources.dump import current_items
 from shelflink.storage.scratch import materialize
@@ -93,57 +92,58 @@ def _authority_profiles(authorities: DataFrame, training: DataFrame) -> DataFram
     )
 
 
-def _in_blocks(rows: DataFrame, profile: Column, is_undated: Column) -> DataFrame:
-    """Repeat each row for every ``block`` that it falls into. Sorted letters forgive swapped characters."""
+def _blocks(profile: str) -> Column:
+    """A row for each ``block`` that a profile falls into. Sorted letters forgive swapped characters."""
+    full_names, short_names = F.col(profile)["full_names"], F.col(profile)["short_names"]
     letters = F.transform(
-        profile["short_names"], lambda name: F.array_join(F.sort_array(F.split(F.replace(name, F.lit(" ")), "")), "")
+        short_names, lambda name: F.array_join(F.sort_array(F.split(F.replace(name, F.lit(" ")), "")), "")
     )
-    names = F.array_union(F.concat(profile["full_names"], profile["short_names"]), letters)
-    facets = F.array(
-        F.lit("any"),
-        F.when(is_undated, "undated"),
-        *(F.concat(F.lit(f"{member} "), profile[member].cast("string")) for member in ("birth", "death", "class")),
-    )
-    exploded = rows.withColumn("name", F.explode(names)).withColumn("facet", F.explode(facets))
-    return exploded.where(F.isnotnull("facet")).select(*rows.columns, F.xxhash64("name", "facet").alias("block"))
+    return F.explode(F.array_union(F.concat(full_names, short_names), letters)).alias("block")
 
 
-def _candidates(authorities: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs to score. A paired authority chooses among all items, to teach; the others among free items."""
-    item, authority = F.col("item"), F.col("authority")
-    free_item = F.when(F.col("is_free"), F.col("wd"))
-    blocks = (
-        _in_blocks(items, item, item["birth"].isNull() & item["death"].isNull())
-        .groupBy("block")
-        .agg(
+def _candidates(authorities: DataFrame, items: DataFrame, training: DataFrame) -> DataFrame:
+    """For each authority, one row per way in which items compare with it, with the ``crowding`` of those items.
+
+    A paired authority chooses among all items, to teach; the others among the items without a training pair.
+    ``is_sole`` says that all of a row's items have one profile, and ``wd`` is then the first of them.
+    """
+    marked = items.join(training.selectExpr("wd", "lc_id AS taught_id"), "wd", "left")
+    free_item = F.when(F.isnull("taught_id"), F.col("wd"))
+    profiles = materialize(
+        marked.groupBy("item").agg(
+            F.min("wd").alias("profile_id"),
+            F.min_by("taught_id", "wd").alias("taught_id"),
             F.struct(F.min("wd").alias("wd"), F.count("*").alias("size")).alias("all"),
             F.struct(F.min(free_item).alias("wd"), F.count(free_item).alias("size")).alias("free"),
         )
     )
-    # An item without dates may belong to any authority.
-    wanted = _in_blocks(authorities, authority, F.lit(True)).drop("authority")
-    pairs = (
-        lookup_join(wanted, blocks.hint("merge"), "block")
-        .select("lc_id", F.when(F.col("is_paired"), F.col("all")).otherwise(F.col("free")).alias("choice"))
-        .where("choice.size > 0")
-        .groupBy("lc_id", "choice.wd")
-        .agg(F.log(F.min("choice.size")).alias("crowding"))
-    )
+    wanted, offered = authorities.select("lc_id", _blocks("authority")), profiles.select("profile_id", _blocks("item"))
+    pairs = salted_join(wanted, materialize(offered), "block", allow_broadcast=False).drop("block").distinct()
+
+    item, authority = F.col("item"), F.col("authority")
 
     def agreement(member: str) -> Column:
         """1 if both sides give the same, -1 if they differ, and 0 if one of them does not say."""
         same = item[member] == authority[member]
         return F.when(same, 1).when(~same, -1).otherwise(0).alias(f"{member}_agreement")
 
-    return lookup_join(pairs.join(authorities, "lc_id"), items, "wd").select(
-        "lc_id",
-        "wd",
-        "is_paired",
-        "crowding",
-        F.arrays_overlap(item["short_names"], authority["short_names"]).alias("same_name"),
-        F.arrays_overlap(item["full_names"], authority["full_names"]).alias("same_full_name"),
-        *(agreement(member) for member in ("birth", "death", "class")),
-        F.when(F.col("is_paired"), F.equal_null("cited_id", "lc_id")).alias("label"),
+    return (
+        lookup_join(lookup_join(pairs, authorities, "lc_id"), profiles, "profile_id")
+        .withColumn("choice", F.when(F.col("is_paired"), F.col("all")).otherwise(F.col("free")))
+        .where("choice.size > 0")
+        .groupBy(
+            "lc_id",
+            "is_paired",
+            F.arrays_overlap(item["short_names"], authority["short_names"]).alias("same_name"),
+            F.arrays_overlap(item["full_names"], authority["full_names"]).alias("same_full_name"),
+            *(agreement(member) for member in ("birth", "death", "class")),
+        )
+        .agg(
+            F.log(F.sum("choice.size")).alias("crowding"),
+            (F.count("*") == 1).alias("is_sole"),
+            F.min("choice.wd").alias("wd"),
+            F.equal_null(F.min_by("taught_id", F.xxhash64("item")), "lc_id").alias("label"),
+        )
     )
 
 
@@ -159,12 +159,12 @@ def propose(authorities: DataFrame, items: DataFrame) -> DataFrame:
     """``wd`` and ``score`` for each authority without a training pair; null unless both prefer each other."""
     training = known_pairs(authorities, items).where(~_is_held_out("lc_id"))
     profiles = materialize(_authority_profiles(authorities, training))
-    taken = training.select("wd", F.lit(False).alias("is_free"))
-    candidates = materialize(_candidates(profiles, items.join(taken, "wd", "left").fillna({"is_free": True})))
+    candidates = materialize(_candidates(profiles, items, training))
 
     score = probability(fit_log_odds(candidates.where("is_paired"), _FEATURES))
-    scored = candidates.where("NOT is_paired").select("lc_id", "wd", score.alias("score"))
-    proposals = _clear_best(_clear_best(scored.where(F.col("score") >= MIN_SCORE), "lc_id"), "wd")
+    scored = candidates.where("NOT is_paired").select("lc_id", "wd", "is_sole", score.alias("score"))
+    choices = _clear_best(scored.where(F.col("score") >= MIN_SCORE), "lc_id").where("is_sole").drop("is_sole")
+    proposals = _clear_best(choices, "wd")
     return profiles.where("NOT is_paired").select("lc_id").join(proposals, "lc_id", "left")
 
 

@@ -1,28 +1,27 @@
 """Which of several authorities with the same wording a heading means.
 
 The evidence is the field's dates and its context: the title words and other authorities that each namesake
-has been seen with. Fields are never paired with all their namesakes. A field meets those that its context
-points to; the others differ only in whether their dates agree, so one stands in for each of these two kinds.
+has been seen with. A field meets every namesake that its context points to. The others have the same features
+but for whether their dates agree, so one stands in for each of these two kinds. Context never counts against a
+namesake, so a stand-in that has some is no worse than those it stands for.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import marc
-from shelflink.functions.arrays import or_empty
+from shelflink.functions.arrays import first_where, or_empty
 from shelflink.functions.description import descriptive_words
 from shelflink.functions.links import lc_ids
 from shelflink.learning.training import fit_log_odds, is_held_out, probability
 from shelflink.operators.authorities import HEADING_KEY, by_heading
 from shelflink.operators.fields import heading_fields
-from shelflink.operators.joins import lookup_join
+from shelflink.operators.joins import lookup_join, salted_join
+from shelflink.operators.ranking import top_per_group
 from shelflink.storage.scratch import materialize
 
 FIELD_KEY = ["bib_id", "field_pos"]
 
-# A cue speaks for a namesake only if the namesake has this share of the heading's fields with that cue.
-MIN_SHARE = 0.05
-
 # The features of a candidate, each with the weight that it has if there are too few answers to learn from.
 _FEATURES = {"same_dates": 4.0, "other_dates": -4.0, "both_undated": 0.5, "context": 1.0, "crowding": -1.0}
 
@@ -75,30 +74,30 @@ def _context_evidence(fields: DataFrame) -> DataFrame:
     seen = materialize(cues.where(F.isnotnull("taught")).groupBy(*key, F.col("taught").alias("candidate")).count())
     with_heading = seen.groupBy(*key).agg(F.sum("count").alias("n_with_heading"))
     anywhere = seen.groupBy("cue").agg(F.sum("count").alias("n_anywhere"))
-    profiles = lookup_join(lookup_join(seen, with_heading, key), anywhere, "cue").where(
-        F.col("count") >= MIN_SHARE * F.col("n_with_heading")
-    )
+    profiles = materialize(lookup_join(lookup_join(seen, with_heading, key), anywhere, "cue"))
     own_field = F.isnotnull("taught").cast("int")
     own_vote = F.equal_null("taught", "candidate").cast("int")
     share = (F.col("count") - own_vote) / (F.col("n_with_heading") - own_field + 1)
     vote = share / F.sqrt(F.col("n_anywhere") - own_field + 1)
-    votes = lookup_join(cues, profiles, key).where(F.col("count") > own_vote)
+    votes = salted_join(cues, profiles, key).where(F.col("count") > own_vote)
     return votes.select(*FIELD_KEY, "candidate", vote.alias("vote"))
 
 
 def _shortlists(fields: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per field and ``candidate`` worth scoring, with the features."""
     by_dates = candidates.groupBy(*HEADING_KEY, F.col("candidate_dates").alias("dates"))
-    stand_ins = lookup_join(
-        fields, by_dates.agg(F.min("candidate").alias("dated_alike")), [*HEADING_KEY, "dates"], "left"
-    )
-    defaults = stand_ins.select(
+    firsts = by_dates.agg(F.min("candidate").alias("dated_alike"))
+    # Of two namesakes with different dates, at least one has other dates than any field.
+    two = top_per_group(firsts, HEADING_KEY, ["dated_alike"], 2).groupBy(*HEADING_KEY)
+    two = two.agg(F.sort_array(F.collect_list(F.struct("dated_alike", "dates"))).alias("two"))
+    dated_otherwise = first_where("two", lambda other: other["dates"] != F.col("dates"))["dated_alike"]
+    defaults = lookup_join(lookup_join(fields, firsts, [*HEADING_KEY, "dates"], "left"), two, HEADING_KEY).select(
         *FIELD_KEY,
-        F.explode(F.array_compact(F.array("dated_alike", "smallest"))).alias("candidate"),
+        F.explode(F.array_compact(F.array("dated_alike", dated_otherwise))).alias("candidate"),
         F.lit(0.0).alias("vote"),
     )
     # Decimals add up to the same in any order, so ties fall the same way in every run.
-    context = F.sqrt(F.sum(F.col("vote").cast("decimal(8, 7)")))
+    context = F.sqrt(F.sum(F.col("vote").cast("decimal(18, 16)")))
     shortlists = (
         _context_evidence(fields).unionByName(defaults).groupBy(*FIELD_KEY, "candidate").agg(context.alias("context"))
     )
@@ -118,7 +117,7 @@ def predict(fields: DataFrame, candidates: DataFrame) -> DataFrame:
     """Train on the answers outside the held-out records; give each field its likeliest ``lc_id`` and ``score``."""
     shortlists = materialize(_shortlists(fields, candidates))
     training = shortlists.where(F.isnotnull("taught")).withColumn("label", F.col("taught") == F.col("candidate"))
-    score = probability(fit_log_odds(training, _FEATURES))
+    score = probability(fit_log_odds(training, _FEATURES, never_negative=["context"]))
     best = F.min(F.struct((-score).alias("doubt"), F.col("candidate").alias("lc_id"), score.alias("score")))
     chosen = shortlists.groupBy(*FIELD_KEY, "n_candidates").agg(best.alias("best"))
     return chosen.select(*FIELD_KEY, "n_candidates", "best.lc_id", "best.score")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.operators.concepts import set_members
-from shelflink.operators.joins import lookup_join, spread
+from shelflink.operators.graphs import chain_ends
+from shelflink.operators.joins import lookup_join, salted_join
 from shelflink.storage.scratch import materialize
 
 # The search ends with the first level that adds less than this to the modularity.
@@ -22,43 +23,27 @@ MIN_IMPROVEMENT = 0.01
 
 # All subjects decide at once. If all of them were free to move, neighbors would only swap clusters.
 _MOVING_PERCENT = 75
-# A set with more clusters than this shows each of them a different run of the others in every step.
-_CLUSTERS_IN_VIEW = 16
-# How far a merge follows best neighbors of best neighbors. Longer chains would blur separate areas.
-_MERGE_DEPTH = 3
 
 
 def _degree() -> Column:
     return F.expr("sum(n_records * mass * (width - 1)) AS degree")
 
 
-def _options(placed: DataFrame, may_move: Column, seed: int) -> DataFrame:
+def _options(placed: DataFrame, may_move: Column) -> DataFrame:
     """One row per member and ``option``: a cluster in its set, with that cluster's ``share`` of the set."""
-    # A set is no larger than a record, so one shuffle by set can serve both groupings.
-    groups = spread(placed, "set_id").groupBy("set_id", "n_records", "cluster", "volume")
-    residents = F.collect_list(F.struct("node", "degree", "mass")).alias("residents")
-    option = F.struct("cluster", "volume", "share").alias("option")
-    in_turn = F.sort_array(F.collect_list(F.struct(F.xxhash64("cluster", F.lit(seed)), option, "residents")))
-    n_in_view = F.when(may_move, F.least(F.size("options"), F.lit(_CLUSTERS_IN_VIEW))).otherwise(1)
-    return (
-        groups.agg(F.sum("mass").alias("share"), residents)
-        .groupBy("set_id", "n_records")
-        .agg(in_turn.alias("groups"))
-        .selectExpr("n_records", "groups.option AS options", "groups.residents AS homes")
-        .select("n_records", "options", F.posexplode("homes").alias("home", "residents"))
-        .select("n_records", "options", "home", F.inline("residents"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), n_in_view - 1)))
-        .selectExpr("*", "int(offset = 0) AS is_home", "options[(home + offset) % size(options)] AS option")
-    )
+    shares = placed.groupBy("set_id", "cluster", "volume").agg(F.sum("mass").alias("share"))
+    options = materialize(shares.select("set_id", F.struct("cluster", "volume", "share").alias("option")))
+    is_home = F.col("cluster") == F.col("option.cluster")
+    return salted_join(placed, options, "set_id").where(may_move | is_home).withColumn("is_home", is_home.cast("int"))
 
 
-def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, may_move: Column, seed: int) -> DataFrame:
+def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, may_move: Column) -> DataFrame:
     """The ``cluster`` that each of the ``nodes`` (``node``, ``degree``, ``cluster``, ``volume``) gains most in."""
     # Gains are worked out as if the node had already left its home cluster.
     weight = F.expr("sum(n_records * mass * (option.share - is_home * mass))")
     by_chance = F.expr("double(max(option.volume - is_home * degree)) * degree") / total_degree
     return materialize(
-        _options(lookup_join(members, nodes, "node"), may_move, seed)
+        _options(lookup_join(members, nodes, "node"), may_move)
         .groupBy("node", "degree", "option.cluster")
         .agg((weight - by_chance).alias("gain"))
         .groupBy("node")
@@ -66,25 +51,26 @@ def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, ma
     )
 
 
-def _merge_clusters(members: DataFrame, labels: DataFrame, total_degree: float, seed: int) -> DataFrame:
+def _merge_clusters(members: DataFrame, labels: DataFrame, total_degree: float) -> DataFrame:
     """New ``labels`` (``node``, ``cluster``) after each cluster has joined its best neighbor."""
     by_cluster = lookup_join(members, labels, "node").groupBy("set_id", "n_records", "width", F.expr("cluster AS node"))
     coarse = materialize(by_cluster.agg(F.sum("mass").alias("mass")))
     alone = coarse.groupBy("node").agg(_degree()).selectExpr("*", "node AS cluster", "degree AS volume")
-    best = _best_clusters(coarse, alone, total_degree, F.lit(True), seed).toDF("here", "next")
+    best = _best_clusters(coarse, alone, total_degree, F.lit(True)).toDF("node", "target")
 
-    # Such chains end in two clusters that prefer each other. The smaller of these names the merged cluster.
-    walks = best.withColumn("cluster", F.col("here"))
-    for _ in range(_MERGE_DEPTH):
-        walks = lookup_join(walks.selectExpr("cluster", "next AS here"), best, "here")
-    return materialize(lookup_join(labels, walks, "cluster").selectExpr("node", "least(here, next) AS cluster"))
+    # Gains are symmetric, so every chain of best neighbors ends in a cluster that stays alone or in two that prefer
+    # each other. The smaller of these names the merged cluster.
+    answered = lookup_join(best, best.toDF("target", "answer"), "target")
+    ends = chain_ends(answered.where("answer <> node OR target < node")).selectExpr("node AS cluster", "end")
+    merged = lookup_join(labels, ends, "cluster", "left")
+    return materialize(merged.select("node", F.coalesce("end", "cluster").alias("cluster")))
 
 
 def _move_subjects(members: DataFrame, nodes: DataFrame, total_degree: float, seed: int) -> DataFrame:
     """New labels after most of the ``nodes`` (``node``, ``degree``, ``cluster``) have had the chance to move."""
     volumes = nodes.groupBy("cluster").agg(F.sum("degree").alias("volume"))
     may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
-    return _best_clusters(members, lookup_join(nodes, volumes, "cluster"), total_degree, may_move, seed)
+    return _best_clusters(members, lookup_join(nodes, volumes, "cluster"), total_degree, may_move)
 
 
 def quality(sets: DataFrame, areas: DataFrame) -> DataFrame:
@@ -110,8 +96,8 @@ def find_areas(sets: DataFrame) -> DataFrame:
 
     labels, modularity = degrees.selectExpr("node", "node AS cluster"), -1.0
     for level in count():
-        merged = _merge_clusters(members, labels, total_degree, seed=2 * level)
-        moved = _move_subjects(members, degrees.join(merged, "node"), total_degree, seed=2 * level + 1)
+        merged = _merge_clusters(members, labels, total_degree)
+        moved = _move_subjects(members, degrees.join(merged, "node"), total_degree, seed=level)
         reached = quality(sets, moved.toDF("lc_id", "cluster_id")).first().modularity or 0.0
         if reached > modularity:
             labels = moved

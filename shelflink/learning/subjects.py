@@ -11,8 +11,6 @@ from shelflink.learning.training import is_held_out
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.ranking import top_per_group
 
-# A rule needs this confidence. Common words, which go with every subject, thus give no rules at all.
-MIN_CONFIDENCE = 0.02
 # Each cue counts as seen in this many more records without the subject, which discounts rare cues.
 SMOOTHING = 10
 
@@ -37,8 +35,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
     frequencies = cues.groupBy("cue").agg(F.count("*").alias("n_records"))
     together = cues.select("cue", F.explode("subjects").alias("lc_id")).groupBy("cue", "lc_id").count()
     confidence = F.col("count") / (F.col("n_records") + SMOOTHING)
-    rules = lookup_join(together, frequencies, "cue").select("cue", "lc_id", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return lookup_join(together, frequencies, "cue").select("cue", "lc_id", confidence.alias("confidence"))
 
 
 def commonest_subjects(training: DataFrame, k: int) -> list[str]:
@@ -47,19 +44,25 @@ def commonest_subjects(training: DataFrame, k: int) -> list[str]:
 
 
 def suggest(unlabeled: DataFrame, rules: DataFrame, fallback: list[str], k: int) -> DataFrame:
-    """The ``k`` best subjects of each record. ``score`` is the chance that one of its rules is right.
+    """The ``k`` best subjects of each record. ``score`` is the confidence of the strongest rule that leads to one.
 
-    The ``fallback`` subjects rank below every rule and fill the list of a record with too little to go by.
+    No rule is too weak to count. But a rule that ``k`` others of its cue outrank cannot put its subject on any list,
+    so joining only the first ``k`` of each cue gives exactly what joining all would. The ``fallback`` subjects score
+    0, and fill the list of a record with too little to go by.
     """
-    defaults = [{"lc_id": lc_id, "confidence": MIN_CONFIDENCE / (2 + at)} for at, lc_id in enumerate(fallback)]
+    defaults = [{"lc_id": lc_id, "confidence": 0.0, "place": at} for at, lc_id in enumerate(fallback, 1)]
     guesses = unlabeled.select(
-        "bib_id", F.inline(literal(defaults, "array<struct<lc_id: string, confidence: double>>"))
+        "bib_id", F.inline(literal(defaults, "array<struct<lc_id: string, confidence: double, place: int>>"))
     )
-    votes = lookup_join(unlabeled.select("bib_id", F.explode("cues").alias("cue")), rules, "cue").drop("cue")
-    # Decimals add up to the same in any order, so ties fall the same way in every run.
-    log_all_wrong = F.sum(F.log1p(-F.col("confidence")).cast("decimal(8, 6)"))
-    scores = votes.unionByName(guesses).groupBy("bib_id", "lc_id").agg((-F.expm1(log_all_wrong)).alias("score"))
-    return top_per_group(scores, ["bib_id"], [F.desc("score"), "lc_id"], k).select(
+    leading = top_per_group(rules, ["cue"], [F.desc("confidence"), "lc_id"], k)
+    votes = lookup_join(unlabeled.select("bib_id", F.explode("cues").alias("cue")), leading, "cue")
+    scores = (
+        votes.selectExpr("bib_id", "lc_id", "confidence", "0 AS place")
+        .unionByName(guesses)
+        .groupBy("bib_id", "lc_id")
+        .agg(F.max("confidence").alias("score"), F.min("place").alias("place"))
+    )
+    return top_per_group(scores, ["bib_id"], [F.desc("score"), "place", "lc_id"], k).select(
         "bib_id", "rank_no", "lc_id", "score"
     )
 

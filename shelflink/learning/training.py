@@ -1,6 +1,6 @@
 """What the models share: the held-out split and a logistic regression."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -15,11 +15,12 @@ def is_held_out() -> Column:
     return F.col("bib_id") % 5 == 0
 
 
-def fit_log_odds(examples: DataFrame, features: Mapping[str, float]) -> Column:
+def fit_log_odds(examples: DataFrame, features: Mapping[str, float], never_negative: Collection[str] = ()) -> Column:
     """Fit the boolean ``label`` to the feature columns, and return the log-odds as an expression of them.
 
     ``features`` maps each column to the weight it keeps if the examples lack one of the two labels. Examples
-    that agree to two decimals are merged first, so the optimizer passes over a small weighted table.
+    that agree to two decimals are merged first, so the optimizer passes over a small weighted table. The
+    weights of the ``never_negative`` features are raised to zero if they come out below it.
     """
     rounded = F.array(*(F.round(F.col(name).cast("double"), 2) for name in features))
     patterns = materialize(examples.groupBy(rounded.alias("x"), F.col("label").cast("double").alias("label")).count())
@@ -28,6 +29,7 @@ def fit_log_odds(examples: DataFrame, features: Mapping[str, float]) -> Column:
         regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4, maxIter=50)
         model = regression.fit(patterns.withColumn("features", array_to_vector("x")))
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept
+    weights = [max(weight, 0.0) if name in never_negative else weight for name, weight in zip(features, weights)]
     return sum((F.col(name).cast("double") * weight for name, weight in zip(features, weights)), F.lit(intercept))
 
 

@@ -1,10 +1,11 @@
 from collections import Counter
-from itertools import permutations
+from itertools import pairwise, permutations
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from shelflink.learning import subject_areas
 from shelflink.plans import suggestions
 from tests.support import by_hand, made_up
 from tests.support.by_hand import grouped, lc_id, lc_ids
@@ -51,6 +52,13 @@ def test_suggestions_follow_the_title_and_ignore_held_out_subjects(spark, tmp_pa
     assert_rows(result.drop("score"), [(10, 1, "sh2"), (10, 2, "sh1"), (11, 1, "sh1"), (11, 2, "sh2")])
 
 
+def test_a_cue_with_many_subjects_still_suggests_them(spark, tmp_path):
+    taught = [record(5 * at + 1, field("245", "aEssays"), linked("650", f"sh{100 + at}")) for at in range(80)]
+    common = [record(5 * at + 2, linked("650", "sh1")) for at in range(9)]
+    folder = made_up.write_tables(tmp_path, bib_records=[*taught, *common, record(0, field("245", "aEssays"))])
+    assert_rows(suggestions.suggest_subjects(spark, folder).select("lc_id"), [("sh100",), ("sh101",), ("sh102",)])
+
+
 @pytest.mark.sample_tables
 def test_disambiguate_names(spark, data, tmp_path):
     questions = {}
@@ -95,6 +103,17 @@ def test_namesakes_are_told_apart_by_dates_and_context_but_not_by_their_own_link
     assert_rows(result.select("bib_id", "lc_id"), [(10, "n2"), (15, "n1"), (20, "n3")])
 
 
+def test_a_cue_that_is_spread_over_25_namesakes_still_votes(spark, tmp_path):
+    people = [authority(f"n{number}", "Ash, Ann") for number in range(10, 36)]
+    authors = [*range(11, 36)] * 6 + [30]
+    books = [
+        record(bib_id, linked("100", f"n{number}", "aAsh, Ann"), field("245", f"aEssays {title}"))
+        for bib_id, number, title in [*((5 * at + 1, n, "x" * n) for at, n in enumerate(authors)), (0, 10, "")]
+    ]
+    folder = made_up.write_tables(tmp_path, bib_records=books, authority_headings=people)
+    assert_rows(suggestions.disambiguate_names(spark, folder).where("bib_id = 0").select("lc_id"), [("n30",)])
+
+
 @pytest.mark.sample_tables
 def test_propose_entity_matches(spark, data, tmp_path):
     numbers = {row["lc_id"] for row in data.authorities}
@@ -131,6 +150,19 @@ def test_entities_are_proposed_by_name_and_years_but_not_by_a_held_out_id(spark,
     )
 
 
+def test_the_best_of_three_namesakes_is_proposed_under_any_ids(spark, tmp_path):
+    people, items, expected = [], [], []
+    for surname, numbers in zip(["Ash", "Elm", "Fir", "Oak", "Yew", "Box"], permutations(range(3))):
+        people.append(authority(f"n{len(people)}1", f"{surname}, Ann", "1900-1980"))
+        for number, years in zip(numbers, [(1900, 1950), (1850, 1980), (1900, 1980)]):
+            claims = {prop: [claim({"time": f"+{year}-00-00"})] for prop, year in zip(("P569", "P570"), years)}
+            label = {"en": {"value": f"Ann {surname}"}}
+            items.append({"id": f"Q{len(people)}{number}", "labels": label, "claims": claims})
+        expected.append((people[-1]["lc_id"], items[-1]["id"]))
+    folder = made_up.write_tables(tmp_path, authority_headings=people, entity_dump=made_up.dump(items))
+    assert_rows(suggestions.propose_entity_matches(spark, folder).drop("score"), expected)
+
+
 @pytest.mark.sample_tables
 def test_cluster_concepts(spark, data, tmp_path):
     sets = [set(lc_ids(row, ["650"])) for row in data.records]
@@ -156,3 +188,24 @@ def test_planted_subject_areas_are_found(spark, tmp_path):
     records = [record(at, *(linked("650", number) for number in found)) for at, found in enumerate(sets)]
     result = suggestions.cluster_concepts(spark, made_up.write_tables(tmp_path, bib_records=records))
     assert_rows(result.drop("n_records"), [(number, area[0]) for area in [*areas, ["sh99"]] for number in area])
+
+
+def merged_once(spark, sets):
+    """The clusters after one merge of single subjects, given sets of subjects with their numbers of records."""
+    table = [(at, n_records, len(nodes), node, 1) for at, (nodes, n_records) in enumerate(sets) for node in nodes]
+    members = spark.createDataFrame(table, "set_id long, n_records long, width int, node int, mass int")
+    labels = members.selectExpr("node", "node AS cluster").distinct()
+    merged = rows(subject_areas._merge_clusters(members, labels, total_degree=1e9))
+    return sorted(sorted(node for node, _ in found) for found in grouped(merged, lambda row: row[1]).values())
+
+
+def test_a_merge_follows_a_long_chain_of_best_neighbors_to_its_end(spark):
+    assert merged_once(spark, [(pair, 1 + pair[0]) for pair in pairwise(range(12))]) == [list(range(12))]
+
+
+def test_a_subject_sees_all_clusters_of_a_wide_record(spark):
+    # Each subject of the wide record has a slightly weaker tie elsewhere, which wins if the record is overlooked.
+    partners = [((at, at + 20), 2) for at in range(20)]
+    elsewhere = [((at, 100 + at), 3) for at in range(40)]
+    expected = [[at, at + 20, at + 100, at + 120] for at in range(20)]
+    assert merged_once(spark, [(range(40), 2), *partners, *elsewhere]) == expected
