@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import marc
 from shelflink.functions.arrays import let, or_empty
-from shelflink.functions.links import lc_ids, links_of
+from shelflink.functions.links import links_of
 from shelflink.functions.text import fold
+from shelflink.operators.concepts import authority_sets, set_members
 from shelflink.operators.fields import attach_to_records, authority_usage, heading_fields
 from shelflink.operators.fuzzy import similar_texts
-from shelflink.operators.graphs import chain_ends, transitive_closure
-from shelflink.operators.joins import lookup_join
+from shelflink.operators.graphs import chain_ends, loop_members, transitive_closure
+from shelflink.operators.joins import lookup_join, salted_join
 from shelflink.storage.scratch import materialize
 
 # A heading field and an authority with the same values here have the same wording and fitting tags.
@@ -95,7 +96,7 @@ def fuzzy_candidates(records: DataFrame, authorities: DataFrame) -> DataFrame:
     pairs = similar_texts(probes, targets, within=["heading_type"])
     namesakes = targets.selectExpr("heading_type", "text AS similar_text", "lc_id", "heading_text AS heading")
     matches = lookup_join(probes, pairs, ["heading_type", "text"])
-    return lookup_join(matches, namesakes, ["heading_type", "similar_text"]).select(
+    return salted_join(matches, namesakes, ["heading_type", "similar_text"]).select(
         "heading_text", "lc_id", "heading", "distance"
     )
 
@@ -116,22 +117,37 @@ def resolve_replacements(authorities: DataFrame, records: DataFrame) -> DataFram
     return outcomes.join(usage, "lc_id", "left").fillna({"n_fields": 0})
 
 
-def subject_rollup(authorities: DataFrame, records: DataFrame) -> DataFrame:
-    """For each subject: its narrower subjects at any depth, its own records, and those of all of them."""
+def _hierarchy(authorities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``node`` of each subject's ``lc_id``, and the edges from a ``node`` to an ``ancestor`` one step up.
+
+    The subjects of a loop all have the same narrower subjects, so they share a node. Loops are found along one link
+    of each subject: that to the broader subject with the fewest narrower ones, which passes over general headings.
+    A loop that this misses only makes the closure larger.
+    """
     subjects = authorities.where(F.col("tag") == _SUBJECT_TAG)
-    ids = subjects.select(F.col("lc_id").alias("ancestor"))
-    broader = subjects.select(F.col("lc_id").alias("node"), F.explode("broader_ids").alias("ancestor"))
-    closure = transitive_closure(lookup_join(broader, ids, "ancestor", "left_semi"))
-    lineage = closure.unionByName(ids.withColumn("node", F.col("ancestor")))
-
-    uses = records.select("bib_id", F.explode(F.array_distinct(lc_ids())).alias("node"))
-    titles = (
-        lookup_join(uses, lineage, "node")
-        .groupBy("ancestor")
-        .agg(
-            F.count_if(F.col("node") == F.col("ancestor")).alias("n_direct"),
-            F.count_distinct("bib_id").alias("n_records"),
-        )
-    )
-    narrower = lineage.groupBy("ancestor").agg((F.count("*") - 1).alias("n_narrower"))
-    return narrower.join(titles, "ancestor", "left").fillna(0).withColumnRenamed("ancestor", "lc_id")
+    links = subjects.select("lc_id", F.explode("broader_ids").alias("target")).where("lc_id <> target")
+    links = materialize(lookup_join(links, subjects.selectExpr("lc_id AS target"), "target", "left_semi"))
+    weighed = lookup_join(links, links.groupBy("target").count(), "target").groupBy(F.col("lc_id").alias("node"))
+    loops = loop_members(weighed.agg(F.min(F.struct("count", "target"))["target"].alias("target")))
+    nodes = subjects.join(loops.toDF("lc_id", "loop"), "lc_id", "left")
+    nodes = materialize(nodes.selectExpr("lc_id", "coalesce(loop, lc_id) AS node"))
+    return nodes, lookup_join(links.join(nodes, "lc_id"), nodes.toDF("target", "ancestor"), "target")
+
+
+def subject_rollup(authorities: DataFrame, records: DataFrame) -> DataFrame:
+    """For each subject: its narrower subjects at any depth, its own records, and those of all of them.
+
+    Records with the same authorities climb the hierarchy together, as one set.
+    """
+    nodes, edges = _hierarchy(authorities)
+    sizes = materialize(nodes.groupBy("node").count())
+    lineage = transitive_closure(edges).union(sizes.select("node", "node"))
+    narrower = lookup_join(lineage, sizes, "node").groupBy("ancestor").agg(F.expr("sum(count) - 1 AS n_narrower"))
+
+    uses = set_members(authority_sets(records))
+    direct = uses.groupBy("lc_id").agg(F.sum("n_records").alias("n_direct"))
+    placed = lookup_join(uses, nodes, "lc_id").select("set_id", "n_records", "node").distinct()
+    reached = salted_join(placed, lineage, "node").drop("node").distinct()
+    totals = narrower.join(reached.groupBy("ancestor").agg(F.sum("n_records").alias("n_records")), "ancestor", "left")
+    counted = lookup_join(nodes, totals.withColumnRenamed("ancestor", "node"), "node").join(direct, "lc_id", "left")
+    return counted.fillna(0).select("lc_id", "n_narrower", "n_direct", "n_records")

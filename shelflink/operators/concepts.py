@@ -52,35 +52,34 @@ def set_members(sets: DataFrame) -> DataFrame:
 def _shared_counts(sets: DataFrame, k: int) -> DataFrame:
     """Exact ``n_shared`` for a superset of each authority's ``k`` best partners.
 
-    An authority skips the widest of its wide sets, its anchor, when it looks for partners, and only asks
-    afterwards which of them are in there too. Partners that it has in the anchor alone all tie, so none but
-    the first few by id can make its list. One huge record, or many copies of it, thus costs linear work.
+    Authorities that are in the same wide sets form a *team*, named after the smallest. Wide sets are counted between
+    teams, so their cost follows how much they differ and not how wide they are. The members of a team tie as
+    partners, so only the first few by id can make a list without the help of a narrow set.
     """
     is_wide = F.size("ids") > NARROW_SET
     narrow = sets.where(~is_wide).select("ids", "n_records", F.explode("ids").alias("lc_id"))
     from_narrow = narrow.select("lc_id", F.explode("ids").alias("related_id"), "n_records")
 
-    wide = materialize(sets.where(is_wide)).withColumn("first_ids", F.slice("ids", 1, k + 1))
-    anchor = F.struct(F.size("ids").alias("width"), "set_id", "n_records", "first_ids").alias("anchor")
-    choices = wide.select(anchor, F.explode("ids").alias("lc_id"))
-    anchors = materialize(choices.groupBy("lc_id").agg(F.max("anchor").alias("anchor")).select("lc_id", "anchor.*"))
-    from_anchors = anchors.select("lc_id", F.explode("first_ids").alias("related_id"), F.lit(0).alias("n_records"))
-
-    members = set_members(wide)
-    partners = members.selectExpr("set_id", "lc_id AS related_id", "n_records")
-    visits = lookup_join(members.select("lc_id", "set_id"), anchors, ["lc_id", "set_id"], "left_anti")
-    from_wide = salted_join(visits, partners, "set_id").drop("set_id")
-
-    candidates = (
-        from_narrow.unionByName(from_wide)
-        .unionByName(from_anchors)
-        .where("lc_id <> related_id")
-        .groupBy("lc_id", "related_id")
-        .agg(F.sum("n_records").alias("n_elsewhere"))
-    )
-    anchored = lookup_join(candidates, anchors.select("lc_id", "set_id"), "lc_id", "left")
-    return lookup_join(anchored, partners, ["set_id", "related_id"], "left").selectExpr(
-        "lc_id", "related_id", "n_elsewhere + coalesce(n_records, 0) AS n_shared"
+    members = set_members(sets.where(is_wide))
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in (1, 2))).alias("signature")
+    signed = members.groupBy("lc_id").agg(signature)
+    names = signed.groupBy("signature").agg(F.min("lc_id").alias("team"))
+    teams = materialize(lookup_join(signed, names, "signature").select("lc_id", "team"))
+    attendance = materialize(lookup_join(members, teams.where("lc_id = team"), "lc_id").drop("lc_id", "width"))
+    meetings = salted_join(attendance, attendance.selectExpr("set_id", "team AS other_team"), "set_id")
+    between = materialize(meetings.groupBy("team", "other_team").agg(F.sum("n_records").alias("n_wide")))
+
+    firsts = top_per_group(teams, ["team"], ["lc_id"], k + 1).selectExpr("team AS other_team", "lc_id AS related_id")
+    best = top_per_group(lookup_join(between, firsts, "other_team"), ["team"], [F.desc("n_wide"), "related_id"], k + 1)
+    from_wide = lookup_join(teams, best, "team").selectExpr("lc_id", "related_id", "0 AS n_records")
+
+    candidates = from_narrow.unionByName(from_wide).where("lc_id <> related_id")
+    candidates = candidates.groupBy("lc_id", "related_id").agg(F.sum("n_records").alias("n_narrow"))
+    for member, team in (("lc_id", "team"), ("related_id", "other_team")):
+        candidates = lookup_join(candidates, teams.toDF(member, team), member, "left")
+        candidates = candidates.withColumn(team, F.coalesce(team, member))
+    return lookup_join(candidates, between, ["team", "other_team"], "left").selectExpr(
+        "lc_id", "related_id", "n_narrow + coalesce(n_wide, 0) AS n_shared"
     )
 
 

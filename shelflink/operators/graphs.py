@@ -1,15 +1,15 @@
 """Graph algorithms as loops of joins.
 
 None of them gathers the neighbors of a node in one place, and each needs a number of passes that grows with
-the logarithm of the longest path. Every pass is written to the shared folder, so a lost executor costs at
-most the pass that was running.
+the logarithm of the longest path. Every pass is written to the shared folder in place of the one before, so a
+lost executor costs at most the pass that was running.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.operators.joins import lookup_join
-from shelflink.storage.scratch import materialize
+from shelflink.operators.joins import lookup_join, salted_join
+from shelflink.storage.scratch import Passes, materialize
 
 
 def _lowest_neighbors(edges: DataFrame, name: str) -> DataFrame:
@@ -41,9 +41,10 @@ def clusters_by_shared_keys(nodes: DataFrame, memberships: DataFrame) -> DataFra
     memberships = materialize(memberships)
     hubs = memberships.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("highest"))
     ties = lookup_join(memberships, hubs.where("low < highest").drop("highest"), "key")
-    edges = materialize(ties.where("node > low").select(F.col("node").alias("high"), "low"))
+    passes = Passes()
+    edges = passes.write(ties.where("node > low").select(F.col("node").alias("high"), "low"))
     while True:
-        edges = materialize(_contract(edges))
+        edges = passes.write(_contract(edges))
         if edges.where("moved").isEmpty():
             break
     labels = edges.select(F.col("high").alias("node"), "low")
@@ -59,7 +60,8 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 
     Returns ``node``, that ``end`` and ``n_hops``; both are null for a node that runs into a loop.
     """
-    state = materialize(pointers.select("node", "target", F.lit(1).alias("n_hops"), F.lit(False).alias("done")))
+    passes = Passes()
+    state = passes.write(pointers.select("node", "target", F.lit(1).alias("n_hops"), F.lit(False).alias("done")))
     n_open = None
     while True:
         ahead = state.select(F.col("node").alias("target"), F.struct("target", "n_hops", "done").alias("ahead"))
@@ -69,7 +71,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("n_hops") + F.coalesce("ahead.n_hops", F.lit(0))).alias("n_hops"),
             F.coalesce("ahead.done", F.lit(True)).alias("done"),
         )
-        state = materialize(jumped.unionByName(state.where("done")))
+        state = passes.write(jumped.unionByName(state.where("done")))
         # The open node nearest to an end finishes in every pass, so a pass without progress leaves only loops.
         n_open, n_open_before = state.where("NOT done").count(), n_open
         if n_open in (0, n_open_before):
@@ -82,18 +84,35 @@ def chain_steps(pointers: DataFrame) -> DataFrame:
     Returns ``node`` and ``step_no`` for the nodes that are reached; a loop is walked once. Each pass doubles
     the reach of the pointers, and with it the numbered part of each chain.
     """
-    state = materialize(pointers.select("node", "target", F.when(F.col("is_start"), 0).alias("step_no")))
+    passes = Passes()
+    state = passes.write(pointers.select("node", "target", F.when(F.col("is_start"), 0).alias("step_no")))
     reach = 1
     while not state.where(F.col("step_no") == reach - 1).isEmpty():
         numbered = state.where(F.isnotnull("step_no") & F.isnotnull("target"))
         arrivals = numbered.groupBy(F.col("target").alias("node")).agg((F.min("step_no") + reach).alias("arrival"))
         ahead = state.select(F.col("node").alias("target"), F.col("target").alias("ahead"))
         jumped = lookup_join(state, ahead, "target", "left").join(arrivals, "node", "left")
-        state = materialize(jumped.selectExpr("node", "ahead AS target", "coalesce(step_no, arrival) AS step_no"))
+        state = passes.write(jumped.selectExpr("node", "ahead AS target", "coalesce(step_no, arrival) AS step_no"))
         reach *= 2
     return state.where(F.isnotnull("step_no")).select("node", "step_no")
 
 
+def loop_members(pointers: DataFrame) -> DataFrame:
+    """Each ``node`` on a loop of ``node`` -> ``target`` pointers, one per node, and the smallest node of its ``loop``.
+
+    Each pass doubles the reach of the pointers, and drops the nodes whose chain ends within it. Once the reach
+    exceeds the number of nodes that are left, each of them has gone all the way round a loop and points into it.
+    """
+    passes = Passes()
+    state, reach = passes.write(pointers.selectExpr("node", "target", "node AS loop")), 1
+    while reach <= state.count():
+        ahead = state.selectExpr("node AS target", "target AS further", "loop AS loop_ahead")
+        jumped = lookup_join(state, ahead, "target")
+        state = passes.write(jumped.selectExpr("node", "further AS target", "least(loop, loop_ahead) AS loop"))
+        reach *= 2
+    return state.join(state.selectExpr("target AS node").distinct(), "node").select("node", "loop")
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """The distinct pairs of a ``node`` and another node, its ``ancestor``, that the edges lead to.
 
@@ -101,12 +120,13 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     known pair. This doubles the distance without finding each pair once for every way to split its path.
     """
     direct = edges.where("node <> ancestor").select("node", "ancestor").distinct()
-    pairs = materialize(direct.withColumn("distance", F.lit(1)))
+    passes = Passes()
+    pairs = passes.write(direct.withColumn("distance", F.lit(1)))
     reach = 1
     while not (frontier := pairs.where(F.col("distance") == reach)).isEmpty():
         onward = pairs.select(F.col("node").alias("via"), "ancestor", (F.col("distance") + reach).alias("distance"))
-        extended = lookup_join(frontier.select("node", F.col("ancestor").alias("via")), onward, "via")
+        extended = salted_join(frontier.select("node", F.col("ancestor").alias("via")), onward, "via")
         known = pairs.unionByName(extended.where("node <> ancestor").drop("via"))
-        pairs = materialize(known.groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
+        pairs = passes.write(known.groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
         reach *= 2
     return pairs.drop("distance")

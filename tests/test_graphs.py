@@ -11,13 +11,13 @@ from tests.support.results import assert_rows
 @pytest.fixture
 def passes(monkeypatch):
     """Collects the tables that an algorithm writes, which is one per pass."""
-    written, materialize = [], graphs.materialize
+    written, write = [], graphs.Passes.write
 
-    def counted(rows):
-        written.append(materialize(rows))
+    def counted(self, rows):
+        written.append(write(self, rows))
         return written[-1]
 
-    monkeypatch.setattr(graphs, "materialize", counted)
+    monkeypatch.setattr(graphs.Passes, "write", counted)
     return written
 
 
@@ -60,3 +60,11 @@ def test_transitive_closure_of_a_deep_chain_a_diamond_and_a_loop(spark, passes):
     chained = [(low, high) for high in range(70) for low in range(high)]
     assert_rows(graphs.transitive_closure(edges), [*chained, *set(diamond), (100, 103), *loop[:2]])
     assert len(passes) <= 9
+
+
+def test_loop_members_leave_out_chains_and_the_ways_into_loops(spark, passes):
+    loop = shuffled(100)
+    pointers = [*pairwise([*loop, loop[0]]), (500, 500), (-1, -2), (-2, loop[7]), *pairwise(range(200, 220))]
+    result = graphs.loop_members(spark.createDataFrame(pointers, "node int, target int"))
+    assert_rows(result, [*((node, 0) for node in loop), (500, 500)])
+    assert len(passes) <= 8
