@@ -1,28 +1,34 @@
-"""A Parquet table with one row per key that takes atomic upserts."""
+"""A partitioned Parquet table with one row per key that takes atomic upserts."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflink.operators.joins import lookup_join
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, materialize
-from shelflink.storage.versions import committed_versions, current_version, new_version
+from shelflink.storage.versions import current_version, new_version
 
 _REMOVED = "_removed"
+_CONTENTS = "_CONTENTS.json"
+
+# For each partition, the folders that make it up: its rows, and then the changes to them in order.
+_Layers = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each version under ``root`` holds either all ``rows`` or only the ``changes`` since the one before.
+    """Rows are dealt into ``n_partitions`` by the hash of ``partition_by``, which is the key or a part of it.
 
-    An upsert therefore writes as much as it changes, however large the table is. After ``max_changes``
-    upserts the table is written out in full again, which keeps reads cheap. Keys must not be null, and only
-    one job may write at a time.
+    Each version under ``root`` adds a layer to the partitions that it changes, and a lookup reads only the partitions
+    that it can match in. A partition with ``max_changes`` layers of changes is written anew, by itself. Keys must not
+    be null, only one job may write at a time, and the partitioning of a table must never change.
 
     A stream passes its ``batch_id`` to a write, so that a batch replayed after a restart counts only once.
     """
@@ -31,6 +37,8 @@ class KeyedTable:
     root: str
     schema: StructType | str
     key: Sequence[str]
+    partition_by: Sequence[str] = ()
+    n_partitions: int = 32
     max_changes: int = 16
 
     def exists(self) -> bool:
@@ -38,35 +46,35 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished write. Later writes do not affect the returned DataFrame."""
-        paths = self._live_paths()
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(paths[0])
-        changes = self.spark.read.schema(rows.withColumn(_REMOVED, F.lit(False)).schema)
-        return self._apply(rows, [changes.parquet(path) for path in paths[1:]])
+        return self._read(self._contents()["layers"].values())
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key, or in the ``on`` columns."""
-        on = on or self.key
-        return lookup_join(self.read(), rows.select(*on).distinct(), on, "left_semi")
+        """The stored rows that agree with one of ``rows`` in the key, or ``on`` columns that include ``partition_by``.
+
+        ``rows`` is read twice, so it should be cheap to compute.
+        """
+        on, layers = on or self.key, self._contents()["layers"]
+        touched = {row[0] for row in rows.select(self._partition()).distinct().collect()} if layers else set()
+        stored = self._read(folders for partition, folders in layers.items() if partition in touched)
+        return lookup_join(stored, rows.select(*on).distinct(), on, "left_semi")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit("rows", rows, batch_id)
+        self._commit(rows, {}, batch_id)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys of ``remove`` that are not among them."""
-        n_live = len(self._live_paths())
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if n_live == 0:
-            self.replace(rows, batch_id)
-        elif n_live > self.max_changes:
-            self.replace(self._apply(self.read(), [changes]), batch_id)
-        else:
-            self._commit("changes", changes, batch_id)
+        layers = self._contents()["layers"]
+        due = [partition for partition, folders in layers.items() if len(folders) > self.max_changes]
+        if due:
+            changes, is_due = materialize(changes), self._partition().isin(due)
+            merged = self._apply(self._read([layers.pop(partition) for partition in due]), [changes.where(is_due)])
+            changes = changes.where(~is_due).unionByName(merged, allowMissingColumns=True)
+        self._commit(changes, layers, batch_id)
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -78,24 +86,31 @@ class KeyedTable:
             combined = combine(combined.unionByName(self.matching(combined)))
         self.upsert(combined, batch_id=batch_id)
 
-    def _commit(self, part: str, rows: DataFrame, batch_id: int | None) -> None:
-        marker = None if batch_id is None else f"_BATCH_{batch_id}"
+    def _partition(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.partition_by or self.key)), self.n_partitions).cast("string")
+
+    def _contents(self) -> dict:
         current = current_version(self.spark, self.root)
-        if marker and current and SharedPath(self.spark, f"{current}/{marker}").exists():
+        return json.loads(SharedPath(self.spark, f"{current}/{_CONTENTS}").read_bytes()) if current else {"layers": {}}
+
+    def _commit(self, rows: DataFrame, layers: _Layers, batch_id: int | None) -> None:
+        if batch_id is not None and batch_id == self._contents().get("batch_id"):
             return
         with new_version(self.spark, self.root) as folder:
-            rows.write.parquet(f"{folder}/{part}")
-            if marker:
-                SharedPath(self.spark, f"{folder}/{marker}").create_file()
-
-    def _live_paths(self) -> list[str]:
-        """The last full write and the changes after it, oldest first."""
-        changes = []
-        for folder in committed_versions(self.spark, self.root):
-            if SharedPath(self.spark, f"{folder}/rows").exists():
-                return [f"{folder}/rows", *reversed(changes)]
-            changes.append(f"{folder}/changes")
-        return []
+            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+            dealt = rows.withColumn("_part", self._partition()).hint("rebalance", "_part")
+            dealt.write.partitionBy("_part").parquet(f"{folder}/rows")
+            for name in SharedPath(self.spark, f"{folder}/rows").children("_part=*"):
+                layers.setdefault(name.removeprefix("_part="), []).append(f"{folder.rpartition('/')[2]}/rows/{name}")
+            contents = json.dumps({"batch_id": batch_id, "layers": layers})
+            SharedPath(self.spark, f"{folder}/{_CONTENTS}").write_bytes(contents.encode())
+
+    def _read(self, partitions: Iterable[list[str]]) -> DataFrame:
+        empty = empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(empty.withColumn(_REMOVED, F.lit(False)).schema)
+        levels = ([f"{self.root}/{folder}" for folder in level if folder] for level in zip_longest(*partitions))
+        layers = [reader.parquet(*folders) for folders in levels]
+        return self._apply(layers[0].where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED), layers[1:]) if layers else empty
 
     def _apply(self, rows: DataFrame, changes: list[DataFrame]) -> DataFrame:
         if not changes:

@@ -38,6 +38,13 @@ class SharedPath:
         """Create an empty file; it is an error if the file exists."""
         self._filesystem.create(self._path, False).close()
 
+    def read_bytes(self) -> bytes:
+        stream = self._filesystem.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         stream = self._filesystem.create(self._path)
         try:

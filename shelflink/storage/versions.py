@@ -6,7 +6,7 @@ run, and a failed run leaves the earlier output in force. Nothing is ever delete
 versions is left to the retention policy of the storage.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,7 @@ from shelflink.storage.scratch import output_folder
 _VERSION_PATTERN = "v[0-9]*"
 _STARTED = "_STARTED"
 _COMMITTED = "_COMMITTED"
+_INPUTS = "_INPUTS"
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
@@ -51,11 +52,18 @@ def new_version(spark: SparkSession, root: str | None) -> Iterator[str]:
     SharedPath(spark, f"{folder}/{_COMMITTED}").create_file()
 
 
-def run_once(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
-    """Call ``write(folder)`` unless an earlier run finished it, and return the folder with its output."""
+def run_once(spark: SparkSession, root: str, write: Callable[[str], object], inputs: Sequence[str] = ()) -> str:
+    """Call ``write(folder)`` unless an earlier run finished it, and return the folder with its output.
+
+    ``inputs`` are the folders that the output is made from. It is an error if the earlier run had others.
+    """
+    listed = "\n".join(SharedPath(spark, path).uri() for path in inputs).encode()
     finished = current_version(spark, root)
+    if finished and SharedPath(spark, f"{finished}/{_INPUTS}").read_bytes() != listed:
+        raise ValueError(f"{finished} was made from other input folders; choose a new output folder")
     if finished:
         return finished
     with new_version(spark, root) as folder:
         write(folder)
+        SharedPath(spark, f"{folder}/{_INPUTS}").write_bytes(listed)
     return folder

@@ -70,7 +70,7 @@ def unmatched_counts(spark: SparkSession, out_dir: str) -> KeyedTable:
     schema = (
         "export_month date, lc_id string, n_fields bigint, n_files bigint, first_seen timestamp, last_seen timestamp"
     )
-    return KeyedTable(spark, f"{out_dir}/counts", schema, ["export_month", "lc_id"])
+    return KeyedTable(spark, f"{out_dir}/counts", schema, ["export_month", "lc_id"], ["export_month"])
 
 
 def count_unmatched(files: DataFrame, lookup: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -142,14 +142,19 @@ def cross_set_pairs(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def _pair_sets(physical: DataFrame, electronic: DataFrame) -> DataFrame:
-    def side(arrivals: DataFrame, set_name: str) -> DataFrame:
+    """Arrivals meet only within neighboring slots of the clock, each as long as the largest gap of a pair."""
+    largest_gap = SAME_RUN_HOURS * _HOUR_MICROS
+
+    def side(arrivals: DataFrame, set_name: str, reach: int) -> DataFrame:
         arrival = F.struct("file_name", "record_pos", "arrived_micros", "digest")
-        return arrivals.where(F.col("set_name") == set_name).select(*_TITLE_KEY, arrival.alias(set_name))
+        slot = F.expr(f"arrived_micros DIV {largest_gap}")
+        slots = F.explode(F.sequence(slot - reach, slot + reach)).alias("slot")
+        return arrivals.where(F.col("set_name") == set_name).select(*_TITLE_KEY, slots, arrival.alias(set_name))
 
     gap = F.abs(F.col("physical.arrived_micros") - F.col("electronic.arrived_micros"))
     return (
-        salted_join(side(physical, "physical"), side(electronic, "electronic"), _TITLE_KEY)
-        .where(gap <= SAME_RUN_HOURS * _HOUR_MICROS)
+        salted_join(side(physical, "physical", 1), side(electronic, "electronic", 0), [*_TITLE_KEY, "slot"])
+        .where(gap <= largest_gap)
         .selectExpr(
             "physical.file_name AS physical_file",
             "physical.record_pos AS physical_pos",
@@ -175,7 +180,8 @@ def find_cross_set_duplicates(files: DataFrame, out_dir: str) -> DataStreamWrite
                 F.unhex(F.sha2(marc.record_text(), 256)).alias("digest"),
             )
         )
-        arrivals = KeyedTable(batch.sparkSession, f"{out_dir}/arrivals", new.schema, ["file_name", "record_pos"])
+        key = ["export_month", "file_name", "record_pos"]
+        arrivals = KeyedTable(batch.sparkSession, f"{out_dir}/arrivals", new.schema, key, ["export_month"])
         earlier = arrivals.matching(new, _TITLE_KEY)
         pairs = _pair_sets(new, new.unionByName(earlier))
         if arrivals.exists():

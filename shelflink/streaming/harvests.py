@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflink.operators.harvest import VERSION_KEY, identified
+from shelflink.operators.joins import lookup_join
 from shelflink.sources.oai import page_summaries, parse_pages
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.scratch import materialize
@@ -17,7 +18,7 @@ MAX_PAUSE = "5 minutes"
 def version_feed(spark: SparkSession, out_dir: str) -> KeyedTable:
     """A consumer picks up the rows whose ``batch_id`` is higher than the last one that it has seen."""
     schema = "repository string, oai_id string, datestamp string, is_deleted boolean, batch_id bigint"
-    return KeyedTable(spark, f"{out_dir}/feed", schema, [*VERSION_KEY, "is_deleted"])
+    return KeyedTable(spark, f"{out_dir}/feed", schema, [*VERSION_KEY, "is_deleted"], ["repository"])
 
 
 def unreadable_pages(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -46,7 +47,7 @@ def fetch_sessions(spark: SparkSession, out_dir: str) -> KeyedTable:
         "repository string, started_at timestamp, ended_at timestamp, "
         "n_pages bigint, n_unreadable bigint, n_entries bigint"
     )
-    return KeyedTable(spark, f"{out_dir}/sessions", schema, ["repository", "started_at"])
+    return KeyedTable(spark, f"{out_dir}/sessions", schema, ["repository", "started_at"], ["repository"])
 
 
 def _join_runs(runs: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def track_sessions(pages: DataFrame, out_dir: str) -> DataStreamWriter:
     """Keep the ``fetch_sessions``, in which a late page may join two sessions into one.
 
     Pages within one slot of the clock as long as the pause always share a session, so they are added up
-    first. The clock then bounds the rows of a repository, however many pages it has.
+    first. The clock then bounds the rows of a repository, however many pages it has. Only the stored
+    sessions in the period of the new pages are merged again.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +87,11 @@ def track_sessions(pages: DataFrame, out_dir: str) -> DataStreamWriter:
         )
         new = materialize(runs.drop("window"))
         sessions = fetch_sessions(batch.sparkSession, out_dir)
-        earlier = sessions.matching(new, ["repository"])
+        pause = F.expr(f"INTERVAL {MAX_PAUSE}")
+        periods = new.groupBy("repository").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
+        is_near = (F.col("ended_at") >= F.col("since") - pause) & (F.col("started_at") <= F.col("until") + pause)
+        history = lookup_join(sessions.matching(new, ["repository"]), periods, "repository")
+        earlier = history.where(is_near).drop("since", "until")
         sessions.upsert(_join_runs(new.unionByName(earlier)), remove=earlier, batch_id=batch_id)
 
     return for_each_batch(pages, out_dir, process)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from shelflink.concurrency import side_by_side
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.paths import SharedPath
-from shelflink.storage.scratch import materialize, scratch_scope, shared_root
+from shelflink.storage.scratch import Passes, materialize, scratch_scope, shared_root
 from shelflink.storage.versions import current_version, new_version, run_once
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, published
 
 SCHEMA = "key string, n bigint"
 
@@ -34,6 +34,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert is_there(outer) and not any(map(is_there, inner))
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.write(spark.range(3))
+    files = first.inputFiles()
+    assert passes.write(first).count() == 3 and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -59,15 +66,37 @@ def test_run_once_skips_finished_work(spark, tmp_path):
     assert folders == calls * 2
 
 
+def test_run_once_refuses_other_inputs(spark, tmp_path):
+    run_once(spark, str(tmp_path), str, ["/inbox/may"])
+    with pytest.raises(ValueError, match="other input folders"):
+        run_once(spark, str(tmp_path), str, ["/inbox/june"])
+
+
 def test_upserts_and_removals_add_up_across_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=2, max_changes=1)
     assert table.read().isEmpty()
     expected = {}
     for changes, removed in [({"a": 1, "b": 1}, ""), ({"c": 2}, "a"), ({"a": 3}, "ab"), ({"c": 4}, "z"), ({}, "c")]:
         table.upsert(counts(spark, **changes), remove=counts(spark, **dict.fromkeys(removed)))
         expected = {key: n for key, n in expected.items() if key not in removed} | changes
         assert_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("*/rows"))) == 2
+        assert len(table.read().inputFiles()) <= 2 * 2
+
+
+def test_a_small_batch_reads_and_writes_only_its_partition(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("month", "key").agg(F.sum("n").alias("n"))
+
+    rows = spark.range(1200).selectExpr("id % 12 AS month", "id AS key", "1L AS n")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["month", "key"], ["month"], max_changes=1)
+    table.replace(rows)
+    batch = rows.where("key IN (5, 17)")
+
+    assert len(table.matching(batch).inputFiles()) == 1 < len(table.read().inputFiles())
+    for _ in range(3):
+        table.accumulate(batch, add_up)
+        assert len(list(published(spark, tmp_path).glob("rows/*/*.parquet"))) == 1
+    assert_rows(table.read(), [(key % 12, key, 4 if key in (5, 17) else 1) for key in range(1200)])
 
 
 def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
