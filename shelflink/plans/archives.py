@@ -4,32 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.functions.marc import control_number, record_text
-from shelflink.operators.enhance import enhance
 from shelflink.operators.exports import mark_resent
 from shelflink.operators.lookup import authority_links
-from shelflink.sinks.deliveries import RECORD_KEY, pending, write_delivery
-from shelflink.sinks.marcxml import serialized
+from shelflink.sinks.deliveries import RECORD_KEY, deliver_pending, finished_records
 from shelflink.sources.archives import archive_inbox, inspect_archives, parse_archives
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import materialize, output_folder
 from shelflink.storage.versions import new_version
 
 
-def enhance_archives(spark: SparkSession, data_dir: str, inbox_dir: str, out_dir: str | None = None) -> DataFrame:
+def enhance_archives(
+    spark: SparkSession, data_dir: str, inbox_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
     """Enhance the archives of a folder, and write all records, the changed ones and both lists for each.
 
-    Archives that an earlier run marked as done are left out, of the work and of the returned records. The
-    output is laid out as in ``sinks.deliveries``. For a very large delivery, ``stream_enhance_archives`` does the
-    same in batches, so that a stop loses less.
+    Archives are marked as done batch by batch, so a stop loses one batch at most and a rerun opens only the rest.
+    Returns the records of all finished archives, whichever run did them. The output is as in ``sinks.deliveries``.
     """
-    tables = Tables(spark, data_dir)
-    out_dir = output_folder(spark, out_dir)
-    archives = parse_archives(pending(archive_inbox(spark, inbox_dir).read(), out_dir)).stored()
-    links = authority_links(tables.lookup, tables.link_sources)
-    enhanced = materialize(serialized(enhance(archives.items, links, RECORD_KEY).select("*", record_text())))
-    write_delivery(archives, enhanced, out_dir)
-    n_unmatched = F.size("unmatched_ids").alias("n_unmatched")
-    return enhanced.select(*RECORD_KEY, "control_number", "n_before", "n_after", "changed", n_unmatched, "marc_text")
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    links = materialize(authority_links(tables.lookup, tables.link_sources))
+    deliver_pending(archive_inbox(spark, inbox_dir), links, out_dir, files_per_batch)
+    return finished_records(spark, out_dir)
 
 
 def read_marc_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ Run one again with the same ``out_dir`` and it takes only what has arrived since
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflink.operators.lookup import authority_links
-from shelflink.sinks.deliveries import finished_archives
+from shelflink.sinks.deliveries import deliver_pending, finished_archives
 from shelflink.sources.archives import archive_inbox
 from shelflink.sources.tables import Tables
-from shelflink.storage.scratch import output_folder
+from shelflink.storage.scratch import materialize, output_folder
 from shelflink.streaming import exports, harvests
 from shelflink.streaming.archives import enhance_new_archives
 from shelflink.streaming.batches import catch_up
@@ -27,9 +27,11 @@ def stream_enhance_archives(
 ) -> DataFrame:
     """Enhance each archive of an inbox exactly once, and list all archives that are done or quarantined."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    links = authority_links(tables.lookup, tables.link_sources)
-    catch_up(enhance_new_archives(archive_inbox(spark, inbox_dir), links, out_dir, files_per_batch))
-    return finished_archives(spark, out_dir).drop("problem")
+    inbox, links = archive_inbox(spark, inbox_dir), materialize(authority_links(tables.lookup, tables.link_sources))
+    catch_up(enhance_new_archives(inbox, links, out_dir, files_per_batch))
+    # What is left are the empty and hidden files, which a stream does not see.
+    deliver_pending(inbox, links, out_dir, files_per_batch)
+    return finished_archives(spark, out_dir).drop("problem", "batch")
 
 
 def stream_record_store(

@@ -8,17 +8,27 @@
 ``quarantine``     the bytes of an unreadable archive, in place of all of the above
 ``done``           a line of JSON with the archive's status and counts, written last
 =================  ==================================================================
+
+The folder ``records`` has a row for each record, in one table for each batch of archives. A mark names its batch, so
+the rows of a batch that stopped halfway count only for the archives that it finished.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.functions.marc import record_text
 from shelflink.functions.text import one_line, safe_file_name
+from shelflink.operators.enhance import enhance
+from shelflink.operators.joins import lookup_join
 from shelflink.sinks.files import gathered, write_files
-from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL
+from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL, serialized
+from shelflink.sources.archives import parse_archives
 from shelflink.sources.documents import Documents
+from shelflink.sources.inbox import Inbox
 from shelflink.storage.paths import SharedPath
-from shelflink.storage.scratch import empty_table
+from shelflink.storage.scratch import empty_table, materialize, scratch_scope
 
 RECORD_KEY = ("file_name", "record_pos")
 
@@ -31,7 +41,13 @@ _SUFFIXES = {
     "quarantine": "",
     "done": ".json",
 }
-_MARK = "file_name string, status string, problem string, n_records bigint, n_changed bigint, n_links bigint"
+_MARK = (
+    "file_name string, status string, problem string, n_records bigint, n_changed bigint, n_links bigint, batch string"
+)
+_RECORD = (
+    "file_name string, record_pos int, control_number string, "
+    "n_before int, n_after int, changed boolean, n_unmatched int, marc_text string, batch string"
+)
 _BEFORE_RECORDS, _AFTER_RECORDS = -1, 2**31 - 1
 
 
@@ -41,9 +57,13 @@ def finished_archives(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(_MARK).json(folder) if SharedPath(spark, folder).exists() else empty_table(spark, _MARK)
 
 
-def pending(archives: DataFrame, out_dir: str) -> DataFrame:
-    """The archives that have no mark yet."""
-    return archives.join(finished_archives(archives.sparkSession, out_dir), "file_name", "left_anti")
+def finished_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """A row for each record of the archives that have a mark."""
+    folder = f"{out_dir}/records"
+    if not SharedPath(spark, folder).exists():
+        return empty_table(spark, _RECORD).drop("batch")
+    records, marks = spark.read.schema(_RECORD).parquet(folder), finished_archives(spark, out_dir)
+    return lookup_join(records, marks.select("file_name", "batch"), ["file_name", "batch"], "left_semi").drop("batch")
 
 
 def _piece(folder: str, position: Column | int, content: Column | bytes, condition: Column | bool = True) -> Column:
@@ -73,30 +93,44 @@ def _record_pieces(enhanced: DataFrame) -> DataFrame:
     return _named_pieces(enhanced, pieces)
 
 
-def _archive_pieces(archives: Documents, enhanced: DataFrame) -> DataFrame:
+def _archive_pieces(archives: Documents, enhanced: DataFrame, batch: str) -> DataFrame:
     totals = enhanced.groupBy("file_name").agg(
         F.count("*").alias("n_records"), F.count_if("changed").alias("n_changed"), F.sum("n_after").alias("n_links")
     )
     readable = F.isnull("problem")
     status = F.when(readable, "done").otherwise("quarantined").alias("status")
-    mark = F.to_json(F.struct("file_name", status, "problem", "n_records", "n_changed", "n_links"))
+    facts = F.struct("file_name", status, "problem", "n_records", "n_changed", "n_links", F.lit(batch).alias("batch"))
     pieces = F.array(
         *(_piece(folder, _BEFORE_RECORDS, COLLECTION_HEAD, readable) for folder in ("processed", "changed")),
         *(_piece(folder, _AFTER_RECORDS, COLLECTION_TAIL, readable) for folder in ("processed", "changed")),
         *(_piece(folder, _BEFORE_RECORDS, b"", readable) for folder in ("changed_ids", "unmatched_ids")),
         _piece("quarantine", 0, F.col("archive_bytes")),
-        _piece("done", 0, F.concat(mark, F.lit("\n"))),
+        _piece("done", 0, F.concat(F.to_json(facts), F.lit("\n"))),
     )
     listed = archives.rows.where(archives.opens_document).select("file_name", "problem", "archive_bytes")
     return _named_pieces(listed.join(totals, "file_name", "left").fillna(0), pieces)
 
 
-def write_delivery(archives: Documents, enhanced: DataFrame, out_dir: str) -> None:
-    """Write the files of each archive from its ``serialized`` enhanced records.
+def write_delivery(files: DataFrame, links: DataFrame, out_dir: str) -> None:
+    """Enhance a batch of archives and write the files of each. They appear in turn, so the mark vouches for all."""
+    archives, batch = parse_archives(files).stored(), f"b{uuid.uuid4().hex}"
+    enhanced = materialize(serialized(enhance(archives.items, links, RECORD_KEY).select("*", record_text())))
+    n_unmatched = F.size("unmatched_ids").alias("n_unmatched")
+    records = enhanced.select(*RECORD_KEY, "control_number", "n_before", "n_after", "changed", n_unmatched, "marc_text")
+    records.write.parquet(f"{out_dir}/records/batch={batch}")
 
-    They appear in turn, so the mark vouches for all the others.
-    """
-    pieces = _record_pieces(enhanced).unionByName(_archive_pieces(archives, enhanced)).where(F.isnotnull("content"))
+    pieces = _record_pieces(enhanced).unionByName(_archive_pieces(archives, enhanced, batch)).dropna(subset="content")
     folder, suffix = (F.get(F.lit(list(names)), F.col("output_no")) for names in (_SUFFIXES, _SUFFIXES.values()))
     path = F.concat(folder, F.lit("/"), "stem", suffix)
     write_files(gathered(pieces, "stem", "output_no", "position").withColumn("path", path), out_dir)
+
+
+def deliver_pending(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> None:
+    """Run ``write_delivery`` on the archives without a mark, in batches. No other archive is opened."""
+    spark = inbox.spark
+    pending = materialize(inbox.names().join(finished_archives(spark, out_dir), "file_name", "left_anti"))
+    n_batches = -(-pending.count() // archives_per_batch)
+    for number in range(n_batches):
+        with scratch_scope(spark):
+            names = pending.where(F.pmod(F.xxhash64("file_name"), n_batches) == number)
+            write_delivery(inbox.load(names), links, out_dir)

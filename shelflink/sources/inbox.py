@@ -2,22 +2,28 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.operators.joins import spread
 from shelflink.storage.paths import SharedPath, arrow_filesystem
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 << 20
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """The files whose names end in ``suffix``, as rows of ``file_name`` and a binary ``content`` column.
+    """All files whose names end in ``suffix``; deliver under another ending and then rename.
 
-    As everywhere in Spark, names that start with "." or "_" are hidden; deliver under such a name and rename.
+    Names and contents are separate steps, so that a job can choose by name what it opens. Unlike Spark's file
+    sources, they also take files that are empty, that begin with "." or "_", or that have a colon in their name.
     """
 
     spark: SparkSession
@@ -25,30 +31,43 @@ class Inbox:
     suffix: str
     content: str
 
-    def read(self) -> DataFrame:
-        """All files that are there now."""
-        files = self.spark.read.format("binaryFile").load(self.folder, pathGlobFilter=f"*{self.suffix}")
-        return self._named(files).unionByName(self.empty_files())
+    def names(self) -> DataFrame:
+        """The ``file_name`` of each file that is there now. A folder can only be listed in one go, so one task does."""
+        uri, suffix = SharedPath(self.spark, self.folder).uri(), self.suffix
+
+        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, path = arrow_filesystem(uri)
+            files = (info.base_name for info in filesystem.get_file_info(FileSelector(path)) if info.is_file)
+            for names in batched((name for name in files if name.endswith(suffix)), _NAMES_PER_BATCH):
+                yield pa.record_batch({"file_name": pa.array(names)})
+
+        return self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string")
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of the files that arrive. It has no rows for ``empty_files``."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        """A stream of the names that arrive. Spark does not report empty and hidden files; ``names`` has those too."""
+        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
         files = reader.load(self.folder, pathGlobFilter=f"*{self.suffix}", maxFilesPerTrigger=files_per_batch)
-        return self._named(files)
+        return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
-    def empty_files(self) -> DataFrame:
-        """The files without a single byte: failed transfers, which Spark's file sources pass over."""
-        uri, suffix = SharedPath(self.spark, self.folder).uri(), self.suffix
+    def load(self, names: DataFrame) -> DataFrame:
+        """Each ``file_name`` with the file's bytes in the ``content`` column, read by all tasks."""
+        uri, column = SharedPath(self.spark, self.folder).uri(), self.content
 
-        def list_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, path = arrow_filesystem(uri)
-            empty = (info.base_name for info in filesystem.get_file_info(FileSelector(path)) if info.size == 0)
-            names = [name for name in empty if name.endswith(suffix) and not name.startswith((".", "_"))]
-            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+            files, n_bytes = [], 0
+            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                with filesystem.open_input_file(f"{path}/{name}") as file:
+                    files.append({"file_name": name, column: file.read()})
+                    n_bytes += file.size()
+                if n_bytes >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(files)
+                    files, n_bytes = [], 0
+            if files:
+                yield pa.RecordBatch.from_pylist(files)
 
-        names = self.spark.range(1, numPartitions=1).mapInArrow(list_empty, "file_name string")
-        return names.withColumn(self.content, F.lit(b""))
+        return spread(names.select("file_name")).mapInArrow(read_files, f"file_name string, {column} binary")
 
-    def _named(self, files: DataFrame) -> DataFrame:
-        file_name = F.substring_index("path", "/", -1)
-        return files.select(file_name.alias("file_name"), F.col("content").alias(self.content))
+    def read(self) -> DataFrame:
+        """All files that are there now."""
+        return self.load(self.names())

@@ -3,26 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflink.operators.enhance import enhance
-from shelflink.sinks.deliveries import RECORD_KEY, write_delivery
-from shelflink.sinks.marcxml import serialized
-from shelflink.sources.archives import parse_archives
+from shelflink.sinks.deliveries import write_delivery
 from shelflink.sources.inbox import Inbox
-from shelflink.storage.scratch import materialize
 from shelflink.streaming.batches import for_each_batch
 
 
 def enhance_new_archives(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> DataStreamWriter:
-    """Write the output of ``sinks.deliveries`` for each new archive.
+    """Write the output of ``sinks.deliveries`` for each archive that ``Inbox.watch`` reports.
 
     Output files are named after their archive, so a batch that is replayed after a stop only writes the same
-    files again.
+    files again. Every batch reads ``links``, which should therefore be a stored table.
     """
-    prepared_links = materialize(links)
 
-    def process(batch: DataFrame, _: int) -> None:
-        archives = parse_archives(batch.unionByName(inbox.empty_files())).stored()
-        enhanced = materialize(serialized(enhance(archives.items, prepared_links, RECORD_KEY)))
-        write_delivery(archives, enhanced, out_dir)
+    def process(names: DataFrame, _: int) -> None:
+        # Spark can list a file twice in a batch that also has files with unusual names.
+        write_delivery(inbox.load(names.distinct()), links, out_dir)
 
     return for_each_batch(inbox.watch(archives_per_batch), out_dir, process)

@@ -2,7 +2,9 @@ from urllib.parse import quote_plus
 
 import pytest
 
-from shelflink.plans import archives
+from shelflink.plans import archives, streams
+from shelflink.sinks import deliveries
+from shelflink.sources.inbox import Inbox
 from tests.support import by_hand, made_up
 from tests.support.by_hand import control, grouped, text
 from tests.support.results import assert_rows, column, deliver, published, texts
@@ -49,9 +51,14 @@ def test_enhance_archives(spark, data, tmp_path):
     assert_rows(result, expected)
 
 
-def test_after_a_stop_only_archives_without_a_mark_are_redone(spark, tmp_path):
+def deliver_one_record_each(folder, names):
     content = made_up.archive({"a.xml": made_up.collection_xml([made_up.record(1)])})
-    inbox = deliver(tmp_path / "in", [{"file_name": f"{name}.tar.gz", "bytes": content} for name in "abc"], "bytes")
+    return deliver(folder, [{"file_name": name, "bytes": content} for name in names], "bytes")
+
+
+def test_after_a_stop_only_archives_without_a_mark_are_redone(spark, tmp_path):
+    names = [f"{name}.tar.gz" for name in "abc"]
+    inbox = deliver_one_record_each(tmp_path / "in", names)
     folder, out = made_up.write_tables(tmp_path / "data"), tmp_path / "out"
     archives.enhance_archives(spark, folder, inbox, str(out))
     finished = {file: file.stat().st_mtime_ns for file in out.rglob("[ac].tar.gz*")}
@@ -59,10 +66,37 @@ def test_after_a_stop_only_archives_without_a_mark_are_redone(spark, tmp_path):
     (out / "done" / "b.tar.gz.json").unlink()
     (out / "changed" / "b.tar.gz.xml").unlink()
 
-    assert_rows(archives.enhance_archives(spark, folder, inbox, str(out)).select("file_name"), [("b.tar.gz",)])
+    for _ in range(2):
+        assert_rows(archives.enhance_archives(spark, folder, inbox, str(out)).select("file_name"), zip(names))
     assert {file: file.stat().st_mtime_ns for file in finished} == finished
     assert len(list(out.rglob("b.tar.gz*"))) == 5
-    assert archives.enhance_archives(spark, folder, inbox, str(out)).isEmpty()
+
+
+def test_a_stop_keeps_the_finished_batches_and_the_rerun_does_not_open_them(spark, tmp_path, monkeypatch):
+    names = [f"{number}.tar.gz" for number in range(8)]
+    arguments = made_up.write_tables(tmp_path / "data"), deliver_one_record_each(tmp_path / "in", names)
+    out_dir, loads, load = str(tmp_path / "out"), [], Inbox.load
+
+    def load_and_stop_once(inbox, batch):
+        loads.append({row.file_name for row in batch.collect()})
+        if len(loads) == 2:
+            raise InterruptedError
+        return load(inbox, batch)
+
+    monkeypatch.setattr(Inbox, "load", load_and_stop_once)
+    with pytest.raises(InterruptedError):
+        archives.enhance_archives(spark, *arguments, out_dir, files_per_batch=4)
+    assert_rows(deliveries.finished_archives(spark, out_dir).select("file_name"), zip(loads[0]))
+
+    assert_rows(archives.enhance_archives(spark, *arguments, out_dir).select("file_name"), zip(names))
+    assert loads[0] and loads[2] == set(names) - loads[0]
+
+
+@pytest.mark.parametrize("job", [archives.enhance_archives, streams.stream_enhance_archives])
+def test_no_file_name_is_skipped_or_stops_the_job(spark, tmp_path, job):
+    names = ["a.tar.gz", "_b.tar.gz", ".c.tar.gz", "exp_07:00.tar.gz", "d e%20é[1].tar.gz"]
+    inbox = deliver_one_record_each(tmp_path / "in", names)
+    assert_rows(job(spark, made_up.write_tables(tmp_path / "data"), inbox).select("file_name"), zip(names))
 
 
 def test_read_marc_archives(spark, data):
