@@ -27,6 +27,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(flag, required=True)
+    elif parameter.default is False:
+        command.add_argument(flag, action="store_true")
     elif parameter.default is None:
         command.add_argument(flag, nargs="+" if parameter.annotation == Sequence[str] | None else None)
     else:

@@ -4,8 +4,11 @@ A job names the members that it needs, each with a type, and the parser skips th
 variants because a value may be a string, a number or an object, and only one of these will do.
 """
 
+import json
+import sys
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,31 +48,51 @@ def claim_values(*props: str) -> Members:
     return {"claims": f"struct<{listed}>"}
 
 
-def _parse_whole(line: Column, members: Members) -> Column:
+def parse_regular(line: Column, members: Members) -> Column:
     """The members if the line is one whole JSON object in which they fit their types, and maybe a comma; else null.
 
-    Spark's parser stops at the end of the first value, so the line is put in an envelope whose last member is only
-    reached if nothing else follows.
+    Spark's parser stops at the end of the first value and ignores the rest. The line is therefore parsed as the
+    first of exactly two elements of an array. The second is a hash of the line, which the line itself cannot supply.
     """
+    seal = F.xxhash64(line)
     comma = F.when(line.endswith(","), "").otherwise(",")
-    envelope = F.concat(F.lit('{"entity":'), line, comma, F.lit('"whole":true}'))
-    entity = ", ".join(f"{name}: {kind}" for name, kind in members.items())
-    parsed = F.from_json(envelope, f"entity struct<{entity}>, whole boolean, damage string", _STRICT_JSON)
-    return let(parsed, lambda row: F.when(row["whole"] & row["damage"].isNull(), row["entity"]))
+    envelope = F.concat(F.lit('{"pair":['), line, comma, F.lit('{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    element = ", ".join(f"{name}: {kind}" for name, kind in (members | {"_seal": "bigint"}).items())
+    parsed = F.from_json(envelope, f"pair array<struct<{element}>>, damage string", _STRICT_JSON)
 
+    def entity(row: Column) -> Column:
+        is_sealed = (F.size(row["pair"]) == 2) & (F.get(row["pair"], 1)["_seal"] == seal)
+        return F.when(is_sealed & row["damage"].isNull(), F.get(row["pair"], 0).dropFields("_seal"))
 
-def parse_entity(line: Column, members: Members) -> Column:
-    """A struct of the members if the line is one whole JSON object and maybe a comma; else null.
+    return let(parsed, entity)
 
-    Some lines do not fit the types, say with ``[]`` for an empty object. These are read a second time, as variants,
-    and whatever does not fit becomes null.
+
+def _without_repeated_members(line: str) -> str | None:
+    """The line's JSON value with only the last of the members that share a name, or None if it is no strict JSON."""
+
+    def finite(number: str) -> float:
+        return max(-sys.float_info.max, min(float(number), sys.float_info.max))
+
+    try:
+        return json.dumps(json.loads(line.removesuffix(","), parse_float=finite), allow_nan=False)
+    except (ValueError, RecursionError):
+        return None
+
+
+def parse_irregular(line: Column, members: Members) -> Column:
+    """Like ``parse_regular``, but slower and for any JSON object: whatever does not fit its type becomes null.
+
+    Whether a variant may repeat a member depends on the session, so Python settles that first.
     """
 
+    def tidy(lines: pa.Array) -> pa.Array:
+        return pa.array([text and _without_repeated_members(text) for text in lines.to_pylist()], pa.string())
+
     def typed(entity: Column) -> Column:
-        fitted = (F.try_variant_get(entity[name], "$", kind).alias(name) for name, kind in members.items())
+        fitted = (F.try_variant_get(entity, f"$.{name}", kind).alias(name) for name, kind in members.items())
         return F.when(entity.isNotNull(), F.struct(*fitted))
 
-    return F.coalesce(_parse_whole(line, members), let(_parse_whole(line, dict.fromkeys(members, "variant")), typed))
+    return let(F.try_parse_json(F.arrow_udf(tidy, "string")(F.make_valid_utf8(line))), typed)
 
 
 def as_string(value: Column) -> Column:

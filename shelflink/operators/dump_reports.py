@@ -102,7 +102,7 @@ def source_overlap(records: DataFrame, lookup: DataFrame, registry: DataFrame) -
     set, which the registry bounds.
     """
     used = records.select(F.explode(lc_ids()).alias("lc_id")).distinct()
-    sources = F.transform(source_links(registry), lambda link: link.dropFields("value", "url"))
+    sources = F.transform(source_links(lookup, registry), lambda link: link.dropFields("value", "url"))
     patterns = chosen_rows(lookup).join(used, "lc_id", "left_semi").groupBy(sources.alias("sources")).count()
     pairs = (
         patterns.withColumn("a", F.explode("sources"))

@@ -28,7 +28,11 @@ DUBLIN_CORE_TO_MARC = {
 ITEM_KEY = ["repository", "oai_id"]
 VERSION_KEY = [*ITEM_KEY, "datestamp"]
 
-_SCHEMA_ATTRIBUTE = r"""\s(?:xmlns|xsi:schemaLocation)=(?:"[^"<]*"|'[^'<]*')(?=[^<>]*>)"""
+# What only looks like markup. Every pattern below matches this first, as group 1, and puts it back.
+_VERBATIM = r"(?s)(<!\[CDATA\[.*?]]>|<!--.*?-->)"
+# White space after an element or before one. Between a start tag and its own end tag it is a value.
+_INDENTATION = rf"{_VERBATIM}|(</[^<>]*>|[/?]>)\s+(?=<)|(<[^<>]*>)\s+(?=<[^/!])"
+_ATTRIBUTE = rf"""{_VERBATIM}|\s+%s=(?:"[^"<]*"|'[^'<]*')(?=[^<>]*>)"""
 
 
 def marc_pages(pages: DataFrame) -> DataFrame:
@@ -46,13 +50,28 @@ def latest_harvests(pages: DataFrame) -> DataFrame:
 
 
 def without_indentation(pages: DataFrame) -> DataFrame:
-    """Undo the indentation of a repository's XML, even within values: no line feeds, one space for each two."""
+    """Drop the white space between elements, and leave all values as they are."""
+    return pages.withColumn("xml_text", F.regexp_replace("xml_text", _INDENTATION, "$1$2$3"))
+
+
+def squeezed(pages: DataFrame) -> DataFrame:
+    """Undo the line wrapping of a repository's XML, even within values: no line feeds, one space for each two."""
     return pages.withColumn("xml_text", F.replace(F.replace("xml_text", F.lit("\n")), F.lit("  "), F.lit(" ")))
 
 
 def without_schema_attributes(pages: DataFrame) -> DataFrame:
-    """Drop default namespaces and schema locations from the tags. Prefixes keep their declarations."""
-    return pages.withColumn("xml_text", F.regexp_replace("xml_text", _SCHEMA_ATTRIBUTE, ""))
+    """Drop default namespaces, schema locations, and then the declarations of prefixes that a page does not use."""
+
+    def without(xml: Column, name: Column) -> Column:
+        return F.regexp_replace(xml, F.format_string(_ATTRIBUTE, name), "$1")
+
+    def unless_used(xml: Column, prefix: Column) -> Column:
+        is_used = F.regexp_like(xml, F.format_string(r"""[<\s"']\Q%s\E:""", prefix))
+        return F.when(is_used, xml).otherwise(without(xml, F.format_string(r"xmlns:\Q%s\E", prefix)))
+
+    plain = pages.withColumn("xml_text", without(F.col("xml_text"), F.lit("(?:xmlns|xsi:schemaLocation)")))
+    prefixes = F.array_distinct(F.regexp_extract_all("xml_text", F.lit(r"\sxmlns:([\w.-]+)=")))
+    return plain.withColumn("xml_text", F.aggregate(prefixes, F.col("xml_text"), unless_used))
 
 
 def derive_link_fields(records: DataFrame) -> DataFrame:

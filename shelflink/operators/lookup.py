@@ -1,53 +1,62 @@
 """The lookup of outside identifiers: building it, choosing among its rows and turning it into links."""
 
+from collections.abc import Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import first_of_each, first_where, let, literal, once
-from shelflink.functions.entities import ARTICLE, article_title, claim_values, first_strings
+from shelflink.functions.entities import ARTICLE, Members, article_title, claim_values, first_strings
 from shelflink.functions.links import host_key, is_web_address, source_link
-from shelflink.operators.joins import spread
 from shelflink.operators.ranking import top_per_group
-from shelflink.schemas import LC_ID, LOOKUP_COLUMNS, PROPERTY_COLUMNS, VIAF_ID
+from shelflink.schemas import ISNI, LC_ID, LOOKUP_COLUMNS, VIAF_ID, lookup_columns
 from shelflink.sources.dump import current_items, parse_items
 from shelflink.sources.tables import settings_rows
 
-_PROPERTIES = [name.upper() for name in PROPERTY_COLUMNS]
-_MEMBERS = ARTICLE | claim_values(*_PROPERTIES)
 
+def row_values(columns: Sequence[str] = LOOKUP_COLUMNS) -> Column:
+    """The lookup columns of a row as one array, in column order."""
+    return F.expr(f"array({', '.join(columns)})")
 
-def row_values() -> Column:
-    """All lookup columns of a row as one array, in column order."""
-    return F.expr(f"array({', '.join(LOOKUP_COLUMNS)})")
+
+def _properties(columns: Sequence[str]) -> list[str]:
+    return [name.upper() for name in columns if name.startswith("p")]
+
+
+def _members(columns: Sequence[str]) -> Members:
+    return ARTICLE | claim_values(*_properties(columns))
 
 
 @cache
-def _identifiers() -> Column:
+def _identifiers(columns: tuple[str, ...]) -> Column:
     """An item's values for the lookup columns after ``wd``. Nothing fills ``lcnum``."""
-    return F.concat(F.array(article_title(), F.lit(None)), first_strings(_PROPERTIES))
+    return F.concat(F.array(article_title(), F.lit(None)), first_strings(_properties(columns)))
 
 
-def _as_columns(items: DataFrame, *keep: str) -> DataFrame:
-    return items.selectExpr(*keep, *(f"identifiers[{at}] AS {name}" for at, name in enumerate(LOOKUP_COLUMNS[1:])))
+def _as_columns(items: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    return items.selectExpr(*keep, "wd", *(f"identifiers[{at}] AS {name}" for at, name in enumerate(columns[1:])))
 
 
 def _without_empty_values(lookup: DataFrame) -> DataFrame:
     return lookup.selectExpr("wd", *(f"if({name} = '', null, {name}) AS {name}" for name in LOOKUP_COLUMNS[1:]))
 
 
-def lookup_rows(lines: DataFrame) -> DataFrame:
-    """``line_no`` and the lookup columns for each dump line that holds an item.
+def lookup_rows(lines: DataFrame, registry: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The lookup columns of each dump line that holds an item, after the columns to ``keep`` of the line.
 
-    A property's value is that of its first claim, whatever its rank, and only if it is a string.
+    Each further property that the ``registry`` names gets a column after the standard ones. A property's value is
+    that of its first claim, whatever its rank, and only if it is a string.
     """
-    return _as_columns(parse_items(lines, _MEMBERS).withColumn("identifiers", once(_identifiers())), "line_no", "wd")
+    columns = lookup_columns(source.prop for source in (settings_rows(registry.select("prop")) if registry else ()))
+    items = parse_items(lines, _members(columns)).withColumn("identifiers", once(_identifiers(columns)))
+    return _as_columns(items, columns, *keep)
 
 
 def current_lookup_rows(lines: DataFrame) -> DataFrame:
-    """The lookup row of the newest revision of each item, with null for empty values."""
-    return _without_empty_values(_as_columns(current_items(lines, _MEMBERS, identifiers=_identifiers()), "wd"))
+    """The standard lookup columns of the newest revision of each item, with null for empty values."""
+    items = current_items(lines, _members(LOOKUP_COLUMNS), identifiers=_identifiers(LOOKUP_COLUMNS))
+    return _without_empty_values(_as_columns(items, LOOKUP_COLUMNS))
 
 
 def first_rows(lookup: DataFrame, by: str) -> DataFrame:
@@ -55,7 +64,7 @@ def first_rows(lookup: DataFrame, by: str) -> DataFrame:
 
     The lowest entity number wins (Q9 before Q10). The other columns break ties, so row order never matters.
     """
-    order = [F.length("wd"), *map(F.asc_nulls_last, LOOKUP_COLUMNS)]
+    order = [F.length("wd"), *map(F.asc_nulls_last, lookup_columns(lookup.columns))]
     return top_per_group(lookup, [by], order, 1).drop("rank_no")
 
 
@@ -81,17 +90,23 @@ def known_authorities(lookup: DataFrame) -> DataFrame:
     return lookup.select(F.col(LC_ID).alias("lc_id")).where(F.col("lc_id") != "").distinct()
 
 
-def source_links(registry: DataFrame) -> Column:
-    """A lookup row's links in order of precedence: ``ord``, ``prop``, ``value`` and ``url`` of each."""
+def source_links(lookup: DataFrame, registry: DataFrame) -> Column:
+    """The links of a row of ``lookup`` in order of precedence: ``ord``, ``prop``, ``value`` and ``url`` of each.
+
+    A source that the lookup has no column for gives no links until the lookup is built again.
+    """
+    columns = lookup_columns(lookup.columns)
     sources = [
-        {**source.asDict(), "slot": LOOKUP_COLUMNS.index(source.prop)}
+        {**source.asDict(), "slot": columns.index(source.prop)}
         for source in sorted(settings_rows(registry.select("ord", "prop", "url_template")))
-        if source.prop in LOOKUP_COLUMNS
+        if source.prop in columns
     ]
     constant = literal(sources, "array<struct<ord: bigint, prop: string, url_template: string, slot: int>>")
 
     def link(source: Column, value: Column) -> Column:
-        url = source_link(source["url_template"], value)
+        # An ISNI is written in groups of four digits, but its address has no separators.
+        identifier = F.when(source["prop"] == ISNI, F.replace(value, F.lit(" "))).otherwise(value)
+        url = source_link(source["url_template"], identifier)
         return F.struct(
             source["ord"].alias("ord"), source["prop"].alias("prop"), value.alias("value"), url.alias("url")
         )
@@ -100,12 +115,12 @@ def source_links(registry: DataFrame) -> Column:
         filled = F.filter(constant, lambda source: values[source["slot"]] != "")
         return F.transform(filled, lambda source: link(source, values[source["slot"]]))
 
-    return let(row_values(), links_of)
+    return let(row_values(columns), links_of)
 
 
 def expand_links(lookup: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per lookup row and source that it has a value for, with the link and its ``host_key``."""
-    return lookup.select("wd", F.inline(source_links(registry))).withColumn("host_key", host_key("url"))
+    return lookup.select("wd", F.inline(source_links(lookup, registry))).withColumn("host_key", host_key("url"))
 
 
 def authority_links(lookup: DataFrame, registry: DataFrame) -> DataFrame:
@@ -114,7 +129,7 @@ def authority_links(lookup: DataFrame, registry: DataFrame) -> DataFrame:
     ``viaf_url`` replaces placeholders. The other links are ``offers`` (``ord``, ``prop``, ``url``, ``host``),
     and the first to each host are the ``contenders``: that much is settled here, not again in every field.
     """
-    links = spread(chosen_rows(lookup)).select("lc_id", source_links(registry).alias("links"))
+    links = chosen_rows(lookup).select("lc_id", source_links(lookup, registry).alias("links"))
     viaf = first_where("links", lambda link: link["prop"] == VIAF_ID)
     offers = F.transform(
         F.filter("links", lambda link: link["prop"] != VIAF_ID),

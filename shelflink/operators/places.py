@@ -14,7 +14,7 @@ from shelflink.storage.scratch import materialize
 
 def knowledge_cards(records: DataFrame, lookup: DataFrame, registry: DataFrame, lines: DataFrame) -> DataFrame:
     """English label and description, life years and article link for each matched authority in use."""
-    article = first_where(source_links(registry), lambda link: link["prop"] == "wp")
+    article = first_where(source_links(lookup, registry), lambda link: link["prop"] == "wp")
     chosen = chosen_rows(lookup).select("lc_id", "wd", article["url"].alias("article_url"))
     facts = current_items(
         lines,

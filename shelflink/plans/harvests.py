@@ -18,7 +18,7 @@ def harvest_repository(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Turn MARC harvests into records with their web links, and write one tar.gz per harvest for upload."""
     pages = harvest.marc_pages(Tables(spark, data_dir).oai_pages)
     with new_version(spark, out_dir) as folder:
-        entries = parse_pages(harvest.without_indentation(pages)).quarantine(folder).items
+        entries = parse_pages(harvest.squeezed(pages)).quarantine(folder).items
         records = materialize(serialized(harvest.harvested_records(entries).select("*", record_text())))
         named = records.withColumn("archive_name", F.format_string(f"harvest_%d{ARCHIVE_SUFFIX}", "harvest_id"))
         write_archives(named, f"{folder}/archives", order=["page_no", "page_id", "entry_pos"])
@@ -34,10 +34,14 @@ def crosswalk_dublin_core(spark: SparkSession, data_dir: str, out_dir: str | Non
     return records.select("page_id", "entry_pos", "oai_id", F.size("datafields").alias("n_fields"), record_text())
 
 
-def clean_oai_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip pages of indentation, default namespaces and schema locations, for tools that go by plain paths."""
+def clean_oai_pages(spark: SparkSession, data_dir: str, squeeze: bool = False) -> DataFrame:
+    """Strip pages of indentation, needless namespaces and schema locations, for tools that go by plain paths.
+
+    Values stay as they are, unless ``squeeze`` also takes the line feeds and double spaces out of them.
+    """
     pages = Tables(spark, data_dir).oai_pages.select("page_id", "xml_text")
-    return harvest.without_schema_attributes(harvest.without_indentation(pages))
+    cleaned = harvest.without_schema_attributes(harvest.without_indentation(pages))
+    return harvest.squeezed(cleaned) if squeeze else cleaned
 
 
 def read_oai_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +75,12 @@ def merge_harvests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with new_version(spark, f"{out_dir}/loads") as folder:
         entries = parse_pages(Tables(spark, data_dir).oai_pages).quarantine(folder).items
         sightings = harvest.item_sightings(entries)
-        versions = KeyedTable(spark, f"{out_dir}/versions", sightings.schema, harvest.VERSION_KEY)
+        versions = KeyedTable(spark, f"{out_dir}/versions", sightings.schema, harvest.VERSION_KEY, ["repository"])
         versions.accumulate(sightings, harvest.last_sightings)
 
         states = materialize(harvest.item_states(versions.matching(sightings, harvest.ITEM_KEY)))
         existing = states.where("NOT is_deleted").drop("is_deleted")
-        items = KeyedTable(spark, f"{out_dir}/items", existing.schema, harvest.ITEM_KEY)
+        items = KeyedTable(spark, f"{out_dir}/items", existing.schema, harvest.ITEM_KEY, ["repository"])
         items.upsert(existing, remove=states.where("is_deleted"))
     return items.read()
 

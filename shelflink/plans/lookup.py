@@ -14,12 +14,16 @@ from shelflink.storage.scratch import materialize, output_folder
 from shelflink.storage.versions import new_version
 
 
-def build_lookup(spark: SparkSession, dump_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_lookup(
+    spark: SparkSession, dump_dir: str, out_dir: str | None = None, data_dir: str | None = None
+) -> DataFrame:
     """Replace the stored lookup with one row per item line of a folder of gzipped dump files.
 
-    Lines that hold no item are skipped. The result also gives the ``line_no`` that each row came from.
+    Lines that hold no item are skipped. The result also gives the ``line_no`` that each row came from. With a
+    ``data_dir``, every property of its source registry gets a column, and not only the standard ones.
     """
-    rows = materialize(lookup.lookup_rows(read_dump(spark, dump_dir)))
+    registry = Tables(spark, data_dir).link_sources if data_dir else None
+    rows = materialize(lookup.lookup_rows(read_dump(spark, dump_dir), registry, keep=["line_no"]))
     with new_version(spark, out_dir) as folder:
         rows.drop("line_no").write.parquet(f"{folder}/id_lookup.parquet")
     return rows

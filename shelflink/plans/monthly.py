@@ -31,7 +31,7 @@ from shelflink.sinks.deliveries import RECORD_KEY
 from shelflink.sinks.lists import write_audit_files
 from shelflink.sinks.marcxml import record_xml, serialized
 from shelflink.sources.archives import archive_inbox, parse_archives
-from shelflink.sources.dump import read_dump
+from shelflink.sources.dump import read_dump_lines
 from shelflink.sources.inbox import Inbox
 from shelflink.sources.oai import parse_pages
 from shelflink.sources.tables import Tables
@@ -45,8 +45,9 @@ _UPLOAD_LIST = (
 _ARCHIVE_ORDER = ("file_name", "record_pos", "page_no", "page_id", "entry_pos")
 
 
-def _rebuild_lookup(spark: SparkSession, dump_dir: str, folder: str) -> None:
-    lookup_rows(read_dump(spark, dump_dir)).drop("line_no").write.parquet(f"{folder}/id_lookup.parquet")
+def _rebuild_lookup(dump_dir: str, registry: DataFrame, folder: str) -> None:
+    lines = read_dump_lines(registry.sparkSession, dump_dir)
+    lookup_rows(lines, registry).write.parquet(f"{folder}/id_lookup.parquet")
 
 
 def _enhance_catalog(inbox: Inbox, lookup: DataFrame, registry: DataFrame, folder: str) -> None:
@@ -66,7 +67,7 @@ def _enhance_catalog(inbox: Inbox, lookup: DataFrame, registry: DataFrame, folde
 
 def _convert_harvests(pages: DataFrame, folder: str) -> None:
     newest = harvest.latest_harvests(harvest.marc_pages(pages))
-    entries = parse_pages(harvest.without_indentation(newest)).quarantine(folder).items
+    entries = parse_pages(harvest.squeezed(newest)).quarantine(folder).items
     records = harvest.harvested_records(entries).select(
         "page_no",
         "page_id",
@@ -100,16 +101,16 @@ def monthly_refresh(
     """Rebuild the lookup, enhance and bundle the delivered archives, add the harvests, list what to upload.
 
     ``data_dir`` holds the source registry and the harvested pages. Run again with the same ``out_dir`` to
-    resume after a stop, and with a new one for a new month.
+    resume after a stop, and with a new one for a new month: an ``out_dir`` refuses other input folders.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
 
     def stage(name: str, write: Callable[..., None], *inputs: object) -> str:
-        return run_once(spark, f"{out_dir}/{name}", partial(write, *inputs))
+        return run_once(spark, f"{out_dir}/{name}", partial(write, *inputs), [data_dir, dump_dir, inbox_dir])
 
     def catalog_stages() -> str:
-        lookup = Tables(spark, stage("lookup", _rebuild_lookup, spark, dump_dir)).lookup
+        lookup = Tables(spark, stage("lookup", _rebuild_lookup, dump_dir, tables.link_sources)).lookup
         return stage("catalog", _enhance_catalog, archive_inbox(spark, inbox_dir), lookup, tables.link_sources)
 
     folders = side_by_side(spark, catalog_stages, lambda: stage("harvests", _convert_harvests, tables.oai_pages))

@@ -1,5 +1,8 @@
 """Fixed schemas of MARC records and of the input tables. Nothing is inferred: "001" must stay text."""
 
+import re
+from collections.abc import Iterable
+
 SUBFIELDS = "array<struct<code: string, value: string>>"
 CONTROLFIELDS = "array<struct<tag: string, value: string>>"
 DATAFIELDS = f"array<struct<tag: string, ind1: string, ind2: string, subfields: {SUBFIELDS}>>"
@@ -8,7 +11,7 @@ RECORD = f"struct<leader: string, controlfields: {CONTROLFIELDS}, datafields: {D
 # Any DataFrame with these three columns is a table of records.
 RECORD_COLUMNS = ("leader", "controlfields", "datafields")
 
-# The identifier properties that the lookup stores, in column order.
+# The identifier properties that every lookup stores, in column order.
 PROPERTY_COLUMNS = tuple(
     """
     p1871 p1156 p1816 p724 p1669 p214 p1667 p402 p1960 p244 p345 p212 p3241
@@ -26,6 +29,7 @@ UNION_NUMBER = "p243"
 ISBN_13 = "p212"
 ISBN_10 = "p957"
 ISSN = "p236"
+ISNI = "p213"
 
 TABLES = {
     "bib_records": (
@@ -53,3 +57,8 @@ TABLES = {
         "page_no int, request_token string, fetched_at timestamp, xml_text string"
     ),
 }
+
+
+def lookup_columns(names: Iterable[str]) -> tuple[str, ...]:
+    """The standard columns of the lookup, followed by any other properties among ``names``."""
+    return tuple(dict.fromkeys([*LOOKUP_COLUMNS, *(name for name in names if re.fullmatch("p[0-9]+", name))]))

@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import once
-from shelflink.functions.entities import IDENTITY, Members, as_number, as_string, parse_entity
+from shelflink.functions.entities import IDENTITY, Members, as_number, as_string, parse_irregular, parse_regular
 from shelflink.operators.joins import lookup_join
 from shelflink.storage.scratch import materialize
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no``, ``dump_file`` and ``line_text``, numbered from 0 through the files in order of name.
+def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line_text``, with its ``dump_file``, the ``block`` of that file and a ``serial`` within the block.
 
     A gzip file cannot be split, so its one task does nothing but copy the lines to a table. The costly JSON
     parsing then runs on all splits of that table.
     """
-    lines = materialize(
+    return materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_name").alias("dump_file"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -23,6 +23,11 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no``, ``dump_file`` and ``line_text``, numbered from 0 through the files in order of name."""
+    lines = read_dump_lines(spark, path)
     # Serials are consecutive within a block. The window below sees one row per block, not per line.
     blocks = lines.groupBy("dump_file", "block").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
     lines_before = F.sum("n").over(Window.orderBy("dump_file", "block")) - F.col("n")
@@ -39,8 +44,10 @@ def is_item(entity_id: Column) -> Column:
 
 def parse_lines(lines: DataFrame, members: Members) -> DataFrame:
     """Add ``wd`` (the entity's id, null if the line holds none), ``lastrevid`` and the named members."""
-    parsed, entity = parse_entity(F.col("line_text"), IDENTITY | members), F.col("entity")
-    return lines.withColumn("entity", once(parsed)).select(
+    line, entity, wanted = F.col("line_text"), F.col("entity"), IDENTITY | members
+    regular = lines.withColumn("entity", once(parse_regular(line, wanted)))
+    parsed = F.coalesce(entity, parse_irregular(F.when(entity.isNull(), line), wanted))
+    return regular.withColumn("entity", once(parsed)).select(
         *lines.columns,
         as_string(entity["id"]).alias("wd"),
         as_number(entity["lastrevid"], "bigint").alias("lastrevid"),

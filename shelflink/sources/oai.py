@@ -3,12 +3,16 @@
 from functools import partial
 from xml.etree.ElementTree import Element, fromstring
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelflink.functions.text import null_if_empty
+from shelflink.operators.ranking import number_rows
 from shelflink.schemas import CONTROLFIELDS, DATAFIELDS, RECORD_COLUMNS
 from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents
 from shelflink.sources.elements import attribute, child, children, local_name, marc_record, text
+from shelflink.sources.inbox import BINARY_FILE
 from shelflink.sources.marcxml import XML_ERRORS
 
 _ENTRY = f"""struct<
@@ -17,6 +21,7 @@ _ENTRY = f"""struct<
     dublin_core: array<struct<name: string, value: string>>
 >"""
 _PAGE = "struct<problem: string, n_entries: int, n_deleted: int, next_token: string, declared_size: string>"
+_REQUEST_TOKEN = r"""<(?:\w+:)?request\s[^<>]*\bresumptionToken=(["'])(.*?)\1"""
 
 
 def _decode_entry(element: Element, with_metadata: bool) -> dict:
@@ -67,3 +72,27 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     """One row per page, with its ``problem``, counts and resumption token in place of its text."""
     inspected = pages.withColumn("facts", _decoder(with_metadata=False).facts("xml_text"))
     return inspected.select("*", "facts.*").drop("facts", "xml_text")
+
+
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of pages, from files saved as ``repository=R/metadata_prefix=P/harvest_id=N/<page_no>.xml``.
+
+    Anything may follow the number in a file's name, so that a retry can be saved beside the first attempt. A page's
+    request token is the one that the repository echoes, and it was fetched when its file was written.
+    """
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
+    files = reader.schema(f"{BINARY_FILE}, repository string, metadata_prefix string, harvest_id bigint").load(folder)
+    xml_text = F.col("content").cast("string")
+    token = F.replace(F.regexp_extract(xml_text, _REQUEST_TOKEN, 2), F.lit("&amp;"), F.lit("&"))
+    pages = files.select(
+        "path",
+        "harvest_id",
+        "repository",
+        "metadata_prefix",
+        F.regexp_extract("path", "/([0-9]+)[^/]*$", 1).try_cast("int").alias("page_no"),
+        null_if_empty(token).alias("request_token"),
+        F.col("modificationTime").alias("fetched_at"),
+        xml_text.alias("xml_text"),
+    )
+    numbered = number_rows(pages, [], ["harvest_id", "page_no", "fetched_at", "path"])
+    return numbered.select(F.col("position").alias("page_id"), *pages.columns[1:])

@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelflink.defaults import DEFAULT_ROWS
-from shelflink.schemas import TABLES
+from shelflink.schemas import TABLES, lookup_columns
+from shelflink.sources.oai import read_saved_pages
 from shelflink.storage.paths import SharedPath
 
 _log = logging.getLogger(__name__)
@@ -14,11 +15,6 @@ _log = logging.getLogger(__name__)
 # Rules and sources are edited by hand. A table beyond this size is a mistake, not a configuration.
 MAX_SETTINGS_ROWS = 10_000
 
-# Spark makes no split smaller than 4 MiB, so a table below this size is read by very few tasks.
-_SMALL_TABLE_BYTES = 16 << 20
-# The least compressed input that is worth a task of its own.
-_TASK_BYTES = 48 << 10
-
 
 def settings_rows(table: DataFrame) -> list[Row]:
     """The rows of a hand-edited table, which become constants of the plan."""
@@ -43,7 +39,7 @@ class Tables:
         """A table as a stream of the Parquet files that are added to it."""
         reader = self._spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a glob matches a single file as well.
-        return self._on_all_cores(name, reader.parquet(f"{self._data_dir}/{{{name}.parquet}}"))
+        return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
@@ -55,20 +51,10 @@ class Tables:
         _log.warning("%s has no %s table; using the built-in one", self._data_dir, name)
         return self._spark.createDataFrame(DEFAULT_ROWS[name], TABLES[name])
 
-    def _on_all_cores(self, name: str, stream: DataFrame | None = None) -> DataFrame:
-        """A table whose rows are costly to process, dealt out to the cores if it is too small to be split."""
-        scan = self.read(name)
-        rows = scan if stream is None else stream
-        cores = self._spark.sparkContext.defaultParallelism
-        size = SharedPath(self._spark, self._path(name)).size()
-        if 2 * _TASK_BYTES <= size < _SMALL_TABLE_BYTES and len(scan.inputFiles()) < cores:
-            return rows.repartition(min(cores, size // _TASK_BYTES), rows.columns[0])
-        return rows
-
     @cached_property
     def records(self) -> DataFrame:
         """The catalog: one MARC record per ``bib_id``."""
-        return self._on_all_cores("bib_records")
+        return self.read("bib_records")
 
     @cached_property
     def holdings(self) -> DataFrame:
@@ -82,8 +68,10 @@ class Tables:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        """The outside identifiers of each entity. The table has no key."""
-        return self.read("id_lookup")
+        """The outside identifiers of each entity, with any further properties that it stores. It has no key."""
+        path = self._path("id_lookup")
+        columns = lookup_columns(self._spark.read.parquet(path).columns)
+        return self._spark.read.schema(", ".join(f"{name} string" for name in columns)).parquet(path)
 
     @cached_property
     def link_sources(self) -> DataFrame:
@@ -98,19 +86,21 @@ class Tables:
     @cached_property
     def dump_lines(self) -> DataFrame:
         """The raw lines of the newest entity dump."""
-        return self._on_all_cores("entity_dump")
+        return self.read("entity_dump")
 
     @cached_property
     def export_files(self) -> DataFrame:
         """The MARCXML files of the monthly exports."""
-        return self._on_all_cores("export_files")
+        return self.read("export_files")
 
     @cached_property
     def export_archives(self) -> DataFrame:
         """The delivered tar.gz archives."""
-        return self._on_all_cores("export_archives")
+        return self.read("export_archives")
 
     @cached_property
     def oai_pages(self) -> DataFrame:
-        """The saved responses of repository harvests."""
-        return self._on_all_cores("oai_pages")
+        """The saved responses of repository harvests: a table, or else the files in the folder ``oai_pages``."""
+        if SharedPath(self._spark, self._path("oai_pages")).exists():
+            return self.read("oai_pages")
+        return read_saved_pages(self._spark, f"{self._data_dir}/oai_pages")

@@ -1,4 +1,5 @@
 import re
+from urllib.parse import quote
 
 import pytest
 
@@ -64,8 +65,28 @@ def test_clean_oai_pages(spark, data):
     for page in data.pages:
         if page["content"]:
             xml = cleaned[page["page_id"]]
-            assert not re.search("\n| xmlns=|schemaLocation", xml)
-            assert by_hand.read_page(xml) == by_hand.read_page(page["xml_text"].replace("\n", "").replace("  ", " "))
+            assert not re.search(r"</\w+>\s+<| xmlns=|schemaLocation", xml)
+            assert by_hand.read_page(xml) == by_hand.read_page(page["xml_text"])
+
+
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_cleaning_keeps_values_and_only_the_prefixes_in_use(spark, tmp_path, squeeze):
+    values = "<m:leader>00000nam  2200000   4500</m:leader><blank>  </blank><note><![CDATA[<b></b> <i>]]></note>"
+    page = f"""<root xmlns="a" xmlns:doc="b" xmlns:xsi='c' xsi:schemaLocation="d" xmlns:m="e">\n  {values}\n</root>"""
+    folder = made_up.write_tables(tmp_path, oai_pages=[{"page_id": 1, "xml_text": page}])
+    expected = f'<root xmlns:m="e">{values.replace("  ", " ") if squeeze else values}</root>'
+    assert_rows(harvests.clean_oai_pages(spark, folder, squeeze), [(1, expected)])
+
+
+def test_a_folder_of_saved_pages_gives_the_same_records_as_the_table(spark, data, tmp_path):
+    (tmp_path / "oai_pages").mkdir()
+    for page in data.pages:
+        place = "/".join(f"{name}={quote(str(page[name]), '')}" for name in ("repository", "metadata_prefix", "harvest_id"))
+        file = tmp_path / "oai_pages" / place / f"{page['page_no']}-{page['page_id']}.xml"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes((page["xml_text"] or "").encode())
+    from_table, from_files = (harvests.harvest_repository(spark, folder) for folder in (data.folder, str(tmp_path)))
+    assert_rows(from_files.drop("page_id"), rows(from_table.drop("page_id")))
 
 
 def test_read_oai_records(spark, data):

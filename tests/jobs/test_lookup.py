@@ -3,9 +3,11 @@ from itertools import combinations
 
 import pytest
 
+from shelflink.operators.lookup import authority_links
 from shelflink.plans import lookup
 from shelflink.schemas import LOOKUP_COLUMNS
-from tests.support import by_hand
+from shelflink.sources.tables import Tables
+from tests.support import by_hand, made_up
 from tests.support.by_hand import dig, first, grouped, lc_ids, source_links
 from tests.support.results import assert_rows, column, deliver_dump, published
 
@@ -32,6 +34,40 @@ def test_build_lookup(spark, data, tmp_path):
     assert_rows(stored, [row[1:] for row in expected])
 
 
+def test_only_whole_lines_are_items_and_repeated_members_lose_none(spark, tmp_path):
+    def claims(prop, value):
+        return f'"{prop}":[{{"mainsnak":{{"datavalue":{{"value":{value}}}}}}}]'
+
+    # Made-up lines, deliberately damaged or misshapen.
+    cites, repeats = claims("P244", '"n1"'), '{"a":1,"a":2}'
+    whole = [
+        f'{{"id":"Q1","sitelinks":[],"claims":{{{cites},{claims("P9", repeats)}}}}},',
+        f'{{"id":"Q2","claims":{{{cites},{claims("P214", repeats)}}}}}',
+        f'{{"id":"Q0","id":"Q3","_seal":"x","claims":{{{cites}}}}}',
+        f'{{"id":"Q3","claims":{{{cites}}}}} ',
+    ]
+    tails = [',"type":"item"', ',"entity":{"id":"Q99"}', ',{"id":"Q98"}', ',{"_seal":1}]}', "]", ",,", ", ", " x"]
+    lines = made_up.dump([*whole, *('{"id":"Q7"}' + tail for tail in tails), '[{"id":"Q8"}]', '{"id":"Q9","n":NaN}'])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+    built = lookup.build_lookup(spark, deliver_dump(tmp_path / "dump", lines))
+    audit = lookup.audit_dump_lines(spark, made_up.write_tables(tmp_path / "data", entity_dump=lines))
+
+    assert_rows(built.select("wd", "p244", "p214"), [(wd, "n1", None) for wd in ("Q1", "Q2", "Q3", "Q3")])
+    assert_rows(audit.groupBy("kind").sum("n_lines"), [("item", 3), ("superseded", 1), ("broken", len(tails) + 2)])
+
+
+def test_a_source_is_added_by_editing_the_registry(spark, tmp_path):
+    isni = dict(ord=1, prop="p213", source_label="ISNI", url_template="https://isni.example/$1")
+    item = {"id": "Q1", "claims": {"P244": [made_up.claim("n1")], "P213": [made_up.claim("0000 0001 2345 678X")]}}
+    data_dir, out_dir = made_up.write_tables(tmp_path / "data", link_sources=[isni]), str(tmp_path / "out")
+
+    lookup.build_lookup(spark, deliver_dump(tmp_path / "dump", made_up.dump([item])), out_dir, data_dir)
+
+    links = authority_links(Tables(spark, str(published(spark, out_dir))).lookup, Tables(spark, data_dir).link_sources)
+    assert_rows(links.selectExpr("lc_id", "explode(offers.url)"), [("n1", "https://isni.example/000000012345678X")])
+
+
 def test_list_entities(spark, data):
     expected = [
         (
