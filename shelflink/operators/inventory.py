@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflink.functions import marc
 from shelflink.functions.arrays import or_empty
 from shelflink.operators.joins import lookup_join
+from shelflink.operators.normalize import normalize, rule_steps
 
 # The sets that are published. A holding of the same kind puts its record into a set.
 SET_NAMES = ("physical", "electronic")
@@ -31,6 +32,11 @@ def with_set_names(records: DataFrame, holdings: DataFrame) -> DataFrame:
     return unsuppressed(records).join(sets, "bib_id")
 
 
+def prepared(records: DataFrame, holdings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The publishable records, normalized. They are selected first, so no rule runs on a record that is dropped."""
+    return normalize(publishable(records, holdings), rule_steps(rules))
+
+
 def set_members(records: DataFrame, holdings: DataFrame) -> DataFrame:
     """One row per ``set_name`` and publishable record, with its ``n_holdings`` of that kind."""
     counts = inventory(holdings).groupBy("bib_id", F.col("kind").alias("set_name"))

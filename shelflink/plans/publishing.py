@@ -10,7 +10,6 @@ from shelflink.operators.enhance import enhance
 from shelflink.operators.exports import assign_bundles
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.lookup import authority_links
-from shelflink.operators.normalize import normalize, rule_steps
 from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.lists import write_audit_files
@@ -35,12 +34,8 @@ def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Also writes the changed records, both audit lists, and the ``manifest`` that it returns.
     """
     tables = Tables(spark, data_dir)
-    normalized = normalize(inventory.unsuppressed(tables.records), rule_steps(tables.rules))
-    # Selecting last lets the inventory join share the one shuffle of the records; Spark still applies it first.
-    selected = inventory.publishable(
-        enhance(normalized, authority_links(tables.lookup, tables.link_sources)), tables.holdings
-    )
-    enhanced = materialize(serialized(selected))
+    records = materialize(inventory.prepared(tables.records, tables.holdings, tables.rules))
+    enhanced = materialize(serialized(enhance(records, authority_links(tables.lookup, tables.link_sources))))
     bundles = assign_bundles(enhanced.select("source_file").distinct(), "source_file").withColumn(
         "archive_name", F.format_string(f"catalog_%06d{ARCHIVE_SUFFIX}", "bundle_no")
     )
@@ -89,7 +84,7 @@ def export_web_markup(
     """Write schema.org JSON-LD for the page of each publishable record, and sitemaps that list the pages."""
     tables = Tables(spark, data_dir)
     links = authority_links(tables.lookup, tables.link_sources)
-    enhanced = inventory.publishable(enhance(inventory.unsuppressed(tables.records), links), tables.holdings)
+    enhanced = enhance(materialize(inventory.publishable(tables.records, tables.holdings)), links)
     by_record = inventory.holdings_by_record(inventory.inventory(tables.holdings), tables.records)
     with new_version(spark, out_dir) as folder:
         pages = write_table(linked_data.web_markup(enhanced, by_record, site_url), f"{folder}/pages")

@@ -89,7 +89,7 @@ def deliver_dump(folder, lines):
 
 def executed_plan(result):
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
-    result.collect()
+    result.toArrow()
     with redirect_stdout(io.StringIO()) as output:
         result.explain()
     return output.getvalue().split("== Initial Plan ==")[0]

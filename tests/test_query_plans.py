@@ -2,13 +2,18 @@
 
 import pytest
 
+from shelflink.operators import inventory
 from shelflink.plans import catalog, enhancement, exports, harvests, matching, quality
+from shelflink.sources.tables import Tables
 from tests.support import made_up
+from tests.support.dataset import sample_folder
 from tests.support.results import executed_plan
 
 
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["made-up", "sf0.1"])
+def folder(request, spark, tmp_path_factory):
+    if request.param != "made-up":
+        return str(sample_folder(request.param))
     return made_up.write_tables(tmp_path_factory.mktemp("plans"), **made_up.odd_tables(seed=0))
 
 
@@ -29,11 +34,19 @@ def test_work_within_records_needs_no_shuffle_and_no_python(like_a_cluster, fold
 
 def test_enhancement_stays_in_the_jvm_and_forces_no_broadcast(like_a_cluster, folder):
     plan = executed_plan(enhancement.enhance_records(like_a_cluster, folder))
-    assert not any(word in plan for word in ("Python", "Arrow", "Broadcast", "Cartesian", "SinglePartition"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Broadcast", "Cartesian", "Single", "RoundRobin"))
     # One shuffle for the records, and one that brings their matches to them.
     assert plan.count("Exchange hashpartitioning(bib_id") == 2
 
 
+def test_publishing_selects_first_and_normalizes_once(like_a_cluster, folder):
+    tables = Tables(like_a_cluster, folder)
+    plan = executed_plan(inventory.prepared(tables.records, tables.holdings, tables.rules))
+    above_join, _, below_join = plan.partition("LeftSemi")
+    assert "lambdafunction" in above_join and "lambdafunction" not in below_join
+    assert plan.count("FileScan") == 2 and "RoundRobin" not in plan
+
+
 def test_selection_does_not_read_the_datafields(like_a_cluster, folder):
     plan = executed_plan(catalog.select_publishable(like_a_cluster, folder))
     assert "datafields" not in plan and "PushedFilters: [In(kind" in plan
