@@ -97,7 +97,8 @@ def _decisions(counts: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.nd
     grams, occurrences = counts["gram"].to_numpy(), counts["count"].to_numpy()
     for shift in range(7, -1, -1):
         leaves, bits = grams & ~0xFF | (grams & 0xFF | 0x100) >> (shift + 1), grams >> shift & 1
-        yield leaves, bits, _weigh(leaves, occurrences * (1 - bits), occurrences * bits, None, depth - _SUBTREE_DEPTH + 1)
+        ones = occurrences * bits
+        yield leaves, bits, _weigh(leaves, occurrences - ones, ones, None, depth - _SUBTREE_DEPTH + 1)
 
 
 def _report_roots(depth: int, _: int, batches: Batches) -> Iterator[Columns]:

@@ -110,7 +110,8 @@ class _Detector:
         for chunk in stretches(offsets_of(lengths), _QUERY_WORDS_AT_ONCE):
             passages = np.repeat(np.arange(chunk.start, chunk.stop), lengths[chunk])
             asked = terms[ranges(starts[chunk], lengths[chunk])]
-            for found, parts, scores in self._index.search(passages[asked >= 0], asked[asked >= 0], self._criteria.min_score):
+            passages, asked = passages[asked >= 0], asked[asked >= 0]
+            for found, parts, scores in self._index.search(passages, asked, self._criteria.min_score):
                 for pair, score in zip(zip(rows[found].tolist(), self._item_of_part[parts].tolist()), scores.tolist()):
                     best[pair] = max(score, best.get(pair, 0))
         return best
@@ -142,17 +143,21 @@ def _detectors(items: DataFrame, criteria: Criteria, index_words: int) -> Iterat
     terms = held.groupBy("term").agg(F.count("*").alias("n_holders"), F.collect_set("slice").alias("slices"))
     for number in range(n_slices):
         own_terms = terms.where(F.array_contains("slices", number)).drop("slices").toArrow()
-        yield _Detector(sliced.where(F.col("slice") == number).toArrow(), own_terms, n_items, n_words / n_parts, criteria)
+        own_items = sliced.where(F.col("slice") == number).toArrow()
+        yield _Detector(own_items, own_terms, n_items, n_words / n_parts, criteria)
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Items that are a single ``text``, with its last sentence as the ``answer`` and the rest as the ``question``."""
     question = F.regexp_extract("text", r"(?s)^(.*(?:[.!?]\s|\n))\s*\S", 1)
     question = F.when(question != "", question).otherwise(F.col("text"))
-    return benchmark.select("item_id", question.alias("question"), F.substr("text", F.length(question) + 1).alias("answer"))
+    answer = F.substr("text", F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_words: int = 1 << 20) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_words: int = 1 << 20
+) -> DataFrame:
     """Add the ``leaks`` of each document: ``item_id``, BM25 ``score``, ``question_overlap`` and ``answer_overlap``.
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. Words are compared without case,
@@ -172,7 +177,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     return docs
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_words: int = 1 << 20) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_words: int = 1 << 20
+) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their own columns only."""
     passes = Passes()
     for number, detector in enumerate(_detectors(items, criteria, index_words)):

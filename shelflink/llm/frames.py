@@ -76,7 +76,7 @@ def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark deletes a step's shuffle files when its table is written, not at some garbage collection."""
+    """Have Spark delete a step's shuffle files once its table is written, and not at some garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:

@@ -165,7 +165,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, shard_byt
     asked = model.groupBy("bucket").cogroup(shards.map(scorer.ask_grams, _GRAM_QUESTIONS).groupBy("bucket"))
     grams = asked.applyInArrow(_answer_grams, from_arrow_schema(_GRAM_ANSWERS))
 
-    words = materialize(map_groups(shards.map(scorer.ask_words, _WORD_QUESTIONS), "bucket", _answer_words, _WORD_ANSWERS))
+    questions = shards.map(scorer.ask_words, _WORD_QUESTIONS)
+    words = materialize(map_groups(questions, "bucket", _answer_words, _WORD_ANSWERS))
     n_tokens, n_types = (total or 0 for total in words.agg(F.sum("n_tokens"), F.sum("n_types")).first())
     answers = grams.unionByName(words.select("shard", "bucket", "counts"), allowMissingColumns=True)
     return shards.annotate(answers, partial(scorer.score, n_tokens, n_types), _SCORES)

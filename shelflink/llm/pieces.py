@@ -7,7 +7,7 @@ each distinct word of a batch and not for each occurrence, which is several time
 import os
 import re
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -108,7 +108,7 @@ class PieceModel:
             raise ValueError("the ids differ from those of the sentencepiece library; is this a plain BPE model?")
 
     def decode(self, column: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; the library checks the first. Each byte that is no character gives U+FFFD."""
+        """The text of each list of ids. Each byte that is no part of a character gives U+FFFD."""
         ids = column.flatten().fill_null(-1).to_numpy()
         offsets = offsets_of(column.value_lengths().fill_null(0).to_numpy())
         n_pieces = self._merges.n_pieces
@@ -121,7 +121,8 @@ class PieceModel:
         surfaces[controls[np.isin(ids[controls + 1], self._byte_ids[0x80:0xC0])]] = 2 * n_pieces
         spelled = Texts.of(self._surfaces.take(surfaces))
         texts = _valid_strings(Texts(spelled.data, spelled.offsets[offsets]).column())
-        if self._check and len(texts) and texts[0].as_py() != (self._library.decode(ids[: offsets[1]].tolist()) or ""):
+        expected = (self._library.decode(ids[start:end].tolist()) or "" for start, end in pairwise(offsets))
+        if self._check and texts.to_pylist() != list(expected):
             raise ValueError("the decoded text differs from that of the sentencepiece library")
         return texts
 

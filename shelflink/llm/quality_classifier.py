@@ -46,7 +46,8 @@ def _hashed_features(texts: Texts) -> pa.Array:
     words = texts.lower().words()
     hashes, rows = words.hashes(), words.owners()
     recurs = pd.Series(window_hashes(hashes, 2) ^ mix(rows)).duplicated().to_numpy() & (words.remaining() > 1)
-    shapes = _character_kinds(texts.data[words.starts]) << 9 | _character_kinds(texts.data[words.ends - 1]) << 1 | recurs
+    first, last = _character_kinds(texts.data[words.starts]), _character_kinds(texts.data[words.ends - 1])
+    shapes = first << 9 | last << 1 | recurs
     indexes = np.concatenate([hashes, mix(shapes)]) % np.uint64(_N_FEATURES)
     keys, counts = tally(np.tile(rows, 2) * _N_FEATURES + indexes.astype(np.int64))
     features = np.empty(len(keys), _FEATURE)
@@ -121,7 +122,9 @@ def _partial_sums(classifier: QualityClassifier, batches: Batches) -> Iterator[C
     yield {"index": np.flatnonzero(sums), "value": sums[sums != 0]}
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, n_calls: int) -> np.ndarray:
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, n_calls: int
+) -> np.ndarray:
     """The best point that L-BFGS with backtracking finds in so many calls for a convex value and its gradient."""
     value, gradient = objective(point)
     history, step = deque(maxlen=10), -gradient

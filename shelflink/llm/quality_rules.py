@@ -82,7 +82,7 @@ class QualityRules:
 
 
 def _best_threshold(scores: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray, loss_weight: float) -> float:
-    """The middle of the gap between ascending scores at which the labelled rows cost least; the highest among equals."""
+    """The middle of the highest gap between the ascending scores at which mistakes cost least."""
     if not (n_good.any() and n_bad.any()):
         return math.inf
     costs = np.cumsum(n_bad) + loss_weight * (n_good.sum() - np.cumsum(n_good))
@@ -106,7 +106,8 @@ def fit_quality_rules(
     passing = statistics.where(~_fails_base(statistics)).select("doc_id", *STATISTICS.names)
     rows = lookup_join(passing, known, "doc_id", "left")
     sample = rows.orderBy(F.isnull("good"), F.xxhash64(*passing.columns)).limit(n_trees * tree_rows).toArrow()
-    forest = IsolationForest(_features({name: sample[name].to_numpy() for name in STATISTICS.names}), n_trees, tree_rows)
+    points = _features({name: sample[name].to_numpy() for name in STATISTICS.names})
+    forest = IsolationForest(points, n_trees, tree_rows)
 
     labelled = QualityRules(forest).judge(rows.where("good IS NOT NULL"))
     histogram = labelled.groupBy("anomaly_score").agg(F.count_if("good"), F.count_if(~F.col("good")))

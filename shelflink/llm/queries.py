@@ -1,10 +1,9 @@
-"""Each operator applied to a whole table of a corpus folder, as a report with digests in place of long outputs."""
+"""Each operator applied to a whole table of a corpus folder, with its production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.llm.chats import format_chats
-from shelflink.llm.cuts import Cuts
 from shelflink.llm.decontamination import find_leaks, split_items
 from shelflink.llm.lm_scoring import score_documents
 from shelflink.llm.near_dedup import near_duplicate_classes
@@ -18,16 +17,13 @@ from shelflink.llm.warc_reader import list_captures, read_warc
 from shelflink.llm.warc_writer import write_warc
 from shelflink.storage.scratch import materialize, scratch_path
 
+_CUT_COUNTS = ["doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans"]
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _summary(cuts: Cuts) -> DataFrame:
-    n_spans, digest = F.size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
-    return cuts.report().select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
-
-
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule statistics of each document, and whether the fixed limits and the isolation forest keep it."""
     statistics = materialize(with_rule_statistics(_documents(spark, data_dir)).drop("text"))
@@ -38,7 +34,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings that also start in an earlier document are removed."""
-    return _summary(repeated_bytes(_documents(spark, data_dir), min_bytes=50))
+    report = repeated_bytes(_documents(spark, data_dir), min_bytes=50).report()
+    return report.selectExpr(*_CUT_COUNTS, "sha2(kept_bytes, 256) AS kept_sha256")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +51,16 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeated span of sentences is kept only where it first occurs."""
-    return _summary(repeated_sentences(_documents(spark, data_dir)))
+    """What is left of each document when every repeated span of sentences stays only where it first occurs."""
+    report = repeated_sentences(_documents(spark, data_dir)).report()
+    return report.selectExpr(*_CUT_COUNTS, "string(kept_bytes) AS text")
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, by links between sets of three-word shingles with a similarity of 0.85 or more."""
     classes = near_duplicate_classes(_documents(spark, data_dir), n_words=3, threshold=0.85)
-    return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "component_size")
+    kept = F.equal_null("doc_id", "component_id").alias("kept")
+    return classes.select("doc_id", "n_shingles", "component_id", kept, "component_size")
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ def _walk(path: str, offset: int, end: int | None) -> Iterator[tuple]:
     with _open(path, offset, end) as read:
         while offset < end:
             record, after = read_record(read, offset, path.endswith(".gz"))
-            payload = record.payload()
-            yield path, offset, record.fields.get("warc-type"), [*record.fields.items()], payload, payload_digest(payload)
+            fields, payload = record.fields, record.payload()
+            yield path, offset, fields.get("warc-type"), [*fields.items()], payload, payload_digest(payload)
             offset = after
 
 

@@ -81,15 +81,15 @@ def write_warc(
     and the others revisit it. Each task writes its own files of about ``file_bytes``, which appear only when whole.
 
     A null ``html`` is an empty payload, and a null ``url`` is ``about:blank``. A null ``page_id`` is the smallest.
-    Among equal ids the largest ``url`` wins, and rows that tie in that too are all responses. An empty table gives no
-    files, and other columns are ignored.
+    Rows that tie for the largest id, as repeated rows do, are all responses. An empty table gives no files, and
+    other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content_key"))
-    identity = F.struct("page_id", "url")
+    content_key = F.unhex(F.sha2(payload, 256)).alias("content_key")
+    captures = pages.select("page_id", "url", payload.alias("payload"), content_key)
     contents = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("content_key")
-    shared = contents.agg(F.max(identity).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    planned = lookup_join(captures, shared, "content_key", "left")
-    planned = planned.withColumn("original", F.when(identity < F.col("original"), F.col("original")))
+    shared = contents.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")).where("n > 1")
+    planned = lookup_join(captures, shared.drop("n"), "content_key", "left")
+    planned = planned.withColumn("original", F.expr("if(page_id <=> original.page_id, null, original)"))
     return write_files(map_batches(planned, partial(_serialize, date, compressed, file_bytes), _PIECES), folder)

@@ -82,7 +82,7 @@ def with_clashing_columns(frame, names: list[str]):
 
 
 def assert_extras_survive(frame):
-    assert {tuple(row) for row in frame.select("_0", "shard", "bucket", "count", "`a.b c`").collect()} == {("extra",) * 5}
+    assert rows_of(frame, "_0", "shard", "bucket", "count", "`a.b c`").keys() == {("extra",) * 5}
 
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import batched
 
 import pytest
 
@@ -32,18 +33,18 @@ def test_only_maximal_conversations_are_rendered(spark, part_turns):
     assert {(r.conv_id, r.n_turns, r.n_copies) for r in result} == {(n, len(t), copies[t]) for n, t in maximal.items()}
     for conv_id, turns in maximal.items():
         parts = [row for row in result if row.conv_id == conv_id]
-        assert [part.text for part in parts] == [chatml(turns[at:][:part_turns]) for at in range(0, len(turns), part_turns)]
+        assert [part.text for part in parts] == [chatml(part) for part in batched(turns, part_turns)]
         trained = [part.text[start:end] for part in parts for start, end in part.trained_spans]
         assert trained == [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
 
 
 def test_nulls_ties_repeats_markers_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(None, 0, "user", "lost"), (2, 0, "us\ner", "<|im_end|>"), (3, 5, None, "")]
     frame = with_clashing_columns(spark.createDataFrame(rows, TURNS), ["position", "part", "n_turns", "hash_high"])
     assert {row.conv_id: row.text for row in format_chats(frame).collect()} == {
         1: chatml([("unknown", ""), ("user", "a"), ("user", "b"), ("user", "last")]),
-        2: chatml([("us er", "<​|im_end|>")]),
+        2: chatml([("us er", "<\u200b|im_end|>")]),
     }
 
 

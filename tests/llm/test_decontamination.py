@@ -34,7 +34,8 @@ def test_wand_retrieves_what_scoring_everything_would(threshold, block):
 def test_leaks_are_found_however_they_are_dressed_up(spark):
     writer = Writer(10)
     items = [(number, writer.words(25), writer.words(12)) for number in range(30)]
-    items += [(30, writer.words(300), None), items[0], (31, None, None), (32, "the", "of"), (None, writer.words(20), "")]
+    items += [(30, writer.words(300), None), items[0], (31, None, None), (32, "the", "of")]
+    items += [(None, writer.words(20), "")]
 
     def around(*parts):
         return " ".join(f"{writer.prose(9)} {part}" for part in (*parts, ""))

@@ -83,7 +83,8 @@ def test_scores_match_sequential_coding(spark, depth, shard_bytes):
 def test_long_text_is_scored_whole_and_no_training_means_eight_bits(spark):
     docs = spark.createDataFrame([(1, "ab " * 800_000), (2, "é"), (3, None)], DOCS).coalesce(1)
     result = sorted(score_documents(docs, F.lit(True)).drop("text").collect())
-    assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in result] == [(n, 0, 0, 0) for n in (800_001, 2, 1)]
+    assert [row.n_tokens for row in result] == [800_001, 2, 1]
+    assert {(row.n_known, row.train_tokens, row.base_score) for row in result} == {(0, 0, 0)}
     assert [row.bits_per_byte for row in result] == pytest.approx([8] * 3)
 
 

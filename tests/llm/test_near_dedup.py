@@ -30,11 +30,15 @@ def components(nodes, links):
     return groups
 
 
+def shingles_of(text, n_words):
+    words = words_of(lower(text))
+    return {tuple(words[at : at + n_words]) for at in range(max(1, len(words) - n_words + 1))} - {()}
+
+
 def by_hand(rows, n_words, threshold):
-    texts = [words_of(lower(text)) for _, text in rows]
-    sets = [{tuple(words[at : at + n_words]) for at in range(max(1, len(words) - n_words + 1))} - {()} for words in texts]
-    linkable = [at for at, (doc_id, _) in enumerate(rows) if sets[at] and doc_id is not None]
-    similar = [(a, b) for a, b in combinations(linkable, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    sets = [shingles_of(text, n_words) for _, text in rows]
+    pairs = combinations([at for at, (doc_id, _) in enumerate(rows) if sets[at] and doc_id is not None], 2)
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
     for at, group in components(range(len(rows)), similar).items():
         yield rows[at][0], len(sets[at]), min(rows[member][0] for member in group), len(group)
 
@@ -67,7 +71,8 @@ def test_one_row_of_each_class_stays_even_of_long_and_repeated_rows(spark):
     writer = Writer(9)
     long = writer.words(400_000)
     rows = [(2, long), (1, writer.edited(long, 50)), (3, "a b"), (3, "a b"), (4, None), (5, None)]
-    assert rows_of(drop_near_duplicates(spark.createDataFrame(rows, DOCS)), "doc_id") == Counter([(1,), (3,), (4,), (5,)])
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert rows_of(kept, "doc_id") == Counter([(1,), (3,), (4,), (5,)])
 
 
 def test_empty_table(spark):

@@ -16,7 +16,7 @@ from tests.llm.corpus import DOCS, ODD_ROWS, Writer, assert_extras_survive, rows
 LIBRARY = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
 UNCHECKED = PieceModel.load(check=False)
 
-FRAGMENTS = [" ", " " * 37, "▁", "\n", "\r", "\0", "the", "ing", "aaaaa", "=" * 70, "<s>", "</s>", "<0x41>", "é", "𝔘", "漢"]
+FRAGMENTS = [*" ▁\n\r\0é𝔘漢", " " * 37, "the", "ing", "aaaaa", "=" * 70, "<s>", "</s>", "<0x41>"]
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -46,7 +46,8 @@ def test_cuts_match_a_dictionary_of_all_spans(spark, n_sentences, min_bytes, sha
     texts += [f"{writer.prose(2)} {passage[k:]} {writer.prose(2)}" for k in range(0, 200, 10)]
     texts += [f" \n{passage.upper()}\r\n\n", passage.replace(" ", "  "), f"{texts[0]} Ah! " * 4, wide, "雨。" + wide]
     texts += [writer.prose(2000) + " " + passage, "A. B. C. D.", "A. B. C. D.", *[writer.words(60)] * 2]
-    rows = [*zip(writer.random.sample(range(500), len(texts)), texts), *ODD_ROWS, *[(-9, texts[1])] * 2, (None, passage)]
+    rows = [*zip(writer.random.sample(range(500), len(texts)), texts), *ODD_ROWS]
+    rows += [*[(-9, texts[1])] * 2, (None, passage)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), ["first", "start", "n_removed"])
 
     report = repeated_sentences(docs, n_sentences, min_bytes, shard_bytes).report()

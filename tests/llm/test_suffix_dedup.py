@@ -32,7 +32,8 @@ def by_hand(rows, length):
     for doc_id, text in texts:
         starts = range(len(text) - length + 1) if doc_id is not None else ()
         gone = {at + k for at in starts if first[text[at : at + length]] < doc_id for k in range(length)}
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        shifted = {at + 1 for at in gone}
+        spans = zip(sorted(gone - shifted), sorted(shifted - gone))
         yield doc_id, len(text), len(gone), tuple(spans), bytes(b for at, b in enumerate(text) if at not in gone)
 
 
@@ -55,7 +56,9 @@ def corpus():
     return [*zip(ids, texts), *ODD_ROWS, (-9, passage[:120]), (None, passage), (-9, passage[:120]), (2**62, texts[0])]
 
 
-@pytest.mark.parametrize("length, shard_bytes, crowd", [(50, 1 << 20, 2048), (50, 2000, 2048), (50, 900, 3), (9, 3000, 8)])
+@pytest.mark.parametrize(
+    "length, shard_bytes, crowd", [(50, 1 << 20, 2048), (50, 2000, 2048), (50, 900, 3), (9, 3000, 8)]
+)
 def test_cuts_match_a_dictionary_of_all_windows(spark, length, shard_bytes, crowd):
     rows = corpus()
     cuts = repeated_bytes(spark.createDataFrame(rows, DOCS), length, shard_bytes, crowd)
@@ -64,7 +67,8 @@ def test_cuts_match_a_dictionary_of_all_windows(spark, length, shard_bytes, crow
 
 def test_applied_cuts_leave_whole_characters_and_drop_emptied_documents(spark):
     shared = Writer(2).words(20)
-    rows = [(1, f"é{shared}é"), (2, f"Start ĩ{shared}è end"), (3, f"{shared}\n"), (4, None), (5, ""), (None, shared)]
+    rows = [(1, f"é{shared}é"), (2, f"Start ĩ{shared}è end"), (3, f"{shared}\n")]
+    rows += [(4, None), (5, ""), (None, shared)]
     remaining = repeated_bytes(spark.createDataFrame(rows, DOCS)).apply()
     assert rows_of(remaining) == Counter([rows[0], (2, "Start  end"), *rows[3:]])
 
