@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and replaces the one before."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet in place of the last."""
     docs, results = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
         with scratch_scope(spark):
