@@ -6,20 +6,28 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelflink import plans
 from shelflink.session import session_builder
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan modules, by name."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and name[0] != "_"}
+
+
+def jobs() -> Jobs:
+    """The jobs of all plan modules."""
     found = {}
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if not module_info.ispkg:
-            functions = inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction)
-            found |= {name: job for name, job in functions if job.__module__ == module_info.name and name[0] != "_"}
+            found |= jobs_of(importlib.import_module(module_info.name))
     return found
 
 
@@ -35,10 +43,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelflink", description="Clean, link and publish a library catalog.")
+def _parser(offered: Jobs, summary: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelflink", description=summary)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -48,8 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Jobs | None = None,
+    description: str = "Clean, link and publish a library catalog.",
+) -> None:
+    options = vars(_parser(commands or jobs(), description).parse_args(arguments))
     job, report_path = options.pop("job"), options.pop("report")
     logging.basicConfig()
     logging.getLogger("shelflink").setLevel(logging.INFO)

@@ -42,15 +42,15 @@ def _without_empty_values(lookup: DataFrame) -> DataFrame:
     return lookup.selectExpr("wd", *(f"if({name} = '', null, {name}) AS {name}" for name in LOOKUP_COLUMNS[1:]))
 
 
-def lookup_rows(lines: DataFrame, registry: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """The lookup columns of each dump line that holds an item, after the columns to ``keep`` of the line.
+def lookup_rows(lines: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+    """The lookup columns of each dump line that holds an item, after its ``line_no`` if the lines are numbered.
 
     Each further property that the ``registry`` names gets a column after the standard ones. A property's value is
     that of its first claim, whatever its rank, and only if it is a string.
     """
     columns = lookup_columns(source.prop for source in (settings_rows(registry.select("prop")) if registry else ()))
     items = parse_items(lines, _members(columns)).withColumn("identifiers", once(_identifiers(columns)))
-    return _as_columns(items, columns, *keep)
+    return _as_columns(items, columns, *{"line_no"}.intersection(lines.columns))
 
 
 def current_lookup_rows(lines: DataFrame) -> DataFrame:

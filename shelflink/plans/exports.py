@@ -9,6 +9,7 @@ from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.lists import write_id_list
 from shelflink.sinks.marcxml import record_xml, write_marcxml
+from shelflink.sources.elements import NO_FIELDS, ONLY_LINKS
 from shelflink.sources.marcxml import parse_marcxml, read_marcxml
 from shelflink.sources.oai import parse_pages
 from shelflink.sources.tables import Tables
@@ -28,12 +29,13 @@ def read_marcxml_files(spark: SparkSession, files_dir: str, out_dir: str | None
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count files, records and titles per export file, per set, per month and overall."""
-    return exports.count_records(parse_marcxml(Tables(spark, data_dir).export_files, with_datafields=False))
+    return exports.count_records(parse_marcxml(Tables(spark, data_dir).export_files, NO_FIELDS))
 
 
 def approx_frequent_authorities(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the authority numbers that dominate the exports, whose links most deserve a check by hand."""
-    return exports.frequent_authorities(parse_marcxml(Tables(spark, data_dir).export_files).items, min_share)
+    records = parse_marcxml(Tables(spark, data_dir).export_files, ONLY_LINKS).items
+    return exports.frequent_authorities(records, min_share)
 
 
 def bundle_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from shelflink.functions.marc import record_text
 from shelflink.operators import harvest
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.marcxml import serialized, write_marcxml
+from shelflink.sources.elements import Wanted
 from shelflink.sources.oai import page_summaries, parse_pages
 from shelflink.sources.tables import Tables
 from shelflink.storage.keyed_table import KeyedTable
@@ -73,7 +74,7 @@ def merge_harvests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = output_folder(spark, out_dir)
     with new_version(spark, f"{out_dir}/loads") as folder:
-        entries = parse_pages(Tables(spark, data_dir).oai_pages).quarantine(folder).items
+        entries = parse_pages(Tables(spark, data_dir).oai_pages, Wanted(tags=("245",))).quarantine(folder).items
         sightings = harvest.item_sightings(entries)
         versions = KeyedTable(spark, f"{out_dir}/versions", sightings.schema, harvest.VERSION_KEY, ["repository"])
         versions.accumulate(sightings, harvest.last_sightings)
@@ -88,4 +89,5 @@ def merge_harvests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def repository_catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repository items that the catalog describes too, and that would be published twice."""
     tables = Tables(spark, data_dir)
-    return harvest.catalog_overlap(parse_pages(tables.oai_pages).items, tables.records)
+    entries = parse_pages(tables.oai_pages, Wanted(tags=("024", "856"))).items
+    return harvest.catalog_overlap(entries, tables.records)

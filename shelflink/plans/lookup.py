@@ -23,7 +23,7 @@ def build_lookup(
     ``data_dir``, every property of its source registry gets a column, and not only the standard ones.
     """
     registry = Tables(spark, data_dir).link_sources if data_dir else None
-    rows = materialize(lookup.lookup_rows(read_dump(spark, dump_dir), registry, keep=["line_no"]))
+    rows = materialize(lookup.lookup_rows(read_dump(spark, dump_dir), registry))
     with new_version(spark, out_dir) as folder:
         rows.drop("line_no").write.parquet(f"{folder}/id_lookup.parquet")
     return rows

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shelflink.schemas import RECORD
 from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents
+from shelflink.sources.elements import ALL_FIELDS, NO_FIELDS, Wanted
 from shelflink.sources.inbox import Inbox
 from shelflink.sources.marcxml import XML_ERRORS, decode_collection
 
 _ARCHIVE_ERRORS = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
 
 
-def _decode_archive(content: bytes, emit: Emit, with_datafields: bool) -> dict:
+def _decode_archive(content: bytes, emit: Emit, wanted: Wanted) -> dict:
     n_records, n_members, has_bad_member = 0, 0, False
     try:
         stream = gzip.GzipFile(fileobj=io.BytesIO(content))
@@ -27,7 +28,7 @@ def _decode_archive(content: bytes, emit: Emit, with_datafields: bool) -> dict:
                 if member.isfile() and member.name.endswith(".xml"):
                     n_members += 1
                     try:
-                        n_records += decode_collection(archive.extractfile(member), emit, with_datafields)
+                        n_records += decode_collection(archive.extractfile(member), emit, wanted)
                     except XML_ERRORS:
                         has_bad_member = True
         # Only the checksum at its very end shows that the gzip stream is whole.
@@ -39,8 +40,8 @@ def _decode_archive(content: bytes, emit: Emit, with_datafields: bool) -> dict:
     return {"n_members": n_members, "n_records": n_records}
 
 
-def _decoder(with_datafields: bool) -> Decoder:
-    decode = partial(_decode_archive, with_datafields=with_datafields)
+def _decoder(wanted: Wanted) -> Decoder:
+    decode = partial(_decode_archive, wanted=wanted)
     return Decoder(decode, "struct<problem: string, n_members: int, n_records: bigint>", RECORD)
 
 
@@ -50,13 +51,13 @@ def parse_archives(archives: DataFrame) -> Documents:
     The ``problem`` is "corrupt" (not a whole gzip of a tar), "no_xml" (no member named ``*.xml``), "bad_xml" (one
     such member is not a readable collection) or null. Other members are ignored.
     """
-    return _decoder(with_datafields=True).documents(archives, "archive_bytes", "record_pos")
+    return _decoder(ALL_FIELDS).documents(archives, "archive_bytes", "record_pos")
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """One row per archive with its size, ``digest``, ``problem`` and counts. Only bad ones keep their bytes."""
     content = F.col("archive_bytes")
-    return archives.withColumn("facts", _decoder(with_datafields=False).facts(content)).select(
+    return archives.withColumn("facts", _decoder(NO_FIELDS).facts(content)).select(
         "file_name",
         "facts.problem",
         "facts.n_members",

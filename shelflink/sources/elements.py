@@ -5,9 +5,25 @@ piece of a value with a comment or CDATA section, accepts any root and any text
 order of differently named siblings.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from xml.etree.ElementTree import Element
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """The ``tags`` of the datafields and ``codes`` of the subfields that a job reads; None stands for all.
+
+    Spark cannot prune inside a decoder, so this is how a job saves it from building the rest.
+    """
+
+    tags: Collection[str] | None = None
+    codes: Collection[str] | None = None
+
+
+ALL_FIELDS, NO_FIELDS, ONLY_LINKS = Wanted(), Wanted(tags=()), Wanted(codes=("0",))
+
+
 def local_name(name: str) -> str:
     return name.rpartition("}")[2]
 
@@ -40,13 +56,17 @@ def attribute(element: Element | None, name: str) -> str | None:
     return value
 
 
-def marc_record(record: Element, with_datafields: bool = True) -> tuple:
+def marc_record(record: Element, wanted: Wanted) -> tuple:
     """A ``record`` element in the shape of ``schemas.RECORD``."""
     controlfields = [(attribute(field, "tag"), text(field)) for field in children(record, "controlfield")]
-    datafields = [_datafield(field) for field in children(record, "datafield")] if with_datafields else None
-    return text(child(record, "leader")), controlfields, datafields
+    fields = _among(children(record, "datafield"), "tag", wanted.tags)
+    return text(child(record, "leader")), controlfields, [_datafield(field, wanted.codes) for field in fields]
+
+
+def _among(elements: list[Element], name: str, values: Collection[str] | None) -> list[Element]:
+    return elements if values is None else [element for element in elements if attribute(element, name) in values]
 
 
-def _datafield(field: Element) -> tuple:
-    subfields = [(attribute(item, "code"), text(item)) for item in children(field, "subfield")]
+def _datafield(field: Element, codes: Collection[str] | None) -> tuple:
+    subfields = [(attribute(item, "code"), text(item)) for item in _among(children(field, "subfield"), "code", codes)]
     return attribute(field, "tag"), attribute(field, "ind1"), attribute(field, "ind2"), subfields

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflink.schemas import RECORD
 from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents
-from shelflink.sources.elements import children, local_name, marc_record
+from shelflink.sources.elements import ALL_FIELDS, NO_FIELDS, Wanted, children, local_name, marc_record
 from shelflink.sources.inbox import Inbox
 
 XML_ERRORS = (ParseError, UnicodeDecodeError)
@@ -19,13 +19,13 @@ XML_ERRORS = (ParseError, UnicodeDecodeError)
 _CHUNK_BYTES = 1 << 16
 
 
-def decode_collection(stream: BinaryIO, emit: Emit, with_datafields: bool) -> int:
+def decode_collection(stream: BinaryIO, emit: Emit, wanted: Wanted) -> int:
     """Emit the records of a UTF-8 collection and count them. Finished elements are let go, so the tree stays small."""
 
     def emit_records(elements: list[Element]) -> int:
         records = children(elements, "record")
         for record in records:
-            emit(marc_record(record, with_datafields))
+            emit(marc_record(record, wanted))
         return len(records)
 
     builder = TreeBuilder()
@@ -43,29 +43,26 @@ def decode_collection(stream: BinaryIO, emit: Emit, with_datafields: bool) -> in
     return n_records + emit_records(list(document[0]))
 
 
-def _decode_file(content: bytes, emit: Emit, with_datafields: bool) -> dict:
+def _decode_file(content: bytes, emit: Emit, wanted: Wanted) -> dict:
     try:
-        return {"n_records": decode_collection(io.BytesIO(content), emit, with_datafields)}
+        return {"n_records": decode_collection(io.BytesIO(content), emit, wanted)}
     except XML_ERRORS as error:
         return {"problem": str(error), "n_records": 0}
 
 
-def _decoder(with_datafields: bool) -> Decoder:
-    decode = partial(_decode_file, with_datafields=with_datafields)
+def _decoder(wanted: Wanted) -> Decoder:
+    decode = partial(_decode_file, wanted=wanted)
     return Decoder(decode, "struct<problem: string, n_records: bigint>", RECORD)
 
 
-def parse_marcxml(files: DataFrame, with_datafields: bool = True) -> Documents:
-    """Decode the ``xml_text`` column, text or bytes, into records numbered by ``record_pos`` within their file.
-
-    Jobs that only identify records save time by leaving the datafields null.
-    """
-    return _decoder(with_datafields).documents(files, "xml_text", "record_pos")
+def parse_marcxml(files: DataFrame, wanted: Wanted = ALL_FIELDS) -> Documents:
+    """Decode the ``xml_text`` column, text or bytes, into records numbered by ``record_pos`` within their file."""
+    return _decoder(wanted).documents(files, "xml_text", "record_pos")
 
 
 def file_summaries(files: DataFrame) -> DataFrame:
     """One row per file, with its ``problem`` and ``n_records`` in place of its text."""
-    inspected = files.withColumn("facts", _decoder(with_datafields=False).facts("xml_text"))
+    inspected = files.withColumn("facts", _decoder(NO_FIELDS).facts("xml_text"))
     return inspected.select("*", "facts.*").drop("facts", "xml_text")
 
 

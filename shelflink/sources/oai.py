@@ -11,7 +11,7 @@ from shelflink.operators.ranking import number_rows
 from shelflink.schemas import CONTROLFIELDS, DATAFIELDS, RECORD_COLUMNS
 from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents
-from shelflink.sources.elements import attribute, child, children, local_name, marc_record, text
+from shelflink.sources.elements import ALL_FIELDS, Wanted, attribute, child, children, local_name, marc_record, text
 from shelflink.sources.inbox import BINARY_FILE
 from shelflink.sources.marcxml import XML_ERRORS
 
@@ -24,7 +24,7 @@ _PAGE = "struct<problem: string, n_entries: int, n_deleted: int, next_token: str
 _REQUEST_TOKEN = r"""<(?:\w+:)?request\s[^<>]*\bresumptionToken=(["'])(.*?)\1"""
 
 
-def _decode_entry(element: Element, with_metadata: bool) -> dict:
+def _decode_entry(element: Element, wanted: Wanted | None) -> dict:
     header = child(element, "header")
     metadata = child(element, "metadata")
     marc, dublin_core = child(metadata, "record"), child(metadata, "dc")
@@ -34,19 +34,19 @@ def _decode_entry(element: Element, with_metadata: bool) -> dict:
         "is_deleted": attribute(header, "status") == "deleted",
         "has_marc": marc is not None,
     }
-    if with_metadata and marc is not None:
-        entry.update(zip(RECORD_COLUMNS, marc_record(marc)))
-    if with_metadata and dublin_core is not None:
+    if wanted and marc is not None:
+        entry.update(zip(RECORD_COLUMNS, marc_record(marc, wanted)))
+    if wanted and dublin_core is not None:
         entry["dublin_core"] = [(local_name(term.tag), text(term)) for term in dublin_core]
     return entry
 
 
-def _decode_page(content: bytes, emit: Emit, with_metadata: bool) -> dict:
+def _decode_page(content: bytes, emit: Emit, wanted: Wanted | None) -> dict:
     try:
         listing = child(fromstring(content.decode()), "ListRecords")
     except XML_ERRORS as error:
         return {"problem": str(error), "n_entries": 0, "n_deleted": 0}
-    entries = [_decode_entry(element, with_metadata) for element in children(listing, "record")]
+    entries = [_decode_entry(element, wanted) for element in children(listing, "record")]
     for entry in entries:
         emit(entry)
     token = child(listing, "resumptionToken")
@@ -59,18 +59,21 @@ def _decode_page(content: bytes, emit: Emit, with_metadata: bool) -> dict:
     }
 
 
-def _decoder(with_metadata: bool) -> Decoder:
-    return Decoder(partial(_decode_page, with_metadata=with_metadata), _PAGE, _ENTRY)
+def _decoder(wanted: Wanted | None) -> Decoder:
+    return Decoder(partial(_decode_page, wanted=wanted), _PAGE, _ENTRY)
 
 
-def parse_pages(pages: DataFrame, with_metadata: bool = True) -> Documents:
-    """Decode the ``xml_text`` column into entries, deletions included, numbered by ``entry_pos`` within the page."""
-    return _decoder(with_metadata).documents(pages, "xml_text", "entry_pos")
+def parse_pages(pages: DataFrame, wanted: Wanted | None = ALL_FIELDS) -> Documents:
+    """Decode the ``xml_text`` column into entries, deletions included, numbered by ``entry_pos`` within the page.
+
+    If nothing is ``wanted``, only their headers are decoded.
+    """
+    return _decoder(wanted).documents(pages, "xml_text", "entry_pos")
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
     """One row per page, with its ``problem``, counts and resumption token in place of its text."""
-    inspected = pages.withColumn("facts", _decoder(with_metadata=False).facts("xml_text"))
+    inspected = pages.withColumn("facts", _decoder(wanted=None).facts("xml_text"))
     return inspected.select("*", "facts.*").drop("facts", "xml_text")
 
 

@@ -9,6 +9,7 @@ from shelflink.functions.links import lc_ids
 from shelflink.operators.exports import titles, version_order
 from shelflink.operators.joins import salted_join
 from shelflink.operators.lookup import known_authorities
+from shelflink.sources.elements import ONLY_LINKS
 from shelflink.sources.marcxml import file_summaries, parse_marcxml
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.scratch import materialize
@@ -87,7 +88,7 @@ def count_unmatched(files: DataFrame, lookup: DataFrame, out_dir: str) -> DataSt
     def process(batch: DataFrame, batch_id: int) -> None:
         # A file is in exactly one batch, so the distinct files of the batches add up.
         counts = (
-            parse_marcxml(batch)
+            parse_marcxml(batch, ONLY_LINKS)
             .items.withColumn("lc_id", F.explode(lc_ids()))
             .groupBy("export_month", "lc_id")
             .agg(

@@ -30,7 +30,7 @@ def feed_versions(pages: DataFrame, out_dir: str) -> DataStreamWriter:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = parse_pages(batch, with_metadata=False).stored()
+        decoded = parse_pages(batch, wanted=None).stored()
         unreadable = decoded.unreadable.select("page_id", "problem", "xml_text")
         unreadable_pages(spark, out_dir).upsert(unreadable, batch_id=batch_id)
 

@@ -81,7 +81,8 @@ def test_cleaning_keeps_values_and_only_the_prefixes_in_use(spark, tmp_path, squ
 def test_a_folder_of_saved_pages_gives_the_same_records_as_the_table(spark, data, tmp_path):
     (tmp_path / "oai_pages").mkdir()
     for page in data.pages:
-        place = "/".join(f"{name}={quote(str(page[name]), '')}" for name in ("repository", "metadata_prefix", "harvest_id"))
+        levels = ("repository", "metadata_prefix", "harvest_id")
+        place = "/".join(f"{name}={quote(str(page[name]), '')}" for name in levels)
         file = tmp_path / "oai_pages" / place / f"{page['page_no']}-{page['page_id']}.xml"
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes((page["xml_text"] or "").encode())
