@@ -51,7 +51,7 @@ class Shard:
 
 def _pack(shard_bytes: int, index: Callable[[Shard], list[bytes]] | None, batches: Batches) -> Iterator[Columns]:
     numbers = count(TaskContext.get().partitionId() * _SHARDS_PER_TASK)
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=4), use_threads=False)
     for batch in batches:
         for rows in text_stretches(batch.column(1), shard_bytes):
             shard = Shard(next(numbers), batch[rows].sort_by(batch.schema.names[0]), [])

@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame
 
 from shelflink.llm import arrays
 from shelflink.llm.cuts import Cuts, Spans
-from shelflink.llm.frames import Batches, Columns, bucket_count, map_groups
+from shelflink.llm.frames import Batches, Columns, bucket_count, freeing_shuffles, map_groups
 from shelflink.llm.parcels import TO_BUCKETS, TO_SHARDS, pack, records_of, unpack, unpack_stream
 from shelflink.llm.shards import Shard, Shards
 from shelflink.llm.suffix_arrays import MAX_BYTES, distances_to_first, eight_bytes
+from shelflink.storage.scratch import materialize
 
 # The amount of text whose anchors and segments one bucket handles.
 _BUCKET_BYTES = 8 << 20
@@ -292,6 +293,7 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 <<
     shards = Shards(docs, shard_bytes, search.link)
     n_buckets = bucket_count(docs.sparkSession, shards.n_bytes, _BUCKET_BYTES)
     anchors = shards.map(partial(search.announce, n_buckets), TO_BUCKETS)
-    shared = map_groups(anchors, "bucket", search.count, TO_SHARDS)
+    with freeing_shuffles(docs.sparkSession):
+        shared = materialize(map_groups(anchors, "bucket", search.count, TO_SHARDS))
     segments = shards.map_with(shared, partial(search.offer, n_buckets), TO_BUCKETS)
     return Cuts(shards, map_groups(segments, "bucket", search.merge, TO_SHARDS), search.spans)
