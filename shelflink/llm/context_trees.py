@@ -101,13 +101,13 @@ def _decisions(counts: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.nd
         yield leaves, bits, _weigh(leaves, occurrences - ones, ones, None, depth - _SUBTREE_DEPTH + 1)
 
 
-def _report_roots(depth: int, _: int, batches: Batches) -> Iterator[Columns]:
+def _report_roots(depth: int, batches: Batches) -> Iterator[Columns]:
     for *_, levels in _decisions(pa.Table.from_batches(batches), depth):
         roots = levels[-1]
         yield {"node": _parents(roots.keys), "zeros": roots.zeros, "ones": roots.ones, "below": roots.weighted}
 
 
-def _code_grams(depth: int, crown: list[_Level], _: int, batches: Batches) -> Iterator[Columns]:
+def _code_grams(depth: int, crown: list[_Level], batches: Batches) -> Iterator[Columns]:
     counts = pa.Table.from_batches(batches)
     length = np.zeros(counts.num_rows)
     for nodes, bits, levels in _decisions(counts, depth):

@@ -39,13 +39,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], s
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
-def map_groups(
-    rows: DataFrame, key: str, work: Callable[[int, Batches], Iterator[Columns]], schema: pa.Schema
-) -> DataFrame:
-    """Call ``work`` with each value of ``key`` and the stream of Arrow batches that have it."""
+def map_groups(rows: DataFrame, key: str, work: Callable[[Batches], Iterator[Columns]], schema: pa.Schema) -> DataFrame:
+    """Stream the Arrow batches of each group through ``work``, so that a group need not fit in memory."""
 
-    def run(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(columns, schema) for columns in work(values[0].as_py(), batches))
+    def run(batches: Batches) -> Batches:
+        return (batch_of(columns, schema) for columns in work(batches))
 
     return rows.groupBy(key).applyInArrow(run, from_arrow_schema(schema))
 

@@ -68,7 +68,7 @@ def _answer_grams(model: pa.Table, questions: pa.Table) -> pa.Table:
     return pa.table([questions["shard"], questions["bucket"], lists(bits, offsets)], schema=_GRAM_ANSWERS)
 
 
-def _answer_words(_: int, batches: Batches) -> Iterator[Columns]:
+def _answer_words(batches: Batches) -> Iterator[Columns]:
     """Sum the counts that come with the questions. The first answer also carries the totals of the bucket."""
     questions = pa.Table.from_batches(batches)
     (tokens, offsets), (counts, _) = _flat(questions, "tokens"), _flat(questions, "counts")

@@ -12,8 +12,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,9 +87,16 @@ class Shards:
         self._table = materialize(map_batches(placed, partial(_pack, shard_bytes, index), _STORED))
 
     @cached_property
+    def _totals(self) -> Row:
+        return self._table.selectExpr("count(*) AS n_shards", "coalesce(sum(n_bytes), 0) AS n_bytes").first()
+
+    def __len__(self) -> int:
+        return self._totals.n_shards
+
+    @property
     def n_bytes(self) -> int:
         """The size of all texts."""
-        return self._table.agg(F.sum("n_bytes")).first()[0] or 0
+        return self._totals.n_bytes
 
     def place_of(self, name: str) -> int:
         """Which column of ``Shard.rows`` holds this column of the documents."""

@@ -1,15 +1,12 @@
 """Exact removal of long repeated byte strings with suffix arrays, after Lee et al., "Deduplicating Training Data
-Makes Language Models Better" (2022).
-
-A *window* is the first ``min_bytes`` bytes of a suffix, within one document.
-
-1. Each shard builds its suffix array and common prefixes. They link every window to its first occurrence in the
-   shard, which alone stays *open*. However often a string repeats, a shard speaks of it once.
-2. Merging every shard with every other would be quadratic, so the merge is divided by content. A window's *anchor*
-   is the smallest hash of its substrings of half its length: equal windows have equal anchors, and neighbors
-   mostly do too, so they travel together as one *segment* of text. Anchors are counted first, and a segment whose
-   anchor occurs nowhere else stays at home. The windows of a crowded anchor are spread by their own hashes instead.
-3. Each bucket merges what the shards send into one sorted array by binary search on the bytes themselves. A window
+Makes Language Models Better" (2022). The terms are those of ``shard_windows``.
+
+1. Each shard builds its suffix array and common prefixes, which link every window to its first occurrence there.
+   Only first occurrences leave the shard, so however often a string repeats, a shard speaks of it once.
+2. Merging every shard with every other would be quadratic, so the merge is divided into buckets by anchor. Anchors
+   are counted first: a segment whose anchor occurs nowhere else has nothing to meet and stays at home, and the
+   windows of a crowded anchor are spread by their own hashes.
+3. Each bucket merges what the shards send into one sorted array, by binary search on the bytes themselves. A window
    that meets its equal from a smaller ``doc_id`` is *beaten*.
 4. The shards pass these verdicts along their links and cut their texts.
 
@@ -17,31 +14,30 @@ Hashes only decide where bytes are compared, so a collision cannot change the re
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from shelflink.llm import arrays
 from shelflink.llm.cuts import Cuts, Spans
 from shelflink.llm.frames import Batches, Columns, bucket_count, freeing_shuffles, map_groups
-from shelflink.llm.parcels import TO_BUCKETS, TO_SHARDS, pack, records_of, unpack, unpack_stream
+from shelflink.llm.parcels import Post, records_of
+from shelflink.llm.shard_windows import Section, Windows, substring_hashes
 from shelflink.llm.shards import Shard, Shards
-from shelflink.llm.suffix_arrays import MAX_BYTES, distances_to_first, eight_bytes
 from shelflink.storage.scratch import materialize
 
 # The amount of text whose anchors and segments one bucket handles.
 _BUCKET_BYTES = 8 << 20
 _RUN_LENGTH = 1 << 15
-_TAG_BYTES = 4
+_NOTES_AT_ONCE = 1 << 20
 
-_ANCHOR = np.dtype([("tag", "<u4"), ("shard", "<i8")])
-_SHARED_ANCHOR = np.dtype([("route", "<u8"), ("crowded", "?"), ("shard", "<i8")])
-_BEATEN = np.dtype([("start", "<u4"), ("n_windows", "u1"), ("shard", "<i8")])
+# A hash chooses a bucket, and a tag that tells it from the other hashes there.
+_TAG_BYTES = 4
+_ENDS = [("bucket", "<u4"), ("shard", "<i8")]
+_ANCHOR = np.dtype([("tag", f"<u{_TAG_BYTES}"), ("crowded", "?"), *_ENDS])
+_BEATEN = np.dtype([("start", "<u4"), ("n_windows", "u1"), *_ENDS])
 
 
 def _entry_type(key_bytes: int) -> np.dtype:
@@ -53,247 +49,166 @@ def _as_keys(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
 
 
-def _substring_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A quick hash of every substring of this length, given the eight bytes that start at each position."""
-    n_substrings = len(words) - length + 1
-    hashes = (words[:n_substrings] << np.uint64(8 * max(0, 8 - length))) * arrays.GOLDEN
-    for start in range(8, length, 8):
-        hashes ^= words[min(start, length - 8) :][:n_substrings]
-        hashes *= arrays.GOLDEN
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = np.minimum(values[:-step], values[step:])
-        reach += step
-    return values
-
-
-@dataclass(frozen=True)
-class _Section:
-    """As much of a shard as one suffix array takes. ``eligible`` marks where its windows start."""
-
-    offset: int
-    data: np.ndarray
-    eligible: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The steps that tasks run."""
-
-    min_bytes: int
-    shard_bytes: int
-    crowd: int
-
-    @property
-    def _anchor_bytes(self) -> int:
-        return max((self.min_bytes + 1) // 2, self.min_bytes - 254)
-
-    @property
-    def _max_windows(self) -> int:
-        """The most windows of a segment: all that hold one occurrence of its anchor."""
-        return self.min_bytes - self._anchor_bytes + 1
-
-    @property
-    def _segment_bytes(self) -> int:
-        return self.min_bytes + self._max_windows - 1
-
-    @property
-    def _segment_type(self) -> np.dtype:
-        """The key of a segment is the tag of its anchor, its bytes padded with zeros, and its number of windows."""
-        return _entry_type(_TAG_BYTES + self._segment_bytes + 1)
-
-    def _sections(self, shard: Shard) -> Iterator[_Section]:
-        """The whole shard, or overlapping parts of an overlong document."""
-        texts = shard.texts
-        rows = np.flatnonzero(shard.has_id & (texts.lengths >= self.min_bytes))
-        eligible = arrays.covered(texts.offsets[rows], texts.offsets[rows + 1] - self.min_bytes + 1, len(texts.data))
-        for offset in range(0, len(texts.data) - self.min_bytes + 1, self.shard_bytes):
-            extent = slice(offset, offset + self.shard_bytes + self.min_bytes - 1)
-            own = eligible[extent].copy()
-            own[self.shard_bytes :] = False
-            yield _Section(offset, texts.data[extent], own)
-
-    def link(self, shard: Shard) -> list[bytes]:
-        """For each section, the distance from every window back to its first occurrence."""
-        distances = (distances_to_first(part.data, part.eligible, self.min_bytes) for part in self._sections(shard))
-        return [zstandard.compress(values.tobytes(), 1) for values in distances]
-
-    def _linked_sections(self, shard: Shard) -> Iterator[tuple[_Section, np.ndarray]]:
-        for section, links in zip(self._sections(shard), shard.index):
-            yield section, np.frombuffer(zstandard.decompress(links), np.int32)
-
-    def _segments(self, section: _Section, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The runs of open windows with one anchor: their starts, their numbers of windows, and their anchors."""
-        hashes = _substring_hashes(eight_bytes(section.data), self._anchor_bytes)
-        anchors = _sliding_minima(hashes, self._max_windows)
-        is_open = (section.eligible & (distances == 0))[: len(anchors)]
-        edges = np.append(np.flatnonzero(arrays.run_heads(anchors) | arrays.run_heads(is_open)), len(anchors))
-        runs = np.flatnonzero(is_open[edges[:-1]])
-        n_parts = -((edges[runs] - edges[runs + 1]) // self._max_windows)
-        starts = np.repeat(edges[runs], n_parts) + self._max_windows * arrays.ranges(np.zeros_like(runs), n_parts)
-        return starts, np.minimum(np.repeat(edges[runs + 1], n_parts) - starts, self._max_windows), anchors[starts]
-
-    @staticmethod
-    def _routes(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-        """A bucket in the high 32 bits, and in the low ones a tag that tells hashes apart within it."""
-        return arrays.mix(hashes) % np.uint64(n_buckets << 32)
-
-    def announce(self, n_buckets: int, shard: Shard) -> Iterator[Columns]:
-        """Send the anchor of every segment to its bucket."""
-        for section, distances in self._linked_sections(shard):
-            routes = np.sort(self._routes(self._segments(section, distances)[2], n_buckets))
-            yield pack(records_of(_ANCHOR, len(routes), tag=routes, shard=shard.number), "bucket", routes >> 32)
+def _doc_ids_at(shard: Shard, positions: np.ndarray) -> np.ndarray:
+    return shard.doc_ids[np.searchsorted(shard.texts.offsets, positions, "right") - 1]
+
+
+def _merge(held: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge entries into a sorted array that keeps, for each key, those of the smallest ``doc_id``.
+
+    Returns the new array and the entries of either side that lost.
+    """
+    run = run.take(np.argsort(run["key"]))
+    offsets = arrays.run_offsets(run["key"])
+    keys, smallest = run["key"][offsets[:-1]], np.minimum.reduceat(run["doc_id"], offsets[:-1])
+    held_keys = np.ascontiguousarray(held["key"])
+    low, high = np.searchsorted(held_keys, keys, "left"), np.searchsorted(held_keys, keys, "right")
+    standing = smallest.copy()
+    standing[low < high] = held["doc_id"][low[low < high]]
+    key_of = arrays.owners(offsets)
+    loses = run["doc_id"] > np.minimum(smallest, standing)[key_of]
+    overtaken = arrays.ranges(low, (high - low) * (smallest < standing))
+    both = np.concatenate([held, run])
+    merged = np.insert(np.arange(len(held)), low[key_of[~loses]], len(held) + np.flatnonzero(~loses))
+    lost = np.concatenate([np.zeros(len(held), bool), loses])
+    lost[overtaken] = True
+    return both.take(merged[~lost[merged]]), both.take(np.flatnonzero(lost))
+
 
-    def count(self, bucket: int, batches: Batches) -> Iterator[Columns]:
-        """Tell the shards which anchors occur more than once. Crowded ones are answered at once and not held."""
+class _CrossShardMerge:
+    """The steps that shards and buckets run in turn, and the post between them."""
 
-        def answers(anchors: np.ndarray, crowded: bool) -> Columns:
-            routes = anchors["tag"] | np.uint64(bucket << 32)
-            shared = records_of(_SHARED_ANCHOR, len(anchors), route=routes, crowded=crowded, shard=anchors["shard"])
-            return pack(shared, "shard", anchors["shard"])
+    def __init__(self, windows: Windows, crowd: int, n_shards: int, n_buckets: int, max_fan_out: int):
+        self._windows, self._crowd, self._n_buckets = windows, crowd, n_buckets
+        # The key of a segment is the tag of its anchor, its padded bytes, and its number of windows.
+        segment = _entry_type(_TAG_BYTES + windows.segment_bytes + 1)
+        self.anchors, self.segments = (Post(t, "shard", "bucket", n_buckets, max_fan_out) for t in (_ANCHOR, segment))
+        self.shared, self.beaten = (Post(t, "bucket", "shard", n_shards, max_fan_out) for t in (_ANCHOR, _BEATEN))
 
+    def _routes(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket in the high 32 bits, and the tag in the low ones."""
+        return arrays.mix(hashes) % np.uint64(self._n_buckets << 32)
+
+    def announce(self, shard: Shard) -> Iterator[Columns]:
+        """Send the anchor of every segment to its bucket."""
+        for section, distances in self._windows.linked_sections(shard):
+            routes = np.sort(self._routes(self._windows.segments(section, distances)[2]))
+            anchors = records_of(_ANCHOR, len(routes), tag=routes, bucket=routes >> 32, shard=shard.number)
+            yield self.anchors.pack(anchors)
+
+    def count(self, batches: Batches) -> Iterator[Columns]:
+        """Send back the anchors that occur more than once. Crowded ones are answered at once and not held."""
         held, crowded_tags = np.empty(0, _ANCHOR), np.empty(0, np.uint32)
-        for arrived in unpack_stream(batches, _ANCHOR, 32 * _RUN_LENGTH):
+        for arrived in self.anchors.stream(batches, _NOTES_AT_ONCE):
             held = np.concatenate([held, arrived])
             held = held.take(np.argsort(held["tag"]))
             tags, counts = arrays.tally(held["tag"])
-            crowded_tags = np.union1d(crowded_tags, tags[counts > self.crowd])
-            is_crowded = np.repeat(arrays.locate(crowded_tags, tags)[1], counts)
-            yield answers(held[is_crowded], True)
-            held = held[~is_crowded]
+            crowded_tags = np.union1d(crowded_tags, tags[counts > self._crowd])
+            held["crowded"] = np.repeat(arrays.locate(crowded_tags, tags)[1], counts)
+            yield self.shared.pack(held.compress(held["crowded"]))
+            held = held.compress(~held["crowded"])
         counts = np.diff(arrays.run_offsets(held["tag"]))
-        yield answers(held[np.repeat(counts > 1, counts)], False)
+        yield self.shared.pack(held.compress(np.repeat(counts > 1, counts)))
 
-    def offer(self, n_buckets: int, shard: Shard, answers: pa.Table) -> Iterator[Columns]:
+    def offer(self, shard: Shard, answers: pa.Table) -> Iterator[Columns]:
         """Send the segments of shared anchors to be merged."""
-        shared = unpack(answers, _SHARED_ANCHOR)
-        usual, crowded = (np.sort(shared["route"][shared["crowded"] == flag]) for flag in (False, True))
-        for section, distances in self._linked_sections(shard):
-            starts, n_windows, anchors = self._segments(section, distances)
-            routes = self._routes(anchors, n_buckets)
+        shared = self.shared.unpack(answers)
+        answered = shared["bucket"].astype(np.uint64) << 32 | shared["tag"]
+        usual, crowded = np.sort(answered[~shared["crowded"]]), np.sort(answered[shared["crowded"]])
+        for section, distances in self._windows.linked_sections(shard):
+            starts, n_windows, anchors = self._windows.segments(section, distances)
+            routes = self._routes(anchors)
             whole, split = arrays.locate(usual, routes)[1], arrays.locate(crowded, routes)[1]
-            yield self._parcels(shard, section, starts[whole], n_windows[whole], routes[whole])
+            yield self._send(shard, section, starts[whole], n_windows[whole], routes[whole])
             if split.any():
                 starts = arrays.ranges(starts[split], n_windows[split])
-                hashes = _substring_hashes(eight_bytes(section.data), self.min_bytes)[starts]
-                yield self._parcels(shard, section, starts, np.ones_like(starts), self._routes(hashes, n_buckets))
+                routes = self._routes(substring_hashes(section.data, self._windows.length)[starts])
+                yield self._send(shard, section, starts, np.ones_like(starts), routes)
 
-    def _parcels(
-        self, shard: Shard, section: _Section, starts: np.ndarray, n_windows: np.ndarray, routes: np.ndarray
+    def _send(
+        self, shard: Shard, section: Section, starts: np.ndarray, n_windows: np.ndarray, routes: np.ndarray
     ) -> Columns:
-        padded = np.concatenate([section.data, np.zeros(self._segment_bytes, np.uint8)])
-        spelled = sliding_window_view(padded, self._segment_bytes)[starts]
-        spelled[:, self.min_bytes :] *= np.arange(1, self._max_windows) < n_windows[:, None]
         tags = routes.astype(np.uint32).view(np.uint8).reshape(-1, _TAG_BYTES)
-        starts = starts + section.offset
+        keys = np.hstack([tags, self._windows.spell(section, starts, n_windows), n_windows.astype(np.uint8)[:, None]])
         segments = records_of(
-            self._segment_type,
+            self.segments.dtype,
             len(starts),
-            key=_as_keys(np.hstack([tags, spelled, n_windows.astype(np.uint8)[:, None]])),
-            doc_id=_doc_ids_at(shard, starts),
-            start=starts,
+            key=_as_keys(keys),
+            doc_id=_doc_ids_at(shard, section.offset + starts),
+            start=section.offset + starts,
             n_windows=n_windows,
+            bucket=routes >> 32,
             shard=shard.number,
         )
-        return pack(segments, "bucket", routes >> 32)
+        return self.segments.pack(segments)
 
-    def merge(self, _: int, batches: Batches) -> Iterator[Columns]:
+    def merge(self, batches: Batches) -> Iterator[Columns]:
         """Tell the shards which of the windows that they sent to one bucket are beaten."""
-        places = (entries[list(_BEATEN.names)].astype(_BEATEN) for entries in self._beaten(batches))
-        for beaten in arrays.regroup(places, 32 * _RUN_LENGTH):
-            yield pack(beaten, "shard", beaten["shard"])
+        places = (entries[list(_BEATEN.names)].astype(_BEATEN) for entries in self._losers(batches))
+        return map(self.beaten.pack, arrays.regroup(places, _NOTES_AT_ONCE))
 
-    def _beaten(self, batches: Batches) -> Iterator[np.ndarray]:
+    def _losers(self, batches: Batches) -> Iterator[np.ndarray]:
         """Merge whole segments, which settles the inside of long repeats, and then the windows of those that remain."""
-        held = np.empty(0, self._segment_type)
-        for run in unpack_stream(batches, self._segment_type, _RUN_LENGTH):
+        held = np.empty(0, self.segments.dtype)
+        for run in self.segments.stream(batches, _RUN_LENGTH):
             held, beaten = _merge(held, run)
             yield beaten
         sizes = np.diff(arrays.run_offsets(held["key"].astype(f"S{_TAG_BYTES}")))
-        rivals, offsets = held[np.repeat(sizes > 1, sizes)], arrays.offsets_of(sizes[sizes > 1])
+        rivals, offsets = held.compress(np.repeat(sizes > 1, sizes)), arrays.offsets_of(sizes[sizes > 1])
         for anchors in arrays.stretches(offsets, _RUN_LENGTH // 4):
             leaders = offsets[anchors]
             others = np.setdiff1d(np.arange(offsets[anchors.start], offsets[anchors.stop]), leaders, True)
-            windows = np.empty(0, _entry_type(self.min_bytes))
+            windows = np.empty(0, _entry_type(self._windows.length))
             for segments in (leaders, others):
-                windows, beaten = _merge(windows, self._windows(rivals.take(segments)))
+                windows, beaten = _merge(windows, self._single_windows(rivals.take(segments)))
                 yield beaten
 
-    def _windows(self, segments: np.ndarray) -> np.ndarray:
-        counts = segments["n_windows"].astype(np.int64)
+    def _single_windows(self, segments: np.ndarray) -> np.ndarray:
+        counts, length = segments["n_windows"].astype(np.int64), self._windows.length
         source, shift = np.repeat(np.arange(len(segments)), counts), arrays.ranges(np.zeros_like(counts), counts)
         spelled = segments.view(np.uint8).reshape(-1, segments.itemsize)[:, _TAG_BYTES:]
         return records_of(
-            _entry_type(self.min_bytes),
+            _entry_type(length),
             len(source),
-            key=_as_keys(sliding_window_view(spelled, self.min_bytes, axis=1)[source, shift]),
-            doc_id=segments["doc_id"][source],
+            key=_as_keys(sliding_window_view(spelled, length, axis=1)[source, shift]),
             start=segments["start"][source] + shift,
             n_windows=1,
-            shard=segments["shard"][source],
+            **{name: segments[name][source] for name in ("doc_id", "bucket", "shard")},
         )
 
     def spans(self, shard: Shard, answers: pa.Table) -> Spans:
         """The bytes of each window whose first occurrence in the shard is beaten or lies in an earlier document."""
-        beaten = unpack(answers, _BEATEN)
+        beaten = self.beaten.unpack(answers)
         starts = beaten["start"].astype(np.int64)
         repeated = arrays.covered(starts, starts + beaten["n_windows"], len(shard.texts.data))
-        for section, distances in self._linked_sections(shard):
+        for section, distances in self._windows.linked_sections(shard):
             later = np.flatnonzero(distances)
             later, first = later + section.offset, later - distances[later] + section.offset
             repeated[later] = repeated[first] | (_doc_ids_at(shard, first) < _doc_ids_at(shard, later))
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-        return edges[0::2], edges[1::2] + self.min_bytes - 1
-
-
-def _doc_ids_at(shard: Shard, positions: np.ndarray) -> np.ndarray:
-    return shard.doc_ids[np.searchsorted(shard.texts.offsets, positions, "right") - 1]
-
-
-def _merge(held: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge entries into a sorted array that keeps, for each key, those of the smallest ``doc_id``.
-
-    Returns the new array and the entries of either side that lost.
-    """
-    run = run.take(np.argsort(run["key"]))
-    offsets = arrays.run_offsets(run["key"])
-    keys, smallest = run["key"][offsets[:-1]], np.minimum.reduceat(run["doc_id"], offsets[:-1])
-    held_keys = np.ascontiguousarray(held["key"])
-    low, high = np.searchsorted(held_keys, keys, "left"), np.searchsorted(held_keys, keys, "right")
-    standing = smallest.copy()
-    standing[low < high] = held["doc_id"][low[low < high]]
-    key_of = arrays.owners(offsets)
-    loses = run["doc_id"] > np.minimum(smallest, standing)[key_of]
-    overtaken = arrays.ranges(low, (high - low) * (smallest < standing))
-    both = np.concatenate([held, run])
-    merged = np.insert(np.arange(len(held)), low[key_of[~loses]], len(held) + np.flatnonzero(~loses))
-    lost = np.concatenate([np.zeros(len(held), bool), loses])
-    lost[overtaken] = True
-    return both.take(merged[~lost[merged]]), both.take(np.flatnonzero(lost))
+        return edges[0::2], edges[1::2] + self._windows.length - 1
 
 
-def repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 20, crowd: int = 2048) -> Cuts:
+def repeated_bytes(
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 20, crowd: int = 2048, max_fan_out: int = 1024
+) -> Cuts:
     """Find each byte that is covered by ``min_bytes`` bytes which also start in a document with a smaller ``doc_id``.
 
-    Strings are judged on the input and never cross documents. ``shard_bytes`` and ``crowd``, the number of segments
-    beyond which an anchor is spread over all buckets, do not affect the result.
+    Strings are judged on the input and never cross documents. The other arguments do not affect the result: ``crowd``
+    is the number of segments beyond which an anchor is spread over all buckets, and ``max_fan_out`` is as in ``Post``.
 
     Null, empty and short texts lose nothing; a text longer than a shard is searched in overlapping sections. Rows
     with one ``doc_id`` do not count against each other, so repeated rows get the same result. A row with a null
     ``doc_id`` neither loses bytes nor causes others to. An empty table gives no cuts, and other columns pass through.
     """
-    if not 1 < min_bytes <= MAX_BYTES - shard_bytes:
-        raise ValueError(f"min_bytes must be at least 2, and together with shard_bytes at most {MAX_BYTES}")
-    search = _Search(min_bytes, shard_bytes, crowd)
-    shards = Shards(docs, shard_bytes, search.link)
-    n_buckets = bucket_count(docs.sparkSession, shards.n_bytes, _BUCKET_BYTES)
-    anchors = shards.map(partial(search.announce, n_buckets), TO_BUCKETS)
-    with freeing_shuffles(docs.sparkSession):
-        shared = materialize(map_groups(anchors, "bucket", search.count, TO_SHARDS))
-    segments = shards.map_with(shared, partial(search.offer, n_buckets), TO_BUCKETS)
-    return Cuts(shards, map_groups(segments, "bucket", search.merge, TO_SHARDS), search.spans)
+    spark, windows = docs.sparkSession, Windows(min_bytes, shard_bytes)
+    shards = Shards(docs, shard_bytes, windows.link)
+    n_buckets = bucket_count(spark, shards.n_bytes, _BUCKET_BYTES)
+    steps = _CrossShardMerge(windows, crowd, len(shards), n_buckets, max_fan_out)
+
+    anchors = steps.anchors.deliver(shards.map(steps.announce, steps.anchors.schema))
+    with freeing_shuffles(spark):
+        shared = materialize(steps.shared.deliver(map_groups(anchors, "bucket", steps.count, steps.shared.schema)))
+    segments = steps.segments.deliver(shards.map_with(shared, steps.offer, steps.segments.schema))
+    beaten = steps.beaten.deliver(map_groups(segments, "bucket", steps.merge, steps.beaten.schema))
+    return Cuts(shards, beaten, steps.spans)

@@ -57,11 +57,11 @@ def corpus():
 
 
 @pytest.mark.parametrize(
-    "length, shard_bytes, crowd", [(50, 1 << 20, 2048), (50, 2000, 2048), (50, 900, 3), (9, 3000, 8)]
+    "length, shard_bytes, crowd, max_fan_out", [(50, 1 << 20, 2048, 1024), (50, 900, 3, 4), (9, 3000, 8, 1024)]
 )
-def test_cuts_match_a_dictionary_of_all_windows(spark, length, shard_bytes, crowd):
+def test_cuts_match_a_dictionary_of_all_windows(spark, length, shard_bytes, crowd, max_fan_out):
     rows = corpus()
-    cuts = repeated_bytes(spark.createDataFrame(rows, DOCS), length, shard_bytes, crowd)
+    cuts = repeated_bytes(spark.createDataFrame(rows, DOCS), length, shard_bytes, crowd, max_fan_out)
     assert found(cuts) == Counter(by_hand(rows, length))
 
 
