@@ -10,7 +10,8 @@ SETTINGS = {
     # Joins on popular authorities count on these two to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Records compress well and are costly to process, so even a small shuffle is worth several tasks.
+    # Records compress well and are costly to process, so even a small file or shuffle is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams accept input of any age, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
