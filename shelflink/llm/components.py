@@ -1,23 +1,10 @@
-"""Connected components of graphs that are too large, or too dense, to list in one place."""
+"""Connected components of a graph that is too large to list in one place."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.llm.frames import Batches, Columns, map_batches
-from shelflink.llm.minhash import Comparison
-from shelflink.operators.joins import lookup_join, spread
-from shelflink.storage.scratch import Passes, materialize
-
-Comparer = Callable[[list[bytes]], Comparison]
-
-_LINKS = pa.schema({"group": pa.int64(), "node": pa.int64(), "other": pa.int64()})
+from shelflink.operators.joins import lookup_join
+from shelflink.storage.scratch import Passes
 
 
 def _smallest_neighbors(edges: DataFrame, key: str) -> DataFrame:
@@ -52,73 +39,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = passes.write(_small_star(_large_star(edges)))
     centers = edges.selectExpr("other AS node", "other").distinct()
     return edges.select("node", "other").union(centers).withColumnRenamed("other", "component")
-
-
-def _flood(size: int, compare: Comparison) -> Iterator[tuple[int, int]]:
-    """Pair each member with the first of its component. A member that has been reached is never tested again."""
-    unreached = np.arange(size)
-    while len(unreached) > 1:
-        first, unreached = unreached[0], unreached[1:]
-        frontier = [first]
-        while frontier and len(unreached):
-            linked = compare(frontier.pop(), unreached)
-            reached, unreached = unreached[linked].tolist(), unreached[~linked]
-            frontier += reached
-            yield from ((member, first) for member in reached)
-
-
-def _flood_tiles(comparer: Comparer, batches: Batches) -> Iterator[Columns]:
-    def links() -> Iterator[tuple[int, int, int]]:
-        rows = (row for batch in batches for row in zip(*(column.to_numpy(False).tolist() for column in batch.columns)))
-        for _, members in groupby(rows, itemgetter(0)):
-            _, groups, nodes, items = zip(*members)
-            yield from ((groups[at], nodes[at], nodes[first]) for at, first in _flood(len(nodes), comparer(items)))
-
-    for rows in batched(links(), 1 << 14):
-        yield dict(zip(_LINKS.names, np.array(rows).T))
-
-
-def _link_tiles(seats: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
-    """Spanning links among the nodes that share a ``group``, ``block`` and ``stray_block``, from its leader on."""
-    tile = F.xxhash64("group", "block", "stray_block").alias("tile")
-    seated = lookup_join(seats.select(tile, "group", "node", F.expr("node <> leader AS follows")), items, "node")
-    tiles = spread(seated, "tile").sortWithinPartitions("tile", "follows", "node")
-    return map_batches(tiles.select("tile", "group", "node", "item"), partial(_flood_tiles, comparer), _LINKS)
-
-
-def _own(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_blocks))
-
-
-def _all(n_blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
-
-
-def spanning_links(members: DataFrame, items: DataFrame, comparer: Comparer, block_size: int) -> DataFrame:
-    """Few links, as ``node`` and ``other``, that connect the same nodes as all linked pairs within each group would.
-
-    ``members`` has a ``group``, a ``node``, and the node's ``size`` and ``centrality``. ``items`` has the binary
-    ``item`` of each ``node``, which is what the comparer sees.
-
-    A group is dealt into blocks of about ``block_size``, and its most central node, the leader, joins each of them.
-    What the leader reaches in any block is connected already, so a crowd of similar nodes takes linear work. Only the
-    strays that it did not reach then meet all blocks of their group, so no link is lost.
-    """
-    n_blocks = F.least(F.ceil(F.sum("size") / block_size), F.count("*"))
-    leader = F.max(F.struct("centrality", "node"))["node"]
-    groups = members.groupBy("group").agg(leader.alias("leader"), n_blocks.alias("n_blocks"))
-    placed = materialize(lookup_join(members.drop("centrality"), groups, "group"))
-
-    blocks = F.when(F.expr("node = leader"), _all("n_blocks")).otherwise(F.array(_own("n_blocks")))
-    seats = placed.withColumn("block", F.explode(blocks)).withColumn("stray_block", F.lit(0))
-    links = materialize(_link_tiles(seats, items, comparer))
-
-    divided = placed.where("n_blocks > 1 AND node <> leader")
-    led = links.withColumnRenamed("other", "leader")
-    strays = materialize(divided.join(led, ["group", "node", "leader"], "left_anti"))
-    hosts = lookup_join(divided, strays.groupBy("group").agg(n_blocks.alias("n_stray_blocks")), "group")
-    visitors = hosts.join(strays, ["group", "node"], "left_semi")
-    at_home = hosts.withColumn("block", _own("n_blocks")).withColumn("stray_block", F.explode(_all("n_stray_blocks")))
-    away = visitors.withColumn("block", F.explode(_all("n_blocks"))).withColumn("stray_block", _own("n_stray_blocks"))
-    seats = at_home.unionByName(away.where(F.col("block") != _own("n_blocks")))
-    return links.union(_link_tiles(seats, items, comparer)).drop("group")

@@ -5,24 +5,27 @@
 3. The texts of each neighborhood are fetched and their full sets compared. The components of these links are the
    classes.
 
-Both comparisons emit spanning links and not pairs, and both split a group of any size over tasks.
+Both comparisons emit spanning links and not pairs, and both split a group of any size over tasks. A passage or template
+that many different documents share makes a large group with few links. Such a bucket becomes a neighborhood as it is,
+and such a neighborhood is divided again by its rarest shingles, which loses no link either.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelflink.llm.arrays import lists
-from shelflink.llm.components import connected_components, spanning_links
-from shelflink.llm.frames import ROW_BYTES, Columns, freeing_shuffles
+from shelflink.llm.components import connected_components
+from shelflink.llm.frames import ROW_BYTES, Batches, Columns, freeing_shuffles, map_batches, text_stretches
 from shelflink.llm.minhash import Comparison, MinHash, shingle_sets
 from shelflink.llm.shards import KEEP, Shard, Shards
+from shelflink.llm.spanning import spanning_links
 from shelflink.llm.texts import Texts
 from shelflink.operators.joins import lookup_join
 from shelflink.storage.scratch import materialize
@@ -32,12 +35,15 @@ _SHARD_BYTES = 2 << 20
 _PLACE_BITS = (_SHARD_BYTES // ROW_BYTES).bit_length()
 # In a block, a document counts once more for each so many shingles.
 _SHINGLES_PER_SEAT = 256
+# Up to so many blocks of strays, a group is finished by comparing them with all its members.
+_FEW_STRAY_BLOCKS = 2
 
 _SKETCHES = pa.schema(
     {name: pa.int64() for name in ("row", "doc_id", "n_shingles")}
     | {"digest": pa.binary(), "signature": pa.binary(), "bands": pa.list_(pa.int64())}
 )
 _TEXTS = pa.schema({"node": pa.int64(), "item": pa.binary()})
+_SHINGLES = pa.schema({name: pa.int64() for name in ("node", "n_shingles", "shingle")})
 _CLASSES = pa.schema(
     {"n_shingles": pa.int64(), "component_id": pa.int64(), "component_size": pa.int64(), "kept": pa.bool_()}
 )
@@ -67,9 +73,20 @@ def _fetch_texts(shard: Shard, wanted: pa.Table) -> Iterator[Columns]:
     yield {"node": nodes, "item": list(map(zstandard.ZstdCompressor().compress, texts))}
 
 
-def _compare_texts(minhash: MinHash, n_words: int, items: list[bytes]) -> Comparison:
-    texts = Texts.of(pa.array(map(zstandard.decompress, items), pa.large_binary()))
-    return minhash.compare_sets(shingle_sets(texts, n_words))
+def _sets_of(items: Sequence[bytes], n_words: int) -> list[np.ndarray]:
+    return shingle_sets(Texts.of(pa.array(map(zstandard.decompress, items), pa.large_binary())), n_words)
+
+
+def _list_shingles(n_words: int, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for rows in text_stretches(batch["item"], _SHARD_BYTES // 4):
+            sets = _sets_of(batch["item"][rows].to_pylist(), n_words)
+            sizes = [len(shingles) for shingles in sets]
+            yield {
+                "node": np.repeat(batch["node"][rows].to_numpy(), sizes),
+                "n_shingles": np.repeat(sizes, sizes),
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
 
 
 def _neighborhoods(nodes: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
@@ -80,10 +97,47 @@ def _neighborhoods(nodes: DataFrame, minhash: MinHash, block_size: int) -> DataF
     centrality = shared.groupBy("node").agg(F.sum("count").alias("centrality"))
     candidates = materialize(nodes.selectExpr("node", "n_shingles", "signature AS item").join(centrality, "node"))
     members = shared.join(candidates, "node").selectExpr("group", "node", "centrality", "1 AS size")
-    links = spanning_links(members, candidates.select("node", "item"), minhash.compare_signatures, 2 * block_size)
-    size = (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("size")
-    found = connected_components(links).join(candidates, "node")
-    return materialize(found.select("node", F.col("component").alias("group"), size, "centrality"))
+    signatures, comparer = candidates.select("node", "item"), minhash.compare_signatures
+    links, unfinished = spanning_links(members, signatures, comparer, 2 * block_size, _FEW_STRAY_BLOCKS)
+    sized = candidates.withColumn("size", 1 + F.col("n_shingles") / _SHINGLES_PER_SEAT)
+    return _grouped(sized, links.union(unfinished.select("node", "leader")))
+
+
+def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked nodes as members of their components."""
+    found = connected_components(links).join(nodes, "node")
+    return materialize(found.selectExpr("node", "component AS group", "size", "centrality"))
+
+
+def _rare_shingle_links(texts: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """Stars that connect every similar pair of the texts, and few others (Xiao et al., 2008).
+
+    Two similar sets share at least ``t`` of the larger and ``2t / (1 + t)`` of the smaller. With the most frequent
+    shingles first, their last common one therefore lies at least that far back in each, where a common passage does
+    not reach.
+    """
+    shingles = map_batches(texts, partial(_list_shingles, n_words), _SHINGLES)
+    shared = lookup_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+    # Half a place is added so that rounding cannot lose a pair that is exactly at the threshold.
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")) + 0.5
+    rare = materialize(shared.withColumn("depth", place / F.col("n_shingles")).where(F.col("depth") >= threshold))
+    rarest = rare.where(F.col("depth") >= 2 * threshold / (1 + threshold))
+    return lookup_join(rare, rarest.groupBy("shingle").agg(F.min("node").alias("other")), "shingle")
+
+
+def _confirmed_links(
+    members: DataFrame, texts: DataFrame, n_words: int, minhash: MinHash, block_size: int
+) -> DataFrame:
+    """Links between similar texts that span all such pairs of each neighborhood."""
+
+    def comparer(items: Sequence[bytes]) -> Comparison:
+        return minhash.compare_sets(_sets_of(items, n_words))
+
+    links, unfinished = spanning_links(members, texts, comparer, block_size, _FEW_STRAY_BLOCKS)
+    if unfinished.isEmpty():
+        return links
+    related = _rare_shingle_links(texts.join(unfinished, "node", "left_semi"), n_words, minhash.threshold)
+    return links.union(spanning_links(_grouped(unfinished, related), texts, comparer, block_size)[0])
 
 
 def _classify(shards: Shards, n_words: int, minhash: MinHash, block_size: int) -> DataFrame:
@@ -99,8 +153,7 @@ def _classify(shards: Shards, n_words: int, minhash: MinHash, block_size: int) -
         members = _neighborhoods(nodes, minhash, block_size)
         wanted = members.select(F.shiftright("node", _PLACE_BITS).alias("shard"), "node")
         texts = materialize(shards.map_with(wanted, _fetch_texts, _TEXTS))
-        comparer = partial(_compare_texts, minhash, n_words)
-        components = connected_components(spanning_links(members, texts, comparer, block_size))
+        components = connected_components(_confirmed_links(members, texts, n_words, minhash, block_size))
 
     rows = sketches.join(copies, "row", "left").selectExpr("row", "doc_id", "n_shingles", "coalesce(node, row) AS node")
     rows = lookup_join(rows, components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelflink.llm import spanning
 from shelflink.llm.arrays import mix
-from shelflink.llm.components import connected_components, spanning_links
+from shelflink.llm.components import connected_components
 from shelflink.llm.minhash import MinHash
 from shelflink.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import (
@@ -98,4 +99,23 @@ def test_components_of_a_long_path_a_hub_and_loops(spark):
 def test_a_crowd_of_similar_nodes_takes_one_link_each(spark):
     members = spark.range(5000).selectExpr("0L AS group", "id AS node", "1 AS size", "id AS centrality")
     items = members.selectExpr("node", "binary(repeat('x', 256)) AS item")
-    assert spanning_links(members, items, MinHash(0.8).compare_signatures, block_size=50).count() == 4999
+    links, unfinished = spanning.spanning_links(members, items, MinHash(0.8).compare_signatures, 50, max_stray_blocks=0)
+    assert links.count() == 4999 and unfinished.isEmpty()
+
+
+def test_pairs_are_found_in_a_crowd_that_only_shares_a_template_without_comparing_it_all(spark, monkeypatch):
+    writer, link_tiles, n_seats = Writer(15), spanning._link_tiles, []
+    template = writer.words(120)
+    texts = [f"{template} {writer.words(writer.random.choice([16, 40]))}" for _ in range(1500)]
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[:30]]))
+
+    def counting(seats, *arguments):
+        n_seats.append(seats.count())
+        return link_tiles(seats, *arguments)
+
+    monkeypatch.setattr(spanning, "_link_tiles", counting)
+    classes = near_duplicate_classes(spark.createDataFrame(rows, DOCS), 3, 0.85, block_size=8)
+
+    assert rows_of(classes, "doc_id", "component_id") == Counter((at, at % 1500) for at, _ in rows)
+    n_bands = 256 // MinHash(0.85).band_width
+    assert sum(n_seats) < n_bands * len(rows)
