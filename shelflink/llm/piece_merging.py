@@ -3,6 +3,7 @@ score is merged first, the leftmost among equals, until no pair is left on the a
 
 import heapq
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,11 +31,25 @@ class Merges:
         characters = {ord(text): piece for text, piece in pieces.items() if len(text) == 1}
         self._characters = pd.Index(np.fromiter(characters, np.int64))
         self._character_pieces = np.array([*characters.values(), _NO_PIECE], np.int32)
+        neighbors = {ord(left) << 32 | ord(right) for text in pieces for left, right in pairwise(text)}
+        self._neighbors = pd.Index(np.fromiter(neighbors, np.int64))
         self.n_pieces = len(scores)
 
     def apply(self, code_points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge each segment of characters by itself. Returns the symbols and their offsets."""
-        code_points, lengths = code_points.astype(np.int64), np.diff(offsets)
+        """Merge each slice of characters by itself. Returns the symbols and their offsets.
+
+        Slices are first cut into segments between characters that no piece has side by side.
+        """
+        code_points = code_points.astype(np.int64)
+        cuts = np.ones(len(code_points) + 1, bool)
+        cuts[1:-1] = self._neighbors.get_indexer(code_points[:-1] << 32 | code_points[1:]) < 0
+        cuts[offsets] = True
+        edges = np.flatnonzero(cuts)
+        symbols, segment_offsets = self._merge_segments(code_points, edges)
+        return symbols, segment_offsets[np.searchsorted(edges, offsets)]
+
+    def _merge_segments(self, code_points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.diff(offsets)
         known = self._character_pieces[self._characters.get_indexer(code_points)]
         symbols = np.where(known == _NO_PIECE, self.n_pieces + code_points, known).astype(np.int32)
         merged, counts = np.empty_like(symbols), np.zeros_like(lengths)
