@@ -14,6 +14,7 @@ from shelflink.llm.frames import Columns, batch_of, text_function, with_fields
 from shelflink.llm.isolation_forest import IsolationForest
 from shelflink.llm.text_statistics import STATISTICS, text_statistics
 from shelflink.operators.joins import lookup_join
+from shelflink.storage.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -90,26 +91,33 @@ def _best_threshold(scores: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray, l
     return float(np.append(scores, math.inf)[last_kept : last_kept + 2].mean())
 
 
+def _sample(statistics: DataFrame, size: int) -> Counts:
+    """At most ``size`` rows, in which copies count once. A filter leaves about twice as many before any are sorted."""
+    distinct, lot = statistics.select(*STATISTICS.names).distinct(), F.xxhash64(*STATISTICS.names)
+    drawn = distinct.where(F.pmod(lot, distinct.count() + 1) < 2 * size).orderBy(lot).limit(size).toArrow()
+    return {name: drawn[name].to_numpy() for name in STATISTICS.names}
+
+
 def fit_quality_rules(
     statistics: DataFrame, labels: DataFrame, n_trees: int = 100, tree_rows: int = 256, loss_weight: float = 2.0
 ) -> QualityRules:
     """Learn the rules from a stored table of ``doc_id`` and rule statistics, and ``labels`` of ``quality`` 0 or 1.
 
-    The trees grow on at most ``n_trees * tree_rows`` rows, chosen by hash among the labelled documents that pass the
-    fixed limits, or among the others if those are too few; they never see the labels. The threshold is calibrated on
-    all of these labelled documents, where losing a good one costs ``loss_weight`` times as much as keeping a bad one.
+    The trees grow on at most ``n_trees * tree_rows`` distinct rows, chosen by hash among the labelled documents that
+    pass the fixed limits, or among all that do if those are too few for a tree; they never see the labels. The
+    threshold is calibrated on all of these labelled documents, where losing a good one costs ``loss_weight`` times as
+    much as keeping a bad one.
 
     Labels with nulls are ignored, and a document with conflicting labels counts as bad. Unless there are both good
     and bad labels, which an empty table never has, only the fixed limits reject anything.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min(F.col("quality") != 0).alias("good"))
     passing = statistics.where(~_fails_base(statistics)).select("doc_id", *STATISTICS.names)
-    rows = lookup_join(passing, known, "doc_id", "left")
-    sample = rows.orderBy(F.isnull("good"), F.xxhash64(*passing.columns)).limit(n_trees * tree_rows).toArrow()
-    points = _features({name: sample[name].to_numpy() for name in STATISTICS.names})
-    forest = IsolationForest(points, n_trees, tree_rows)
+    labelled = materialize(lookup_join(passing, known, "doc_id"))
+    sample = _sample(labelled if labelled.count() >= tree_rows else passing, n_trees * tree_rows)
+    forest = IsolationForest(_features(sample), n_trees, tree_rows)
 
-    labelled = QualityRules(forest).judge(rows.where("good IS NOT NULL"))
-    histogram = labelled.groupBy("anomaly_score").agg(F.count_if("good"), F.count_if(~F.col("good")))
+    scored = QualityRules(forest).judge(labelled)
+    histogram = scored.groupBy("anomaly_score").agg(F.count_if("good"), F.count_if(~F.col("good")))
     columns = histogram.toArrow().sort_by("anomaly_score").columns
     return QualityRules(forest, _best_threshold(*(column.to_numpy() for column in columns), loss_weight))
