@@ -41,8 +41,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by its ``ids``, which close with the end id, and ``n_tokens``. Null counts as empty."""
-    return encode_documents(docs, PieceModel.load()).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each ``text`` by its ``ids``, ``n_tokens``, and whether decoding them is ``lossless``.
+
+    The ids close with the end id, which is all that a null or empty text gets. Every row stays.
+    """
+    encoded = encode_documents(docs, PieceModel.load(), decode_again=True)
+    facts = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    return encoded.withColumns(facts).drop("text", "decoded")
 
 
 STAGES = [
