@@ -1,6 +1,7 @@
 """The tables of a corpus folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,5 +13,6 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table by name, with the columns above and no others."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table by name, with the columns above in those types, and no others."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return table.select(*(table[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
