@@ -14,16 +14,19 @@ def _smallest_neighbors(edges: DataFrame, key: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbors to its smallest one, if that is smaller than itself."""
     joined = lookup_join(edges, _smallest_neighbors(edges, "other"), "other", "left")
-    return joined.selectExpr("node", "coalesce(smallest, other) AS other", "smallest IS NOT NULL AS changed")
+    return joined.selectExpr("node", "coalesce(smallest, other) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbors to the smallest of them, and keeps only that one."""
     joined = lookup_join(edges, _smallest_neighbors(edges, "node"), "node")
-    handed = joined.selectExpr(
-        "if(other = smallest, node, other) AS node", "smallest AS other", "changed OR other > smallest AS changed"
-    )
-    return handed.groupBy("node", "other").agg(F.bool_or("changed").alias("changed"))
+    return joined.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbor has no other."""
+    ends = edges.select(F.posexplode(F.array("other", "node")).alias("is_larger", "end"))
+    return ends.groupBy("end").agg(F.expr("max(is_larger) = 1 AND count(*) > 1 AS open")).where("open").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,11 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al., "Connected Components
     in MapReduce and Beyond", 2014). Both are a minimum and a join, so no node's neighbors are ever gathered.
+    ``links`` is read several times, so it should be cheap to compute.
     """
     passes = Passes()
-    downward = links.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = passes.write(downward.distinct().withColumn("changed", F.lit(True)))
-    while edges.where("changed").count():
+    edges = links.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    while True:
         edges = passes.write(_small_star(_large_star(edges)))
-    centers = edges.selectExpr("other AS node", "other").distinct()
-    return edges.select("node", "other").union(centers).withColumnRenamed("other", "component")
+        if _are_stars(edges):
+            return edges.union(edges.select("other", "other").distinct()).toDF("node", "component")

@@ -98,8 +98,8 @@ def spanning_links(
         return links.drop("group"), placed.limit(0)
     led = links.withColumnRenamed("other", "leader")
     strays = materialize(divided.join(led, ["group", "node", "leader"], "left_anti"))
-    counted = materialize(strays.groupBy("group").agg(n_blocks.alias("n_stray_blocks")))
+    counted = strays.groupBy("group").agg(n_blocks.alias("n_stray_blocks"))
     are_few = F.col("n_stray_blocks") <= max_stray_blocks
     seats = _stray_seats(lookup_join(divided, counted.where(are_few), "group"), strays)
     unfinished = lookup_join(placed, counted.where(~are_few), "group", "left_semi")
-    return links.union(_link_tiles(seats, items, comparer)).drop("group"), unfinished
+    return links.union(materialize(_link_tiles(seats, items, comparer))).drop("group"), unfinished
