@@ -30,11 +30,19 @@ def batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Workers are reused, and Arrow and NumPy each keep what they have freed. Hand that back before every batch."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], schema: pa.Schema) -> DataFrame:
     """Stream the Arrow batches of each partition through ``work``."""
 
     def run(batches: Batches) -> Batches:
-        return (batch_of(columns, schema) for columns in work(batches))
+        return (batch_of(columns, schema) for columns in work(_releasing_memory(batches)))
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
@@ -59,7 +67,7 @@ def text_function(compute: Callable[[Texts], Columns], schema: pa.Schema, chunk_
     """A struct that depends on each row's ``text`` alone. No other column leaves the JVM, and nothing is shuffled."""
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in _releasing_memory(columns):
             for rows in text_stretches(column, chunk_bytes):
                 yield batch_of(compute(Texts.of(column[rows])), schema).to_struct_array()
 

@@ -27,7 +27,7 @@ _BLANK = "▁"
 _INTERRUPTION = b"\xff"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _SEGMENTS_PER_PROBE = 16
 
 
