@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import links, marc
 from shelflink.functions.arrays import once, present, tally
+from shelflink.operators.joins import record_join
 
 Keep = Column | str
 
@@ -69,4 +70,4 @@ def attach_to_records(
     ``key`` must identify a record, so no group is larger than the record that it belongs to.
     """
     entries = F.collect_list(F.struct("field_pos", value))
-    return records.join(fields.groupBy(*key).agg(F.map_from_entries(entries).alias(name)), list(key), "left")
+    return record_join(records, fields.groupBy(*key).agg(F.map_from_entries(entries).alias(name)), key, "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import marc
 from shelflink.functions.arrays import or_empty
-from shelflink.operators.joins import lookup_join
+from shelflink.operators.joins import lookup_join, record_join
 from shelflink.operators.normalize import normalize, rule_steps
 
 # The sets that are published. A holding of the same kind puts its record into a set.
@@ -23,13 +23,13 @@ def inventory(holdings: DataFrame) -> DataFrame:
 
 def publishable(records: DataFrame, holdings: DataFrame) -> DataFrame:
     """The unsuppressed records that have inventory."""
-    return unsuppressed(records).join(inventory(holdings).select("bib_id").distinct(), "bib_id", "left_semi")
+    return record_join(unsuppressed(records), inventory(holdings).select("bib_id").distinct(), "bib_id", "left_semi")
 
 
 def with_set_names(records: DataFrame, holdings: DataFrame) -> DataFrame:
     """The publishable records, each once, with the sorted ``set_names`` they belong to."""
     sets = inventory(holdings).groupBy("bib_id").agg(F.sort_array(F.collect_set("kind")).alias("set_names"))
-    return unsuppressed(records).join(sets, "bib_id")
+    return record_join(unsuppressed(records), sets, "bib_id")
 
 
 def prepared(records: DataFrame, holdings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def attach_holdings(records: DataFrame, by_record: DataFrame) -> DataFrame:
 
     appended = marc.append_datafields(F.transform("holdings", location_field))
     return (
-        records.join(by_record, "bib_id", "left")
+        record_join(records, by_record, "bib_id", "left")
         .withColumns({"datafields": appended, "n_holdings": F.size(or_empty("holdings"))})
         .drop("holdings")
     )

@@ -25,6 +25,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def record_join(records: DataFrame, per_record: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``records`` to a table with at most one row for each of them, by sorting both on the record key.
+
+    That table grows with the records, so it is never broadcast. The key is unique, so the costly work on whole
+    records that follows is dealt evenly over the tasks, however the input was split.
+    """
+    return records.join(per_record.hint("merge"), _as_list(key), how)
+
+
 def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be very popular, to a ``dimension`` with few rows per key.
 

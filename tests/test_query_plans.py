@@ -3,6 +3,7 @@
 import pytest
 
 from shelflink.operators import inventory
+from shelflink.operators.authorities import link_headings
 from shelflink.plans import catalog, enhancement, exports, harvests, matching, quality
 from shelflink.sources.tables import Tables
 from tests.support import made_up
@@ -39,6 +40,18 @@ def test_enhancement_stays_in_the_jvm_and_forces_no_broadcast(like_a_cluster, fo
     assert plan.count("Exchange hashpartitioning(bib_id") == 2
 
 
+def test_what_grows_with_the_records_is_not_broadcast_however_small(spark, folder):
+    tables = Tables(spark, folder)
+    stocked = inventory.attach_holdings(
+        inventory.with_set_names(link_headings(tables.records, tables.authorities), tables.holdings),
+        inventory.holdings_by_record(tables.holdings, tables.records),
+    )
+    plan = executed_plan(stocked.select("set_names", "n_linked", "n_holdings"))
+    assert plan.count("SortMergeJoin [bib_id") == 3
+    # The three joins share one shuffle of the records.
+    assert plan.count("Exchange hashpartitioning(bib_id") == 4
+
+
 def test_publishing_selects_first_and_normalizes_once(like_a_cluster, folder):
     tables = Tables(like_a_cluster, folder)
     plan = executed_plan(inventory.prepared(tables.records, tables.holdings, tables.rules))
