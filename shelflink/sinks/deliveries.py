@@ -18,11 +18,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflink.concurrency import side_by_side
 from shelflink.functions.marc import record_text
 from shelflink.functions.text import one_line, safe_file_name
 from shelflink.operators.enhance import enhance
 from shelflink.operators.joins import lookup_join
-from shelflink.sinks.files import gathered, write_files
+from shelflink.sinks.files import draft_files, gathered, publish_drafts
 from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL, serialized
 from shelflink.sources.archives import parse_archives
 from shelflink.sources.documents import Documents
@@ -117,12 +118,16 @@ def write_delivery(files: DataFrame, links: DataFrame, out_dir: str) -> None:
     enhanced = materialize(serialized(enhance(archives.items, links, RECORD_KEY).select("*", record_text())))
     n_unmatched = F.size("unmatched_ids").alias("n_unmatched")
     records = enhanced.select(*RECORD_KEY, "control_number", "n_before", "n_after", "changed", n_unmatched, "marc_text")
-    records.write.parquet(f"{out_dir}/records/batch={batch}")
 
     pieces = _record_pieces(enhanced).unionByName(_archive_pieces(archives, enhanced, batch)).dropna(subset="content")
     folder, suffix = (F.get(F.lit(list(names)), F.col("output_no")) for names in (_SUFFIXES, _SUFFIXES.values()))
     path = F.concat(folder, F.lit("/"), "stem", suffix)
-    write_files(gathered(pieces, "stem", "output_no", "position").withColumn("path", path), out_dir)
+    drafts, _ = side_by_side(
+        files.sparkSession,
+        lambda: draft_files(gathered(pieces, "stem", "output_no", "position").withColumn("path", path), out_dir),
+        lambda: records.write.parquet(f"{out_dir}/records/batch={batch}"),
+    )
+    publish_drafts(drafts, out_dir)
 
 
 def deliver_pending(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> None:

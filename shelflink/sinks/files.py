@@ -69,13 +69,23 @@ def gathered(rows: DataFrame, by: str, *order: str) -> DataFrame:
     return rows.repartition(by).sortWithinPartitions(by, *order)
 
 
+def draft_files(pieces: DataFrame, folder: str, head: bytes = b"", tail: bytes = b"") -> DataFrame:
+    """The first step of ``write_files``: write the files under hidden names, and return the stored list of them."""
+    uri = SharedPath(pieces.sparkSession, folder).uri()
+    contents = pieces.select("path", F.col("content").cast("binary"))
+    return materialize(contents.mapInArrow(partial(_write_drafts, uri, head, tail), from_arrow_schema(_DRAFTS)))
+
+
+def publish_drafts(drafts: DataFrame, folder: str) -> DataFrame:
+    """The second step of ``write_files``: give the drafts their names."""
+    uri = SharedPath(drafts.sparkSession, folder).uri()
+    drafts.mapInArrow(partial(_rename_drafts, uri), drafts.schema).write.format("noop").mode("append").save()
+    return drafts.select(F.inline("drafts")).drop("draft")
+
+
 def write_files(pieces: DataFrame, folder: str, head: bytes = b"", tail: bytes = b"") -> DataFrame:
     """Stream the ``content`` of the pieces into one file per ``path``; return ``path``, ``n_bytes`` and ``sha256``.
 
     The pieces of a file must be adjacent rows of one partition. The files of a partition appear in their order.
     """
-    uri = SharedPath(pieces.sparkSession, folder).uri()
-    contents = pieces.select("path", F.col("content").cast("binary"))
-    drafts = materialize(contents.mapInArrow(partial(_write_drafts, uri, head, tail), from_arrow_schema(_DRAFTS)))
-    drafts.mapInArrow(partial(_rename_drafts, uri), drafts.schema).write.format("noop").mode("append").save()
-    return drafts.select(F.inline("drafts")).drop("draft")
+    return publish_drafts(draft_files(pieces, folder, head, tail), folder)

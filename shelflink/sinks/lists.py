@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflink.concurrency import side_by_side
 from shelflink.functions.text import one_line
 from shelflink.sinks.marcxml import file_number, write_named_marcxml
 
@@ -18,11 +19,18 @@ def write_id_list(rows: DataFrame, column: str, folder: str, by: Sequence[str] =
 def write_changed(enhanced: DataFrame, folder: str) -> None:
     """From a stored table of ``serialized`` enhanced records, write the ``changed`` ones and ``changed_ids``."""
     changed = enhanced.where("changed")
-    write_named_marcxml(changed, f"{folder}/changed", F.format_string("changed_%012d.xml", file_number()))
-    write_id_list(changed, "control_number", f"{folder}/changed_ids")
+    side_by_side(
+        enhanced.sparkSession,
+        lambda: write_named_marcxml(changed, f"{folder}/changed", F.format_string("changed_%012d.xml", file_number())),
+        lambda: write_id_list(changed, "control_number", f"{folder}/changed_ids"),
+    )
 
 
 def write_audit_files(enhanced: DataFrame, folder: str) -> None:
     """Like ``write_changed``, and list the ``unmatched_ids`` as well, one line per field."""
-    write_changed(enhanced, folder)
-    write_id_list(enhanced.select(F.explode("unmatched_ids").alias("lc_id")), "lc_id", f"{folder}/unmatched_ids")
+    unmatched = enhanced.select(F.explode("unmatched_ids").alias("lc_id"))
+    side_by_side(
+        enhanced.sparkSession,
+        lambda: write_changed(enhanced, folder),
+        lambda: write_id_list(unmatched, "lc_id", f"{folder}/unmatched_ids"),
+    )

@@ -92,6 +92,16 @@ def test_a_stop_keeps_the_finished_batches_and_the_rerun_does_not_open_them(spar
     assert loads[0] and loads[2] == set(names) - loads[0]
 
 
+def test_no_archive_is_marked_unless_its_records_are_stored(spark, tmp_path):
+    inbox, out = deliver_one_record_each(tmp_path / "in", ["a.tar.gz"]), tmp_path / "out"
+    out.mkdir()
+    # A file where the folder belongs makes storing the records fail.
+    (out / "records").touch()
+    with pytest.raises(Exception, match="records"):
+        archives.enhance_archives(spark, made_up.write_tables(tmp_path / "data"), inbox, str(out))
+    assert deliveries.finished_archives(spark, str(out)).isEmpty() and not list(out.rglob("a.tar.gz*"))
+
+
 @pytest.mark.parametrize("job", [archives.enhance_archives, streams.stream_enhance_archives])
 def test_no_file_name_is_skipped_or_stops_the_job(spark, tmp_path, job):
     names = ["a.tar.gz", "_b.tar.gz", ".c.tar.gz", "exp_07:00.tar.gz", "d e%20é[1].tar.gz"]
