@@ -10,7 +10,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 
-from shelflink.llm.arrays import mix, offsets_of, ranges, run_heads, stretches, sum_by, window_hashes
+from shelflink.llm.arrays import mix, offsets_of, owners, ranges, run_heads, stretches, window_hashes
 from shelflink.llm.texts import Texts
 
 # Given one member of a list and some others, by their places: which of the others are linked to it.
@@ -35,6 +35,18 @@ def shingle_sets(texts: Texts, n_words: int) -> list[np.ndarray]:
     return list(map(of_text, words.offsets[:-1].tolist(), words.offsets[1:].tolist()))
 
 
+def _deviations(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sets differ from the majority, by having a shingle or by lacking it: their places, and codes for those."""
+    rows, codes = owners(offsets_of(sizes)), pd.factorize(np.concatenate(sets))[0]
+    is_usual = 2 * np.bincount(codes) > len(sets)
+    usual = is_usual[codes]
+    # Most sets fill each column, so the matrix has fewer than two cells for each shingle of the input.
+    lacks = np.ones((len(sets), is_usual.sum()), bool)
+    lacks[rows[usual], np.cumsum(is_usual)[codes[usual]] - 1] = False
+    lacking, lacked = np.nonzero(lacks)
+    return np.append(rows[~usual], lacking), np.append(codes[~usual], np.flatnonzero(is_usual)[lacked])
+
+
 @dataclass(frozen=True)
 class MinHash:
     """A search for pairs with a Jaccard similarity of at least ``threshold``.
@@ -90,17 +102,23 @@ class MinHash:
         return lambda one, others: (matrix[others] == matrix[one]).sum(axis=1, dtype=np.uint16) >= self.min_agreement
 
     def compare_sets(self, sets: list[np.ndarray]) -> Comparison:
-        """Link what does reach the threshold, by counting shared shingles and comparing integers."""
+        """Link what does reach the threshold, by counting shingles exactly and comparing integers.
+
+        Two sets differ in a shingle if just one of them deviates from the majority in it. Only the deviations are
+        indexed, so the text that a crowd of near copies has in common adds nothing to the cost of a comparison.
+        """
         sizes = np.array([len(shingles) for shingles in sets])
-        codes, distinct = pd.factorize(np.concatenate(sets))
-        offsets, marked = offsets_of(sizes), np.zeros(len(distinct), bool)
+        rows, codes = _deviations(sets, sizes)
+        n_deviations, n_deviants = np.bincount(rows, minlength=len(sets)), np.bincount(codes)
+        codes_by_row, row_offsets = codes[np.argsort(rows, kind="stable")], offsets_of(n_deviations)
+        rows_by_code, code_offsets = rows[np.argsort(codes)], offsets_of(n_deviants)
         ratio = Fraction(str(self.threshold)).limit_denominator()
 
         def compare(one: int, others: np.ndarray) -> np.ndarray:
-            own = codes[offsets[one] : offsets[one + 1]]
-            marked[own] = True
-            shared = sum_by(marked[codes[ranges(offsets[others], sizes[others])]], offsets_of(sizes[others]))
-            marked[own] = False
-            return ratio.denominator * shared >= ratio.numerator * (sizes[one] + sizes[others] - shared)
+            own = codes_by_row[row_offsets[one] : row_offsets[one + 1]]
+            alike = np.bincount(rows_by_code[ranges(code_offsets[own], n_deviants[own])], minlength=len(sets))
+            differing = n_deviations[one] + n_deviations[others] - 2 * alike[others]
+            both = sizes[one] + sizes[others]
+            return ratio.denominator * (both - differing) >= ratio.numerator * (both + differing)
 
         return compare

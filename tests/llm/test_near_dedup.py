@@ -5,6 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelflink.llm import spanning
 from shelflink.llm.arrays import mix
@@ -88,6 +90,20 @@ def test_minima_agree_as_often_and_as_independently_as_the_theory_assumes():
     assert agreement.min() >= minhash.min_agreement
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=9),
+    st.integers(0, 40),
+    st.sampled_from(["0.5", "0.8", "0.85", "1"]),
+)
+def test_full_sets_are_compared_exactly_whatever_most_of_them_share(own_parts, n_common, threshold):
+    sets = [own | set(range(100, 100 + n_common * (at % 4 < 3))) for at, own in enumerate(own_parts)]
+    compare = MinHash(float(threshold)).compare_sets([np.array(sorted(shingles), np.uint64) for shingles in sets])
+    for at, one in enumerate(sets):
+        expected = [len(one & other) >= Fraction(threshold) * len(one | other) for other in sets]
+        assert compare(at, np.arange(len(sets))).tolist() == expected
+
+
 def test_components_of_a_long_path_a_hub_and_loops(spark):
     path = random.Random(0).sample(range(1000), 60)
     links = [*zip(path, path[1:]), *((5000, spoke) for spoke in range(2000, 2100)), (7000, 7001), (7001, 7000)]
