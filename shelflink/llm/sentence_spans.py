@@ -47,16 +47,29 @@ def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np
     return ((sums[stops] - sums[firsts]) * inverse_powers[firsts]).view(np.int64)
 
 
+def _runs(edges: np.ndarray, n_sentences: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first sentence and the stop of each distinct span, for sentences between these ``edges`` in bytes."""
+    numbers = np.arange(len(edges) - 1)
+    enough, ample = (np.searchsorted(edges, edges[:-1] + k * min_bytes) for k in (1, 2))
+    full = np.maximum(numbers + n_sentences, enough)
+    early = ample < full
+    # Short sentences at the end of a passage reach ``min_bytes`` only together with those before them.
+    back = np.minimum(numbers + 1 - n_sentences, np.searchsorted(edges, edges[1:] - min_bytes, "right") - 1)
+    closing = (back >= 0) & (full[np.maximum(back, 0)] <= numbers)
+    firsts = np.concatenate([numbers, numbers[early], back[closing]])
+    return firsts, np.concatenate([full, ample[early], numbers[closing] + 1])
+
+
 def _hash_spans(n_sentences: int, min_bytes: int, shard: Shard) -> Iterator[Columns]:
     texts = shard.texts
     sentences, starts = _sentences(texts.lower())
     offsets = np.searchsorted(starts, texts.offsets)
     rows = owners(offsets)
     ends = np.minimum(np.append(starts[1:], len(texts.data)), texts.offsets[rows + 1])
-    enough, ample = (np.searchsorted(sentences.offsets, sentences.offsets[:-1] + k * min_bytes) for k in (1, 2))
-    stops = np.clip(np.arange(len(starts)) + n_sentences, enough, ample)
-    firsts = np.flatnonzero((stops <= offsets[rows + 1]) & shard.has_id[rows])
-    stops, rows = stops[firsts], rows[firsts]
+    firsts, stops = _runs(sentences.offsets, n_sentences, min_bytes)
+    rows = rows[firsts]
+    inside = (stops <= offsets[rows + 1]) & shard.has_id[rows]
+    firsts, stops, rows = firsts[inside], stops[inside], rows[inside]
     halves = np.frombuffer(b"".join(map(xxh3_128_digest, sentences.column().to_numpy(False))), np.uint64)
     yield {name: _run_hashes(halves[half::2], firsts, stops) for half, name in enumerate(_HASH)} | {
         "doc_id": shard.doc_ids[rows],
@@ -75,9 +88,10 @@ def repeated_sentences(docs: DataFrame, n_sentences: int = 3, min_bytes: int = 8
     """Find the sentences that are covered by a span which occurs earlier, in the same document or a smaller ``doc_id``.
 
     A sentence ends at a line feed, at ``.``, ``!`` or ``?`` before white space, or at their wide forms, and goes with
-    the white space after it. A span starts at every sentence and has ``n_sentences``: more if it takes more to reach
-    ``min_bytes``, as short phrases repeat by chance, and fewer if those already have twice that length. Spans are
-    compared by 128-bit hashes, ignoring white space and the case of A to Z, and are judged on the input.
+    the white space after it. A span starts and one ends at every sentence. It has ``n_sentences``, or more if it takes
+    more to reach ``min_bytes``, as short phrases repeat by chance; so a repeated passage of that size goes whole. Fewer
+    sentences are a span too, as soon as they have twice that length. Spans are compared by 128-bit hashes, ignoring
+    white space and the case of A to Z, and are judged on the input.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. Repeated rows tie for first, and so
     get the same result. A row with a null ``doc_id`` neither loses text nor causes others to. An empty table gives no

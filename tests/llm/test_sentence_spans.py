@@ -23,7 +23,14 @@ def by_hand(rows, n_sentences, min_bytes):
         for start in range(len(keys)):
             for stop in range(start + 1, len(keys) + 1):
                 size = sum(map(len, keys[start:stop]))
-                if size >= 2 * min_bytes or (size >= min_bytes and stop - start >= n_sentences):
+                if size >= min_bytes and stop - start >= n_sentences:
+                    yield tuple(keys[start:stop]), start, stop
+                    break
+                if size >= 2 * min_bytes > size - len(keys[stop - 1]):
+                    yield tuple(keys[start:stop]), start, stop
+        for stop in range(len(keys) + 1):
+            for start in range(stop - n_sentences, -1, -1):
+                if sum(map(len, keys[start:stop])) >= min_bytes:
                     yield tuple(keys[start:stop]), start, stop
                     break
 
@@ -63,6 +70,16 @@ def test_a_shared_passage_stays_once_and_short_phrases_stay_everywhere(spark):
     assert rows_of(repeated_sentences(docs).apply()) == Counter([(0, own[0] + passage), (1, own[1]), (2, own[2])])
 
 
+@pytest.mark.parametrize("sizes", [(203, 91, 68), (91, 203, 12), (100, 9, 8, 7, 6), (203,)])
+def test_a_passage_inside_different_texts_goes_whole(spark, sizes):
+    writer = Writer(8)
+    passage = "".join(f"{letter * (size - 1)}. " for letter, size in zip("abcde", sizes))
+    own = [(f"{writer.prose(4)} ", writer.prose(4)) for _ in range(3)]
+    docs = spark.createDataFrame([(at, passage.join(parts)) for at, parts in enumerate(own)], DOCS)
+    expected = [(0, passage.join(own[0])), (1, "".join(own[1])), (2, "".join(own[2]))]
+    assert rows_of(repeated_sentences(docs).apply()) == Counter(expected)
+
+
 def test_empty_table_and_texts_without_sentences(spark):
     assert repeated_sentences(spark.createDataFrame([], DOCS)).report().collect() == []
     assert rows_of(repeated_sentences(spark.createDataFrame(ODD_ROWS[:3], DOCS)).apply()) == Counter(ODD_ROWS[:3])
