@@ -1,7 +1,8 @@
 """Finding the training documents that give away items of a benchmark.
 
-The items go into a BM25 index, and every passage of every document is a query. What the passages retrieve is then
-verified by how much of the item's question and answer the document repeats word for word.
+Questions and answers go into a BM25 index, and every passage of every document is a query. What the passages retrieve
+is then verified by how much of the item's question and answer the document repeats word for word. Both steps measure
+shares of an item, so long verbatim quotes are looked up as well, and count whatever their share.
 """
 
 import unicodedata
@@ -14,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.llm.arrays import covered, lists, offsets_of, owners, ranges, stretches, window_hashes
+from shelflink.llm.arrays import covered, lists, offsets_of, owners, ranges, stretches, tally, window_hashes
 from shelflink.llm.bm25 import Bm25Index, inverse_frequency
 from shelflink.llm.frames import Batches, Columns, map_batches, text_function
 from shelflink.llm.texts import Texts, Words, between
 from shelflink.storage.scratch import Passes, materialize
 
-# Items are indexed in parts of at most so many words. Passages are twice as long and overlap by half, so each part
-# that a document repeats lies wholly in one of its passages.
+# Questions and answers are indexed in parts of at most so many words. Passages are twice as long and overlap by half,
+# so each part that a document repeats lies wholly in one of its passages.
 _PART_WORDS = 64
 _QUERY_WORDS_AT_ONCE = 1 << 17
 
@@ -36,15 +37,18 @@ _LEAKS = pa.schema({"leaks": pa.list_(_LEAK)})
 class Criteria:
     """When a document leaks an item.
 
-    A passage must get ``min_score`` of the highest BM25 score that the item, or a part of a long one, can give.
-    An item's word is then *repeated* if it lies in a run of ``run_words`` that the document has too. It takes
+    A passage must get ``min_score`` of the highest BM25 score that the question, the answer, or a part of a long one
+    can give. An item's word is then *repeated* if it lies in a run of ``run_words`` that the document has too. It takes
     ``min_overlap`` of the question or of the answer, and ``min_words`` in all, or the whole of a shorter item.
+
+    A *quote* of ``quote_words`` consecutive words of an item is a leak by itself, whatever the score and the overlaps.
     """
 
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 10
+    quote_words: int = 13
 
 
 def _fold(word: bytes) -> bytes:
@@ -82,9 +86,17 @@ class _Detector:
         self._known_runs = pd.Index(np.unique(self._runs))
         self._vocabulary = pd.Index(terms["term"].to_numpy().view(np.uint64))
 
-        item, n_parts = owners(self._offsets), -(-lengths // _PART_WORDS)
-        parts = offsets_of(n_parts)[item] + ranges(np.zeros_like(lengths), lengths) * n_parts[item] // lengths[item]
-        self._item_of_part = owners(offsets_of(n_parts))
+        starts = ranges(self._offsets[:-1], np.maximum(lengths - criteria.quote_words + 1, 0))
+        quotes = {"quote": window_hashes(hashes, criteria.quote_words)[starts], "item": owners(self._offsets)[starts]}
+        quotes = pd.DataFrame(quotes).drop_duplicates().sort_values("quote")
+        distinct, n_holders = tally(quotes["quote"].to_numpy())
+        self._quotes, self._quote_offsets = pd.Index(distinct), offsets_of(n_holders)
+        self._quote_items = quotes["item"].to_numpy()
+
+        sizes = np.column_stack([self._question_lengths, lengths - self._question_lengths]).ravel()
+        side, n_parts = owners(offsets_of(sizes)), -(-sizes // _PART_WORDS)
+        parts = offsets_of(n_parts)[side] + ranges(np.zeros_like(sizes), sizes) * n_parts[side] // sizes[side]
+        self._item_of_part = owners(offsets_of(n_parts)) // 2
         idf = inverse_frequency(terms["n_holders"].to_numpy(), n_items)
         self._index = Bm25Index(self._vocabulary.get_indexer(hashes), parts, idf, mean_length)
 
@@ -94,11 +106,22 @@ class _Detector:
         known = (self._known_runs.get_indexer(runs) >= 0) & (words.remaining() >= self._criteria.run_words)
         runs, run_offsets = runs[known], offsets_of(known)[words.offsets]
         leaks = [[] for _ in range(len(texts))]
-        for (row, item), score in sorted(self._retrieve(words, hashes).items()):
-            if leak := self._verify(item, runs[run_offsets[row] : run_offsets[row + 1]]):
-                leaks[row].append((self._ids[item], score, *leak))
+        scores, quoted = self._retrieve(words, hashes), self._quoted(words, hashes)
+        for row, item in sorted(scores.keys() | quoted):
+            if leak := self._verify(item, runs[run_offsets[row] : run_offsets[row + 1]], (row, item) in quoted):
+                leaks[row].append((self._ids[item], scores.get((row, item)), *leak))
         return {"leaks": leaks}
 
+    def _quoted(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int]]:
+        """Each text with each item that it quotes."""
+        quotes = self._quotes.get_indexer(window_hashes(hashes, self._criteria.quote_words))
+        found = (quotes >= 0) & (words.remaining() >= self._criteria.quote_words)
+        return {
+            (row, item)
+            for row, quote in set(zip(words.owners()[found].tolist(), quotes[found].tolist()))
+            for item in self._quote_items[self._quote_offsets[quote] : self._quote_offsets[quote + 1]].tolist()
+        }
+
     def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], float]:
         """The best score of each text and item that some passage of the text retrieves."""
         terms = self._vocabulary.get_indexer(hashes)
@@ -116,7 +139,7 @@ class _Detector:
                     best[pair] = max(score, best.get(pair, 0))
         return best
 
-    def _verify(self, item: int, text_runs: np.ndarray) -> tuple[float | None, float | None] | None:
+    def _verify(self, item: int, text_runs: np.ndarray, quoted: bool) -> tuple[float | None, float | None] | None:
         """The overlaps of question and answer, if they make a leak. A side without words has none."""
         criteria, start, end = self._criteria, self._offsets[item], self._offsets[item + 1]
         if not len(text_runs) or end - start < criteria.run_words:
@@ -126,7 +149,8 @@ class _Detector:
         sides = np.split(repeated, [self._question_lengths[item]])
         overlaps = tuple(side.mean() if len(side) else None for side in sides)
         enough = repeated.sum() >= min(criteria.min_words, len(repeated))
-        return overlaps if enough and any((overlap or 0) >= criteria.min_overlap for overlap in overlaps) else None
+        mostly = any((overlap or 0) >= criteria.min_overlap for overlap in overlaps)
+        return overlaps if quoted or (enough and mostly) else None
 
 
 def _detectors(items: DataFrame, criteria: Criteria, index_words: int) -> Iterator[_Detector]:
@@ -135,7 +159,9 @@ def _detectors(items: DataFrame, criteria: Criteria, index_words: int) -> Iterat
     hashed = map_batches(distinct.toDF(*_ITEMS.names), _item_terms, _ITEMS)
     spelled = hashed.selectExpr("item_id", "size(question) AS n_question", "concat(question, answer) AS words")
     spelled = materialize(spelled.where("size(words) > 0"))
-    totals = spelled.agg(F.count("*"), F.sum(F.size("words")), F.sum(F.ceil(F.size("words") / _PART_WORDS)))
+    n_question, n_answer = F.col("n_question"), F.size("words") - F.col("n_question")
+    parts = F.ceil(n_question / _PART_WORDS) + F.ceil(n_answer / _PART_WORDS)
+    totals = spelled.agg(F.count("*"), F.sum(F.size("words")), F.sum(parts))
     n_items, n_words, n_parts = (total or 1 for total in totals.first())
     n_slices = -(-n_words // index_words)
     sliced = spelled.withColumn("slice", F.pmod(F.xxhash64("item_id", "words"), n_slices))
@@ -162,7 +188,8 @@ def find_leaks(
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. Words are compared without case,
     punctuation or white space. The corpus is not shuffled; the tasks get an index of about ``index_words`` at most,
-    and a larger benchmark takes one pass for each such slice, with the same result.
+    and a larger benchmark takes one pass for each such slice, with the same result. The ``score`` is null for a quote
+    of an item that no passage retrieves.
 
     A null or empty text leaks nothing, and a long one is searched whole. Rows do not affect each other, so null and
     repeated ids do not matter. A null question or answer is empty, a repeated item counts once, and an item shorter

@@ -75,6 +75,25 @@ def test_leaks_are_found_however_they_are_dressed_up(spark):
     assert_extras_survive(clean)
 
 
+def test_one_side_alone_and_long_quotes_are_leaks(spark):
+    def words(stem, start, stop):
+        return " ".join(f"{stem}{at}" for at in range(start, stop))
+
+    items = [(0, words("a", 0, 50), words("b", 0, 10)), (1, words("c", 0, 11), words("d", 0, 50))]
+    items += [(2, words("e", 0, 56), "yes"), (3, words("f", 0, 300), None), (4, words("f", 287, 400), None)]
+    cases = [(items[0][2], [0]), (items[1][1], [1]), (words("e", 5, 38), [2]), (words("f", 60, 230), [3])]
+    cases += [(words("f", 287, 300), [3, 4]), ("yes", []), (f"{words('d', 43, 50)} {words('e', 0, 7)}", [])]
+    writer = Writer(11)
+    cases = [(f"{writer.prose(9)} {text} {writer.prose(9)}", numbers) for text, numbers in cases]
+    cases += [(words("f", 0, 12), []), (words("f", 12, 24), [])]
+    docs = spark.createDataFrame([(at, text) for at, (text, _) in enumerate(cases)], DOCS).coalesce(1)
+
+    found = {row.doc_id: row.leaks for row in find_leaks(docs, spark.createDataFrame(items, ITEMS)).collect()}
+
+    assert [[leak.item_id for leak in found[at]] for at in range(len(cases))] == [numbers for _, numbers in cases]
+    assert found[0][0][1:] == pytest.approx((1, 0, 1)) and found[4][0][1:] == (None, 13 / 300, None)
+
+
 def test_items_are_split_before_their_last_sentence(spark):
     benchmark = spark.createDataFrame([(1, "A. Who? Me. "), (2, "One only."), (3, None)], "item_id long, text string")
     assert rows_of(split_items(benchmark)) == Counter([(1, "A. Who? ", "Me. "), (2, "One only.", ""), (3, None, None)])
