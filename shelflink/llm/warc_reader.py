@@ -115,7 +115,8 @@ def _read_records(batches: Batches) -> Iterator[Columns]:
     for entry in _rows(batches):
         for row in _walk(*entry):
             rows.append(row)
-            n_bytes += ROW_BYTES + len(row[_RECORDS.get_field_index("payload")])
+            *_, fields, payload, _ = row
+            n_bytes += ROW_BYTES + len(payload) + sum(len(name) + len(value) for name, value in fields)
             if n_bytes >= _BATCH_BYTES:
                 yield dict(zip(_RECORDS.names, zip(*rows)))
                 rows, n_bytes = [], 0

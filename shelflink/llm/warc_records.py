@@ -15,9 +15,9 @@ PLAIN_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _READ_BYTES = 1 << 13
-_MAX_HEADER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,13 +44,17 @@ def payload_digest(payload: bytes) -> str:
 
 
 def _parse_header(read: Read, offset: int) -> tuple[dict[str, str], int, int] | None:
-    """The fields of the header at ``offset``, and where its block starts and ends."""
+    """The fields of the header at ``offset``, however long it is, and where its block starts and ends."""
     head = read(offset, _READ_BYTES)
     if not _VERSION_LINE.match(head):
         return None
-    header, found, _ = (head if _BLANK_LINE in head else read(offset, _MAX_HEADER_BYTES)).partition(_BLANK_LINE)
+    while _BLANK_LINE not in head:
+        if not (more := read(offset + len(head), len(head))):
+            return None
+        head += more
+    header = head.partition(_BLANK_LINE)[0]
     lines = (line.partition(":") for line in _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:])
-    fields = {name.strip().lower(): value.strip() for name, _, value in lines} if found else {}
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
     start = offset + len(header) + len(_BLANK_LINE)
@@ -77,13 +81,18 @@ def successor(read: Read, offset: int, compressed: bool) -> int | None:
     if not compressed:
         header = _parse_header(read, offset)
         return header[2] + len(_BLANK_LINE) if header and read(header[2], len(_BLANK_LINE)) == _BLANK_LINE else None
-    head, size = b"", 0
+    head, size, in_header = bytearray(), 0, True
     try:
         for content, end in _inflate(read, offset):
-            head, size = head + content[: max(0, _MAX_HEADER_BYTES - size)], size + len(content)
+            if in_header:
+                head += content
+                if len(head) >= _VERSION_BYTES and not _VERSION_LINE.match(head):
+                    return None
+                in_header = head.find(_BLANK_LINE, max(0, size - len(_BLANK_LINE))) < 0
+            size += len(content)
     except zlib.error:
         return None
-    header = _parse_header(_reader_of(head), 0)
+    header = _parse_header(_reader_of(bytes(head)), 0)
     return end if header and header[2] + len(_BLANK_LINE) == size else None
 
 
