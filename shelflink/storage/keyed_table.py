@@ -3,10 +3,8 @@
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,20 +13,16 @@ from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, materialize
 from shelflink.storage.versions import current_version, new_version
 
-_REMOVED = "_removed"
 _CONTENTS = "_CONTENTS.json"
 
-# For each partition, the folders that make it up: its rows, and then the changes to them in order.
-_Layers = dict[str, list[str]]
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows are dealt into ``n_partitions`` by the hash of ``partition_by``, which is the key or a part of it.
 
-    Each version under ``root`` adds a layer to the partitions that it changes, and a lookup reads only the partitions
-    that it can match in. A partition with ``max_changes`` layers of changes is written anew, by itself. Keys must not
-    be null, only one job may write at a time, and the partitioning of a table must never change.
+    Each version under ``root`` holds the partitions that it changes, whole, and notes where the others are. A lookup
+    reads only the partitions that it can match in. Keys must not be null, only one job may write at a time, and the
+    partitioning of a table must never change.
 
     A stream passes its ``batch_id`` to a write, so that a batch replayed after a restart counts only once.
     """
@@ -39,23 +33,21 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     n_partitions: int = 32
-    max_changes: int = 16
 
     def exists(self) -> bool:
         return current_version(self.spark, self.root) is not None
 
     def read(self) -> DataFrame:
         """The table as of its last finished write. Later writes do not affect the returned DataFrame."""
-        return self._read(self._contents()["layers"].values())
+        return self._read(self._folders().values())
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key, or ``on`` columns that include ``partition_by``.
 
         ``rows`` is read twice, so it should be cheap to compute.
         """
-        on, layers = on or self.key, self._contents()["layers"]
-        touched = {row[0] for row in rows.select(self._partition()).distinct().collect()} if layers else set()
-        stored = self._read(folders for partition, folders in layers.items() if partition in touched)
+        on, folders = on or self.key, self._folders()
+        stored = self._read(folders[partition] for partition in self._touched(rows, folders))
         return lookup_join(stored, rows.select(*on).distinct(), on, "left_semi")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -64,17 +56,14 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys of ``remove`` that are not among them."""
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        layers = self._contents()["layers"]
-        due = [partition for partition, folders in layers.items() if len(folders) > self.max_changes]
-        if due:
-            changes, is_due = materialize(changes), self._partition().isin(due)
-            merged = self._apply(self._read([layers.pop(partition) for partition in due]), [changes.where(is_due)])
-            changes = changes.where(~is_due).unionByName(merged, allowMissingColumns=True)
-        self._commit(changes, layers, batch_id)
+        if folders := self._folders():
+            rows = materialize(rows.dropDuplicates(list(self.key)))
+            keys = rows.select(*self.key)
+            if remove is not None:
+                keys = keys.unionByName(materialize(remove.select(*self.key)))
+            stored = self._read([folders.pop(partition) for partition in self._touched(keys, folders)])
+            rows = stored.join(keys, list(self.key), "left_anti").unionByName(rows, allowMissingColumns=True)
+        self._commit(rows, folders, batch_id)
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -89,11 +78,23 @@ class KeyedTable:
     def _partition(self) -> Column:
         return F.pmod(F.xxhash64(*(self.partition_by or self.key)), self.n_partitions).cast("string")
 
+    def _touched(self, rows: DataFrame, folders: dict[str, str]) -> set[str]:
+        """The stored partitions that ``rows`` fall in."""
+        found = rows.select(self._partition()).distinct().collect() if folders else []
+        return {row[0] for row in found} & folders.keys()
+
+    def _folders(self) -> dict[str, str]:
+        """The folder of each partition that has rows."""
+        contents = self._contents()
+        if "layers" in contents:
+            raise ValueError(f"{self.root} is stored as layers of changes, which are no longer read; build it anew")
+        return contents.get("partitions", {})
+
     def _contents(self) -> dict:
         current = current_version(self.spark, self.root)
-        return json.loads(SharedPath(self.spark, f"{current}/{_CONTENTS}").read_bytes()) if current else {"layers": {}}
+        return json.loads(SharedPath(self.spark, f"{current}/{_CONTENTS}").read_bytes()) if current else {}
 
-    def _commit(self, rows: DataFrame, layers: _Layers, batch_id: int | None) -> None:
+    def _commit(self, rows: DataFrame, folders: dict[str, str], batch_id: int | None) -> None:
         if batch_id is not None and batch_id == self._contents().get("batch_id"):
             return
         with new_version(self.spark, self.root) as folder:
@@ -101,23 +102,10 @@ class KeyedTable:
             dealt = rows.withColumn("_part", self._partition()).hint("rebalance", "_part")
             dealt.write.partitionBy("_part").parquet(f"{folder}/rows")
             for name in SharedPath(self.spark, f"{folder}/rows").children("_part=*"):
-                layers.setdefault(name.removeprefix("_part="), []).append(f"{folder.rpartition('/')[2]}/rows/{name}")
-            contents = json.dumps({"batch_id": batch_id, "layers": layers})
+                folders[name.removeprefix("_part=")] = f"{folder.rpartition('/')[2]}/rows/{name}"
+            contents = json.dumps({"batch_id": batch_id, "partitions": folders})
             SharedPath(self.spark, f"{folder}/{_CONTENTS}").write_bytes(contents.encode())
 
-    def _read(self, partitions: Iterable[list[str]]) -> DataFrame:
-        empty = empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(empty.withColumn(_REMOVED, F.lit(False)).schema)
-        levels = ([f"{self.root}/{folder}" for folder in level if folder] for level in zip_longest(*partitions))
-        layers = [reader.parquet(*folders) for folders in levels]
-        return self._apply(layers[0].where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED), layers[1:]) if layers else empty
-
-    def _apply(self, rows: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return rows
-        numbered = (part.withColumn("_version", F.lit(number)) for number, part in enumerate(changes))
-        log = reduce(lambda earlier, later: earlier.unionByName(later), numbered)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), _REMOVED)
-        latest = log.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = rows.join(log.select(*self.key), list(self.key), "left_anti")
-        return latest.where(~F.col(_REMOVED)).select(*rows.columns).unionByName(untouched)
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)

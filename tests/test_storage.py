@@ -73,14 +73,23 @@ def test_run_once_refuses_other_inputs(spark, tmp_path):
 
 
 def test_upserts_and_removals_add_up_across_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=2, max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=2)
     assert table.read().isEmpty()
     expected = {}
     for changes, removed in [({"a": 1, "b": 1}, ""), ({"c": 2}, "a"), ({"a": 3}, "ab"), ({"c": 4}, "z"), ({}, "c")]:
         table.upsert(counts(spark, **changes), remove=counts(spark, **dict.fromkeys(removed)))
         expected = {key: n for key, n in expected.items() if key not in removed} | changes
         assert_rows(table.read(), expected.items())
-        assert len(table.read().inputFiles()) <= 2 * 2
+        assert len(table.read().inputFiles()) <= 2
+
+
+def test_the_current_files_hold_the_rows_and_nothing_else(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=2)
+    table.replace(counts(spark, a=1, b=1, c=1))
+    earlier = table.read()
+    table.upsert(counts(spark, a=2).union(counts(spark, a=2)), remove=counts(spark, b=1))
+    assert_rows(spark.read.parquet(*table.read().inputFiles()), [("a", 2), ("c", 1)])
+    assert_rows(earlier, [("a", 1), ("b", 1), ("c", 1)])
 
 
 def test_a_small_batch_reads_and_writes_only_its_partition(spark, tmp_path):
@@ -88,7 +97,7 @@ def test_a_small_batch_reads_and_writes_only_its_partition(spark, tmp_path):
         return rows.groupBy("month", "key").agg(F.sum("n").alias("n"))
 
     rows = spark.range(1200).selectExpr("id % 12 AS month", "id AS key", "1L AS n")
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["month", "key"], ["month"], max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["month", "key"], ["month"])
     table.replace(rows)
     batch = rows.where("key IN (5, 17)")
 
