@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelflink.llm.arrays import offsets_of, stretches
+from shelflink.llm.arrays import offsets_of, run_offsets, stretches
 from shelflink.llm.texts import Texts
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,6 +57,18 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[Batches], Iterator[Col
     return rows.groupBy(key).applyInArrow(run, from_arrow_schema(schema))
 
 
+def map_task_groups(
+    rows: DataFrame, key: str, work: Callable[[Iterator[Batches]], Iterator[Columns]], schema: pa.Schema
+) -> DataFrame:
+    """Like ``map_groups`` for an integer key, but ``work`` gets all groups of a task, and so can batch its output."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        pieces = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch[key].to_numpy())))
+        return work(group for _, group in groupby(pieces, lambda piece: piece[key][0].as_py()))
+
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names. The struct is computed once."""
     holder = names[0]

@@ -3,21 +3,18 @@
 A Spark row costs more bytes and far more time than such a record, and there is a record for every few words.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import count, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
-from shelflink.llm.arrays import mix, regroup, run_offsets
-from shelflink.llm.frames import Batches, Columns, map_groups
+from shelflink.llm.arrays import regroup, run_offsets
+from shelflink.llm.frames import Batches, Columns
 
-_RELAY_BYTES = 32 << 20
+_BATCH_BYTES = 16 << 20
 
 
 def records_of(dtype: np.dtype, size: int, **fields: object) -> np.ndarray:
@@ -28,61 +25,35 @@ def records_of(dtype: np.dtype, size: int, **fields: object) -> np.ndarray:
     return records
 
 
-@dataclass(frozen=True)
-class Post:
-    """Carries records from the group in their field ``source`` to that in ``target``, of which there are ``n_targets``.
+def _contents(rows: pa.RecordBatch | pa.Table) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, rows["parcel"].to_pylist())
+
 
-    A sender that wrote to millions of targets would have one record for each parcel. It therefore writes to at most
-    ``max_fan_out`` addresses, and further shuffles sort the parcels of many senders more finely. Where a record goes
-    depends only on the record, so a task that is run again sends it the same way.
-    """
+@dataclass(frozen=True)
+class Parcels:
+    """Rows that each hold records with the same value in their field ``target``, for Spark to group by that column."""
 
     dtype: np.dtype
-    source: str
     target: str
-    n_targets: int
-    max_fan_out: int
 
     @property
     def schema(self) -> pa.Schema:
         return pa.schema({self.target: pa.int64(), "parcel": pa.binary()})
 
-    @property
-    def _n_hops(self) -> int:
-        return next(n_hops for n_hops in count(1) if self.max_fan_out**n_hops >= self.n_targets)
-
-    def _addresses(self, records: np.ndarray, hop: int) -> np.ndarray:
-        """With each hop, an address says more about the target and less about the source."""
-        if hop == self._n_hops:
-            return records[self.target].astype(np.int64)
-        fan_out = math.ceil(self.n_targets ** (1 / self._n_hops))
-        n_areas, n_lanes = fan_out**hop, fan_out ** (self._n_hops - hop)
-        return (mix(records[self.target]) % n_areas * n_lanes + mix(records[self.source]) % n_lanes).astype(np.int64)
-
-    def pack(self, records: np.ndarray, hop: int = 1) -> Columns:
-        """The rows of ``schema`` that carry the records on their way."""
-        addresses = self._addresses(records, hop)
-        order = np.argsort(addresses, kind="stable")
-        records, offsets = records.take(order), run_offsets(addresses[order])
+    def pack(self, senders: Iterable[Iterable[np.ndarray]]) -> Iterator[Columns]:
+        """The records of all senders as rows of ``schema``, one for each target and batch."""
         compressor = zstandard.ZstdCompressor(level=1)
-        parcels = [compressor.compress(records[start:end].tobytes()) for start, end in pairwise(offsets)]
-        return {self.target: addresses[order[offsets[:-1]]], "parcel": parcels}
-
-    def deliver(self, packed: DataFrame) -> DataFrame:
-        """The packed records in parcels whose column ``target`` is where they belong, ready to be grouped by it."""
-        for hop in range(2, self._n_hops + 1):
-            packed = map_groups(packed, self.target, partial(self._relay, hop), self.schema)
-        return packed
-
-    def _relay(self, hop: int, batches: Batches) -> Iterator[Columns]:
-        return (self.pack(records, hop) for records in self.stream(batches, _RELAY_BYTES // self.dtype.itemsize))
+        for records in regroup(chain.from_iterable(senders), _BATCH_BYTES // self.dtype.itemsize):
+            records = records.take(np.argsort(records[self.target], kind="stable"))
+            offsets = run_offsets(records[self.target])
+            parcels = [compressor.compress(records[start:end].tobytes()) for start, end in pairwise(offsets)]
+            yield {self.target: records[self.target][offsets[:-1]].astype(np.int64), "parcel": parcels}
 
     def unpack(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """The records of all parcels in the rows."""
-        contents = map(zstandard.ZstdDecompressor().decompress, rows["parcel"].to_pylist())
-        return np.frombuffer(b"".join(contents), self.dtype)
+        return np.frombuffer(b"".join(_contents(rows)), self.dtype)
 
     def stream(self, batches: Batches, size: int) -> Iterator[np.ndarray]:
         """The records of a stream of parcels, a little over ``size`` at a time."""
-        handfuls = (batch[start : start + 32] for batch in batches for start in range(0, batch.num_rows, 32))
-        return regroup(map(self.unpack, handfuls), size)
+        contents = (np.frombuffer(content, np.uint8) for batch in batches for content in _contents(batch))
+        return (joined.view(self.dtype) for joined in regroup(contents, size * self.dtype.itemsize))

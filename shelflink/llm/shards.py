@@ -7,7 +7,7 @@ are thus identified by where they lie, whatever their ids, and texts only ever t
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +104,13 @@ class Shards:
 
     def map(self, work: Callable[[Shard], Iterator[Columns]], schema: pa.Schema) -> DataFrame:
         """The rows that ``work`` makes of each shard."""
+        return self.map_tasks(lambda shards: chain.from_iterable(map(work, shards)), schema)
+
+    def map_tasks(self, work: Callable[[Iterator[Shard]], Iterator[Columns]], schema: pa.Schema) -> DataFrame:
+        """The rows that ``work`` makes of the shards of each task."""
 
         def run(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    yield from work(_unpack(batch, row))
+            return work(_unpack(batch, row) for batch in batches for row in range(batch.num_rows))
 
         return map_batches(self._table, run, schema)
 

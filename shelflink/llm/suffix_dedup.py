@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from shelflink.llm import arrays
 from shelflink.llm.cuts import Cuts, Spans
-from shelflink.llm.frames import Batches, Columns, bucket_count, freeing_shuffles, map_groups
-from shelflink.llm.parcels import Post, records_of
+from shelflink.llm.frames import Batches, Columns, bucket_count, freeing_shuffles, map_task_groups
+from shelflink.llm.parcels import Parcels, records_of
 from shelflink.llm.shard_windows import Section, Windows, substring_hashes
 from shelflink.llm.shards import Shard, Shards
 from shelflink.storage.scratch import materialize
@@ -76,27 +76,38 @@ def _merge(held: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _CrossShardMerge:
-    """The steps that shards and buckets run in turn, and the post between them."""
+    """The steps that shards and buckets run in turn, and the parcels between them."""
 
-    def __init__(self, windows: Windows, crowd: int, n_shards: int, n_buckets: int, max_fan_out: int):
+    def __init__(self, windows: Windows, crowd: int, n_buckets: int):
         self._windows, self._crowd, self._n_buckets = windows, crowd, n_buckets
         # The key of a segment is the tag of its anchor, its padded bytes, and its number of windows.
         segment = _entry_type(_TAG_BYTES + windows.segment_bytes + 1)
-        self.anchors, self.segments = (Post(t, "shard", "bucket", n_buckets, max_fan_out) for t in (_ANCHOR, segment))
-        self.shared, self.beaten = (Post(t, "bucket", "shard", n_shards, max_fan_out) for t in (_ANCHOR, _BEATEN))
+        self.anchors, self.segments = Parcels(_ANCHOR, "bucket"), Parcels(segment, "bucket")
+        self.shared, self.beaten = Parcels(_ANCHOR, "shard"), Parcels(_BEATEN, "shard")
+
+    def announce(self, shards: Iterator[Shard]) -> Iterator[Columns]:
+        return self.anchors.pack(map(self._announce, shards))
+
+    def count(self, buckets: Iterator[Batches]) -> Iterator[Columns]:
+        return self.shared.pack(map(self._count, buckets))
+
+    def offer(self, shard: Shard, answers: pa.Table) -> Iterator[Columns]:
+        return self.segments.pack([self._offer(shard, answers)])
+
+    def merge(self, buckets: Iterator[Batches]) -> Iterator[Columns]:
+        return self.beaten.pack(map(self._verdicts, buckets))
 
     def _routes(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket in the high 32 bits, and the tag in the low ones."""
         return arrays.mix(hashes) % np.uint64(self._n_buckets << 32)
 
-    def announce(self, shard: Shard) -> Iterator[Columns]:
+    def _announce(self, shard: Shard) -> Iterator[np.ndarray]:
         """Send the anchor of every segment to its bucket."""
         for section, distances in self._windows.linked_sections(shard):
             routes = np.sort(self._routes(self._windows.segments(section, distances)[2]))
-            anchors = records_of(_ANCHOR, len(routes), tag=routes, bucket=routes >> 32, shard=shard.number)
-            yield self.anchors.pack(anchors)
+            yield records_of(_ANCHOR, len(routes), tag=routes, bucket=routes >> 32, shard=shard.number)
 
-    def count(self, batches: Batches) -> Iterator[Columns]:
+    def _count(self, batches: Batches) -> Iterator[np.ndarray]:
         """Send back the anchors that occur more than once. Crowded ones are answered at once and not held."""
         held, crowded_tags = np.empty(0, _ANCHOR), np.empty(0, np.uint32)
         for arrived in self.anchors.stream(batches, _NOTES_AT_ONCE):
@@ -105,12 +116,12 @@ class _CrossShardMerge:
             tags, counts = arrays.tally(held["tag"])
             crowded_tags = np.union1d(crowded_tags, tags[counts > self._crowd])
             held["crowded"] = np.repeat(arrays.locate(crowded_tags, tags)[1], counts)
-            yield self.shared.pack(held.compress(held["crowded"]))
+            yield held.compress(held["crowded"])
             held = held.compress(~held["crowded"])
         counts = np.diff(arrays.run_offsets(held["tag"]))
-        yield self.shared.pack(held.compress(np.repeat(counts > 1, counts)))
+        yield held.compress(np.repeat(counts > 1, counts))
 
-    def offer(self, shard: Shard, answers: pa.Table) -> Iterator[Columns]:
+    def _offer(self, shard: Shard, answers: pa.Table) -> Iterator[np.ndarray]:
         """Send the segments of shared anchors to be merged."""
         shared = self.shared.unpack(answers)
         answered = shared["bucket"].astype(np.uint64) << 32 | shared["tag"]
@@ -127,10 +138,10 @@ class _CrossShardMerge:
 
     def _send(
         self, shard: Shard, section: Section, starts: np.ndarray, n_windows: np.ndarray, routes: np.ndarray
-    ) -> Columns:
+    ) -> np.ndarray:
         tags = routes.astype(np.uint32).view(np.uint8).reshape(-1, _TAG_BYTES)
         keys = np.hstack([tags, self._windows.spell(section, starts, n_windows), n_windows.astype(np.uint8)[:, None]])
-        segments = records_of(
+        return records_of(
             self.segments.dtype,
             len(starts),
             key=_as_keys(keys),
@@ -140,12 +151,10 @@ class _CrossShardMerge:
             bucket=routes >> 32,
             shard=shard.number,
         )
-        return self.segments.pack(segments)
 
-    def merge(self, batches: Batches) -> Iterator[Columns]:
+    def _verdicts(self, batches: Batches) -> Iterator[np.ndarray]:
         """Tell the shards which of the windows that they sent to one bucket are beaten."""
-        places = (entries[list(_BEATEN.names)].astype(_BEATEN) for entries in self._losers(batches))
-        return map(self.beaten.pack, arrays.regroup(places, _NOTES_AT_ONCE))
+        return (entries[list(_BEATEN.names)].astype(_BEATEN) for entries in self._losers(batches))
 
     def _losers(self, batches: Batches) -> Iterator[np.ndarray]:
         """Merge whole segments, which settles the inside of long repeats, and then the windows of those that remain."""
@@ -189,13 +198,11 @@ class _CrossShardMerge:
         return edges[0::2], edges[1::2] + self._windows.length - 1
 
 
-def repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 20, crowd: int = 2048, max_fan_out: int = 1024
-) -> Cuts:
+def repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 20, crowd: int = 2048) -> Cuts:
     """Find each byte that is covered by ``min_bytes`` bytes which also start in a document with a smaller ``doc_id``.
 
     Strings are judged on the input and never cross documents. The other arguments do not affect the result: ``crowd``
-    is the number of segments beyond which an anchor is spread over all buckets, and ``max_fan_out`` is as in ``Post``.
+    is the number of segments beyond which an anchor is spread over all buckets.
 
     Null, empty and short texts lose nothing; a text longer than a shard is searched in overlapping sections. Rows
     with one ``doc_id`` do not count against each other, so repeated rows get the same result. A row with a null
@@ -204,11 +211,11 @@ def repeated_bytes(
     spark, windows = docs.sparkSession, Windows(min_bytes, shard_bytes)
     shards = Shards(docs, shard_bytes, windows.link)
     n_buckets = bucket_count(spark, shards.n_bytes, _BUCKET_BYTES)
-    steps = _CrossShardMerge(windows, crowd, len(shards), n_buckets, max_fan_out)
+    steps = _CrossShardMerge(windows, crowd, n_buckets)
 
-    anchors = steps.anchors.deliver(shards.map(steps.announce, steps.anchors.schema))
+    anchors = shards.map_tasks(steps.announce, steps.anchors.schema)
     with freeing_shuffles(spark):
-        shared = materialize(steps.shared.deliver(map_groups(anchors, "bucket", steps.count, steps.shared.schema)))
-    segments = steps.segments.deliver(shards.map_with(shared, steps.offer, steps.segments.schema))
-    beaten = steps.beaten.deliver(map_groups(segments, "bucket", steps.merge, steps.beaten.schema))
+        shared = materialize(map_task_groups(anchors, "bucket", steps.count, steps.shared.schema))
+    segments = shards.map_with(shared, steps.offer, steps.segments.schema)
+    beaten = map_task_groups(segments, "bucket", steps.merge, steps.beaten.schema)
     return Cuts(shards, beaten, steps.spans)

@@ -56,15 +56,24 @@ def corpus():
     return [*zip(ids, texts), *ODD_ROWS, (-9, passage[:120]), (None, passage), (-9, passage[:120]), (2**62, texts[0])]
 
 
-@pytest.mark.parametrize(
-    "length, shard_bytes, crowd, max_fan_out", [(50, 1 << 20, 2048, 1024), (50, 900, 3, 4), (9, 3000, 8, 1024)]
-)
-def test_cuts_match_a_dictionary_of_all_windows(spark, length, shard_bytes, crowd, max_fan_out):
+@pytest.mark.parametrize("length, shard_bytes, crowd", [(50, 1 << 20, 2048), (50, 900, 3), (9, 3000, 8)])
+def test_cuts_match_a_dictionary_of_all_windows(spark, length, shard_bytes, crowd):
     rows = corpus()
-    cuts = repeated_bytes(spark.createDataFrame(rows, DOCS), length, shard_bytes, crowd, max_fan_out)
+    cuts = repeated_bytes(spark.createDataFrame(rows, DOCS), length, shard_bytes, crowd)
     assert found(cuts) == Counter(by_hand(rows, length))
 
 
+def test_many_shards_take_no_more_shuffles_than_few(spark):
+    def n_shuffles(cuts):
+        return cuts.answers._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    writer = Writer(3)
+    rows = list(enumerate([writer.words(15) for _ in range(1030)] + [writer.words(15)] * 3))
+    few, many = (repeated_bytes(spark.createDataFrame(part, DOCS), shard_bytes=400) for part in (rows[-9:], rows))
+    assert len(many.shards) == len(rows) and n_shuffles(many) == n_shuffles(few) > 0
+    assert found(many) == Counter(by_hand(rows, 50))
+
+
 def test_applied_cuts_leave_whole_characters_and_drop_emptied_documents(spark):
     shared = Writer(2).words(20)
     rows = [(1, f"é{shared}é"), (2, f"Start ĩ{shared}è end"), (3, f"{shared}\n")]
