@@ -76,6 +76,26 @@ def with_fields(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
     return packed.withColumns({name: F.col(holder)[name] for name in names})
 
 
+def _named(rows: DataFrame, name: str) -> Column:
+    return rows[f"`{name.replace('`', '``')}`"]
+
+
+def packed_row(rows: DataFrame) -> Column:
+    """All columns as one struct named ``row``, where their names cannot clash with those that an operator works with."""
+    return F.struct(*(_named(rows, name).alias(f"_{at}") for at, name in enumerate(rows.columns))).alias("row")
+
+
+def unpacked_rows(rows: DataFrame, names: list[str], added: Mapping[str, Column]) -> DataFrame:
+    """The columns of a ``packed_row`` under their ``names`` again, and then ``added`` in place of any namesakes."""
+    own = (F.col("row")[f"_{at}"].alias(name) for at, name in enumerate(names) if name.lower() not in added)
+    return rows.select(*own, *(column.alias(name) for name, column in added.items()))
+
+
+def draw(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows by a hash. A filter leaves about twice as many before any is sorted."""
+    return rows.where(F.pmod(lot, rows.count() + 1) < 2 * size).orderBy(lot).limit(size)
+
+
 def text_function(compute: Callable[[Texts], Columns], schema: pa.Schema, chunk_bytes: int = 1 << 20) -> Column:
     """A struct that depends on each row's ``text`` alone. No other column leaves the JVM, and nothing is shuffled."""
 

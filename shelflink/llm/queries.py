@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from shelflink.llm.chats import format_chats
 from shelflink.llm.decontamination import find_leaks, split_items
 from shelflink.llm.lm_scoring import score_documents
+from shelflink.llm.manifest import build_manifest, leaf_digest
 from shelflink.llm.near_dedup import near_duplicate_classes
 from shelflink.llm.pieces import PieceModel, encode_documents
 from shelflink.llm.quality_classifier import fit_quality_classifier, with_evidence
 from shelflink.llm.quality_rules import fit_quality_rules, with_rule_statistics
 from shelflink.llm.sentence_spans import repeated_sentences
+from shelflink.llm.spelling import group_spellings, word_occurrences
 from shelflink.llm.suffix_dedup import repeated_bytes
 from shelflink.llm.tables import read_table
+from shelflink.llm.toxicity import fit_toxicity
 from shelflink.llm.warc_reader import list_captures, read_warc
 from shelflink.llm.warc_writer import write_warc
 from shelflink.storage.scratch import materialize, scratch_path
@@ -89,3 +92,22 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a scorer trained on nothing but the votes of heuristics."""
     evidence = materialize(with_evidence(_documents(spark, data_dir)).select("doc_id", "votes", "features"))
     return fit_quality_classifier(evidence).score(evidence).select("doc_id", "quality_score", "kept", "weak_label")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of the documents: each one's digest, that of its source and of all, and its proof."""
+    docs = read_table(spark, data_dir, "documents")
+    return build_manifest(docs.select("doc_id", "source", leaf_digest().alias("leaf")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longer words of the corpus, each with the far more frequent spelling that it is one edit away from."""
+    return group_spellings(word_occurrences(_documents(spark, data_dir)))
+
+
+def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """How likely each document is to be toxic, and why, by the labels of three quarters of the corpus."""
+    docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "terms", "neighbors")

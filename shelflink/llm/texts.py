@@ -68,12 +68,14 @@ class Texts:
         """With A to Z in lower case, and all other characters as they are."""
         return Texts(self.data | (between(self.data, "A", "Z") * np.uint8(0x20)), self.offsets)
 
-    def words(self, inside: np.ndarray | None = None) -> "Words":
-        """The longest runs of bytes that are ``inside`` a word, by default all but white space."""
+    def words(self, inside: np.ndarray | None = None, breaks: np.ndarray | None = None) -> "Words":
+        """The longest runs of bytes that are ``inside`` a word, by default all but white space, cut at ``breaks``."""
         inside = ~is_space(self.data) if inside is None else inside
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
+        if breaks is not None:
+            joined[breaks] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         spelled = Texts(self.data[inside], offsets_of(ends - starts))
         return Words(spelled, starts, ends, np.searchsorted(starts, self.offsets))
