@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 
+_POINTS_AT_ONCE = 128
 
-def _expected_depth(n_points: int) -> float:
+
+def expected_depth(n_points: int) -> float:
     """The mean number of splits that it takes to isolate one of so many points."""
     return 2 * sum(1 / k for k in range(2, n_points + 1))
 
@@ -14,47 +16,62 @@ class IsolationForest:
     """``n_trees`` trees, each grown on ``tree_rows`` rows of the matrix ``points``.
 
     A split picks a feature in proportion to its extent among the node's points, as in Guha et al., "Robust Random
-    Cut Forest" (2016). The features must be on one scale; a rare but slight deviation then counts for little.
+    Cut Forest" (2016). The features must be on one scale; a rare but slight deviation then counts for little. A point
+    outside a node's box would have widened it, and been split off with a chance in proportion to the added width.
+    Path lengths allow for that, so they also find a kind of anomaly that is too rare to be in any tree.
 
     A tree is a complete binary tree in heap order, so all points descend all trees together. Where a branch ends
-    early, its remaining splits send everything to the left.
+    early, its remaining splits send everything to the left and take no ``steps``.
     """
 
     def __init__(self, points: np.ndarray, n_trees: int = 100, tree_rows: int = 256, seed: int = 0):
         tree_rows = min(tree_rows, len(points))
-        self._height = math.ceil(math.log2(max(tree_rows, 2)))
-        self._typical_depth = _expected_depth(tree_rows)
-        shape = (n_trees, 1 << self._height)
-        self._features, self._cuts, self._depths = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
+        self.height = math.ceil(math.log2(max(tree_rows, 2)))
+        self.typical_depth = expected_depth(tree_rows + 1)
+        shape = (n_trees, 2 << self.height)
+        self.features, self.cuts, self.steps = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
+        self.lows, self.highs = np.zeros((2, points.shape[1], *shape))
         random = np.random.default_rng(seed)
-        for tree in range(n_trees):
-            self._grow(tree, 1, points[random.permutation(len(points))[:tree_rows]], random)
+        for tree in range(n_trees if tree_rows else 0):
+            self._grow(tree, 1, points[random.choice(len(points), tree_rows, replace=False)], random)
+        self._widths = (self.highs - self.lows).sum(axis=0)
 
     def _grow(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
-        depth = node.bit_length() - 1
-        low, high = points.min(axis=0, initial=np.inf), points.max(axis=0, initial=-np.inf)
-        extents = np.maximum(high - low, 0)
-        if depth == self._height or not extents.any():
-            leaf = (node << self._height - depth) - (1 << self._height)
-            self._depths[tree, leaf] = depth + _expected_depth(len(points))
+        low, high = self.lows[:, tree, node], self.highs[:, tree, node] = points.min(axis=0), points.max(axis=0)
+        extents = high - low
+        if node >> self.height or not extents.any():
+            self.steps[tree, node] = expected_depth(len(points) + 1)
             return
         feature = random.choice(len(extents), p=extents / extents.sum())
         cut = random.uniform(low[feature], high[feature])
-        self._features[tree, node], self._cuts[tree, node] = feature, cut
+        self.features[tree, node], self.cuts[tree, node], self.steps[tree, node] = feature, cut, 1
         right = points[:, feature] > cut
-        self._grow(tree, 2 * node, points[~right], random)
-        self._grow(tree, 2 * node + 1, points[right], random)
+        for child, side in ((2 * node, points[~right]), (2 * node + 1, points[right])):
+            if len(side):
+                self._grow(tree, child, side, random)
+
+    def _descend(self, points: np.ndarray) -> np.ndarray:
+        origins, rows = np.arange(len(self.cuts)) * self.cuts.shape[1], np.arange(len(points))[:, None]
+        nodes = np.ones((len(points), len(origins)), np.int64)
+        lengths, arriving = np.zeros(nodes.shape), np.ones(nodes.shape)
+        for _ in range(self.height + 1):
+            at, added = origins + nodes, np.zeros(nodes.shape)
+            for values, lows, highs in zip(points.T[:, :, None], self.lows, self.highs):
+                added += np.maximum(np.maximum(lows.take(at) - values, values - highs.take(at)), 0)
+            steps = self.steps.take(at)
+            split_off = (steps > 0) * added / np.maximum(added + self._widths.take(at), np.finfo(float).tiny)
+            lengths += arriving * (split_off + (1 - split_off) * steps)
+            arriving *= 1 - split_off
+            nodes = 2 * nodes + (points[rows, self.features.take(at)] > self.cuts.take(at))
+        return lengths.mean(axis=1)
 
     def path_lengths(self, points: np.ndarray) -> np.ndarray:
-        """The mean number of splits that isolate each row."""
-        trees, rows = np.arange(len(self._cuts)), np.arange(len(points))[:, None]
-        nodes = np.ones((len(points), len(trees)), np.int64)
-        for _ in range(self._height):
-            nodes = 2 * nodes + (points[rows, self._features[trees, nodes]] > self._cuts[trees, nodes])
-        return self._depths[trees, nodes - (1 << self._height)].mean(axis=1)
+        """The mean number of splits that would isolate each row, had it been among the rows of every tree."""
+        parts = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
+        return np.concatenate([self._descend(part) for part in parts])
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """From about 0.5 or less for ordinary rows up to 1; always 0.5 if there were not two rows to learn from."""
-        if not self._typical_depth:
+        """From about 0.5 or less for ordinary rows up to 1; always 0.5 if there were no rows to learn from."""
+        if not self.typical_depth:
             return np.full(len(points), 0.5)
-        return 2 ** (-self.path_lengths(points) / self._typical_depth)
+        return 2 ** (-self.path_lengths(points) / self.typical_depth)

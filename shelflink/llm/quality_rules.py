@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelflink.llm.frames import Columns, batch_of, text_function, with_fields
+from shelflink.llm.frames import Columns, batch_of, draw, packed_row, text_function, unpacked_rows, with_fields
 from shelflink.llm.isolation_forest import IsolationForest
 from shelflink.llm.text_statistics import STATISTICS, text_statistics
 from shelflink.operators.joins import lookup_join
@@ -19,16 +19,15 @@ from shelflink.storage.scratch import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A count, what it is divided by, and the range of that ratio in ordinary prose. The forest sees how far a ratio lies
-# outside its range; it would otherwise isolate harmless rarities, such as a few digits, as readily as junk.
-_ORDINARY_RATIOS = [
-    ("word_chars", "n_words", 3, 10),
-    ("n_symbols", "n_words", 0, 0.1),
-    ("n_marks", "n_words", 0, 0.4),
-    ("n_echo_words", "n_words", 0, 0.1),
-    ("n_dup_lines", "n_lines", 0, 0.5),
-    ("n_capitals", "word_chars", 0, 0.3),
-    ("n_digits", "word_chars", 0, 0.3),
+# What the forest sees: each of these counts divided by the other.
+RATIOS = [
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_marks", "n_words"),
+    ("n_echo_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
+    ("n_capitals", "word_chars"),
+    ("n_digits", "word_chars"),
 ]
 # Scores are rounded to this many digits, which bounds the histogram that the threshold is chosen from.
 _SCORE_DIGITS = 4
@@ -42,10 +41,22 @@ def _fails_base(counts: Counts | DataFrame):
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
 
 
-def _features(counts: Counts) -> np.ndarray:
-    parts, wholes, lows, highs = zip(*_ORDINARY_RATIOS)
-    ratios = np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in zip(parts, wholes)])
-    return np.clip(ratios - np.clip(ratios, lows, highs), -1, 1)
+def _deciles(statistics: DataFrame) -> np.ndarray:
+    """The first, fifth and ninth decile of each ratio, from a histogram of all rows in thousandths up to 100."""
+    ratios = (F.round(F.least(F.col(part) / F.greatest(whole, F.lit(1)), F.lit(100)), 3) for part, whole in RATIOS)
+    found = statistics.agg(*(F.percentile(ratio, [0.1, 0.5, 0.9]) for ratio in ratios)).first()
+    return np.array([deciles or [0, 0, 0] for deciles in found]).T
+
+
+def _features(counts: Counts, deciles: np.ndarray) -> np.ndarray:
+    """How far each ratio is from its median, from -1 to 1.
+
+    The unit is one per word or character, and more for a ratio that varies in the corpus. In units of that spread
+    alone, harmless rarities such as a few digits would look as odd as junk.
+    """
+    low, median, high = deciles
+    ratios = np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in RATIOS])
+    return np.clip((ratios - median) / (1 + 4 * (high - low)), -1, 1)
 
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:
@@ -55,16 +66,17 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A forest, and the highest anomaly score that a document may have.
+    """The deciles of the corpus, a forest, and the highest anomaly score that a document may have.
 
     Rows are judged one by one, so null and repeated ids do not matter. A null or empty text fails the fixed limits.
     """
 
+    deciles: np.ndarray
     forest: IsolationForest
     threshold: float = math.inf
 
     def _verdicts(self, counts: Counts) -> Columns:
-        failed, scores = _fails_base(counts), self.forest.scores(_features(counts)).round(_SCORE_DIGITS)
+        failed, scores = _fails_base(counts), self.forest.scores(_features(counts, self.deciles)).round(_SCORE_DIGITS)
         return {"base_failed": failed, "kept": ~failed & (scores <= self.threshold), "anomaly_score": scores}
 
     def judge(self, statistics: DataFrame) -> DataFrame:
@@ -92,32 +104,36 @@ def _best_threshold(scores: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray, l
 
 
 def _sample(statistics: DataFrame, size: int) -> Counts:
-    """At most ``size`` rows, in which copies count once. A filter leaves about twice as many before any are sorted."""
-    distinct, lot = statistics.select(*STATISTICS.names).distinct(), F.xxhash64(*STATISTICS.names)
-    drawn = distinct.where(F.pmod(lot, distinct.count() + 1) < 2 * size).orderBy(lot).limit(size).toArrow()
+    """At most ``size`` rows, in which copies count once."""
+    drawn = draw(statistics.select(*STATISTICS.names).distinct(), F.xxhash64(*STATISTICS.names), size).toArrow()
     return {name: drawn[name].to_numpy() for name in STATISTICS.names}
 
 
 def fit_quality_rules(
-    statistics: DataFrame, labels: DataFrame, n_trees: int = 100, tree_rows: int = 256, loss_weight: float = 2.0
+    statistics: DataFrame, labels: DataFrame, n_trees: int = 200, tree_rows: int = 16, loss_weight: float = 2.0
 ) -> QualityRules:
     """Learn the rules from a stored table of ``doc_id`` and rule statistics, and ``labels`` of ``quality`` 0 or 1.
 
-    The trees grow on at most ``n_trees * tree_rows`` distinct rows, chosen by hash among the labelled documents that
-    pass the fixed limits, or among all that do if those are too few for a tree; they never see the labels. The
-    threshold is calibrated on all of these labelled documents, where losing a good one costs ``loss_weight`` times as
-    much as keeping a bad one.
+    The deciles are those of all documents that pass the fixed limits. The trees grow on at most ``n_trees * tree_rows``
+    distinct ones, chosen by hash, and are small so that a common kind of junk cannot form a crowd to hide in. Labels
+    only set the threshold, at which losing a good document costs ``loss_weight`` times as much as keeping a bad one.
 
     Labels with nulls are ignored, and a document with conflicting labels counts as bad. Unless there are both good
     and bad labels, which an empty table never has, only the fixed limits reject anything.
     """
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min(F.col("quality") != 0).alias("good"))
     passing = statistics.where(~_fails_base(statistics)).select("doc_id", *STATISTICS.names)
-    labelled = materialize(lookup_join(passing, known, "doc_id"))
-    sample = _sample(labelled if labelled.count() >= tree_rows else passing, n_trees * tree_rows)
-    forest = IsolationForest(_features(sample), n_trees, tree_rows)
+    deciles = _deciles(passing)
+    forest = IsolationForest(_features(_sample(passing, n_trees * tree_rows), deciles), n_trees, tree_rows)
 
-    scored = QualityRules(forest).judge(labelled)
+    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min(F.col("quality") != 0).alias("good"))
+    scored = QualityRules(deciles, forest).judge(lookup_join(passing, known, "doc_id"))
     histogram = scored.groupBy("anomaly_score").agg(F.count_if("good"), F.count_if(~F.col("good")))
     columns = histogram.toArrow().sort_by("anomaly_score").columns
-    return QualityRules(forest, _best_threshold(*(column.to_numpy() for column in columns), loss_weight))
+    return QualityRules(deciles, forest, _best_threshold(*(column.to_numpy() for column in columns), loss_weight))
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit the rules and return the documents that they keep, with their own columns. Texts are counted once."""
+    counts = text_function(text_statistics, STATISTICS).alias("counts")
+    counted = materialize(docs.select(packed_row(docs), "doc_id", counts).select("row", "doc_id", "counts.*"))
+    return unpacked_rows(fit_quality_rules(counted, labels).judge(counted).where("kept"), docs.columns, {})

@@ -3,11 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelflink.llm import queries
-from shelflink.llm.isolation_forest import IsolationForest
+from shelflink.llm.isolation_forest import IsolationForest, expected_depth
 from shelflink.llm.quality_rules import fit_quality_rules, with_rule_statistics
 from shelflink.llm.text_statistics import text_statistics
 from shelflink.llm.texts import Texts
@@ -48,6 +49,44 @@ def test_outliers_have_short_paths():
     assert lengths[-2:].max() < lengths[:-2].min()
 
 
+def test_path_lengths_are_those_of_walking_each_tree():
+    random = np.random.default_rng(1)
+    rows, asked = random.integers(0, 4, (20, 3)) * [1.0, 0.1, 0], random.normal(1, 2, (30, 3))
+    forest = IsolationForest(rows, n_trees=7, tree_rows=20)
+
+    def walk(tree, node, members, point):
+        width, widened = (np.ptp(box, axis=0).sum() for box in (members, np.vstack([members, point])))
+        if node >= 32 or not width:
+            onward = expected_depth(len(members) + 1)
+        else:
+            feature, cut = forest.features[tree, node], forest.cuts[tree, node]
+            side = point[feature] > cut
+            onward = 1 + walk(tree, 2 * node + side, members[(members[:, feature] > cut) == side], point)
+        return 1 + (onward - 1) * (width / widened if widened else 1)
+
+    points = np.vstack([rows, asked])
+    lengths = np.array([np.mean([walk(tree, 1, rows, point) for tree in range(7)]) for point in points])
+    assert forest.path_lengths(points) == pytest.approx(lengths)
+    assert forest.scores(points) == pytest.approx(2 ** (-lengths / expected_depth(21)))
+
+
+def test_kinds_of_junk_without_a_label_go_and_the_threshold_costs_least(spark):
+    writer = Writer(5)
+    texts = [writer.prose(12) for _ in range(600)] + [writer.junk(kind) for kind in (2, 1, 4) for _ in range(20)]
+    statistics = with_rule_statistics(spark.createDataFrame(enumerate(texts), DOCS))
+    labels = {at: int(at < 600) for at in range(620)} | {7: 0}
+
+    rules = fit_quality_rules(statistics, spark.createDataFrame(labels.items(), LABELS))
+
+    scores = dict(rows_of(rules.judge(statistics), "doc_id", "anomaly_score").keys())
+    assert {at for at, score in scores.items() if score <= rules.threshold} == set(range(600))
+
+    def cost(threshold):
+        return sum(2 * (scores[at] > threshold) if good else scores[at] <= threshold for at, good in labels.items())
+
+    assert cost(rules.threshold) == min(map(cost, scores.values()))
+
+
 def test_report_matches_the_definitions_and_held_out_labels(spark, sample_corpus):
     counts = {doc_id: by_hand(text) for doc_id, text in table_rows(sample_corpus, "documents", "doc_id", "text")}
     report = queries.quality_rules(spark, sample_corpus)
