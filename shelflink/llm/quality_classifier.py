@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.llm.arrays import mix, sum_by, tally, window_hashes
-from shelflink.llm.frames import Batches, Columns, batch_of, map_batches, text_function, text_stretches, with_fields
+from shelflink.llm.frames import (
+    Batches,
+    Columns,
+    batch_of,
+    freeing_shuffles,
+    map_batches,
+    text_function,
+    text_stretches,
+    with_fields,
+)
 from shelflink.llm.text_statistics import STATISTICS, text_statistics
 from shelflink.llm.texts import Texts, between
 from shelflink.llm.weak_labels import LABELLERS, LabelModel, sigmoid, votes
@@ -123,14 +132,12 @@ def _partial_sums(classifier: QualityClassifier, batches: Batches) -> Iterator[C
 
 
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, n_calls: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, flat: float
 ) -> np.ndarray:
-    """The best point that L-BFGS with backtracking finds in so many calls for a convex value and its gradient."""
+    """Descend a strongly convex value by L-BFGS with backtracking, until its squared gradient is at most ``flat``."""
     value, gradient = objective(point)
     history, step = deque(maxlen=10), -gradient
-    for _ in range(n_calls - 1):
-        if abs(step @ gradient) < 1e-9:
-            break
+    while gradient @ gradient > flat and -step @ gradient > np.spacing(value):
         new_value, new_gradient = objective(point + step)
         if new_value > value + 1e-4 * step @ gradient:
             step = step / 4
@@ -149,12 +156,13 @@ def _minimize(
 
 
 def fit_quality_classifier(
-    evidence: DataFrame, n_labellers: int = len(LABELLERS), n_passes: int = 12, penalty: float = 1e-4
+    evidence: DataFrame, n_labellers: int = len(LABELLERS), penalty: float = 1e-4, tolerance: float = 1e-6
 ) -> QualityClassifier:
     """Learn from all rows of a stored table of ``votes`` and ``features``, which is read once for each pass.
 
-    ``penalty`` weighs the squared size of the weights against the mean loss. Repeated rows count each time, and an
-    empty table gives a scorer that keeps nothing.
+    ``penalty`` weighs the squared size of the weights against the mean loss. Training ends when the gradient proves
+    their sum to be within ``tolerance`` of its minimum. Repeated rows count each time, and an empty table gives a
+    scorer that keeps nothing.
     """
     label_model = LabelModel.learn(evidence, n_labellers)
 
@@ -165,4 +173,5 @@ def fit_quality_classifier(
         means = sums / max(sums[-1], 1)
         return means[-2] + penalty / 2 * weights @ weights, means[:-2] + penalty * weights
 
-    return QualityClassifier(label_model, _minimize(objective, np.zeros(_N_FEATURES + 1), n_passes))
+    with freeing_shuffles(evidence.sparkSession):
+        return QualityClassifier(label_model, _minimize(objective, np.zeros(_N_FEATURES + 1), 2 * penalty * tolerance))

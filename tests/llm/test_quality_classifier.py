@@ -43,6 +43,28 @@ def test_scorer_judges_new_documents_and_odd_rows(spark):
     assert_extras_survive(scored)
 
 
+def test_scores_are_those_of_the_optimum_that_newton_finds(spark):
+    writer = Writer(2)
+    texts = [writer.junk(at) if at < 25 else writer.prose(5) for at in range(100)]
+    evidence = materialize(with_evidence(spark.createDataFrame(enumerate(texts), DOCS)).coalesce(2))
+    rows = sorted(fit_quality_classifier(evidence, tolerance=1e-10).score(evidence).collect())
+
+    matrix = np.zeros((len(rows), 1 << 16))
+    for row in rows:
+        features = np.frombuffer(row.features, [("index", "<u2"), ("value", "<f2")])
+        matrix[row.doc_id, features["index"]] = features["value"]
+    # The squared features are the shares of a text's words, and those of its word shapes.
+    assert (matrix**2).sum(axis=1) == pytest.approx(np.full(len(rows), 2), abs=0.01)
+    # At the optimum, the weights are the sum of the rows times their errors, over the penalty.
+    kernel, labels = (matrix @ matrix.T + 1) / (1e-4 * len(rows)), np.array([row.weak_label for row in rows])
+    log_odds = np.zeros(len(rows))
+    for _ in range(50):
+        scores = 1 / (1 + np.exp(-log_odds))
+        slope = np.eye(len(rows)) + kernel * scores * (1 - scores)
+        log_odds -= np.linalg.solve(slope, log_odds + kernel @ (scores - labels))
+    assert [row.quality_score for row in rows] == pytest.approx(scores, abs=1e-3)
+
+
 def test_empty_table(spark):
     evidence = with_evidence(spark.createDataFrame([], DOCS))
     assert fit_quality_classifier(evidence).score(evidence).collect() == []
