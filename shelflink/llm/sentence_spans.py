@@ -52,12 +52,12 @@ def _runs(edges: np.ndarray, n_sentences: int, min_bytes: int) -> tuple[np.ndarr
     numbers = np.arange(len(edges) - 1)
     enough, ample = (np.searchsorted(edges, edges[:-1] + k * min_bytes) for k in (1, 2))
     full = np.maximum(numbers + n_sentences, enough)
-    early = ample < full
+    early, short = ample < full, numbers + n_sentences < full
     # Short sentences at the end of a passage reach ``min_bytes`` only together with those before them.
     back = np.minimum(numbers + 1 - n_sentences, np.searchsorted(edges, edges[1:] - min_bytes, "right") - 1)
     closing = (back >= 0) & (full[np.maximum(back, 0)] <= numbers)
-    firsts = np.concatenate([numbers, numbers[early], back[closing]])
-    return firsts, np.concatenate([full, ample[early], numbers[closing] + 1])
+    firsts = np.concatenate([numbers, numbers[short], numbers[early], back[closing]])
+    return firsts, np.concatenate([full, numbers[short] + n_sentences, ample[early], numbers[closing] + 1])
 
 
 def _hash_spans(n_sentences: int, min_bytes: int, shard: Shard) -> Iterator[Columns]:
@@ -88,10 +88,9 @@ def repeated_sentences(docs: DataFrame, n_sentences: int = 3, min_bytes: int = 8
     """Find the sentences that are covered by a span which occurs earlier, in the same document or a smaller ``doc_id``.
 
     A sentence ends at a line feed, at ``.``, ``!`` or ``?`` before white space, or at their wide forms, and goes with
-    the white space after it. A span starts and one ends at every sentence. It has ``n_sentences``, or more if it takes
-    more to reach ``min_bytes``, as short phrases repeat by chance; so a repeated passage of that size goes whole. Fewer
-    sentences are a span too, as soon as they have twice that length. Spans are compared by 128-bit hashes, ignoring
-    white space and the case of A to Z, and are judged on the input.
+    the white space after it. Every run of ``n_sentences`` is a span, however short. So is the shortest longer run from
+    or to each sentence that has ``min_bytes``, and a shorter one as soon as it has twice that. Spans are compared by
+    128-bit hashes, ignoring white space and the case of A to Z, and are judged on the input.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. Repeated rows tie for first, and so
     get the same result. A row with a null ``doc_id`` neither loses text nor causes others to. An empty table gives no

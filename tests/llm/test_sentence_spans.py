@@ -20,6 +20,8 @@ def sentences_of(text):
 def by_hand(rows, n_sentences, min_bytes):
     def spans(sentences):
         keys = [b"".join(lower(sentence).encode().split()) for sentence in sentences]
+        for start in range(len(keys) - n_sentences + 1):
+            yield tuple(keys[start : start + n_sentences]), start, start + n_sentences
         for start in range(len(keys)):
             for stop in range(start + 1, len(keys) + 1):
                 size = sum(map(len, keys[start:stop]))
@@ -63,11 +65,12 @@ def test_cuts_match_a_dictionary_of_all_spans(spark, n_sentences, min_bytes, sha
     assert_extras_survive(report)
 
 
-def test_a_shared_passage_stays_once_and_short_phrases_stay_everywhere(spark):
-    writer = Writer(7)
-    passage, own = writer.prose(8), [f"Yes. No. Maybe. {writer.prose(4)} " for _ in range(3)]
-    docs = spark.createDataFrame([*((at, text + passage) for at, text in enumerate(own)), (3, passage)], DOCS)
-    assert rows_of(repeated_sentences(docs).apply()) == Counter([(0, own[0] + passage), (1, own[1]), (2, own[2])])
+def test_a_shared_passage_stays_once_however_short_its_sentences(spark):
+    writer, notice = Writer(7), "Click here to subscribe. Share this article now. All rights reserved. "
+    passage, own = writer.prose(8), [f"{writer.prose(2)} Yes. No. {writer.prose(2)} " for _ in range(3)]
+    texts = [notice + text + passage for text in own]
+    docs = spark.createDataFrame(enumerate([*texts, passage]), DOCS)
+    assert rows_of(repeated_sentences(docs).apply()) == Counter([(0, texts[0]), (1, own[1]), (2, own[2])])
 
 
 @pytest.mark.parametrize("sizes", [(203, 91, 68), (91, 203, 12), (100, 9, 8, 7, 6), (203,)])
