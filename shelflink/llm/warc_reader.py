@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.llm.arrays import locate
 from shelflink.llm.frames import ROW_BYTES, Batches, Columns, map_batches
-from shelflink.llm.warc_records import GZIP_MAGIC, PLAIN_MAGIC, Read, payload_digest, read_record, successor
+from shelflink.llm.warc_records import GZIP_MAGIC, PLAIN_MAGIC, Read, payload_digest, read_record, successors
 from shelflink.llm.warc_writer import PAGE_ID_FIELD
 from shelflink.operators.joins import lookup_join, spread
 from shelflink.storage.paths import SharedPath, arrow_filesystem
@@ -74,7 +74,7 @@ def _find_candidates(batches: Batches) -> Iterator[Columns]:
         magic = GZIP_MAGIC if compressed else PLAIN_MAGIC
         with _open(path, start, end + len(magic)) as read:
             places = (start + place for place in _occurrences(read(start, end - start + len(magic) - 1), magic))
-            links = [(place, after) for place in places if (after := successor(read, place, compressed))]
+            links = successors(read, places, compressed)
         offsets, exits = np.array(links, np.int64).reshape(-1, 2).T
         while (inside := (onward := locate(offsets, exits))[1]).any():
             exits = np.where(inside, exits[onward[0]], exits)

@@ -5,17 +5,20 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 # Reads up to so many bytes at an offset of a file.
 Read = Callable[[int, int], bytes]
 
 PLAIN_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 
-_BLANK_LINE = b"\r\n\r\n"
+_LINE_END, _BLANK_LINE = b"\r\n", b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
+_FIELD_LINES = re.compile(rb"(?:(?:[ \t]|[^:\r\n]+:).*?\r\n)*+", re.DOTALL)
+_LENGTH_LINE = re.compile(rb"(?:\A|(?<=\r\n))content-length[ \t]*:\s*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _READ_BYTES = 1 << 13
 
@@ -43,22 +46,41 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _parse_header(read: Read, offset: int) -> tuple[dict[str, str], int, int] | None:
-    """The fields of the header at ``offset``, however long it is, and where its block starts and ends."""
-    head = read(offset, _READ_BYTES)
-    if not _VERSION_LINE.match(head):
-        return None
-    while _BLANK_LINE not in head:
-        if not (more := read(offset + len(head), len(head))):
+def _field_lines(read: Read, offset: int) -> tuple[bytes, bool]:
+    """The header fields from ``offset`` on, however long, and whether the first line that is none is blank."""
+    data = read(offset, _READ_BYTES)
+    while True:
+        size = _FIELD_LINES.match(data).end()
+        if data.find(_LINE_END, size) >= 0 or not (more := read(offset + len(data), len(data))):
+            return data[:size], data.startswith(_LINE_END, size)
+        data += more
+
+
+class _Headers:
+    """Finds the blocks of plain records at ascending offsets.
+
+    A header that starts within the fields of another ends with it, so the fields are scanned only once for both.
+    """
+
+    def __init__(self, read: Read):
+        self._read, self._end, self._length_at, self._length = read, -1, -1, 0
+
+    def block(self, offset: int) -> tuple[int, int] | None:
+        """Where the block starts and ends, if a whole header with a length stands at ``offset``."""
+        if not _VERSION_LINE.match(self._read(offset, _VERSION_BYTES)):
             return None
-        head += more
-    header = head.partition(_BLANK_LINE)[0]
-    lines = (line.partition(":") for line in _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:])
-    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
-    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
-        return None
-    start = offset + len(header) + len(_BLANK_LINE)
-    return fields, start, start + int(fields["content-length"])
+        first_field = offset + _VERSION_BYTES
+        if first_field > self._end:
+            lines, is_closed = _field_lines(self._read, first_field)
+            self._end = first_field + len(lines)
+            for line in _LENGTH_LINE.finditer(lines if is_closed else b""):
+                self._length_at, self._length = first_field + line.start(), int(line[1])
+        start = self._end + len(_LINE_END)
+        return (start, start + self._length) if self._length_at >= first_field else None
+
+    def successor(self, offset: int) -> int | None:
+        block = self.block(offset)
+        return block[1] + len(_BLANK_LINE) if block and self._read(block[1], len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
 def _inflate(read: Read, offset: int) -> Iterator[tuple[bytes, int]]:
@@ -76,11 +98,7 @@ def _reader_of(content: bytes) -> Read:
     return lambda offset, size: content[offset : offset + size]
 
 
-def successor(read: Read, offset: int, compressed: bool) -> int | None:
-    """Where the next record would start, if the bytes at ``offset`` are a whole record. The block is not held."""
-    if not compressed:
-        header = _parse_header(read, offset)
-        return header[2] + len(_BLANK_LINE) if header and read(header[2], len(_BLANK_LINE)) == _BLANK_LINE else None
+def _gzip_successor(read: Read, offset: int) -> int | None:
     head, size, in_header = bytearray(), 0, True
     try:
         for content, end in _inflate(read, offset):
@@ -92,14 +110,23 @@ def successor(read: Read, offset: int, compressed: bool) -> int | None:
             size += len(content)
     except zlib.error:
         return None
-    header = _parse_header(_reader_of(bytes(head)), 0)
-    return end if header and header[2] + len(_BLANK_LINE) == size else None
+    block = _Headers(_reader_of(bytes(head))).block(0)
+    return end if block and block[1] + len(_BLANK_LINE) == size else None
+
+
+def successors(read: Read, offsets: Iterable[int], compressed: bool) -> list[tuple[int, int]]:
+    """Each of the ascending offsets that has a whole record, and where the next would start. No block is held."""
+    successor = partial(_gzip_successor, read) if compressed else _Headers(read).successor
+    return [(offset, after) for offset in offsets if (after := successor(offset))]
 
 
 def read_record(read: Read, offset: int, compressed: bool) -> tuple[Record, int]:
-    """The record at an offset that has a ``successor``, and that successor."""
+    """The record at an offset that ``successors`` accepts, and where the next starts."""
     if compressed:
         contents, ends = zip(*_inflate(read, offset))
         return read_record(_reader_of(b"".join(contents)), 0, False)[0], ends[-1]
-    fields, start, end = _parse_header(read, offset)
+    header = _FOLD.sub(" ", _field_lines(read, offset + _VERSION_BYTES)[0].decode(errors="replace"))
+    lines = (line.partition(":") for line in header.split("\r\n")[:-1])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    start, end = _Headers(read).block(offset)
     return Record(fields, read(start, end - start)), end + len(_BLANK_LINE)
