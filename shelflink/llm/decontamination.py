@@ -1,13 +1,13 @@
 """Finding the training documents that give away items of a benchmark.
 
-Questions and answers go into a BM25 index, and every passage of every document is a query. What the passages retrieve
-is then verified by how much of the item's question and answer the document repeats word for word. Both steps measure
-shares of an item, so long verbatim quotes are looked up as well, and count whatever their share.
+The items go into BM25 indexes, and every passage of every document is a query. Questions and answers are indexed by
+their words, which finds them even if they are edited; short windows of them are indexed by runs of words, which finds
+a quote from a long item. What the passages retrieve is verified by how much of it the document repeats word for word.
 """
 
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -15,18 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.llm.arrays import covered, lists, offsets_of, owners, ranges, stretches, tally, window_hashes
+from shelflink.llm.arrays import covered, lists, offsets_of, owners, ranges, stretches, sum_by, window_hashes
 from shelflink.llm.bm25 import Bm25Index, inverse_frequency
-from shelflink.llm.frames import Batches, Columns, map_batches, text_function
-from shelflink.llm.texts import Texts, Words, between
-from shelflink.storage.scratch import Passes, materialize
+from shelflink.llm.frames import Batches, Columns, map_batches, packed_row, text_function, unpacked_rows
+from shelflink.llm.terms import fold, term_words
+from shelflink.llm.texts import Texts, Words
+from shelflink.operators.joins import lookup_join
+from shelflink.storage.scratch import materialize
 
 # Questions and answers are indexed in parts of at most so many words. Passages are twice as long and overlap by half,
 # so each part that a document repeats lies wholly in one of its passages.
 _PART_WORDS = 64
 _QUERY_WORDS_AT_ONCE = 1 << 17
 
-_ITEMS = pa.schema({"item_id": pa.int64(), "question": pa.list_(pa.int64()), "answer": pa.list_(pa.int64())})
+_HASHES = pa.list_(pa.int64())
+_ITEMS = pa.schema({"item_id": pa.int64(), "n_question": pa.int64(), "words": _HASHES, "runs": _HASHES})
 _LEAK = pa.struct(
     {"item_id": pa.int64()} | {name: pa.float64() for name in ("score", "question_overlap", "answer_overlap")}
 )
@@ -37,11 +40,14 @@ _LEAKS = pa.schema({"leaks": pa.list_(_LEAK)})
 class Criteria:
     """When a document leaks an item.
 
-    A passage must get ``min_score`` of the highest BM25 score that the question, the answer, or a part of a long one
-    can give. An item's word is then *repeated* if it lies in a run of ``run_words`` that the document has too. It takes
-    ``min_overlap`` of the question or of the answer, and ``min_words`` in all, or the whole of a shorter item.
+    A passage must get ``min_score`` of the highest BM25 score that the question, the answer, a part of a long one, or
+    a window can give. An item's word is then *repeated* if it lies in a run of ``run_words`` that the document has too.
+    It takes ``min_overlap`` of the question or of the answer, and ``min_words`` in all, or the whole of a shorter item.
+    A *quote*, all runs of ``quote_words`` consecutive words, is a leak whatever the overlaps.
 
-    A *quote* of ``quote_words`` consecutive words of an item is a leak by itself, whatever the score and the overlaps.
+    A run that over ``max_sharers`` different items have, such as one of a common instruction, gives none of them away.
+    It counts for the overlaps, but neither for ``min_words`` nor in a quote. An item too short for a run turns up in
+    prose by chance, so it leaks only where it is the whole text.
     """
 
     min_score: float = 0.4
@@ -49,82 +55,94 @@ class Criteria:
     min_overlap: float = 0.6
     min_words: int = 10
     quote_words: int = 13
+    max_sharers: int = 3
 
+    @property
+    def quote_runs(self) -> int:
+        return self.quote_words - self.run_words + 1
 
-def _fold(word: bytes) -> bytes:
-    return word if word.isascii() else unicodedata.normalize("NFKC", word.decode(errors="replace")).casefold().encode()
 
+def _item_terms(run_words: int, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        sides = term_words(Texts.of(batch["sides"].flatten()))
+        hashes, offsets = sides.hashes(fold), sides.offsets[::2]
+        n_runs = np.maximum(np.diff(offsets) - run_words + 1, 0)
+        runs = window_hashes(hashes, run_words)[ranges(offsets[:-1], n_runs)]
+        yield {
+            "item_id": batch["item_id"],
+            "n_question": sides.counts[::2],
+            "words": lists(hashes.view(np.int64), offsets),
+            "runs": lists(runs.view(np.int64), offsets_of(n_runs)),
+        }
 
-def _terms(texts: Texts) -> tuple[Words, np.ndarray]:
-    """The runs of letters and digits, and a hash of each that ignores case and Unicode form."""
-    lower = texts.lower()
-    data = lower.data
-    inside = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
-    # Beyond ASCII, punctuation and spaces are mostly U+0080 to U+00BF and U+2000 to U+203F.
-    latin, general = np.flatnonzero(data[:-1] == 0xC2), np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
-    inside[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-    words = lower.words(inside)
-    return words, words.hashes(_fold)
 
+@dataclass(frozen=True)
+class _Terms:
+    """The hashes of the words or of the runs of some items, and how many of all items hold each."""
 
-def _item_terms(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        sides = {side: _terms(Texts.of(batch[side])) for side in ("question", "answer")}
-        hashed = {side: lists(hashes.view(np.int64), words.offsets) for side, (words, hashes) in sides.items()}
-        yield {"item_id": batch["item_id"]} | hashed
+    hashes: np.ndarray
+    offsets: np.ndarray
+    n_holders: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray, counts: pa.Table) -> "_Terms":
+        listed = column.combine_chunks()
+        hashes = listed.flatten().to_numpy()
+        n_holders = counts["n_holders"].to_numpy()[pd.Index(counts["term"].to_numpy()).get_indexer(hashes)]
+        return cls(hashes.view(np.uint64), offsets_of(listed.value_lengths().to_numpy()), n_holders)
+
+    def span(self, item: int) -> slice:
+        return slice(self.offsets[item], self.offsets[item + 1])
+
+
+class _Units:
+    """A BM25 index of stretches of terms, each of one of the ``items`` and cut evenly into units of up to ``width``."""
+
+    def __init__(
+        self, hashes: np.ndarray, idf: np.ndarray, sizes: np.ndarray, items: np.ndarray, width: int, mean_length: float
+    ):
+        stretch, n_units = owners(offsets_of(sizes)), -(-sizes // width)
+        units = offsets_of(n_units)[stretch] + ranges(np.zeros_like(sizes), sizes) * n_units[stretch] // sizes[stretch]
+        distinct, firsts, terms = np.unique(hashes, return_index=True, return_inverse=True)
+        self.vocabulary, self.items = pd.Index(distinct), np.repeat(items, n_units)
+        self.index = Bm25Index(terms, units, idf[firsts], mean_length)
 
 
 class _Detector:
-    """The index of some items, with what it takes to verify them."""
+    """The indexes of some items, with what it takes to verify them."""
 
-    def __init__(self, items: pa.Table, terms: pa.Table, n_items: int, mean_length: float, criteria: Criteria):
+    def __init__(self, items: pa.Table, counts: pa.Table, n_items: int, mean_length: float, criteria: Criteria):
         self._criteria = criteria
         self._ids, self._question_lengths = items["item_id"].to_pylist(), items["n_question"].to_numpy()
-        words = items["words"].combine_chunks()
-        hashes, lengths = words.flatten().to_numpy().view(np.uint64), words.value_lengths().to_numpy().astype(np.int64)
-        self._offsets, self._runs = offsets_of(lengths), window_hashes(hashes, criteria.run_words)
-        self._known_runs = pd.Index(np.unique(self._runs))
-        self._vocabulary = pd.Index(terms["term"].to_numpy().view(np.uint64))
-
-        starts = ranges(self._offsets[:-1], np.maximum(lengths - criteria.quote_words + 1, 0))
-        quotes = {"quote": window_hashes(hashes, criteria.quote_words)[starts], "item": owners(self._offsets)[starts]}
-        quotes = pd.DataFrame(quotes).drop_duplicates().sort_values("quote")
-        distinct, n_holders = tally(quotes["quote"].to_numpy())
-        self._quotes, self._quote_offsets = pd.Index(distinct), offsets_of(n_holders)
-        self._quote_items = quotes["item"].to_numpy()
-
-        sizes = np.column_stack([self._question_lengths, lengths - self._question_lengths]).ravel()
-        side, n_parts = owners(offsets_of(sizes)), -(-sizes // _PART_WORDS)
-        parts = offsets_of(n_parts)[side] + ranges(np.zeros_like(sizes), sizes) * n_parts[side] // sizes[side]
-        self._item_of_part = owners(offsets_of(n_parts)) // 2
-        idf = inverse_frequency(terms["n_holders"].to_numpy(), n_items)
-        self._index = Bm25Index(self._vocabulary.get_indexer(hashes), parts, idf, mean_length)
+        self._words, self._runs = words, runs = _Terms.of(items["words"], counts), _Terms.of(items["runs"], counts)
+        self._known_runs, self._is_own = pd.Index(np.unique(runs.hashes)), runs.n_holders <= criteria.max_sharers
+
+        numbers, idf = np.arange(len(items)), inverse_frequency(words.n_holders, n_items)
+        sides = np.column_stack([self._question_lengths, np.diff(words.offsets) - self._question_lengths]).ravel()
+        self._parts = _Units(words.hashes, idf, sides, np.repeat(numbers, 2), _PART_WORDS, mean_length)
+        # Windows are half as long as a quote, so every quote holds a whole one and gets its highest score.
+        width, idf = (criteria.quote_runs + 1) // 2, inverse_frequency(runs.n_holders[self._is_own], n_items)
+        n_own = sum_by(self._is_own, runs.offsets)
+        self._windows = _Units(runs.hashes[self._is_own], idf, n_own, numbers, width, width)
 
     def __call__(self, texts: Texts) -> Columns:
-        words, hashes = _terms(texts)
+        words = term_words(texts)
+        hashes = words.hashes(fold)
         runs = window_hashes(hashes, self._criteria.run_words)
         known = (self._known_runs.get_indexer(runs) >= 0) & (words.remaining() >= self._criteria.run_words)
-        runs, run_offsets = runs[known], offsets_of(known)[words.offsets]
+        runs, run_offsets, run_terms = runs[known], offsets_of(known)[words.offsets], np.full(len(words), -1)
+        run_terms[known] = self._windows.vocabulary.get_indexer(runs)
+        asked = {self._parts: self._parts.vocabulary.get_indexer(hashes), self._windows: run_terms}
         leaks = [[] for _ in range(len(texts))]
-        scores, quoted = self._retrieve(words, hashes), self._quoted(words, hashes)
-        for row, item in sorted(scores.keys() | quoted):
-            if leak := self._verify(item, runs[run_offsets[row] : run_offsets[row + 1]], (row, item) in quoted):
-                leaks[row].append((self._ids[item], scores.get((row, item)), *leak))
+        for (row, item), score in self._retrieve(words, asked).items():
+            own_words, own_runs = hashes[slice(*words.offsets[row : row + 2])], runs[slice(*run_offsets[row : row + 2])]
+            if (repeated := self._verify(item, own_words, own_runs)) is not None:
+                sides = np.split(repeated, [self._question_lengths[item]])
+                leaks[row].append((self._ids[item], score, *(side.mean() if len(side) else None for side in sides)))
         return {"leaks": leaks}
 
-    def _quoted(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """Each text with each item that it quotes."""
-        quotes = self._quotes.get_indexer(window_hashes(hashes, self._criteria.quote_words))
-        found = (quotes >= 0) & (words.remaining() >= self._criteria.quote_words)
-        return {
-            (row, item)
-            for row, quote in set(zip(words.owners()[found].tolist(), quotes[found].tolist()))
-            for item in self._quote_items[self._quote_offsets[quote] : self._quote_offsets[quote + 1]].tolist()
-        }
-
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], float]:
+    def _retrieve(self, words: Words, terms: dict[_Units, np.ndarray]) -> dict[tuple[int, int], float]:
         """The best score of each text and item that some passage of the text retrieves."""
-        terms = self._vocabulary.get_indexer(hashes)
         n_passages = np.maximum(-(-words.counts // _PART_WORDS) - 1, 1)
         rows = owners(offsets_of(n_passages))
         starts = words.offsets[rows] + _PART_WORDS * ranges(np.zeros_like(n_passages), n_passages)
@@ -132,47 +150,65 @@ class _Detector:
         best = {}
         for chunk in stretches(offsets_of(lengths), _QUERY_WORDS_AT_ONCE):
             passages = np.repeat(np.arange(chunk.start, chunk.stop), lengths[chunk])
-            asked = terms[ranges(starts[chunk], lengths[chunk])]
-            passages, asked = passages[asked >= 0], asked[asked >= 0]
-            for found, parts, scores in self._index.search(passages, asked, self._criteria.min_score):
-                for pair, score in zip(zip(rows[found].tolist(), self._item_of_part[parts].tolist()), scores.tolist()):
-                    best[pair] = max(score, best.get(pair, 0))
+            places = ranges(starts[chunk], lengths[chunk])
+            for units, numbers in terms.items():
+                asked = numbers[places]
+                hits = units.index.search(passages[asked >= 0], asked[asked >= 0], self._criteria.min_score)
+                for asking, found, scores in hits:
+                    for pair, score in zip(zip(rows[asking].tolist(), units.items[found].tolist()), scores.tolist()):
+                        best[pair] = max(score, best.get(pair, 0))
         return best
 
-    def _verify(self, item: int, text_runs: np.ndarray, quoted: bool) -> tuple[float | None, float | None] | None:
-        """The overlaps of question and answer, if they make a leak. A side without words has none."""
-        criteria, start, end = self._criteria, self._offsets[item], self._offsets[item + 1]
-        if not len(text_runs) or end - start < criteria.run_words:
-            return None
-        found = np.flatnonzero(np.isin(self._runs[start : end - criteria.run_words + 1], text_runs))
-        repeated = covered(found, found + criteria.run_words, end - start)
+    def _verify(self, item: int, text_words: np.ndarray, text_runs: np.ndarray) -> np.ndarray | None:
+        """Which words of the item the text repeats, if they make a leak."""
+        criteria, words, runs = self._criteria, self._words.hashes[self._words.span(item)], self._runs.span(item)
+        if not len(text_runs) or len(words) < criteria.run_words:
+            return np.ones(len(words), bool) if np.array_equal(words, text_words) else None
+
+        def words_in(marked: np.ndarray) -> np.ndarray:
+            return covered(np.flatnonzero(marked), np.flatnonzero(marked) + criteria.run_words, len(words))
+
+        found, is_own = np.isin(self._runs.hashes[runs], text_runs), self._is_own[runs]
+        repeated, telling = words_in(found), found & is_own
+        quoted = np.convolve(telling, np.ones(criteria.quote_runs)).max() == criteria.quote_runs
+        enough = telling.any() and words_in(telling).sum() >= min(criteria.min_words, words_in(is_own).sum())
         sides = np.split(repeated, [self._question_lengths[item]])
-        overlaps = tuple(side.mean() if len(side) else None for side in sides)
-        enough = repeated.sum() >= min(criteria.min_words, len(repeated))
-        mostly = any((overlap or 0) >= criteria.min_overlap for overlap in overlaps)
-        return overlaps if quoted or (enough and mostly) else None
+        mostly = any(len(side) and side.mean() >= criteria.min_overlap for side in sides)
+        return repeated if quoted or found.all() or (enough and mostly) else None
 
 
 def _detectors(items: DataFrame, criteria: Criteria, index_words: int) -> Iterator[_Detector]:
     """Indexes of about ``index_words`` each that hold all items between them, with the term weights of all items."""
-    distinct = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
-    hashed = map_batches(distinct.toDF(*_ITEMS.names), _item_terms, _ITEMS)
-    spelled = hashed.selectExpr("item_id", "size(question) AS n_question", "concat(question, answer) AS words")
-    spelled = materialize(spelled.where("size(words) > 0"))
+    sides = items.selectExpr("bigint(item_id) AS item_id", "array(string(question), string(answer)) AS sides")
+    hashed = map_batches(sides.distinct(), partial(_item_terms, criteria.run_words), _ITEMS)
+    spelled = materialize(hashed.where("size(words) > 0"))
     n_question, n_answer = F.col("n_question"), F.size("words") - F.col("n_question")
     parts = F.ceil(n_question / _PART_WORDS) + F.ceil(n_answer / _PART_WORDS)
     totals = spelled.agg(F.count("*"), F.sum(F.size("words")), F.sum(parts))
     n_items, n_words, n_parts = (total or 1 for total in totals.first())
     n_slices = -(-n_words // index_words)
     sliced = spelled.withColumn("slice", F.pmod(F.xxhash64("item_id", "words"), n_slices))
-    held = sliced.select("slice", F.explode(F.array_distinct("words")).alias("term"))
-    terms = held.groupBy("term").agg(F.count("*").alias("n_holders"), F.collect_set("slice").alias("slices"))
+    held = sliced.selectExpr("slice", "xxhash64(words) AS holder", "explode(array_union(words, runs)) AS term")
+    terms = held.groupBy("term").agg(F.count_distinct("holder").alias("n_holders"), F.collect_set("slice").alias("in"))
     for number in range(n_slices):
-        own_terms = terms.where(F.array_contains("slices", number)).drop("slices").toArrow()
+        own_terms = terms.where(F.array_contains("in", number)).drop("in").toArrow()
         own_items = sliced.where(F.col("slice") == number).toArrow()
         yield _Detector(own_items, own_terms, n_items, n_words / n_parts, criteria)
 
 
+def _with_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria, index_words: int) -> DataFrame:
+    """Each packed ``row`` with its ``leaks``. Further slices store only their hits, under the digest of the text."""
+    searches = (text_function(detector, _LEAKS)["leaks"] for detector in _detectors(items, criteria, index_words))
+    digest = F.sha2(F.col("text").cast("string"), 256).alias("digest")
+    searched = docs.select(packed_row(docs), digest, next(searches).alias("leaks"))
+    if hits := [materialize(docs.select(digest, leaks.alias("more")).where("size(more) > 0")) for leaks in searches]:
+        distinct = reduce(DataFrame.union, (stored.dropDuplicates(["digest"]) for stored in hits))
+        further = distinct.groupBy("digest").agg(F.flatten(F.collect_list("more")).alias("more"))
+        searched = lookup_join(searched, further, "digest", "left")
+        searched = searched.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
+    return searched
+
+
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Items that are a single ``text``, with its last sentence as the ``answer`` and the rest as the ``question``."""
     question = F.regexp_extract("text", r"(?s)^(.*(?:[.!?]\s|\n))\s*\S", 1)
@@ -187,28 +223,19 @@ def find_leaks(
     """Add the ``leaks`` of each document: ``item_id``, BM25 ``score``, ``question_overlap`` and ``answer_overlap``.
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. Words are compared without case,
-    punctuation or white space. The corpus is not shuffled; the tasks get an index of about ``index_words`` at most,
-    and a larger benchmark takes one pass for each such slice, with the same result. The ``score`` is null for a quote
-    of an item that no passage retrieves.
+    punctuation or white space, and in scripts without spaces each character is a word. The tasks get an index of about
+    ``index_words`` at most; a larger benchmark reads the corpus once for each such slice, with the same result.
 
     A null or empty text leaks nothing, and a long one is searched whole. Rows do not affect each other, so null and
-    repeated ids do not matter. A null question or answer is empty, a repeated item counts once, and an item shorter
-    than ``run_words`` never leaks. Without items nothing leaks; an empty table stays empty; ``leaks`` is replaced.
+    repeated ids do not matter. A null question or answer is empty and has no overlap, and a repeated item counts once.
+    Without items nothing leaks; an empty table stays empty; ``leaks`` is replaced.
     """
-    passes = Passes()
-    for number, detector in enumerate(_detectors(items, criteria, index_words)):
-        leaks = text_function(detector, _LEAKS)["leaks"]
-        if number:
-            docs, leaks = passes.write(docs), F.concat("leaks", leaks)
-        docs = docs.withColumn("leaks", F.sort_array(leaks))
-    return docs
+    searched = _with_leaks(docs, items, criteria, index_words)
+    return unpacked_rows(searched, docs.columns, {"leaks": F.sort_array("leaks")})
 
 
 def drop_leaks(
     docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_words: int = 1 << 20
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their own columns only."""
-    passes = Passes()
-    for number, detector in enumerate(_detectors(items, criteria, index_words)):
-        docs = (passes.write(docs) if number else docs).where(F.size(text_function(detector, _LEAKS)["leaks"]) == 0)
-    return docs
+    return unpacked_rows(_with_leaks(docs, items, criteria, index_words).where("size(leaks) = 0"), docs.columns, {})

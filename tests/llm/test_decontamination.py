@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -91,7 +92,54 @@ def test_one_side_alone_and_long_quotes_are_leaks(spark):
     found = {row.doc_id: row.leaks for row in find_leaks(docs, spark.createDataFrame(items, ITEMS)).collect()}
 
     assert [[leak.item_id for leak in found[at]] for at in range(len(cases))] == [numbers for _, numbers in cases]
-    assert found[0][0][1:] == pytest.approx((1, 0, 1)) and found[4][0][1:] == (None, 13 / 300, None)
+    assert found[0][0][1:] == pytest.approx((1, 0, 1)) and found[4][0][1:] == pytest.approx((1, 13 / 300, None))
+
+
+def leaked_items(spark, texts, items):
+    docs = spark.createDataFrame(enumerate(texts), DOCS)
+    found = sorted(find_leaks(docs, spark.createDataFrame(items, ITEMS)).collect())
+    return [[leak.item_id for leak in row.leaks] for row in found]
+
+
+def test_scripts_without_spaces_and_very_short_items(spark):
+    question, answer = "请问世界上最高的山峰叫什么名字，它位于哪两个国家的边界？", "珠穆朗玛峰，位于中国和尼泊尔的边界。"
+    texts = [question + answer, f"今天的测验是{question.replace('，', ', ')}大家都答对了", "世界上的国家很多。"]
+    texts += ["2 + 2? Four.", "He had 2, 2 more made four."]
+    assert leaked_items(spark, texts, [(1, question, answer), (2, "2+2?", "four")]) == [[1], [1], [], [2], []]
+
+
+@pytest.mark.parametrize("n_words", [14, 90])
+def test_an_instruction_that_many_items_share_gives_none_away(spark, n_words):
+    writer = Writer(12)
+    instruction = writer.words(n_words)
+    items = [(at, f"{instruction} q{at} r{at} s{at}", f"t{at}") for at in range(2000)]
+    texts = [instruction, f"{writer.prose(9)} {instruction} {writer.prose(9)}", " ".join(items[7][1:])]
+    assert leaked_items(spark, texts, items) == [[], [], [7]]
+
+
+def test_overlaps_are_those_of_comparing_every_text_with_every_item(spark):
+    writer = Writer(15)
+    chance, sizes = writer.random, [(8, 3), (12, 12), (30, 5), (70, 20)] * 5
+    items = [[f"w{at}x{place}" for place in range(sum(size))] for at, size in enumerate(sizes)]
+
+    def excerpt():
+        words = chance.choice(items)
+        return " ".join(words[chance.randrange(len(words) // 2) :][: chance.randint(4, 16)])
+
+    texts = [" ".join(f"{excerpt()} {writer.sentence()}" for _ in range(4)) for _ in range(150)]
+    expected = Counter()
+    for (doc_id, text), (item_id, words) in product(enumerate(texts), enumerate(items)):
+        found = "".join("01"[f" {' '.join(words[at : at + 4])} " in f" {text}"] for at in range(len(words) - 3))
+        repeated = ["1" in found[max(at - 3, 0) : at + 1] for at in range(len(words))]
+        overlaps = np.mean(repeated[: sizes[item_id][0]]), np.mean(repeated[sizes[item_id][0] :])
+        if "1" * 10 in found or (sum(repeated) >= 10 and max(overlaps) >= 0.6):
+            expected[doc_id, item_id, *overlaps] += 1
+    rows = [(at, " ".join(words[: sizes[at][0]]), " ".join(words[sizes[at][0] :])) for at, words in enumerate(items)]
+
+    leaks = find_leaks(spark.createDataFrame(enumerate(texts), DOCS), spark.createDataFrame(rows, ITEMS))
+
+    flat = leaks.selectExpr("doc_id", "inline(leaks)").where("score >= 0.4")
+    assert rows_of(flat.drop("score")) == expected and len(expected) > 100
 
 
 def test_items_are_split_before_their_last_sentence(spark):
