@@ -4,40 +4,49 @@ A chat service that logs each request stores a conversation again after every ex
 snapshots would repeat the early turns many times, so only conversations that no other one continues are rendered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflink.llm.frames import freeing_shuffles
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.ranking import number_rows
-from shelflink.storage.scratch import materialize
+from shelflink.storage.scratch import materialize, scratch_path, scratch_scope, write_table
 
 # The markers of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _HASHES = ["hash_high", "hash_low"]
+_OPENING_CHARACTERS = 8
 
 
-def number_turns(conversations: DataFrame, part_turns: int = 1024) -> DataFrame:
-    """The stored ``conv_id``, ``position`` from 0, ``part``, ``role`` and ``text`` of each turn.
+def clean_turns(conversations: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text``, with ``unknown`` for a null role and nothing for a null text.
 
-    A part has ``part_turns`` turns, and no step ever holds more of a conversation than that. Turns are in the order
-    of ``turn``, nulls last, and then of role and text. A null role is ``unknown``, a null text is empty, and repeated
-    rows count once. Rows without a ``conv_id`` belong to no conversation and are left out, as are other columns.
+    Rows without a ``conv_id`` belong to no conversation and are left out.
     """
     rows = conversations.where("conv_id IS NOT NULL")
-    rows = rows.selectExpr("conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text")
-    numbered = number_rows(rows.distinct(), ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
-    return materialize(numbered.selectExpr("conv_id", "position", f"position DIV {part_turns} AS part", "role", "text"))
+    return rows.selectExpr("conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text")
+
+
+def _order() -> Column:
+    """What orders and identifies a turn within its conversation. It is small, so the text can stay behind."""
+    hashes = (F.xxhash64(F.lit(name), "role", F.length("role"), "text").alias(name) for name in _HASHES)
+    opening = F.left("text", F.lit(_OPENING_CHARACTERS)).alias("opening")
+    return F.struct(F.isnull("turn").alias("is_last"), "turn", "role", opening, *hashes).alias("order")
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, hashed_at_once: int = 1024) -> DataFrame:
     """The ``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that are no prefix of a longer one.
 
     Of identical conversations, the smallest id stays. The rolling hash of a prefix is the exclusive or of its turns'
-    hashes, which cover position, role and text in 128 bits. It runs within each part, on top of the parts before.
+    hashes, which cover position, role and text in 128 bits. It runs within parts of ``hashed_at_once`` turns, on top
+    of the parts before, so that a long conversation is spread over tasks.
     """
-    hashes = {name: F.xxhash64(F.lit(name), "position", "role", F.length("role"), "text") for name in _HASHES}
-    hashed = turns.withColumns(hashes).drop("role", "text")
+    numbered = number_rows(turns.select("conv_id", _order()).distinct(), ["conv_id"], ["order"])
+    hashes = (F.xxhash64("position", f"order.{name}").alias(name) for name in _HASHES)
+    hashed = numbered.select("conv_id", "position", F.expr(f"position DIV {hashed_at_once} AS part"), *hashes)
     combined = [F.bit_xor(name).alias(name) for name in _HASHES]
     parts = materialize(hashed.groupBy("conv_id", "part").agg(*combined, F.count("*").alias("n_turns")))
 
@@ -56,37 +65,48 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _defused(text: Column) -> Column:
-    """With a zero-width space in anything that looks like a marker, so that content cannot pose as another turn."""
-    return F.replace(text, F.lit("<|"), F.lit("<\u200b|"))
+    for marker in (TURN_START, TURN_END):
+        text = F.replace(text, F.lit(marker), F.lit(marker.replace("<", "<\u200b")))
+    return text
 
 
-def render(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """The ChatML ``text`` of each ``conv_id`` and ``part``, and its ``trained_spans``.
+def render(turns: DataFrame, key: Sequence[str] = ("conv_id",), trained_role: str = "assistant") -> DataFrame:
+    """The ChatML ``text`` of the turns of each ``key``, and its ``trained_spans``.
 
     These are the ``start`` and ``end``, in characters, of what ``trained_role`` says, with the end marker.
     """
+    in_turn = Window.partitionBy(*key).orderBy("order")
+    ordered = turns.withColumn("order", _order()).withColumn("order_before", F.lag("order").over(in_turn))
     opening = F.concat(F.lit(TURN_START), _defused(F.translate("role", "\n", " ")), F.lit("\n"))
     body = F.concat(_defused(F.col("text")), F.lit(TURN_END))
-    written = turns.withColumns({"written": F.concat(opening, body, F.lit("\n")), "n_body": F.length(body)})
-    end = F.sum(F.length("written")).over(Window.partitionBy("conv_id", "part").orderBy("position")) - 1
+    written = ordered.where(~F.equal_null("order", "order_before")).withColumns(
+        {"written": F.concat(opening, body, F.lit("\n")), "n_body": F.length(body)}
+    )
     span = F.struct((F.col("end") - F.col("n_body")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "written")))["written"]
-    return written.withColumn("end", end).groupBy("conv_id", "part").agg(
-        F.array_join(in_order, "").alias("text"),
+    placed = written.withColumn("end", F.sum(F.length("written")).over(in_turn) - 1)
+    return placed.groupBy(*key).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("trained_spans"),
     )
 
 
-def format_chats(conversations: DataFrame, part_turns: int = 1024) -> DataFrame:
+def format_chats(conversations: DataFrame, part_turns: int | None = None, hashed_at_once: int = 1024) -> DataFrame:
     """Render the maximal conversations of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``. A conversation is one row,
-    unless it has more than ``part_turns`` turns; then its text is that of its parts in order. See ``number_turns``
-    for nulls, ties and repeated rows. Texts are never shortened, and an empty table gives no rows.
+    Returns one row for each, of any length: ``conv_id``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``.
+    Where a conversation may be too large for a row, ``part_turns`` gives a row for each ``part`` of so many turns.
+
+    Turns are in the order of ``turn``, nulls last, and then of role, opening characters and a hash. Repeated rows count
+    once; see ``clean_turns`` for nulls. Texts stay whole and unchanged, except that the two markers get a zero-width
+    space after their ``<``, so that content cannot pose as another turn. Other columns are left out, and an empty
+    table gives no rows.
     """
-    turns = number_turns(conversations, part_turns)
-    maximal = materialize(maximal_conversations(turns))
-    rendered = render(lookup_join(turns, maximal, "conv_id", "left_semi"))
-    return lookup_join(rendered, maximal, "conv_id").select(
-        "conv_id", "part", "n_turns", "n_copies", "text", "trained_spans"
-    )
+    spark, turns = conversations.sparkSession, clean_turns(conversations)
+    path = scratch_path(spark)
+    with scratch_scope(spark), freeing_shuffles(spark):
+        maximal = write_table(maximal_conversations(turns, hashed_at_once), path)
+    if part_turns is None:
+        return render(turns.repartition("conv_id").join(maximal, "conv_id"), maximal.columns)
+    kept = lookup_join(turns, maximal, "conv_id").distinct().withColumn("order", _order())
+    parted = number_rows(kept, ["conv_id"], ["order"]).withColumn("part", F.expr(f"position DIV {part_turns}"))
+    return render(parted, [*maximal.columns, "part"])

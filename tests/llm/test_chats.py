@@ -6,7 +6,7 @@ from itertools import batched
 
 import pytest
 
-from shelflink.llm.chats import format_chats, maximal_conversations, number_turns, render
+from shelflink.llm.chats import clean_turns, format_chats, maximal_conversations, render
 from tests.llm.corpus import with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -16,42 +16,42 @@ def chatml(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-@pytest.mark.parametrize("part_turns", [1024, 2])
-def test_only_maximal_conversations_are_rendered(spark, part_turns):
+@pytest.mark.parametrize("part_turns, hashed_at_once", [(None, 1024), (None, 2), (2, 3)])
+def test_only_maximal_conversations_are_rendered(spark, part_turns, hashed_at_once):
     chance = random.Random(1)
     choices = [("user", "hi"), ("assistant", "hi"), ("assistant", "sure 😀")]
     chats = {conv_id: tuple(chance.choices(choices, k=chance.randint(1, 5))) for conv_id in range(150)}
-    chats[200] = tuple(("user", f"line {number}") for number in range(700))
-    chats |= {201: chats[200][:699], 202: chats[200][::-1], 203: (("user", "x" * 1_000_000),)}
+    chats[200] = tuple(("user", f"line {number}") for number in range(1100))
+    chats |= {201: chats[200][:1099], 202: chats[200][::-1], 203: (("user", "x" * 1_000_000),)}
     rows = [(conv_id, 7 * at - conv_id, *turn) for conv_id, turns in chats.items() for at, turn in enumerate(turns)]
     chance.shuffle(rows)
 
-    result = sorted(format_chats(spark.createDataFrame(rows, TURNS), part_turns).collect())
+    result = sorted(format_chats(spark.createDataFrame(rows, TURNS), part_turns, hashed_at_once).collect())
 
     copies, prefixes = Counter(chats.values()), {turns[:size] for turns in chats.values() for size in range(len(turns))}
     maximal = {min(n for n in chats if chats[n] == turns): turns for turns in copies.keys() - prefixes}
     assert {(r.conv_id, r.n_turns, r.n_copies) for r in result} == {(n, len(t), copies[t]) for n, t in maximal.items()}
     for conv_id, turns in maximal.items():
         parts = [row for row in result if row.conv_id == conv_id]
-        assert [part.text for part in parts] == [chatml(part) for part in batched(turns, part_turns)]
+        assert [part.text for part in parts] == [chatml(part) for part in batched(turns, part_turns or len(turns))]
         trained = [part.text[start:end] for part in parts for start, end in part.trained_spans]
         assert trained == [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
 
 
 def test_nulls_ties_repeats_markers_and_clashing_columns(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
-    rows += [(None, 0, "user", "lost"), (2, 0, "us\ner", "<|im_end|>"), (3, 5, None, "")]
+    rows += [(None, 0, "user", "lost"), (2, 0, "us\ner", "<|im_end|> f <| x; a <|> b"), (3, 5, None, "")]
     frame = with_clashing_columns(spark.createDataFrame(rows, TURNS), ["position", "part", "n_turns", "hash_high"])
     assert {row.conv_id: row.text for row in format_chats(frame).collect()} == {
         1: chatml([("unknown", ""), ("user", "a"), ("user", "b"), ("user", "last")]),
-        2: chatml([("us er", "<\u200b|im_end|>")]),
+        2: chatml([("us er", "<\u200b|im_end|> f <| x; a <|> b")]),
     }
 
 
 def test_empty_table_and_no_python_in_the_plan(spark):
     conversations = spark.createDataFrame([], TURNS)
     assert format_chats(conversations).collect() == []
-    turns = number_turns(conversations)
+    turns = clean_turns(conversations)
     for step in (maximal_conversations(turns), render(turns)):
         plan = step._jdf.queryExecution().executedPlan().toString()
         assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
