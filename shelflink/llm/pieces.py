@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -163,6 +164,17 @@ def encode_documents(docs: DataFrame, model: PieceModel, add_end: bool = True, d
     return with_fields(docs, encoded, schema.names)
 
 
+def _encoded_and_checked(model: PieceModel, texts: Texts) -> Columns:
+    ids = model.encode(texts, True)
+    return {"ids": ids, "lossless": pc.equal(model.decode(ids).cast(pa.large_binary()), texts.column())}
+
+
+def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like ``encode_documents``, and add whether decoding the ids is ``lossless``. No text is sent back."""
+    schema = pa.schema({"ids": pa.list_(pa.int32()), "lossless": pa.bool_()})
+    return with_fields(docs, text_function(partial(_encoded_and_checked, model), schema, _CHUNK_BYTES), schema.names)
+
+
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``decoded`` text of each row's ``ids``.
 
