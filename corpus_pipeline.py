@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate twice, decontaminate, and encode.
 
 Each stage takes the session, the documents that the stage before has kept, and the corpus folder with ``labels`` and
-``benchmark``. All but the last return the columns that they were given. An empty table passes through all of them.
+``benchmark``. All but the last return the columns that they were given. An empty table passes through all of them,
+and every stage reads a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,16 @@ from pyspark.sql import functions as F
 
 from shelflink.llm.decontamination import drop_leaks, split_items
 from shelflink.llm.near_dedup import drop_near_duplicates
-from shelflink.llm.pieces import PieceModel, encode_documents
-from shelflink.llm.quality_rules import fit_quality_rules, with_rule_statistics
+from shelflink.llm.pieces import PieceModel, encode_and_check
+from shelflink.llm.quality_rules import drop_low_quality
 from shelflink.llm.suffix_dedup import repeated_bytes
 from shelflink.llm.tables import read_table
-from shelflink.storage.scratch import Passes, materialize, scratch_scope
+from shelflink.storage.scratch import Passes, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and anomalous documents, and with them null and empty ones. Ids do not matter."""
-    statistics = materialize(with_rule_statistics(docs.select("doc_id", "text")).drop("text"))
-    return fit_quality_rules(statistics, read_table(spark, sf_dir, "labels")).filter(docs)
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +43,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each ``text`` by its ``ids``, ``n_tokens``, and whether decoding them is ``lossless``.
 
-    The ids close with the end id, which is all that a null or empty text gets. Every row stays.
+    The ids close with the end id, which is all that a null or empty text gets. Every row stays, and so does
+    every column that has none of these four names.
     """
-    encoded = encode_documents(docs, PieceModel.load(), decode_again=True)
-    facts = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}
-    return encoded.withColumns(facts).drop("text", "decoded")
+    return encode_and_check(docs, PieceModel.load()).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 
 STAGES = [
