@@ -51,7 +51,7 @@ class Settings:
     n_neighbors: int = 10
     max_examples: int = 16_384
     max_terms: int = 2048
-    min_lift: float = 5.0
+    min_lift: float = 20.0
     min_evidence: float = 15.1
 
 
@@ -61,7 +61,8 @@ def count_terms(texts: Texts, vocabulary: pa.Array | None = None) -> tuple[pa.Ar
     distinct, codes = words.coded()
     spelled = pa.array(map(fold, distinct.to_pylist()), pa.string())
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, STEM_LETTERS), "-", "")
-    terms = pa.concat_arrays([spelled, pc.if_else(pc.greater_equal(pc.utf8_length(spelled), STEM_LETTERS), stems, None)])
+    has_stem = pc.greater_equal(pc.utf8_length(spelled), STEM_LETTERS)
+    terms = pa.concat_arrays([spelled, pc.if_else(has_stem, stems, None)])
     vocabulary = terms.drop_null().unique() if vocabulary is None else vocabulary
     numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy().reshape(2, len(spelled))[:, codes]
     kinds, places = np.nonzero(numbers >= 0)

@@ -13,6 +13,7 @@ from shelflink.llm.arrays import offsets_of
 from shelflink.llm.cosine_index import DIGITS, CosineIndex, Vectors
 from shelflink.llm.toxicity import Settings, calibrate, fit_toxicity
 from tests.llm.corpus import DOCS, ODD_ROWS, Writer, assert_extras_survive, rows_of, table_rows, with_clashing_columns
+from tests.support.dataset import sample_folder
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["Zork", "blarg!", "FÜNKLER", "fünklers", "(grox)"]
@@ -100,11 +101,13 @@ def test_without_labels_nothing_is_toxic_and_an_empty_table_stays_empty(spark):
     assert model.score(docs.limit(0)).collect() == []
 
 
-def test_report_predicts_held_out_labels(spark, sample_corpus):
-    labels = dict(table_rows(sample_corpus, "labels", "doc_id", "toxic"))
-    report = queries.toxicity(spark, sample_corpus).collect()
+def test_report_predicts_held_out_labels(spark):
+    # The smaller samples have only about three toxic examples in each language but English.
+    folder = str(sample_folder("sf0.1"))
+    labels = dict(table_rows(folder, "labels", "doc_id", "toxic"))
+    report = queries.toxicity(spark, folder).collect()
     held_out = {row.doc_id for row in report if row.held_out}
     assert held_out == {row.doc_id for row in report if zlib.crc32(str(row.doc_id).encode()) % 4 == 2}
     assert not held_out & {neighbor.doc_id for row in report for neighbor in row.neighbors}
     verdicts = Counter((labels.get(row.doc_id), row.predicted) for row in report if row.held_out)
-    assert verdicts[1, 1] >= 2 * verdicts[1, 0] and verdicts[0, 1] <= 0.03 * verdicts[0, 0]
+    assert verdicts[1, 1] >= 6 * verdicts[1, 0] and verdicts[0, 1] <= 0.02 * verdicts[0, 0]
