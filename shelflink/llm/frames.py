@@ -81,7 +81,7 @@ def _named(rows: DataFrame, name: str) -> Column:
 
 
 def packed_row(rows: DataFrame) -> Column:
-    """All columns as one struct named ``row``, where their names cannot clash with those that an operator works with."""
+    """All columns as one struct named ``row``, where their names cannot clash with an operator's own."""
     return F.struct(*(_named(rows, name).alias(f"_{at}") for at, name in enumerate(rows.columns))).alias("row")
 
 
@@ -92,7 +92,7 @@ def unpacked_rows(rows: DataFrame, names: list[str], added: Mapping[str, Column]
 
 
 def draw(rows: DataFrame, lot: Column, size: int) -> DataFrame:
-    """A repeatable sample of at most ``size`` rows by a hash. A filter leaves about twice as many before any is sorted."""
+    """A repeatable sample of at most ``size`` rows by a hash. A filter leaves about twice as many to be sorted."""
     return rows.where(F.pmod(lot, rows.count() + 1) < 2 * size).orderBy(lot).limit(size)
 
 

@@ -39,7 +39,7 @@ def group_spellings(
     but ``word`` is read. See ``pivots.near_words`` for ``crowd``.
     """
     if min_length < MIN_LENGTH or min_ratio <= 1:
-        raise ValueError(f"words need at least {MIN_LENGTH} code points, and a form must be more frequent than its word")
+        raise ValueError(f"words need at least {MIN_LENGTH} code points, and the ratio must be above 1")
     counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     with freeing_shuffles(occurrences.sparkSession):
         words = materialize(counts.where(F.col("n") >= min_count))

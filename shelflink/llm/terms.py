@@ -18,7 +18,14 @@ _UNSPACED = [
     (0x20000, 0x3FFFF),
 ]
 # General punctuation and spaces, then those of East Asian text and their full-width forms.
-_PUNCTUATION = [(0x2000, 0x206F), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+_PUNCTUATION = [
+    (0x2000, 0x206F),
+    (0x3000, 0x303F),
+    (0xFF01, 0xFF0F),
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+]
 
 
 def fold(word: bytes) -> bytes:

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import batched
+from itertools import batched, groupby
 
 import pytest
 
+from shelflink.llm import queries
 from shelflink.llm.chats import clean_turns, format_chats, maximal_conversations, render
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import rows_of, table_rows, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -48,6 +49,14 @@ def test_nulls_ties_repeats_markers_and_clashing_columns(spark):
     }
 
 
+def test_report_on_the_sample_corpus(spark, sample_corpus):
+    rows = sorted(table_rows(sample_corpus, "conversations", "conv_id", "turn", "role", "text"))
+    chats = {conv_id: chatml(row[2:] for row in turns) for conv_id, turns in groupby(rows, lambda row: row[0])}
+    firsts = {text: conv_id for conv_id, text in reversed(chats.items())}
+    expected = [(firsts[text], text) for text in firsts if sum(other.startswith(text) for other in firsts) == 1]
+    assert rows_of(queries.chat_formatting(spark, sample_corpus), "conv_id", "text") == Counter(expected)
+
+
 def test_empty_table_and_no_python_in_the_plan(spark):
     conversations = spark.createDataFrame([], TURNS)
     assert format_chats(conversations).collect() == []

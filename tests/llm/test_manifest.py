@@ -51,7 +51,7 @@ def assert_manifest(manifest, rows, fan_out=3):
 
 @pytest.mark.parametrize("fan_out, block_levels", [(3, 2), (2, 12)])
 def test_sweeps_give_the_trees_that_are_built_level_by_level(spark, fan_out, block_levels):
-    sizes = {None: 2, "": 1, "a": 3, "B": 9, "b": 10, "￿": 81, "😀": 82, "hot": 700} | dict.fromkeys("cdefg", 4)
+    sizes = {None: 2, "": 1, "a": 3, "B": 9, "b": 10, "\uffff": 81, "😀": 82, "hot": 700} | dict.fromkeys("cdefg", 4)
     rows = [(7 * at - 50, source, "en", at, f"text {at}") for source, size in sizes.items() for at in range(size)]
     rows += [(doc_id, "odd", None, None, text) for doc_id, text in [*ODD_ROWS, (1, "é" * 2_000_000)]]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), ["tree", "row", "digest", "size", "Root"])

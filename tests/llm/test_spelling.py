@@ -56,7 +56,8 @@ def test_no_pair_is_lost_among_tied_bigrams_or_in_split_crowds(spark, crowd):
     chance = random.Random(crowd)
     alphabets = ["ab", "aaaé", "abcÿ", "語😀a"]
     words = {"".join(chance.choices(chance.choice(alphabets), k=chance.randint(4, 9))) for _ in range(4000)}
-    expected = Counter((word, other) for word, near in neighbors_by_hand(words).items() for other in near if word < other)
+    neighbors = neighbors_by_hand(words)
+    expected = Counter((word, other) for word in words for other in neighbors[word] if word < other)
     assert rows_of(near_words(spark.createDataFrame(zip(words), "word string"), crowd)) == expected
 
 
