@@ -34,11 +34,11 @@ Members = dict[str, str]
 IDENTITY = {"id": "variant", "lastrevid": "variant"}
 ARTICLE = {"sitelinks": "struct<enwiki: struct<title: variant>>"}
 ENGLISH_TERMS = dict.fromkeys(["labels", "descriptions"], "struct<en: struct<value: variant>>")
-ALL_NAMES = {
+LABELS_AND_ALIASES = {
     "labels": "map<string, struct<value: variant>>",
     "aliases": "map<string, array<struct<value: variant>>>",
-    "sitelinks": "map<string, struct<title: variant>>",
 }
+ALL_NAMES = LABELS_AND_ALIASES | {"sitelinks": "map<string, struct<title: variant>>"}
 ALL_CLAIMS = {"claims": f"map<string, array<struct<rank: string, mainsnak: struct<datatype: string, {_VALUE}>>>>"}
 
 
@@ -116,10 +116,18 @@ def article_title() -> Column:
     return as_string(F.col("sitelinks.enwiki.title"))
 
 
+def _term_values() -> Column:
+    return F.concat(or_empty(F.map_values("labels")), flat_map(F.map_values("aliases"), lambda found: found))["value"]
+
+
+def labels_and_aliases() -> Column:
+    """The labels and aliases in all languages, repeats included."""
+    return map_present(_term_values(), as_string)
+
+
 def all_names() -> Column:
     """The distinct labels, aliases and article titles in all languages."""
-    terms = F.concat(or_empty(F.map_values("labels")), flat_map(F.map_values("aliases"), lambda found: found))
-    names = F.concat(terms["value"], or_empty(F.map_values("sitelinks"))["title"])
+    names = F.concat(_term_values(), or_empty(F.map_values("sitelinks"))["title"])
     return F.array_distinct(map_present(names, as_string))
 
 

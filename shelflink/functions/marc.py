@@ -14,6 +14,8 @@ from shelflink.functions.text import null_if_empty
 
 # The fields that name a person, body, meeting, subject, place or series.
 HEADING_TAGS = ("100", "110", "111", "600", "610", "650", "651", "700", "710", "830")
+# What catalogers end a heading with.
+HEADING_ENDS = " ,."
 
 
 def subfield(code: str | Column, value: Column) -> Column:
@@ -70,7 +72,7 @@ def title() -> Column:
 
 def heading_text(subfields: Column | str) -> Column:
     """The first $a without the spaces, commas and full stops that catalogers end it with."""
-    return F.rtrim(first_value_of(subfields, "a"), F.lit(" ,."))
+    return F.rtrim(first_value_of(subfields, "a"), F.lit(HEADING_ENDS))
 
 
 def heading_type(tag: Column | str) -> Column:
@@ -88,12 +90,17 @@ def _spelled(*parts: Column) -> Column:
     return F.array_join(F.array(*parts), "")
 
 
+def subfield_text(subfields: Column | str) -> Column:
+    """Subfields in the catalogers' notation, such as ``$aOne :$btwo``."""
+    written = F.transform(or_empty(subfields), lambda item: _spelled(F.lit("$"), item["code"], item["value"]))
+    return F.array_join(written, "")
+
+
 def datafield_lines() -> Column:
     """Each datafield in the catalogers' notation, such as ``245 10$aOne :$btwo``."""
 
     def line(field: Column) -> Column:
-        subfields = F.transform(field["subfields"], lambda item: _spelled(F.lit("$"), item["code"], item["value"]))
-        return _spelled(field["tag"], F.lit(" "), field["ind1"], field["ind2"], F.array_join(subfields, ""))
+        return _spelled(field["tag"], F.lit(" "), field["ind1"], field["ind2"], subfield_text(field["subfields"]))
 
     return F.transform(or_empty("datafields"), line)
 

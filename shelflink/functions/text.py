@@ -26,6 +26,19 @@ def safe_file_name(text: Column | str) -> Column:
     return F.when(F.length(encoded) <= _LONGEST_NAME, visible).otherwise(F.sha2(text, 256))
 
 
+def percent_encoded(text: Column | str) -> Column:
+    """The text as one segment of a URL: every byte but ASCII letters, digits and ``-._~`` is written as ``%XX``."""
+    encoded = F.url_encode(text)
+    for in_forms, in_paths in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(in_forms), F.lit(in_paths))
+    return encoded
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo ``percent_encoded``. A text with a stray percent sign stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def one_line(text: Column | str) -> Column:
     """The text with its line breaks spelled out, so that it takes exactly one line of a list."""
     return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
@@ -39,3 +52,8 @@ def fold(text: Column | str) -> Column:
         return pa.array(folded, pa.string())
 
     return F.arrow_udf(fold_batch, "string")(text)
+
+
+def quick_fold(text: Column | str) -> Column:
+    """Like ``fold``, for many texts: those in plain ASCII never leave the JVM."""
+    return F.coalesce(fold(F.when(F.length(text) != F.octet_length(text), F.make_valid_utf8(text))), F.lower(text))

@@ -1,12 +1,13 @@
 """Moving between nested records and flat tables of their fields."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.functions import links, marc
-from shelflink.functions.arrays import once, present, tally
+from shelflink.functions.arrays import let, once, present, tally
 from shelflink.operators.joins import record_join
 
 Keep = Column | str
@@ -71,3 +72,13 @@ def attach_to_records(
     """
     entries = F.collect_list(F.struct("field_pos", value))
     return record_join(records, fields.groupBy(*key).agg(F.map_from_entries(entries).alias(name)), key, "left")
+
+
+def edit_marked_fields(marks: str, edit: Callable[[Column, Column], Column]) -> Column:
+    """The datafields after ``edit(subfields, mark)`` of those with a mark in a map of ``attach_to_records``."""
+
+    def edited(field: Column, mark: Column) -> Column:
+        return F.when(mark.isNull(), field).otherwise(field.withField("subfields", edit(field["subfields"], mark)))
+
+    datafields = F.transform("datafields", lambda field, at: let(F.try_element_at(marks, at), partial(edited, field)))
+    return F.when(F.isnull(marks), F.col("datafields")).otherwise(datafields)

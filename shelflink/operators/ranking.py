@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflink.storage.scratch import materialize
@@ -43,3 +43,23 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return sliced.join(materialize(offsets), [*group, "_slice"]).select(
         *rows.columns, position.alias("position"), "group_size"
     )
+
+
+def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add, under each name, the sum of an amount over the earlier rows of the group, which may be of any size.
+
+    The rows are dealt into slices by range. Each slice adds up its own rows, and only the totals of the slices meet in
+    a window. The conditions are those of ``number_rows``, and amounts must not be null.
+    """
+
+    def before(amount: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    key = [*group, "_slice"]
+    in_slice, in_group = Window.partitionBy(*key).orderBy(*order), Window.partitionBy(*group).orderBy("_slice")
+    dealt = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(dealt.withColumns({name: before(amount, in_slice) for name, amount in amounts.items()}))
+    totals = sliced.groupBy(*key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    carried = totals.select(*key, F.struct(*(before(name, in_group).alias(name) for name in amounts)).alias("_carried"))
+    sums = ((F.col(name) + F.col("_carried")[name]).alias(name) for name in amounts)
+    return sliced.join(materialize(carried), key).select(*rows.columns, *sums)

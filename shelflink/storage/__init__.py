@@ -1 +1 @@
-"""Where results live: scratch tables, versioned output folders and tables that take upserts."""
+"""Where results live: scratch tables, versioned output folders, and bucketed, sorted and keyed tables."""

@@ -56,8 +56,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys of ``remove`` that are not among them."""
+        rows = rows.dropDuplicates(list(self.key))
         if folders := self._folders():
-            rows = materialize(rows.dropDuplicates(list(self.key)))
+            rows = materialize(rows)
             keys = rows.select(*self.key)
             if remove is not None:
                 keys = keys.unionByName(materialize(remove.select(*self.key)))

@@ -22,6 +22,10 @@ class SharedPath:
         """The absolute URI, which means the same place on every executor."""
         return self._filesystem.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, as Spark's readers and writers take it."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 

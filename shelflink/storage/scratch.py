@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from shelflink.storage.paths import TemporaryFolder
@@ -77,6 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``materialize``, and take integer aggregates of the rows in the same pass. They are 0 if there are none."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return table, {name: observation.get.get(name) or 0 for name in aggregates}
+
+
 class Passes:
     """The state of a loop as written tables, of which only the latest is kept, in the scope where the loop began."""
 

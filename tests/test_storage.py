@@ -83,6 +83,12 @@ def test_upserts_and_removals_add_up_across_rewrites(spark, tmp_path):
         assert len(table.read().inputFiles()) <= 2
 
 
+def test_the_first_upsert_too_keeps_a_repeated_key_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(counts(spark, a=2).union(counts(spark, a=2)))
+    assert_rows(table.read(), [("a", 2)])
+
+
 def test_the_current_files_hold_the_rows_and_nothing_else(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=2)
     table.replace(counts(spark, a=1, b=1, c=1))
