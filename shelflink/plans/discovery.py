@@ -1,11 +1,12 @@
-"""The tables behind the public site's pages for people, places and subjects."""
+"""The tables behind the public site: its search, and its pages for people, places and subjects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflink.operators import authorities, concepts, places
-from shelflink.operators.inventory import unsuppressed
+from shelflink.operators import authorities, concepts, places, search
+from shelflink.operators.inventory import publishable, unsuppressed
 from shelflink.sources.tables import Tables
-from shelflink.storage.scratch import write_table
+from shelflink.storage.scratch import materialize, write_table
+from shelflink.storage.sorted_table import SortedTable
 from shelflink.storage.versions import new_version
 
 
@@ -45,3 +46,15 @@ def subject_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank heading pages by their PageRank in the graph of unsuppressed records and their authorities."""
     return concepts.concept_rank(unsuppressed(Tables(spark, data_dir).records))
+
+
+def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the publishable titles by their own words, and by those of the names that their headings are linked to.
+
+    The ``index`` is a ``SortedTable`` by term, which ``operators.search.search`` answers queries from.
+    """
+    tables = Tables(spark, data_dir)
+    records = materialize(publishable(search.indexed_texts(tables.records), tables.holdings))
+    rows = search.postings(records, search.linked_names(tables.authorities, tables.lookup, tables.dump_lines))
+    with new_version(spark, out_dir) as folder:
+        return SortedTable(spark, f"{folder}/index", "term").write(rows, then_by="bib_id")
