@@ -10,8 +10,9 @@ from shelflink.functions.text import fold
 from shelflink.operators.concepts import authority_sets, set_members
 from shelflink.operators.fields import attach_to_records, authority_usage, heading_fields
 from shelflink.operators.fuzzy import similar_texts
-from shelflink.operators.graphs import chain_ends, loop_members, transitive_closure
+from shelflink.operators.graphs import chain_ends, transitive_closure
 from shelflink.operators.joins import lookup_join, salted_join
+from shelflink.operators.loops import strong_components
 from shelflink.storage.scratch import materialize
 
 # A heading field and an authority with the same values here have the same wording and fitting tags.
@@ -101,37 +102,64 @@ def fuzzy_candidates(records: DataFrame, authorities: DataFrame) -> DataFrame:
     )
 
 
-def resolve_replacements(authorities: DataFrame, records: DataFrame) -> DataFrame:
-    """Where each replaced authority leads in the end, and how many fields still use it."""
+def replacement_outcomes(authorities: DataFrame) -> DataFrame:
+    """The ``status`` of each replaced ``lc_id``, and if "resolved" the ``final_id`` in force and its ``n_hops``."""
     replaced = authorities.where(F.isnotnull("replaced_by"))
     ends = chain_ends(replaced.selectExpr("lc_id AS node", "replaced_by AS target"))
     in_force = authorities.where(F.isnull("replaced_by")).selectExpr("lc_id AS end", "lc_id AS final_id")
     resolved = F.isnotnull("final_id")
-    outcomes = lookup_join(ends, in_force, "end", "left").select(
+    return lookup_join(ends, in_force, "end", "left").select(
         F.col("node").alias("lc_id"),
         F.when(resolved, "resolved").when(F.isnull("end"), "loop").otherwise("dangling").alias("status"),
         "final_id",
         F.when(resolved, F.col("n_hops")).alias("n_hops"),
     )
+
+
+def resolve_replacements(authorities: DataFrame, records: DataFrame) -> DataFrame:
+    """Where each replaced authority leads in the end, and how many fields still use it."""
     usage = authority_usage(records).select("lc_id", "n_fields")
-    return outcomes.join(usage, "lc_id", "left").fillna({"n_fields": 0})
+    return replacement_outcomes(authorities).join(usage, "lc_id", "left").fillna({"n_fields": 0})
+
+
+def _broader_edges(authorities: DataFrame, *keep: str) -> DataFrame:
+    """From each ``node`` to each distinct broader ``target``, and whether that ``is_known`` among the authorities."""
+    targets = F.explode(F.array_distinct(F.array_compact("broader_ids"))).alias("target")
+    edges = authorities.select(F.col("lc_id").alias("node"), targets, *keep)
+    known = authorities.selectExpr("lc_id AS target", "true AS is_known")
+    return materialize(lookup_join(edges, known, "target", "left").fillna({"is_known": False}))
+
+
+def broader_faults(authorities: DataFrame) -> DataFrame:
+    """The links to broader terms whose ``fault`` is that they lie on a "loop", or lead to an "unknown" id.
+
+    Loops that share an authority count as one, under the smallest ``loop_id`` of their ``n_members``.
+    """
+    edges = _broader_edges(authorities, "heading")
+    groups = strong_components(edges.where("is_known"))
+    starts = lookup_join(edges, groups, "node", "left")
+    ends = lookup_join(starts, groups.selectExpr("node AS target", "component AS reached"), "target", "left")
+    return ends.where("NOT is_known OR node = target OR component = reached").selectExpr(
+        "node AS lc_id",
+        "target AS broader_id",
+        "heading",
+        "if(is_known, 'loop', 'unknown') AS fault",
+        "if(is_known, coalesce(component, node), null) AS loop_id",
+        "if(is_known, coalesce(n_members, 1), null) AS n_members",
+    )
 
 
 def _hierarchy(authorities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``node`` of each subject's ``lc_id``, and the edges from a ``node`` to an ``ancestor`` one step up.
 
-    The subjects of a loop all have the same narrower subjects, so they share a node. Loops are found along one link
-    of each subject: that to the broader subject with the fewest narrower ones, which passes over general headings.
-    A loop that this misses only makes the closure larger.
+    Subjects that all reach each other have the same narrower subjects, so they share a node.
     """
     subjects = authorities.where(F.col("tag") == _SUBJECT_TAG)
-    links = subjects.select("lc_id", F.explode("broader_ids").alias("target")).where("lc_id <> target")
-    links = materialize(lookup_join(links, subjects.selectExpr("lc_id AS target"), "target", "left_semi"))
-    weighed = lookup_join(links, links.groupBy("target").count(), "target").groupBy(F.col("lc_id").alias("node"))
-    loops = loop_members(weighed.agg(F.min(F.struct("count", "target"))["target"].alias("target")))
-    nodes = subjects.join(loops.toDF("lc_id", "loop"), "lc_id", "left")
-    nodes = materialize(nodes.selectExpr("lc_id", "coalesce(loop, lc_id) AS node"))
-    return nodes, lookup_join(links.join(nodes, "lc_id"), nodes.toDF("target", "ancestor"), "target")
+    edges = _broader_edges(subjects).where("is_known")
+    nodes = subjects.join(strong_components(edges).withColumnRenamed("node", "lc_id"), "lc_id", "left")
+    nodes = materialize(nodes.selectExpr("lc_id", "coalesce(component, lc_id) AS node"))
+    links = edges.selectExpr("node AS lc_id", "target").join(nodes, "lc_id")
+    return nodes, lookup_join(links, nodes.toDF("target", "ancestor"), "target")
 
 
 def subject_rollup(authorities: DataFrame, records: DataFrame) -> DataFrame:

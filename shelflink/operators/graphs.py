@@ -97,22 +97,6 @@ def chain_steps(pointers: DataFrame) -> DataFrame:
     return state.where(F.isnotnull("step_no")).select("node", "step_no")
 
 
-def loop_members(pointers: DataFrame) -> DataFrame:
-    """Each ``node`` on a loop of ``node`` -> ``target`` pointers, one per node, and the smallest node of its ``loop``.
-
-    Each pass doubles the reach of the pointers, and drops the nodes whose chain ends within it. Once the reach
-    exceeds the number of nodes that are left, each of them has gone all the way round a loop and points into it.
-    """
-    passes = Passes()
-    state, reach = passes.write(pointers.selectExpr("node", "target", "node AS loop")), 1
-    while reach <= state.count():
-        ahead = state.selectExpr("node AS target", "target AS further", "loop AS loop_ahead")
-        jumped = lookup_join(state, ahead, "target")
-        state = passes.write(jumped.selectExpr("node", "further AS target", "least(loop, loop_ahead) AS loop"))
-        reach *= 2
-    return state.join(state.selectExpr("target AS node").distinct(), "node").select("node", "loop")
-
-
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """The distinct pairs of a ``node`` and another node, its ``ancestor``, that the edges lead to.
 

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from shelflink.operators import graphs
+from shelflink.operators.loops import strong_components
 from tests.support import by_hand
 from tests.support.results import assert_rows
 
@@ -62,9 +63,33 @@ def test_transitive_closure_of_a_deep_chain_a_diamond_and_a_loop(spark, passes):
     assert len(passes) <= 9
 
 
-def test_loop_members_leave_out_chains_and_the_ways_into_loops(spark, passes):
-    loop = shuffled(100)
-    pointers = [*pairwise([*loop, loop[0]]), (500, 500), (-1, -2), (-2, loop[7]), *pairwise(range(200, 220))]
-    result = graphs.loop_members(spark.createDataFrame(pointers, "node int, target int"))
-    assert_rows(result, [*((node, 0) for node in loop), (500, 500)])
-    assert len(passes) <= 8
+def components_by_hand(edges):
+    onward = by_hand.grouped(edges, lambda edge: edge[0])
+
+    def reach(start):
+        found, waiting = {start}, [start]
+        while waiting:
+            waiting += (new := {target for _, target in onward.get(waiting.pop(), [])} - found)
+            found |= new
+        return found
+
+    reached = {node: reach(node) for node in onward}
+    groups = {node: {other for other in found if node in reached.get(other, ())} for node, found in reached.items()}
+    return [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
+
+
+def test_strong_components_of_a_long_loop_with_side_links_and_of_a_random_graph(spark, passes):
+    loop, random = shuffled(300), Random(1)
+    edges = [*pairwise([*loop, loop[0]]), *((node, 1000 + node) for node in loop), *pairwise(range(1000, 1300))]
+    edges += [(500, 500), (-1, -2), (-2, loop[7]), (-2, loop[7])]
+    edges += [(2000 + random.randrange(400), 2000 + random.randrange(400)) for _ in range(520)]
+    assert_rows(strong_components(spark.createDataFrame(edges, "node int, target int")), components_by_hand(edges))
+    assert len(passes) <= 16
+
+
+def test_an_island_too_large_for_a_task_is_divided_by_joins(spark):
+    rings = [(10 * ring + step, 10 * ring + (step + 1) % 3) for ring in range(4) for step in range(3)]
+    # Two rings share a node with each other, and the rest are joined in one direction only.
+    edges = [*rings, (0, 10), (0, 20), (30, 0), (0, 5), (5, 0)]
+    result = strong_components(spark.createDataFrame(edges, "node int, target int"), task_edges=4)
+    assert_rows(result, components_by_hand(edges))
