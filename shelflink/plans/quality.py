@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflink.functions.marc import control_number, control_value
-from shelflink.operators import authorities, matching, quality
+from shelflink.concurrency import side_by_side
+from shelflink.functions.marc import control_number, control_value, record_text
+from shelflink.operators import authorities, corrections, matching, merging, quality
 from shelflink.operators.fields import select_subfields
+from shelflink.operators.joins import record_join
+from shelflink.sinks.marcxml import write_marcxml
 from shelflink.sources.tables import Tables
-from shelflink.storage.scratch import write_table
+from shelflink.storage.scratch import materialize, write_table
 from shelflink.storage.versions import new_version
 
 
@@ -82,3 +85,43 @@ def resolve_replaced_authorities(spark: SparkSession, data_dir: str) -> DataFram
     """Follow each replaced authority to the one in force, and count the fields that need relinking."""
     tables = Tables(spark, data_dir)
     return authorities.resolve_replacements(tables.authorities, tables.records)
+
+
+def trace_broader_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every link to a broader term that lies on a loop or leads nowhere, so that catalogers can repair it."""
+    return authorities.broader_faults(Tables(spark, data_dir).authorities)
+
+
+def correct_headings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move headings from replaced authorities to those in force, and restore the authorized wording.
+
+    Writes the ``corrected`` records as MARCXML for loading into the catalog, and lists the ``unresolved`` fields with
+    their problem. Returns all records.
+    """
+    tables = Tables(spark, data_dir)
+    fixes = materialize(corrections.heading_corrections(tables.records, tables.authorities))
+    records = materialize(corrections.apply_corrections(tables.records, fixes))
+    unresolved = fixes.where(F.isnotnull("problem")).drop("target", "relinked", "reworded")
+    with new_version(spark, out_dir) as folder:
+        write_marcxml(records.where("n_relinked + n_reworded > 0"), f"{folder}/corrected")
+        unresolved.write.parquet(f"{folder}/unresolved")
+    return records.select("bib_id", "n_relinked", "n_reworded", "n_unresolved", record_text())
+
+
+def merge_duplicate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the unsuppressed records of each title into one, with the headings, numbers, links and holdings of all.
+
+    Writes ``bib_records`` and ``holdings`` as the other jobs read them, and the ``redirects`` from merged records.
+    """
+    tables = Tables(spark, data_dir)
+    members = materialize(merging.choose_survivors(tables.records, matching.duplicate_records(tables.records)))
+    redirects = members.where("bib_id <> survivor_id").drop("n_members")
+    with new_version(spark, out_dir) as folder:
+        records, holdings, _ = side_by_side(
+            spark,
+            lambda: write_table(merging.merge_records(tables.records, members), f"{folder}/bib_records.parquet"),
+            lambda: write_table(merging.move_holdings(tables.holdings, members), f"{folder}/holdings.parquet"),
+            lambda: redirects.write.parquet(f"{folder}/redirects"),
+        )
+    stocked = record_join(records, holdings.groupBy("bib_id").agg(F.count("*").alias("n_holdings")), "bib_id", "left")
+    return stocked.fillna({"n_holdings": 0}).select("bib_id", "n_members", "n_added", "n_holdings", record_text())
