@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from shelflink.functions import marc
 from shelflink.functions import links as L
-from shelflink.functions.arrays import count_where, let, once, or_empty, sum_over
+from shelflink.functions.arrays import count_where, flat_map, let, once, or_empty, sum_over
 from shelflink.operators.fields import attach_to_records, authority_fields, authority_uses
 from shelflink.operators.joins import lookup_join
 
 RECORD_KEY = ("bib_id",)
 
 
-def _with_matches(records: DataFrame, links: DataFrame, key: Sequence[str], offers: str = "contenders") -> DataFrame:
+def _with_matches(
+    records: DataFrame, links: DataFrame, key: Sequence[str], offers: str = "contenders", *more: str
+) -> DataFrame:
     """Add ``matches``, a map from field position to ``viaf_url``, the offered ``urls`` and ``unmatched_id``."""
     wanted = authority_fields(records, *key).select(*key, "field_pos", "lc_id")
-    found = lookup_join(wanted, links.selectExpr("lc_id", "viaf_url", f"{offers}.url AS urls"), "lc_id", "left")
-    match = F.struct("viaf_url", "urls", F.when(F.isnull("urls"), F.col("lc_id")).alias("unmatched_id"))
-    return attach_to_records(records, key, found, match, "matches")
+    offered = links.selectExpr("lc_id", "viaf_url", f"{offers}.url AS urls", *more)
+    match = F.struct(*offered.columns[1:], F.when(F.isnull("urls"), F.col("lc_id")).alias("unmatched_id"))
+    return attach_to_records(records, key, lookup_join(wanted, offered, "lc_id", "left"), match, "matches")
 
 
 def _edit_linked_fields(edit: Callable[[Column, Column], Column]) -> Column:
@@ -53,6 +55,11 @@ def _enhanced_columns() -> dict[str, Column]:
     return {"datafields": _edit_linked_fields(edit), "unmatched_ids": unmatched_ids, "n_before": L.count_links()}
 
 
+def _enhanced(matched: DataFrame) -> DataFrame:
+    enhanced = matched.withColumns(_enhanced_columns()).drop("matches")
+    return enhanced.withColumn("n_after", L.count_links()).withColumn("changed", F.expr("n_after > n_before"))
+
+
 def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Enhance records that are identified by the ``key`` columns.
 
@@ -60,8 +67,14 @@ def enhance(records: DataFrame, links: DataFrame, key: Sequence[str] = RECORD_KE
     of the authority are appended, and only the first link per host stays. Adds ``n_before`` and ``n_after``
     (the record's links), ``changed`` (it gained some) and ``unmatched_ids`` (one per field, in order).
     """
-    enhanced = _with_matches(records, links, key).withColumns(_enhanced_columns()).drop("matches")
-    return enhanced.withColumn("n_after", L.count_links()).withColumn("changed", F.expr("n_after > n_before"))
+    return _enhanced(_with_matches(records, links, key))
+
+
+def enhance_noting_sources(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Like ``enhance``, and add ``offered_by``: the source's ``ord`` for each link on offer, kept or not."""
+    matched = _with_matches(records, links, RECORD_KEY, "contenders", "offers.ord AS sources")
+    sources = flat_map(F.map_values("matches"), lambda match: match["sources"])
+    return _enhanced(matched.withColumn("offered_by", sources))
 
 
 def changed_records(enhanced: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from shelflink.functions import description, marc
 from shelflink.functions.arrays import literal, map_present, or_empty
 from shelflink.functions.links import is_web_address
 from shelflink.operators.link_reports import traced_fields
+from shelflink.operators.site_pages import page_url
 
 RECORD_NAMESPACE = "urn:bib:"
 AUTHORITY_NAMESPACE = "urn:lc:"
@@ -103,7 +104,7 @@ def _offer(holding: Column) -> Column:
 
 def web_markup(enhanced: DataFrame, holdings_by_record: DataFrame, site_url: str) -> DataFrame:
     """``url`` and schema.org ``json_ld`` of each record's page. The JSON is safe inside a script element."""
-    url = F.concat(F.lit(f"{site_url}/title/"), F.col("bib_id").cast("string"))
+    url = page_url(site_url, "title", "bib_id")
     kind = F.when(description.is_serial(), "Periodical").otherwise(
         _type_of(description.record_type(), _WORK_TYPES, "CreativeWork")
     )

@@ -1,24 +1,30 @@
 """Publishing the catalog: as bundles for upload, as linked data, and as markup for the web."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.concurrency import side_by_side
 from shelflink.operators import inventory, linked_data
 from shelflink.operators.bibframe import to_bibframe
-from shelflink.operators.enhance import enhance
+from shelflink.operators.enhance import enhance, enhance_noting_sources
 from shelflink.operators.exports import assign_bundles
 from shelflink.operators.joins import lookup_join
 from shelflink.operators.lookup import authority_links
-from shelflink.schemas import RECORD_COLUMNS
+from shelflink.operators.site_pages import page_facts, site_pages
+from shelflink.schemas import RECORD_COLUMNS, VIAF_ID
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.lists import write_audit_files
 from shelflink.sinks.marcxml import serialized
+from shelflink.sinks.sitemaps import write_sitemaps
 from shelflink.sinks.triples import write_ntriples
-from shelflink.sinks.xml import write_sitemaps
-from shelflink.sources.tables import Tables
-from shelflink.storage.scratch import materialize, write_table
-from shelflink.storage.versions import new_version
+from shelflink.sources.tables import Tables, settings_rows
+from shelflink.storage.paths import SharedPath
+from shelflink.storage.scratch import materialize, materialize_observed, output_folder, write_table
+from shelflink.storage.versions import current_version, new_version
+
+_TOTALS = "manifest/_TOTALS.json"
 
 
 def plan_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +34,41 @@ def plan_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_bundles(files.agg(F.count("*").alias("n_records")), "source_file")
 
 
+def _record_counts() -> dict[str, Column]:
+    return {
+        "n_records": F.count("*"),
+        "n_changed": F.count_if("changed"),
+        "n_links": F.sum("n_after"),
+        "n_unmatched": F.sum(F.size("unmatched_ids")),
+    }
+
+
+def _enhance_and_count(records: DataFrame, lookup: DataFrame, registry: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stored table of the ``serialized`` enhanced records, and their totals, which cost no further scan."""
+    offers = {}
+    for source in settings_rows(registry.where(F.col("prop") != VIAF_ID)):
+        n_offered = F.expr(f"sum(size(offered_by) - size(array_remove(offered_by, {source.ord}L)))")
+        offers[f"n_offered_{source.prop}"] = n_offered + offers.get(f"n_offered_{source.prop}", 0)
+    others = {"n_links_before": F.sum("n_before"), "n_unnumbered": F.count_if(F.isnull("control_number"))}
+    enhanced = serialized(enhance_noting_sources(records, authority_links(lookup, registry)))
+    return materialize_observed(enhanced, **_record_counts(), **others, **offers)
+
+
 def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalize, enhance and bundle the publishable records, ten source files to a tar.gz.
 
-    Also writes the changed records, both audit lists, and the ``manifest`` that it returns.
+    Also writes the changed records, both audit lists, and the ``manifest`` that it returns, with the totals of the run.
     """
     tables = Tables(spark, data_dir)
     records = materialize(inventory.prepared(tables.records, tables.holdings, tables.rules))
-    enhanced = materialize(serialized(enhance(records, authority_links(tables.lookup, tables.link_sources))))
+    enhanced, run_totals = _enhance_and_count(records, tables.lookup, tables.link_sources)
     bundles = assign_bundles(enhanced.select("source_file").distinct(), "source_file").withColumn(
         "archive_name", F.format_string(f"catalog_%06d{ARCHIVE_SUFFIX}", "bundle_no")
     )
     bundled = lookup_join(enhanced, bundles, "source_file")
     totals = bundled.groupBy("bundle_no", "archive_name").agg(
         F.count_distinct("source_file").cast("int").alias("n_files"),
-        F.count("*").alias("n_records"),
-        F.count_if("changed").alias("n_changed"),
-        F.sum("n_after").alias("n_links"),
-        F.sum(F.size("unmatched_ids")).alias("n_unmatched"),
+        *(count.alias(name) for name, count in _record_counts().items()),
     )
     with new_version(spark, out_dir) as folder:
         archives, _ = side_by_side(
@@ -54,9 +77,22 @@ def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
             lambda: write_audit_files(enhanced, folder),
         )
         manifest = write_table(totals.join(archives, "archive_name"), f"{folder}/manifest")
+        SharedPath(spark, f"{folder}/{_TOTALS}").write_bytes(json.dumps(run_totals).encode())
     return manifest.select("bundle_no", "n_files", "n_records", "n_changed", "n_links", "n_unmatched", "archive_name")
 
 
+def publication_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report the totals that ``publish_catalog`` took on its way, publishing first if ``out_dir`` has no publication.
+
+    Each ``counter`` is of records, links or unmatched fields, or of the links that one source offered.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if not current_version(spark, out_dir):
+        publish_catalog(spark, data_dir, out_dir)
+    totals = json.loads(SharedPath(spark, f"{current_version(spark, out_dir)}/{_TOTALS}").read_bytes())
+    return spark.createDataFrame(totals.items(), "counter string, total bigint")
+
+
 def export_link_triples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the links between unsuppressed records, authorities and outside sources as N-Triples."""
     tables = Tables(spark, data_dir)
@@ -88,5 +124,16 @@ def export_web_markup(
     by_record = inventory.holdings_by_record(inventory.inventory(tables.holdings), tables.records)
     with new_version(spark, out_dir) as folder:
         pages = write_table(linked_data.web_markup(enhanced, by_record, site_url), f"{folder}/pages")
-        write_sitemaps(pages, f"{folder}/sitemaps")
+        undated = pages.selectExpr("url AS page_url", "date(null) AS last_modified")
+        write_sitemaps(undated, f"{folder}/sitemaps", site_url)
     return pages
+
+
+def build_sitemaps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, site_url: str = "https://catalog.example"
+) -> DataFrame:
+    """Write ``sitemaps`` and their index for the page of every publishable title and of each of its authorities."""
+    tables = Tables(spark, data_dir)
+    facts = materialize(inventory.publishable(page_facts(tables.records), tables.holdings))
+    with new_version(spark, out_dir) as folder:
+        return write_sitemaps(site_pages(facts, site_url), f"{folder}/sitemaps", site_url)

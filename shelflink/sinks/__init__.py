@@ -1 +1 @@
-"""Writers for MARCXML, tar.gz bundles, id lists and N-Triples. Each expects a folder that is new."""
+"""Writers for MARCXML, tar.gz bundles, id lists, sitemaps and N-Triples. Each expects a folder that is new."""

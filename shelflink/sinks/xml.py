@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 
 from shelflink.storage.paths import SharedPath
 
-# The root element of a sitemap, and the most addresses that the protocol allows in one.
-_SITEMAP_ROOT = 'urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"'
-_URLS_PER_SITEMAP = 50_000
-
 
 def write_xml(
     rows: DataFrame, folder: str, root_tag: str, row_tag: str, rows_per_file: int, by: Sequence[str] = ()
@@ -22,8 +18,3 @@ def write_xml(
         file = SharedPath(rows.sparkSession, f"{folder}/{name}")
         if file.size() == 0:
             file.write_bytes(f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_tag}/>\n'.encode())
-
-
-def write_sitemaps(pages: DataFrame, folder: str) -> None:
-    """List the ``url`` of each page for search engines."""
-    write_xml(pages.select(pages["url"].alias("loc")), folder, _SITEMAP_ROOT, "url", _URLS_PER_SITEMAP)

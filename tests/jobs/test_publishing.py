@@ -94,6 +94,15 @@ def test_publish_catalog(spark, data, tmp_path):
     assert archived_texts(published(spark, tmp_path) / "archives") == dict(zip(names, map(texts, bundles)))
     assert_audit_files(published(spark, tmp_path), records)
 
+    offers = [item["source"] for r in records for field in r["datafields"] for item in field["trace"]]
+    recount = dict(zip(["n_records", "n_changed", "n_links"], totals(records))) | {
+        "n_unmatched": sum(len(record["unmatched"]) for record in records),
+        "n_links_before": sum(record["n_before"] for record in records),
+        "n_unnumbered": sum(not control(record) for record in records),
+        **{f"n_offered_{row['prop']}": offers.count(row) for row in data.registry if row["prop"] != "p214"},
+    }
+    assert_rows(publishing.publication_totals(spark, "no tables are read again", str(tmp_path)), recount.items())
+
 
 def test_a_smaller_publication_leaves_no_bundle_of_the_earlier_one(spark, tmp_path):
     records = [made_up.record(number, source_file=f"{number:02}.xml") for number in range(11)]
