@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.functions.marc import control_number, control_value, record_text
+from shelflink.functions.text import safe_file_name
 from shelflink.operators import exports, harvest
 from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.lists import write_id_list
-from shelflink.sinks.marcxml import record_xml, write_marcxml
+from shelflink.sinks.marcxml import RECORDS_PER_FILE, record_xml, write_marcxml
 from shelflink.sources.elements import NO_FIELDS, ONLY_LINKS
-from shelflink.sources.marcxml import parse_marcxml, read_marcxml
+from shelflink.sources.marcxml import SPLIT_BYTES, parse_marcxml, read_marcxml
 from shelflink.sources.oai import parse_pages
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import write_table
@@ -27,6 +28,31 @@ def read_marcxml_files(spark: SparkSession, files_dir: str, out_dir: str | None
     )
 
 
+def split_marcxml_files(
+    spark: SparkSession,
+    files_dir: str,
+    out_dir: str | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Cut MARCXML files of any size into ``archives`` of so many records, as the jobs on delivered archives take them.
+
+    Records keep their order, and unreadable files are set aside. Returns each archive with the file that it comes from,
+    the position and control number of its first record, and its number of records.
+    """
+    part, stem = F.expr(f"record_pos DIV {records_per_file:d}"), F.regexp_replace("file_name", r"\.xml$", "")
+    name = F.format_string(f"%s_%06d{ARCHIVE_SUFFIX}", safe_file_name(stem), part)
+    with new_version(spark, out_dir) as folder:
+        files = read_marcxml(spark, files_dir, split_bytes).select_items(control_number(), record_xml())
+        records = files.quarantine(folder).items.withColumn("archive_name", name)
+        write_archives(records, f"{folder}/archives", order=["record_pos"])
+    return records.groupBy("archive_name", "file_name").agg(
+        F.min("record_pos").alias("first_pos"),
+        F.min_by("control_number", "record_pos").alias("first_control_number"),
+        F.count("*").alias("n_records"),
+    )
+
+
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count files, records and titles per export file, per set, per month and overall."""
     return exports.count_records(parse_marcxml(Tables(spark, data_dir).export_files, NO_FIELDS))

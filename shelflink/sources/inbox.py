@@ -8,14 +8,15 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.operators.joins import spread
 from shelflink.storage.paths import SharedPath, arrow_filesystem
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-_NAMES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 8 << 20
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_BATCH_NAMES = 10_000
+_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -31,42 +32,49 @@ class Inbox:
     suffix: str
     content: str
 
-    def names(self) -> DataFrame:
-        """The ``file_name`` of each file that is there now. A folder can only be listed in one go, so one task does."""
+    def listing(self, recursive: bool = False) -> DataFrame:
+        """The ``file_name`` below the folder, ``n_bytes`` and ``modified_at`` of each file that is there now.
+
+        A folder can only be listed in one go, so one task does.
+        """
         uri, suffix = SharedPath(self.spark, self.folder).uri(), self.suffix
 
         def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, path = arrow_filesystem(uri)
-            files = (info.base_name for info in filesystem.get_file_info(FileSelector(path)) if info.is_file)
-            for names in batched((name for name in files if name.endswith(suffix)), _NAMES_PER_BATCH):
-                yield pa.record_batch({"file_name": pa.array(names)})
+            found = filesystem.get_file_info(FileSelector(path, recursive=recursive))
+            for files in batched((file for file in found if file.is_file and file.path.endswith(suffix)), _BATCH_NAMES):
+                rows = ((file.path[len(path) :].lstrip("/"), file.size, file.mtime) for file in files)
+                yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
 
-        return self.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string")
+        return self.spark.range(1, numPartitions=1).mapInArrow(list_folder, from_arrow_schema(_LISTING))
+
+    def names(self) -> DataFrame:
+        """The ``file_name`` of each file in the folder itself."""
+        return self.listing().select("file_name")
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of the names that arrive. Spark does not report empty and hidden files; ``names`` has those too."""
-        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         files = reader.load(self.folder, pathGlobFilter=f"*{self.suffix}", maxFilesPerTrigger=files_per_batch)
         return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
-    def load(self, names: DataFrame) -> DataFrame:
-        """Each ``file_name`` with the file's bytes in the ``content`` column, read by all tasks."""
+    def load(self, files: DataFrame) -> DataFrame:
+        """Add to each ``file_name`` the file's bytes as the ``content`` column, read by all tasks."""
         uri, column = SharedPath(self.spark, self.folder).uri(), self.content
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, path = arrow_filesystem(uri)
-            files, n_bytes = [], 0
-            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-                with filesystem.open_input_file(f"{path}/{name}") as file:
-                    files.append({"file_name": name, column: file.read()})
-                    n_bytes += file.size()
-                if n_bytes >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(files)
-                    files, n_bytes = [], 0
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-        return spread(names.select("file_name")).mapInArrow(read_files, f"file_name string, {column} binary")
+            for batch in batches:
+                contents, n_bytes = [], 0
+                for end, name in enumerate(batch["file_name"].to_pylist(), 1):
+                    with filesystem.open_input_file(f"{path}/{name}") as file:
+                        contents.append(file.read())
+                    n_bytes += len(contents[-1])
+                    if n_bytes >= _BATCH_BYTES or end == len(batch):
+                        yield batch[end - len(contents) : end].append_column(column, pa.array(contents))
+                        contents, n_bytes = [], 0
+
+        return spread(files).mapInArrow(read_files, files.schema.toNullable().add(column, "binary"))
 
     def read(self) -> DataFrame:
         """All files that are there now."""

@@ -2,19 +2,25 @@
 
 import codecs
 import io
+from dataclasses import replace
 from functools import partial
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from shelflink.operators.joins import lookup_join
 from shelflink.schemas import RECORD
 from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents
 from shelflink.sources.elements import ALL_FIELDS, NO_FIELDS, Wanted, children, local_name, marc_record
 from shelflink.sources.inbox import Inbox
+from shelflink.sources.xml_splits import read_pieces
+from shelflink.storage.scratch import materialize_observed
 
 XML_ERRORS = (ParseError, UnicodeDecodeError)
+SPLIT_BYTES = 32 << 20
 
 _CHUNK_BYTES = 1 << 16
 
@@ -66,6 +72,33 @@ def file_summaries(files: DataFrame) -> DataFrame:
     return inspected.select("*", "facts.*").drop("facts", "xml_text")
 
 
-def read_marcxml(spark: SparkSession, folder: str) -> Documents:
-    """Decode every ``*.xml`` file of a folder."""
-    return parse_marcxml(Inbox(spark, folder, ".xml", "xml_text").read())
+def _joined_pieces(pieces: Documents) -> DataFrame:
+    """The rows of whole files, from those of their pieces. Of a damaged file, only its first damaged piece is left."""
+    file, start = Window.partitionBy("file_name"), F.col("start")
+    places = pieces.documents.select(
+        "file_name",
+        start,
+        (F.sum("n_records").over(file.orderBy(start)) - F.col("n_records")).alias("n_before"),
+        F.sum("n_records").over(file).alias("n_all"),
+        F.min(F.when(F.isnotnull("problem"), start)).over(file).alias("damaged_at"),
+    )
+    is_wanted = "coalesce(start = damaged_at, record_pos IS NOT NULL OR n_all = 0 AND start = 0)"
+    return lookup_join(pieces.rows, places, ["file_name", "start"]).where(is_wanted).withColumns(
+        {
+            "record_pos": F.expr("int(n_before + record_pos)"),
+            "n_records": F.expr("if(damaged_at IS NULL, n_all, 0)"),
+            "problem": F.concat(F.format_string("in the piece from byte %d: ", start), "problem"),
+        }
+    )
+
+
+def read_marcxml(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> Documents:
+    """Decode every ``*.xml`` file of a folder. One over ``split_bytes`` is read by many tasks, to the same effect."""
+    inbox = Inbox(spark, folder, ".xml", "xml_text")
+    files, sizes = materialize_observed(inbox.listing(), largest=F.max("n_bytes"))
+    is_large = F.col("n_bytes") > split_bytes
+    small = parse_marcxml(inbox.load(files.where(~is_large).select("file_name")))
+    if sizes["largest"] <= split_bytes:
+        return small
+    large = _joined_pieces(parse_marcxml(read_pieces(folder, files.where(is_large), split_bytes)).stored())
+    return replace(small, rows=small.rows.unionByName(large.select(small.rows.columns)))

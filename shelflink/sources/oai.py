@@ -3,17 +3,18 @@
 from functools import partial
 from xml.etree.ElementTree import Element, fromstring
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflink.functions.text import null_if_empty
+from shelflink.functions.text import null_if_empty, percent_decoded
 from shelflink.operators.ranking import number_rows
 from shelflink.schemas import CONTROLFIELDS, DATAFIELDS, RECORD_COLUMNS
 from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents
 from shelflink.sources.elements import ALL_FIELDS, Wanted, attribute, child, children, local_name, marc_record, text
-from shelflink.sources.inbox import BINARY_FILE
+from shelflink.sources.inbox import Inbox
 from shelflink.sources.marcxml import XML_ERRORS
+from shelflink.storage.scratch import materialize_observed
 
 _ENTRY = f"""struct<
     oai_id: string, datestamp: string, is_deleted: boolean,
@@ -21,6 +22,7 @@ _ENTRY = f"""struct<
     dublin_core: array<struct<name: string, value: string>>
 >"""
 _PAGE = "struct<problem: string, n_entries: int, n_deleted: int, next_token: string, declared_size: string>"
+_RESPONSE = "struct<status: string, error_code: string, response_date: string, n_entries: int, next_token: string>"
 _REQUEST_TOKEN = r"""<(?:\w+:)?request\s[^<>]*\bresumptionToken=(["'])(.*?)\1"""
 
 
@@ -77,25 +79,61 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     return inspected.select("*", "facts.*").drop("facts", "xml_text")
 
 
+def _classify_response(content: bytes, _: Emit) -> dict:
+    try:
+        root = fromstring(content.decode())
+    except XML_ERRORS:
+        return {"status": "malformed" if content else "empty"}
+    listing, error = child(root, "ListRecords"), child(root, "error")
+    facts = {"status": "other", "response_date": text(child(root, "responseDate")) or None}
+    if listing is not None:
+        token = text(child(listing, "resumptionToken"))
+        facts.update(status="readable", n_entries=len(children(listing, "record")), next_token=token or None)
+    elif error is not None:
+        facts.update(status="oai_error", error_code=attribute(error, "code") or None)
+    return facts
+
+
+def with_status(pages: DataFrame) -> DataFrame:
+    """Add each page's ``n_bytes``, and what kind of response it is.
+
+    ``status`` is "empty", "malformed", "readable", "oai_error" or "other". Any well-formed page may have a
+    ``response_date``, an error its ``error_code``, and a readable page has ``n_entries`` and maybe a ``next_token``.
+    """
+    content = F.col("xml_text").cast("binary")
+    size = F.coalesce(F.length(content), F.lit(0)).cast("bigint")
+    facts = Decoder(_classify_response, _RESPONSE, _ENTRY).facts(content)
+    return pages.withColumns({"n_bytes": size, "facts": facts}).select("*", "facts.*").drop("facts")
+
+
+def _stated(name: str) -> Column:
+    """The value that a file's path gives as ``name=value``."""
+    found = F.regexp_extract_all("file_name", F.lit(rf"(?:^|[/;]){name}=([^/;]*?)(?=[/;]|\.xml\z)"))
+    return percent_decoded(F.get(found, 0))
+
+
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The table of pages, from files saved as ``repository=R/metadata_prefix=P/harvest_id=N/<page_no>.xml``.
 
-    Anything may follow the number in a file's name, so that a retry can be saved beside the first attempt. A page's
-    request token is the one that the repository echoes, and it was fetched when its file was written.
+    Values are percent-encoded. Anything may follow the number in a file's name, so that a retry can be saved beside
+    the first attempt, and ``;page_id=``, ``;request_token=`` or ``;fetched_at=`` there state those columns. Otherwise
+    pages are numbered after the stated ids, the token is the one that the repository echoes, and a page was fetched
+    when its file was written. Every file gives a row; the text of an empty one is null.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
-    files = reader.schema(f"{BINARY_FILE}, repository string, metadata_prefix string, harvest_id bigint").load(folder)
-    xml_text = F.col("content").cast("string")
-    token = F.replace(F.regexp_extract(xml_text, _REQUEST_TOKEN, 2), F.lit("&amp;"), F.lit("&"))
-    pages = files.select(
-        "path",
-        "harvest_id",
-        "repository",
-        "metadata_prefix",
-        F.regexp_extract("path", "/([0-9]+)[^/]*$", 1).try_cast("int").alias("page_no"),
-        null_if_empty(token).alias("request_token"),
-        F.col("modificationTime").alias("fetched_at"),
-        xml_text.alias("xml_text"),
+    inbox = Inbox(spark, folder, ".xml", "content")
+    described = inbox.listing(recursive=True).select(
+        "file_name",
+        *(_stated(name).try_cast("bigint").alias(name) for name in ("page_id", "harvest_id")),
+        *(_stated(name).alias(name) for name in ("repository", "metadata_prefix")),
+        F.regexp_extract("file_name", "(?:^|/)([0-9]+)[^/]*$", 1).try_cast("int").alias("page_no"),
+        _stated("request_token").alias("request_token"),
+        F.coalesce(_stated("fetched_at").try_cast("timestamp"), "modified_at").alias("fetched_at"),
     )
-    numbered = number_rows(pages, [], ["harvest_id", "page_no", "fetched_at", "path"])
-    return numbered.select(F.col("position").alias("page_id"), *pages.columns[1:])
+    files, ids = materialize_observed(described, next=F.max("page_id") + 1, n_missing=F.count_if(F.isnull("page_id")))
+    if ids["n_missing"]:
+        numbered = number_rows(files, [], ["harvest_id", "page_no", "fetched_at", "file_name"])
+        files = numbered.withColumn("page_id", F.coalesce("page_id", F.col("position") + ids["next"]))
+    xml_text = F.col("content").cast("string")
+    echoed = F.replace(F.regexp_extract(xml_text, _REQUEST_TOKEN, 2), F.lit("&amp;"), F.lit("&"))
+    pages = inbox.load(files).withColumn("request_token", null_if_empty(F.coalesce("request_token", echoed)))
+    return pages.select(*described.columns[1:], null_if_empty(xml_text).alias("xml_text"))
