@@ -65,6 +65,6 @@ _STEPS = [
 
 # The rows of both tables, in the column order of ``schemas.TABLES``.
 DEFAULT_ROWS = {
-    "link_sources": [(precedence, *source) for precedence, source in enumerate(_SOURCES)],
+    "link_sources": [(precedence, *source, None) for precedence, source in enumerate(_SOURCES)],
     "norm_rules": [(step_no, *step) for step_no, step in enumerate(_STEPS, 1)],
 }

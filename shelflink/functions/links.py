@@ -91,11 +91,6 @@ def is_web_address(text: Column) -> Column:
     return text.startswith("http://") | text.startswith("https://")
 
 
-def source_link(template: Column, value: Column) -> Column:
-    """A source's URL template filled with an identifier. Nothing is trimmed or URL-encoded."""
-    return F.replace(template, F.lit("$1"), F.replace(value, F.lit(" "), F.lit("_")))
-
-
 def without_prefixes(subfields: Column) -> Column:
     return F.transform(
         subfields,

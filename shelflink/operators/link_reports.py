@@ -95,6 +95,12 @@ def counts_by_source(records: DataFrame, links: DataFrame, registry: DataFrame)
     return sources.join(counts, "ord", "left").drop("ord").fillna(0)
 
 
+def gains_from(records: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each record that keeps appended links of some rows of the registry, their number as ``n_new``."""
+    kept = traced_fields(records, links, "bib_id").selectExpr("bib_id", "explode(array_compact(after.ord)) AS ord")
+    return lookup_join(kept, sources, "ord", "left_semi").groupBy("bib_id").agg(F.expr("int(count(*)) AS n_new"))
+
+
 def host_conflicts(records: DataFrame, links: DataFrame) -> DataFrame:
     """The offered links that lose their host, by source and by what they lose to."""
 

@@ -1,6 +1,6 @@
 """The lookup of outside identifiers: building it, choosing among its rows and turning it into links."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelflink.functions.arrays import first_of_each, first_where, let, literal, once
 from shelflink.functions.entities import ARTICLE, Members, article_title, claim_values, first_strings
-from shelflink.functions.links import host_key, is_web_address, source_link
+from shelflink.functions.links import host_key, is_web_address
 from shelflink.operators.ranking import top_per_group
-from shelflink.schemas import ISNI, LC_ID, LOOKUP_COLUMNS, VIAF_ID, lookup_columns
+from shelflink.schemas import LC_ID, LOOKUP_COLUMNS, VIAF_ID, lookup_columns
 from shelflink.sources.dump import current_items, parse_items
 from shelflink.sources.tables import settings_rows
 
@@ -39,7 +39,8 @@ def _as_columns(items: DataFrame, columns: Sequence[str], *keep: str) -> DataFra
 
 
 def _without_empty_values(lookup: DataFrame) -> DataFrame:
-    return lookup.selectExpr("wd", *(f"if({name} = '', null, {name}) AS {name}" for name in LOOKUP_COLUMNS[1:]))
+    values = (f"if({name} = '', null, {name}) AS {name}" for name in lookup_columns(lookup.columns)[1:])
+    return lookup.selectExpr("wd", *values)
 
 
 def lookup_rows(lines: DataFrame, registry: DataFrame | None = None) -> DataFrame:
@@ -53,10 +54,26 @@ def lookup_rows(lines: DataFrame, registry: DataFrame | None = None) -> DataFram
     return _as_columns(items, columns, *{"line_no"}.intersection(lines.columns))
 
 
-def current_lookup_rows(lines: DataFrame) -> DataFrame:
-    """The standard lookup columns of the newest revision of each item, with null for empty values."""
-    items = current_items(lines, _members(LOOKUP_COLUMNS), identifiers=_identifiers(LOOKUP_COLUMNS))
-    return _without_empty_values(_as_columns(items, LOOKUP_COLUMNS))
+def current_lookup_rows(lines: DataFrame, like: DataFrame) -> DataFrame:
+    """The newest revision of each item in the columns of the lookup ``like``, with null for empty values."""
+    columns = lookup_columns(like.columns)
+    items = current_items(lines, _members(columns), identifiers=_identifiers(columns))
+    return _without_empty_values(_as_columns(items, columns))
+
+
+def extend_registry(registry: DataFrame, templates: Mapping[str, str], unspaced: Collection[str] = ()) -> DataFrame:
+    """The registry with further properties and their URL templates, which rank after all that it has.
+
+    The identifiers of the ``unspaced`` ones lose their spaces in links.
+    """
+    rows = settings_rows(registry)
+    for prop in {*templates, *unspaced}:
+        if prop not in lookup_columns([prop]) or "$1" not in templates.get(prop, ""):
+            raise ValueError(f"{prop!r} needs to be a property such as p213, and to have a template with $1")
+    first = max((row.ord for row in rows), default=-1) + 1
+    for precedence, (prop, template) in enumerate(templates.items(), first):
+        rows.append((precedence, prop, prop.upper(), template, "" if prop in unspaced else None))
+    return registry.sparkSession.createDataFrame(rows, registry.schema)
 
 
 def first_rows(lookup: DataFrame, by: str) -> DataFrame:
@@ -93,26 +110,30 @@ def known_authorities(lookup: DataFrame) -> DataFrame:
 def source_links(lookup: DataFrame, registry: DataFrame) -> Column:
     """The links of a row of ``lookup`` in order of precedence: ``ord``, ``prop``, ``value`` and ``url`` of each.
 
-    A source that the lookup has no column for gives no links until the lookup is built again.
+    A value takes the place of "$1" in its source's template, with the source's ``space_as`` for each space, by default
+    "_". Nothing is trimmed or URL-encoded, and a value of which nothing is left gives no link. Neither does a source
+    that the lookup has no column for, until the lookup is built again.
     """
     columns = lookup_columns(lookup.columns)
     sources = [
         {**source.asDict(), "slot": columns.index(source.prop)}
-        for source in sorted(settings_rows(registry.select("ord", "prop", "url_template")))
+        for source in sorted(settings_rows(registry), key=lambda source: source.ord)
         if source.prop in columns
     ]
-    constant = literal(sources, "array<struct<ord: bigint, prop: string, url_template: string, slot: int>>")
+    members = "ord: bigint, prop: string, url_template: string, space_as: string, slot: int"
+
+    def identifier(source: Column, value: Column) -> Column:
+        return F.replace(value, F.lit(" "), F.coalesce(source["space_as"], F.lit("_")))
 
     def link(source: Column, value: Column) -> Column:
-        # An ISNI is written in groups of four digits, but its address has no separators.
-        identifier = F.when(source["prop"] == ISNI, F.replace(value, F.lit(" "))).otherwise(value)
-        url = source_link(source["url_template"], identifier)
+        url = F.replace(source["url_template"], F.lit("$1"), identifier(source, value))
         return F.struct(
             source["ord"].alias("ord"), source["prop"].alias("prop"), value.alias("value"), url.alias("url")
         )
 
     def links_of(values: Column) -> Column:
-        filled = F.filter(constant, lambda source: values[source["slot"]] != "")
+        constant = literal(sources, f"array<struct<{members}>>")
+        filled = F.filter(constant, lambda source: identifier(source, values[source["slot"]]) != "")
         return F.transform(filled, lambda source: link(source, values[source["slot"]]))
 
     return let(row_values(columns), links_of)
@@ -153,9 +174,11 @@ def unsafe_values(lookup: DataFrame, registry: DataFrame) -> DataFrame:
 
 def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two lookups with one row per entity. An entity on one side only is a change of ``wd``."""
-    sides = old.select("wd", row_values().alias("old")).join(new.select("wd", row_values().alias("new")), "wd", "full")
+    columns = lookup_columns(old.columns)
+    row = row_values(columns)
+    sides = old.select("wd", row.alias("old")).join(new.select("wd", row.alias("new")), "wd", "full")
     on_both_sides = F.isnotnull("old") & F.isnotnull("new")
-    compared = F.when(on_both_sides, literal(LOOKUP_COLUMNS, "array<string>")).otherwise(F.lit(["wd"]))
+    compared = F.when(on_both_sides, literal(columns, "array<string>")).otherwise(F.lit(["wd"]))
     values = (
         sides.where(~F.equal_null("old", "new"))
         .select("*", F.posexplode(compared).alias("slot", "prop"))
@@ -169,10 +192,11 @@ def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows with the ``outcome`` of merging them: "inserted", "updated" or "unchanged"."""
-    compared = incoming.join(stored.select("wd", row_values().alias("stored")), "wd", "left")
+    row = row_values(lookup_columns(stored.columns))
+    compared = incoming.join(stored.select("wd", row.alias("stored")), "wd", "left")
     outcome = (
         F.when(F.isnull("stored"), "inserted")
-        .when(F.col("stored") == row_values(), "unchanged")
+        .when(F.col("stored") == row, "unchanged")
         .otherwise("updated")
     )
     return compared.withColumn("outcome", outcome).drop("stored")

@@ -1,5 +1,7 @@
 """Enhancing the catalog with outside links, as a whole or step by step, and reports on what that does."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from shelflink.concurrency import side_by_side
 from shelflink.functions.links import count_links
 from shelflink.functions.marc import record_text
 from shelflink.operators import enhance, link_reports
-from shelflink.operators.lookup import authority_links, lookup_rows
+from shelflink.operators.joins import record_join
+from shelflink.operators.lookup import authority_links, extend_registry, lookup_rows
 from shelflink.schemas import RECORD_COLUMNS
 from shelflink.sinks.lists import write_changed
 from shelflink.sinks.marcxml import serialized, write_marcxml
 from shelflink.sources.tables import Tables
 from shelflink.storage.keyed_table import KeyedTable
-from shelflink.storage.scratch import materialize, output_folder
+from shelflink.storage.scratch import materialize, output_folder, write_table
 from shelflink.storage.versions import new_version
 
 
@@ -75,10 +78,11 @@ def reenhance_affected_records(spark: SparkSession, data_dir: str, out_dir: str
     are then enhanced again, and only those whose text differs are upserted.
     """
     tables = Tables(spark, data_dir)
+    registry = tables.link_sources
     old_links, new_links = side_by_side(
         spark,
-        lambda: materialize(authority_links(tables.lookup, tables.link_sources)),
-        lambda: materialize(authority_links(lookup_rows(tables.dump_lines), tables.link_sources)),
+        lambda: materialize(authority_links(tables.lookup, registry)),
+        lambda: materialize(authority_links(lookup_rows(tables.dump_lines, registry), registry)),
     )
 
     def enhanced(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -98,6 +102,30 @@ def reenhance_affected_records(spark: SparkSession, data_dir: str, out_dir: str
     return updates.select("bib_id", "n_links_old", F.col("n_after").alias("n_links_new"), record_text())
 
 
+def add_link_sources(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sources: Sequence[str] | None = None,
+    unspaced: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add outside sources to the registry, rebuild the lookup with their columns, and enhance the catalog with it.
+
+    Each of ``sources`` is written as ``p213=https://host/$1``, and ranks after all earlier ones; the properties in
+    ``unspaced`` drop the spaces of their identifiers. Writes ``link_sources`` and ``id_lookup`` as the other jobs read
+    them. ``n_new`` counts the links that each record gains from the new sources.
+    """
+    tables = Tables(spark, data_dir)
+    extended = extend_registry(tables.link_sources, dict(s.partition("=")[::2] for s in sources or ()), unspaced or ())
+    with new_version(spark, out_dir) as folder:
+        registry = write_table(extended.coalesce(1), f"{folder}/link_sources.parquet")
+        lookup = write_table(lookup_rows(tables.dump_lines, registry), f"{folder}/id_lookup.parquet")
+    links = materialize(authority_links(lookup, registry))
+    gains = link_reports.gains_from(tables.records, links, registry.join(tables.link_sources, "ord", "left_anti"))
+    enhanced = record_join(enhance.enhance(tables.records, links), gains, "bib_id", "left").fillna({"n_new": 0})
+    return enhanced.select("bib_id", "n_before", "n_after", "n_new", record_text())
+
+
 def review_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 20, seed: int = 0
 ) -> DataFrame:

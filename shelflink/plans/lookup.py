@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflink.functions.arrays import count_where
 from shelflink.functions.entities import ARTICLE, article_title
 from shelflink.operators import dump_reports, lookup, matching
-from shelflink.schemas import LC_ID, TABLES, VIAF_ID
+from shelflink.schemas import LC_ID, VIAF_ID
 from shelflink.sources.dump import is_item, parse_lines, read_dump
 from shelflink.sources.tables import Tables
 from shelflink.storage.keyed_table import KeyedTable
@@ -74,7 +74,8 @@ def unsafe_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the newest dump would change in the stored lookup, value by value."""
     tables = Tables(spark, data_dir)
-    return lookup.value_changes(lookup.entity_rows(tables.lookup), lookup.current_lookup_rows(tables.dump_lines))
+    newest = lookup.current_lookup_rows(tables.dump_lines, like=tables.lookup)
+    return lookup.value_changes(lookup.entity_rows(tables.lookup), newest)
 
 
 def lookup_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,10 +84,11 @@ def lookup_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The first run starts the table from ``id_lookup``. Returns the merged table with each row's ``outcome``.
     """
     tables = Tables(spark, data_dir)
-    store = KeyedTable(spark, f"{output_folder(spark, out_dir)}/lookup", TABLES["id_lookup"], ["wd"])
+    store = KeyedTable(spark, f"{output_folder(spark, out_dir)}/lookup", tables.lookup.schema, ["wd"])
     if not store.exists():
         store.replace(lookup.entity_rows(tables.lookup))
-    incoming = materialize(lookup.merge_outcomes(store.read(), lookup.current_lookup_rows(tables.dump_lines)))
+    newest = lookup.current_lookup_rows(tables.dump_lines, like=tables.lookup)
+    incoming = materialize(lookup.merge_outcomes(store.read(), newest))
     store.upsert(incoming.where("outcome <> 'unchanged'").drop("outcome"))
     return store.read().join(incoming.select("wd", "outcome"), "wd", "left").fillna({"outcome": "kept"})
 

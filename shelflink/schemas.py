@@ -29,7 +29,6 @@ UNION_NUMBER = "p243"
 ISBN_13 = "p212"
 ISBN_10 = "p957"
 ISSN = "p236"
-ISNI = "p213"
 
 TABLES = {
     "bib_records": (
@@ -42,7 +41,7 @@ TABLES = {
         "variants array<string>, broader_ids array<string>, replaced_by string"
     ),
     "id_lookup": ", ".join(f"{name} string" for name in LOOKUP_COLUMNS),
-    "link_sources": "ord bigint, prop string, source_label string, url_template string",
+    "link_sources": "ord bigint, prop string, source_label string, url_template string, space_as string",
     "norm_rules": (
         "step_no bigint, rule_name string, priority int, verb string, "
         "tag string, code string, match_text string, new_text string"

@@ -58,7 +58,7 @@ def test_only_whole_lines_are_items_and_repeated_members_lose_none(spark, tmp_pa
 
 
 def test_a_source_is_added_by_editing_the_registry(spark, tmp_path):
-    isni = dict(ord=1, prop="p213", source_label="ISNI", url_template="https://isni.example/$1")
+    isni = dict(ord=1, prop="p213", source_label="ISNI", url_template="https://isni.example/$1", space_as="")
     item = {"id": "Q1", "claims": {"P244": [made_up.claim("n1")], "P213": [made_up.claim("0000 0001 2345 678X")]}}
     data_dir, out_dir = made_up.write_tables(tmp_path / "data", link_sources=[isni]), str(tmp_path / "out")
 

@@ -10,7 +10,7 @@ import zlib
 from collections import defaultdict
 from xml.etree import ElementTree
 
-from shelflink.schemas import LOOKUP_COLUMNS, PROPERTY_COLUMNS
+from shelflink.schemas import PROPERTY_COLUMNS, lookup_columns
 
 HEADING_TAGS = "100 110 111 600 610 650 651 700 710 830".split()
 
@@ -105,7 +105,7 @@ def heading_key(field):
 
 
 def lookup_order(row):
-    return len(row["wd"]), [(row[name] is None, row[name] or "") for name in LOOKUP_COLUMNS]
+    return len(row["wd"]), [(row[name] is None, row[name] or "") for name in lookup_columns(row)]
 
 
 def first_rows(lookup, by):
@@ -114,11 +114,12 @@ def first_rows(lookup, by):
 
 
 def source_links(row, registry):
-    return [
-        (source, source["url_template"].replace("$1", row[source["prop"]].replace(" ", "_")))
-        for source in sorted(registry, key=lambda source: source["ord"])
-        if row.get(source["prop"])
-    ]
+    def identifier(source):
+        space_as = source.get("space_as")
+        return (row.get(source["prop"]) or "").replace(" ", "_" if space_as is None else space_as)
+
+    ordered = sorted(filter(identifier, registry), key=lambda source: source["ord"])
+    return [(source, source["url_template"].replace("$1", identifier(source))) for source in ordered]
 
 
 def trace(field, chosen, registry):
