@@ -10,8 +10,9 @@ from shelflink.functions import marc
 from shelflink.functions.arrays import literal, map_present, or_empty
 from shelflink.functions.text import null_if_empty
 from shelflink.operators.graphs import chain_steps
-from shelflink.operators.joins import lookup_join, salted_join
-from shelflink.schemas import CONTROLFIELDS
+from shelflink.operators.joins import lookup_join, record_join, salted_join
+from shelflink.schemas import CONTROLFIELDS, RECORD_COLUMNS
+from shelflink.sources.oai import parse_pages
 from shelflink.storage.scratch import materialize
 
 # The tag and subfield code that each Dublin Core element becomes.
@@ -29,10 +30,12 @@ ITEM_KEY = ["repository", "oai_id"]
 VERSION_KEY = [*ITEM_KEY, "datestamp"]
 
 # What only looks like markup. Every pattern below matches this first, as group 1, and puts it back.
-_VERBATIM = r"(?s)(<!\[CDATA\[.*?]]>|<!--.*?-->)"
+_VERBATIM = r"<!\[CDATA\[.*?]]>|<!--.*?-->"
 # White space after an element or before one. Between a start tag and its own end tag it is a value.
-_INDENTATION = rf"{_VERBATIM}|(</[^<>]*>|[/?]>)\s+(?=<)|(<[^<>]*>)\s+(?=<[^/!])"
-_ATTRIBUTE = rf"""{_VERBATIM}|\s+%s=(?:"[^"<]*"|'[^'<]*')(?=[^<>]*>)"""
+_INDENTATION = rf"(?s)({_VERBATIM})|(</[^<>]*>|<[^<>]*[/?]>)\s+(?=<)|(<[^<>]*>)\s+(?=<[^/!])"
+# An attribute by name. Text between tags and the values of other attributes are passed over, and put back too.
+_QUOTED = """(?:"[^"<]*"|'[^'<]*')"""
+_ATTRIBUTE = rf"(?s)((?:{_VERBATIM}|<\?.*?\?>|>|^)[^<]*|{_QUOTED})|\s+%s={_QUOTED}"
 
 
 def marc_pages(pages: DataFrame) -> DataFrame:
@@ -153,9 +156,9 @@ def page_chains(summaries: DataFrame) -> DataFrame:
     return lookup_join(chains, ends, "harvest_id").select("harvest_id", "step_no", "page_id", "n_entries", end_state)
 
 
-def identified(entries: DataFrame) -> DataFrame:
-    """The entries that say which item they are, and of when."""
-    return entries.where((F.col("oai_id") != "") & (F.col("datestamp") != ""))
+def is_identified() -> Column:
+    """Whether an entry says which item it is, and of when."""
+    return (F.col("oai_id") != "") & (F.col("datestamp") != "")
 
 
 def _dublin_core_values(name: str) -> Column:
@@ -166,7 +169,7 @@ def item_sightings(entries: DataFrame) -> DataFrame:
     """Each identified entry as its ``VERSION_KEY`` and an ``entry``; the greater of two came later."""
     title = null_if_empty(F.coalesce(marc.title(), F.get(_dublin_core_values("title"), 0)))
     entry = F.struct("page_id", "entry_pos", "is_deleted", title.alias("title"))
-    return identified(entries).select(*VERSION_KEY, entry.alias("entry"))
+    return entries.where(is_identified()).select(*VERSION_KEY, entry.alias("entry"))
 
 
 def last_sightings(sightings: DataFrame) -> DataFrame:
@@ -181,6 +184,21 @@ def item_states(versions: DataFrame) -> DataFrame:
     return states.select(*ITEM_KEY, "newest.*", "n_versions")
 
 
+def current_records(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``ITEM_KEY`` and record of each item whose newest entry has one, as harvesting or the crosswalk makes it.
+
+    ``entries`` need only be the headers of the pages. A page that holds no newest entry is not decoded any further.
+    """
+    newest = F.max(F.struct("datestamp", "page_id", "entry_pos", "is_deleted")).alias("newest")
+    winners = entries.where(is_identified()).groupBy(*ITEM_KEY).agg(newest).where("NOT newest.is_deleted")
+    winners = materialize(winners.select(*ITEM_KEY, "newest.page_id", "newest.entry_pos"))
+    pages = record_join(pages, winners.select("page_id").distinct(), "page_id", "left_semi")
+    place = ["page_id", "entry_pos"]
+    harvested = harvested_records(parse_pages(squeezed(marc_pages(pages))).items).select(*place, *RECORD_COLUMNS)
+    converted = crosswalk_dublin_core(parse_pages(dublin_core_pages(pages)).items).select(*place, *RECORD_COLUMNS)
+    return record_join(harvested.union(converted), winners, place).drop(*place)
+
+
 def catalog_overlap(entries: DataFrame, records: DataFrame) -> DataFrame:
     """The repository items and catalog records that share a web address, with the smallest shared ``url``."""
     addresses = F.concat(

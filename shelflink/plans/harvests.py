@@ -4,17 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflink.functions.marc import record_text
-from shelflink.operators import harvest
+from shelflink.functions.text import safe_file_name
+from shelflink.operators import harvest, keywords
+from shelflink.operators.enhance import enhance
+from shelflink.operators.joins import lookup_join
+from shelflink.operators.lookup import authority_links
 from shelflink.sinks.archives import ARCHIVE_SUFFIX, write_archives
 from shelflink.sinks.marcxml import serialized, write_marcxml
 from shelflink.sources.elements import Wanted
-from shelflink.sources.oai import page_summaries, parse_pages
+from shelflink.sources.oai import page_summaries, parse_pages, read_saved_pages, with_status
 from shelflink.sources.tables import Tables
 from shelflink.storage.keyed_table import KeyedTable
-from shelflink.storage.scratch import materialize, output_folder
+from shelflink.storage.scratch import materialize, output_folder, write_table
 from shelflink.storage.versions import new_version
 
 
+def load_saved_pages(spark: SparkSession, pages_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of saved responses as the table ``oai_pages``, and say of each file whether it is a usable page.
+
+    The folder is laid out as ``sources.oai.read_saved_pages`` describes. The table keeps the pages that are not
+    readable, which the audits count, and the ``quarantine`` has a copy of them.
+    """
+    with new_version(spark, out_dir) as folder:
+        pages = write_table(with_status(read_saved_pages(spark, pages_dir)), f"{folder}/oai_pages.parquet")
+        pages.where("status <> 'readable'").write.parquet(f"{folder}/quarantine")
+    facts = "status", "error_code", "response_date", "n_entries", "next_token"
+    return pages.select("page_id", "harvest_id", "n_bytes", *facts)
+
+
 def harvest_repository(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn MARC harvests into records with their web links, and write one tar.gz per harvest for upload."""
     pages = harvest.marc_pages(Tables(spark, data_dir).oai_pages)
@@ -91,3 +108,27 @@ def repository_catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     entries = parse_pages(tables.oai_pages, Wanted(tags=("024", "856"))).items
     return harvest.catalog_overlap(entries, tables.records)
+
+
+def link_repository_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link the keywords and author names of the current repository items to authorities, and add outside links.
+
+    Writes one of the ``archives`` for each repository. A field that several authorities fit stays unlinked, and is
+    listed in ``ambiguous/fields``; ``ambiguous/candidates`` has those authorities once for each tag and wording.
+    """
+    tables, key = Tables(spark, data_dir), harvest.ITEM_KEY
+    candidates = materialize(keywords.candidate_wordings(tables.authorities))
+    name = F.format_string(f"repository_%s{ARCHIVE_SUFFIX}", safe_file_name("repository")).alias("archive_name")
+    with new_version(spark, out_dir) as folder:
+        entries = parse_pages(tables.oai_pages, wanted=None).quarantine(folder).items
+        records = materialize(harvest.current_records(tables.oai_pages, entries))
+        matches = materialize(keywords.match_free_fields(records, candidates, key))
+        linked = materialize(keywords.link_free_fields(records, matches, key))
+        enhanced = enhance(linked, authority_links(tables.lookup, tables.link_sources), key)
+        items = materialize(serialized(enhanced.select("*", record_text(), name)))
+        write_archives(items, f"{folder}/archives", order=["oai_id"])
+
+        ambiguous = write_table(matches.where("n_candidates > 1").drop("uri"), f"{folder}/ambiguous/fields")
+        wordings = ambiguous.select(*keywords.WORDING_KEY).distinct()
+        lookup_join(candidates, wordings, keywords.WORDING_KEY).write.parquet(f"{folder}/ambiguous/candidates")
+    return items.select(*key, "n_linked", "n_ambiguous", F.col("n_after").alias("n_links"), "marc_text")

@@ -1,11 +1,14 @@
-"""Running a function on the micro-batches of a stream."""
+"""Where streams write to, and running them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflink.storage.scratch import scratch_scope
+from shelflink.storage.paths import SharedPath
+from shelflink.storage.scratch import empty_table, scratch_scope
 
 
 def for_each_batch(stream: DataFrame, out_dir: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -18,6 +21,39 @@ def for_each_batch(stream: DataFrame, out_dir: str, process: Callable[[DataFrame
     return stream.writeStream.foreachBatch(process_and_clean_up).option("checkpointLocation", f"{out_dir}/checkpoint")
 
 
+@dataclass(frozen=True)
+class GrowingTable:
+    """A Parquet table that one stream adds to, and that is never rewritten. Other streams can follow it."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        if not SharedPath(self.spark, self.path).exists():
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def follow(self, files_per_batch: int) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path)
+
+    def writer(self, stream: DataFrame, checkpoint: str, by: Sequence[str] = ()) -> DataStreamWriter:
+        """Append each row of a stream exactly once: readers see the files of a batch only when it is complete."""
+        writer = stream.writeStream.format("parquet").partitionBy(*by)
+        return writer.options(path=self.path, checkpointLocation=checkpoint)
+
+    def add_updates(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the new values of the keys that a batch changed. A replay harmlessly appends the same again."""
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
+
+    def latest(self, *key: str) -> DataFrame:
+        """Of all the updates, the one in force for each key."""
+        updates = self.read()
+        values = F.struct(*updates.drop(*key, "batch_id").columns)
+        return updates.groupBy(*key).agg(F.max_by(values, "batch_id").alias("values")).select(*key, "values.*")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all input that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

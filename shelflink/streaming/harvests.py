@@ -4,42 +4,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflink.operators.harvest import VERSION_KEY, identified
+from shelflink.operators.harvest import VERSION_KEY, is_identified
 from shelflink.operators.joins import lookup_join
 from shelflink.sources.oai import page_summaries, parse_pages
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.scratch import materialize
-from shelflink.streaming.batches import for_each_batch
+from shelflink.streaming.batches import GrowingTable, for_each_batch
 
 # A longer pause between two fetches means that the harvest stalled.
 MAX_PAUSE = "5 minutes"
 
 
-def version_feed(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """A consumer picks up the rows whose ``batch_id`` is higher than the last one that it has seen."""
-    schema = "repository string, oai_id string, datestamp string, is_deleted boolean, batch_id bigint"
-    return KeyedTable(spark, f"{out_dir}/feed", schema, [*VERSION_KEY, "is_deleted"], ["repository"])
+def harvest_log(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """Partitioned by ``kind``: each new "version", for consumers to follow, and each "unreadable" page."""
+    version = "repository string, oai_id string, datestamp string, is_deleted boolean"
+    page = "page_id bigint, problem string, xml_text string"
+    return GrowingTable(spark, f"{out_dir}/feed", f"{version}, {page}, kind string")
 
 
-def unreadable_pages(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/quarantine", "page_id bigint, problem string, xml_text string", ["page_id"])
+def version_feed(spark: SparkSession, out_dir: str) -> DataFrame:
+    return harvest_log(spark, out_dir).read().where("kind = 'version'").select(*VERSION_KEY, "is_deleted")
 
 
-def feed_versions(pages: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Append to the ``version_feed`` each version or deletion of an item that it does not have yet."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = parse_pages(batch, wanted=None).stored()
-        unreadable = decoded.unreadable.select("page_id", "problem", "xml_text")
-        unreadable_pages(spark, out_dir).upsert(unreadable, batch_id=batch_id)
+def unreadable_pages(spark: SparkSession, out_dir: str) -> DataFrame:
+    return harvest_log(spark, out_dir).read().where("kind = 'unreadable'").select("page_id", "problem", "xml_text")
 
-        feed = version_feed(spark, out_dir)
-        versions = identified(decoded.items).select(*feed.key).distinct()
-        unseen = versions.join(feed.matching(versions), list(feed.key), "left_anti")
-        feed.upsert(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
 
-    return for_each_batch(pages, out_dir, process)
+def feed_versions(pages: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Append to the ``harvest_log`` each new version or deletion of an item. The state holds only their keys."""
+    unreadable, key = F.isnotnull("problem"), [*VERSION_KEY, "is_deleted", "page_id"]
+    rows = parse_pages(pages, wanted=None).rows.where(unreadable | is_identified())
+    kind = F.when(unreadable, "unreadable").otherwise("version").alias("kind")
+    logged = rows.withColumn("page_id", F.when(unreadable, F.col("page_id"))).select(*key, "problem", "xml_text", kind)
+    log = harvest_log(pages.sparkSession, out_dir)
+    return log.writer(logged.dropDuplicates(key), f"{out_dir}/checkpoint", by=["kind"])
 
 
 def fetch_sessions(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -72,6 +72,7 @@ def test_clean_oai_pages(spark, data):
 @pytest.mark.parametrize("squeeze", [False, True])
 def test_cleaning_keeps_values_and_only_the_prefixes_in_use(spark, tmp_path, squeeze):
     values = "<m:leader>00000nam  2200000   4500</m:leader><blank>  </blank><note><![CDATA[<b></b> <i>]]></note>"
+    values += """<p x=" xmlns='y'>">&lt;p xmlns="http://www.w3.org/1999/xhtml">Abstract&lt;br/> </p>"""
     page = f"""<root xmlns="a" xmlns:doc="b" xmlns:xsi='c' xsi:schemaLocation="d" xmlns:m="e">\n  {values}\n</root>"""
     folder = made_up.write_tables(tmp_path, oai_pages=[{"page_id": 1, "xml_text": page}])
     expected = f'<root xmlns:m="e">{values.replace("  ", " ") if squeeze else values}</root>'
