@@ -9,6 +9,7 @@ from shelflink.operators.lookup import authority_links
 from shelflink.sinks.deliveries import RECORD_KEY, deliver_pending, finished_records
 from shelflink.sources.archives import archive_inbox, inspect_archives, parse_archives
 from shelflink.sources.tables import Tables
+from shelflink.storage.bucketed import materialize_bucketed
 from shelflink.storage.scratch import materialize, output_folder
 from shelflink.storage.versions import new_version
 
@@ -22,7 +23,7 @@ def enhance_archives(
     Returns the records of all finished archives, whichever run did them. The output is as in ``sinks.deliveries``.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    links = materialize(authority_links(tables.lookup, tables.link_sources))
+    links = materialize_bucketed(authority_links(tables.lookup, tables.link_sources), "lc_id")
     deliver_pending(archive_inbox(spark, inbox_dir), links, out_dir, files_per_batch)
     return finished_records(spark, out_dir)
 

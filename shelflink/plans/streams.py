@@ -5,11 +5,12 @@ Run one again with the same ``out_dir`` and it takes only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflink.operators.lookup import authority_links
+from shelflink.operators.lookup import authority_links, known_authorities
 from shelflink.sinks.deliveries import deliver_pending, finished_archives
 from shelflink.sources.archives import archive_inbox
 from shelflink.sources.tables import Tables
-from shelflink.storage.scratch import materialize, output_folder
+from shelflink.storage.bucketed import materialize_bucketed
+from shelflink.storage.scratch import output_folder
 from shelflink.streaming import exports, harvests
 from shelflink.streaming.archives import enhance_new_archives
 from shelflink.streaming.batches import catch_up
@@ -27,7 +28,8 @@ def stream_enhance_archives(
 ) -> DataFrame:
     """Enhance each archive of an inbox exactly once, and list all archives that are done or quarantined."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    inbox, links = archive_inbox(spark, inbox_dir), materialize(authority_links(tables.lookup, tables.link_sources))
+    inbox = archive_inbox(spark, inbox_dir)
+    links = materialize_bucketed(authority_links(tables.lookup, tables.link_sources), "lc_id")
     catch_up(enhance_new_archives(inbox, links, out_dir, files_per_batch))
     # What is left are the empty and hidden files, which a stream does not see.
     deliver_pending(inbox, links, out_dir, files_per_batch)
@@ -39,8 +41,9 @@ def stream_record_store(
 ) -> DataFrame:
     """Keep the newest version of every title while export files arrive, late or twice."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    catch_up(exports.keep_newest_titles(tables.stream("export_files", files_per_batch), out_dir))
-    titles = exports.record_store(spark, out_dir).read()
+    catch_up(exports.decode_files(tables.stream("export_files", files_per_batch), out_dir))
+    catch_up(exports.keep_newest_titles(exports.decoded_records(spark, out_dir).follow(files_per_batch), out_dir))
+    titles = exports.record_store(spark, out_dir)
     return titles.select("control_number", "export_month", "file_name", "n_seen", "marc_text")
 
 
@@ -49,8 +52,9 @@ def stream_unmatched_counts(
 ) -> DataFrame:
     """Keep running counts of the authority numbers that the lookup lacks while an export is arriving."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    catch_up(exports.count_unmatched(tables.stream("export_files", files_per_batch), tables.lookup, out_dir))
-    return exports.unmatched_counts(spark, out_dir).read()
+    known = materialize_bucketed(known_authorities(tables.lookup), "lc_id")
+    catch_up(exports.count_unmatched(tables.stream("export_files", files_per_batch), known, out_dir))
+    return exports.unmatched_counts(spark, out_dir)
 
 
 def stream_delivery_progress(
@@ -77,7 +81,7 @@ def stream_harvest_versions(
     """Turn repeated full harvests into a feed that passes on each new version or deletion of an item once."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     catch_up(harvests.feed_versions(tables.stream("oai_pages", files_per_batch), out_dir))
-    return harvests.version_feed(spark, out_dir).read().drop("batch_id")
+    return harvests.version_feed(spark, out_dir)
 
 
 def stream_harvest_sessions(

@@ -22,12 +22,14 @@ from shelflink.concurrency import side_by_side
 from shelflink.functions.marc import record_text
 from shelflink.functions.text import one_line, safe_file_name
 from shelflink.operators.enhance import enhance
+from shelflink.operators.fields import authority_fields
 from shelflink.operators.joins import lookup_join
 from shelflink.sinks.files import draft_files, gathered, publish_drafts
 from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL, serialized
 from shelflink.sources.archives import parse_archives
 from shelflink.sources.documents import Documents
 from shelflink.sources.inbox import Inbox
+from shelflink.storage.bucketed import rows_with_keys
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, materialize, scratch_scope
 
@@ -112,10 +114,15 @@ def _archive_pieces(archives: Documents, enhanced: DataFrame, batch: str) -> Dat
     return _named_pieces(listed.join(totals, "file_name", "left").fillna(0), pieces)
 
 
+def enhance_batch(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Enhance the stored records of a batch. If ``links`` is bucketed by ``lc_id``, only those in use are shuffled."""
+    return enhance(records, rows_with_keys(links, authority_fields(records), "lc_id"), RECORD_KEY)
+
+
 def write_delivery(files: DataFrame, links: DataFrame, out_dir: str) -> None:
     """Enhance a batch of archives and write the files of each. They appear in turn, so the mark vouches for all."""
     archives, batch = parse_archives(files).stored(), f"b{uuid.uuid4().hex}"
-    enhanced = materialize(serialized(enhance(archives.items, links, RECORD_KEY).select("*", record_text())))
+    enhanced = materialize(serialized(enhance_batch(archives.items, links).select("*", record_text())))
     n_unmatched = F.size("unmatched_ids").alias("n_unmatched")
     records = enhanced.select(*RECORD_KEY, "control_number", "n_before", "n_after", "changed", n_unmatched, "marc_text")
 
@@ -130,10 +137,14 @@ def write_delivery(files: DataFrame, links: DataFrame, out_dir: str) -> None:
     publish_drafts(drafts, out_dir)
 
 
+def pending_archives(names: DataFrame, out_dir: str) -> DataFrame:
+    """The stored table of those of the ``file_name`` values that have no mark."""
+    return materialize(names.join(finished_archives(names.sparkSession, out_dir), "file_name", "left_anti"))
+
+
 def deliver_pending(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> None:
     """Run ``write_delivery`` on the archives without a mark, in batches. No other archive is opened."""
-    spark = inbox.spark
-    pending = materialize(inbox.names().join(finished_archives(spark, out_dir), "file_name", "left_anti"))
+    spark, pending = inbox.spark, pending_archives(inbox.names(), out_dir)
     n_batches = -(-pending.count() // archives_per_batch)
     for number in range(n_batches):
         with scratch_scope(spark):

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each returns a writer that the caller gives a trigger and starts.
 
-Files arrive weeks late and every one of them counts, so no watermark could ever release state. Wherever state
-would grow with the data, it is therefore kept in the result tables themselves: each batch is aggregated first
-and then merged in under its batch id, so a batch that is replayed after a restart counts once.
+Files arrive weeks late and every one of them counts, so no watermark could ever release state. It grows with the data
+and belongs on disk: use the RocksDB state store, as ``shelflink.session`` does. A batch touches only its own keys
+there, and appends only what it changes, so its cost does not depend on how much came before.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflink.sinks.deliveries import write_delivery
+from shelflink.sinks.deliveries import pending_archives, write_delivery
 from shelflink.sources.inbox import Inbox
 from shelflink.streaming.batches import for_each_batch
 
@@ -11,12 +11,14 @@ from shelflink.streaming.batches import for_each_batch
 def enhance_new_archives(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> DataStreamWriter:
     """Write the output of ``sinks.deliveries`` for each archive that ``Inbox.watch`` reports.
 
-    Output files are named after their archive, so a batch that is replayed after a stop only writes the same
-    files again. Every batch reads ``links``, which should therefore be a stored table.
+    An archive that has its mark is passed over, whether a replayed batch or another job finished it. Every batch reads
+    ``links``, which should therefore be a bucketed table.
     """
 
     def process(names: DataFrame, _: int) -> None:
         # Spark can list a file twice in a batch that also has files with unusual names.
-        write_delivery(inbox.load(names.distinct()), links, out_dir)
+        pending = pending_archives(names.distinct(), out_dir)
+        if not pending.isEmpty():
+            write_delivery(inbox.load(pending), links, out_dir)
 
     return for_each_batch(inbox.watch(archives_per_batch), out_dir, process)

@@ -1,107 +1,122 @@
 """Streams over the files of the monthly exports, as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflink.functions import marc
 from shelflink.functions.links import lc_ids
 from shelflink.operators.exports import titles, version_order
-from shelflink.operators.joins import salted_join
-from shelflink.operators.lookup import known_authorities
 from shelflink.sources.elements import ONLY_LINKS
 from shelflink.sources.marcxml import file_summaries, parse_marcxml
+from shelflink.storage.bucketed import rows_with_keys
 from shelflink.storage.keyed_table import KeyedTable
 from shelflink.storage.scratch import materialize
-from shelflink.streaming.batches import for_each_batch
+from shelflink.streaming.batches import GrowingTable, for_each_batch
 
 _HOUR_MICROS = 3_600_000_000
 # Two files belong to the same run of the exports if they arrive at most this far apart.
 SAME_RUN_HOURS = 12
 
 _TITLE_KEY = ["export_month", "control_number"]
+_VERSION = "export_month date, last_change string, file_name string, record_pos int, marc_text string"
+# The copies of one title are paired by this many tasks. It is part of the state, so a running stream must keep it.
+_PAIRING_SALTS = 4
 
 
-def record_store(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = (
-        "control_number string, n_seen bigint, "
-        "export_month date, last_change string, file_name string, record_pos int, marc_text string"
+def decoded_records(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """All that has arrived, by ``kind``: a "title", an "unnumbered" record, or an "empty" or "unreadable" file."""
+    schema = f"control_number string, {_VERSION}, problem string, xml_text string, kind string"
+    return GrowingTable(spark, f"{out_dir}/decoded", schema)
+
+
+def unreadable_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = decoded_records(spark, out_dir).read()
+    return rows.where("kind = 'unreadable'").select("file_name", "problem", "xml_text")
+
+
+def unnumbered_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = decoded_records(spark, out_dir).read()
+    return rows.where("kind = 'unnumbered'").select("file_name", "record_pos", "marc_text")
+
+
+def decode_files(files: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Append to the ``decoded_records``. It is a stream of its own, so that damaged input never enters any state."""
+    rows = parse_marcxml(files).rows.select(
+        marc.control_number(), "export_month", *version_order(), marc.record_text(), "problem", "xml_text"
+    )
+    kind = (
+        F.when(F.isnotnull("problem"), "unreadable")
+        .when(F.isnull("record_pos"), "empty")
+        .when(F.isnull("control_number"), "unnumbered")
+        .otherwise("title")
     )
-    return KeyedTable(spark, f"{out_dir}/titles", schema, ["control_number"])
+    table = decoded_records(files.sparkSession, out_dir)
+    return table.writer(rows.withColumn("kind", kind), f"{out_dir}/decoding/checkpoint", by=["kind"])
 
 
-def unreadable_files(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "file_name string, problem string, xml_text string"
-    return KeyedTable(spark, f"{out_dir}/quarantine/files", schema, ["file_name"])
+def _title_updates(spark: SparkSession, out_dir: str) -> GrowingTable:
+    schema = f"control_number string, n_seen bigint, {_VERSION}, batch_id bigint"
+    return GrowingTable(spark, f"{out_dir}/titles", schema)
 
 
-def unnumbered_records(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "file_name string, record_pos int, marc_text string"
-    return KeyedTable(spark, f"{out_dir}/quarantine/records", schema, ["file_name", "record_pos"])
+def record_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _title_updates(spark, out_dir).latest("control_number")
 
 
-def keep_newest_titles(files: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Keep the ``record_store`` at the newest version of each title, and set aside what names no title."""
+def keep_newest_titles(decoded: DataFrame, out_dir: str) -> DataStreamWriter:
+    """From a stream of the ``decoded_records``, keep the ``record_store`` at the newest version of each title."""
+    winner = F.max(F.struct("export_month", "last_change", "file_name", "record_pos", "marc_text")).alias("winner")
+    newest = decoded.where("kind = 'title'").groupBy("control_number").agg(F.count("*").alias("n_seen"), winner)
+    updates = _title_updates(decoded.sparkSession, out_dir)
+    changed = newest.select("control_number", "n_seen", "winner.*")
+    return for_each_batch(changed, out_dir, updates.add_updates).outputMode("update")
 
-    def newest(versions: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("export_month", "last_change", "file_name", "record_pos", "marc_text"))
-        merged = versions.groupBy("control_number").agg(F.sum("n_seen").alias("n_seen"), winner.alias("winner"))
-        return merged.select("control_number", "n_seen", "winner.*")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = materialize(
-            parse_marcxml(batch).rows.select(
-                marc.control_number(), "export_month", *version_order(), marc.record_text(), "problem", "xml_text"
-            )
-        )
-        unreadable = rows.where(F.isnotnull("problem")).select("file_name", "problem", "xml_text")
-        unnumbered = rows.where(F.isnotnull("record_pos") & F.isnull("control_number"))
-        versions = rows.where(F.isnotnull("control_number")).withColumn("n_seen", F.lit(1))
-        unreadable_files(spark, out_dir).upsert(unreadable, batch_id=batch_id)
-        unnumbered_records(spark, out_dir).upsert(
-            unnumbered.select("file_name", "record_pos", "marc_text"), batch_id=batch_id
-        )
-        record_store(spark, out_dir).accumulate(versions, newest, batch_id)
+def _count_updates(spark: SparkSession, out_dir: str) -> GrowingTable:
+    counts = "n_fields bigint, n_files bigint, first_seen timestamp, last_seen timestamp"
+    return GrowingTable(spark, f"{out_dir}/counts", f"export_month date, lc_id string, {counts}, batch_id bigint")
 
-    return for_each_batch(files, out_dir, process)
 
+def unmatched_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _count_updates(spark, out_dir).latest("export_month", "lc_id")
 
-def unmatched_counts(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = (
-        "export_month date, lc_id string, n_fields bigint, n_files bigint, first_seen timestamp, last_seen timestamp"
-    )
-    return KeyedTable(spark, f"{out_dir}/counts", schema, ["export_month", "lc_id"], ["export_month"])
 
+def _mark_first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether a row ``is_first`` with its ``lc_id`` in its file. The decoder keeps a file's rows together."""
+    file_name, seen = None, set()
+    for batch in batches:
+        marks = []
+        for name, lc_id in zip(batch["file_name"].to_pylist(), batch["lc_id"].to_pylist()):
+            if name != file_name:
+                file_name, seen = name, set()
+            marks.append(lc_id not in seen)
+            seen.add(lc_id)
+        yield batch.append_column("is_first", pa.array(marks, pa.bool_()))
 
-def count_unmatched(files: DataFrame, lookup: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Keep the ``unmatched_counts``: fields and files per month and number that the lookup lacks."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("export_month", "lc_id").agg(
-            F.sum("n_fields").alias("n_fields"),
-            F.sum("n_files").alias("n_files"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+def count_unmatched(files: DataFrame, known: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Keep the ``unmatched_counts``: fields and files per month and ``lc_id`` that the bucketed ``known`` lacks."""
+    records = parse_marcxml(files, ONLY_LINKS).items
+    uses = records.select("export_month", "file_name", "arrived_at", F.explode(lc_ids()).alias("lc_id"))
+    # A stream cannot count distinct files without keeping their names, but it can count each file's first use.
+    marked = uses.mapInArrow(_mark_first_uses, uses.schema.toNullable().add("is_first", "boolean"))
+    counts = marked.groupBy("export_month", "lc_id").agg(
+        F.count("*").alias("n_fields"),
+        F.count_if("is_first").alias("n_files"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # A file is in exactly one batch, so the distinct files of the batches add up.
-        counts = (
-            parse_marcxml(batch, ONLY_LINKS)
-            .items.withColumn("lc_id", F.explode(lc_ids()))
-            .groupBy("export_month", "lc_id")
-            .agg(
-                F.count("*").alias("n_fields"),
-                F.count_distinct("file_name").alias("n_files"),
-                F.min("arrived_at").alias("first_seen"),
-                F.max("arrived_at").alias("last_seen"),
-            )
-        )
-        unmatched = counts.join(known_authorities(lookup), "lc_id", "left_anti")
-        unmatched_counts(batch.sparkSession, out_dir).accumulate(unmatched, add_up, batch_id)
+        changed = materialize(batch)
+        unmatched = changed.join(rows_with_keys(known, changed, "lc_id"), "lc_id", "left_anti")
+        _count_updates(batch.sparkSession, out_dir).add_updates(unmatched, batch_id)
 
-    return for_each_batch(files, out_dir, process)
+    return for_each_batch(counts, out_dir, process).outputMode("update")
 
 
 def hourly_deliveries(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -133,28 +148,29 @@ def track_deliveries(files: DataFrame, out_dir: str) -> DataStreamWriter:
     return for_each_batch(hours, out_dir, process).outputMode("update")
 
 
-def cross_set_pairs(spark: SparkSession, out_dir: str) -> KeyedTable:
+def cross_set_pairs(spark: SparkSession, out_dir: str) -> GrowingTable:
     schema = (
         "physical_file string, physical_pos int, electronic_file string, electronic_pos int, "
         "control_number string, same_text boolean"
     )
-    key = ["physical_file", "physical_pos", "electronic_file", "electronic_pos"]
-    return KeyedTable(spark, f"{out_dir}/pairs", schema, key)
+    return GrowingTable(spark, f"{out_dir}/pairs", schema)
 
 
 def _pair_sets(physical: DataFrame, electronic: DataFrame) -> DataFrame:
-    """Arrivals meet only within neighboring slots of the clock, each as long as the largest gap of a pair."""
+    """Arrivals meet only within slots of the clock. A physical one visits the two that its partners can lie in."""
     largest_gap = SAME_RUN_HOURS * _HOUR_MICROS
 
-    def side(arrivals: DataFrame, set_name: str, reach: int) -> DataFrame:
-        arrival = F.struct("file_name", "record_pos", "arrived_micros", "digest")
-        slot = F.expr(f"arrived_micros DIV {largest_gap}")
-        slots = F.explode(F.sequence(slot - reach, slot + reach)).alias("slot")
-        return arrivals.where(F.col("set_name") == set_name).select(*_TITLE_KEY, slots, arrival.alias(set_name))
+    def side(arrivals: DataFrame, set_name: str, reach: int, salt: Column) -> DataFrame:
+        arrival = F.struct("file_name", "record_pos", "arrived_micros", "digest").alias(set_name)
+        first, last = (F.expr(f"(arrived_micros + {shift}) DIV {2 * largest_gap}") for shift in (-reach, reach))
+        salted = arrivals.where(F.col("set_name") == set_name).withColumn("salt", salt)
+        return salted.select(*_TITLE_KEY, "salt", F.explode(F.sequence(first, last)).alias("slot"), arrival)
 
+    visitors = side(physical, "physical", largest_gap, F.explode(F.lit(list(range(_PAIRING_SALTS)))))
+    residents = side(electronic, "electronic", 0, F.pmod(F.hash("file_name", "record_pos"), _PAIRING_SALTS))
     gap = F.abs(F.col("physical.arrived_micros") - F.col("electronic.arrived_micros"))
     return (
-        salted_join(side(physical, "physical", 1), side(electronic, "electronic", 0), [*_TITLE_KEY, "slot"])
+        visitors.join(residents, [*_TITLE_KEY, "salt", "slot"])
         .where(gap <= largest_gap)
         .selectExpr(
             "physical.file_name AS physical_file",
@@ -168,27 +184,15 @@ def _pair_sets(physical: DataFrame, electronic: DataFrame) -> DataFrame:
 
 
 def find_cross_set_duplicates(files: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Add to the ``cross_set_pairs`` the titles that come in both sets. A pair is found with its later half."""
+    """Add to the ``cross_set_pairs`` the titles that come in both sets. A pair is found with its later half.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(
-            titles(parse_marcxml(batch).items).select(
-                *_TITLE_KEY,
-                "set_name",
-                "file_name",
-                "record_pos",
-                F.unix_micros("arrived_at").alias("arrived_micros"),
-                F.unhex(F.sha2(marc.record_text(), 256)).alias("digest"),
-            )
-        )
-        key = ["export_month", "file_name", "record_pos"]
-        arrivals = KeyedTable(batch.sparkSession, f"{out_dir}/arrivals", new.schema, key, ["export_month"])
-        earlier = arrivals.matching(new, _TITLE_KEY)
-        pairs = _pair_sets(new, new.unionByName(earlier))
-        if arrivals.exists():
-            pairs = pairs.unionByName(_pair_sets(earlier, new))
-        # The pairs go first: until they are stored, the arrivals must not yet hold this batch.
-        cross_set_pairs(batch.sparkSession, out_dir).upsert(pairs, batch_id=batch_id)
-        arrivals.upsert(new, batch_id=batch_id)
-
-    return for_each_batch(files, out_dir, process)
+    This is a join of two streams, whose state has the place and a digest of each record, but not its text.
+    """
+
+    def arrivals(set_name: str) -> DataFrame:
+        records = titles(parse_marcxml(files.where(F.col("set_name") == set_name)).items)
+        digest = F.unhex(F.sha2(marc.record_text(), 256))
+        return records.withColumns({"arrived_micros": F.unix_micros("arrived_at"), "digest": digest})
+
+    pairs = _pair_sets(arrivals("physical"), arrivals("electronic"))
+    return cross_set_pairs(files.sparkSession, out_dir).writer(pairs, f"{out_dir}/checkpoint")

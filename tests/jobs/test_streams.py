@@ -4,19 +4,19 @@ from datetime import UTC, datetime, time, timedelta
 from itertools import product
 from random import Random
 
-from shelflink.plans import streams
+from shelflink.plans import archives, streams
 from shelflink.streaming import exports, harvests
 from tests.support import made_up
 from tests.support.by_hand import control, grouped, lc_ids, text
-from tests.support.results import assert_rows, deliver, texts, written_texts
+from tests.support.results import assert_rows, column, deliver, texts, written_texts
 
 
 def forget_last_batch(out_dir):
     """As if the stream had stopped after writing a batch, but before recording that it had."""
-    commits = out_dir / "checkpoint" / "commits"
-    for name in sorted((file.name for file in commits.glob("[0-9]*")), key=int)[-1:]:
-        (commits / name).unlink()
-        (commits / f".{name}.crc").unlink()
+    for commits in out_dir.rglob("checkpoint/commits"):
+        for name in sorted((file.name for file in commits.glob("[0-9]*")), key=int)[-1:]:
+            (commits / name).unlink()
+            (commits / f".{name}.crc").unlink()
 
 
 def run_interrupted(job, spark, data, tmp_path, table):
@@ -51,6 +51,32 @@ def test_stream_enhance_archives(spark, data, tmp_path):
     assert written_texts(out / "processed") == sorted(written)
 
 
+def test_a_stream_does_not_repeat_an_archive_that_was_finished_without_it(spark, tmp_path):
+    folder, out = made_up.write_tables(tmp_path / "data"), tmp_path / "out"
+    content = made_up.archive({"a.xml": made_up.collection_xml([made_up.record(1), made_up.record(2)])})
+    inbox = deliver(tmp_path / "in", [{"file_name": "a.tar.gz", "content": content}], "content")
+    archives.enhance_archives(spark, folder, inbox, str(out))
+    assert_rows(streams.stream_enhance_archives(spark, folder, inbox, str(out)), [("a.tar.gz", "done", 2, 0, 0)])
+    assert column(out / "records", "record_pos") == [0, 1]
+
+
+def test_the_twentieth_batch_writes_no_more_than_the_first(spark, tmp_path):
+    for batch in range(20):
+        records = [made_up.record(number) for number in (0, *range(50 * batch + 1, 50 * batch + 51))]
+        file = {"file_name": f"{batch:02}.xml", "xml_text": made_up.collection_xml(records)}
+        made_up.write_rows(tmp_path / "export_files.parquet" / f"{batch}.parquet", "export_files", [file])
+    session, out = spark.newSession(), tmp_path / "out"
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    result = streams.stream_record_store(session, str(tmp_path), str(out), files_per_batch=1)
+
+    assert_rows(result.groupBy("n_seen").count(), [(1, 1000), (20, 1)])
+    assert column(out / "titles", "batch_id") == sorted([*range(20)] * 51)
+    for written in (out.glob("titles/*.parquet"), out.rglob("[0-9]*.changelog")):
+        sizes = [file.stat().st_size for file in written]
+        assert len(sizes) == 20 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_stream_record_store(spark, data, tmp_path):
     def age(record):
         return (
@@ -70,9 +96,9 @@ def test_stream_record_store(spark, data, tmp_path):
 
     out_dir = str(tmp_path / "out")
     unreadable = [(file["file_name"], file["xml_text"]) for file in data.files if file["records"] is None]
-    assert_rows(exports.unreadable_files(spark, out_dir).read().drop("problem"), unreadable)
+    assert_rows(exports.unreadable_files(spark, out_dir).drop("problem"), unreadable)
     assert_rows(
-        exports.unnumbered_records(spark, out_dir).read(),
+        exports.unnumbered_records(spark, out_dir),
         [(r["file"]["file_name"], r["position"], text(r)) for r in unnumbered],
     )
 
@@ -125,7 +151,7 @@ def test_stream_harvest_versions(spark, data, tmp_path):
         if e["oai_id"] and e["datestamp"]
     }
     assert_rows(run_interrupted(streams.stream_harvest_versions, spark, data, tmp_path, "oai_pages"), expected)
-    unreadable = harvests.unreadable_pages(spark, str(tmp_path / "out")).read().select("page_id")
+    unreadable = harvests.unreadable_pages(spark, str(tmp_path / "out")).select("page_id")
     assert_rows(unreadable, [(page["page_id"],) for page in data.pages if not page["content"]])
 
 

@@ -4,8 +4,12 @@ import pytest
 
 from shelflink.operators import inventory
 from shelflink.operators.authorities import link_headings
+from shelflink.operators.lookup import authority_links
 from shelflink.plans import catalog, enhancement, exports, harvests, matching, quality
+from shelflink.sinks.deliveries import enhance_batch
+from shelflink.sources.archives import parse_archives
 from shelflink.sources.tables import Tables
+from shelflink.storage.bucketed import materialize_bucketed
 from tests.support import made_up
 from tests.support.dataset import sample_folder
 from tests.support.results import executed_plan
@@ -60,6 +64,15 @@ def test_publishing_selects_first_and_normalizes_once(like_a_cluster, folder):
     assert plan.count("FileScan") == 2 and "RoundRobin" not in plan
 
 
+def test_a_batch_of_archives_neither_shuffles_nor_sorts_the_stored_links(like_a_cluster, folder):
+    tables = Tables(like_a_cluster, folder)
+    links = materialize_bucketed(authority_links(tables.lookup, tables.link_sources), "lc_id")
+    plan = executed_plan(enhance_batch(parse_archives(tables.export_archives).stored().items, links))
+    from_join_to_scan, is_bucketed, _ = plan.partition("LeftSemi")[2].partition("Bucketed: true")
+    assert is_bucketed and not any(word in from_join_to_scan for word in ("Exchange", "Sort"))
+    assert len(links.inputFiles()) <= 32 and not like_a_cluster.catalog.listTables()
+
+
 def test_selection_does_not_read_the_datafields(like_a_cluster, folder):
     plan = executed_plan(catalog.select_publishable(like_a_cluster, folder))
     assert "datafields" not in plan and "PushedFilters: [In(kind" in plan
