@@ -73,6 +73,13 @@ def _move_subjects(members: DataFrame, nodes: DataFrame, total_degree: float, se
     return _best_clusters(members, lookup_join(nodes, volumes, "cluster"), total_degree, may_move)
 
 
+def _twins(members: DataFrame) -> DataFrame:
+    """The first labels: subjects that are in the very same sets start out together, so a wide set has few clusters."""
+    signatures = members.groupBy("node").agg(F.bit_xor(F.xxhash64("set_id")).alias("signature"))
+    leaders = signatures.groupBy("signature").agg(F.min("node").alias("cluster"))
+    return materialize(lookup_join(signatures, leaders, "signature").drop("signature"))
+
+
 def quality(sets: DataFrame, areas: DataFrame) -> DataFrame:
     """The number of areas and their modularity: the share of weight inside them, less that expected by chance."""
     placed = lookup_join(set_members(sets), areas.select("lc_id", "cluster_id"), "lc_id")
@@ -94,7 +101,7 @@ def find_areas(sets: DataFrame) -> DataFrame:
     members, degrees = everyone.where("width > 1"), subjects.where("degree > 0").select("node", "degree")
     total_degree = float(degrees.agg(F.sum("degree")).first()[0] or 1)
 
-    labels, modularity = degrees.selectExpr("node", "node AS cluster"), -1.0
+    labels, modularity = _twins(members), -1.0
     for level in count():
         merged = _merge_clusters(members, labels, total_degree)
         moved = _move_subjects(members, degrees.join(merged, "node"), total_degree, seed=level)
