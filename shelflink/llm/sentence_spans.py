@@ -47,26 +47,21 @@ def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np
     return ((sums[stops] - sums[firsts]) * inverse_powers[firsts]).view(np.int64)
 
 
-def _runs(edges: np.ndarray, n_sentences: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first sentence and the stop of each distinct span, for sentences between these ``edges`` in bytes."""
-    numbers = np.arange(len(edges) - 1)
-    enough, ample = (np.searchsorted(edges, edges[:-1] + k * min_bytes) for k in (1, 2))
-    full = np.maximum(numbers + n_sentences, enough)
-    early, short = ample < full, numbers + n_sentences < full
-    # Short sentences at the end of a passage reach ``min_bytes`` only together with those before them.
-    back = np.minimum(numbers + 1 - n_sentences, np.searchsorted(edges, edges[1:] - min_bytes, "right") - 1)
-    closing = (back >= 0) & (full[np.maximum(back, 0)] <= numbers)
-    firsts = np.concatenate([numbers, numbers[short], numbers[early], back[closing]])
-    return firsts, np.concatenate([full, numbers[short] + n_sentences, ample[early], numbers[closing] + 1])
-
-
-def _hash_spans(n_sentences: int, min_bytes: int, shard: Shard) -> Iterator[Columns]:
+def _runs(edges: np.ndarray, n_sentences: int, long_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first sentence and the stop of each span, for sentences between these ``edges`` in bytes."""
+    firsts = np.arange(len(edges) - 1)
+    stops, long_stops = firsts + n_sentences, np.searchsorted(edges, edges[:-1] + long_bytes)
+    early = long_stops < stops
+    return np.concatenate([firsts, firsts[early]]), np.concatenate([stops, long_stops[early]])
+
+
+def _hash_spans(n_sentences: int, long_bytes: int, shard: Shard) -> Iterator[Columns]:
     texts = shard.texts
     sentences, starts = _sentences(texts.lower())
     offsets = np.searchsorted(starts, texts.offsets)
     rows = owners(offsets)
     ends = np.minimum(np.append(starts[1:], len(texts.data)), texts.offsets[rows + 1])
-    firsts, stops = _runs(sentences.offsets, n_sentences, min_bytes)
+    firsts, stops = _runs(sentences.offsets, n_sentences, long_bytes)
     rows = rows[firsts]
     inside = (stops <= offsets[rows + 1]) & shard.has_id[rows]
     firsts, stops, rows = firsts[inside], stops[inside], rows[inside]
@@ -84,22 +79,24 @@ def _answered_spans(_: Shard, answers: pa.Table) -> Spans:
     return answers["start"].to_numpy(), answers["end"].to_numpy()
 
 
-def repeated_sentences(docs: DataFrame, n_sentences: int = 3, min_bytes: int = 80, shard_bytes: int = 4 << 20) -> Cuts:
+def repeated_sentences(
+    docs: DataFrame, n_sentences: int = 3, long_bytes: int = 160, shard_bytes: int = 4 << 20
+) -> Cuts:
     """Find the sentences that are covered by a span which occurs earlier, in the same document or a smaller ``doc_id``.
 
     A sentence ends at a line feed, at ``.``, ``!`` or ``?`` before white space, or at their wide forms, and goes with
-    the white space after it. Every run of ``n_sentences`` is a span, however short. So is the shortest longer run from
-    or to each sentence that has ``min_bytes``, and a shorter one as soon as it has twice that. Spans are compared by
-    128-bit hashes, ignoring white space and the case of A to Z, and are judged on the input.
+    the white space after it. Every run of ``n_sentences`` is a span, however short, and so are fewer sentences as soon
+    as they have ``long_bytes``. Spans are compared by 128-bit hashes, ignoring white space and the case of A to Z, and
+    are judged on the input.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. Repeated rows tie for first, and so
     get the same result. A row with a null ``doc_id`` neither loses text nor causes others to. An empty table gives no
     cuts, and other columns pass through.
     """
-    if n_sentences < 1 or min_bytes < 1:
+    if n_sentences < 1 or long_bytes < 1:
         raise ValueError("a span needs at least one sentence and one byte")
     shards = Shards(docs, shard_bytes)
-    spans = shards.map(partial(_hash_spans, n_sentences, min_bytes), _SPANS)
+    spans = shards.map(partial(_hash_spans, n_sentences, long_bytes), _SPANS)
     place = F.struct("doc_id", "sentence")
     firsts = spans.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = lookup_join(spans, firsts, _HASH).where(place > F.col("first"))

@@ -3,8 +3,18 @@ from collections import Counter
 
 import pytest
 
+from shelflink.llm import queries
 from shelflink.llm.sentence_spans import repeated_sentences
-from tests.llm.corpus import DOCS, ODD_ROWS, Writer, assert_extras_survive, lower, rows_of, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    ODD_ROWS,
+    Writer,
+    assert_extras_survive,
+    lower,
+    rows_of,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def sentences_of(text):
@@ -18,6 +28,8 @@ def sentences_of(text):
 
 
 def by_hand(rows, n_sentences, min_bytes):
+    """This also tries longer runs of ``min_bytes``, which must find nothing that their shorter runs do not."""
+
     def spans(sentences):
         keys = [b"".join(lower(sentence).encode().split()) for sentence in sentences]
         for start in range(len(keys) - n_sentences + 1):
@@ -59,7 +71,7 @@ def test_cuts_match_a_dictionary_of_all_spans(spark, n_sentences, min_bytes, sha
     rows += [*[(-9, texts[1])] * 2, (None, passage)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), ["first", "start", "n_removed"])
 
-    report = repeated_sentences(docs, n_sentences, min_bytes, shard_bytes).report()
+    report = repeated_sentences(docs, n_sentences, 2 * min_bytes, shard_bytes).report()
 
     assert rows_of(report.selectExpr("doc_id", "string(kept_bytes)")) == Counter(by_hand(rows, n_sentences, min_bytes))
     assert_extras_survive(report)
@@ -83,6 +95,11 @@ def test_a_passage_inside_different_texts_goes_whole(spark, sizes):
     assert rows_of(repeated_sentences(docs).apply()) == Counter(expected)
 
 
+def test_report_on_the_sample_corpus(spark, sample_corpus):
+    expected = by_hand(table_rows(sample_corpus, "documents", "doc_id", "text"), 3, 80)
+    assert rows_of(queries.sentence_span_dedup(spark, sample_corpus), "doc_id", "text") == Counter(expected)
+
+
 def test_empty_table_and_texts_without_sentences(spark):
     assert repeated_sentences(spark.createDataFrame([], DOCS)).report().collect() == []
     assert rows_of(repeated_sentences(spark.createDataFrame(ODD_ROWS[:3], DOCS)).apply()) == Counter(ODD_ROWS[:3])
