@@ -46,7 +46,7 @@ def bundle_digests(titles: DataFrame) -> DataFrame:
 
 def compare_bundles(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """Each ``bundle_id`` of either month with its ``status``: "added", "removed", "changed" or "unchanged"."""
-    sides = current.join(earlier.selectExpr("bundle_id", "digest AS earlier"), "bundle_id", "full")
+    sides = current.join(earlier.selectExpr("bundle_id", "digest AS earlier").dropna(), "bundle_id", "full")
     status = (
         F.when(F.isnull("earlier"), "added")
         .when(F.isnull("digest"), "removed")

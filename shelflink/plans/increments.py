@@ -12,6 +12,7 @@ Each month has a versioned folder of its own, named after it, with:
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +34,26 @@ from shelflink.sources.marcxml import parse_marcxml
 from shelflink.sources.tables import Tables
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, materialize, output_folder, write_table
-from shelflink.storage.versions import current_version, new_version
+from shelflink.storage.versions import committed_versions, new_version
 
 _BUNDLES = "export_month date, bundle_id string, status string, n_records bigint, digest string"
+_DELIVERY = "_DELIVERY"
 
 
-def _published_months(spark: SparkSession, out_dir: str) -> dict[date, str]:
+def _published_months(spark: SparkSession, out_dir: str) -> dict[date, list[str]]:
+    """The folders of each month's publications, newest first."""
     names = SharedPath(spark, out_dir).children("[0-9]*-[0-9][0-9]-[0-9][0-9]")
-    folders = {date.fromisoformat(name): current_version(spark, f"{out_dir}/{name}") for name in names}
-    return {month: folder for month, folder in folders.items() if folder}
+    found = {date.fromisoformat(name): list(committed_versions(spark, f"{out_dir}/{name}")) for name in names}
+    return {month: folders for month, folders in found.items() if folders}
 
 
-def _stored_bundles(spark: SparkSession, folders: list[str]) -> DataFrame:
+def _deliveries(files: DataFrame) -> dict[date, bytes]:
+    """For each month, a fingerprint of the names of its files. The calendar bounds their number."""
+    months = files.groupBy("export_month").agg(F.count("*"), F.bit_xor(F.xxhash64("file_name"))).collect()
+    return {month: b"%d %d" % (n_files, names) for month, n_files, names in sorted(months)}
+
+
+def _stored_bundles(spark: SparkSession, *folders: str) -> DataFrame:
     paths = [f"{folder}/bundles" for folder in folders]
     return spark.read.schema(_BUNDLES).parquet(*paths) if paths else empty_table(spark, _BUNDLES)
 
@@ -55,14 +64,18 @@ def _bundled_titles(records: DataFrame, links: DataFrame, mean_size: int) -> Dat
     return stable_bundles.with_bundle_ids(titles, mean_size)
 
 
-def _publish_month(month: date, files: Documents, titles: DataFrame, earlier: DataFrame, folder: str) -> None:
+def _publish_month(month: date, files: Documents, titles: DataFrame, earlier: list[DataFrame], folder: str) -> None:
+    """``earlier`` has the bundles of the month before, and then those of any publications of this one.
+
+    The site may hold any of them, so the lists cover the differences from all.
+    """
     spark, in_month = titles.sparkSession, F.col("export_month") == F.lit(month)
     titles = titles.where(in_month)
-    compared = stable_bundles.compare_bundles(earlier.where("n_records > 0"), stable_bundles.bundle_digests(titles))
-    bundles = write_table(compared.select(F.lit(month).alias("export_month"), "*"), f"{folder}/bundles")
+    bundles, *others = (stable_bundles.compare_bundles(old, stable_bundles.bundle_digests(titles)) for old in earlier)
+    stored = write_table(bundles.select(F.lit(month).alias("export_month"), "*"), f"{folder}/bundles")
+    differences = reduce(DataFrame.unionByName, others, stored.drop("export_month"))
     name = F.concat(F.lit("bundle_"), safe_file_name("bundle_id"), F.lit(ARCHIVE_SUFFIX)).alias("archive_name")
-    uploads = bundles.where("status IN ('added', 'changed')").select("bundle_id", name)
-    withdrawals = bundles.where("status = 'removed'").select(name)
+    uploads = differences.where("status IN ('added', 'changed')").select("bundle_id", name).distinct()
     records = lookup_join(titles, uploads, "bundle_id")
     unnumbered = files.items.where(in_month & F.isnull(control_number()))
     side_by_side(
@@ -71,7 +84,7 @@ def _publish_month(month: date, files: Documents, titles: DataFrame, earlier: Da
         lambda: files.unreadable.where(in_month).write.parquet(f"{folder}/quarantine/files"),
         lambda: unnumbered.write.parquet(f"{folder}/quarantine/records"),
     )
-    write_id_list(withdrawals, "archive_name", f"{folder}/withdraw")
+    write_id_list(differences.where("status = 'removed'").select(name).distinct(), "archive_name", f"{folder}/withdraw")
     write_id_list(uploads, "archive_name", f"{folder}/upload")
 
 
@@ -80,20 +93,25 @@ def publish_changed_bundles(
 ) -> DataFrame:
     """Enhance each monthly export, and write only the bundles that differ from those of the month before.
 
-    The data folder needs only the new months, but all files of each. A published month is final: it is reported as
-    stored, and a month before it can no longer be added. Look at the quarantine before withdrawing anything, as the
-    titles of an unreadable file look removed. Changing ``mean_size`` moves the boundaries, and so most bundles.
+    The data folder needs only the new months, but all files of each. A month with the files that it was published from
+    is reported as stored. Late files publish the newest month anew; for an older month they are an error, as a later
+    export has overtaken them. Look at the quarantine before withdrawing anything, as the titles of an unreadable file
+    look removed. Changing ``mean_size`` moves the boundaries, and so most bundles.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    months, published = exports.export_months(tables.export_files), _published_months(spark, out_dir)
-    if pending := [month for month in months if month not in published]:
+    deliveries, published = _deliveries(tables.export_files), _published_months(spark, out_dir)
+    done = {month: SharedPath(spark, f"{folders[0]}/{_DELIVERY}").read_bytes() for month, folders in published.items()}
+    if pending := [month for month, delivery in deliveries.items() if delivery != done.get(month)]:
         if published and pending[0] < max(published):
-            raise ValueError(f"{pending[0]} cannot be published after {max(published)}")
+            raise ValueError(f"{pending[0]} cannot be published after {max(published)}; leave its files out")
         files = parse_marcxml(tables.export_files.where(F.col("export_month").isin(pending))).stored()
         titles = _bundled_titles(files.items, authority_links(tables.lookup, tables.link_sources), mean_size)
         for month in pending:
-            earlier = _stored_bundles(spark, [published[max(published)]] if published else [])
+            before = [published[other][0] for other in sorted(published) if other < month][-1:]
+            own = published.setdefault(month, [])
+            earlier = [_stored_bundles(spark, *before), *(_stored_bundles(spark, folder) for folder in own)]
             with new_version(spark, f"{out_dir}/{month}") as folder:
+                SharedPath(spark, f"{folder}/{_DELIVERY}").write_bytes(deliveries[month])
                 _publish_month(month, files, titles, earlier, folder)
-            published[month] = folder
-    return _stored_bundles(spark, [published[month] for month in months])
+            own.insert(0, folder)
+    return _stored_bundles(spark, *(published[month][0] for month in deliveries))

@@ -53,21 +53,26 @@ def test_only_bundles_that_differ_are_written(spark, data, tmp_path):
     assert len(digests) == len(dict(digests)) == len({digest for _, digest in digests}) and not dict(digests).get(None)
 
 
-def test_a_month_needs_no_earlier_export_and_is_final(spark, tmp_path):
+def test_a_month_needs_no_earlier_export_and_only_late_files_publish_it_again(spark, tmp_path):
+    out = tmp_path / "out"
+
     def publish(month, numbers):
-        xml = made_up.collection_xml([made_up.record(number) for number in numbers])
-        file = {"file_name": "a.xml", "export_month": date(2024, month, 1), "xml_text": xml}
-        folder = made_up.write_tables(tmp_path / f"data-{month}-{len(numbers)}", export_files=[file])
-        result = publish_changed_bundles(spark, folder, str(tmp_path / "out"), mean_size=1)
-        return sorted(row[1:4] for row in rows(result))
-
-    assert publish(2, [1, 2]) == [("0001", "added", 1), ("0002", "added", 1)]
-    march = [("0001", "removed", 0), ("0002", "unchanged", 1), ("0003", "added", 1)]
+        contents = {f"{number}.xml": made_up.collection_xml([made_up.record(number)]) for number in numbers}
+        files = [dict(file_name=name, export_month=date(2024, month, 1), xml_text=contents[name]) for name in contents]
+        folder = made_up.write_tables(tmp_path / f"data-{month}-{len(numbers)}", export_files=files)
+        return sorted(row[1:3] for row in rows(publish_changed_bundles(spark, folder, str(out), mean_size=1)))
+
+    assert publish(2, [1, 2]) == [("0001", "added"), ("0002", "added")]
+    march = [("0001", "removed"), ("0002", "unchanged"), ("0003", "added")]
     assert publish(3, [2, 3]) == march
-    written = set((tmp_path / "out").rglob("*"))
-    assert publish(3, [2, 3, 4]) == march and set((tmp_path / "out").rglob("*")) == written
+    written = set(out.rglob("*"))
+    assert publish(3, [2, 3]) == march and set(out.rglob("*")) == written
+
+    # The late title is as it was in February, but has been withdrawn since.
+    assert publish(3, [1, 2, 3]) == [("0001", "unchanged"), *march[1:]]
+    assert listed(published(spark, out / "2024-03-01") / "upload") == [archive_name("0001"), archive_name("0003")]
     with pytest.raises(ValueError, match="cannot be published after"):
-        publish(1, [1])
+        publish(2, [1, 2, 3])
 
 
 def test_an_added_title_alters_at_most_two_bundles(spark):
