@@ -13,6 +13,8 @@ SETTINGS = {
     # Records compress well and are costly to process, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Whole documents go to the decoders. With the default of 64 MB, eight tasks need over 1 GB for their batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streams accept input of any age, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,7 +20,7 @@ from shelflink.sources.xml_splits import read_pieces
 from shelflink.storage.scratch import materialize_observed
 
 XML_ERRORS = (ParseError, UnicodeDecodeError)
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 8 << 20
 
 _CHUNK_BYTES = 1 << 16
 
