@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -22,6 +24,20 @@ def test_accuracies_are_recovered_without_labels_and_beat_the_majority():
     assert ((model.posterior(cast) > 0.5) == truth).mean() > (majority == truth).mean() + 0.04
 
 
+def test_label_model_takes_the_steps_of_plain_expectation_maximization():
+    rows = np.random.default_rng(1).choice(3, (60, 4), p=[0.2, 0.5, 0.3]).tolist()
+    good = [(row.count(1) + 0.5) / (len(row) - row.count(ABSTAIN) + 1) for row in rows]
+
+    def joint(row, weights):
+        tallies = (sum(w for w, other in zip(weights, rows) if other[at] == vote) for at, vote in enumerate(row))
+        return (sum(weights) + 1) * math.prod((tally + 0.5) / (sum(weights) + 1.5) for tally in tallies)
+
+    for _ in range(3):
+        good = [1 / (1 + joint(row, [1 - share for share in good]) / joint(row, good)) for row in rows]
+    model = LabelModel.fit(*np.unique(rows, axis=0, return_counts=True), max_steps=3)
+    assert model.posterior(np.array(rows)) == pytest.approx(good)
+
+
 def test_scorer_agrees_with_labels_that_it_never_saw(spark, sample_corpus):
     labels = spark.read.parquet(f"{sample_corpus}/labels.parquet")
     verdicts = rows_of(queries.quality_classifier(spark, sample_corpus).join(labels, "doc_id"), "quality", "kept")
