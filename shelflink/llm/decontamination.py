@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.llm.arrays import covered, lists, offsets_of, owners, ranges, stretches, sum_by, window_hashes
+from shelflink.llm.arrays import covered, lists, locate, offsets_of, owners, ranges, stretches, sum_by, window_hashes
 from shelflink.llm.bm25 import Bm25Index, inverse_frequency
 from shelflink.llm.frames import Batches, Columns, map_batches, packed_row, text_function, unpacked_rows
 from shelflink.llm.terms import fold, term_words
@@ -132,9 +132,14 @@ class _Detector:
         known = (self._known_runs.get_indexer(runs) >= 0) & (words.remaining() >= self._criteria.run_words)
         runs, run_offsets, run_terms = runs[known], offsets_of(known)[words.offsets], np.full(len(words), -1)
         run_terms[known] = self._windows.vocabulary.get_indexer(runs)
+        runs = runs[np.lexsort((runs, owners(run_offsets)))]
         asked = {self._parts: self._parts.vocabulary.get_indexer(hashes), self._windows: run_terms}
         leaks = [[] for _ in range(len(texts))]
+        # A text that has no run of any item can only leak one that is too short for a run, by being just as short.
+        may_leak = ((np.diff(run_offsets) > 0) | (words.counts < self._criteria.run_words)).tolist()
         for (row, item), score in self._retrieve(words, asked).items():
+            if not may_leak[row]:
+                continue
             own_words, own_runs = hashes[slice(*words.offsets[row : row + 2])], runs[slice(*run_offsets[row : row + 2])]
             if (repeated := self._verify(item, own_words, own_runs)) is not None:
                 sides = np.split(repeated, [self._question_lengths[item]])
@@ -160,15 +165,17 @@ class _Detector:
         return best
 
     def _verify(self, item: int, text_words: np.ndarray, text_runs: np.ndarray) -> np.ndarray | None:
-        """Which words of the item the text repeats, if they make a leak."""
+        """Which words of the item a text with these sorted runs repeats, if they make a leak."""
         criteria, words, runs = self._criteria, self._words.hashes[self._words.span(item)], self._runs.span(item)
-        if not len(text_runs) or len(words) < criteria.run_words:
+        if len(words) < criteria.run_words:
             return np.ones(len(words), bool) if np.array_equal(words, text_words) else None
+        found, is_own = locate(text_runs, self._runs.hashes[runs])[1], self._is_own[runs]
+        if not found.any():
+            return None
 
         def words_in(marked: np.ndarray) -> np.ndarray:
             return covered(np.flatnonzero(marked), np.flatnonzero(marked) + criteria.run_words, len(words))
 
-        found, is_own = np.isin(self._runs.hashes[runs], text_runs), self._is_own[runs]
         repeated, telling = words_in(found), found & is_own
         quoted = np.convolve(telling, np.ones(criteria.quote_runs)).max() == criteria.quote_runs
         enough = telling.any() and words_in(telling).sum() >= min(criteria.min_words, words_in(is_own).sum())
