@@ -17,8 +17,8 @@ PLAIN_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _LINE_END, _BLANK_LINE = b"\r\n", b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
-_FIELD_LINES = re.compile(rb"(?:(?:[ \t]|[^:\r\n]+:).*?\r\n)*+", re.DOTALL)
-_LENGTH_LINE = re.compile(rb"(?:\A|(?<=\r\n))content-length[ \t]*:\s*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
+_FIELD_LINES = re.compile(rb"(?:(?:[ \t]|[^:\r\n]++:)[^\r]*+(?:\r(?!\n)[^\r]*+)*+\r\n)*+")
+_LENGTH_LINE = re.compile(rb"\r\n(?i:content-length)[ \t]*:\s*+([0-9]{1,18})[ \t]*(?=\r\n)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _READ_BYTES = 1 << 13
 
@@ -73,7 +73,7 @@ class _Headers:
         if first_field > self._end:
             lines, is_closed = _field_lines(self._read, first_field)
             self._end = first_field + len(lines)
-            for line in _LENGTH_LINE.finditer(lines if is_closed else b""):
+            for line in _LENGTH_LINE.finditer(_LINE_END + lines if is_closed else b""):
                 self._length_at, self._length = first_field + line.start(), int(line[1])
         start = self._end + len(_LINE_END)
         return (start, start + self._length) if self._length_at >= first_field else None
