@@ -34,7 +34,7 @@ _GRAMS_PER_BUCKET = 1 << 18
 _CHUNK_BYTES = 1 << 20
 
 _ROOTS = pa.schema({"node": pa.int64(), "zeros": pa.float64(), "ones": pa.float64(), "below": pa.float64()})
-_CODE_LENGTHS = pa.schema({"gram": pa.int64(), "bits": pa.float64()})
+_CODE_LENGTHS = pa.schema({"gram": pa.int64(), "bits": pa.float64(), "n_shards": pa.int64()})
 
 
 def grams_of(texts: Texts, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -118,13 +118,14 @@ def _code_grams(depth: int, crown: list[_Level], batches: Batches) -> Iterator[C
             mixed = share * (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - share) * mixed
             nodes = _parents(nodes)
         length -= np.log2(mixed)
-    yield {"gram": counts["gram"].to_numpy(), "bits": length}
+    yield {"gram": counts["gram"].to_numpy(), "bits": length, "n_shards": counts["n_shards"].to_numpy()}
 
 
 def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     """The ``bits`` that the tree learned from ``counts`` needs for the byte of each ``gram`` in its context.
 
-    ``counts`` has each ``gram`` once, with its ``count`` in the training texts, which may be 0. It is read three times.
+    ``counts`` has each ``gram`` once, with its ``count`` in the training texts, which may be 0, and the number
+    ``n_shards`` of shards that have it, which is passed on. It is read three times.
     """
     if not _SUBTREE_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"the depth must be from {_SUBTREE_DEPTH} to {_MAX_DEPTH} bytes")

@@ -1,7 +1,7 @@
 """How probable each document is under language models learned from the corpus itself.
 
-Neither model is ever in one place. Each shard asks once for each of its distinct grams and words, in lists that go to
-the buckets of their hashes, and gets lists of the same order back. The most frequent word thus costs one entry a shard.
+Neither model is ever in one place. Each shard counts its distinct grams and words once, Spark sums the counts, and the
+shards then look up what they need in ``spread_tables``. No task hears of the most frequent word from every shard.
 """
 
 import math
@@ -12,139 +12,112 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelflink.llm.arrays import lists, offsets_of, run_offsets, sum_by, tally
+from shelflink.llm.arrays import offsets_of, run_offsets, sum_by, tally
 from shelflink.llm.context_trees import code_lengths, grams_of
-from shelflink.llm.frames import Batches, Columns, bucket_count, map_groups
+from shelflink.llm.frames import Columns, freeing_shuffles
 from shelflink.llm.shards import Shard, Shards
-from shelflink.llm.texts import hash_values
+from shelflink.llm.spread_tables import Spread, SpreadTable, look_up
 from shelflink.storage.scratch import materialize
 
-# The amount of text whose questions one bucket answers.
-_BUCKET_BYTES = 16 << 20
-# A gram's bucket is taken from its remainder by this prime, to which all its bytes contribute.
-_PRIME = 1_000_000_007
 # No word is empty, so this can stand for the end of a text.
 _END_TOKEN = b""
 
-_ADDRESS = {"shard": pa.int64(), "bucket": pa.int64()}
 _GRAM_COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
-_GRAM_QUESTIONS = pa.schema(_ADDRESS | {"grams": pa.list_(pa.int64())})
-_WORD_QUESTIONS = pa.schema(_ADDRESS | {"tokens": pa.list_(pa.binary()), "counts": pa.list_(pa.int64())})
-_GRAM_ANSWERS = pa.schema(_ADDRESS | {"bits": pa.list_(pa.float64())})
-_WORD_ANSWERS = pa.schema(_ADDRESS | {"counts": pa.list_(pa.int64()), "n_tokens": pa.int64(), "n_types": pa.int64()})
+_TOKEN_COUNTS = pa.schema({"token": pa.binary(), "count": pa.int64()})
 _SCORES = pa.schema(
     {name: pa.int64() for name in ("n_tokens", "n_known", "train_tokens")}
     | {name: pa.float64() for name in ("base_score", "score", "bits_per_byte")}
 )
 
 
-def _questions(shard: Shard, buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> Columns:
-    order = np.argsort(buckets, kind="stable")
-    offsets = run_offsets(buckets[order])
-    address = {"shard": np.full(len(offsets) - 1, shard.number), "bucket": buckets[order[offsets[:-1]]]}
-    return address | {name: lists(values.take(order), offsets) for name, values in columns.items()}
+def _tokens(shard: Shard) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens, the place of every token among them, and the offsets of the texts."""
+    words = shard.texts.lower().words()
+    distinct, codes = words.coded()
+    tokens = pa.concat_arrays([distinct.cast(pa.binary()), pa.array([_END_TOKEN], pa.binary())])
+    return tokens, np.insert(codes, words.offsets[1:], len(distinct)), offsets_of(words.counts + 1)
 
 
-def _replies(answers: pa.Table, column: str, buckets: np.ndarray) -> np.ndarray:
-    """The answered values, back in the order that the items had before ``_questions`` dealt them out."""
-    values = answers.select(["bucket", column]).sort_by("bucket")[column].combine_chunks().flatten().to_numpy()
-    restored = np.empty_like(values)
-    restored[np.argsort(buckets, kind="stable")] = values
-    return restored
+def _distinct_tokens(shard: Shard) -> pa.Array:
+    return _tokens(shard)[0]
 
 
-def _flat(questions: pa.Table, column: str) -> tuple[pa.Array, np.ndarray]:
-    items = questions[column].combine_chunks()
-    return items.flatten(), offsets_of(items.value_lengths().to_numpy())
-
-
-def _answer_grams(model: pa.Table, questions: pa.Table) -> pa.Table:
-    grams, offsets = _flat(questions, "grams")
-    bits = model["bits"].to_numpy()[pd.Index(model["gram"].to_numpy()).get_indexer(grams.to_numpy())]
-    return pa.table([questions["shard"], questions["bucket"], lists(bits, offsets)], schema=_GRAM_ANSWERS)
-
-
-def _answer_words(batches: Batches) -> Iterator[Columns]:
-    """Sum the counts that come with the questions. The first answer also carries the totals of the bucket."""
-    questions = pa.Table.from_batches(batches)
-    (tokens, offsets), (counts, _) = _flat(questions, "tokens"), _flat(questions, "counts")
-    codes = tokens.dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts.to_numpy()).astype(np.int64)
-    is_first = np.arange(questions.num_rows) == 0
-    yield {
-        "shard": questions["shard"].to_numpy(),
-        "bucket": questions["bucket"].to_numpy(),
-        "counts": lists(totals[codes], offsets),
-        "n_tokens": is_first * totals.sum(),
-        "n_types": is_first * np.count_nonzero(totals),
-    }
+def _distinct_grams(depth: int, shard: Shard) -> pa.Array:
+    distinct = np.empty(0, np.int64)
+    for grams, _ in grams_of(shard.texts.lower(), depth):
+        distinct = tally(np.concatenate([distinct, grams]))[0]
+    return pa.array(distinct)
 
 
 @dataclass(frozen=True)
-class _Scorer:
-    """The steps that tasks run on a shard."""
+class _Counter:
+    """Lists each gram or token of a shard once, with its count in the training texts, which may be 0."""
 
     depth: int
-    n_buckets: int
     held_out_place: int
 
     def _is_training(self, shard: Shard, offsets: np.ndarray) -> np.ndarray:
         return np.repeat(~shard.rows.column(self.held_out_place).to_numpy(False), np.diff(offsets))
 
-    def _distinct_grams(self, shard: Shard) -> tuple[pd.Index, np.ndarray]:
-        """The shard's grams, and the bucket of each."""
-        distinct = np.empty(0, np.int64)
-        for grams, _ in grams_of(shard.texts.lower(), self.depth):
-            distinct = tally(np.concatenate([distinct, grams]))[0]
-        return pd.Index(distinct), distinct % _PRIME % self.n_buckets
-
-    def _tokens(self, shard: Shard) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct tokens, their buckets, the place of every token among them, and the offsets of the texts."""
-        words = shard.texts.lower().words()
-        distinct, codes = words.coded()
-        tokens = pa.concat_arrays([distinct, pa.array([_END_TOKEN], distinct.type)])
-        buckets = (hash_values(tokens) % np.uint64(self.n_buckets)).astype(np.int64)
-        return tokens, buckets, np.insert(codes, words.offsets[1:], len(distinct)), offsets_of(words.counts + 1)
-
-    def count_grams(self, shard: Shard) -> Iterator[Columns]:
-        distinct, _ = self._distinct_grams(shard)
-        counts = np.zeros(len(distinct), np.int64)
-        for grams, offsets in grams_of(shard.texts.lower(), self.depth):
-            seen, occurrences = tally(grams[self._is_training(shard, offsets)])
-            counts[distinct.get_indexer(seen)] += occurrences
-        yield {"gram": distinct.to_numpy(), "count": counts}
-
-    def ask_grams(self, shard: Shard) -> Iterator[Columns]:
-        distinct, buckets = self._distinct_grams(shard)
-        yield _questions(shard, buckets, grams=distinct.to_numpy())
-
-    def ask_words(self, shard: Shard) -> Iterator[Columns]:
-        tokens, buckets, codes, offsets = self._tokens(shard)
-        counts = np.bincount(codes[self._is_training(shard, offsets)], minlength=len(tokens))
-        yield _questions(shard, buckets, tokens=tokens, counts=counts)
-
-    def score(self, n_tokens: int, n_types: int, shard: Shard, answers: pa.Table) -> Columns:
-        distinct, buckets = self._distinct_grams(shard)
-        gram_bits, bits = _replies(answers, "bits", buckets), np.zeros(len(shard.texts))
+    def grams(self, shard: Shard) -> Iterator[Columns]:
+        # A last bit tells training from held-out grams, so that one sort counts both.
+        chunks = grams_of(shard.texts.lower(), self.depth)
+        tallies = [tally(grams << 1 | self._is_training(shard, offsets)) for grams, offsets in chunks]
+        marked, counts = map(np.concatenate, zip(*tallies))
+        order = np.argsort(marked, kind="stable")
+        grams, counts = marked[order] >> 1, (counts * (marked & 1))[order]
+        offsets = run_offsets(grams)
+        yield {"gram": grams[offsets[:-1]], "count": sum_by(counts, offsets)}
+
+    def tokens(self, shard: Shard) -> Iterator[Columns]:
+        tokens, codes, offsets = _tokens(shard)
+        yield {"token": tokens, "count": np.bincount(codes[self._is_training(shard, offsets)], minlength=len(tokens))}
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """Both models as a task knows them. The training texts have ``n_tokens`` tokens of ``n_types`` kinds."""
+
+    depth: int
+    gram_bits: SpreadTable
+    token_counts: SpreadTable
+    n_tokens: int
+    n_types: int
+
+    def _bits(self, shard: Shard, answers: pa.Table) -> np.ndarray:
+        known, known_bits = self.gram_bits.entries_for(answers["grams"], answers["bits"])
+        index, bits = pd.Index(known.to_numpy()), np.zeros(len(shard.texts))
         for grams, offsets in grams_of(shard.texts.lower(), self.depth):
-            bits += sum_by(gram_bits[distinct.get_indexer(grams)], offsets, np.float64)
-        _, buckets, codes, offsets = self._tokens(shard)
-        counts = _replies(answers, "counts", buckets)
+            bits += sum_by(known_bits[index.get_indexer(grams)], offsets, np.float64)
+        return bits
+
+    def score(self, shard: Shard, answers: pa.Table) -> Columns:
+        bits, (tokens, codes, offsets) = self._bits(shard, answers), _tokens(shard)
+        known, known_counts = self.token_counts.entries_for(answers["tokens"], answers["counts"])
+        counts = known_counts[pc.index_in(tokens, known).to_numpy()]
+        log_probabilities = np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
         return {
             "n_tokens": np.diff(offsets),
             "n_known": sum_by((counts > 0)[codes], offsets),
-            "train_tokens": np.full(len(bits), n_tokens),
-            "base_score": sum_by(np.log10((counts + 1) / (n_tokens + n_types + 1))[codes], offsets, np.float64),
+            "train_tokens": np.full(len(bits), self.n_tokens),
+            "base_score": sum_by(log_probabilities[codes], offsets, np.float64),
             "score": -bits * math.log10(2),
             "bits_per_byte": bits / (shard.texts.lengths + 1),
         }
 
 
-def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, shard_bytes: int = 6 << 20) -> DataFrame:
+def _summed(counts: DataFrame, key: str) -> DataFrame:
+    with freeing_shuffles(counts.sparkSession):
+        return materialize(counts.groupBy(key).agg(F.sum("count").alias("count"), F.count("*").alias("n_shards")))
+
+
+def score_documents(
+    docs: DataFrame, held_out: Column, depth: int = 4, shard_bytes: int = 6 << 20, spread: Spread = Spread()
+) -> DataFrame:
     """Learn from all documents that are not ``held_out``, and score every document, with A to Z in lower case.
 
     ``score`` is the log10 probability of the text's bytes and its end under context-tree weighting with contexts of
@@ -157,16 +130,15 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, shard_byt
     stays empty; columns with the names above are replaced.
     """
     shards = Shards(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), shard_bytes)
-    n_buckets = bucket_count(docs.sparkSession, shards.n_bytes, _BUCKET_BYTES)
-    scorer = _Scorer(depth, n_buckets, shards.place_of("held_out"))
-
-    counts = shards.map(scorer.count_grams, _GRAM_COUNTS).groupBy("gram").agg(F.sum("count").alias("count"))
-    model = code_lengths(materialize(counts), depth).withColumn("bucket", F.col("gram") % _PRIME % n_buckets)
-    asked = model.groupBy("bucket").cogroup(shards.map(scorer.ask_grams, _GRAM_QUESTIONS).groupBy("bucket"))
-    grams = asked.applyInArrow(_answer_grams, from_arrow_schema(_GRAM_ANSWERS))
-
-    questions = shards.map(scorer.ask_words, _WORD_QUESTIONS)
-    words = materialize(map_groups(questions, "bucket", _answer_words, _WORD_ANSWERS))
-    n_tokens, n_types = (total or 0 for total in words.agg(F.sum("n_tokens"), F.sum("n_types")).first())
-    answers = grams.unionByName(words.select("shard", "bucket", "counts"), allowMissingColumns=True)
-    return shards.annotate(answers, partial(scorer.score, n_tokens, n_types), _SCORES)
+    counter, entry_columns = _Counter(depth, shards.place_of("held_out")), ("key", "value", "n_shards")
+
+    tree = materialize(code_lengths(_summed(shards.map(counter.grams, _GRAM_COUNTS), "gram"), depth))
+    gram_bits, grams = look_up(tree.toDF(*entry_columns), shards, partial(_distinct_grams, depth), spread)
+
+    vocabulary = _summed(shards.map(counter.tokens, _TOKEN_COUNTS), "token")
+    token_counts, tokens = look_up(vocabulary.toDF(*entry_columns), shards, _distinct_tokens, spread)
+    n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
+
+    answers = grams.toDF("shard", "grams", "bits")
+    answers = answers.unionByName(tokens.toDF("shard", "tokens", "counts"), allowMissingColumns=True)
+    return shards.annotate(answers, _Scorer(depth, gram_bits, token_counts, n_tokens, n_types).score, _SCORES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflink.llm import queries
 from shelflink.llm.lm_scoring import score_documents
+from shelflink.llm.spread_tables import Spread
 from tests.llm.corpus import (
     DOCS,
     ODD_ROWS,
@@ -60,8 +61,15 @@ def word_scores(texts, training):
         yield len(seen), sum(map(bool, seen)), total, pytest.approx(base)
 
 
-@pytest.mark.parametrize("depth, shard_bytes", [(2, 1 << 20), (4, 1500)])
-def test_scores_match_sequential_coding(spark, depth, shard_bytes):
+@pytest.mark.parametrize(
+    "depth, shard_bytes, spread",
+    [
+        (2, 1 << 20, Spread()),
+        (4, 1500, Spread(common=0)),
+        (4, 1500, Spread(common=40, bucket_entries=90, bucket_questions=30)),
+    ],
+)
+def test_scores_match_sequential_coding(spark, depth, shard_bytes, spread):
     writer = Writer(5)
     rows = [(at, writer.prose(3)) for at in range(30)] + [(30, "Unseen QZJ ß")] + ODD_ROWS
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), ["Score", "held_out", "gram"])
@@ -70,7 +78,7 @@ def test_scores_match_sequential_coding(spark, depth, shard_bytes):
     for text in training:
         tree.log10_probability(text, learn=True)
 
-    scored = score_documents(docs, F.col("doc_id") % 3 == 0, depth, shard_bytes)
+    scored = score_documents(docs, F.col("doc_id") % 3 == 0, depth, shard_bytes, spread)
 
     result = scored.collect()
     texts = [row.text for row in result]
