@@ -12,22 +12,20 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflink.llm.arrays import offsets_of, run_offsets, sum_by, tally
 from shelflink.llm.context_trees import code_lengths, grams_of
 from shelflink.llm.frames import Columns, freeing_shuffles
-from shelflink.llm.shards import Shard, Shards
+from shelflink.llm.shards import Shard, Shards, name_in_shards
 from shelflink.llm.spread_tables import Spread, SpreadTable, look_up
 from shelflink.storage.scratch import materialize
 
 # No word is empty, so this can stand for the end of a text.
 _END_TOKEN = b""
 
-_GRAM_COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
-_TOKEN_COUNTS = pa.schema({"token": pa.binary(), "count": pa.int64()})
 _SCORES = pa.schema(
     {name: pa.int64() for name in ("n_tokens", "n_known", "train_tokens")}
     | {name: pa.float64() for name in ("base_score", "score", "bits_per_byte")}
@@ -42,40 +40,44 @@ def _tokens(shard: Shard) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return tokens, np.insert(codes, words.offsets[1:], len(distinct)), offsets_of(words.counts + 1)
 
 
-def _distinct_tokens(shard: Shard) -> pa.Array:
-    return _tokens(shard)[0]
+@dataclass(frozen=True)
+class _Tally:
+    """A part of a shard's index: each of its grams or tokens once, with the count in training texts, which may be 0."""
 
+    place: int
+    schema: pa.Schema
 
-def _distinct_grams(depth: int, shard: Shard) -> pa.Array:
-    distinct = np.empty(0, np.int64)
-    for grams, _ in grams_of(shard.texts.lower(), depth):
-        distinct = tally(np.concatenate([distinct, grams]))[0]
-    return pa.array(distinct)
+    def pack(self, keys: np.ndarray | pa.Array, counts: np.ndarray) -> bytes:
+        return zstandard.compress(pa.record_batch([keys, counts], schema=self.schema).serialize(), 1)
 
+    def unpack(self, shard: Shard) -> pa.RecordBatch:
+        return pa.ipc.read_record_batch(zstandard.decompress(shard.index[self.place]), self.schema)
 
-@dataclass(frozen=True)
-class _Counter:
-    """Lists each gram or token of a shard once, with its count in the training texts, which may be 0."""
+    def keys(self, shard: Shard) -> pa.Array:
+        return self.unpack(shard).column(0)
+
+
+_GRAMS = _Tally(0, pa.schema({"gram": pa.int64(), "count": pa.int64()}))
+_TOKENS = _Tally(1, pa.schema({"token": pa.binary(), "count": pa.int64()}))
 
-    depth: int
-    held_out_place: int
 
-    def _is_training(self, shard: Shard, offsets: np.ndarray) -> np.ndarray:
-        return np.repeat(~shard.rows.column(self.held_out_place).to_numpy(False), np.diff(offsets))
+def _count(depth: int, held_out: str, shard: Shard) -> list[bytes]:
+    """The shard's tallies of grams and of tokens. ``held_out`` names a column of its rows."""
 
-    def grams(self, shard: Shard) -> Iterator[Columns]:
-        # A last bit tells training from held-out grams, so that one sort counts both.
-        chunks = grams_of(shard.texts.lower(), self.depth)
-        tallies = [tally(grams << 1 | self._is_training(shard, offsets)) for grams, offsets in chunks]
-        marked, counts = map(np.concatenate, zip(*tallies))
-        order = np.argsort(marked, kind="stable")
-        grams, counts = marked[order] >> 1, (counts * (marked & 1))[order]
-        offsets = run_offsets(grams)
-        yield {"gram": grams[offsets[:-1]], "count": sum_by(counts, offsets)}
+    def is_training(offsets: np.ndarray) -> np.ndarray:
+        return np.repeat(~shard.rows[held_out].to_numpy(False), np.diff(offsets))
 
-    def tokens(self, shard: Shard) -> Iterator[Columns]:
-        tokens, codes, offsets = _tokens(shard)
-        yield {"token": tokens, "count": np.bincount(codes[self._is_training(shard, offsets)], minlength=len(tokens))}
+    # A last bit tells training from held-out grams, so that one sort counts both.
+    chunks = (tally(grams << 1 | is_training(offsets)) for grams, offsets in grams_of(shard.texts.lower(), depth))
+    marked, counts = map(np.concatenate, zip(*chunks))
+    order = np.argsort(marked, kind="stable")
+    grams, counts = marked[order] >> 1, (counts * (marked & 1))[order]
+    runs = run_offsets(grams)
+    tokens, codes, offsets = _tokens(shard)
+    return [
+        _GRAMS.pack(grams[runs[:-1]], sum_by(counts, runs)),
+        _TOKENS.pack(tokens, np.bincount(codes[is_training(offsets)], minlength=len(tokens))),
+    ]
 
 
 @dataclass(frozen=True)
@@ -89,16 +91,16 @@ class _Scorer:
     n_types: int
 
     def _bits(self, shard: Shard, answers: pa.Table) -> np.ndarray:
-        known, known_bits = self.gram_bits.entries_for(answers["grams"], answers["bits"])
-        index, bits = pd.Index(known.to_numpy()), np.zeros(len(shard.texts))
+        distinct = _GRAMS.keys(shard)
+        gram_bits = self.gram_bits.values_of(distinct, answers, "bits")
+        index, bits = pd.Index(distinct.to_numpy()), np.zeros(len(shard.texts))
         for grams, offsets in grams_of(shard.texts.lower(), self.depth):
-            bits += sum_by(known_bits[index.get_indexer(grams)], offsets, np.float64)
+            bits += sum_by(gram_bits[index.get_indexer(grams)], offsets, np.float64)
         return bits
 
     def score(self, shard: Shard, answers: pa.Table) -> Columns:
         bits, (tokens, codes, offsets) = self._bits(shard, answers), _tokens(shard)
-        known, known_counts = self.token_counts.entries_for(answers["tokens"], answers["counts"])
-        counts = known_counts[pc.index_in(tokens, known).to_numpy()]
+        counts = self.token_counts.values_of(tokens, answers, "counts")
         log_probabilities = np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
         return {
             "n_tokens": np.diff(offsets),
@@ -110,9 +112,12 @@ class _Scorer:
         }
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    with freeing_shuffles(counts.sparkSession):
-        return materialize(counts.groupBy(key).agg(F.sum("count").alias("count"), F.count("*").alias("n_shards")))
+def _summed(shards: Shards, part: _Tally) -> DataFrame:
+    """The stored table of all keys, with their ``count`` and the number ``n_shards`` of shards that have them."""
+    counts = shards.map(lambda shard: [part.unpack(shard)], part.schema).groupBy(part.schema.names[0])
+    totals = counts.agg(F.sum("count").alias("count"), F.count("*").alias("n_shards"))
+    with freeing_shuffles(totals.sparkSession):
+        return materialize(totals)
 
 
 def score_documents(
@@ -129,16 +134,16 @@ def score_documents(
     rows count each time. With nothing to learn from, a byte takes 8 bits and ``base_score`` is 0. An empty table
     stays empty; columns with the names above are replaced.
     """
-    shards = Shards(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), shard_bytes)
-    counter, entry_columns = _Counter(depth, shards.place_of("held_out")), ("key", "value", "n_shards")
+    docs, entry_columns = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), ("key", "value", "n_shards")
+    shards = Shards(docs, shard_bytes, partial(_count, depth, name_in_shards(docs, "held_out")))
 
-    tree = materialize(code_lengths(_summed(shards.map(counter.grams, _GRAM_COUNTS), "gram"), depth))
-    gram_bits, grams = look_up(tree.toDF(*entry_columns), shards, partial(_distinct_grams, depth), spread)
+    tree = materialize(code_lengths(_summed(shards, _GRAMS), depth))
+    gram_bits, grams = look_up(tree.toDF(*entry_columns), shards, _GRAMS.keys, spread)
 
-    vocabulary = _summed(shards.map(counter.tokens, _TOKEN_COUNTS), "token")
-    token_counts, tokens = look_up(vocabulary.toDF(*entry_columns), shards, _distinct_tokens, spread)
+    vocabulary = _summed(shards, _TOKENS)
+    token_counts, tokens = look_up(vocabulary.toDF(*entry_columns), shards, _TOKENS.keys, spread)
     n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
 
-    answers = grams.toDF("shard", "grams", "bits")
-    answers = answers.unionByName(tokens.toDF("shard", "tokens", "counts"), allowMissingColumns=True)
+    grams, tokens = grams.withColumnRenamed("values", "bits"), tokens.withColumnRenamed("values", "counts")
+    answers = grams.unionByName(tokens, allowMissingColumns=True)
     return shards.annotate(answers, _Scorer(depth, gram_bits, token_counts, n_tokens, n_types).score, _SCORES)

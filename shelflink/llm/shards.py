@@ -70,6 +70,11 @@ def _unpack(stored: pa.RecordBatch | pa.Table, row: int = 0) -> Shard:
     return Shard(stored["shard"][row].as_py(), reader.read_next_batch(), stored["index"][row].as_py())
 
 
+def name_in_shards(docs: DataFrame, name: str) -> str:
+    """What a column of the documents is called in ``Shard.rows``."""
+    return f"_{docs.columns.index(name)}"
+
+
 class Shards:
     """The rows of ``docs``, written to the shared folder in shards of at most ``shard_bytes`` of text.
 
@@ -98,10 +103,6 @@ class Shards:
         """The size of all texts."""
         return self._totals.n_bytes
 
-    def place_of(self, name: str) -> int:
-        """Which column of ``Shard.rows`` holds this column of the documents."""
-        return self._order.index(self._names.index(name))
-
     def map(self, work: Callable[[Shard], Iterator[Columns]], schema: pa.Schema) -> DataFrame:
         """The rows that ``work`` makes of each shard."""
         return self.map_tasks(lambda shards: chain.from_iterable(map(work, shards)), schema)

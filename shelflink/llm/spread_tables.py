@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelflink.llm.arrays import lists, mix, offsets_of, run_offsets
+from shelflink.llm.arrays import lists, locate, mix, offsets_of, run_offsets
 from shelflink.llm.frames import Batches, Columns, bucket_count, map_batches
 from shelflink.llm.shards import Shard, Shards
 from shelflink.llm.texts import hash_values
@@ -34,7 +34,7 @@ class Spread:
     No result depends on these.
     """
 
-    common: int = 1 << 18
+    common: int = 1 << 17
     bucket_entries: int = 1 << 18
     bucket_questions: int = 1 << 20
 
@@ -56,49 +56,58 @@ def _commonest(entries: DataFrame, size: int) -> tuple[pa.Table, int, int]:
     common = entries.where(wanted).orderBy(F.desc("n_shards"), "key").limit(size).toArrow()
     n_entries, n_questions = (sum(row[place] for row in histogram) for place in (1, 2))
     n_questions -= pc.sum(common["n_shards"], min_count=0).as_py()
-    return common.select(["key", "value"]).combine_chunks(), n_entries - len(common), n_questions
+    return common.select(["key", "value"]), n_entries - len(common), n_questions
+
+
+def _codes(keys: pa.Array) -> np.ndarray:
+    """A number for each key: the key itself, or else its hash."""
+    return keys.to_numpy() if pa.types.is_integer(keys.type) else hash_values(keys)
 
 
 def _answer(schema: pa.Schema, bucket: pa.Table, questions: pa.Table) -> pa.Table:
     keys = questions["keys"].combine_chunks()
     values = bucket["value"].take(pc.index_in(keys.flatten(), bucket["key"])).combine_chunks()
     offsets = offsets_of(keys.value_lengths().to_numpy())
-    return pa.table([questions["shard"], keys, lists(values, offsets)], schema=schema)
+    return pa.table([questions["shard"], questions["bucket"], lists(values, offsets)], schema=schema)
 
 
-@dataclass(frozen=True)
 class SpreadTable:
-    """What a task knows of the table: its ``common`` entries, and how the others are laid out."""
-
-    common: pa.Table
-    n_buckets: int
-    n_lanes: int
-
-    def entries_for(self, keys: pa.ChunkedArray, values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-        """Distinct keys and their values, among them all that a shard needs, given the lists that it got back."""
-        answered = pa.table([pc.list_flatten(keys), pc.list_flatten(values)], schema=self.common.schema)
-        entries = pa.concat_tables([self.common, answered])
-        return entries["key"].combine_chunks(), entries["value"].to_numpy()
-
-    def _rare(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the keys that are not common, in the order of their buckets, and those buckets."""
-        places = np.flatnonzero(~pc.is_in(keys, self.common["key"]).to_numpy(False))
-        rare = keys.take(places)
-        hashes = mix(rare.to_numpy()) if pa.types.is_integer(keys.type) else hash_values(rare)
-        buckets = (hashes % np.uint64(self.n_buckets)).astype(np.int64)
+    """What a task knows of the table: its ``common_keys`` with their values, and how the others are laid out."""
+
+    def __init__(self, common: pa.Table, n_buckets: int, n_lanes: int):
+        keys = common["key"].combine_chunks()
+        codes = _codes(keys)
+        order = np.argsort(codes)
+        self.common_keys, self._codes, self._values = keys.take(order), codes[order], common["value"].to_numpy()[order]
+        self.n_buckets, self.n_lanes = n_buckets, n_lanes
+
+    def _sort_out(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The values that are known here; the places of the other keys in the order of their buckets; those buckets."""
+        codes, values = _codes(keys), np.zeros(len(keys), self._values.dtype)
+        at, is_common = locate(self._codes, codes)
+        is_common[is_common.copy()] = pc.equal(keys.filter(is_common), self.common_keys.take(at[is_common]))
+        values[is_common] = self._values[at[is_common]]
+        places = np.flatnonzero(~is_common)
+        buckets = (mix(codes[places]) % np.uint64(self.n_buckets)).astype(np.min_scalar_type(self.n_buckets))
         order = np.argsort(buckets, kind="stable")
-        return places[order], buckets[order]
+        return values, places[order], buckets[order]
+
+    def values_of(self, keys: pa.Array, answers: pa.Table, column: str) -> np.ndarray:
+        """The values of the keys that a shard asked with, given the lists that it got back in this ``column``."""
+        values, places, _ = self._sort_out(keys)
+        values[places] = answers.select(["bucket", column]).sort_by("bucket")[column].combine_chunks().flatten()
+        return values
 
     def deal(self, batches: Batches) -> Iterator[Columns]:
         """The entries that are not common, each with its bucket."""
         for batch in batches:
-            places, buckets = self._rare(batch["key"])
+            _, places, buckets = self._sort_out(batch["key"])
             yield {"bucket": buckets, "key": batch["key"].take(places), "value": batch["value"].take(places)}
 
     def ask(self, keys_of: Callable[[Shard], pa.Array], shard: Shard) -> Iterator[Columns]:
         """A list for each bucket that has keys which the shard needs."""
         keys = keys_of(shard)
-        places, buckets = self._rare(keys)
+        _, places, buckets = self._sort_out(keys)
         offsets = run_offsets(buckets)
         yield {
             "shard": np.full(len(offsets) - 1, shard.number),
@@ -110,7 +119,7 @@ class SpreadTable:
 def look_up(
     entries: DataFrame, shards: Shards, keys_of: Callable[[Shard], pa.Array], spread: Spread
 ) -> tuple[SpreadTable, DataFrame]:
-    """The table for tasks, and the answers that complete it for each ``shard``, as lists of ``keys`` and ``values``.
+    """The table for tasks, and the answers that complete it: lists of ``values`` by ``shard`` and ``bucket``.
 
     ``entries`` has each integer or binary ``key`` once, with its ``value`` and the number ``n_shards`` of shards that
     need it, and is read three times. ``keys_of`` gives the distinct keys of a shard, which must all have an entry.
@@ -122,9 +131,9 @@ def look_up(
 
     dealt = map_batches(entries, table.deal, pa.schema({"bucket": number, "key": key, "value": value}))
     copies = dealt.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(table.n_lanes - 1))))
-    asked = {"shard": number, "keys": pa.list_(key)}
-    questions = shards.map(partial(table.ask, keys_of), pa.schema(asked | {"bucket": number}))
+    address = {"shard": number, "bucket": number}
+    questions = shards.map(partial(table.ask, keys_of), pa.schema(address | {"keys": pa.list_(key)}))
     questions = questions.withColumn("lane", F.pmod(F.xxhash64("shard"), table.n_lanes))
-    schema = pa.schema(asked | {"values": pa.list_(value)})
+    schema = pa.schema(address | {"values": pa.list_(value)})
     met = copies.groupBy("bucket", "lane").cogroup(questions.groupBy("bucket", "lane"))
     return table, met.applyInArrow(partial(_answer, schema), from_arrow_schema(schema))
