@@ -31,11 +31,15 @@ def batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def release_memory() -> None:
+    """Workers are reused, and Arrow and NumPy each keep what they have freed. Hand that back."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _releasing_memory(batches: Iterator) -> Iterator:
-    """Workers are reused, and Arrow and NumPy each keep what they have freed. Hand that back before every batch."""
     for batch in batches:
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
         yield batch
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelflink.llm.arrays import offsets_of, run_offsets, sum_by, tally
 from shelflink.llm.context_trees import code_lengths, grams_of
-from shelflink.llm.frames import Columns, freeing_shuffles
+from shelflink.llm.frames import Batches, Columns, freeing_shuffles, map_batches, release_memory
 from shelflink.llm.shards import Shard, Shards, name_in_shards
 from shelflink.llm.spread_tables import Spread, SpreadTable, look_up
 from shelflink.storage.scratch import materialize
@@ -35,7 +35,9 @@ _SCORES = pa.schema(
 def _tokens(shard: Shard) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, the place of every token among them, and the offsets of the texts."""
     words = shard.texts.lower().words()
+    release_memory()
     distinct, codes = words.coded()
+    release_memory()
     tokens = pa.concat_arrays([distinct.cast(pa.binary()), pa.array([_END_TOKEN], pa.binary())])
     return tokens, np.insert(codes, words.offsets[1:], len(distinct)), offsets_of(words.counts + 1)
 
@@ -50,11 +52,14 @@ class _Tally:
     def pack(self, keys: np.ndarray | pa.Array, counts: np.ndarray) -> bytes:
         return zstandard.compress(pa.record_batch([keys, counts], schema=self.schema).serialize(), 1)
 
-    def unpack(self, shard: Shard) -> pa.RecordBatch:
-        return pa.ipc.read_record_batch(zstandard.decompress(shard.index[self.place]), self.schema)
+    def _unpack(self, part: bytes) -> pa.RecordBatch:
+        return pa.ipc.read_record_batch(zstandard.decompress(part), self.schema)
 
-    def keys(self, shard: Shard) -> pa.Array:
-        return self.unpack(shard).column(0)
+    def keys(self, part: bytes) -> pa.Array:
+        return self._unpack(part).column(0)
+
+    def rows(self, batches: Batches) -> Batches:
+        return (self._unpack(part.as_py()) for batch in batches for part in batch["part"])
 
 
 _GRAMS = _Tally(0, pa.schema({"gram": pa.int64(), "count": pa.int64()}))
@@ -91,7 +96,7 @@ class _Scorer:
     n_types: int
 
     def _bits(self, shard: Shard, answers: pa.Table) -> np.ndarray:
-        distinct = _GRAMS.keys(shard)
+        distinct = _GRAMS.keys(shard.index[_GRAMS.place])
         gram_bits = self.gram_bits.values_of(distinct, answers, "bits")
         index, bits = pd.Index(distinct.to_numpy()), np.zeros(len(shard.texts))
         for grams, offsets in grams_of(shard.texts.lower(), self.depth):
@@ -114,7 +119,7 @@ class _Scorer:
 
 def _summed(shards: Shards, part: _Tally) -> DataFrame:
     """The stored table of all keys, with their ``count`` and the number ``n_shards`` of shards that have them."""
-    counts = shards.map(lambda shard: [part.unpack(shard)], part.schema).groupBy(part.schema.names[0])
+    counts = map_batches(shards.index_part(part.place), part.rows, part.schema).groupBy(part.schema.names[0])
     totals = counts.agg(F.sum("count").alias("count"), F.count("*").alias("n_shards"))
     with freeing_shuffles(totals.sparkSession):
         return materialize(totals)
@@ -138,12 +143,14 @@ def score_documents(
     shards = Shards(docs, shard_bytes, partial(_count, depth, name_in_shards(docs, "held_out")))
 
     tree = materialize(code_lengths(_summed(shards, _GRAMS), depth))
-    gram_bits, grams = look_up(tree.toDF(*entry_columns), shards, _GRAMS.keys, spread)
+    gram_bits, grams = look_up(tree.toDF(*entry_columns), shards.index_part(_GRAMS.place), _GRAMS.keys, spread)
 
     vocabulary = _summed(shards, _TOKENS)
-    token_counts, tokens = look_up(vocabulary.toDF(*entry_columns), shards, _TOKENS.keys, spread)
+    entries = vocabulary.toDF(*entry_columns)
+    token_counts, tokens = look_up(entries, shards.index_part(_TOKENS.place), _TOKENS.keys, spread)
     n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
 
     grams, tokens = grams.withColumnRenamed("values", "bits"), tokens.withColumnRenamed("values", "counts")
     answers = grams.unionByName(tokens, allowMissingColumns=True)
-    return shards.annotate(answers, _Scorer(depth, gram_bits, token_counts, n_tokens, n_types).score, _SCORES)
+    scorer = _Scorer(depth, gram_bits, token_counts, n_tokens, n_types)
+    return shards.with_index_parts(_GRAMS.place + 1).annotate(answers, scorer.score, _SCORES)

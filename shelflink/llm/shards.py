@@ -5,6 +5,7 @@ are thus identified by where they lie, whatever their ids, and texts only ever t
 """
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import chain, count
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +105,16 @@ class Shards:
         """The size of all texts."""
         return self._totals.n_bytes
 
+    def index_part(self, place: int) -> DataFrame:
+        """Each ``shard`` with one ``part`` of its index, for steps that need no text."""
+        return self._table.select("shard", self._table["index"][place].alias("part"))
+
+    def with_index_parts(self, n_parts: int) -> "Shards":
+        """The same shards with only the first parts of their index, so that the others are not shuffled."""
+        narrowed = copy(self)
+        narrowed._table = self._table.withColumn("index", F.slice("index", 1, n_parts))
+        return narrowed
+
     def map(self, work: Callable[[Shard], Iterator[Columns]], schema: pa.Schema) -> DataFrame:
         """The rows that ``work`` makes of each shard."""
         return self.map_tasks(lambda shards: chain.from_iterable(map(work, shards)), schema)

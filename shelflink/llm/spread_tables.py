@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.llm.arrays import lists, locate, mix, offsets_of, run_offsets
 from shelflink.llm.frames import Batches, Columns, bucket_count, map_batches
-from shelflink.llm.shards import Shard, Shards
 from shelflink.llm.texts import hash_values
 
 # Longer keys never travel with the tasks, which bounds the bytes that do.
@@ -104,25 +103,27 @@ class SpreadTable:
             _, places, buckets = self._sort_out(batch["key"])
             yield {"bucket": buckets, "key": batch["key"].take(places), "value": batch["value"].take(places)}
 
-    def ask(self, keys_of: Callable[[Shard], pa.Array], shard: Shard) -> Iterator[Columns]:
-        """A list for each bucket that has keys which the shard needs."""
-        keys = keys_of(shard)
-        _, places, buckets = self._sort_out(keys)
-        offsets = run_offsets(buckets)
-        yield {
-            "shard": np.full(len(offsets) - 1, shard.number),
-            "bucket": buckets[offsets[:-1]],
-            "keys": lists(keys.take(places), offsets),
-        }
+    def ask(self, keys_of: Callable[[bytes], pa.Array], batches: Batches) -> Iterator[Columns]:
+        """For each shard, a list for every bucket that has keys which it needs."""
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            keys = keys_of(row["part"].as_py())
+            _, places, buckets = self._sort_out(keys)
+            offsets = run_offsets(buckets)
+            yield {
+                "shard": np.full(len(offsets) - 1, row["shard"].as_py()),
+                "bucket": buckets[offsets[:-1]],
+                "keys": lists(keys.take(places), offsets),
+            }
 
 
 def look_up(
-    entries: DataFrame, shards: Shards, keys_of: Callable[[Shard], pa.Array], spread: Spread
+    entries: DataFrame, needs: DataFrame, keys_of: Callable[[bytes], pa.Array], spread: Spread
 ) -> tuple[SpreadTable, DataFrame]:
     """The table for tasks, and the answers that complete it: lists of ``values`` by ``shard`` and ``bucket``.
 
     ``entries`` has each integer or binary ``key`` once, with its ``value`` and the number ``n_shards`` of shards that
-    need it, and is read three times. ``keys_of`` gives the distinct keys of a shard, which must all have an entry.
+    need it, and is read three times. ``needs`` has each ``shard`` with a ``part`` of its index, from which ``keys_of``
+    takes its distinct keys. They must all have an entry.
     """
     common, n_entries, n_questions = _commonest(entries, spread.common)
     n_buckets = bucket_count(entries.sparkSession, n_entries, spread.bucket_entries)
@@ -132,7 +133,7 @@ def look_up(
     dealt = map_batches(entries, table.deal, pa.schema({"bucket": number, "key": key, "value": value}))
     copies = dealt.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(table.n_lanes - 1))))
     address = {"shard": number, "bucket": number}
-    questions = shards.map(partial(table.ask, keys_of), pa.schema(address | {"keys": pa.list_(key)}))
+    questions = map_batches(needs, partial(table.ask, keys_of), pa.schema(address | {"keys": pa.list_(key)}))
     questions = questions.withColumn("lane", F.pmod(F.xxhash64("shard"), table.n_lanes))
     schema = pa.schema(address | {"values": pa.list_(value)})
     met = copies.groupBy("bucket", "lane").cogroup(questions.groupBy("bucket", "lane"))
