@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflink.functions.arrays import count_where
 from shelflink.functions.entities import ARTICLE, article_title
 from shelflink.operators import dump_reports, lookup, matching
+from shelflink.operators.stored_links import write_links
 from shelflink.schemas import LC_ID, VIAF_ID
 from shelflink.sources.dump import is_item, parse_lines, read_dump
 from shelflink.sources.tables import Tables
@@ -29,6 +30,17 @@ def build_lookup(
     return rows
 
 
+def store_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the links of every authority number, bucketed and sorted for the jobs that take a ``links_dir``.
+
+    Run it again whenever the lookup or the registry changes. Lists each number's direct VIAF link and its other links.
+    """
+    tables = Tables(spark, data_dir)
+    return write_links(tables.lookup, tables.link_sources, out_dir).selectExpr(
+        "lc_id", "viaf_url", "size(offers) AS n_offers", "array_join(offers.url, ' ') AS offered_urls"
+    )
+
+
 def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entities of the dump line by line: id, revision, whether it is an item, and its article."""
     entities = parse_lines(Tables(spark, data_dir).dump_lines, ARTICLE).where(F.isnotnull("wd"))

@@ -5,7 +5,8 @@ Run one again with the same ``out_dir`` and it takes only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflink.operators.lookup import authority_links, known_authorities
+from shelflink.operators.lookup import known_authorities
+from shelflink.operators.stored_links import bucketed_links
 from shelflink.sinks.deliveries import deliver_pending, finished_archives
 from shelflink.sources.archives import archive_inbox
 from shelflink.sources.tables import Tables
@@ -25,11 +26,14 @@ def stream_enhance_archives(
     inbox_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    links_dir: str | None = None,
 ) -> DataFrame:
-    """Enhance each archive of an inbox exactly once, and list all archives that are done or quarantined."""
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    """Enhance each archive of an inbox exactly once, and list all archives that are done or quarantined.
+
+    With a ``links_dir`` that ``store_links`` has written, a restart does not read the lookup.
+    """
+    links, out_dir = bucketed_links(spark, data_dir, links_dir), output_folder(spark, out_dir)
     inbox = archive_inbox(spark, inbox_dir)
-    links = materialize_bucketed(authority_links(tables.lookup, tables.link_sources), "lc_id")
     catch_up(enhance_new_archives(inbox, links, out_dir, files_per_batch))
     # What is left are the empty and hidden files, which a stream does not see.
     deliver_pending(inbox, links, out_dir, files_per_batch)

@@ -1,32 +1,64 @@
-"""Tables that are stored ready for a join, so that a job with many batches shuffles them once and not once a batch."""
+"""Tables that are stored ready for a join, so that they are shuffled once, and not once for each batch or run.
 
+Spark keeps bucketing only for tables of its catalog, for which the session's own will do. A DataFrame remembers the
+buckets, so each name is given up at once; that leaves the files alone. A note beside them has what another application
+needs to declare the table again, so no metastore is involved.
+"""
+
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import scratch_path
 
+_LAYOUT = "_BUCKETS.json"
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, with one sorted file for each hash bucket of ``key``, and a bucket per shuffle partition.
 
-    Spark keeps bucketing only for tables of its catalog, for which the session's own will do. The DataFrame remembers
-    the buckets, so the name is given up at once; that leaves the files alone.
-    """
-    spark, name = rows.sparkSession, f"shelflink_{uuid.uuid4().hex}"
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
-    writer.saveAsTable(name, format="parquet", path=SharedPath(spark, scratch_path(spark)).qualified())
+def _nameless(spark: SparkSession, create: Callable[[str], object]) -> DataFrame:
+    name = f"shelflink_{uuid.uuid4().hex}"
+    create(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
 
 
+def write_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Like ``write_table``, with one sorted file for each hash bucket of ``key``, and a bucket per shuffle partition."""
+    spark, folder = rows.sparkSession, SharedPath(rows.sparkSession, path)
+    if folder.exists():
+        raise FileExistsError(f"{path} exists; a bucketed table needs a new folder")
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    table = _nameless(spark, lambda name: writer.saveAsTable(name, format="parquet", path=folder.qualified()))
+    layout = {"columns": table.schema.toDDL(), "key": key, "n_buckets": n_buckets}
+    SharedPath(spark, f"{path}/{_LAYOUT}").write_bytes(json.dumps(layout).encode())
+    return table
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``write_bucketed`` wrote, with the buckets that it was written with, in any application."""
+    layout = json.loads(SharedPath(spark, f"{path}/{_LAYOUT}").read_bytes())
+    location = SharedPath(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    shape = "({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets:d} BUCKETS"
+    definition = f"{shape.format_map(layout)} LOCATION '{location}'"
+    return _nameless(spark, lambda name: spark.sql(f"CREATE TABLE {name} {definition}"))
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, as a bucketed table."""
+    return write_bucketed(rows, key, scratch_path(rows.sparkSession))
+
+
 def rows_with_keys(bucketed: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of a bucketed table whose ``key`` is among those of a batch.
 
     Only the batch's distinct keys travel, so a popular one burdens no task. Each bucket streams past a hash table of
     its share of them, without a shuffle or a sort.
     """
-    return bucketed.join(keys.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
+    # Recomputing the key hides how ``distinct`` dealt it. Spark would else shuffle a table with fewer buckets to match.
+    wanted = keys.select(key).distinct().select(F.greatest(key, key).alias(key))
+    return bucketed.join(wanted.hint("shuffle_hash"), key, "left_semi")
