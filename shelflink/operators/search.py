@@ -15,8 +15,8 @@ from shelflink.storage.scratch import materialize
 from shelflink.storage.sorted_table import SortedTable
 
 
-def _terms(texts: Column | str) -> Column:
-    """Each distinct ``term`` of an array of texts, with its number ``n`` of occurrences."""
+def counted_terms(texts: Column | str) -> Column:
+    """Each distinct ``term`` of a text or an array of texts, in order, with its number ``n`` of occurrences."""
     return tally(words(quick_fold(F.concat_ws(" ", texts))), "term", "n")
 
 
@@ -39,21 +39,26 @@ def postings(indexed: DataFrame, names: DataFrame) -> DataFrame:
 
     The names of an authority are split into terms once, however many records use it.
     """
-    own = indexed.select("bib_id", F.inline(_terms("texts"))).selectExpr("*", "true AS is_own")
+    own = indexed.select("bib_id", F.inline(counted_terms("texts"))).selectExpr("*", "true AS is_own")
     uses = indexed.select("bib_id", F.explode("lc_ids").alias("lc_id"))
-    linked = lookup_join(uses, names.select("lc_id", _terms("names").alias("terms")), "lc_id")
+    linked = lookup_join(uses, names.select("lc_id", counted_terms("names").alias("terms")), "lc_id")
     occurrences = own.unionByName(linked.selectExpr("bib_id", "inline(terms)", "false AS is_own"))
     counts = F.expr("sum(if(is_own, n, 0)) AS n_own"), F.expr("sum(if(is_own, 0, n)) AS n_linked")
     pairs = materialize(occurrences.groupBy("term", "bib_id").agg(*counts))
     return lookup_join(pairs, pairs.groupBy("term").agg(F.count("*").alias("n_records")), "term")
 
 
+def posting_weight() -> Column:
+    """What a row of the index adds to a score. Rare terms weigh more, and own words twice as much as linked."""
+    return F.log1p(2 * F.col("n_own") + F.col("n_linked")) / F.log1p("n_records")
+
+
 def search(index: SortedTable, text: str) -> DataFrame:
     """The ``bib_id`` of each title that has all words of ``text``, reading only the files that hold these terms.
 
-    The higher its ``score``, the better a title fits: rare terms weigh more, and own words twice as much as linked.
+    The higher its ``score``, the better a title fits. For many searches at once, see ``batch_search``.
     """
-    terms = index.spark.range(1).select(_terms(F.lit(text))["term"]).first()[0]
-    weight = F.log1p(2 * F.col("n_own") + F.col("n_linked")) / F.log1p("n_records")
-    titles = index.rows_of(terms).groupBy("bib_id").agg(F.count("*").alias("n_terms"), F.sum(weight).alias("score"))
+    terms = index.spark.range(1).select(counted_terms(F.lit(text))["term"]).first()[0]
+    score = F.sum(posting_weight()).alias("score")
+    titles = index.rows_of(terms).groupBy("bib_id").agg(F.count("*").alias("n_terms"), score)
     return titles.where(F.col("n_terms") == len(terms)).drop("n_terms")

@@ -1,13 +1,16 @@
 """The tables behind the public site: its search, and its pages for people, places and subjects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelflink.functions.marc import record_values
 from shelflink.operators import authorities, concepts, places, search
+from shelflink.operators.batch_search import search_all
 from shelflink.operators.inventory import publishable, unsuppressed
 from shelflink.sources.tables import Tables
-from shelflink.storage.scratch import materialize, write_table
+from shelflink.storage.scratch import materialize, output_folder, write_table
 from shelflink.storage.sorted_table import SortedTable
-from shelflink.storage.versions import new_version
+from shelflink.storage.versions import current_version, new_version
 
 
 def concept_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,3 +61,23 @@ def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = search.postings(records, search.linked_names(tables.authorities, tables.lookup, tables.dump_lines))
     with new_version(spark, out_dir) as folder:
         return SortedTable(spark, f"{folder}/index", "term").write(rows, then_by="bib_id")
+
+
+def search_titles(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, searches_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Answer a table of searches from the word index: the best titles for each, and how many match.
+
+    ``searches_dir`` is a Parquet table of ``search_id`` and ``text``, such as a search log or a list of titles on
+    offer. Without one, each record whose ``bib_id`` is divisible by 20 is searched for by its title proper, which shows
+    how well known titles are found. The index is built first if ``index_dir`` has none.
+    """
+    index_dir = output_folder(spark, index_dir)
+    if not current_version(spark, index_dir):
+        build_search_index(spark, data_dir, index_dir)
+    if searches_dir:
+        searches = spark.read.parquet(searches_dir)
+    else:
+        known, title = Tables(spark, data_dir).records.where("bib_id % 20 = 0"), record_values(["245"], "a")
+        searches = known.select(F.col("bib_id").alias("search_id"), F.concat_ws(" ", title).alias("text"))
+    return search_all(SortedTable(spark, f"{current_version(spark, index_dir)}/index", "term").read(), searches, k)

@@ -1,9 +1,11 @@
 """The results of the relational jobs, stated in DuckDB SQL over views named after the input tables.
 
 They are a second, independent definition to check the Spark jobs against on small data. Each file is named
-after its job, and may use the table expressions of ``common.sql``.
+after its job, and may use the table expressions of ``common.sql``. The comment ``-- include <job>`` stands for
+the statement of another job.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__name__)
@@ -14,7 +16,11 @@ def job_names() -> list[str]:
     return sorted(name for name in names if name != "common")
 
 
+def _text(name: str) -> str:
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"-- include (\w+)", lambda comment: _text(comment[1]), text)
+
+
 def statement(job_name: str) -> str:
     """One self-contained statement with the same columns as the job."""
-    common, body = ((_FOLDER / f"{name}.sql").read_text(encoding="utf-8") for name in ("common", job_name))
-    return f"{common}SELECT * FROM (\n{body})"
+    return f"{_text('common')}SELECT * FROM (\n{_text(job_name)})"
