@@ -75,3 +75,24 @@ def verify_rows(manifest: DataFrame, found_leaf: Column | str) -> DataFrame:
     """
     folded = manifest.withColumn("folded_root", fold_proof(found_leaf))
     return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+
+
+def audit_copy(manifest: DataFrame, leaves: DataFrame, root: str) -> DataFrame:
+    """The ``status`` of each ``doc_id`` of a manifest or of a copy of its dataset, given as ``doc_id`` and ``leaf``.
+
+    Only ``root`` is trusted: a row of the manifest counts if its proof leads there, and only once if it repeats.
+    ``n_missing`` of an id's listed rows are not in the copy, and ``n_unlisted`` of its rows in the copy are not listed.
+    It is "missing" or "unlisted" if it has only one kind, "altered" if it has both, and else "intact". A document that
+    was taken out of both tables leaves no trace here, but the copy's own manifest then has another root.
+
+    Null ids count as one id, a null leaf as empty, and a repeated row each time. Either table may be empty, and no
+    other columns are read. Rows are counted before each shuffle, so one id or leaf may have any number of them.
+    """
+    leaf, place = F.coalesce("leaf", F.lit("")).alias("leaf"), F.sha2(F.to_json("proof"), 256).alias("place")
+    listed = manifest.where(fold_proof(leaf) == root).select("doc_id", leaf, place).distinct()
+    signed = leaves.select("doc_id", leaf, F.lit(1).alias("sign")).union(listed.select("doc_id", "leaf", F.lit(-1)))
+    balances = signed.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("surplus"))
+    counts = F.expr("sum(greatest(-surplus, 0)) AS n_missing"), F.expr("sum(greatest(surplus, 0)) AS n_unlisted")
+    missing, unlisted = F.col("n_missing") > 0, F.col("n_unlisted") > 0
+    status = F.when(missing & unlisted, "altered").when(missing, "missing").when(unlisted, "unlisted")
+    return balances.groupBy("doc_id").agg(*counts).withColumn("status", status.otherwise("intact"))

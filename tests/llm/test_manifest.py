@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflink.llm import queries
-from shelflink.llm.manifest import DOCUMENT_FIELDS, build_manifest, leaf_digest, verify_rows
+from shelflink.llm.manifest import DOCUMENT_FIELDS, audit_copy, build_manifest, leaf_digest, verify_rows
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, rows_of, table_rows, with_clashing_columns
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string"
@@ -75,3 +75,26 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
 def test_manifest_of_the_sample_corpus(spark, sample_corpus):
     rows = table_rows(sample_corpus, "documents", *DOCUMENT_FIELDS)
     assert_manifest(queries.dataset_manifest(spark, sample_corpus), rows)
+
+
+def test_an_audit_names_what_differs_and_is_not_fooled_by_a_forged_manifest(spark):
+    def leaves(rows):
+        table = spark.createDataFrame([(row[0], leaf_of(row)) for row in rows], "doc_id long, leaf string")
+        return with_clashing_columns(table, ["status", "sign", "place"])
+
+    # Made-up documents, and a copy that was damaged on purpose.
+    rows = [(doc_id, f"s{at % 2}", "en", 4, "text") for at, doc_id in enumerate([0, 1, 2, 3, 4, 5, None])]
+    original, rewritten = [*rows, rows[3], rows[5]], (*rows[1][:-1], "lies")
+    copy = [rows[0], rewritten, rows[3], rows[4], rows[4], rows[5], rows[5], rows[6], (9, None, None, None, None)]
+    true, forged = (list(manifest_by_hand(dataset)) for dataset in (original, copy))
+    root = true[0][3]
+    entries = [(row[0], leaf_of(row), root, list(proof)) for row, *_, proof in [*true, *true, *forged]]
+    columns = "doc_id long, leaf string, root string, proof array<struct<left: string, right: string>>"
+    manifest = spark.createDataFrame(entries, columns)
+
+    assert rows_of(audit_copy(manifest, leaves(copy), root)) == Counter(
+        [(0, 0, 0, "intact"), (1, 1, 1, "altered"), (2, 1, 0, "missing"), (3, 1, 0, "missing")]
+        + [(4, 0, 1, "unlisted"), (5, 0, 0, "intact"), (None, 0, 0, "intact"), (9, 0, 1, "unlisted")]
+    )
+    assert rows_of(audit_copy(manifest, leaves([]), root), "status") == {("missing",): len(rows)}
+    assert rows_of(audit_copy(manifest.limit(0), leaves(rows), root), "status") == {("unlisted",): len(rows)}
