@@ -14,8 +14,8 @@ pages AS (
     GROUP BY lc_id
 ),
 entries AS (
-    SELECT *, strlen(concat('<url><loc>', page_url, '</loc>', '<lastmod>' || last_modified || '</lastmod>', E'</url>\n'))
-        AS n_bytes
+    SELECT *, '<lastmod>' || last_modified || '</lastmod>' AS dated,
+        strlen(concat('<url><loc>', page_url, '</loc>', dated, E'</url>\n')) AS n_bytes
     FROM pages
 ),
 placed AS (

@@ -27,7 +27,7 @@ def _nameless(spark: SparkSession, create: Callable[[str], object]) -> DataFrame
 
 
 def write_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Like ``write_table``, with one sorted file for each hash bucket of ``key``, and a bucket per shuffle partition."""
+    """Like ``write_table``, with a sorted file for each hash bucket of ``key``, and a bucket per shuffle partition."""
     spark, folder = rows.sparkSession, SharedPath(rows.sparkSession, path)
     if folder.exists():
         raise FileExistsError(f"{path} exists; a bucketed table needs a new folder")
