@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflink.functions.marc import control_number, record_text
 from shelflink.operators.exports import mark_resent
 from shelflink.operators.stored_links import bucketed_links
-from shelflink.sinks.deliveries import RECORD_KEY, deliver_pending, finished_records
+from shelflink.sinks.deliveries import MAX_BATCHES, RECORD_KEY, deliver_pending, finished_records
 from shelflink.sources.archives import archive_inbox, inspect_archives, parse_archives
 from shelflink.sources.tables import Tables
 from shelflink.storage.scratch import materialize, output_folder
@@ -20,15 +20,17 @@ def enhance_archives(
     out_dir: str | None = None,
     files_per_batch: int = 1000,
     links_dir: str | None = None,
+    max_batches: int = MAX_BATCHES,
 ) -> DataFrame:
     """Enhance the archives of a folder, and write all records, the changed ones and both lists for each.
 
     Archives are marked as done batch by batch, so a stop loses one batch at most and a rerun opens only the rest.
+    Batches grow beyond ``files_per_batch`` where there would else be more than ``max_batches``.
     Returns the records of all finished archives, whichever run did them. The output is as in ``sinks.deliveries``.
     With a ``links_dir`` that ``store_links`` has written, the lookup is not read.
     """
     links, out_dir = bucketed_links(spark, data_dir, links_dir), output_folder(spark, out_dir)
-    deliver_pending(archive_inbox(spark, inbox_dir), links, out_dir, files_per_batch)
+    deliver_pending(archive_inbox(spark, inbox_dir), links, out_dir, files_per_batch, max_batches)
     return finished_records(spark, out_dir)
 
 

@@ -35,6 +35,9 @@ from shelflink.storage.scratch import empty_table, materialize, scratch_scope
 
 RECORD_KEY = ("file_name", "record_pos")
 
+# Every batch scans all links, so the number of batches must not grow with the delivery.
+MAX_BATCHES = 4
+
 # The folder and suffix of an archive's files, in the order of writing.
 _SUFFIXES = {
     "processed": ".xml",
@@ -57,7 +60,11 @@ _BEFORE_RECORDS, _AFTER_RECORDS = -1, 2**31 - 1
 def finished_archives(spark: SparkSession, out_dir: str) -> DataFrame:
     """The marks in the ``done`` folder. ``status`` is "done" or "quarantined"."""
     folder = f"{out_dir}/done"
-    return spark.read.schema(_MARK).json(folder) if SharedPath(spark, folder).exists() else empty_table(spark, _MARK)
+    if not SharedPath(spark, folder).exists():
+        return empty_table(spark, _MARK)
+    # Spark's JSON reader would list these many tiny files on the driver, and start a task for every few dozen.
+    files = Inbox(spark, folder, ".json", "mark").read().where(~F.col("file_name").rlike("^[._]"))
+    return materialize(files.select(F.inline(F.array(F.from_json(F.col("mark").cast("string"), _MARK)))))
 
 
 def finished_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -142,10 +149,17 @@ def pending_archives(names: DataFrame, out_dir: str) -> DataFrame:
     return materialize(names.join(finished_archives(names.sparkSession, out_dir), "file_name", "left_anti"))
 
 
-def deliver_pending(inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int) -> None:
-    """Run ``write_delivery`` on the archives without a mark, in batches. No other archive is opened."""
+def deliver_pending(
+    inbox: Inbox, links: DataFrame, out_dir: str, archives_per_batch: int, max_batches: int = MAX_BATCHES
+) -> None:
+    """Run ``write_delivery`` on the archives without a mark, in batches. No other archive is opened.
+
+    A delivery that would fill more than ``max_batches`` is dealt into that many larger ones.
+    """
+    if max_batches < 1:
+        raise ValueError("a delivery needs at least one batch")
     spark, pending = inbox.spark, pending_archives(inbox.names(), out_dir)
-    n_batches = -(-pending.count() // archives_per_batch)
+    n_batches = min(-(-pending.count() // archives_per_batch), max_batches)
     for number in range(n_batches):
         with scratch_scope(spark):
             names = pending.where(F.pmod(F.xxhash64("file_name"), n_batches) == number)

@@ -92,6 +92,15 @@ def test_a_stop_keeps_the_finished_batches_and_the_rerun_does_not_open_them(spar
     assert loads[0] and loads[2] == set(names) - loads[0]
 
 
+def test_a_large_delivery_gets_larger_batches_and_not_more(spark, tmp_path, monkeypatch):
+    names, batches = [f"{number}.tar.gz" for number in range(40)], []
+    inbox = deliver_one_record_each(tmp_path / "in", names)
+    monkeypatch.setattr(deliveries, "write_delivery", lambda files, *_: batches.append(files.collect()))
+    archives.enhance_archives(spark, made_up.write_tables(tmp_path / "data"), inbox, files_per_batch=2)
+    assert len(batches) == 4
+    assert sorted(row.file_name for batch in batches for row in batch) == sorted(names)
+
+
 def test_no_archive_is_marked_unless_its_records_are_stored(spark, tmp_path):
     inbox, out = deliver_one_record_each(tmp_path / "in", ["a.tar.gz"]), tmp_path / "out"
     out.mkdir()
