@@ -12,10 +12,12 @@ from shelflink.operators import enhance, link_reports
 from shelflink.operators.joins import record_join
 from shelflink.operators.lookup import authority_links, extend_registry, lookup_rows
 from shelflink.schemas import RECORD_COLUMNS
+from shelflink.session import session_setting
 from shelflink.sinks.lists import write_changed
 from shelflink.sinks.marcxml import serialized, write_marcxml
 from shelflink.sources.tables import Tables
-from shelflink.storage.keyed_table import KeyedTable
+from shelflink.storage.bucketed import materialize_bucketed
+from shelflink.storage.keyed_table import KeyedTable, bucket_count
 from shelflink.storage.scratch import materialize, output_folder, write_table
 from shelflink.storage.versions import new_version
 
@@ -75,30 +77,34 @@ def reenhance_affected_records(spark: SparkSession, data_dir: str, out_dir: str
     """Bring the stored enhanced records up to the newest dump, and list those that had to be rewritten.
 
     The table is first written against the old lookup. Only records that use an authority whose links differ
-    are then enhanced again, and only those whose text differs are upserted.
+    are then enhanced again, and only those whose text differs are upserted. Whole records are shuffled once, into
+    buckets that every later step and the stored table share.
     """
     tables = Tables(spark, data_dir)
-    registry = tables.link_sources
-    old_links, new_links = side_by_side(
-        spark,
-        lambda: materialize(authority_links(tables.lookup, registry)),
-        lambda: materialize(authority_links(lookup_rows(tables.dump_lines, registry), registry)),
-    )
+    registry, n_buckets = tables.link_sources, bucket_count(tables.records.count())
 
     def enhanced(records: DataFrame, links: DataFrame) -> DataFrame:
         return enhance.enhance(records, links).select("bib_id", "n_after", *RECORD_COLUMNS)
 
-    baseline = enhanced(tables.records, old_links)
-    store = KeyedTable(spark, f"{output_folder(spark, out_dir)}/enhanced", baseline.schema, ["bib_id"])
-    affected, _ = side_by_side(
-        spark,
-        lambda: materialize(enhance.affected_records(tables.records, old_links, new_links)),
-        lambda: store.replace(baseline),
-    )
-    digest = F.sha2(record_text(), 256)
-    stored = store.matching(affected).select("bib_id", F.expr("n_after AS n_links_old"), digest.alias("old_digest"))
-    updates = materialize(enhanced(affected, new_links).join(stored, "bib_id").where(digest != F.col("old_digest")))
-    store.upsert(updates.select(*baseline.columns))
+    with session_setting(spark, "spark.sql.shuffle.partitions", n_buckets):
+        records, old_links, new_links = side_by_side(
+            spark,
+            lambda: materialize_bucketed(tables.records.select("bib_id", *RECORD_COLUMNS), "bib_id"),
+            lambda: materialize(authority_links(tables.lookup, registry)),
+            lambda: materialize(authority_links(lookup_rows(tables.dump_lines, registry), registry)),
+        )
+        baseline = enhanced(records, old_links)
+        store = KeyedTable(spark, f"{output_folder(spark, out_dir)}/enhanced", baseline.schema, ["bib_id"])
+        affected, _ = side_by_side(
+            spark,
+            lambda: materialize_bucketed(enhance.affected_records(records, old_links, new_links), "bib_id"),
+            lambda: store.replace(baseline, n_buckets=n_buckets),
+        )
+        digest, n_links_old = F.sha2(record_text(), 256), F.expr("n_after AS n_links_old")
+        stored = store.matching(affected).select("bib_id", n_links_old, digest.alias("old_digest"))
+        compared = record_join(enhanced(affected, new_links), stored, "bib_id")
+        updates = materialize_bucketed(compared.where(digest != F.col("old_digest")), "bib_id")
+        store.upsert(updates.select(*baseline.columns))
     return updates.select("bib_id", "n_links_old", F.col("n_after").alias("n_links_new"), record_text())
 
 

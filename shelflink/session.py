@@ -1,5 +1,8 @@
 """The Spark session that the command line runs jobs in. The library works in any other session too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +29,17 @@ SETTINGS = {
 def session_builder(app_name: str = "shelflink") -> SparkSession.Builder:
     """A builder with the settings above; the master and the resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting for the actions that run in a block. Of blocks that overlap, the first one restores it."""
+    before = spark.conf.get(name)
+    if before == str(value):
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

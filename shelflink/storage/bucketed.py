@@ -7,7 +7,7 @@ needs to declare the table again, so no metastore is involved.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,28 @@ def _nameless(spark: SparkSession, create: Callable[[str], object]) -> DataFrame
     return table
 
 
+def save_buckets(rows: DataFrame, key: str, n_buckets: int, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write without a shuffle: each task makes a file for every bucket that it has rows of."""
+    spark = rows.sparkSession
+    writer = rows.write.partitionBy(list(by)).bucketBy(n_buckets, key).sortBy(key).option("compression", "zstd")
+    location = SharedPath(spark, path).qualified()
+    return _nameless(spark, lambda name: writer.saveAsTable(name, format="parquet", path=location))
+
+
+def open_buckets(spark: SparkSession, columns: str, key: str, n_buckets: int, path: str) -> DataFrame:
+    """The files that ``save_buckets`` wrote to a folder, or to the folders of a glob pattern."""
+    location = SharedPath(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    shape = f"({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets:d} BUCKETS"
+    return _nameless(spark, lambda name: spark.sql(f"CREATE TABLE {name} {shape} LOCATION '{location}'"))
+
+
 def write_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
     """Like ``write_table``, with a sorted file for each hash bucket of ``key``, and a bucket per shuffle partition."""
     spark, folder = rows.sparkSession, SharedPath(rows.sparkSession, path)
     if folder.exists():
         raise FileExistsError(f"{path} exists; a bucketed table needs a new folder")
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
-    table = _nameless(spark, lambda name: writer.saveAsTable(name, format="parquet", path=folder.qualified()))
+    table = save_buckets(rows.repartition(n_buckets, key), key, n_buckets, path)
     layout = {"columns": table.schema.toDDL(), "key": key, "n_buckets": n_buckets}
     SharedPath(spark, f"{path}/{_LAYOUT}").write_bytes(json.dumps(layout).encode())
     return table
@@ -42,10 +56,7 @@ def write_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``write_bucketed`` wrote, with the buckets that it was written with, in any application."""
     layout = json.loads(SharedPath(spark, f"{path}/{_LAYOUT}").read_bytes())
-    location = SharedPath(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
-    shape = "({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets:d} BUCKETS"
-    definition = f"{shape.format_map(layout)} LOCATION '{location}'"
-    return _nameless(spark, lambda name: spark.sql(f"CREATE TABLE {name} {definition}"))
+    return open_buckets(spark, layout["columns"], layout["key"], layout["n_buckets"], path)
 
 
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
@@ -53,12 +64,12 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     return write_bucketed(rows, key, scratch_path(rows.sparkSession))
 
 
-def rows_with_keys(bucketed: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of a bucketed table whose ``key`` is among those of a batch.
+def rows_with_keys(bucketed: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of a bucketed table whose ``key`` is among those of a batch, or with "left_anti" the others.
 
     Only the batch's distinct keys travel, so a popular one burdens no task. Each bucket streams past a hash table of
     its share of them, without a shuffle or a sort.
     """
     # Recomputing the key hides how ``distinct`` dealt it. Spark would else shuffle a table with fewer buckets to match.
     wanted = keys.select(key).distinct().select(F.greatest(key, key).alias(key))
-    return bucketed.join(wanted.hint("shuffle_hash"), key, "left_semi")
+    return bucketed.join(wanted.hint("shuffle_hash"), key, how)

@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflink.operators.joins import lookup_join
+from shelflink.session import session_setting
+from shelflink.storage.bucketed import materialize_bucketed, open_buckets, rows_with_keys, save_buckets
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, materialize
 from shelflink.storage.versions import current_version, new_version
 
 _CONTENTS = "_CONTENTS.json"
+_N_PARTITIONS = 32
+# Few enough for a task to sort whole records in memory.
+_ROWS_PER_BUCKET = 1 << 15
+
+
+def bucket_count(n_rows: int, n_partitions: int = _N_PARTITIONS) -> int:
+    """A number of buckets that suits a ``KeyedTable`` of this size."""
+    return n_partitions * max(1, -(-n_rows // (n_partitions * _ROWS_PER_BUCKET)))
 
 
 @dataclass(frozen=True)
@@ -32,7 +42,7 @@ class KeyedTable:
     schema: StructType | str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    n_partitions: int = 32
+    n_partitions: int = _N_PARTITIONS
 
     def exists(self) -> bool:
         return current_version(self.spark, self.root) is not None
@@ -47,24 +57,39 @@ class KeyedTable:
         ``rows`` is read twice, so it should be cheap to compute.
         """
         on, folders = on or self.key, self._folders()
-        stored = self._read(folders[partition] for partition in self._touched(rows, folders))
-        return lookup_join(stored, rows.select(*on).distinct(), on, "left_semi")
+        touched = [folders[partition] for partition in self._touched(rows, folders)]
+        if self._n_buckets() and list(on) == list(self.key):
+            return rows_with_keys(self._read_buckets(touched), rows, *self.key)
+        return lookup_join(self._read(touched), rows.select(*on).distinct(), on, "left_semi")
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, {}, batch_id)
+    def replace(self, rows: DataFrame, batch_id: int | None = None, n_buckets: int | None = None) -> None:
+        """Make ``rows`` the whole table.
+
+        With ``n_buckets``, the partitions are made up of Spark's buckets, which the table remembers. Lookups and
+        upserts then bring their keys to the stored rows and never shuffle these, which pays if the rows are wide.
+        """
+        if n_buckets:
+            if len(self.key) != 1 or n_buckets % self.n_partitions:
+                raise ValueError("buckets need a key of one column, and must divide evenly among the partitions")
+            rows = rows.repartition(n_buckets, *self.key)
+        self._commit(rows, {}, batch_id, n_buckets)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the keys of ``remove`` that are not among them."""
         rows = rows.dropDuplicates(list(self.key))
-        if folders := self._folders():
+        folders, n_buckets = self._folders(), self._n_buckets()
+        if n_buckets:
+            with session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", n_buckets):
+                rows = materialize_bucketed(rows, *self.key)
+        elif folders:
             rows = materialize(rows)
+        if folders:
             keys = rows.select(*self.key)
             if remove is not None:
                 keys = keys.unionByName(materialize(remove.select(*self.key)))
-            stored = self._read([folders.pop(partition) for partition in self._touched(keys, folders)])
-            rows = stored.join(keys, list(self.key), "left_anti").unionByName(rows, allowMissingColumns=True)
-        self._commit(rows, folders, batch_id)
+            touched = [folders.pop(partition) for partition in self._touched(keys, folders)]
+            rows = self._without(touched, keys).unionByName(rows, allowMissingColumns=True)
+        self._commit(rows, folders, batch_id, n_buckets)
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -76,12 +101,22 @@ class KeyedTable:
             combined = combine(combined.unionByName(self.matching(combined)))
         self.upsert(combined, batch_id=batch_id)
 
-    def _partition(self) -> Column:
-        return F.pmod(F.xxhash64(*(self.partition_by or self.key)), self.n_partitions).cast("string")
+    def _without(self, folders: Sequence[str], keys: DataFrame) -> DataFrame:
+        if self._n_buckets():
+            return rows_with_keys(self._read_buckets(folders), keys, *self.key, how="left_anti")
+        return self._read(folders).join(keys, list(self.key), "left_anti")
+
+    def _n_buckets(self) -> int | None:
+        return self._contents().get("n_buckets")
+
+    def _partition(self, n_buckets: int | None) -> Column:
+        # Spark numbers buckets by ``hash``, so that each of them lies in one partition.
+        hashed = F.hash if n_buckets else F.xxhash64
+        return F.pmod(hashed(*(self.partition_by or self.key)), self.n_partitions).cast("string")
 
     def _touched(self, rows: DataFrame, folders: dict[str, str]) -> set[str]:
         """The stored partitions that ``rows`` fall in."""
-        found = rows.select(self._partition()).distinct().collect() if folders else []
+        found = rows.select(self._partition(self._n_buckets())).distinct().collect() if folders else []
         return {row[0] for row in found} & folders.keys()
 
     def _folders(self) -> dict[str, str]:
@@ -95,18 +130,27 @@ class KeyedTable:
         current = current_version(self.spark, self.root)
         return json.loads(SharedPath(self.spark, f"{current}/{_CONTENTS}").read_bytes()) if current else {}
 
-    def _commit(self, rows: DataFrame, folders: dict[str, str], batch_id: int | None) -> None:
+    def _commit(self, rows: DataFrame, folders: dict[str, str], batch_id: int | None, n_buckets: int | None) -> None:
         if batch_id is not None and batch_id == self._contents().get("batch_id"):
             return
         with new_version(self.spark, self.root) as folder:
-            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-            dealt = rows.withColumn("_part", self._partition()).hint("rebalance", "_part")
-            dealt.write.partitionBy("_part").parquet(f"{folder}/rows")
+            dealt = rows.withColumn("_part", self._partition(n_buckets))
+            if n_buckets:
+                save_buckets(dealt, *self.key, n_buckets, f"{folder}/rows", by=["_part"])
+            else:
+                # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+                dealt.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{folder}/rows")
             for name in SharedPath(self.spark, f"{folder}/rows").children("_part=*"):
                 folders[name.removeprefix("_part=")] = f"{folder.rpartition('/')[2]}/rows/{name}"
-            contents = json.dumps({"batch_id": batch_id, "partitions": folders})
+            contents = json.dumps({"batch_id": batch_id, "partitions": folders, "n_buckets": n_buckets})
             SharedPath(self.spark, f"{folder}/{_CONTENTS}").write_bytes(contents.encode())
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
+    def _read_buckets(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        columns = self.schema if isinstance(self.schema, str) else self.schema.toNullable().toDDL()
+        return open_buckets(self.spark, columns, *self.key, self._n_buckets(), f"{self.root}/{{{','.join(folders)}}}")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from shelflink.plans import enhancement
@@ -5,7 +6,7 @@ from shelflink.schemas import CONTROLFIELDS, DATAFIELDS
 from shelflink.storage.keyed_table import KeyedTable
 from tests.support import by_hand, made_up
 from tests.support.by_hand import control, count_links, grouped, host, text
-from tests.support.results import assert_rows, listed, published, rows, texts, written_texts
+from tests.support.results import assert_rows, listed, published, recorded_plans, rows, texts, written_texts
 
 
 def traced(data):
@@ -154,6 +155,13 @@ def test_reenhance_affected_records(spark, data, tmp_path):
         assert sorted((r["bib_id"], text(r)) for r in stored) == sorted((r["bib_id"], text(r)) for r in renewed)
 
 
+def test_reenhancing_shuffles_whole_records_only_once(like_a_cluster, data):
+    with recorded_plans(like_a_cluster) as plans:
+        enhancement.reenhance_affected_records(like_a_cluster, data.folder)
+    shuffle_of_records = re.compile(r"\) Exchange\nInput \[\d+\]: \[.*\b(datafields|first)#")
+    assert sum(bool(shuffle_of_records.search(plan)) for plan in plans) == 1
+
+
 def test_review_sample(spark, data, tmp_path):
     changed = {record["bib_id"]: record for record in data.enhanced if record["changed"]}
     sizes = Counter(record["collection_code"] for record in changed.values())

@@ -2,11 +2,14 @@
 
 import gzip
 import io
+import time
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelflink.storage.versions import current_version
 from tests.support import by_hand
@@ -93,3 +96,27 @@ def executed_plan(result):
     with redirect_stdout(io.StringIO()) as output:
         result.explain()
     return output.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Give a list that gains the final plan of each action in the block that writes a table."""
+    plans, store = [], spark._jsparkSession.sharedState().statusStore()
+
+    def recording(write):
+        def write_and_record(*arguments, **options):
+            write(*arguments, **options)
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            runs = store.executionsList()
+            for run in map(runs.apply, range(runs.size())):
+                if run.submissionTime() >= started and run.completionTime().isDefined():
+                    found[run.executionId()] = run.physicalPlanDescription()
+
+        return write_and_record
+
+    found, started = {}, time.time() * 1000
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans
+    plans += found.values()

@@ -83,6 +83,18 @@ def test_upserts_and_removals_add_up_across_rewrites(spark, tmp_path):
         assert len(table.read().inputFiles()) <= 2
 
 
+def test_a_bucketed_table_remembers_its_buckets_across_upserts(spark, tmp_path):
+    expected = dict.fromkeys("abcdefgh", 1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=4)
+    table.replace(counts(spark, **expected), n_buckets=12)
+    for changes, removed in [({"a": 2}, ""), ({"b": 3, "z": 3}, "cd")]:
+        table.upsert(counts(spark, **changes), remove=counts(spark, **dict.fromkeys(removed)))
+        expected = {key: n for key, n in expected.items() if key not in removed} | changes
+        assert_rows(table.read(), expected.items())
+        assert_rows(table.matching(counts(spark, **dict.fromkeys("abcdefghyz"))), expected.items())
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_the_first_upsert_too_keeps_a_repeated_key_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(counts(spark, a=2).union(counts(spark, a=2)))
