@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelflink.operators.concepts import set_members
 from shelflink.operators.graphs import chain_ends
-from shelflink.operators.joins import lookup_join, salted_join
+from shelflink.operators.joins import salted_join, shuffled_join
 from shelflink.storage.scratch import materialize
 
 # The search ends with the first level that adds less than this to the modularity.
@@ -34,7 +34,8 @@ def _options(placed: DataFrame, may_move: Column) -> DataFrame:
     shares = placed.groupBy("set_id", "cluster", "volume").agg(F.sum("mass").alias("share"))
     options = materialize(shares.select("set_id", F.struct("cluster", "volume", "share").alias("option")))
     is_home = F.col("cluster") == F.col("option.cluster")
-    return salted_join(placed, options, "set_id").where(may_move | is_home).withColumn("is_home", is_home.cast("int"))
+    offered = salted_join(placed, options, "set_id", allow_broadcast=False)
+    return offered.where(may_move | is_home).withColumn("is_home", is_home.cast("int"))
 
 
 def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, may_move: Column) -> DataFrame:
@@ -43,7 +44,7 @@ def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, ma
     weight = F.expr("sum(n_records * mass * (option.share - is_home * mass))")
     by_chance = F.expr("double(max(option.volume - is_home * degree)) * degree") / total_degree
     return materialize(
-        _options(lookup_join(members, nodes, "node"), may_move)
+        _options(shuffled_join(members, nodes, "node"), may_move)
         .groupBy("node", "degree", "option.cluster")
         .agg((weight - by_chance).alias("gain"))
         .groupBy("node")
@@ -53,16 +54,17 @@ def _best_clusters(members: DataFrame, nodes: DataFrame, total_degree: float, ma
 
 def _merge_clusters(members: DataFrame, labels: DataFrame, total_degree: float) -> DataFrame:
     """New ``labels`` (``node``, ``cluster``) after each cluster has joined its best neighbor."""
-    by_cluster = lookup_join(members, labels, "node").groupBy("set_id", "n_records", "width", F.expr("cluster AS node"))
+    placed = shuffled_join(members, labels, "node")
+    by_cluster = placed.groupBy("set_id", "n_records", "width", F.expr("cluster AS node"))
     coarse = materialize(by_cluster.agg(F.sum("mass").alias("mass")))
     alone = coarse.groupBy("node").agg(_degree()).selectExpr("*", "node AS cluster", "degree AS volume")
     best = _best_clusters(coarse, alone, total_degree, F.lit(True)).toDF("node", "target")
 
     # Gains are symmetric, so every chain of best neighbors ends in a cluster that stays alone or in two that prefer
     # each other. The smaller of these names the merged cluster.
-    answered = lookup_join(best, best.toDF("target", "answer"), "target")
+    answered = shuffled_join(best, best.toDF("target", "answer"), "target")
     ends = chain_ends(answered.where("answer <> node OR target < node")).selectExpr("node AS cluster", "end")
-    merged = lookup_join(labels, ends, "cluster", "left")
+    merged = shuffled_join(labels, ends, "cluster", "left")
     return materialize(merged.select("node", F.coalesce("end", "cluster").alias("cluster")))
 
 
@@ -70,19 +72,19 @@ def _move_subjects(members: DataFrame, nodes: DataFrame, total_degree: float, se
     """New labels after most of the ``nodes`` (``node``, ``degree``, ``cluster``) have had the chance to move."""
     volumes = nodes.groupBy("cluster").agg(F.sum("degree").alias("volume"))
     may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
-    return _best_clusters(members, lookup_join(nodes, volumes, "cluster"), total_degree, may_move)
+    return _best_clusters(members, shuffled_join(nodes, volumes, "cluster"), total_degree, may_move)
 
 
 def _twins(members: DataFrame) -> DataFrame:
     """The first labels: subjects that are in the very same sets start out together, so a wide set has few clusters."""
     signatures = members.groupBy("node").agg(F.bit_xor(F.xxhash64("set_id")).alias("signature"))
     leaders = signatures.groupBy("signature").agg(F.min("node").alias("cluster"))
-    return materialize(lookup_join(signatures, leaders, "signature").drop("signature"))
+    return materialize(shuffled_join(signatures, leaders, "signature").drop("signature"))
 
 
 def quality(sets: DataFrame, areas: DataFrame) -> DataFrame:
     """The number of areas and their modularity: the share of weight inside them, less that expected by chance."""
-    placed = lookup_join(set_members(sets), areas.select("lc_id", "cluster_id"), "lc_id")
+    placed = shuffled_join(set_members(sets), areas.select("lc_id", "cluster_id"), "lc_id")
     shares = placed.groupBy("set_id", "n_records", "width", "cluster_id").agg(F.count("*").alias("share"))
     weights = shares.groupBy("cluster_id").agg(
         F.expr("sum(n_records * share * (share - 1)) AS inside"),
@@ -104,7 +106,7 @@ def find_areas(sets: DataFrame) -> DataFrame:
     labels, modularity = _twins(members), -1.0
     for level in count():
         merged = _merge_clusters(members, labels, total_degree)
-        moved = _move_subjects(members, degrees.join(merged, "node"), total_degree, seed=level)
+        moved = _move_subjects(members, shuffled_join(degrees, merged, "node"), total_degree, seed=level)
         reached = quality(sets, moved.toDF("lc_id", "cluster_id")).first().modularity or 0.0
         if reached > modularity:
             labels = moved
@@ -113,6 +115,6 @@ def find_areas(sets: DataFrame) -> DataFrame:
         modularity = reached
 
     names = labels.groupBy("cluster").agg(F.min("node").alias("name"))
-    return subjects.join(lookup_join(labels, names, "cluster"), "node", "left").selectExpr(
+    return shuffled_join(subjects, shuffled_join(labels, names, "cluster"), "node", "left").selectExpr(
         "node AS lc_id", "n_records", "coalesce(name, node) AS cluster_id"
     )

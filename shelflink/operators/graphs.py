@@ -8,7 +8,7 @@ lost executor costs at most the pass that was running.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.operators.joins import lookup_join, salted_join
+from shelflink.operators.joins import lookup_join, salted_join, shuffled_join
 from shelflink.storage.scratch import Passes, materialize
 
 
@@ -65,7 +65,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     n_open = None
     while True:
         ahead = state.select(F.col("node").alias("target"), F.struct("target", "n_hops", "done").alias("ahead"))
-        jumped = lookup_join(state.where("NOT done"), ahead, "target", "left").select(
+        jumped = shuffled_join(state.where("NOT done"), ahead, "target", "left").select(
             "node",
             F.coalesce("ahead.target", "target").alias("target"),
             (F.col("n_hops") + F.coalesce("ahead.n_hops", F.lit(0))).alias("n_hops"),

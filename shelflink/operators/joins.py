@@ -47,6 +47,14 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str],
     return _forget_partitioning(joined, key)
 
 
+def shuffled_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` that broadcasts neither side, for loops over tables that grow with the data.
+
+    Spark goes by their compressed size, and would send them through the driver again in every pass.
+    """
+    return lookup_join(facts, dimension.hint("merge"), on, how)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], fan_out: int = 256, allow_broadcast: bool = True
 ) -> DataFrame:

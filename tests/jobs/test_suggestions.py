@@ -10,7 +10,7 @@ from shelflink.plans import suggestions
 from tests.support import by_hand, made_up
 from tests.support.by_hand import grouped, lc_id, lc_ids
 from tests.support.made_up import claim, field, linked, record
-from tests.support.results import assert_rows, published, rows
+from tests.support.results import assert_rows, published, recorded_plans, rows
 
 
 def reported_quality(spark, out_dir):
@@ -190,6 +190,13 @@ def test_planted_subject_areas_are_found(spark, tmp_path):
     assert_rows(result.drop("n_records"), [(number, area[0]) for area in [*areas, ["sh99"]] for number in area])
 
 
+def test_clustering_broadcasts_no_table_however_small(spark, tmp_path):
+    records = [record(at, linked("650", f"sh{at}"), linked("650", f"sh{at // 2}0")) for at in range(4)]
+    with recorded_plans(spark) as plans:
+        suggestions.cluster_concepts(spark, made_up.write_tables(tmp_path, bib_records=records))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def merged_once(spark, sets):
     """The clusters after one merge of single subjects, given sets of subjects with their numbers of records."""
     table = [(at, n_records, len(nodes), node, 1) for at, (nodes, n_records) in enumerate(sets) for node in nodes]
