@@ -1,7 +1,7 @@
 """The Spark session that the command line runs jobs in. The library works in any other session too."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +43,8 @@ def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterato
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions that hand whole documents to Python, where each task holds several copies of its batch."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")

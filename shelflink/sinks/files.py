@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelflink.session import small_arrow_batches
 from shelflink.storage.paths import SharedPath, arrow_filesystem
 from shelflink.storage.scratch import materialize
 
@@ -73,7 +74,8 @@ def draft_files(pieces: DataFrame, folder: str, head: bytes = b"", tail: bytes =
     """The first step of ``write_files``: write the files under hidden names, and return the stored list of them."""
     uri = SharedPath(pieces.sparkSession, folder).uri()
     contents = pieces.select("path", F.col("content").cast("binary"))
-    return materialize(contents.mapInArrow(partial(_write_drafts, uri, head, tail), from_arrow_schema(_DRAFTS)))
+    with small_arrow_batches(pieces.sparkSession):
+        return materialize(contents.mapInArrow(partial(_write_drafts, uri, head, tail), from_arrow_schema(_DRAFTS)))
 
 
 def publish_drafts(drafts: DataFrame, folder: str) -> DataFrame:

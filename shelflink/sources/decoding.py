@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shelflink.sources.documents import Documents
+from shelflink.sources.documents import Documents, Unread
 
 Emit = Callable[[object], None]
 Decode = Callable[[bytes, Emit], dict]
@@ -106,14 +106,12 @@ class Decoder:
         # The mark stops the optimizer from copying the call into filters, which would decode everything twice.
         return F.arrow_udf(inspect, spark_type).asNondeterministic()(content)
 
-    def documents(self, table: DataFrame, content: str, position: str) -> Documents:
+    def documents(self, table: DataFrame | Unread, content: str, position: str) -> Documents:
         """Decode the ``content`` column, and number the items of each document in the ``position`` column."""
         facts, items = DataType.fromDDL(self.facts_type), DataType.fromDDL(f"array<{self.item_type}>")
         schema = table.schema.toNullable().add("facts", facts).add("offset", "integer").add("items", items)
         to_blocks = partial(_decode_partition, self.decode, content, to_arrow_type(facts), to_arrow_type(items))
-        rows = (
-            table.mapInArrow(to_blocks, schema)
-            .select("*", F.posexplode_outer("items").alias("place", "item"))
-            .select(*table.columns, "facts.*", F.expr("offset + place").alias(position), "item.*")
-        )
+        blocks = table.map(to_blocks, schema) if isinstance(table, Unread) else table.mapInArrow(to_blocks, schema)
+        placed = blocks.select("*", F.posexplode_outer("items").alias("place", "item"))
+        rows = placed.select(*table.schema.names, "facts.*", F.expr("offset + place").alias(position), "item.*")
         return Documents(rows, position, tuple(items.elementType.names), content)

@@ -1,13 +1,39 @@
 """What the readers of files, archives and pages have in common."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelflink.session import small_arrow_batches
 from shelflink.storage.scratch import materialize
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+@dataclass(frozen=True)
+class Unread:
+    """Documents that are still in their files. Inside a task, ``read`` turns ``places`` into rows of ``schema``.
+
+    A decoder reads them itself as it goes, so their bytes never pile up in the batches between Python and the JVM.
+    """
+
+    places: DataFrame
+    read: Step
+    schema: StructType
+
+    def loaded(self) -> DataFrame:
+        return self.places.mapInArrow(self.read, self.schema)
+
+    def map(self, step: Step, schema: StructType) -> DataFrame:
+        """Like ``loaded().mapInArrow``, with both steps in one Python process."""
+        read = self.read
+        return self.places.mapInArrow(lambda batches: step(read(batches)), schema)
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -49,7 +75,8 @@ class Documents:
 
     def stored(self) -> Self:
         """The same documents, decoded now and never again, for jobs that read them more than once."""
-        return replace(self, rows=materialize(self.rows))
+        with small_arrow_batches(self.rows.sparkSession):
+            return replace(self, rows=materialize(self.rows))
 
     def quarantine(self, folder: str) -> Self:
         """Write the unreadable documents to ``<folder>/quarantine``, and return all of them ``stored``."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.operators.joins import spread
+from shelflink.sources.documents import Unread
 from shelflink.storage.paths import SharedPath, arrow_filesystem
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,6 +61,10 @@ class Inbox:
 
     def load(self, files: DataFrame) -> DataFrame:
         """Add to each ``file_name`` the file's bytes as the ``content`` column, read by all tasks."""
+        return self.unread(files).loaded()
+
+    def unread(self, files: DataFrame) -> Unread:
+        """Like ``load``, but leave the reading to the decoder."""
         uri, column = SharedPath(self.spark, self.folder).uri(), self.content
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +79,7 @@ class Inbox:
                         yield batch[end - len(contents) : end].append_column(column, pa.array(contents))
                         contents, n_bytes = [], 0
 
-        return spread(files).mapInArrow(read_files, files.schema.toNullable().add(column, "binary"))
+        return Unread(spread(files), read_files, files.schema.toNullable().add(column, "binary"))
 
     def read(self) -> DataFrame:
         """All files that are there now."""

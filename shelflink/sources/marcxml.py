@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelflink.operators.joins import lookup_join
 from shelflink.schemas import RECORD
 from shelflink.sources.decoding import Decoder, Emit
-from shelflink.sources.documents import Documents
+from shelflink.sources.documents import Documents, Unread
 from shelflink.sources.elements import ALL_FIELDS, NO_FIELDS, Wanted, children, local_name, marc_record
 from shelflink.sources.inbox import Inbox
 from shelflink.sources.xml_splits import read_pieces
@@ -61,7 +61,7 @@ def _decoder(wanted: Wanted) -> Decoder:
     return Decoder(decode, "struct<problem: string, n_records: bigint>", RECORD)
 
 
-def parse_marcxml(files: DataFrame, wanted: Wanted = ALL_FIELDS) -> Documents:
+def parse_marcxml(files: DataFrame | Unread, wanted: Wanted = ALL_FIELDS) -> Documents:
     """Decode the ``xml_text`` column, text or bytes, into records numbered by ``record_pos`` within their file."""
     return _decoder(wanted).documents(files, "xml_text", "record_pos")
 
@@ -97,7 +97,7 @@ def read_marcxml(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     inbox = Inbox(spark, folder, ".xml", "xml_text")
     files, sizes = materialize_observed(inbox.listing(), largest=F.max("n_bytes"))
     is_large = F.col("n_bytes") > split_bytes
-    small = parse_marcxml(inbox.load(files.where(~is_large).select("file_name")))
+    small = parse_marcxml(inbox.unread(files.where(~is_large).select("file_name")))
     if sizes["largest"] <= split_bytes:
         return small
     large = _joined_pieces(parse_marcxml(read_pieces(folder, files.where(is_large), split_bytes)).stored())

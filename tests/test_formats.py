@@ -8,17 +8,18 @@ from pyspark import TaskContext
 from shelflink.functions.marc import record_text
 from shelflink.functions.text import safe_file_name
 from shelflink.operators.lookup import lookup_rows
+from shelflink.sinks import files as file_sink
 from shelflink.sinks.archives import write_archives
 from shelflink.sinks.files import write_files
 from shelflink.sinks.lists import write_id_list
 from shelflink.sinks.marcxml import serialized
 from shelflink.sinks.triples import write_ntriples
 from shelflink.sources.dump import read_dump
-from shelflink.sources.marcxml import parse_marcxml
+from shelflink.sources.marcxml import parse_marcxml, read_marcxml
 from shelflink.sources.tables import MAX_SETTINGS_ROWS, Tables, settings_rows
 from tests.support import by_hand, made_up
 from tests.support.by_hand import grouped
-from tests.support.results import archived_texts, assert_rows, listed, rows, texts
+from tests.support.results import archived_texts, assert_rows, executed_plan, listed, rows, texts
 
 
 def parsed(spark, *documents):
@@ -114,6 +115,26 @@ def test_file_names_from_data_are_distinct_and_harmless(spark):
     assert not any(name.startswith((".", "_")) or set(name) & set("/*:") or len(name) > 230 for name in safe)
 
 
+def test_the_files_of_a_folder_are_decoded_by_the_process_that_reads_them(spark, tmp_path):
+    (tmp_path / "a.xml").write_text(made_up.collection_xml([made_up.record(1), made_up.record(2)]))
+    records = read_marcxml(spark, str(tmp_path)).items.select("file_name", "record_pos")
+    assert executed_plan(records).count("MapInArrow") == 1
+    assert_rows(records, [("a.xml", 0), ("a.xml", 1)])
+
+
+def test_a_task_holds_few_of_the_files_that_it_writes(spark, tmp_path, monkeypatch):
+    write_drafts = file_sink._write_drafts
+
+    def checked(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(batch.nbytes)
+        return batch
+
+    monkeypatch.setattr(file_sink, "_write_drafts", lambda *given: write_drafts(*given[:-1], map(checked, given[-1])))
+    pieces = spark.range(100, numPartitions=1).selectExpr("string(id) AS path", "repeat('x', 100000) AS content")
+    assert_rows(write_files(pieces, str(tmp_path)).select("n_bytes"), [(100_000,)] * 100)
+
+
 def test_an_id_takes_one_line_of_a_list(spark, tmp_path):
     write_id_list(spark.createDataFrame([("a\nb",), (None,), ("c ",)], "id string"), "id", f"{tmp_path}/ids")
     assert listed(tmp_path) == ["a\\nb", "c "]
