@@ -93,24 +93,29 @@ def publication_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.createDataFrame(totals.items(), "counter string, total bigint")
 
 
-def export_link_triples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_link_triples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Write the links between unsuppressed records, authorities and outside sources as N-Triples."""
     tables = Tables(spark, data_dir)
     links = authority_links(tables.lookup, tables.link_sources)
     triples = materialize(linked_data.link_triples(inventory.unsuppressed(tables.records), links))
     with new_version(spark, out_dir) as folder:
-        write_ntriples(triples.replace(linked_data.PREDICATE_IRIS, subset="triple_predicate"), f"{folder}/triples")
+        spelled_out = triples.replace(linked_data.PREDICATE_IRIS, subset="triple_predicate")
+        write_ntriples(spelled_out, f"{folder}/triples", compression)
     return triples.drop("is_literal")
 
 
-def convert_to_bibframe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def convert_to_bibframe(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Write the publishable records as BIBFRAME works, instances, items, agents and concepts in N-Triples."""
     tables = Tables(spark, data_dir)
     records = materialize(inventory.publishable(tables.records, tables.holdings).select("bib_id", *RECORD_COLUMNS))
     links = authority_links(tables.lookup, tables.link_sources)
     with new_version(spark, out_dir) as folder:
         statements = write_table(to_bibframe(records, tables.holdings, links), f"{folder}/statements")
-        write_ntriples(statements, f"{folder}/triples")
+        write_ntriples(statements, f"{folder}/triples", compression)
     return statements
 
 

@@ -22,10 +22,13 @@ def _string_literal(name: str) -> Column:
     return F.concat(F.lit('"'), one_line(F.regexp_replace(name, r'["\\]', r"\\$0")), F.lit('"'))
 
 
-def write_ntriples(triples: DataFrame, folder: str) -> None:
-    """Write ``triple_subject``, ``triple_predicate`` and ``triple_object``, an IRI unless ``is_literal``."""
+def write_ntriples(triples: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write ``triple_subject``, ``triple_predicate`` and ``triple_object``, an IRI unless ``is_literal``.
+
+    Every line spells out its IRIs in full, so a ``compression`` such as "gzip" saves most of the bytes.
+    """
     value = F.when(F.col("is_literal"), _string_literal("triple_object")).otherwise(_iri("triple_object"))
     # Predicates come from our own vocabularies and need no escaping.
     predicate = F.concat(F.lit("<"), "triple_predicate", F.lit(">"))
     line = F.concat_ws(" ", _iri("triple_subject"), predicate, value, F.lit("."))
-    triples.select(line.alias("line")).write.text(folder)
+    triples.select(line.alias("line")).write.text(folder, compression=compression)

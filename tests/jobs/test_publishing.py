@@ -17,6 +17,7 @@ from tests.support.results import (
     deliver,
     deliver_dump,
     listed,
+    listed_gzipped,
     published,
     rows,
     texts,
@@ -163,7 +164,7 @@ def test_export_link_triples(spark, data, tmp_path):
                 expected.add((f"urn:bib:{record['bib_id']}", "about" if is_subject else "related", authority))
                 expected |= {(authority, "sameAs", url) for url in web_links(field)}
     assert_rows(publishing.export_link_triples(spark, data.folder, str(tmp_path)), expected)
-    lines = listed(published(spark, tmp_path))
+    lines = listed_gzipped(published(spark, tmp_path))
     assert len(lines) == len(expected) and all(map(STATEMENT.fullmatch, lines))
 
 
@@ -187,10 +188,18 @@ def test_convert_to_bibframe(spark, data, tmp_path):
         if field["lc_id"] and field["tag"] in by_hand.HEADING_TAGS
         for url in web_links(field)
     }
-    lines = listed(published(spark, tmp_path))
+    lines = listed_gzipped(published(spark, tmp_path))
     assert len(lines) == len(statements) and all(map(STATEMENT.fullmatch, lines))
 
 
+def test_gzipped_statements_are_the_plain_ones_in_a_fraction_of_the_bytes(spark, one_book, tmp_path):
+    packed, plain = tmp_path / "packed", tmp_path / "plain"
+    publishing.convert_to_bibframe(spark, one_book, str(packed))
+    publishing.convert_to_bibframe(spark, one_book, str(plain), compression="none")
+    n_packed, n_plain = (sum(file.stat().st_size for file in out.rglob("triples/part-*")) for out in (packed, plain))
+    assert listed_gzipped(packed) == listed(plain) and 0 < 3 * n_packed < n_plain
+
+
 def test_bibframe_of_one_book(spark, one_book):
     statements = {row[:3] for row in rows(publishing.convert_to_bibframe(spark, one_book))}
     assert statements >= {

@@ -48,6 +48,12 @@ def listed(folder):
     return sorted(line for file in Path(folder).rglob("*.txt") for line in file.read_bytes().decode().split("\n")[:-1])
 
 
+def listed_gzipped(folder):
+    """The sorted lines of all gzipped text files below a folder."""
+    contents = (gzip.decompress(file.read_bytes()) for file in Path(folder).rglob("*.txt.gz"))
+    return sorted(line for content in contents for line in content.decode().split("\n")[:-1])
+
+
 def texts(records):
     """The text that each record has after a trip through XML."""
     return [by_hand.legal(by_hand.text(record)) for record in records]
