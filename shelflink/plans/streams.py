@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflink.operators.lookup import known_authorities
 from shelflink.operators.stored_links import bucketed_links
-from shelflink.sinks.deliveries import deliver_pending, finished_archives
+from shelflink.sinks.deliveries import MAX_BATCHES, deliver_pending, finished_archives, pending_archives
 from shelflink.sources.archives import archive_inbox
 from shelflink.sources.tables import Tables
 from shelflink.storage.bucketed import materialize_bucketed
@@ -27,16 +27,19 @@ def stream_enhance_archives(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     links_dir: str | None = None,
+    max_batches: int = MAX_BATCHES,
 ) -> DataFrame:
     """Enhance each archive of an inbox exactly once, and list all archives that are done or quarantined.
 
+    Batches grow beyond ``files_per_batch`` where the backlog would else take more than ``max_batches``.
     With a ``links_dir`` that ``store_links`` has written, a restart does not read the lookup.
     """
     links, out_dir = bucketed_links(spark, data_dir, links_dir), output_folder(spark, out_dir)
     inbox = archive_inbox(spark, inbox_dir)
-    catch_up(enhance_new_archives(inbox, links, out_dir, files_per_batch))
+    backlog = pending_archives(inbox.names(), out_dir).count()
+    catch_up(enhance_new_archives(inbox, links, out_dir, max(files_per_batch, -(-backlog // max_batches))))
     # What is left are the empty and hidden files, which a stream does not see.
-    deliver_pending(inbox, links, out_dir, files_per_batch)
+    deliver_pending(inbox, links, out_dir, files_per_batch, max_batches)
     return finished_archives(spark, out_dir).drop("problem", "batch")
 
 

@@ -14,7 +14,9 @@ the rows of a batch that stopped halfway count only for the archives that it fin
 """
 
 import uuid
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ from shelflink.functions.text import one_line, safe_file_name
 from shelflink.operators.enhance import enhance
 from shelflink.operators.fields import authority_fields
 from shelflink.operators.joins import lookup_join
-from shelflink.sinks.files import draft_files, gathered, publish_drafts
+from shelflink.sinks.files import Batches, draft_files, gathered, publish_drafts
 from shelflink.sinks.marcxml import COLLECTION_HEAD, COLLECTION_TAIL, serialized
 from shelflink.sources.archives import parse_archives
 from shelflink.sources.documents import Documents
 from shelflink.sources.inbox import Inbox
 from shelflink.storage.bucketed import rows_with_keys
-from shelflink.storage.paths import SharedPath
+from shelflink.storage.paths import SharedPath, arrow_filesystem
 from shelflink.storage.scratch import empty_table, materialize, scratch_scope
 
 RECORD_KEY = ("file_name", "record_pos")
@@ -144,9 +146,22 @@ def write_delivery(files: DataFrame, links: DataFrame, out_dir: str) -> None:
     publish_drafts(drafts, out_dir)
 
 
+def _unmarked(uri: str, batches: Batches) -> Batches:
+    filesystem, folder = arrow_filesystem(uri)
+    for batch in batches:
+        marks = filesystem.get_file_info([f"{folder}/{stem}{_SUFFIXES['done']}" for stem in batch["stem"].to_pylist()])
+        yield batch.select(["file_name"]).filter(pa.array([not mark.is_file for mark in marks], pa.bool_()))
+
+
 def pending_archives(names: DataFrame, out_dir: str) -> DataFrame:
-    """The stored table of those of the ``file_name`` values that have no mark."""
-    return materialize(names.join(finished_archives(names.sparkSession, out_dir), "file_name", "left_anti"))
+    """The stored table of those of the ``file_name`` values that have no mark.
+
+    Each mark is looked for under its own name, so the cost does not depend on how many archives are finished.
+    """
+    uri = SharedPath(names.sparkSession, f"{out_dir}/done").uri()
+    stems = names.select("file_name", safe_file_name("file_name").alias("stem"))
+    dealt = stems.repartition(names.sparkSession.sparkContext.defaultParallelism)
+    return materialize(dealt.mapInArrow(partial(_unmarked, uri), "file_name string"))
 
 
 def deliver_pending(

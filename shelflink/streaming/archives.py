@@ -16,6 +16,8 @@ def enhance_new_archives(inbox: Inbox, links: DataFrame, out_dir: str, archives_
     """
 
     def process(names: DataFrame, _: int) -> None:
+        # No file is opened for its name, so the many splits that Spark plans are not worth a task each.
+        names = names.coalesce(names.sparkSession.sparkContext.defaultParallelism)
         # Spark can list a file twice in a batch that also has files with unusual names.
         pending = pending_archives(names.distinct(), out_dir)
         if not pending.isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelflink.session import session_setting
 from shelflink.storage.paths import SharedPath
 from shelflink.storage.scratch import empty_table, scratch_scope
 
@@ -56,4 +57,8 @@ class GrowingTable:
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all input that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    spark = writer._spark
+    # Spark looks up the files of each batch anew, by default with a task for every single file.
+    n_tasks = spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks):
+        writer.trigger(availableNow=True).start().awaitTermination()

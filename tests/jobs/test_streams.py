@@ -5,6 +5,7 @@ from itertools import product
 from random import Random
 
 from shelflink.plans import archives, streams
+from shelflink.sinks import deliveries
 from shelflink.streaming import exports, harvests
 from tests.support import made_up
 from tests.support.by_hand import control, grouped, lc_ids, text
@@ -51,6 +52,25 @@ def test_stream_enhance_archives(spark, data, tmp_path):
     assert written_texts(out / "processed") == sorted(written)
 
 
+def test_a_backlog_of_archives_takes_few_batches_which_read_no_marks(spark, tmp_path, monkeypatch):
+    names, batches = [f"{number}.tar.gz" for number in range(20)], []
+    inbox = deliver(tmp_path / "in", [{"file_name": name, "content": b"made up"} for name in names], "content")
+    done = tmp_path / "out" / "done"
+    done.mkdir(parents=True)
+
+    def only_mark(files, *_):
+        batches.append([row.file_name for row in files.collect()])
+        for name in batches[-1]:
+            (done / f"{name}.json").write_text(f'{{"file_name": "{name}"}}\n')
+
+    monkeypatch.setattr("shelflink.streaming.archives.write_delivery", only_mark)
+    monkeypatch.delattr(deliveries, "finished_archives")
+    folder = made_up.write_tables(tmp_path / "data")
+    result = streams.stream_enhance_archives(spark, folder, inbox, str(done.parent), files_per_batch=2)
+    assert list(map(len, batches)) == [5] * 4
+    assert_rows(result.select("file_name"), zip(names))
+
+
 def test_a_stream_does_not_repeat_an_archive_that_was_finished_without_it(spark, tmp_path):
     folder, out = made_up.write_tables(tmp_path / "data"), tmp_path / "out"
     content = made_up.archive({"a.xml": made_up.collection_xml([made_up.record(1), made_up.record(2)])})
