@@ -1,27 +1,94 @@
 """Answering a whole table of searches at once, as a containment join of their terms with those of the titles.
 
-Searches with the same terms are one *question*, which is answered once. A question meets only the titles that have its
-rarest term. Signatures of both sides' terms (Faloutsos and Christodoulakis, 1984) dismiss most of these where they
-meet, so little more than the true hits is shuffled. Those are then checked term by term, which makes the result exact.
+Searches with the same terms are one *question*, which is answered once. Titles are dealt into blocks, and a question
+visits the blocks that have its rarest term. There the titles with that term are checked against its other terms, and
+counted and ranked on the spot. Matches grow with searches times titles, so only the best few ever leave a block.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflink.operators.joins import lookup_join, salted_join
+from shelflink.operators.joins import lookup_join, shuffled_join
 from shelflink.operators.ranking import top_per_group
 from shelflink.operators.search import counted_terms, posting_weight
 from shelflink.storage.scratch import materialize
 
-_SIGNATURE_LONGS = 8
 # Weights are added as whole numbers, so that equal scores tie whatever the order of their terms.
 _POINTS_PER_UNIT = 1_000_000
-
-
-def _signature(name: str) -> list[Column]:
-    """Aggregates that, taken together, have one bit set for each ``term`` of a group."""
-    bit, place = "shiftleft(1L, pmod(hash(term), 64))", f"pmod(xxhash64(term), {_SIGNATURE_LONGS})"
-    return [F.expr(f"bit_or(if({place} = {at}, {bit}, 0L)) AS {name}_{at}") for at in range(_SIGNATURE_LONGS)]
+_CANDIDATES_AT_ONCE = 1 << 16
+_LEADER_COLUMNS = ["question_no", "bib_id", "points", "n_hits"]
+
+
+def _positions(run_lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... within each run."""
+    return np.arange(run_lengths.sum()) - np.repeat(np.cumsum(run_lengths) - run_lengths, run_lengths)
+
+
+class _Block:
+    """The postings of a block, sorted by a key of term and title. One further term number stands for unknown terms."""
+
+    def __init__(self, postings: pa.Table):
+        terms = postings["term"].combine_chunks().dictionary_encode()
+        self.vocabulary = terms.dictionary
+        self.bib_ids, titles = np.unique(postings["bib_id"].to_numpy(), return_inverse=True)
+        keys = terms.indices.to_numpy().astype(np.int64) << 32 | titles
+        order = np.argsort(keys)
+        self.keys, self.points = keys[order], postings["points"].to_numpy()[order]
+        self.starts = np.searchsorted(self.keys, np.arange(len(self.vocabulary) + 2) << 32)
+        self.sizes = np.diff(self.starts)
+
+    def hits(self, terms: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Question, title and points of each match. The ``terms`` of a question are a run, with the rarest first."""
+        rarest = terms[firsts]
+        asker = np.repeat(np.arange(len(firsts)), self.sizes[rarest])
+        at = self.starts[rarest][asker] + _positions(self.sizes[rarest])
+        candidates, found = np.stack([asker, self.keys[at] & 0xFFFFFFFF, self.points[at]]), []
+        for n_checked in count(1):
+            is_match = lengths[candidates[0]] == n_checked
+            found.append(candidates[:, is_match])
+            asker, title, points = candidates[:, ~is_match]
+            if not len(asker):
+                return np.hstack(found)
+            wanted = terms[firsts[asker] + n_checked] << 32 | title
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            held = np.flatnonzero(self.keys[at] == wanted)
+            candidates = np.stack([asker[held], title[held], points[held] + self.points[at[held]]])
+
+    def leaders(self, questions: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best matches of each question. The first has the number of all as ``n_hits``, and the others 0."""
+        lengths = pc.list_value_length(questions["terms"]).to_numpy()
+        known = pc.index_in(questions["terms"].flatten(), self.vocabulary)
+        terms = known.fill_null(len(self.vocabulary)).to_numpy().astype(np.int64)
+        rows, firsts = np.arange(len(questions)), np.cumsum(lengths) - lengths
+        terms = terms[np.lexsort((self.sizes[terms], np.repeat(rows, lengths)))]
+        turns = np.cumsum(self.sizes[terms[firsts]]) // _CANDIDATES_AT_ONCE
+        for some in np.split(rows, np.flatnonzero(np.diff(turns)) + 1):
+            asker, title, points = self.hits(terms, firsts[some], lengths[some])
+            n_hits = np.bincount(asker)
+            ranks = _positions(n_hits)
+            best = np.lexsort((title, -points, asker))[ranks < k]
+            counted = np.where(ranks[ranks < k] == 0, n_hits[asker[best]], 0)
+            numbers = questions["question_no"].take(some[asker[best]])
+            yield pa.record_batch([numbers, self.bib_ids[title[best]], points[best], counted], _LEADER_COLUMNS)
+
+
+def _answer_block(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings of a block come first and are kept. The questions then stream past them."""
+    postings, block = [], None
+    for batch in batches:
+        n_postings = batch["question_no"].null_count
+        if n_postings:
+            postings.append(batch[:n_postings])
+        if n_postings < len(batch):
+            block, postings = block or _Block(pa.Table.from_batches(postings)), []
+            yield from block.leaders(batch[n_postings:], k)
 
 
 def _with_questions(searches: DataFrame) -> DataFrame:
@@ -29,47 +96,49 @@ def _with_questions(searches: DataFrame) -> DataFrame:
     return asked.withColumn("question", F.unhex(F.sha2(F.array_join("terms", " "), 256)))
 
 
-def _probes(needs: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each question with its ``terms``, their signature, and the rarest ``term``, which no title need have."""
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("n_records"))
+def _visits(questions: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each question with its ``terms``, once for every ``block`` that has the rarest of them."""
+    places = materialize(postings.groupBy("term", "block").count())
+    frequencies = places.groupBy("term").agg(F.sum("count").alias("n_records"))
+    needs = questions.select("question_no", F.explode("terms").alias("term"))
     counted = lookup_join(needs, frequencies, "term", "left").fillna({"n_records": 0})
     rarest = F.min_by("term", F.struct("n_records", "term")).alias("term")
-    return counted.groupBy("question").agg(rarest, F.collect_list("term").alias("terms"), *_signature("needed"))
+    probes = counted.groupBy("question_no").agg(rarest, F.collect_list("term").alias("terms"))
+    return shuffled_join(probes, places, "term").select("block", "question_no", "terms")
 
 
-def _hits(needs: DataFrame, index: DataFrame, titles_per_block: int) -> DataFrame:
-    """The ``points`` of every ``bib_id`` that has all terms of a ``question``."""
+def _leaders(questions: DataFrame, index: DataFrame, k: int, titles_per_block: int) -> DataFrame:
+    """The ``_Block.leaders`` of all blocks."""
+    n_blocks = index.agg(F.approx_count_distinct("bib_id")).first()[0] // titles_per_block + 1
+    block = F.pmod(F.xxhash64("bib_id"), n_blocks).cast("int").alias("block")
     points = F.round(posting_weight() * _POINTS_PER_UNIT).cast("bigint").alias("points")
-    in_demand = lookup_join(index, needs.select("term").distinct(), "term", "left_semi")
-    postings = materialize(in_demand.select("term", "bib_id", points))
-    probes = materialize(_probes(needs, postings))
-    points_of = F.map_from_entries(F.collect_list(F.struct("term", "points"))).alias("points_of")
-    titles = materialize(postings.groupBy("bib_id").agg(points_of, *_signature("held")))
-
-    signed = titles.withColumn("term", F.explode(F.map_keys("points_of"))).drop("points_of")
-    entries = materialize(lookup_join(signed, probes.select("term").distinct(), "term", "left_semi"))
-    may_hold_all = " AND ".join(f"(needed_{at} & ~held_{at}) = 0" for at in range(_SIGNATURE_LONGS))
-    candidates = salted_join(probes, entries, "term", titles_per_block).where(may_hold_all)
-    checked = lookup_join(candidates.select("question", "terms", "bib_id"), titles, "bib_id")
-    total = F.expr("aggregate(terms, 0L, (total, term) -> total + try_element_at(points_of, term)) AS points")
-    return checked.select("question", "bib_id", total).dropna(subset="points")
-
-
-def search_all(index: DataFrame, searches: DataFrame, k: int = 10, titles_per_block: int = 4096) -> DataFrame:
+    in_demand = materialize(questions.select(F.explode("terms").alias("term")).distinct())
+    complete = index.dropna(subset=["bib_id", "n_own", "n_linked", "n_records"])
+    postings = lookup_join(complete, in_demand, "term", "left_semi").select(block, "term", "bib_id", points)
+    # Spark is very slow to hand a long run of null arrays to Arrow, so postings get empty ones.
+    padded = postings.withColumn("terms", F.array().cast("array<string>"))
+    dealt = padded.unionByName(_visits(questions, postings), allowMissingColumns=True)
+    ordered = dealt.repartitionById(n_blocks, "block").drop("block").sortWithinPartitions("question_no")
+    return ordered.mapInArrow(partial(_answer_block, k), ", ".join(f"{name} bigint" for name in _LEADER_COLUMNS))
+
+
+def search_all(index: DataFrame, searches: DataFrame, k: int = 10, titles_per_block: int = 65_536) -> DataFrame:
     """For each ``search_id``, the ``k`` best titles of the word index that have all words of its ``text``.
 
     A hit has a ``rank_no`` from 1, a ``bib_id`` and the ``score`` of ``search.search``, with each term's share rounded
     to six places. The lower ``bib_id`` wins a tie. ``n_hits`` counts all titles that match. A search without hits, such
-    as one without words, keeps one row with nulls and 0; a repeated search is answered each time. The titles of a
-    common term are dealt to tasks in blocks, whose size never changes the result.
+    as one without words, keeps one row with nulls and 0; a repeated search is answered each time. A task holds one
+    block of titles, whose size never changes the result. ``index`` is read three times, so it should be a stored table.
     """
     if k < 1:
         raise ValueError("a search must ask for at least one title")
     asked = materialize(_with_questions(searches))
-    needs = materialize(asked.select("question", F.explode("terms").alias("term")).distinct())
-    hits = materialize(_hits(needs, index, titles_per_block))
-    best = top_per_group(hits, ["question"], [F.desc("points"), "bib_id"], k)
-    answers = best.join(hits.groupBy("question").agg(F.count("*").alias("n_hits")), "question")
+    distinct = asked.select("question", "terms").distinct()
+    questions = materialize(distinct.withColumn("question_no", F.monotonically_increasing_id()))
+    leaders = materialize(_leaders(questions, index, k, titles_per_block))
+    best = top_per_group(leaders.drop("n_hits"), ["question_no"], [F.desc("points"), "bib_id"], k)
+    totals = leaders.groupBy("question_no").agg(F.sum("n_hits").alias("n_hits"))
+    answers = best.join(totals, "question_no").join(questions.drop("terms"), "question_no")
     answered = lookup_join(asked, answers, "question", "left").fillna({"n_hits": 0})
     score = (F.col("points") / _POINTS_PER_UNIT).alias("score")
     return answered.select("search_id", "rank_no", "bib_id", score, "n_hits")

@@ -45,7 +45,7 @@ def postings(indexed: DataFrame, names: DataFrame) -> DataFrame:
     occurrences = own.unionByName(linked.selectExpr("bib_id", "inline(terms)", "false AS is_own"))
     counts = F.expr("sum(if(is_own, n, 0)) AS n_own"), F.expr("sum(if(is_own, 0, n)) AS n_linked")
     pairs = materialize(occurrences.groupBy("term", "bib_id").agg(*counts))
-    return lookup_join(pairs, pairs.groupBy("term").agg(F.count("*").alias("n_records")), "term")
+    return lookup_join(pairs, materialize(pairs.groupBy("term").agg(F.count("*").alias("n_records"))), "term")
 
 
 def posting_weight() -> Column:

@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
+from shelflink.operators import batch_search
 from shelflink.operators.batch_search import search_all
 from shelflink.plans import discovery
 from tests.support import made_up
@@ -53,6 +55,21 @@ def test_hits_match_a_scan_of_all_titles(like_a_cluster):
     assert_rows(found, by_hand(titles, searches, 3))
 
 
+def test_matches_are_counted_without_being_stored(spark, monkeypatch):
+    words, stored, materialize = "abcdefghij", [], batch_search.materialize
+    titles = {bib_id: dict.fromkeys(words, (bib_id % 7, 1)) for bib_id in range(1000)}
+    searches = list(enumerate(map(" ".join, combinations(words, 3))))
+
+    def store_and_note(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr(batch_search, "materialize", store_and_note)
+    found = search_all(spark.createDataFrame(postings_of(titles), POSTINGS), spark.createDataFrame(searches, SEARCHES))
+    assert_rows(found, by_hand(titles, searches, 10))
+    assert max(table.count() for table in stored) == 10 * len(searches)
+
+
 def test_a_search_must_ask_for_a_title(spark):
     with pytest.raises(ValueError, match="at least one"):
         search_all(spark.createDataFrame([], POSTINGS), spark.createDataFrame([], SEARCHES), k=0)
