@@ -16,7 +16,7 @@ from shelflink.sources.decoding import Decoder, Emit
 from shelflink.sources.documents import Documents, Unread
 from shelflink.sources.elements import ALL_FIELDS, NO_FIELDS, Wanted, children, local_name, marc_record
 from shelflink.sources.inbox import Inbox
-from shelflink.sources.xml_splits import read_pieces
+from shelflink.sources.xml_splits import unread_pieces
 from shelflink.storage.scratch import materialize_observed
 
 XML_ERRORS = (ParseError, UnicodeDecodeError)
@@ -100,5 +100,5 @@ def read_marcxml(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     small = parse_marcxml(inbox.unread(files.where(~is_large).select("file_name")))
     if sizes["largest"] <= split_bytes:
         return small
-    large = _joined_pieces(parse_marcxml(read_pieces(folder, files.where(is_large), split_bytes)).stored())
+    large = _joined_pieces(parse_marcxml(unread_pieces(folder, files.where(is_large), split_bytes)).stored())
     return replace(small, rows=small.rows.unionByName(large.select(small.rows.columns)))

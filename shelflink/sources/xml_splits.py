@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflink.operators.joins import spread
+from shelflink.sources.documents import Unread
 from shelflink.storage.paths import SharedPath, arrow_filesystem
 
 # The sections in which markup does not count, by the bytes that open and close them. The first is ordinary content.
@@ -36,6 +37,7 @@ _READ_BYTES = 1 << 14
 _OUTCOME = pa.struct({"section": pa.int32(), "change": pa.int64(), "tag_depth": pa.int64(), "tag_at": pa.int64()})
 _SUMMARIES = pa.schema({"file_name": pa.string(), "start": pa.int64(), "end": pa.int64(), "cases": pa.list_(_OUTCOME)})
 _CUTS = pa.schema({"file_name": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_PIECES = pa.schema({"file_name": pa.string(), "start": pa.int64(), "xml_text": pa.binary()})
 
 
 def _frame(file: pa.NativeFile) -> tuple[bytes, bytes]:
@@ -122,9 +124,14 @@ def read_pieces(folder: str, files: DataFrame, split_bytes: int) -> DataFrame:
     Returns ``file_name``, the ``start`` of the piece in the file, and its ``xml_text`` as bytes. No child of the root
     is ever cut, so a larger one makes a larger piece.
     """
+    return unread_pieces(folder, files, split_bytes).loaded()
+
+
+def unread_pieces(folder: str, files: DataFrame, split_bytes: int) -> Unread:
+    """Like ``read_pieces``, but leave the reading to the decoder, which then holds one piece at a time."""
     uri = SharedPath(files.sparkSession, folder).uri()
     starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes"), F.lit(split_bytes))).alias("start")
     ranges = files.select("file_name", starts).withColumn("end", F.col("start") + split_bytes)
     summaries = spread(ranges).mapInArrow(partial(_summarize, uri), from_arrow_schema(_SUMMARIES))
     cuts = summaries.groupBy("file_name").applyInArrow(_choose_cuts, from_arrow_schema(_CUTS))
-    return spread(cuts).mapInArrow(partial(_load, uri), "file_name string, start bigint, xml_text binary")
+    return Unread(spread(cuts), partial(_load, uri), from_arrow_schema(_PIECES))

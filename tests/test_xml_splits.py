@@ -1,5 +1,6 @@
 """Large MARCXML files are read in pieces. All files here are made up, and many are damaged on purpose."""
 
+import re
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from shelflink.sources.inbox import Inbox
 from shelflink.sources.marcxml import read_marcxml
 from shelflink.sources.xml_splits import read_pieces
 from tests.support import made_up
-from tests.support.results import archived_texts, assert_rows, column, deliver, published, rows, texts
+from tests.support.results import archived_texts, assert_rows, column, deliver, published, recorded_plans, rows, texts
 
 FAKE = "<record><leader>fake</leader></record>"
 PARTS = [
@@ -57,6 +58,15 @@ def test_many_tasks_read_one_file_in_pieces_of_the_given_size(spark, tmp_path):
     assert len(set(tasks)) == 8 and max(sizes) < 10_500
 
 
+def test_the_bytes_of_pieces_are_never_gathered_into_batches_for_python(spark, tmp_path):
+    (tmp_path / "all.xml").write_text(made_up.collection_xml(map(made_up.record, range(200))))
+    with recorded_plans(spark) as plans:
+        records = read_marcxml(spark, str(tmp_path), split_bytes=2000).items
+    inputs = re.findall(r"\) MapInArrow\nInput (.*)", "".join(plans))
+    assert inputs and not any("xml_text" in columns for columns in inputs)
+    assert_rows(records.select("record_pos"), zip(range(200)))
+
+
 def test_large_files_are_cut_into_archives_in_order(spark, tmp_path):
     records = [made_up.record(number, made_up.field("245", f"a<{number}>")) for number in range(250)]
     xml = made_up.collection_xml(records)
